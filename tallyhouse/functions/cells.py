@@ -7,70 +7,88 @@ Only the plain space counts as padding.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
+from tallyhouse.functions.sql import SqlFunction
 from tallyhouse.schemas import AMOUNT, RATE
 
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_SMALL_EXPONENT = r"[eE][+-]?0*[12]?\d"
 _NUMERAL = rf"^ *{_MANTISSA}(?:[eE][+-]?\d+)? *\z"
-_MODEST_NUMERAL = rf"^ *{_MANTISSA}(?:[eE][+-]?0*[12]?\d)? *\z"
+_MODEST_NUMERAL = rf"^ *{_MANTISSA}(?:{_SMALL_EXPONENT})? *\z"
 _PLAIN_INTEGER = r"^ *[+-]?\d++(?:\.0*)? *\z"
-_OTHER_INTEGER = rf"^ *(?:[+-]?\.0+|{_MANTISSA}[eE][+-]?0*[12]?\d) *\z"
+_OTHER_INTEGER = rf"^ *(?:[+-]?\.0+|{_MANTISSA}{_SMALL_EXPONENT}) *\z"
 _ISO_DATE = r"^ *(?!0000)\d{4}-\d\d-\d\d(?:[ T]|\z)"
 
 
-def _text(cell: Column | str) -> Column:
-    return (F.col(cell) if isinstance(cell, str) else cell).cast("string")
+def _text(cell: str) -> str:
+    return f"CAST({cell} AS STRING)"
 
 
-def to_decimal(cell: Column | str, decimal_type: DecimalType) -> Column:
+@SqlFunction
+def to_numeric(cell: str, decimal_type: str) -> str:
     """A numeral with a point as its mark. Surplus decimals round half away from zero."""
     text = _text(cell)
-    # A huge exponent can only mean zero or overflow, and is very slow in exact arithmetic.
-    return F.when(text.rlike(_MODEST_NUMERAL), text.try_cast(decimal_type)).when(
-        text.rlike(_NUMERAL), text.try_cast("double").try_cast(decimal_type)
-    )
+    # A huge exponent means zero or overflow, and would be very slow in exact arithmetic.
+    return f"""CASE
+        WHEN {text} RLIKE r'{_MODEST_NUMERAL}' THEN try_cast({text} AS {decimal_type})
+        WHEN {text} RLIKE r'{_NUMERAL}' THEN try_cast(try_cast({text} AS DOUBLE) AS {decimal_type})
+    END"""
 
 
-def to_amount(cell: Column | str) -> Column:
+@SqlFunction
+def to_amount(cell: str) -> str:
     """Money or a tax, in cents."""
-    return to_decimal(cell, AMOUNT)
+    return to_numeric.sql(cell, AMOUNT)
 
 
-def to_rate(cell: Column | str) -> Column:
+@SqlFunction
+def to_rate(cell: str) -> str:
     """A rate or a quantity, with four decimals."""
-    return to_decimal(cell, RATE)
+    return to_numeric.sql(cell, RATE)
 
 
-def to_days(cell: Column | str) -> Column:
+@SqlFunction
+def to_days(cell: str) -> str:
     """A finite, possibly fractional number of days."""
-    text = _text(cell)
-    days = text.try_cast("double")
-    return F.when(text.rlike(_NUMERAL) & (F.abs(days) < float("inf")), days)
+    days = f"try_cast({_text(cell)} AS DOUBLE)"
+    return f"if({_text(cell)} RLIKE r'{_NUMERAL}' AND abs({days}) < double('inf'), {days}, NULL)"
 
 
-def to_id(cell: Column | str) -> Column:
+@SqlFunction
+def to_id(cell: str) -> str:
     """A whole number that fits a ``bigint``: ``123``, ``00123`` and ``123.0`` are one id."""
     text = _text(cell)
-    exact = text.try_cast(DecimalType(38, 19))
-    return F.when(text.rlike(_PLAIN_INTEGER), F.substring_index(text, ".", 1).try_cast("long")).when(
-        text.rlike(_OTHER_INTEGER), F.when(exact == F.floor(exact), exact.try_cast("long"))
-    )
+    exact = f"try_cast({text} AS DECIMAL(38,19))"
+    return f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN_INTEGER}'
+            THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
+        WHEN {text} RLIKE r'{_OTHER_INTEGER}' AND {exact} = floor({exact})
+            THEN try_cast({exact} AS BIGINT)
+    END"""
 
 
-def to_date_lenient(cell: Column | str) -> Column:
+@SqlFunction
+def to_date_lenient(cell: str) -> str:
     """A valid ``YYYY-MM-DD``. Whatever follows after a space or a ``T`` is ignored."""
-    text = _text(cell)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return f"if({_text(cell)} RLIKE r'{_ISO_DATE}', try_cast({_text(cell)} AS DATE), NULL)"
 
 
-def normalize_fiscal_code(cell: Column | str) -> Column:
+@SqlFunction
+def normalize_fiscal_code(cell: str) -> str:
     """The digits of a CFOP or NCM code, so that ``5.102`` equals ``5102``. Null without any."""
-    return F.nullif(F.regexp_replace(_text(cell), "[^0-9]+", ""), F.lit(""))
+    text = _text(cell)
+    return rf"""CASE
+        WHEN {text} RLIKE r'^\d++\z' THEN {text}
+        WHEN {text} RLIKE r'\d' THEN regexp_replace({text}, r'\D+', '')
+    END"""
 
 
-def normalize_label(cell: Column | str) -> Column:
+@SqlFunction
+def normalize_label(cell: str) -> str:
     """A category or product name, trimmed and upper-cased. Null if that leaves nothing."""
-    return F.nullif(F.upper(F.trim(_text(cell))), F.lit(""))
+    return f"upper(nullif(trim({_text(cell)}), ''))"
+
+
+@SqlFunction
+def ncm_level(ncm: str, digits: int) -> str:
+    """The chapter (2 digits) or heading (4) of a normalised product code, if it is complete."""
+    return f"if(length({ncm}) = 8, left({ncm}, {digits}), NULL)"

@@ -5,11 +5,9 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tallyhouse.functions.sql import SqlFunction, literal
 
-# 1970-01-01, day zero of ``unix_date``, was a Thursday: three days after a Monday.
-_EPOCH_WEEKDAY = 3
+_A_MONDAY = date(1970, 1, 5)
 
 
 class Period(NamedTuple):
@@ -18,57 +16,57 @@ class Period(NamedTuple):
     start: date
     end: date
 
-    def holds(self, day: Column) -> Column:
-        return day.between(self.start, self.end)
+    def holds(self, day: str) -> str:
+        """The SQL condition that a date lies in the period."""
+        return f"({day} >= {literal(self.start)} AND {day} <= {literal(self.end)})"
 
 
-def _weekdays_before(day: Column) -> Column:
-    since_monday = F.unix_date(day) + _EPOCH_WEEKDAY
-    return 5 * F.floor(since_monday / 7) + F.least(F.pmod(since_monday, F.lit(7)), F.lit(5))
+def _weekdays_before(day: str) -> str:
+    elapsed = f"datediff({day}, {literal(_A_MONDAY)})"
+    return f"(5 * floor({elapsed} / 7) + least(pmod({elapsed}, 7), 5))"
 
 
-def business_days(start: Column, end: Column) -> Column:
+@SqlFunction
+def business_days(start: str, end: str) -> str:
     """Monday-to-Friday days in ``[start, end)``, holidays ignored; 0 for a reversed span."""
-    counted = _weekdays_before(end) - _weekdays_before(start)
-    return F.when(end < start, 0).otherwise(counted).cast("int")
+    return f"int(if({end} < {start}, 0, {_weekdays_before(end)} - {_weekdays_before(start)}))"
 
 
-def prorate(days: Column, part: Column, whole: Column) -> Column:
+@SqlFunction
+def prorate(days: str, part: str, whole: str) -> str:
     """``days * (part / whole)``, rounded half to even.
 
     Dividing first, in doubles, is part of the payroll rule: 11 * (15 / 22) gives 7, not 8.
     """
-    return F.rint(days * (part / F.greatest(whole, F.lit(1))))
+    return f"rint(double({days}) * (double({part}) / greatest({whole}, 1)))"
 
 
-def truncate_days(days: Column) -> Column:
+@SqlFunction
+def truncate_days(days: str) -> str:
     """Whole days: a fraction of a day earns no voucher."""
-    return days.try_cast("long")
+    return f"try_cast({days} AS BIGINT)"
 
 
-def fill_zero(value: Column | str) -> Column:
-    """The value, or 0 in its place when it is null."""
-    return F.coalesce(value, F.lit(0))
+@SqlFunction
+def clamp(value: str, low: str = "NULL", high: str = "NULL") -> str:
+    """Keep a value within bounds. Unlike with ``least`` and ``greatest``, null stays null."""
+    return f"if(({value}) IS NULL, NULL, least(greatest({value}, {low}), {high}))"
 
 
-def clamp(value: Column, low: Column | None = None, high: Column | None = None) -> Column:
-    """Keep a value within bounds. Unlike ``least`` and ``greatest``, null stays null."""
-    bounded = value if low is None else F.greatest(value, low)
-    bounded = bounded if high is None else F.least(bounded, high)
-    return F.when(value.isNotNull(), bounded)
-
-
-def month_of(day: Column) -> Column:
+@SqlFunction
+def month_of(day: str) -> str:
     """A date's ``YYYY-MM``."""
-    return F.substring(day.cast("string"), 1, 7)
+    return f"left(string({day}), 7)"
 
 
-def month_number(day: Column) -> Column:
+@SqlFunction
+def month_number(day: str) -> str:
     """A number that grows by one from each calendar month to the next."""
-    return F.year(day) * 12 + F.month(day) - 1
+    return f"year({day}) * 12 + month({day}) - 1"
 
 
-def hour_of(moment: Column) -> Column:
+@SqlFunction
+def hour_of(moment: str) -> str:
     """The start of a wall-clock time's hour, whatever the session's time zone."""
-    parts = [part(moment) for part in (F.year, F.month, F.day, F.hour)]
-    return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+    parts = ", ".join(f"{part}({moment})" for part in ("year", "month", "day", "hour"))
+    return f"make_timestamp_ntz({parts}, 0, 0)"

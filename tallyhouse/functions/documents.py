@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Mapping
 
 from tallyhouse.functions.cells import to_amount, to_rate
 from tallyhouse.functions.money import as_total
+from tallyhouse.functions.sql import SqlFunction
 from tallyhouse.schemas import (
     WIRE_HEADER,
     WIRE_HEADER_FIELDS,
@@ -16,86 +16,101 @@ from tallyhouse.schemas import (
 )
 
 _NUMBER_READERS = {"invoice_amount": to_amount, "quantity": to_rate, "line_amount": to_amount}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def _wire_struct(fields: dict[str, str]) -> str:
+def _wire_type(fields: Mapping[str, str]) -> str:
     # Numbers are parsed as variants, which keep every digit; as strings they pass through doubles.
     types = {name: "variant" if name in _NUMBER_READERS else "string" for name in fields}
     return f"struct<{','.join(f'{wire}:{types[name]}' for name, wire in fields.items())}>"
 
 
-_ITEMS_TYPE = f"array<{_wire_struct(WIRE_ITEM_FIELDS)}>"
+_ITEMS_TYPE = f"array<{_wire_type(WIRE_ITEM_FIELDS)}>"
 _SEALED_BODY = (
-    f"document struct<{WIRE_KEY}:variant,{WIRE_HEADER}:{_wire_struct(WIRE_HEADER_FIELDS)},"
+    f"document struct<{WIRE_KEY}:variant,{WIRE_HEADER}:{_wire_type(WIRE_HEADER_FIELDS)},"
     f"{WIRE_ITEMS}:{_ITEMS_TYPE}>, seal bigint"
 )
 
 
-def item_struct() -> Column:
+def _to_wire(fields: Mapping[str, str]) -> str:
+    return f"struct({', '.join(f'{name} AS {wire}' for name, wire in fields.items())})"
+
+
+def _from_wire(record: str, fields: Mapping[str, str]) -> str:
+    values = {name: f"{record}.{wire}" for name, wire in fields.items()}
+    for name in values.keys() & _NUMBER_READERS:
+        values[name] = _NUMBER_READERS[name].sql(values[name])
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})"
+
+
+@SqlFunction
+def item_struct() -> str:
     """The current row's item columns under their wire names."""
-    return F.struct(*[F.col(name).alias(wire) for name, wire in WIRE_ITEM_FIELDS.items()])
+    return _to_wire(WIRE_ITEM_FIELDS)
 
 
-def invoice_struct(items: Column) -> Column:
+@SqlFunction
+def invoice_struct(items: str) -> str:
     """The document made of the current row's header columns and an array of ``item_struct``."""
-    header = F.struct(*[F.col(name).alias(wire) for name, wire in WIRE_HEADER_FIELDS.items()])
-    return F.struct(
-        F.col("access_key").alias(WIRE_KEY), header.alias(WIRE_HEADER), items.alias(WIRE_ITEMS)
-    )
+    header = _to_wire(WIRE_HEADER_FIELDS)
+    return f"struct(access_key AS {WIRE_KEY}, {header} AS {WIRE_HEADER}, {items} AS {WIRE_ITEMS})"
 
 
-def invoice_json(document: Column | str) -> Column:
+@SqlFunction
+def invoice_json(document: str) -> str:
     """A document as one line of JSON, with explicit nulls."""
-    return F.to_json(document, {"ignoreNullFields": "false"})
+    return f"to_json({document}, map('ignoreNullFields', 'false'))"
 
 
-def parse_body(body: Column) -> Column:
+@SqlFunction
+def parse_body(body: str) -> str:
     """Parse a request body, for ``complete_document`` to judge.
 
     ``from_json`` keeps what it read before an error and ignores text after the first value. So a
     seal is appended to the body, which the parser reaches only if the body is one whole value.
     """
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit('{"document":'), body, F.lit(',"seal":'), seal, F.lit("}"))
-    return F.from_json(sealed, _SEALED_BODY, _STRICT_JSON)
+    sealed = f"""concat('{{"document":', {body}, ',"seal":', string(xxhash64({body})), '}}')"""
+    return f"from_json({sealed}, '{_SEALED_BODY}', {_STRICT_JSON})"
 
 
-def complete_document(parsed: Column, body: Column) -> Column:
+@SqlFunction
+def complete_document(parsed: str, body: str) -> str:
     """The parsed document if the body is exactly one JSON object, else null."""
-    return F.when(parsed["seal"] == F.xxhash64(body), parsed["document"])
+    return f"if({parsed}.seal = xxhash64({body}), {parsed}.document, NULL)"
 
 
-def document_key(document: Column) -> Column:
+@SqlFunction
+def document_key(document: str) -> str:
     """The access key, provided that it is a non-empty JSON string."""
-    key = document[WIRE_KEY]
-    return F.when(F.schema_of_variant(key) == "STRING", F.nullif(key.cast("string"), F.lit("")))
+    key = f"{document}.{WIRE_KEY}"
+    return f"if(schema_of_variant({key}) = 'STRING', nullif(string({key}), ''), NULL)"
 
 
-def _read_fields(record: Column, fields: dict[str, str]) -> list[Column]:
-    return [
-        (_NUMBER_READERS[name](record[wire]) if name in _NUMBER_READERS else record[wire]).alias(name)
-        for name, wire in fields.items()
-    ]
+@SqlFunction
+def document_header(document: str) -> str:
+    """A struct of the five typed header fields."""
+    return _from_wire(f"{document}.{WIRE_HEADER}", WIRE_HEADER_FIELDS)
 
 
-def document_header(document: Column) -> list[Column]:
-    """The five header fields as typed columns."""
-    return _read_fields(document[WIRE_HEADER], WIRE_HEADER_FIELDS)
-
-
-def document_items(document: Column, body: Column) -> Column:
-    """The typed items in order; empty without an item array.
+@SqlFunction
+def raw_document_items(document: str, body: str) -> str:
+    """The items in order, still untyped; empty without an item array.
 
     ``from_json`` gives up on an array that holds anything but objects. Such a body is parsed a
     second time, so that a stray value becomes an empty item and its neighbours are kept.
     """
-    lenient = F.try_variant_get(F.try_parse_json(body), f"$.{WIRE_ITEMS}", _ITEMS_TYPE)
-    items = F.coalesce(document[WIRE_ITEMS], lenient, F.array())
-    return F.transform(items, lambda item: F.struct(*_read_fields(item, WIRE_ITEM_FIELDS)))
+    lenient = f"try_variant_get(try_parse_json({body}), '$.{WIRE_ITEMS}', '{_ITEMS_TYPE}')"
+    return f"coalesce({document}.{WIRE_ITEMS}, {lenient}, array())"
+
+
+@SqlFunction
+def typed_document_items(raw_items: str) -> str:
+    """``raw_document_items`` with the item table's names and types."""
+    return f"transform({raw_items}, item -> {_from_wire('item', WIRE_ITEM_FIELDS)})"
 
 
-def items_total(items: Column | str) -> Column:
+@SqlFunction
+def items_total(items: str) -> str:
     """The sum of the line amounts in an array of typed items."""
-    zero = as_total(F.lit(0))
-    return F.aggregate(items, zero, lambda total, item: as_total(total + as_total(item.line_amount)))
+    added = as_total.sql("total + coalesce(amount, 0)")
+    return f"aggregate({items}.line_amount, {as_total.sql('0')}, (total, amount) -> {added})"

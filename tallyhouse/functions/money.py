@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from tallyhouse.functions.sql import SqlFunction
 from tallyhouse.schemas import AMOUNT, TOTAL
 
 
-def round_money(value: Column) -> Column:
+@SqlFunction
+def fill_zero(value: str) -> str:
+    """The value, or 0 in its place when it is null."""
+    return f"coalesce({value}, 0)"
+
+
+@SqlFunction
+def round_money(value: str) -> str:
     """Round to cents, half to even."""
-    return F.bround(value, 2).try_cast(AMOUNT)
+    return f"try_cast(bround({value}, 2) AS {AMOUNT})"
 
 
-def as_total(value: Column | str) -> Column:
+@SqlFunction
+def as_total(value: str) -> str:
     """A sum of money in the type of all totals, with null counting as 0."""
-    return F.coalesce(value, F.lit(0)).cast(TOTAL)
+    return f"CAST({fill_zero.sql(value)} AS {TOTAL})"
 
 
-def sum_money(value: Column | str) -> Column:
-    """Aggregate: the exact total, which is 0 when there is nothing to add."""
-    return as_total(F.sum(value))
+@SqlFunction
+def sum_money(value: str, where: str | None = None) -> str:
+    """Aggregate: the exact total of the rows that meet ``where``; 0 if there is nothing to add."""
+    return as_total.sql(f"sum(if({where}, {value}, NULL))" if where else f"sum({value})")
 
 
-def ratio(part: Column, whole: Column) -> Column:
+@SqlFunction
+def ratio(part: str, whole: str) -> str:
     """An unrounded quotient; null when ``whole`` is 0."""
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+    return f"try_divide(double({part}), double({whole}))"
 
 
-def format_brl(amount: Column | str) -> Column:
-    """Brazilian currency text, such as ``R$ 32.584,90``."""
-    return F.concat(F.lit("R$ "), F.translate(F.format_number(amount, 2), ",.", ".,"))
+@SqlFunction
+def format_brl(amount: str) -> str:
+    """Brazilian currency text, such as ``R$ 1.234,50``."""
+    return f"'R$ ' || translate(format_number({amount}, 2), ',.', '.,')"

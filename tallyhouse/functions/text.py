@@ -1,51 +1,72 @@
-"""Paths, lists of labels and sentences."""
+"""Paths, lists of labels, and values as Brazilians write them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tallyhouse.functions.sql import SqlFunction, literal
 
 
-def file_name_of(path: Column | str) -> Column:
+@SqlFunction
+def file_name_of(path: str) -> str:
     """What follows the last slash."""
-    return F.substring_index(path, "/", -1)
+    return f"substring_index({path}, '/', -1)"
 
 
-def folder_of(path: Column | str) -> Column:
+@SqlFunction
+def folder_of(path: str) -> str:
     """What precedes the last slash; empty without one."""
-    return F.regexp_extract(path, r"(?s)^(.*)/", 1)
+    return f"left({path}, length({path}) - length({file_name_of.sql(path)}) - 1)"
 
 
-def comma_list(names: Column) -> Column:
+@SqlFunction
+def comma_list(names: str) -> str:
     """An array of names as sorted, comma-separated text."""
-    return F.array_join(F.sort_array(names), ",")
+    return f"array_join(sort_array({names}), ',')"
 
 
-def labels_that_apply(conditions: Mapping[str, Column], separator: str = ",") -> Column:
+@SqlFunction
+def labels_that_apply(conditions: Mapping[str, str], separator: str = ",") -> str:
     """The labels whose condition holds, in the given order; empty if none does."""
-    return F.concat_ws(separator, *[F.when(holds, label) for label, holds in conditions.items()])
+    labels = [f"if({holds}, {literal(label)}, NULL)" for label, holds in conditions.items()]
+    return f"concat_ws({literal(separator)}, {', '.join(labels)})"
 
 
-def safe_file_name(value: Column) -> Column:
+@SqlFunction
+def translate_value(value: str, pairs: Mapping[str, str]) -> str:
+    """The text that ``pairs`` gives for a value; null for any other value."""
+    cases = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in pairs.items())
+    return f"CASE {value} {cases} END"
+
+
+@SqlFunction
+def sentence(template: str, *values: str) -> str:
+    """The template with a value in the place of each ``{}``; null if any value is null."""
+    first, *rest = map(literal, template.split("{}"))
+    filled = [f"string({value}), {text}" for value, text in zip(values, rest, strict=True)]
+    return f"concat({', '.join([first, *filled])})"
+
+
+@SqlFunction
+def safe_file_name(value: str) -> str:
     """A name that differs for every value, even where the file system ignores case.
 
     Plain codes stand for themselves; any other text is replaced by its digest.
     """
-    return (
-        F.when(value.isNull(), "unknown")
-        .when(value.rlike(r"^[0-9A-Z]{1,64}\z"), value)
-        .otherwise(F.concat(F.lit("named-"), F.sha2(value, 256)))
-    )
+    return rf"""CASE
+        WHEN {value} IS NULL THEN 'not-given'
+        WHEN {value} RLIKE r'^[0-9A-Z]{{1,64}}\z' THEN string({value})
+        ELSE 'named-' || sha2(string({value}), 256)
+    END"""
 
 
-def brazilian_date(day: Column | str) -> Column:
+@SqlFunction
+def brazilian_date(day: str) -> str:
     """A date as ``DD/MM/YYYY``."""
-    return F.date_format(day, "dd/MM/yyyy")
+    return f"date_format({day}, 'dd/MM/yyyy')"
 
 
-def brazilian_number(value: Column) -> Column:
-    """A number with a decimal comma and without trailing zeros."""
-    plain = F.regexp_replace(value.cast("string"), r"(?:\.0*|(\.\d*[1-9])0+)\z", "$1")
-    return F.translate(plain, ".", ",")
+@SqlFunction
+def brazilian_number(value: str, pattern: str = "0.####") -> str:
+    """A number with a decimal comma, by default without trailing zeros."""
+    return f"translate(format_number({value}, {literal(pattern)}), '.', ',')"

@@ -1,34 +1,37 @@
-"""What the free-text name of a trade union says about its calendar and its state."""
+"""What the free-text name of a trade union says about its calendar and its state.
+
+In the patterns, ``(?U)`` makes ``\\s`` cover all Unicode white space, the no-break space included.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from tallyhouse.functions.sql import SqlFunction, literal
 from tallyhouse.schemas import STATES
 
-# ``(?U)`` makes ``\s`` cover all Unicode white space, the no-break space included.
-_FIRST_TWO_WORDS = r"(?U)\S+(?:\s+\S+)?"
-
 
-def union_key(name: Column | str) -> Column:
+@SqlFunction
+def union_key(name: str) -> str:
     """The first two words of the upper-cased name, which identify the union's calendar."""
-    words = F.regexp_extract(F.upper(name), _FIRST_TWO_WORDS, 0)
-    return F.nullif(F.regexp_replace(words, r"(?U)\s+", " "), F.lit(""))
+    words = rf"regexp_extract(upper({name}), r'(?U)\S+(?:\s+\S+)?', 0)"
+    return rf"nullif(regexp_replace({words}, r'(?U)\s+', ' '), '')"
 
 
-def state_from_union(name: Column | str, states: Sequence[tuple[str, str]] = STATES) -> Column:
+@SqlFunction
+def state_from_union(name: str, states: Sequence[tuple[str, str]] = STATES) -> str:
     """The state whose rate applies to a union's members.
 
     The last state code that stands between white space, dots or hyphens decides. Without one,
     it is the first of ``states`` whose full name occurs in the text.
     """
-    text = F.upper(name)
     codes = "|".join(re.escape(code) for code, _ in states)
-    last_code = F.regexp_extract(text, rf"(?sU)^.*(?<![^\s.-])({codes})(?![^\s.-])", 1)
-    names = F.create_map(*[F.lit(part) for state in states for part in state])
-    spelled_out = [F.when(text.contains(state.upper()), state) for _, state in states]
-    return F.coalesce(F.try_element_at(names, last_code), *spelled_out)
+    last_code = literal(rf"(?sU)^.*(?<![^\s.-])({codes})(?![^\s.-])")
+    by_code = ", ".join(literal(part) for state in states for part in state)
+    spelled_out = ", ".join(
+        f"if(contains(upper({name}), {literal(state.upper())}), {literal(state)}, NULL)"
+        for _, state in states
+    )
+    coded = f"try_element_at(map({by_code}), regexp_extract(upper({name}), {last_code}, 1))"
+    return f"coalesce({coded}, {spelled_out})"

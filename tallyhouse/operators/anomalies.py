@@ -7,115 +7,114 @@ history neither hides an oddity nor makes everything look odd.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from tallyhouse.functions.days import clamp, fill_zero
-from tallyhouse.functions.money import ratio
+from tallyhouse.functions.cells import ncm_level
+from tallyhouse.functions.days import clamp
+from tallyhouse.functions.money import fill_zero, ratio
+from tallyhouse.functions.sql import named
+from tallyhouse.operators.columns import derive
 from tallyhouse.operators.invoices import InvoiceTables
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.labelling import ncm_heading
+from tallyhouse.operators.joins import count_copies, lookup
 from tallyhouse.schemas import TAXES
 from tallyhouse.storage import materialize
 
-SIGNALS = ("amount", "tax", "product", "timing")
+_INVOICE = ("access_key", "issuer_tax_id", "issue_date", "invoice_amount")
 
 # The habits of all issuers weigh as much as this many of an issuer's own invoices.
 _PRIOR_INVOICES = 5
 # The least spread assumed in log amounts and in tax rates, so that trifles stay unremarkable.
 _LEAST_SPREAD = {"amount": 0.1, "tax": 0.005}
-_BUSINESS_HOURS = (6, 21)
+_FIRST_BUSINESS_HOUR, _LAST_BUSINESS_HOUR = 6, 21
 _SATURDAY = 5
 
 
 def _features(tables: InvoiceTables) -> DataFrame:
-    """Per invoice: its log amount, its overall tax rate and whether it was issued out of hours."""
-    taxed = F.col("line_amount").isNotNull() & F.coalesce(*TAXES).isNotNull()
-    per_invoice = tables.require("issued_at", *TAXES).subtotals(
-        F.sum(F.when(taxed, sum(map(fill_zero, TAXES)))).alias("tax_total"),
-        F.sum(F.when(taxed, F.col("line_amount"))).alias("tax_base"),
-        how="right",
-    )
-    amount = F.coalesce("invoice_amount", "line_total").cast("double")
-    hour = F.regexp_extract("issued_at", r"\d[ T](\d\d):", 1).try_cast("int")
-    at_night = F.coalesce(~hour.between(*_BUSINESS_HOURS), F.lit(False))
-    dated = F.col("issue_date").isNotNull()
-    return per_invoice.select(
+    """Per invoice: its log amount, overall tax rate, product chapters and out-of-hours flag."""
+    items = tables.require("issued_at", "ncm", *TAXES).items.selectExpr(
         "access_key",
-        "issuer_tax_id",
-        "issue_date",
-        "invoice_amount",
-        (F.signum(amount) * F.log1p(F.abs(amount))).alias("amount"),
-        clamp(ratio(F.col("tax_total"), F.col("tax_base")), F.lit(-1.0), F.lit(1.0)).alias("tax"),
-        F.when(dated, at_night | (F.weekday("issue_date") >= _SATURDAY)).cast("double").alias("timing"),
+        "line_amount",
+        f"{ncm_level.sql('ncm', 2)} AS chapter",
+        f"line_amount IS NOT NULL AND coalesce({', '.join(TAXES)}) IS NOT NULL AS taxed",
+        f"{' + '.join(fill_zero.sql(f'double({tax})') for tax in TAXES)} AS taxes",
+    )
+    tax_rate = ratio.sql("sum(if(taxed, taxes, 0))", "sum(if(taxed, line_amount, 0))")
+    # There are only a hundred chapters, so the set stays small whatever the invoice's size.
+    sums = named(tax=clamp(tax_rate, "-1", "1"), chapters="collect_set(chapter)")
+    amount = "double(coalesce(invoice_amount, line_total))"
+    hour = r"try_cast(regexp_extract(issued_at, r'\d[ T](\d\d):', 1) AS INT)"
+    at_night = f"({hour} NOT BETWEEN {_FIRST_BUSINESS_HOUR} AND {_LAST_BUSINESS_HOUR}) IS TRUE"
+    features = named(
+        amount=f"signum({amount}) * log1p(abs({amount}))",
+        timing=f"double(weekday(issue_date) >= {_SATURDAY} OR {at_night})",
     )
+    per_invoice = InvoiceTables(tables.invoices, items).subtotals(*sums, how="right")
+    return per_invoice.select(*_INVOICE, "tax", "chapters", *features)
 
 
-def _moments(name: str) -> Column:
-    value = F.col(name)
-    return F.struct(
-        F.count(value).alias("n"),
-        fill_zero(F.sum(value)).alias("total"),
-        fill_zero(F.sum(value * value)).alias("squares"),
-    ).alias(f"{name}_moments")
+def _moments(name: str) -> str:
+    total, squares = fill_zero.sql(f"sum({name})"), fill_zero.sql(f"sum({name} * {name})")
+    return f"struct(count({name}) AS n, {total} AS total, {squares} AS squares)"
 
 
-def _expected(name: str, overall: Row) -> tuple[Column, Column]:
+def _expected(name: str, overall: Row) -> tuple[str, str]:
     """The mean and variance of a feature over the issuer's other invoices and the prior."""
-    value, own, prior = F.col(name), F.col(f"{name}_moments"), overall[f"{name}_moments"]
-    prior_weight = _PRIOR_INVOICES / max(prior.n, 1)
-    n = own.n - 1 + _PRIOR_INVOICES
-    mean = (own.total - value + prior.total * prior_weight) / n
-    return mean, (own.squares - value * value + prior.squares * prior_weight) / n - mean * mean
+    own, prior = f"{name}_moments", overall[f"{name}_moments"]
+    weight = _PRIOR_INVOICES / max(prior.n, 1)
+    n = f"({own}.n - 1 + {_PRIOR_INVOICES})"
+    mean = f"(({own}.total - {name} + {prior.total * weight:.12e}) / {n})"
+    mean_square = f"({own}.squares - {name} * {name} + {prior.squares * weight:.12e}) / {n}"
+    return mean, f"{mean_square} - pow({mean}, 2)"
 
 
-def _deviation(name: str, overall: Row) -> Column:
+def _deviation(name: str, overall: Row) -> str:
     mean, variance = _expected(name, overall)
-    return F.abs(F.col(name) - mean) / F.sqrt(F.greatest(variance, F.lit(_LEAST_SPREAD[name] ** 2)))
+    return f"abs({name} - {mean}) / sqrt(greatest({variance}, pow({_LEAST_SPREAD[name]}, 2)))"
 
 
-def _as_deviation(probability: Column) -> Column:
+def _as_deviation(frequency: str) -> str:
     """The deviation at which a normal density has fallen to this fraction of its peak."""
-    return F.sqrt(F.abs(2 * F.log(clamp(probability, F.lit(1e-12), F.lit(1.0)))))
+    return f"sqrt(abs(2 * ln({clamp.sql(frequency, '1e-12', '1')})))"
 
 
-def _product_rarity(tables: InvoiceTables) -> DataFrame:
-    """Per invoice, how often the issuer sells its rarest NCM chapter, relative to the commonest."""
-    chapter = F.substring(ncm_heading("ncm"), 1, 2).alias("chapter")
-    sold = tables.lines("inner").select("access_key", "issuer_tax_id", chapter).dropna().distinct()
-    habits = sold.groupBy("issuer_tax_id", "chapter").count()
-    commonest = F.max("count").over(Window.partitionBy("issuer_tax_id"))
-    relative = habits.withColumn("frequency", F.col("count") / commonest)
-    rated = lookup(sold, relative, ["issuer_tax_id", "chapter"])
-    return rated.groupBy("access_key").agg(F.min("frequency").alias("product"))
+def _rarest_chapter(features: DataFrame) -> DataFrame:
+    """Per invoice, how often the issuer sells its rarest chapter, relative to the commonest."""
+    habit = ["issuer_tax_id", "chapter"]
+    sold = features.selectExpr("access_key", "issuer_tax_id", "explode(chapters) AS chapter")
+    habits = derive(
+        count_copies(sold.select(*habit), "n"),
+        frequency="n / max(n) OVER (PARTITION BY issuer_tax_id)",
+    )
+    rated = lookup(sold, habits, habit, nulls_match=True)
+    return rated.groupBy("access_key").agg(*named(chapter_frequency="min(frequency)"))
 
 
 def anomaly_scores(tables: InvoiceTables) -> DataFrame:
-    """Per invoice: a score for each of the ``SIGNALS``, their root sum of squares, and the largest."""
-    features = materialize(_features(tables).join(_product_rarity(tables), "access_key", "left"))
-    moments = [_moments(name) for name in ("amount", "tax", "timing")]
+    """Per invoice: four signals' scores, their root sum of squares and the ``main_signal``.
+
+    A signal that cannot be judged for lack of data scores 0.
+    """
+    features = materialize(_features(tables))
+    moments = named(**{f"{name}_moments": _moments(name) for name in ("amount", "tax", "timing")})
     overall = features.agg(*moments).first()
     habits = features.groupBy("issuer_tax_id").agg(*moments)
 
-    out_of_hours, _ = _expected("timing", overall)
+    usually_out_of_hours, _ = _expected("timing", overall)
     signals = {
         "amount": _deviation("amount", overall),
         "tax": _deviation("tax", overall),
-        "product": _as_deviation(F.col("product")),
-        "timing": _as_deviation(1 - F.abs(F.col("timing") - out_of_hours)),
+        "product": _as_deviation("chapter_frequency"),
+        "timing": _as_deviation(f"1 - abs(timing - {usually_out_of_hours})"),
     }
-    scored = lookup(features, habits, ["issuer_tax_id"], nulls_match=True).select(
-        "access_key",
-        "issuer_tax_id",
-        "issue_date",
-        "invoice_amount",
-        *[fill_zero(signals[name]).alias(f"{name}_score") for name in SIGNALS],
+    scores = named(**{f"{name}_score": fill_zero(sql) for name, sql in signals.items()})
+    ranked = [f"struct({name}_score AS score, '{name}' AS signal)" for name in signals]
+    scored = (
+        lookup(features, habits, ["issuer_tax_id"], nulls_match=True)
+        .join(_rarest_chapter(features), "access_key", "left")
+        .select(*_INVOICE, *scores)
     )
-    scores = {name: F.col(f"{name}_score") for name in SIGNALS}
-    ranked = [F.struct(score.alias("score"), F.lit(name).alias("signal")) for name, score in scores.items()]
-    return scored.withColumns(
-        {
-            "score": F.sqrt(sum(score * score for score in scores.values())),
-            "main_signal": F.greatest(*ranked).signal,
-        }
+    return derive(
+        scored,
+        score=f"sqrt({' + '.join(f'pow({name}_score, 2)' for name in signals)})",
+        main_signal=f"greatest({', '.join(ranked)}).signal",
     )

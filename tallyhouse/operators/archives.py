@@ -1,13 +1,13 @@
-"""From the records of delivered invoice files to invoices: which archive wins, what is left over."""
+"""From the records of delivered invoice files to invoices, and which archive's version stands."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import fill_zero
-from tallyhouse.functions.money import as_total
+from tallyhouse.functions.money import as_total, fill_zero
+from tallyhouse.functions.sql import literal, named
 from tallyhouse.functions.text import comma_list
+from tallyhouse.operators.columns import derive
 from tallyhouse.operators.invoices import InvoiceTables, current_headers, nest_invoices
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.upserts import latest_per_key
@@ -16,32 +16,35 @@ from tallyhouse.schemas import HEADER_FILE_ENDING, ITEM_FILE_ENDING
 # Of two header records for one invoice, that with the greater of these values stands.
 ARCHIVE_ORDER = ("modified_at", "path", "row_no")
 
-_IN_ARCHIVE = ("path", "access_key")
+# Items belong to a header only within one archive.
+KEY_IN_ARCHIVE = ("path", "access_key")
 
 
-def winning_headers(headers: DataFrame) -> DataFrame:
-    """Per access key, the last header record of the newest archive that has one."""
-    return current_headers(headers, ARCHIVE_ORDER)
+def winning_tables(headers: DataFrame, items: DataFrame) -> InvoiceTables:
+    """Per access key, the last header of the newest archive that has one, and that archive's items.
 
-
-def winning_tables(winners: DataFrame, items: DataFrame) -> InvoiceTables:
-    """The winning headers with the items of the same archive. Other archives' items never count."""
-    kept = lookup(items, winners.select(*_IN_ARCHIVE, "issue_month"), _IN_ARCHIVE, "inner")
-    return InvoiceTables(winners, kept.withColumnRenamed("row_no", "item_seq"), split_by_month=True)
+    A record's number in its file becomes its ``header_seq`` or ``item_seq``.
+    """
+    winners = current_headers(headers, ARCHIVE_ORDER)
+    kept = lookup(items, winners.select(*KEY_IN_ARCHIVE, "issue_month"), KEY_IN_ARCHIVE, "inner")
+    return InvoiceTables(
+        winners.withColumnRenamed("row_no", "header_seq"),
+        kept.withColumnRenamed("row_no", "item_seq"),
+        split_by_month=True,
+    )
 
 
 def summarize_winners(headers: DataFrame, items: DataFrame) -> DataFrame:
-    """The winning headers with the number and value of their archive's items."""
-    sums = items.groupBy(*_IN_ARCHIVE).agg(
-        F.count("*").alias("n_items"), F.sum("line_amount").alias("item_total")
-    )
-    joined = winning_headers(headers).join(sums, list(_IN_ARCHIVE), "left")
-    return joined.withColumns({"n_items": fill_zero("n_items"), "item_total": as_total("item_total")})
+    """The headers of ``winning_tables``, with the number and value of their items."""
+    figures = named(n_items="count(*)", item_total="sum(line_amount)")
+    sums = items.groupBy(*KEY_IN_ARCHIVE).agg(*figures)
+    joined = current_headers(headers, ARCHIVE_ORDER).join(sums, list(KEY_IN_ARCHIVE), "left")
+    return derive(joined, n_items=fill_zero("n_items"), item_total=as_total("item_total"))
 
 
 def nest_archive_invoices(headers: DataFrame, items: DataFrame) -> DataFrame:
     """A document for every header record, holding the items of its own archive."""
-    return nest_invoices(headers, items, keys=_IN_ARCHIVE, order_by="row_no")
+    return nest_invoices(headers, items, keys=KEY_IN_ARCHIVE, order_by="row_no")
 
 
 def check_archives(decoded: DataFrame) -> DataFrame:
@@ -49,31 +52,22 @@ def check_archives(decoded: DataFrame) -> DataFrame:
 
     Takes the rows of ``scan_zipped_csv`` and passes over them once, without storing them.
     """
-    part = F.col("part")
-    notes = ("headers_lack", "items_lack")
-    records = decoded.select(
-        *_IN_ARCHIVE, "problem", part, *[F.when(part == note, F.col("cells")).alias(note) for note in notes]
-    )
-    per_key = records.groupBy(*_IN_ARCHIVE, "problem", *notes).agg(
-        F.count_if(part == "headers").alias("n_headers"), F.count_if(part == "items").alias("n_items")
-    )
-    orphaned = per_key.access_key.isNull() | (per_key.n_headers == 0)
+    notes = {part: f"if(part = '{part}', cells, NULL)" for part in ("headers_lack", "items_lack")}
+    counts = named(n_headers="count_if(part = 'headers')", n_items="count_if(part = 'items')")
+    per_key = derive(decoded, **notes).groupBy(*KEY_IN_ARCHIVE, "problem", *notes).agg(*counts)
     findings = {
-        "n_headers": F.sum("n_headers"),
-        "n_items": F.sum("n_items"),
-        "n_orphan_items": F.sum(F.when(orphaned, per_key.n_items).otherwise(0)),
-        "missing_columns": comma_list(F.concat(*map(F.max, notes))),
+        "n_headers": "sum(n_headers)",
+        "n_items": "sum(n_items)",
+        "n_orphan_items": "sum(if(access_key IS NULL OR n_headers = 0, n_items, 0))",
+        "missing_columns": comma_list.sql("concat(max(headers_lack), max(items_lack))"),
     }
-    problem = F.max("problem")
-    return per_key.groupBy("path").agg(
-        F.coalesce(problem, F.lit("ok")).alias("status"),
-        *[F.when(problem.isNull(), finding).alias(name) for name, finding in findings.items()],
-    )
+    if_usable = {name: f"if(max(problem) IS NULL, {sql}, NULL)" for name, sql in findings.items()}
+    return per_key.groupBy("path").agg(*named(status="coalesce(max(problem), 'ok')", **if_usable))
 
 
 def join_sibling_headers(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Add to each loose item record the last header with its key in the sibling header file."""
-    stem = F.left("path", F.length("path") - len(HEADER_FILE_ENDING))
-    last = latest_per_key(headers.drop("modified_at"), _IN_ARCHIVE, ["row_no"]).drop("row_no")
-    siblings = last.withColumn("path", F.concat(stem, F.lit(ITEM_FILE_ENDING)))
-    return lookup(items, siblings, _IN_ARCHIVE)
+    last = latest_per_key(headers.drop("modified_at"), KEY_IN_ARCHIVE, ["row_no"]).drop("row_no")
+    stem = f"left(path, length(path) - {len(HEADER_FILE_ENDING)})"
+    siblings = derive(last, path=f"{stem} || {literal(ITEM_FILE_ENDING)}")
+    return lookup(items, siblings, KEY_IN_ARCHIVE)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import SqlFunction
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns whose values would otherwise have to be invented."""
@@ -44,27 +46,34 @@ def strip_column_names(rows: DataFrame) -> DataFrame:
 def project_optional(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     """Select ``{name: source column}``. An absent source gives nulls; of two, the first counts."""
     present = rows.columns
+
+    def pick(source: str) -> str:
+        return f"_{present.index(source)}" if source in present else "string(NULL)"
+
     by_position = rows.toDF(*[f"_{position}" for position in range(len(present))])
+    return by_position.selectExpr(*[f"{pick(src)} AS `{name}`" for name, src in sources.items()])
 
-    def pick(source: str) -> Column:
-        return F.col(f"_{present.index(source)}") if source in present else F.lit(None).cast("string")
 
-    return by_position.select(*[pick(source).alias(name) for name, source in sources.items()])
+def derive(rows: DataFrame, **expressions: Column | str) -> DataFrame:
+    """Add or replace columns, given as columns or as SQL expressions."""
+    return rows.withColumns(
+        {name: F.expr(sql) if isinstance(sql, str) else sql for name, sql in expressions.items()}
+    )
 
 
-def read_cells(rows: DataFrame, readers: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+def read_cells(rows: DataFrame, readers: Mapping[str, SqlFunction]) -> DataFrame:
     """Replace text columns by their typed values, skipping those that the input lacks."""
     present = set(rows.columns)
     return rows.withColumns({name: read(name) for name, read in readers.items() if name in present})
 
 
-def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is evaluated once per row.
+def evaluated_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with each column computed once however many filters use it afterwards.
 
-    The optimizer copies a projected expression into every filter that uses it, but cannot do so
-    across a generator.
+    The optimizer copies a costly expression into every filter on its column, but cannot do so
+    across a generator. Nor can it drop unused columns there, so select them first.
     """
-    return rows.select("*", F.explode(F.array(costly)).alias(name))
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

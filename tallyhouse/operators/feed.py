@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.documents import invoice_json
 from tallyhouse.functions.money import sum_money
+from tallyhouse.functions.sql import named
+from tallyhouse.operators.columns import derive
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import (
-    GroupSum,
-    Next,
     OrderedGroups,
-    Previous,
-    RunningSum,
+    following,
+    group_sum,
     number_in_sequence,
+    previous,
+    running_sum,
 )
 from tallyhouse.operators.upserts import latest_per_key, upsert_table
 from tallyhouse.schemas import ARRIVAL_ORDER, WIRE_HEADER_FIELDS, WIRE_ITEM_FIELDS
@@ -27,8 +28,8 @@ def latest_documents(documents: DataFrame, *columns: str) -> DataFrame:
 
 
 def as_merge_target(invoices: DataFrame) -> DataFrame:
-    """Invoices in the layout of the merged table, whose ``event_id`` tells which post wrote a row."""
-    return invoices.select("access_key", *WIRE_HEADER_FIELDS, F.lit(None).cast("long").alias("event_id"))
+    """Invoices in the layout of the merged table, where ``event_id`` names the post of a row."""
+    return invoices.selectExpr("access_key", *WIRE_HEADER_FIELDS, "bigint(NULL) AS event_id")
 
 
 def merge_headers(target: DataFrame, documents: DataFrame) -> DataFrame:
@@ -42,13 +43,13 @@ def merge_items(items: DataFrame, latest: DataFrame) -> DataFrame:
 
     ``item_no`` numbers an invoice's items from 1. Items without a key are left out.
     """
-    posted = latest.select("access_key", F.posexplode("items").alias("place", "item")).select(
-        "access_key", (F.col("place") + 1).alias("item_no"), "item.*", F.lit("posted").alias("origin")
+    posted = latest.selectExpr("access_key", "posexplode(items) AS (place, item)").selectExpr(
+        "access_key", "place + 1 AS item_no", "item.*", "'posted' AS origin"
     )
-    keyed = items.where(F.col("access_key").isNotNull()).select("access_key", "item_seq", *WIRE_ITEM_FIELDS)
-    numbered = number_in_sequence(keyed, "access_key", "item_seq", "item_no")
-    stored = lookup(numbered, latest.select("access_key"), ["access_key"], "anti").select(
-        "access_key", F.col("item_no").cast("int"), *WIRE_ITEM_FIELDS, F.lit("stored").alias("origin")
+    keyed = items.where("access_key IS NOT NULL")
+    untouched = lookup(keyed, latest.select("access_key"), ["access_key"], "anti")
+    stored = number_in_sequence(untouched, "access_key", "item_seq", "item_no").selectExpr(
+        "access_key", "int(item_no) AS item_no", *WIRE_ITEM_FIELDS, "'stored' AS origin"
     )
     return stored.unionByName(posted)
 
@@ -58,29 +59,22 @@ def version_history(documents: DataFrame) -> DataFrame:
 
     A document is reduced to a SHA-256 digest of its typed values before anything is shuffled.
     """
-    content = F.unhex(F.sha2(invoice_json(F.struct(*WIRE_HEADER_FIELDS, "items")), 256))
-    posts = documents.select(
-        "access_key",
-        *ARRIVAL_ORDER,
-        content.alias("content"),
-        "invoice_amount",
-        F.size("items").cast("long").alias("n_items"),
-    ).distinct()
-    one = F.lit(1)
+    values = invoice_json.sql(f"struct({', '.join(WIRE_HEADER_FIELDS)}, items)")
+    digest = f"unhex(sha2({values}, 256)) AS content"
+    posts = documents.selectExpr("access_key", *ARRIVAL_ORDER, digest, "invoice_amount", "n_items")
     versions = (
-        OrderedGroups.of(posts, ["access_key"], ARRIVAL_ORDER)
-        .with_columns(before=Previous(F.col("content")), post_no=RunningSum(one), n_all=GroupSum(one))
-        .where(~F.col("content").eqNullSafe(F.col("before")))
-        .with_columns(version_no=RunningSum(one), after=Next(F.struct("received_at", "post_no")))
+        OrderedGroups.of(posts.distinct(), ["access_key"], ARRIVAL_ORDER)
+        .with_columns(before=previous("content"), post_no=running_sum("1"), n_all=group_sum("1"))
+        .where("content IS DISTINCT FROM before")
+        .with_columns(version_no=running_sum("1"), after=following("struct(received_at, post_no)"))
     )
-    end_post_no = F.coalesce("after.post_no", F.col("n_all") + 1)
-    return versions.rows.select(
+    return versions.rows.selectExpr(
         "access_key",
-        F.col("version_no").cast("int"),
+        "int(version_no) AS version_no",
         "event_id",
-        F.col("received_at").alias("valid_from"),
-        F.col("after.received_at").alias("valid_to"),
-        (end_post_no - F.col("post_no")).alias("n_posts"),
+        "received_at AS valid_from",
+        "after.received_at AS valid_to",
+        "coalesce(after.post_no, n_all + 1) - post_no AS n_posts",
         "invoice_amount",
         "n_items",
     )
@@ -90,24 +84,22 @@ def feed_coverage(invoices: DataFrame, documents: DataFrame) -> DataFrame:
     """Per issuer: the invoices that are only stored, only posted, or both with which amounts."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("access_key", F.struct("issuer_tax_id", "invoice_amount").alias(name))
+        return rows.selectExpr("access_key", f"struct(issuer_tax_id, invoice_amount) AS {name}")
 
     latest = latest_documents(documents, "issuer_tax_id", "invoice_amount")
-    stored, posted = F.col("stored"), F.col("posted")
-    status = (
-        F.when(posted.isNull(), "not_posted")
-        .when(stored.isNull(), "not_stored")
-        .when(stored.invoice_amount.eqNullSafe(posted.invoice_amount), "same_amount")
-        .otherwise("other_amount")
+    compared = derive(
+        side(invoices, "loaded").join(side(latest, "posted"), "access_key", "full"),
+        issuer_tax_id="coalesce(loaded, posted).issuer_tax_id",
+        status="""CASE
+            WHEN posted IS NULL THEN 'not_posted'
+            WHEN loaded IS NULL THEN 'not_stored'
+            WHEN loaded.invoice_amount <=> posted.invoice_amount THEN 'same_amount'
+            ELSE 'other_amount'
+        END""",
     )
-    return (
-        side(invoices, "stored")
-        .join(side(latest, "posted"), "access_key", "full")
-        .withColumns({"issuer_tax_id": F.coalesce(stored, posted).issuer_tax_id, "status": status})
-        .groupBy("issuer_tax_id", "status")
-        .agg(
-            F.count("*").alias("n_invoices"),
-            sum_money(stored.invoice_amount).alias("stored_total"),
-            sum_money(posted.invoice_amount).alias("posted_total"),
-        )
+    figures = named(
+        n_invoices="count(*)",
+        stored_total=sum_money("loaded.invoice_amount"),
+        posted_total=sum_money("posted.invoice_amount"),
     )
+    return compared.groupBy("issuer_tax_id", "status").agg(*figures)

@@ -10,11 +10,12 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.days import clamp, fill_zero, month_number
-from tallyhouse.functions.money import ratio, sum_money
+from tallyhouse.functions.days import clamp, month_number
+from tallyhouse.functions.money import fill_zero, ratio, sum_money
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.operators.columns import derive
 from tallyhouse.operators.trends import monthly_sales
 from tallyhouse.storage import materialize
 
@@ -24,49 +25,52 @@ _TRAINING_MONTHS = 3
 _SHORT_MEMORY, _LONG_MEMORY = 0.6, 0.9
 _RIDGE_PENALTY = 1.0
 # Above any total that the money type can hold; keeps a wild extrapolation finite.
-_HIGHEST_LOG_SALES = 60.0
+_HIGHEST_LOG_SALES = 60
 
-_FEATURES = ("constant", "latest", "short_level", "long_level", "long_level_squared", "regularity")
 
-
-def log_sales(total: Column | str) -> Column:
+def _log_sales(total: str) -> str:
     """``ln(1 + total)``, with returns in excess of sales counting as none."""
-    return F.log1p(F.greatest(total, F.lit(0.0)))
+    return f"log1p(greatest(double({total}), 0))"
 
 
-def _histories(sales: DataFrame, month: date) -> DataFrame:
-    """Per issuer, its features ahead of ``month`` (``months_back`` 0) and of each training month."""
-    months_back = F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_MONTHS))).alias("months_back")
-    age = month_number(F.lit(month)) - F.col("months_back") - F.col("month_no")
-    level = log_sales("total")
+def _fading_average(value: str, memory: float) -> str:
+    return f"sum({value} * pow({memory}, age - 1) * (1 - {memory})) FILTER (WHERE age > 0)"
+
+
+# Aggregates over an issuer's months, whose ``age`` is 1 just before the month to forecast.
+_FEATURES = {
+    "constant": "1D",
+    "latest": f"sum(if(age = 1, {_log_sales('total')}, 0))",
+    "short_level": _fading_average(_log_sales("total"), _SHORT_MEMORY),
+    "long_level": _fading_average(_log_sales("total"), _LONG_MEMORY),
+    "long_level_squared": f"pow({_fading_average(_log_sales('total'), _LONG_MEMORY)}, 2)",
+    "regularity": _fading_average("1", _LONG_MEMORY),
+}
 
-    def average(value: Column, memory: float) -> Column:
-        return F.sum(F.when(age > 0, value * F.pow(memory, age - 1) * (1 - memory)))
 
-    long_level = average(level, _LONG_MEMORY)
+def _histories(sales: DataFrame, month: date) -> DataFrame:
+    """Each issuer's features ahead of ``month`` (``months_back`` 0) and of each training month."""
+    origins = monthly_sales(sales).selectExpr(
+        "*", f"explode(sequence(0, {_TRAINING_MONTHS})) AS months_back"
+    )
+    figures = named(
+        previous_total=sum_money("total", where="age = 1"),
+        actual_total=sum_money("total", where="age = 0"),
+        **_FEATURES,
+    )
     return (
-        monthly_sales(sales)
-        .select("*", months_back)
+        derive(origins, age=f"{month_number.sql(literal(month))} - months_back - month_no")
         .groupBy("issuer_tax_id", "months_back")
-        .agg(
-            sum_money(F.when(age == 1, F.col("total"))).alias("previous_total"),
-            sum_money(F.when(age == 0, F.col("total"))).alias("actual_total"),
-            F.lit(1.0).alias("constant"),
-            fill_zero(F.sum(F.when(age == 1, level))).alias("latest"),
-            average(level, _SHORT_MEMORY).alias("short_level"),
-            long_level.alias("long_level"),
-            F.pow(long_level, 2).alias("long_level_squared"),
-            average(F.lit(1.0), _LONG_MEMORY).alias("regularity"),
-        )
-        .where(F.col("regularity").isNotNull())
+        .agg(*figures)
+        .where("regularity IS NOT NULL")
     )
 
 
 def _fit(training: DataFrame) -> list[float]:
     """Ridge regression. Spark sums the normal equations, which fit in one row."""
-    terms = [*map(F.col, _FEATURES), log_sales("actual_total")]
-    sums = training.agg(*[fill_zero(F.sum(left * right)) for left in terms[:-1] for right in terms])
-    equations = np.array(sums.first(), dtype=float).reshape(len(_FEATURES), -1)
+    terms = [*_FEATURES, _log_sales("actual_total")]
+    sums = [fill_zero(f"sum({feature} * {term})") for feature in _FEATURES for term in terms]
+    equations = np.array(training.agg(*sums).first()).reshape(len(_FEATURES), len(terms))
     penalized = equations[:, :-1] + _RIDGE_PENALTY * np.eye(len(_FEATURES))
     return np.linalg.solve(penalized, equations[:, -1]).tolist()
 
@@ -77,22 +81,22 @@ def forecast_sales(sales: DataFrame, month: date) -> DataFrame:
     Sales of ``month`` itself or later have no part in the forecast.
     """
     histories = materialize(_histories(sales, month))
-    weights = _fit(histories.where(F.col("months_back") > 0))
-    fitted = sum(F.col(name) * weight for name, weight in zip(_FEATURES, weights))
-    forecast = F.expm1(clamp(fitted, F.lit(0.0), F.lit(_HIGHEST_LOG_SALES)))
-    return histories.where(F.col("months_back") == 0).select(
-        "issuer_tax_id", "previous_total", "actual_total", forecast.alias("forecast_total")
+    weights = _fit(histories.where("months_back > 0"))
+    fitted = " + ".join(f"{name} * {weight:e}" for name, weight in zip(_FEATURES, weights))
+    forecast = f"expm1({clamp.sql(fitted, '0', str(_HIGHEST_LOG_SALES))}) AS forecast_total"
+    return histories.where("months_back = 0").selectExpr(
+        "issuer_tax_id", "previous_total", "actual_total", forecast
     )
 
 
 def forecast_error(forecasts: DataFrame) -> DataFrame:
     """One row: the summed squared log error, beside that of the best single value for all."""
-    actual = log_sales("actual_total")
-    error = F.sum(F.pow(log_sales("forecast_total") - actual, 2))
-    baseline = F.var_pop(actual) * F.count("*")
-    return forecasts.agg(
-        F.count("*").alias("n_issuers"),
-        error.alias("error"),
-        baseline.alias("baseline_error"),
-        ratio(error, baseline).alias("relative_error"),
+    error = f"sum(pow({_log_sales('forecast_total')} - {_log_sales('actual_total')}, 2))"
+    baseline = f"var_pop({_log_sales('actual_total')}) * count(*)"
+    figures = named(
+        n_issuers="count(*)",
+        error=error,
+        baseline_error=baseline,
+        relative_error=ratio(error, baseline),
     )
+    return forecasts.agg(*figures)

@@ -1,77 +1,69 @@
-"""Finding invoices and lines that are repeated, inconsistent or out of line with their peers."""
+"""Finding invoices and lines that are repeated, incomplete or out of line with their peers."""
 
 from __future__ import annotations
 
-from decimal import Decimal
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.days import fill_zero
-from tallyhouse.functions.money import as_total
+from tallyhouse.functions.money import as_total, fill_zero, ratio, sum_money
+from tallyhouse.functions.sql import SqlFunction, literal, named
 from tallyhouse.functions.text import labels_that_apply
+from tallyhouse.operators.columns import evaluated_once, union_all
 from tallyhouse.operators.invoices import InvoiceTables
 from tallyhouse.operators.joins import count_copies, lookup
-from tallyhouse.operators.ordering import GroupSum, OrderedGroups, Previous, RunningSum
-from tallyhouse.schemas import TOTAL
-
-_COMPARED_FIELDS = (
-    "issue_date",
-    "issuer_name",
-    "issuer_tax_id",
-    "recipient_tax_id",
-    "invoice_amount",
-)
+from tallyhouse.operators.ordering import OrderedGroups, group_sum, previous, running_sum
+from tallyhouse.schemas import HEADER_VALUES, TOTAL
+from tallyhouse.storage import materialize
 
 # Fewer lines than this say nothing about what is usual.
 _MIN_PEERS = 5
 # On smaller amounts, the rounding of a tax to cents distorts its rate.
-_MIN_RATED_AMOUNT = Decimal("10.00")
+_MIN_RATED_AMOUNT = 10
+
+_USABLE, _MISSING, _UNREADABLE = range(3)
 
 
 def reconcile(tables: InvoiceTables) -> DataFrame:
     """Per access key of either table: the header's amount against the sum of the items."""
-    headers = tables.invoices.select("access_key", "invoice_amount", F.lit(True).alias("has_header"))
-    items = tables.items.where(F.col("access_key").isNotNull())
-    both = InvoiceTables(headers, items).subtotals(F.count("line_amount").alias("n_priced"), how="full")
-    line_total = as_total("line_total")
-    difference = (both.invoice_amount - line_total).cast(TOTAL)
-    status = (
-        F.when(both.has_header.isNull(), "no_header")
-        .when(both.n_lines.isNull(), "no_items")
-        .when(both.invoice_amount.isNull() | (both.n_priced < both.n_lines), "incomplete")
-        .when(difference == 0, "matched")
-        .otherwise("differs")
-    )
-    return both.select(
-        "access_key",
-        "invoice_amount",
-        fill_zero("n_lines").alias("n_lines"),
-        line_total.alias("line_total"),
-        difference.alias("difference"),
-        status.alias("status"),
+    headers = tables.invoices.selectExpr("access_key", "invoice_amount", "true AS has_header")
+    keyed = InvoiceTables(headers, tables.items.where("access_key IS NOT NULL"))
+    line_total = as_total.sql("line_total")
+    findings = named(
+        n_lines=fill_zero("n_lines"),
+        line_total=line_total,
+        difference=f"CAST(invoice_amount - {line_total} AS {TOTAL})",
+        status=f"""CASE
+            WHEN has_header IS NULL THEN 'no_header'
+            WHEN n_lines IS NULL THEN 'no_items'
+            WHEN invoice_amount IS NULL OR n_priced < n_lines THEN 'incomplete'
+            WHEN invoice_amount = {line_total} THEN 'matched'
+            ELSE 'differs'
+        END""",
     )
+    both = keyed.subtotals(*named(n_priced="count(line_amount)"), how="full")
+    return both.select("access_key", "invoice_amount", *findings)
 
 
 def header_conflicts(header_records: DataFrame) -> DataFrame:
     """Keys loaded more than once: how many versions they have, and in which fields these differ."""
-
-    def varies(field: str) -> Column:
-        some_null = F.count(field).between(1, F.count("*") - 1)
-        return some_null | (F.min(field) != F.max(field))
-
+    varies = {
+        field: f"min({field}) != max({field}) OR count({field}) BETWEEN 1 AND count(*) - 1"
+        for field in HEADER_VALUES
+    }
+    findings = named(
+        n_rows="sum(n_rows)",
+        n_versions="count(*)",
+        current_seq="max(current_seq)",
+        differing_fields=labels_that_apply(varies),
+    )
     return (
-        header_records.where(F.col("access_key").isNotNull())
-        .groupBy("access_key", *_COMPARED_FIELDS)
-        .agg(F.count("*").alias("n_rows"), F.max("header_seq").alias("current_seq"))
+        header_records.where("access_key IS NOT NULL")
+        .groupBy("access_key", *HEADER_VALUES)
+        .agg(*named(n_rows="count(*)", current_seq="max(header_seq)"))
         .groupBy("access_key")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count("*").alias("n_versions"),
-            F.max("current_seq").alias("current_seq"),
-            labels_that_apply({f: varies(f) for f in _COMPARED_FIELDS}).alias("differing_fields"),
-        )
-        .where(F.col("n_rows") > 1)
+        .agg(*findings)
+        .where("n_rows > 1")
     )
 
 
@@ -79,68 +71,110 @@ def duplicate_suspects(invoices: DataFrame, max_gap_days: int = 3) -> DataFrame:
     """Invoices that closely follow another one between the same firms for the same amount."""
     bill = ["issuer_tax_id", "recipient_tax_id", "invoice_amount"]
     order = ["issue_date", "access_key"]
-    complete = invoices.select(*bill, *order).dropna().where(F.col("invoice_amount") > 0)
-    chained = OrderedGroups.of(complete, bill, order).with_columns(previous=Previous(F.struct(*order)))
-    return chained.rows.select(
+    complete = invoices.select(*bill, *order).dropna().where("invoice_amount > 0")
+    ordered = OrderedGroups.of(complete, bill, order)
+    chained = ordered.with_columns(before=previous("struct(issue_date, access_key)"))
+    return chained.rows.selectExpr(
         "access_key",
-        F.col("previous.access_key").alias("previous_key"),
+        "before.access_key AS previous_key",
         *bill,
         "issue_date",
-        F.datediff("issue_date", "previous.issue_date").alias("gap_days"),
-    ).where(F.col("gap_days") <= max_gap_days)
+        "datediff(issue_date, before.issue_date) AS gap_days",
+    ).where(f"gap_days <= {max_gap_days:d}")
+
+
+def missing_information(
+    invoices: DataFrame, raw_items: DataFrame, readers: Mapping[str, SqlFunction]
+) -> DataFrame:
+    """Per field: on how many lines it is usable, missing or unreadable, and the value at stake.
+
+    ``readers`` reads the item fields. Each line is reduced to one state per field before anything
+    is shuffled, and the few combinations of states are unfolded last.
+    """
+
+    def state(raw: str, value: str) -> str:
+        return f"if({raw} IS NULL, {_MISSING}, if({value} IS NULL, {_UNREADABLE}, {_USABLE}))"
+
+    header_states = {
+        "issued_at": state("issued_at", "issue_date"),
+        **{name: state(name, name) for name in ("issuer_tax_id", "recipient_tax_id")},
+    }
+    item_states = {name: state(name, read.sql(name)) for name, read in readers.items()}
+    fields = [*header_states, *item_states]
+    amount = readers["line_amount"]("line_amount")
+    lines = InvoiceTables(
+        invoices.select("access_key", *named(**header_states)),
+        raw_items.select("access_key", *named(amount=amount, **item_states)),
+    ).lines()
+    counted = (
+        lines.fillna(_MISSING, list(header_states))
+        .groupBy(*fields)
+        .agg(*named(n_lines="count(*)", total="sum(amount)"))
+        .unpivot(["n_lines", "total"], fields, "field_name", "state")
+    )
+
+    def lines_in(kind: int) -> str:
+        return f"sum(if(state = {kind}, n_lines, 0))"
+
+    findings = named(
+        n_usable=lines_in(_USABLE),
+        n_missing=lines_in(_MISSING),
+        n_unreadable=lines_in(_UNREADABLE),
+        affected_total=sum_money("total", where=f"state != {_USABLE}"),
+    )
+    # Every field is reported, even when there are no lines at all.
+    every_field = invoices.sparkSession.sql(f"SELECT explode({literal(fields)}) AS field_name")
+    return union_all([counted, every_field]).groupBy("field_name").agg(*findings)
 
 
 def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Each key's ``n_values`` and their exact ``median``, without gathering them in one place."""
     counted = count_copies(rows.select(key, value), "n")
-    n, last_rank, n_values = F.col("n"), F.col("last_rank"), F.col("n_values")
     ranked = OrderedGroups.of(counted, [key], [value]).with_columns(
-        last_rank=RunningSum(n), n_values=GroupSum(n)
+        last_rank=running_sum("n"), n_values=group_sum("n")
     )
-    holds_a_middle_rank = (2 * last_rank >= n_values) & (2 * (last_rank - n) <= n_values)
-    middle = ranked.rows.where(holds_a_middle_rank)
-    return middle.groupBy(key, "n_values").agg(F.avg(value).alias("median"))
+    middle = ranked.rows.where("2 * last_rank >= n_values AND 2 * (last_rank - n) <= n_values")
+    return middle.groupBy(key, "n_values").agg(*named(median=f"avg({value})"))
 
 
 def unit_price_outliers(items: DataFrame, factor: float = 10.0) -> DataFrame:
     """Lines priced more than ``factor`` times above or below their product code's median."""
-    quantity, amount = F.col("quantity"), F.col("line_amount")
-    unit_price = F.when((quantity > 0) & (amount > 0), amount.cast("double") / quantity.cast("double"))
-    priced = items.select("item_seq", "access_key", "ncm", unit_price.alias("unit_price")).dropna(
-        subset=["ncm", "unit_price"]
+    line = ["item_seq", "access_key", "ncm"]
+    priced = materialize(
+        evaluated_once(items.select(*line, "quantity", "line_amount"))
+        .where("ncm IS NOT NULL AND quantity > 0 AND line_amount > 0")
+        .select(*line, ratio("line_amount", "quantity").alias("unit_price"))
     )
-    usual = exact_medians(priced, "ncm", "unit_price").where(F.col("n_values") >= _MIN_PEERS)
-
-    price, median = F.col("unit_price"), F.col("median")
-    direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
-    return (
-        lookup(priced, usual, ["ncm"], "inner")
-        .select(*priced.columns, median.alias("median_price"), direction.alias("direction"))
-        .where(F.col("direction").isNotNull())
+    usual = exact_medians(priced, "ncm", "unit_price").where(f"n_values >= {_MIN_PEERS}")
+    findings = named(
+        median_price="median",
+        direction=f"""CASE
+            WHEN unit_price > median * {float(factor)} THEN 'high'
+            WHEN unit_price < median / {float(factor)} THEN 'low'
+        END""",
     )
+    judged = lookup(priced, usual, ["ncm"], "inner").select(*priced.columns, *findings)
+    return judged.where("direction IS NOT NULL")
 
 
 def icms_rate_deviations(items: DataFrame) -> DataFrame:
     """Lines whose ICMS rate, in whole percent, is not the commonest for their NCM and CFOP."""
     peers = ["ncm", "cfop"]
     # Rounds 100 * icms / line_amount half up with an exact integer division.
-    rate = F.expr("(200 * icms + line_amount) div (2 * line_amount)").alias("rate_pct")
-    rated = (
-        items.select("item_seq", *peers, "line_amount", "icms")
+    rate = "(200 * icms + line_amount) div (2 * line_amount) AS rate_pct"
+    rated = materialize(
+        evaluated_once(items.select("item_seq", *peers, "line_amount", "icms"))
         .dropna(subset=peers)
-        .where((F.col("icms") >= 0) & (F.col("line_amount") >= _MIN_RATED_AMOUNT))
-        .select("*", rate)
+        .where(f"icms >= 0 AND line_amount >= {_MIN_RATED_AMOUNT}")
+        .selectExpr("*", rate)
     )
     usual = (
         count_copies(rated.select(*peers, "rate_pct"), "n")
         .groupBy(*peers)
-        .agg(
-            F.min_by("rate_pct", F.struct(-F.col("n"), "rate_pct")).alias("usual_pct"),
-            F.sum("n").alias("n_peers"),
-        )
-        .where(F.col("n_peers") >= _MIN_PEERS)
+        .agg(*named(usual_pct="min(struct(-n, rate_pct)).rate_pct", n_peers="sum(n)"))
+        .where(f"n_peers >= {_MIN_PEERS}")
     )
-    return lookup(rated, usual, peers, "inner").where(F.col("rate_pct") != F.col("usual_pct"))
+    return lookup(rated, usual, peers, "inner").where("rate_pct != usual_pct")
 
 
 def audit_sample(invoices: DataFrame, per_month: int = 50) -> DataFrame:
@@ -148,14 +182,10 @@ def audit_sample(invoices: DataFrame, per_month: int = 50) -> DataFrame:
 
     Spark applies the limit in every task before the shuffle, so no month is sorted in one place.
     """
-    draw = Window.partitionBy("issue_month").orderBy(F.sha2("access_key", 256))
-    drawn = invoices.select(
-        "access_key",
-        "issue_month",
-        F.row_number().over(draw).alias("draw_no"),
-        "issuer_tax_id",
-        "invoice_amount",
-    ).where(F.col("draw_no") <= per_month)
-    weight = F.count("*") / F.least(F.count("*"), F.lit(per_month))
-    weights = invoices.groupBy("issue_month").agg(weight.alias("weight"))
+    draw = "row_number() OVER (PARTITION BY issue_month ORDER BY sha2(access_key, 256)) AS draw_no"
+    drawn = invoices.selectExpr(
+        "access_key", "issue_month", draw, "issuer_tax_id", "invoice_amount"
+    ).where(f"draw_no <= {per_month:d}")
+    weight = f"count(*) / least(count(*), {per_month:d})"
+    weights = invoices.groupBy("issue_month").agg(*named(weight=weight))
     return lookup(drawn, weights, ["issue_month"], nulls_match=True)

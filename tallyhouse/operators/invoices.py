@@ -6,50 +6,59 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import normalize_fiscal_code
 from tallyhouse.functions.days import Period, month_of
 from tallyhouse.functions.documents import invoice_json, invoice_struct, item_struct
-from tallyhouse.operators.columns import MissingColumnsError, require_columns, union_all
+from tallyhouse.functions.sql import SqlFunction, literal, named
+from tallyhouse.operators.columns import MissingColumnsError, derive, require_columns, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.upserts import latest_per_key
 from tallyhouse.schemas import SALES_CFOPS, WIRE_ITEMS
+from tallyhouse.storage import materialize
 
 
 def current_headers(records: DataFrame, order_by: Sequence[str] = ("header_seq",)) -> DataFrame:
     """One header per non-null access key: the record loaded last."""
-    keyed = records.where(F.col("access_key").isNotNull())
+    keyed = records.where("access_key IS NOT NULL")
     if "issue_month" not in records.columns:
         return latest_per_key(keyed, ["access_key"], order_by)
     # Deriving the month afterwards keeps text out of the aggregate, so that it can use hashing.
     latest = latest_per_key(keyed.drop("issue_month"), ["access_key"], order_by)
-    return latest.withColumn("issue_month", month_of(F.col("issue_date")))
+    return derive(latest, issue_month=month_of("issue_date"))
 
 
 def keyless(records: DataFrame) -> DataFrame:
     """Records without an access key, which belong to no invoice."""
-    return records.where(F.col("access_key").isNull())
+    return records.where("access_key IS NULL")
 
 
-def orphan_items(items: DataFrame, headers: DataFrame, keys: Sequence[str] = ("access_key",)) -> DataFrame:
-    """Items that match no header record, with the ``reason``: ``no_key`` or ``no_header``."""
-    orphans = lookup(items, headers.select(*keys).distinct(), keys, "anti")
-    reason = F.when(F.col("access_key").isNull(), "no_key").otherwise("no_header")
-    return orphans.withColumn("reason", reason)
+def orphan_items(
+    items: DataFrame, headers: DataFrame, keys: Sequence[str] = ("access_key",)
+) -> DataFrame:
+    """Items that match no header record, with the ``reason``: ``no_key`` or ``no_header``.
+
+    The orphaned keys are found and stored first. They are usually few, and then the wide item
+    rows need no shuffle at all.
+    """
+    item_keys, header_keys = (rows.select(*keys).distinct() for rows in (items, headers))
+    orphaned = materialize(item_keys.join(header_keys, list(keys), "anti"))
+    orphans = lookup(items, orphaned, keys, "semi", nulls_match=True)
+    return derive(orphans, reason="if(access_key IS NULL, 'no_key', 'no_header')")
 
 
-def has_code(column: str, codes: Sequence[str]) -> Column:
+@SqlFunction
+def has_code(column: str, codes: Sequence[str]) -> str:
     """Whether a normalised code is among ``codes``, which may be written with dots."""
-    return F.col(column).isin([normalize_fiscal_code(F.lit(code)) for code in codes])
+    return f"{column} IN ({', '.join(normalize_fiscal_code.sql(literal(code)) for code in codes)})"
 
 
 def filter_by_period(rows: DataFrame, period: Period | None) -> DataFrame:
     """Rows issued in the period, both ends included; all rows without a period."""
     if period is None:
         return rows
-    require_columns(rows, ["issued_at"], "The invoice table")
-    return rows.where(period.holds(F.col("issue_date")))
+    require_columns(rows, ["issue_date"], "The invoice table")
+    return rows.where(period.holds("issue_date"))
 
 
 def _filter_by_code(rows: DataFrame, column: str, codes: Sequence[str] | None) -> DataFrame:
@@ -96,7 +105,8 @@ class InvoiceTables:
         invoices = filter_by_period(self.invoices, period)
         items = filter_by_ncm(filter_by_cfop(self.items, cfops), ncms)
         if period is not None and self.split_by_month:
-            months = F.col("issue_month").between(*(month_of(F.lit(day)) for day in period))
+            first, last = (month_of.sql(literal(day)) for day in period)
+            months = f"issue_month >= {first} AND issue_month <= {last}"
             invoices, items = invoices.where(months), items.where(months)
         return replace(self, invoices=invoices, items=items)
 
@@ -106,12 +116,12 @@ class InvoiceTables:
         return lookup(self.items, self.invoices.drop(*shared), ["access_key"], how)
 
     def lines_and_bare_invoices(self) -> DataFrame:
-        """The inner ``lines``, and a row for each invoice that has none."""
-        shared = set(self.invoices.columns) - {"access_key"}
-        items = self.items.drop(*shared)
-        # A right join could not be split on the item side, where the hot keys are.
-        bare = self.invoices.join(items.select("access_key").distinct(), "access_key", "anti")
-        return union_all([lookup(items, self.invoices, ["access_key"], "inner"), bare])
+        """The inner ``lines``, and a row for each invoice that has none.
+
+        This is a right join, but one that can be split on the item side, where the hot keys are.
+        """
+        bare = self.invoices.join(self.items.select("access_key").distinct(), "access_key", "anti")
+        return union_all([self.lines("inner"), bare])
 
     def subtotals(self, *aggregates: Column, how: str = "left") -> DataFrame:
         """Per access key: its ``line_total``, ``n_lines``, other aggregates and invoice columns.
@@ -119,21 +129,20 @@ class InvoiceTables:
         Where a result groups only by header columns, this beats ``lines``: the items shrink
         before the shuffle, no key is hot, and the join reuses both aggregates' partitioning.
         """
-        per_key = self.items.groupBy("access_key").agg(
-            F.sum("line_amount").alias("line_total"), F.count("*").alias("n_lines"), *aggregates
-        )
+        sums = named(line_total="sum(line_amount)", n_lines="count(*)")
+        per_key = self.items.groupBy("access_key").agg(*sums, *aggregates)
         return per_key.join(self.invoices, "access_key", how)
 
     def sales(self, cfops: Sequence[str] = SALES_CFOPS) -> DataFrame:
         """The ``subtotals`` of sales lines, on invoices with a known issuer and date."""
-        known = F.col("issuer_tax_id").isNotNull() & F.col("issue_date").isNotNull()
-        return self.narrow(cfops=cfops).subtotals(how="inner").where(known)
+        per_invoice = self.narrow(cfops=cfops).subtotals(how="inner")
+        return per_invoice.where("issuer_tax_id IS NOT NULL AND issue_date IS NOT NULL")
 
 
 def collect_items(items: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Each invoice's ``items`` as an array in file order, with repeats kept."""
-    placed = F.struct(F.col(order_by).alias("place"), item_struct().alias("item"))
-    return items.groupBy(*keys).agg(F.sort_array(F.collect_list(placed))["item"].alias("items"))
+    in_order = f"sort_array(collect_list(struct({order_by}, {item_struct.sql()} AS item))).item"
+    return items.groupBy(*keys).agg(*named(items=in_order))
 
 
 def nest_invoices(
@@ -149,11 +158,10 @@ def nest_invoices(
     """
     wanted = items.join(headers.select(*keys).distinct(), list(keys), "semi")
     nested = lookup(headers, collect_items(wanted, keys, order_by), keys)
-    document = invoice_struct(F.coalesce("items", F.array()))
-    return nested.withColumn("document", document).drop("items")
+    return derive(nested, document=invoice_struct("coalesce(items, array())")).drop("items")
 
 
 def with_json_body(nested: DataFrame, *columns: str) -> DataFrame:
     """The chosen columns of nested invoices, with ``n_items`` and the JSON ``body``."""
-    n_items = F.size(F.col("document")[WIRE_ITEMS]).cast("long")
-    return nested.select(*columns, n_items.alias("n_items"), invoice_json("document").alias("body"))
+    wire = named(n_items=f"bigint(size(document.{WIRE_ITEMS}))", body=invoice_json("document"))
+    return nested.select(*columns, *wire)

@@ -27,9 +27,9 @@ def lookup(
     Spark still broadcasts a table that it finds to be small enough.
     """
     if not nulls_match:
-        table = table.where(F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)))
+        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     probes = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(probe)) for key, probe in probes.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{probe}`" for key, probe in probes.items()))
     return rows.join(table.withColumnsRenamed(probes), same_key, how).drop(*probes.values())
 
 
@@ -43,10 +43,9 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
 
 def expand_copies(rows: DataFrame, name: str) -> DataFrame:
     """Repeat each row as often as ``name`` says, in two steps so that no array grows large."""
-    copies, first = F.col(name), F.col("_first_copy")
-    step = F.lit(_COPIES_PER_STEP)
+    last = f"least({name}, _first_copy + {_COPIES_PER_STEP - 1})"
     return (
-        rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(1), copies, step)))
-        .withColumn("_copy", F.explode(F.sequence(first, F.least(copies, first + step - 1))))
+        rows.selectExpr("*", f"explode(sequence(1, {name}, {_COPIES_PER_STEP})) AS _first_copy")
+        .selectExpr("*", f"explode(sequence(_first_copy, {last})) AS _copy")
         .drop(name, "_first_copy", "_copy")
     )

@@ -10,10 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.cells import normalize_label
 from tallyhouse.functions.money import ratio
+from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.joins import count_copies, lookup
 from tallyhouse.storage import materialize
 
@@ -21,18 +23,11 @@ from tallyhouse.storage import materialize
 # for ten labels at most, and a filler like "KG" for none.
 _MIN_SHARE = 0.1
 # Decimal sums do not depend on the order of their terms, so neither do ties between labels.
-_WEIGHT = "decimal(8,6)"
-
-
-def normalized_text(description: Column | str) -> Column:
-    """A description without differences of case or padding; empty for none."""
-    return F.coalesce(F.upper(F.trim(description)), F.lit(""))
-
-
-def _word() -> Column:
-    """One row per distinct word of ``text``, and one for the text as a whole."""
-    words = F.regexp_extract_all("text", F.lit(r"(?U)\w+"), 0)
-    return F.explode(F.array_distinct(F.array_append(words, F.col("text")))).alias("word")
+_WEIGHT = "DECIMAL(8,6)"
+# One row per distinct word of a text, and one for the text as a whole.
+_WORDS = r"""explode(array_distinct(array_append(
+    regexp_extract_all(text, r'(?U)\w+', 0), text
+))) AS word"""
 
 
 @dataclass(frozen=True)
@@ -45,61 +40,57 @@ class WordVotes:
     @classmethod
     def fit(cls, examples: DataFrame) -> WordVotes:
         """Learn from rows of ``text``, ``label`` and their number ``n``."""
-        commonest = examples.groupBy("label").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "label").first()
+        per_label = examples.groupBy("label").agg(*named(n="sum(n)"))
+        commonest = per_label.orderBy(F.desc("n"), "label").first()
         # The logarithm keeps one best-selling product from deciding what its words mean.
         uses = (
-            examples.select(_word(), "label", "n")
+            examples.selectExpr(_WORDS, "label", "n")
             .groupBy("word", "label")
-            .agg(F.sum(F.log2(F.col("n") + 1).cast(_WEIGHT)).alias("uses"))
+            .agg(*named(uses=f"sum(CAST(log2(n + 1) AS {_WEIGHT}))"))
         )
-        all_uses = uses.groupBy("word").agg(F.sum("uses").alias("all_uses"))
-        confidence = ratio(F.col("uses"), F.col("all_uses") + 1)
+        all_uses = uses.groupBy("word").agg(*named(all_uses="sum(uses)"))
+        confidence = ratio.sql("uses", "all_uses + 1")
         weights = (
-            uses.join(all_uses, "word")
-            .where(F.col("uses") >= _MIN_SHARE * F.col("all_uses"))
-            .select("word", "label", F.pow(confidence, 2).cast(_WEIGHT).alias("weight"))
+            lookup(uses, all_uses, ["word"])
+            .where(f"uses >= {_MIN_SHARE} * all_uses")
+            .selectExpr("word", "label", f"CAST(pow({confidence}, 2) AS {_WEIGHT}) AS weight")
         )
         return cls(weights, commonest.label if commonest else None)
 
-    def predict(self, rows: DataFrame, texts: DataFrame) -> DataFrame:
-        """Add ``predicted`` to rows, given their distinct ``texts``."""
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the ``predicted`` label to rows with a ``text``."""
+        words = rows.select("text").distinct().selectExpr("text", _WORDS)
         winners = (
-            lookup(texts.select("text", _word()), self.weights, ["word"], "inner")
+            lookup(words, self.weights, ["word"], "inner")
             .groupBy("text", "label")
-            .agg(F.sum("weight").alias("votes"))
+            .agg(*named(votes="sum(weight)"))
             .groupBy("text")
-            .agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("predicted"))
+            .agg(*named(predicted="min(struct(-votes, label)).label"))
         )
-        predicted = F.coalesce("predicted", F.lit(self.fallback).cast("string"))
+        predicted = F.coalesce("predicted", F.lit(self.fallback))
         return lookup(rows, winners, ["text"]).withColumn("predicted", predicted)
 
 
-def predict_labels(lines: DataFrame, label: Column, trained_before: date) -> DataFrame:
+def predict_labels(lines: DataFrame, label: str, trained_before: date) -> DataFrame:
     """Every line's own ``label`` and the one ``predicted`` from its description alone.
 
     Only labels of lines issued before ``trained_before`` are learnt. Labelled lines from that day
     on are ``held_out``, to measure the model by.
     """
-    issued = F.col("issue_date")
-    described = lines.select(
-        "item_seq", normalized_text("description").alias("text"), label.alias("label"), issued
+    features = named(
+        text=f"coalesce({normalize_label.sql('description')}, '')",
+        label=label,
+        early=f"issue_date < {literal(trained_before)}",
     )
-    teaching = F.when(issued < trained_before, F.col("label")).alias("label")
-    seen = materialize(count_copies(described.select("text", teaching), "n"))
-    model = WordVotes.fit(seen.where(F.col("label").isNotNull()))
-    held_out = F.coalesce(F.col("label").isNotNull() & (issued >= trained_before), F.lit(False))
-    predictions = model.predict(described, seen.select("text").distinct())
-    return predictions.select("item_seq", "label", "predicted", held_out.alias("held_out"))
+    described = materialize(lines.select("item_seq", *features))
+    examples = described.where("early AND label IS NOT NULL").select("text", "label")
+    predictions = WordVotes.fit(count_copies(examples, "n")).predict(described)
+    held_out = "early IS FALSE AND label IS NOT NULL AS held_out"
+    return predictions.selectExpr("item_seq", "label", "predicted", held_out)
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: how many held-out lines there are, and on what share the prediction is right."""
-    n_lines, n_right = F.count("*"), F.count_if(F.col("label") == F.col("predicted"))
-    return predictions.where("held_out").agg(
-        n_lines.alias("n_lines"), n_right.alias("n_right"), ratio(n_right, n_lines).alias("accuracy")
-    )
-
-
-def ncm_heading(ncm: Column | str) -> Column:
-    """The first four digits of a complete, eight-digit product code."""
-    return F.when(F.length(ncm) == 8, F.substring(ncm, 1, 4))
+    n_right = "count_if(label = predicted)"
+    figures = named(n_lines="count(*)", n_right=n_right, accuracy=ratio(n_right, "count(*)"))
+    return predictions.where("held_out").agg(*figures)

@@ -7,109 +7,87 @@ what came before or after it. The result is exactly that of the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import Protocol
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import fill_zero
+from tallyhouse.functions.money import fill_zero
 from tallyhouse.storage import materialize
 
 _BLOCK = "_block"
 _SEQUENCE_BLOCK_BITS = 16
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _from_start(window: WindowSpec, last: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last)
 
 
 def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _from_start(window, Window.unboundedFollowing)
 
 
-class BlockFunction(Protocol):
-    """A window function that can be assembled from per-block summaries."""
+class BlockFunction(NamedTuple):
+    """A window function in three steps.
 
-    def summarize(self, position: Column) -> Column:
-        """Aggregate one group's rows of one block."""
-
-    def carry(self, summary: Column, blocks: WindowSpec) -> Column:
-        """What a block needs to know about the group's other blocks."""
+    ``summarize(position)`` aggregates one group's rows of one block. ``carry(summary, blocks)``
+    finds what a block must know of the group's other blocks. ``finish(carried, rows)`` gives a
+    row's value, where ``carried`` is null for a group that lies in a single block.
+    """
 
-    def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        """The value for one row. ``carried`` is null for a group that lies in one block."""
+    summarize: Callable[[Column], Column]
+    carry: Callable[[Column, WindowSpec], Column]
+    finish: Callable[[Column, WindowSpec], Column]
 
 
-@dataclass(frozen=True)
-class RunningSum:
+def running_sum(expression: str) -> BlockFunction:
     """The sum of a non-null value over the group's rows up to and including this one."""
-
-    value: Column
-
-    def summarize(self, position: Column) -> Column:
-        return F.sum(self.value)
-
-    def carry(self, summary: Column, blocks: WindowSpec) -> Column:
-        return F.sum(summary).over(_earlier(blocks))
-
-    def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(self.value).over(so_far) + fill_zero(carried)
+    total = F.sum(F.expr(expression))
+    return BlockFunction(
+        lambda position: total,
+        lambda summary, blocks: F.sum(summary).over(_from_start(blocks, -1)),
+        lambda carried, rows: total.over(_from_start(rows, 0)) + F.coalesce(carried, F.lit(0)),
+    )
 
 
-@dataclass(frozen=True)
-class GroupSum:
+def group_sum(expression: str) -> BlockFunction:
     """The sum of a non-null value over the whole group."""
-
-    value: Column
-
-    def summarize(self, position: Column) -> Column:
-        return F.sum(self.value)
-
-    def carry(self, summary: Column, blocks: WindowSpec) -> Column:
-        return F.sum(summary).over(_whole(blocks))
-
-    def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        return F.coalesce(carried, F.sum(self.value).over(_whole(rows)))
+    total = F.sum(F.expr(expression))
+    return BlockFunction(
+        lambda position: total,
+        lambda summary, blocks: F.sum(summary).over(_whole(blocks)),
+        lambda carried, rows: F.coalesce(carried, total.over(_whole(rows))),
+    )
 
 
-@dataclass(frozen=True)
-class Previous:
+def previous(expression: str) -> BlockFunction:
     """A non-null value of the row before; null for the group's first row."""
-
-    value: Column
-
-    def summarize(self, position: Column) -> Column:
-        return F.max_by(self.value, position)
-
-    def carry(self, summary: Column, blocks: WindowSpec) -> Column:
-        return F.lag(summary).over(blocks)
-
-    def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        return F.coalesce(F.lag(self.value).over(rows), carried)
+    value = F.expr(expression)
+    return BlockFunction(
+        lambda position: F.max_by(value, position),
+        lambda summary, blocks: F.lag(summary).over(blocks),
+        lambda carried, rows: F.coalesce(F.lag(value).over(rows), carried),
+    )
 
 
-@dataclass(frozen=True)
-class Next:
+def following(expression: str) -> BlockFunction:
     """A non-null value of the row after; null for the group's last row."""
-
-    value: Column
-
-    def summarize(self, position: Column) -> Column:
-        return F.min_by(self.value, position)
-
-    def carry(self, summary: Column, blocks: WindowSpec) -> Column:
-        return F.lead(summary).over(blocks)
-
-    def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        return F.coalesce(F.lead(self.value).over(rows), carried)
+    value = F.expr(expression)
+    return BlockFunction(
+        lambda position: F.min_by(value, position),
+        lambda summary, blocks: F.lead(summary).over(blocks),
+        lambda carried, rows: F.coalesce(F.lead(value).over(rows), carried),
+    )
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys``, ascending by ``order_by`` and cut into blocks of similar size."""
+    """Rows grouped by ``keys``, ascending by ``order_by`` and cut into blocks of similar size.
+
+    ``order_by`` must not tie within a group.
+    """
 
     blocks: DataFrame
     keys: Sequence[str]
@@ -125,7 +103,7 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.blocks.drop(_BLOCK)
 
-    def where(self, condition: Column) -> OrderedGroups:
+    def where(self, condition: str) -> OrderedGroups:
         return replace(self, blocks=self.blocks.where(condition))
 
     def with_columns(self, **functions: BlockFunction) -> OrderedGroups:
@@ -139,16 +117,20 @@ class OrderedGroups:
             *[function.summarize(position).alias(name) for name, function in functions.items()]
         )
         carried = [f.carry(F.col(name), across_blocks).alias(name) for name, f in functions.items()]
-        # Only a block's first and last group can reach beyond it, so at most two rows per block
-        # are left to broadcast.
         straddling = summaries.select(
             F.struct(*part).alias("_part"),
             F.struct(*carried).alias("_carried"),
             F.count("*").over(_whole(across_blocks)).alias("_n_blocks"),
-        ).where(F.col("_n_blocks") > 1)
-
-        joined = self.blocks.join(F.broadcast(straddling), F.struct(*part) == F.col("_part"), "left")
-        values = {name: f.finish(F.col("_carried")[name], in_block) for name, f in functions.items()}
+        ).where("_n_blocks > 1")
+
+        # Only a block's first and last group can reach beyond it, so this broadcast has at most
+        # two rows per shuffle partition.
+        same_part = F.struct(*part) == F.col("_part")
+        joined = self.blocks.join(F.broadcast(straddling), same_part, "left")
+        values = {
+            name: function.finish(F.col(f"_carried.{name}"), in_block)
+            for name, function in functions.items()
+        }
         return replace(self, blocks=joined.withColumns(values).drop(*straddling.columns))
 
 
@@ -159,12 +141,12 @@ def number_in_sequence(rows: DataFrame, key: str, sequence: str, name: str) -> D
     or stored.
     """
     blocks = rows.withColumn(_BLOCK, F.shiftright(sequence, _SEQUENCE_BLOCK_BITS))
-    before = F.sum("count").over(_earlier(Window.partitionBy(key).orderBy(_BLOCK)))
+    before = F.sum("count").over(_from_start(Window.partitionBy(key).orderBy(_BLOCK), -1))
     offsets = (
         blocks.groupBy(key, _BLOCK)
         .count()
         .select(key, _BLOCK, before.alias("_offset"))
-        .where(F.col("_offset").isNotNull())
+        .where("_offset IS NOT NULL")
     )
     place = F.row_number().over(Window.partitionBy(key, _BLOCK).orderBy(sequence))
     return blocks.join(offsets, [key, _BLOCK], "left").select(

@@ -2,87 +2,76 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.money import as_total, ratio, sum_money
+from tallyhouse.functions.money import ratio, sum_money
+from tallyhouse.functions.sql import named
+from tallyhouse.operators.columns import derive
 from tallyhouse.operators.invoices import InvoiceTables
-from tallyhouse.operators.ordering import GroupSum, OrderedGroups, RunningSum
+from tallyhouse.operators.ordering import OrderedGroups, group_sum, running_sum
 from tallyhouse.operators.totals import line_totals
 
-# An issuer is in a class if those ranked before it hold less than this share of all value.
-_CLASS_A_SHARE, _CLASS_B_SHARE = Decimal("0.80"), Decimal("0.95")
+# An issuer is in a class if those ranked before it hold less than this percentage of all value.
+_CLASS_A_PERCENT, _CLASS_B_PERCENT = 80, 95
 
 
 def top_issuers_per_ncm(tables: InvoiceTables, places: int = 5) -> DataFrame:
     """The largest issuers of each product code, with their share of all its issuers' value."""
     totals = (
         tables.lines("inner")
-        .where(F.col("ncm").isNotNull() & F.col("issuer_tax_id").isNotNull())
+        .where("ncm IS NOT NULL AND issuer_tax_id IS NOT NULL")
         .groupBy("ncm", "issuer_tax_id")
         .agg(*line_totals())
     )
     # Spark applies a limit on a lone row number before the shuffle. A windowed sum beside it
     # would send all of a code's issuers to one task, so the sum is aggregated separately.
-    by_value = Window.partitionBy("ncm").orderBy(F.desc("total"), "issuer_tax_id")
-    leaders = totals.withColumn("place", F.row_number().over(by_value)).where(F.col("place") <= places)
+    place = "row_number() OVER (PARTITION BY ncm ORDER BY total DESC, issuer_tax_id)"
+    leaders = derive(totals, place=place).where(f"place <= {places:d}")
     # Using both figures makes the two branches read the same shuffle instead of the lines twice.
-    markets = totals.where(F.col("n_lines") > 0).groupBy("ncm").agg(F.sum("total").alias("market"))
-    share = ratio(F.col("total"), F.col("market")).alias("share")
-    return leaders.join(markets, "ncm").select("ncm", "place", "issuer_tax_id", "total", "n_lines", share)
+    markets = totals.where("n_lines > 0").groupBy("ncm").agg(*named(market="sum(total)"))
+    return leaders.join(markets, "ncm").select(
+        "ncm", "place", "issuer_tax_id", "total", "n_lines", ratio("total", "market").alias("share")
+    )
 
 
 def billed_amounts(invoices: DataFrame) -> DataFrame:
     """The ``amount`` that each issuer billed each recipient, counting positive invoices only."""
-    known = F.col("issuer_tax_id").isNotNull() & F.col("recipient_tax_id").isNotNull()
     return (
-        invoices.where(known & (F.col("invoice_amount") > 0))
+        invoices.dropna(subset=["issuer_tax_id", "recipient_tax_id"])
+        .where("invoice_amount > 0")
         .groupBy("issuer_tax_id", "recipient_tax_id")
-        .agg(sum_money("invoice_amount").alias("amount"))
+        .agg(*named(amount=sum_money("invoice_amount")))
     )
 
 
 def supplier_concentration(invoices: DataFrame) -> DataFrame:
     """Per buyer: its largest supplier, and the sum of all suppliers' squared shares."""
-    amount = F.col("amount")
-    spend = sum_money(amount)
-    return (
-        billed_amounts(invoices)
-        .groupBy("recipient_tax_id")
-        .agg(
-            spend.alias("spend"),
-            F.count("*").alias("n_suppliers"),
-            F.min_by("issuer_tax_id", F.struct(-amount, "issuer_tax_id")).alias("top_supplier"),
-            ratio(F.max(amount), spend).alias("top_share"),
-            ratio(F.sum(F.pow(amount, 2)), F.pow(spend, 2)).alias("concentration"),
-        )
+    figures = named(
+        spend=sum_money("amount"),
+        n_suppliers="count(*)",
+        top_supplier="min(struct(-amount, issuer_tax_id)).issuer_tax_id",
+        top_share=ratio("max(amount)", "sum(amount)"),
+        concentration=ratio("sum(pow(amount, 2))", "pow(sum(amount), 2)"),
     )
+    return billed_amounts(invoices).groupBy("recipient_tax_id").agg(*figures)
 
 
 def abc_classes(invoices: DataFrame) -> DataFrame:
     """All issuers by falling invoiced value, with their cumulative share and class A, B or C."""
     totals = (
-        invoices.where(F.col("issuer_tax_id").isNotNull() & (F.col("invoice_amount") > 0))
+        invoices.where("issuer_tax_id IS NOT NULL AND invoice_amount > 0")
         .groupBy("issuer_tax_id")
-        .agg(sum_money("invoice_amount").alias("total"))
-        .withColumn("negated", -F.col("total"))
+        .agg(*named(total=sum_money("invoice_amount"), negated="-sum(invoice_amount)"))
     )
-    total, running, overall = F.col("total"), F.col("running"), F.col("overall")
     ranked = OrderedGroups.of(totals, [], ["negated", "issuer_tax_id"]).with_columns(
-        place=RunningSum(F.lit(1)), running=RunningSum(total), overall=GroupSum(total)
-    )
-    ahead = as_total(running - total)
-    abc_class = (
-        F.when(ahead < as_total(overall) * _CLASS_A_SHARE, "A")
-        .when(ahead < as_total(overall) * _CLASS_B_SHARE, "B")
-        .otherwise("C")
+        place=running_sum("1"), so_far=running_sum("total"), overall=group_sum("total")
     )
-    return ranked.rows.select(
-        "issuer_tax_id",
-        "total",
-        "place",
-        ratio(running, overall).alias("cumulative_share"),
-        abc_class.alias("abc_class"),
+    figures = named(
+        cumulative_share=ratio("so_far", "overall"),
+        abc_class=f"""CASE
+            WHEN 100 * (so_far - total) < {_CLASS_A_PERCENT} * overall THEN 'A'
+            WHEN 100 * (so_far - total) < {_CLASS_B_PERCENT} * overall THEN 'B'
+            ELSE 'C'
+        END""",
     )
+    return ranked.rows.select("issuer_tax_id", "total", "place", *figures)

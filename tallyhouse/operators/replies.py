@@ -5,49 +5,52 @@ Every figure in a reply comes from ``answer_questions``, so a reply is exact and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.text import brazilian_date
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.functions.text import brazilian_date, sentence
+from tallyhouse.operators.columns import derive
 from tallyhouse.operators.invoices import InvoiceTables
 from tallyhouse.operators.questions import FILTERS, answer_questions
 from tallyhouse.schemas import SALES_CFOPS
 from tallyhouse.storage import materialize
 
-_MONTHS = (
-    "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro"
-).split()
-_DAY = r"(\d\d/\d\d/\d{4})"
+_MONTHS = "janeiro|fevereiro|março|abril|maio|junho|julho|agosto|setembro|outubro|novembro|dezembro"
 _CFOP = r"\d\.?\d{3}\b"
-_MONTH_OR_YEAR = rf"\b(?:({'|'.join(_MONTHS)}) de|em|ano de) (\d{{4}})\b"
+_MONTH_OR_YEAR = rf"\b(?:({_MONTHS}) de|em|ano de) ([12]\d\d\d)\b"
 _NEXT_FILTER = r"(?= (?:desde|até|entre|com|em|n[oa]|d[oa] (?:emitente|empresa))\b| ?[?.,;!]|\z)"
-_CATEGORY = rf"\b(?:categoria|em) (?!{'|'.join(_MONTHS)}|vendas?\b)(\p{{L}}[\p{{L}} ]*?){_NEXT_FILTER}"
-_ASKS_FOR_TOTAL = r"\b(?:total|soma|somam|quanto|montante|valor|faturad[oa]|faturamento)\b"
+_CATEGORY = rf"\b(?:categoria|em) (?!(?:{_MONTHS}|vendas?)\b)(\pL[\pL ]*?){_NEXT_FILTER}"
+_MENTIONS_SALES = r"\b(vend(?:as?|id[oa]s?|emos))\b"
+_ASKS_FOR_TOTAL = r"\b(total|soma|somam|quanto|montante|valor|faturad[oa]|faturamento)\b"
 
+_GUIDANCE = "Diga qual total deseja e, se quiser, o período, CFOP, NCM, emitente ou categoria."
 
-def _found(pattern: str, group: int = 1) -> Column:
-    return F.nullif(F.regexp_extract("question", f"(?iU){pattern}", group), F.lit(""))
 
+def _found(pattern: str, group: int = 1) -> str:
+    return f"nullif(regexp_extract(question, {literal(f'(?iU){pattern}')}, {group}), '')"
 
-def _filters_in_wording() -> dict[str, Column]:
-    """The filters that a question names in the usual phrases."""
 
-    def day_after(words: str) -> Column:
-        return F.regexp_replace(_found(rf"\b(?:{words}) {_DAY}"), r"(..)/(..)/(.*)", "$3-$2-$1").try_cast("date")
+def _day_after(words: str) -> str:
+    day = _found(rf"\b(?:{words}) (\d\d/\d\d/[12]\d\d\d)")
+    return f"try_cast(array_join(reverse(split({day}, '/')), '-') AS DATE)"
+
 
-    year = _found(_MONTH_OR_YEAR, 2).try_cast("int")
-    month = F.array_position(F.lit(_MONTHS), F.lower(_found(_MONTH_OR_YEAR))).cast("int")
-    first_day = F.make_date(year, F.coalesce(month, F.lit(1)), F.lit(1))
-    last_day = F.last_day(F.make_date(year, F.coalesce(month, F.lit(12)), F.lit(1)))
-    listed = _found(rf"\bCFOPs? ({_CFOP}(?:(?:, ?| ou | e ){_CFOP})*)")
-    sales = F.when(_found(r"\b(vend(?:as?|id[oa]s?|emos))\b").isNotNull(), F.lit(list(SALES_CFOPS)))
+def _filters_in_wording() -> dict[str, str]:
+    """The filters that a question names in the usual phrases."""
+    year = f"try_cast({_found(_MONTH_OR_YEAR, 2)} AS INT)"
+    month_name = f"lower({_found(_MONTH_OR_YEAR)})"
+    month = f"nullif(int(array_position({literal(_MONTHS.split('|'))}, {month_name})), 0)"
+    first_day = f"make_date({year}, coalesce({month}, 1), 1)"
+    last_day = f"last_day(make_date({year}, coalesce({month}, 12), 1))"
+    listed = _found(rf"\bCFOPs? ({_CFOP}(?:(?:, ?| ou | e ){_CFOP})*+)")
+    sales = f"if({_found(_MENTIONS_SALES)} IS NULL, NULL, {literal(SALES_CFOPS)})"
     issuer = _found(r"\b(?:emitente|empresa|CNPJ) (\d[\d./-]*\d)")
     return {
-        "date_from": F.coalesce(day_after("desde|de|entre|em"), first_day),
-        "date_to": F.coalesce(day_after("até|a|e|em"), last_day),
-        "cfops": F.coalesce(F.regexp_extract_all(listed, F.lit(_CFOP), 0), sales),
+        "date_from": f"coalesce({_day_after('desde|de|entre|em')}, {first_day})",
+        "date_to": f"coalesce({_day_after('até|a|e|em')}, {last_day})",
+        "cfops": f"coalesce(regexp_extract_all({listed}, {literal(_CFOP)}, 0), {sales})",
         "ncm": _found(r"\bNCM (\d(?:[\d.]*\d)?)"),
-        "issuer_tax_id": F.translate(issuer, "./-", ""),
+        "issuer_tax_id": f"translate({issuer}, './-', '')",
         "category": _found(_CATEGORY),
     }
 
@@ -57,57 +60,44 @@ def with_filters_from_wording(questions: DataFrame) -> DataFrame:
 
     ``understood`` is false where no filter was set and the text asks for no total.
     """
-    given = {name: F.col(name) for name in FILTERS if name in questions.columns}
+    given = {name: name for name in FILTERS if name in questions.columns}
     if "cfops" in given:
-        given["cfops"] = F.when(F.size("cfops") > 0, F.col("cfops"))
-    signs = [_found(_ASKS_FOR_TOTAL, 0), *[value.cast("string") for value in given.values()]]
+        given["cfops"] = "if(array_size(cfops) > 0, cfops, NULL)"
+    signs = [f"{value} IS NOT NULL" for value in (_found(_ASKS_FOR_TOTAL), *given.values())]
     filters = {
-        name: F.coalesce(given[name], worded) if name in given else worded
+        name: f"coalesce({given.get(name, 'NULL')}, {worded})"
         for name, worded in _filters_in_wording().items()
     }
-    return questions.withColumns({**filters, "understood": F.coalesce(*signs).isNotNull()})
-
-
-def _sentence(*parts: Column | str) -> Column:
-    """The parts joined, or null if any of them is null."""
-    return F.concat(*[F.lit(part) if isinstance(part, str) else part for part in parts])
-
-
-def _reasoning() -> Column:
-    applied = F.concat_ws(
-        "; ",
-        _sentence("emissão a partir de ", brazilian_date("date_from")),
-        _sentence("emissão até ", brazilian_date("date_to")),
-        _sentence("CFOP ", F.array_join("cfops", " ou ", "(vazio)")),
-        _sentence("NCM ", F.col("ncm")),
-        _sentence("emitente ", F.col("issuer_tax_id")),
-        _sentence("categoria ", F.col("category")),
-    )
-    return F.concat_ws(
-        " ",
-        F.lit("Dados: todos os itens, cada um com o cabeçalho mais recente da sua nota."),
-        F.when(applied == "", "Sem filtros.").otherwise(_sentence("Filtros: ", applied, ".")),
-        F.format_string("Base de cálculo: a soma do valor de %d item(ns).", "n_lines"),
+    return derive(questions, **filters, understood=" OR ".join(signs))
+
+
+def _reasoning() -> str:
+    filters = [
+        sentence.sql("emissão a partir de {}", brazilian_date.sql("date_from")),
+        sentence.sql("emissão até {}", brazilian_date.sql("date_to")),
+        sentence.sql("CFOP {}", "array_join(cfops, ' ou ', '(vazio)')"),
+        sentence.sql("NCM {}", "ncm"),
+        sentence.sql("emitente {}", "issuer_tax_id"),
+        sentence.sql("categoria {}", "category"),
+    ]
+    return sentence.sql(
+        "Dados: todos os itens, cada um com o cabeçalho mais recente da sua nota. Filtros: {}. "
+        "Base de cálculo: a soma do valor de {} item(ns).",
+        f"coalesce(nullif(concat_ws('; ', {', '.join(filters)}), ''), 'nenhum')",
+        "n_lines",
     )
 
 
-def _missing_information() -> Column:
-    reversed_period = F.col("date_from") > F.col("date_to")
-    notes = F.concat_ws(
-        " ",
-        F.when(reversed_period, "A data inicial é posterior à final; corrija o período.").when(
-            F.col("n_lines") == 0, "Confira os códigos, o emitente, a categoria e o período."
-        ),
-        F.when(
-            F.col("n_unpriced") > 0,
-            F.format_string("%d item(ns) sem valor legível não entram na soma.", "n_unpriced"),
-        ),
-        F.when(
-            F.coalesce("date_from", "date_to").isNull(),
-            "Sem um período na pergunta, vale todo o histórico.",
-        ),
-    )
-    return F.nullif(notes, F.lit(""))
+def _missing_information() -> str:
+    unpriced = sentence.sql("{} item(ns) sem valor legível não entram na soma.", "n_unpriced")
+    return f"""nullif(concat_ws(' ',
+        CASE
+            WHEN date_from > date_to THEN 'A data inicial é posterior à final; corrija o período.'
+            WHEN n_lines = 0 THEN 'Confira os códigos, o emitente, a categoria e o período.'
+            WHEN n_unpriced > 0 THEN {unpriced}
+        END,
+        if(coalesce(date_from, date_to) IS NULL, 'Sem um período, vale todo o histórico.', NULL)
+    ), '')"""
 
 
 def reply_to_questions(questions: DataFrame, tables: InvoiceTables) -> DataFrame:
@@ -116,22 +106,18 @@ def reply_to_questions(questions: DataFrame, tables: InvoiceTables) -> DataFrame
     A question that cannot be understood gets status ``unclear`` and no figures.
     """
     answers = answer_questions(materialize(with_filters_from_wording(questions)), tables)
-    understood = F.col("understood")
-    guidance = "Diga qual total deseja e, se quiser, o período, CFOP, NCM, emitente ou categoria."
-    verdict = (
-        F.when(~understood, "Não entendi a pergunta.")
-        .when(F.col("n_lines") == 0, "Resposta: nenhum item atende à pergunta.")
-        .otherwise(_sentence("Resposta: o total é ", F.col("total_text"), "."))
-    )
-    reasoning = F.when(understood, _reasoning())
-    missing = F.when(understood, _missing_information()).otherwise(guidance)
-    return answers.select(
-        "question_id",
-        "question",
-        F.when(understood, F.col("status")).otherwise("unclear").alias("status"),
-        F.when(understood, F.col("n_lines")).alias("n_lines"),
-        F.when(understood, F.col("total")).alias("total"),
-        reasoning.alias("reasoning"),
-        missing.alias("missing_information"),
-        F.concat_ws("\n", reasoning, verdict, missing).alias("reply"),
+    findings = named(
+        status="if(understood, status, 'unclear')",
+        n_lines="if(understood, n_lines, NULL)",
+        total="if(understood, total, NULL)",
+        reasoning=f"if(understood, {_reasoning()}, NULL)",
+        missing_information=f"if(understood, {_missing_information()}, {literal(_GUIDANCE)})",
+        verdict=f"""CASE
+            WHEN NOT understood THEN 'Não entendi a pergunta.'
+            WHEN n_lines = 0 THEN 'Resposta: nenhum item atende à pergunta.'
+            ELSE {sentence.sql("Resposta: o total é {}.", "total_text")}
+        END""",
     )
+    replies = answers.select("question_id", "question", *findings)
+    reply = r"concat_ws('\n', reasoning, verdict, missing_information)"
+    return derive(replies, reply=reply).drop("verdict")

@@ -7,57 +7,57 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import fill_zero
 from tallyhouse.functions.money import ratio, sum_money
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.operators.columns import derive
 from tallyhouse.operators.invoices import InvoiceTables
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import count_copies, lookup
 from tallyhouse.storage import materialize
 
-# k-means needs dense vectors. Beyond this many categories, the smaller ones share dimensions by
-# feature hashing. Means and distances are always reported over all categories.
+# k-means needs vectors of bounded length. Beyond this many categories, the rarer ones share
+# dimensions by feature hashing. Distances are always reported over the categories themselves.
 _MAX_DIMENSIONS = 256
 _MAX_ITERATIONS = 40
 _SEED = 7
 
 
 def category_shares(tables: InvoiceTables) -> DataFrame:
-    """Per issuer and category: the issuer's ``total`` of positive lines and the category's ``share``."""
-    lines = tables.require("category").lines("inner").select("issuer_tax_id", "category", "line_amount")
+    """Per issuer and category: the ``total`` of the issuer's positive lines, and this ``share``."""
     amounts = (
-        lines.dropna()
-        .where(F.col("line_amount") > 0)
+        tables.require("category")
+        .lines("inner")
+        .where("issuer_tax_id IS NOT NULL AND category IS NOT NULL AND line_amount > 0")
         .groupBy("issuer_tax_id", "category")
-        .agg(sum_money("line_amount").alias("amount"))
+        .agg(*named(amount=sum_money("line_amount")))
     )
-    totals = amounts.groupBy("issuer_tax_id").agg(sum_money("amount").alias("total"))
+    totals = amounts.groupBy("issuer_tax_id").agg(*named(total=sum_money("amount")))
     # Whole cents are exact as doubles, so equal proportions give the very same share.
-    share = ratio(F.col("amount") * 100, F.col("total") * 100).alias("share")
-    return lookup(amounts, totals, ["issuer_tax_id"]).select("issuer_tax_id", "total", "category", share)
+    share = ratio("amount * 100", "total * 100")
+    return lookup(amounts, totals, ["issuer_tax_id"]).withColumn("share", share).drop("amount")
 
 
 def _profiles(shares: DataFrame) -> DataFrame:
-    """Each issuer's shares as a ``profile`` array of bounded length."""
-    by_weight = shares.groupBy("category").count().orderBy(F.desc("count"), "category")
-    leading = [row.category for row in by_weight.take(_MAX_DIMENSIONS)]
-    place = F.array_position(F.lit(leading).cast("array<string>"), F.col("category")) - 1
-    dimension = F.when(place >= 0, place).otherwise(F.pmod(F.hash("category"), F.lit(_MAX_DIMENSIONS)))
+    """Each issuer's shares as a ``profile`` array."""
+    by_frequency = shares.groupBy("category").count().orderBy(F.desc("count"), "category")
+    leading = [row.category for row in by_frequency.take(_MAX_DIMENSIONS)]
+    own_place = f"nullif(array_position({literal(leading)}, category), 0) - 1"
+    place = f"coalesce({own_place}, pmod(hash(category), {_MAX_DIMENSIONS}))"
     sums = [
-        fill_zero(F.sum(F.when(F.col("dimension") == n, F.col("share").cast("decimal(18,17)")))).cast("double")
+        f"double(sum(CAST(if(place = {n}, share, 0) AS DECIMAL(18,17))))"
         for n in range(max(len(leading), 1))
     ]
-    placed = shares.withColumn("dimension", dimension)
-    return placed.groupBy("issuer_tax_id").agg(F.array(*sums).alias("profile"))
+    per_issuer = derive(shares, place=place).groupBy("issuer_tax_id")
+    return per_issuer.agg(*named(profile=f"array({', '.join(sums)})"))
 
 
-def _fill_empty_segments(assigned: DataFrame, n_segments: int) -> DataFrame:
+def _fill_empty_segments(assigned: DataFrame, empty: list[int]) -> DataFrame:
     """k-means can leave a segment empty. Give each such one a profile from a mixed segment."""
-    while True:
-        spans = assigned.groupBy("segment").agg(F.min("profile").alias("low"), F.max("profile").alias("high")).collect()
-        empty = set(range(n_segments)) - {span.segment for span in spans}
-        if not empty:
-            return assigned
-        moved = F.col("profile") == F.lit(max(span.high for span in spans if span.low != span.high))
-        assigned = assigned.withColumn("segment", F.when(moved, min(empty)).otherwise(F.col("segment")))
+    for segment in empty:
+        spans = assigned.groupBy("segment").agg(*named(low="min(profile)", high="max(profile)"))
+        (donated,) = spans.where("low != high").agg(F.max("high")).first()
+        moved = F.when(F.col("profile") == F.lit(donated), segment).otherwise(F.col("segment"))
+        assigned = assigned.withColumn("segment", moved)
+    return assigned
 
 
 def _assign_segments(profiles: DataFrame, n_segments: int) -> DataFrame:
@@ -67,30 +67,33 @@ def _assign_segments(profiles: DataFrame, n_segments: int) -> DataFrame:
         return profiles.withColumn("segment", (place - 1).cast("int"))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     k_means = KMeans(k=n_segments, predictionCol="segment", maxIter=_MAX_ITERATIONS, seed=_SEED)
-    return _fill_empty_segments(k_means.fit(vectors).transform(vectors), n_segments)
+    model = k_means.fit(vectors)
+    empty = [segment for segment, size in enumerate(model.summary.clusterSizes) if size == 0]
+    return _fill_empty_segments(model.transform(vectors), empty)
 
 
-def segment_issuers(tables: InvoiceTables, n_segments: int = 8) -> DataFrame:
-    """Each issuer's ``segment`` and the Euclidean ``distance`` to that segment's mean profile."""
-    shares = materialize(category_shares(tables))
-    segments = _assign_segments(materialize(_profiles(shares)), n_segments).select("issuer_tax_id", "segment")
+def _distances(shares: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each issuer's distance to its segment's mean, touching only the categories it sells."""
     members = lookup(shares, segments, ["issuer_tax_id"])
-
-    sums = members.groupBy("segment", "category").agg(F.sum("share").alias("summed"))
-    sized = lookup(sums, segments.groupBy("segment").count(), ["segment"])
-    means = sized.select("segment", "category", (F.col("summed") / F.col("count")).alias("mean"))
-    share, mean = F.col("share"), F.col("mean")
-    whole_means = means.groupBy("segment").agg(
-        F.sum(mean * mean).alias("all_squared"), F.count("*").alias("n_all")
+    sums = members.groupBy("segment", "category").agg(*named(summed="sum(share)"))
+    sized = lookup(sums, count_copies(segments.select("segment"), "size"), ["segment"])
+    means = materialize(sized.selectExpr("segment", "category", "summed / size AS mean"))
+    whole = means.groupBy("segment").agg(*named(all_squares="sum(mean * mean)", n_all="count(*)"))
+    own = named(gaps="sum(pow(share - mean, 2))", own_squares="sum(mean * mean)", n_own="count(*)")
+    per_issuer = (
+        lookup(members, means, ["segment", "category"])
+        .groupBy("issuer_tax_id", "total", "segment")
+        .agg(*own)
     )
     # In the categories that an issuer does not sell, it is as far from the mean as zero is.
-    own = lookup(members, means, ["segment", "category"]).groupBy("issuer_tax_id", "total", "segment").agg(
-        F.sum(F.pow(share - mean, 2)).alias("gap_squared"),
-        F.sum(mean * mean).alias("own_squared"),
-        F.count("*").alias("n_own"),
-    )
-    unsold = F.greatest(F.col("all_squared") - F.col("own_squared"), F.lit(0.0))
-    distance = F.sqrt(F.col("gap_squared") + F.when(F.col("n_own") < F.col("n_all"), unsold).otherwise(0.0))
-    return lookup(own, whole_means, ["segment"]).select(
-        "issuer_tax_id", "total", "segment", distance.alias("distance")
+    unsold = "if(n_own < n_all, greatest(all_squares - own_squares, 0), 0)"
+    return lookup(per_issuer, whole, ["segment"]).selectExpr(
+        "issuer_tax_id", "total", "segment", f"sqrt(gaps + {unsold}) AS distance"
     )
+
+
+def segment_issuers(tables: InvoiceTables, n_segments: int = 8) -> DataFrame:
+    """Each issuer's ``segment`` and the Euclidean ``distance`` to that segment's mean profile."""
+    shares = materialize(category_shares(tables))
+    segments = _assign_segments(materialize(_profiles(shares)), n_segments)
+    return _distances(shares, segments.select("issuer_tax_id", "segment"))

@@ -6,61 +6,61 @@ import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import normalize_label
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.operators.columns import derive, evaluated_once
 from tallyhouse.operators.invoices import InvoiceTables
 from tallyhouse.schemas import AMOUNT
 
 # A theta sketch counts exactly up to 2**13 buyers, and beyond with a standard error of 1.1%.
 _THETA_BITS = 13
-# Quantiles are off by at most one position in this many.
-_QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size is exact up to as many amounts, and beyond within 0.04% in rank.
+_KLL_SIZE = 8_192
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The sketches of a scan's tasks are merged in this many groups before the last merge.
-_MERGE_FAN_IN = 256
+_MERGE_GROUPS = 256
 
 
 def recipient_sketches(tables: InvoiceTables) -> DataFrame:
     """Per product code and month: ``n_lines`` and a mergeable ``sketch`` of the buyers."""
     lines = tables.lines("inner").select("ncm", "issue_month", "recipient_tax_id").dropna()
-    return lines.groupBy("ncm", "issue_month").agg(
-        F.count("*").alias("n_lines"),
-        F.theta_sketch_agg(F.xxhash64("recipient_tax_id"), _THETA_BITS).alias("sketch"),
-    )
+    sketch = f"theta_sketch_agg(xxhash64(recipient_tax_id), {_THETA_BITS})"
+    return lines.groupBy("ncm", "issue_month").agg(*named(n_lines="count(*)", sketch=sketch))
 
 
 def monthly_recipients(sketches: DataFrame) -> DataFrame:
     """The estimated number of buyers in each monthly sketch."""
-    return sketches.withColumn("n_recipients", F.theta_sketch_estimate("sketch")).drop("sketch")
+    return derive(sketches, n_recipients="theta_sketch_estimate(sketch)").drop("sketch")
 
 
 def recipients_in_span(
-    sketches: DataFrame, first_month: str | None = None, last_month: str | None = None
+    sketches: DataFrame, first_month: str = "0001-01", last_month: str = "9999-12"
 ) -> DataFrame:
-    """Each product code's estimated buyers over a span of ``YYYY-MM`` months, without the lines."""
-    if first_month is not None:
-        sketches = sketches.where(F.col("issue_month") >= first_month)
-    if last_month is not None:
-        sketches = sketches.where(F.col("issue_month") <= last_month)
-    return sketches.groupBy("ncm").agg(
-        F.sum("n_lines").alias("n_lines"),
-        F.theta_sketch_estimate(F.theta_union_agg("sketch", _THETA_BITS)).alias("n_recipients"),
+    """Each product code's estimated buyers over a span of months, without reading the lines."""
+    figures = named(
+        n_lines="sum(n_lines)",
+        n_recipients=f"theta_sketch_estimate(theta_union_agg(sketch, {_THETA_BITS}))",
     )
+    in_span = sketches.where(sketches.issue_month.between(first_month, last_month))
+    return in_span.groupBy("ncm").agg(*figures)
 
 
 def amount_quantiles(items: DataFrame) -> DataFrame:
-    """Per product code, line amounts near the median and the 90th and 99th percentiles."""
-    estimates = F.percentile_approx("line_amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    """Per product code, line amounts near the median and the 90th and 99th percentiles.
+
+    The sketch holds whole cents, so every estimate is an amount that really occurs.
+    """
+    sketch = f"kll_sketch_agg_bigint(bigint(line_amount * 100), {_KLL_SIZE})"
+    estimates = {
+        name: f"CAST(kll_sketch_get_quantile_bigint(sketch, {rank}D) * 0.01 AS {AMOUNT})"
+        for name, rank in _QUANTILES.items()
+    }
     return (
         items.groupBy("ncm")
-        .agg(F.count("line_amount").alias("n_lines"), estimates.alias("estimates"))
-        .where(F.col("n_lines") > 0)
-        .select(
-            "ncm",
-            "n_lines",
-            *[F.get("estimates", n).cast(AMOUNT).alias(name) for n, name in enumerate(_QUANTILES)],
-        )
+        .agg(*named(n_lines="count(line_amount)", sketch=sketch))
+        .where("n_lines > 0")
+        .select("ncm", "n_lines", *named(**estimates))
     )
 
 
@@ -70,22 +70,16 @@ def frequent_products(items: DataFrame, min_share: float = 0.001) -> DataFrame:
     A frequent-items sketch never undercounts, and overcounts by at most 3.5 / size of all lines.
     Only sketches are shuffled, however many distinct descriptions there are.
     """
-    size = math.ceil(8 / min_share)
-    merge_group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_FAN_IN)).alias("merge_group")
+    size, most_reported = math.ceil(8 / min_share), math.ceil(2 / min_share)
     merged = f"approx_top_k_combine(sketch, {size})"
     return (
-        items.select(normalize_label("description").alias("product"), merge_group)
-        .where(F.col("product").isNotNull())
+        evaluated_once(items.select(normalize_label("description").alias("product")))
+        .where("product IS NOT NULL")
+        .selectExpr("product", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(product, {size})").alias("sketch"),
-            F.count("*").alias("n"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / min_share)})").alias("leaders"),
-            F.sum("n").alias("n_all"),
-        )
-        .select("n_all", F.inline("leaders").alias("product", "n_lines"))
-        .where(F.col("n_lines") >= F.col("n_all") * Decimal(str(min_share)))
+        .agg(*named(sketch=f"approx_top_k_accumulate(product, {size})", n="count(*)"))
+        .agg(*named(leaders=f"approx_top_k_estimate({merged}, {most_reported})", n_all="sum(n)"))
+        .selectExpr("n_all", "inline(leaders) AS (product, n_lines)")
+        .where(f"n_lines >= n_all * {literal(Decimal(str(min_share)))}")
         .drop("n_all")
     )

@@ -2,33 +2,32 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import Period, fill_zero
-from tallyhouse.functions.money import as_total, format_brl, ratio, sum_money
-from tallyhouse.operators.columns import require_columns
+from tallyhouse.functions.days import Period
+from tallyhouse.functions.money import as_total, fill_zero, format_brl, ratio, sum_money
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.operators.columns import derive, require_columns, union_all
 from tallyhouse.operators.invoices import InvoiceTables, filter_by_cfop, filter_by_ncm, has_code
 from tallyhouse.schemas import SALES_CFOPS, TAXES
 
 
 def line_totals() -> list[Column]:
     """Aggregates over lines: their ``total``, in which a null amount counts 0, and ``n_lines``."""
-    return [sum_money("line_amount").alias("total"), F.count("*").alias("n_lines")]
+    return named(total=sum_money("line_amount"), n_lines="count(*)")
 
 
-def summed_subtotals() -> list[Column]:
-    """The same figures as ``line_totals``, from ``InvoiceTables.subtotals``."""
-    return [sum_money("line_total").alias("total"), fill_zero(F.sum("n_lines")).alias("n_lines")]
+def summed_subtotals(subtotal: str = "line_total") -> list[Column]:
+    """The same figures as ``line_totals``, from rows that are already sums of lines."""
+    return named(total=sum_money(subtotal), n_lines=fill_zero("sum(n_lines)"))
 
 
 def invoice_totals() -> list[Column]:
-    """Aggregates over invoices: ``n_invoices`` and the ``invoice_total`` of their header amounts."""
-    return [F.count("*").alias("n_invoices"), sum_money("invoice_amount").alias("invoice_total")]
+    """Aggregates over invoices: ``n_invoices``, and the ``invoice_total`` of their own amounts."""
+    return named(n_invoices="count(*)", invoice_total=sum_money("invoice_amount"))
 
 
 def _total_by(items: DataFrame, column: str) -> DataFrame:
@@ -53,11 +52,12 @@ def total_by_category(items: DataFrame) -> DataFrame:
 
 def total_by_company(tables: InvoiceTables) -> DataFrame:
     """The value of each issuer's lines, under the name that it was last loaded with."""
-    named = F.col("issuer_tax_id").isNotNull() & F.col("issuer_name").isNotNull()
-    order = "header_seq" if "header_seq" in tables.invoices.columns else "modified_at"
-    name = F.max_by("issuer_name", F.when(named, F.struct(order, "issuer_name")))
-    per_invoice = tables.require("issuer_tax_id", "issuer_name").subtotals()
-    return per_invoice.groupBy("issuer_tax_id").agg(name.alias("issuer_name"), *summed_subtotals())
+    last_name = """(
+        max(struct(header_seq, issuer_name))
+        FILTER (WHERE issuer_tax_id IS NOT NULL AND issuer_name IS NOT NULL)
+    ).issuer_name"""
+    per_issuer = tables.require("issuer_tax_id", "issuer_name").subtotals().groupBy("issuer_tax_id")
+    return per_issuer.agg(*named(issuer_name=last_name), *summed_subtotals())
 
 
 def sales_total(
@@ -65,7 +65,7 @@ def sales_total(
 ) -> DataFrame:
     """One row with the period's sales, as a number and as currency text."""
     sales = tables.narrow(period, cfops).subtotals(how="inner").agg(*summed_subtotals())
-    return sales.withColumn("total_text", format_brl("total"))
+    return derive(sales, total_text=format_brl("total"))
 
 
 def explain_total(
@@ -73,45 +73,37 @@ def explain_total(
 ) -> DataFrame:
     """The lines and value left after each filter of ``sales_total``, from a single pass."""
     filters = {
-        "all lines": F.lit(True),
-        "the line has a header with a readable issue date": F.col("issue_date").isNotNull(),
-        f"issued from {period.start} to {period.end}": period.holds(F.col("issue_date")),
-        f"CFOP is {' or '.join(cfops)}": has_code("cfop", cfops),
-        "the line amount is a number": F.col("line_amount").isNotNull(),
+        "all lines": "true",
+        "the line has a header with a readable issue date": "issue_date IS NOT NULL",
+        f"issued from {period.start} to {period.end}": period.holds("issue_date"),
+        **({f"CFOP is {' or '.join(cfops)}": has_code.sql("cfop", cfops)} if cfops else {}),
+        "the line amount is a number": "line_amount IS NOT NULL",
     }
+    kept_so_far = accumulate(filters.values(), lambda before, this: f"{before} AND {this}")
     steps = [
-        F.struct(
-            F.lit(step).alias("step"),
-            F.lit(predicate).alias("predicate"),
-            F.count_if(kept).alias("n_lines"),
-            sum_money(F.when(kept, F.col("line_amount"))).alias("total"),
-        )
-        for step, (predicate, kept) in enumerate(
-            zip(filters, accumulate(filters.values(), operator.and_))
-        )
+        f"""struct(
+            {step} AS step, {literal(predicate)} AS predicate, count_if({kept}) AS n_lines,
+            {sum_money.sql("line_amount", kept)} AS total
+        )"""
+        for step, (predicate, kept) in enumerate(zip(filters, kept_so_far))
     ]
     lines = tables.require("issued_at", "cfop", "line_amount").lines()
-    return lines.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return lines.selectExpr(f"inline(array({', '.join(steps)}))")
 
 
-def compare_periods(tables: InvoiceTables, a: Period, b: Period, by: Sequence[str] = ()) -> DataFrame:
+def compare_periods(
+    tables: InvoiceTables, a: Period, b: Period, by: Sequence[str] = ()
+) -> DataFrame:
     """Per group, the value in each period and the change from ``a`` to ``b``, also in percent."""
-    in_a, in_b = (period.holds(F.col("issue_date")) for period in (a, b))
+    in_a, in_b = a.holds("issue_date"), b.holds("issue_date")
     span = Period(min(a.start, b.start), max(a.end, b.end))
-    amount = F.col("line_amount")
-    totals = (
-        tables.require(*by)
-        .narrow(span)
-        .lines("inner")
-        .where(in_a | in_b)
-        .groupBy(*by)
-        .agg(
-            sum_money(F.when(in_a, amount)).alias("total_a"),
-            sum_money(F.when(in_b, amount)).alias("total_b"),
-        )
+    lines = tables.require(*by).narrow(span).lines("inner").where(f"{in_a} OR {in_b}")
+    sums = named(total_a=sum_money("line_amount", in_a), total_b=sum_money("line_amount", in_b))
+    return derive(
+        lines.groupBy(*by).agg(*sums),
+        delta=as_total("total_b - total_a"),
+        pct=ratio("100 * (total_b - total_a)", "total_a"),
     )
-    delta = as_total(totals.total_b - totals.total_a)
-    return totals.withColumns({"delta": delta, "pct": ratio(delta * 100, totals.total_a)})
 
 
 def tax_totals(
@@ -121,24 +113,22 @@ def tax_totals(
 
     A line without a tax is left out of that tax's figures, never taken as tax-free.
     """
-
-    def figures(tax: str) -> Column:
-        stated = F.col(tax).isNotNull()
-        return F.struct(
-            F.lit(tax.upper()).alias("tax"),
-            F.count(tax).alias("n_lines"),
-            sum_money(F.when(stated, F.col("line_amount"))).alias("base"),
-            sum_money(tax).alias("amount"),
-        )
-
+    figures = [
+        f"""struct(
+            {literal(tax.upper())} AS tax, count({tax}) AS n_lines,
+            {sum_money.sql("line_amount", f"{tax} IS NOT NULL")} AS base,
+            {sum_money.sql(tax)} AS amount
+        )"""
+        for tax in taxes
+    ]
     return (
         tables.require(*by, *taxes)
         .lines()
         .groupBy(*by)
-        .agg(F.array(*map(figures, taxes)).alias("taxes"))
-        .select(*by, F.inline("taxes"))
-        .where(F.col("n_lines") > 0)
-        .withColumn("effective_rate", ratio(F.col("amount"), F.col("base")))
+        .agg(*named(taxes=f"array({', '.join(figures)})"))
+        .selectExpr(*by, "inline(taxes)")
+        .where("n_lines > 0")
+        .withColumn("effective_rate", ratio("amount", "base"))
     )
 
 
@@ -149,94 +139,41 @@ def summary_cube(tables: InvoiceTables) -> DataFrame:
     lies in one month, so distinct counts add up over months: only CFOP and category have to be
     expanded per invoice, and the month is rolled up from the small result.
     """
-
-    def summed(*others: Column) -> list[Column]:
-        return [sum_money("total").alias("total"), F.sum("n_lines").alias("n_lines"), *others]
-
     codes = ["cfop", "category"]
     tables.require("issued_at", *codes)
     per_code = tables.items.groupBy("access_key", *codes).agg(*line_totals())
     dated = InvoiceTables(tables.invoices, per_code).lines()
+    sums = summed_subtotals("total")
 
     invoice = ["access_key", "issue_month"]
     subsets = [[*invoice, *kept] for kept in (codes, codes[:1], codes[1:], [])]
     per_invoice = dated.groupingSets(subsets, *invoice, *codes).agg(
-        *summed(F.grouping_id().alias("code_level"))
+        *sums, *named(code_level="grouping_id()")
     )
     cell = ["code_level", *codes]
     monthly = per_invoice.groupBy(*cell, "issue_month").agg(
-        *summed(F.count("access_key").alias("n_invoices"))
+        *sums, *named(n_invoices="count(access_key)")
     )
-    level = (F.col("code_level") + 4 * F.grouping("issue_month")).cast("int").alias("level")
+    level = "int(code_level + 4 * grouping(issue_month))"
     return (
         monthly.groupingSets([[*cell, "issue_month"], cell], *cell, "issue_month")
-        .agg(*summed(F.sum("n_invoices").alias("n_invoices"), level))
+        .agg(*sums, *named(n_invoices="sum(n_invoices)", level=level))
         .select("level", "issue_month", *codes, "total", "n_lines", "n_invoices")
     )
 
 
 def month_control_totals(store: InvoiceTables) -> DataFrame:
     """Per month of a published store, the number and value of its invoices and of its items."""
-    invoices = store.invoices.groupBy("issue_month").agg(*invoice_totals())
-    items = store.items.groupBy("issue_month").agg(
-        F.count("*").alias("n_lines"), F.sum("line_amount").alias("line_total")
-    )
-    return (
-        invoices.unionByName(items, allowMissingColumns=True)
-        .groupBy("issue_month")
-        .agg(
-            fill_zero(F.sum("n_invoices")).alias("n_invoices"),
-            sum_money("invoice_total").alias("invoice_total"),
-            fill_zero(F.sum("n_lines")).alias("n_lines"),
-            sum_money("line_total").alias("line_total"),
-        )
+    rows = union_all(
+        [
+            store.invoices.selectExpr("issue_month", "invoice_amount", "true AS is_invoice"),
+            store.items.selectExpr("issue_month", "line_amount", "false AS is_invoice"),
+        ]
     )
-
-
-def missing_information(
-    invoices: DataFrame, raw_items: DataFrame, readers: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
-    """Per field: on how many lines it is usable, missing or unreadable, and the value at stake.
-
-    ``readers`` reads the item fields. Each line is reduced to one state per field before anything
-    is shuffled, and the few combinations of states are unfolded last.
-    """
-    usable, missing, unreadable = range(3)
-
-    def state(raw: str, value: Column) -> Column:
-        kind = F.when(F.col(raw).isNull(), missing).when(value.isNull(), unreadable)
-        return kind.otherwise(usable).alias(f"{raw}_state")
-
-    header_values = {
-        "issued_at": "issue_date",
-        "issuer_tax_id": "issuer_tax_id",
-        "recipient_tax_id": "recipient_tax_id",
-    }
-    header_states = [state(name, F.col(value)) for name, value in header_values.items()]
-    item_states = [state(name, read(name)) for name, read in readers.items()]
-    amount = readers["line_amount"]("line_amount").alias("line_amount")
-    lines = InvoiceTables(
-        invoices.select("access_key", *header_states),
-        raw_items.select("access_key", amount, *item_states),
-    ).lines()
-
-    fields = [*header_values, *readers]
-    states = [F.coalesce(f"{name}_state", F.lit(missing)).alias(name) for name in fields]
-    combinations = lines.groupBy(*states).agg(*line_totals())
-
-    def lines_in(kind: int) -> Column:
-        return F.sum(F.when(F.col("state") == kind, F.col("n_lines")).otherwise(0))
-
-    # A row without lines keeps every field in the result even when there are no lines at all.
-    placeholder = invoices.sparkSession.range(1).select(*[F.lit(usable).alias(name) for name in fields])
-    return (
-        combinations.unionByName(placeholder.withColumn("n_lines", F.lit(0)), allowMissingColumns=True)
-        .unpivot(["total", "n_lines"], fields, "field_name", "state")
-        .groupBy("field_name")
-        .agg(
-            lines_in(usable).alias("n_usable"),
-            lines_in(missing).alias("n_missing"),
-            lines_in(unreadable).alias("n_unreadable"),
-            sum_money(F.when(F.col("state") != usable, F.col("total"))).alias("affected_total"),
-        )
+    figures = named(
+        n_invoices="count_if(is_invoice)",
+        invoice_total=sum_money("invoice_amount"),
+        n_lines="count_if(NOT is_invoice)",
+        line_total=sum_money("line_amount"),
     )
+    return rows.groupBy("issue_month").agg(*figures)

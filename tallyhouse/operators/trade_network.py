@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-from operator import and_
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.columns import union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import count_copies, lookup
 from tallyhouse.operators.rankings import billed_amounts
 from tallyhouse.storage import materialize, materialize_counted
 
@@ -18,58 +17,57 @@ from tallyhouse.storage import materialize, materialize_counted
 _MAX_TIER_TABLES = 16
 
 
+def _undirected(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """Each distinct link once, as ``(node, other)``. A missing end makes it a link to itself."""
+    ends = f"{one_end}, {other_end}"
+    return rows.selectExpr(f"least({ends}) AS node", f"greatest({ends}) AS other").distinct()
+
+
 def _both_directions(links: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    return links.select(F.inline(F.array(F.struct("node", "other"), reverse)))
+    reverse = "struct(other AS node, node AS other)"
+    return links.selectExpr(f"inline(array(struct(node, other), {reverse}))")
+
 
+def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their leaders, where they have one."""
+    led = lookup(rows, leaders.toDF(column, "_leader"), [column])
+    return led.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
-def _rename_nodes(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    names = leaders.toDF(column, "_leader")
-    renamed = lookup(rows, names, [column]).withColumn(column, F.coalesce("_leader", column))
-    return renamed.drop("_leader")
+
+def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours has the least hash."""
+    draws = [f"struct(xxhash64({seed}, {end}), {end} AS leader)" for end in ("node", "other")]
+    leader = f"min(least({', '.join(draws)})).leader"
+    return _both_directions(links).groupBy("node").agg(*named(leader=leader))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` linked to an ``other``, one ``leader`` that its whole component shares.
+    """For each node of the ``(node, other)`` links, a ``leader`` that its whole component shares.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    joins the neighbour with the least hash, which shrinks the graph by a constant factor. It takes
-    logarithmically many passes even on a long chain, and a hub costs only a partial aggregate.
+    merges into its leader, which shrinks the graph by a constant factor. It takes logarithmically
+    many passes even on a long chain, and a hub costs only a partial aggregate.
     """
-    proper = F.col("node") != F.col("other")
-    links = links.where(proper)
-    passes = []
-    for seed in count():
-        # Choosing among the node itself and its neighbour, link by link, needs no self-loops.
-        choices = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("leader")) for end in ("node", "other")]
-        leaders = _both_directions(links).groupBy("node").agg(F.min(F.least(*choices)).leader.alias("leader"))
-        passes.append(materialize(leaders))
-        contracted = _rename_nodes(_rename_nodes(links, "node", passes[-1]), "other", passes[-1])
-        ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
-        links, n_links = materialize_counted(contracted.where(proper).select(*ends).distinct())
-        if n_links == 0:
-            break
+    passes, n_links = [], None
+    while n_links != 0:
+        chosen = _choose_leaders(links, seed=len(passes))
+        # Going on to the leader's own leader is cheap, and saves whole passes over the links.
+        leaders = materialize(_follow(chosen, "leader", chosen))
+        merged = _follow(_follow(links, "node", leaders), "other", leaders).where("node != other")
+        links, n_links = materialize_counted(_undirected(merged, "node", "other"))
+        passes.append(leaders)
 
     leaders = passes.pop()
     while passes:
-        leaders = _rename_nodes(passes.pop(), "leader", leaders)
+        leaders = _follow(passes.pop(), "leader", leaders)
     return leaders
 
 
 def trade_groups(invoices: DataFrame) -> DataFrame:
     """Every firm with the smallest tax id and the size of the group that invoices link it to."""
-    pairs = invoices.select(
-        F.least("issuer_tax_id", "recipient_tax_id").alias("node"),
-        F.greatest("issuer_tax_id", "recipient_tax_id").alias("other"),
-    )
-    links = materialize(pairs.dropna().distinct())
-    firms = _both_directions(links).select(F.col("node").alias("tax_id")).distinct()
-    members = materialize(
-        _rename_nodes(firms.withColumn("leader", F.col("tax_id")), "leader", connected_components(links))
-    )
-    groups = members.groupBy("leader").agg(
-        F.min("tax_id").alias("group_id"), F.count("*").alias("group_size")
-    )
+    links = materialize(_undirected(invoices, "issuer_tax_id", "recipient_tax_id").dropna())
+    members = materialize(connected_components(links).toDF("tax_id", "leader"))
+    groups = members.groupBy("leader").agg(*named(group_id="min(tax_id)", group_size="count(*)"))
     return lookup(members, groups, ["leader"]).drop("leader")
 
 
@@ -77,34 +75,28 @@ def supply_tiers(invoices: DataFrame, root: str | None = None) -> DataFrame:
     """Every firm from which supplies lead to ``root``, with its shortest distance as ``tier``.
 
     The root defaults to the recipient of the most invoices. Each step joins only the newest tier
-    to the links, and stores only that tier.
+    to the links, and stores only the firms that it adds.
     """
-    links = materialize(
-        invoices.where(F.col("issuer_tax_id") != F.col("recipient_tax_id"))
-        .groupBy(F.col("issuer_tax_id").alias("tax_id"), F.col("recipient_tax_id").alias("buyer"))
-        .agg(F.count("*").alias("n_invoices"))
-    )
+    supplies = invoices.selectExpr("issuer_tax_id AS tax_id", "recipient_tax_id AS buyer")
+    links = materialize(count_copies(supplies.where("tax_id != buyer"), "n_invoices"))
     if root is None:
-        buyers = links.groupBy("buyer").agg(F.sum("n_invoices").alias("n_invoices"))
+        buyers = links.groupBy("buyer").agg(*named(n_invoices="sum(n_invoices)"))
         start = buyers.orderBy(F.desc("n_invoices"), "buyer").limit(1)
     else:
-        start = invoices.sparkSession.range(1).select(F.lit(root).alias("buyer"))
+        start = invoices.sparkSession.sql(f"SELECT {literal(root)} AS buyer")
 
-    nobody = F.lit(None).cast("string").alias("supplies_to")
-    frontier, n_firms = materialize_counted(
-        start.select(F.col("buyer").alias("tax_id"), F.lit(0).alias("tier"), nobody)
+    newest, n_firms = materialize_counted(
+        start.selectExpr("buyer AS tax_id", "0 AS tier", "string(NULL) AS supplies_to")
     )
-    tiers = [frontier]
-    for tier in count(1):
-        if n_firms == 0:
-            break
+    tiers = [newest]
+    while n_firms:
         suppliers = (
-            lookup(links, frontier.select(F.col("tax_id").alias("buyer")), ["buyer"], "semi")
+            lookup(links, newest.selectExpr("tax_id AS buyer", "tier"), ["buyer"], "inner")
             .groupBy("tax_id")
-            .agg(F.lit(tier).alias("tier"), F.min("buyer").alias("supplies_to"))
+            .agg(*named(tier="min(tier) + 1", supplies_to="min(buyer)"))
         )
-        frontier, n_firms = materialize_counted(suppliers.join(union_all(tiers), "tax_id", "anti"))
-        tiers.append(frontier)
+        newest, n_firms = materialize_counted(suppliers.join(union_all(tiers), "tax_id", "anti"))
+        tiers.append(newest)
         if len(tiers) == _MAX_TIER_TABLES:
             tiers = [materialize(union_all(tiers))]
     return union_all(tiers)
@@ -115,36 +107,32 @@ def _oriented_links(flows: DataFrame) -> DataFrame:
 
     ``up`` is what ``low`` bills ``high`` and ``down`` the reverse; one of them may be null.
     """
-    issuer, recipient = F.col("issuer_tax_id"), F.col("recipient_tax_id")
-    ends = flows.select(F.posexplode(F.array(issuer, recipient)).alias("side", "tax_id"))
     # A firm that only buys or only sells is on no circle.
     ranks = (
-        ends.groupBy("tax_id")
-        .agg(F.count("*").alias("degree"), (F.min("side") < F.max("side")).alias("trades_both_ways"))
-        .where("trades_both_ways")
-        .select("tax_id", F.struct("degree", "tax_id").alias("rank"))
+        flows.selectExpr("posexplode(array(issuer_tax_id, recipient_tax_id)) AS (side, tax_id)")
+        .groupBy("tax_id")
+        .agg(*named(degree="count(*)", buys_and_sells="min(side) < max(side)"))
+        .where("buys_and_sells")
+        .selectExpr("tax_id", "struct(degree, tax_id) AS rank")
     )
-    ranked = flows
-    for end, rank in (("issuer_tax_id", "from_rank"), ("recipient_tax_id", "to_rank")):
-        ranked = lookup(ranked, ranks.toDF(end, rank), [end], "inner")
-    upward = F.col("from_rank") < F.col("to_rank")
-    return ranked.groupBy(
-        F.least("from_rank", "to_rank").tax_id.alias("low"),
-        F.greatest("from_rank", "to_rank").tax_id.alias("high"),
-    ).agg(
-        F.max(F.when(upward, F.col("amount"))).alias("up"),
-        F.max(F.when(~upward, F.col("amount"))).alias("down"),
+    for end, rank in (("issuer_tax_id", "biller"), ("recipient_tax_id", "billed")):
+        flows = lookup(flows, ranks.toDF(end, rank), [end], "inner")
+    pair = named(low="least(biller, billed).tax_id", high="greatest(biller, billed).tax_id")
+    amounts = named(
+        up="max(if(biller < billed, amount, NULL))", down="max(if(biller > billed, amount, NULL))"
     )
+    return flows.groupBy(*pair).agg(*amounts)
 
 
-def _circle(firms: list[str], amounts: list[str]) -> Column:
+def _circle(firms: str, amounts: Sequence[str]) -> str:
     """The circle through three firms, starting at the smallest; null if a flow is missing."""
+    smallest_flow = f"least({', '.join(amounts)}) AS circulating_amount"
     rotations = [
-        F.struct(*[F.col(firms[(start + step) % 3]).alias(f"firm_{name}") for step, name in enumerate("abc")])
-        for start in range(3)
+        f"struct({a} AS firm_a, {b} AS firm_b, {c} AS firm_c, 3 AS n_firms, {smallest_flow})"
+        for a, b, c in (firms[start:] + firms[:start] for start in range(3))
     ]
-    closed = reduce(and_, (F.col(amount).isNotNull() for amount in amounts))
-    return F.when(closed, F.least(*rotations).withField("circulating_amount", F.least(*amounts)))
+    closed = " AND ".join(f"{amount} IS NOT NULL" for amount in amounts)
+    return f"if({closed}, least({', '.join(rotations)}), NULL)"
 
 
 def billing_circles(invoices: DataFrame) -> DataFrame:
@@ -154,19 +142,17 @@ def billing_circles(invoices: DataFrame) -> DataFrame:
     Wagner, 2005). A hub has next to no such links, so its partners are never paired up, and the
     work stays within the 1.5th power of the number of links.
     """
-    flows = billed_amounts(invoices.where(F.col("issuer_tax_id") != F.col("recipient_tax_id")))
+    flows = billed_amounts(invoices.where("issuer_tax_id != recipient_tax_id"))
     links = materialize(_oriented_links(materialize(flows)))
-    pairs = links.dropna().select(
-        F.least("low", "high").alias("firm_a"),
-        F.greatest("low", "high").alias("firm_b"),
-        F.lit(None).cast("string").alias("firm_c"),
-        F.lit(2).alias("n_firms"),
-        F.least("up", "down").alias("circulating_amount"),
+    pairs = links.dropna().selectExpr(
+        "least(low, high) AS firm_a",
+        "greatest(low, high) AS firm_b",
+        "string(NULL) AS firm_c",
+        "2 AS n_firms",
+        "least(up, down) AS circulating_amount",
     )
     paths = links.toDF("x", "y", "xy", "yx").join(links.toDF("y", "z", "yz", "zy"), "y")
     triangles = paths.join(links.toDF("x", "z", "xz", "zx"), ["x", "z"])
-    directions = F.array(
-        _circle(["x", "y", "z"], ["xy", "yz", "zx"]), _circle(["x", "z", "y"], ["xz", "zy", "yx"])
-    )
-    triples = triangles.select(F.inline(directions), F.lit(3).alias("n_firms"))
-    return pairs.unionByName(triples.where(F.col("firm_a").isNotNull()))
+    one_way, other_way = _circle("xyz", ["xy", "yz", "zx"]), _circle("xzy", ["xz", "zy", "yx"])
+    triples = triangles.selectExpr(f"inline(array({one_way}, {other_way}))").dropna()
+    return pairs.unionByName(triples)

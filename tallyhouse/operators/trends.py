@@ -6,53 +6,51 @@ and not by how busy a company is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.days import fill_zero, month_number, month_of
-from tallyhouse.functions.money import as_total, ratio, sum_money
+from tallyhouse.functions.days import month_number, month_of
+from tallyhouse.functions.money import as_total, fill_zero, ratio, sum_money
+from tallyhouse.functions.sql import named
+from tallyhouse.operators.columns import derive
 from tallyhouse.operators.totals import summed_subtotals
 from tallyhouse.operators.upserts import latest_per_key
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
     """Each issuer's ``total`` per ``issue_month``, which ``month_no`` numbers consecutively."""
-    month_no = month_number(F.col("issue_date")).alias("month_no")
+    month_no = month_number("issue_date").alias("month_no")
     return sales.groupBy("issuer_tax_id", "issue_month", month_no).agg(*summed_subtotals())
 
 
 def monthly_trend(sales: DataFrame) -> DataFrame:
     """Each issuer's monthly sales beside the month before, a year before and the year so far."""
-    months = Window.partitionBy("issuer_tax_id").orderBy("month_no")
-    this_year = Window.partitionBy("issuer_tax_id", F.floor(F.col("month_no") / 12)).orderBy("month_no")
 
-    def total_before(distance: int) -> Column:
-        return as_total(F.sum("total").over(months.rangeBetween(-distance, -distance)))
+    def total_before(months: int) -> str:
+        frame = f"RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING"
+        window = f"PARTITION BY issuer_tax_id ORDER BY month_no {frame}"
+        return as_total.sql(f"sum(total) OVER ({window})")
 
     previous = total_before(1)
-    return monthly_sales(sales).select(
-        "issuer_tax_id",
-        "issue_month",
-        "total",
-        previous.alias("previous_total"),
-        total_before(12).alias("year_ago_total"),
-        ratio((F.col("total") - previous) * 100, previous).alias("pct"),
-        as_total(F.sum("total").over(this_year)).alias("year_to_date"),
+    this_year = "PARTITION BY issuer_tax_id, month_no div 12 ORDER BY month_no"
+    figures = named(
+        previous_total=previous,
+        year_ago_total=total_before(12),
+        pct=ratio(f"100 * (total - {previous})", previous),
+        year_to_date=as_total(f"sum(total) OVER ({this_year})"),
     )
+    return monthly_sales(sales).select("issuer_tax_id", "issue_month", "total", *figures)
 
 
 def rolling_sales(sales: DataFrame, days: int = 30) -> DataFrame:
     """Each issuer's daily sales, with those of the ``days`` calendar days that end on that day."""
-    by_day = Window.partitionBy("issuer_tax_id").orderBy(F.unix_date("issue_date"))
-    recent = by_day.rangeBetween(1 - days, Window.currentRow)
+    recent = f"PARTITION BY issuer_tax_id ORDER BY unix_date(issue_date) RANGE {days - 1} PRECEDING"
+    figures = {
+        "day_total": "total",
+        f"total_{days}d": as_total(f"sum(total) OVER ({recent})"),
+        f"n_lines_{days}d": f"sum(n_lines) OVER ({recent})",
+    }
     daily = sales.groupBy("issuer_tax_id", "issue_date").agg(*summed_subtotals())
-    return daily.select(
-        "issuer_tax_id",
-        "issue_date",
-        F.col("total").alias("day_total"),
-        as_total(F.sum("total").over(recent)).alias(f"total_{days}d"),
-        F.sum("n_lines").over(recent).alias(f"n_lines_{days}d"),
-    )
+    return daily.select("issuer_tax_id", "issue_date", *named(**figures))
 
 
 def restatements(header_records: DataFrame) -> DataFrame:
@@ -61,36 +59,28 @@ def restatements(header_records: DataFrame) -> DataFrame:
     No month is recomputed per file. A record that supersedes another books the new one and takes
     back the old one, and the figures are running sums of those bookings.
     """
-    keyed = header_records.where(F.col("access_key").isNotNull()).select(
+
+    def booking(sign: int) -> str:
+        month, amount = month_of.sql("issue_date"), fill_zero.sql("invoice_amount")
+        return f"struct({month} AS issue_month, {sign} AS n, {sign} * {amount} AS amount)"
+
+    keyed = header_records.where("access_key IS NOT NULL").select(
         "access_key", "file_month", "header_seq", "issue_date", "invoice_amount"
     )
-    files = Window.partitionBy("access_key").orderBy("file_month")
-
-    def booking(sign: int) -> Column:
-        return F.struct(
-            month_of(F.col("issue_date")).alias("issue_month"),
-            F.lit(sign).alias("n_change"),
-            (fill_zero("invoice_amount") * sign).alias("total_change"),
-        )
-
-    bookings = (
-        latest_per_key(keyed, ["access_key", "file_month"], ["header_seq"])
-        .withColumn("standing_seq", F.max("header_seq").over(files))
-        .where(F.col("header_seq") == F.col("standing_seq"))
-        .select("file_month", F.array(booking(1), F.lag(booking(-1)).over(files)).alias("pair"))
-        .select("file_month", F.inline("pair"))
-    )
+    per_file = latest_per_key(keyed, ["access_key", "file_month"], ["header_seq"])
+    files = "(PARTITION BY access_key ORDER BY file_month)"
     changes = (
-        bookings.groupBy("file_month", "issue_month")
-        .agg(F.sum("n_change").alias("n_change"), sum_money("total_change").alias("total_change"))
-        .where((F.col("n_change") != 0) | (F.col("total_change") != 0))
+        derive(per_file, standing_seq=f"max(header_seq) OVER {files}")
+        .where("header_seq = standing_seq")
+        .selectExpr("file_month", f"array({booking(1)}, lag({booking(-1)}) OVER {files}) AS pair")
+        .selectExpr("file_month", "inline(pair)")
+        .groupBy("file_month", "issue_month")
+        .agg(*named(n_change="sum(n)", total_change=sum_money("amount")))
+        .where("n_change != 0 OR total_change != 0")
     )
-    so_far = Window.partitionBy("issue_month").orderBy("file_month")
-    return changes.select(
-        "file_month",
-        "issue_month",
-        F.sum("n_change").over(so_far).alias("n_invoices"),
-        as_total(F.sum("total_change").over(so_far)).alias("invoice_total"),
-        "n_change",
-        "total_change",
+    so_far = "(PARTITION BY issue_month ORDER BY file_month)"
+    figures = named(
+        n_invoices=f"sum(n_change) OVER {so_far}",
+        invoice_total=as_total(f"sum(total_change) OVER {so_far}"),
     )
+    return changes.select("file_month", "issue_month", *figures, "n_change", "total_change")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import named
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order_by`` for each key. Rows that tie must be copies.
@@ -18,11 +20,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     grouped = rows.groupBy(*keys)
     if len(order_by) == 1:
         # One aggregate per column lets the optimizer drop the columns that nobody reads.
-        latest = grouped.agg(*[F.max_by(name, order_by[0]).alias(name) for name in values])
+        latest = grouped.agg(*named(**{name: f"max_by({name}, {order_by[0]})" for name in values}))
     else:
-        winner = F.max_by(F.struct(*values), F.struct(*order_by))
-        latest = grouped.agg(winner.alias("_latest")).select(*keys, "_latest.*")
-    return latest.select(*rows.columns)
+        winner = f"max_by(struct({', '.join(values)}), struct({', '.join(order_by)}))"
+        latest = grouped.agg(*named(_latest=winner)).select(*keys, "_latest.*")
+    return latest.selectExpr(*rows.columns)
 
 
 def upsert_table(
@@ -35,14 +37,13 @@ def upsert_table(
     """
     values = [name for name in target.columns if name not in keys]
     stored = target.select(*keys, F.struct(*values).alias("_stored"))
-    posted = latest_per_key(updates, keys, order_by).select(*keys, F.struct(*values).alias("_posted"))
-    action = (
-        F.when(F.col("_posted").isNull(), "kept")
-        .when(F.col("_stored").isNull(), "inserted")
-        .otherwise("updated")
-    )
+    latest = latest_per_key(updates, keys, order_by)
+    posted = latest.select(*keys, F.struct(*values).alias("_posted"))
+    action = """CASE
+        WHEN _posted IS NULL THEN 'kept' WHEN _stored IS NULL THEN 'inserted' ELSE 'updated'
+    END"""
     return (
         stored.join(posted, list(keys), "full")
-        .select(*keys, F.coalesce("_posted", "_stored").alias("_row"), action.alias("action"))
+        .select(*keys, *named(_row="coalesce(_posted, _stored)", action=action))
         .select(*[name if name in keys else f"_row.{name}" for name in target.columns], "action")
     )

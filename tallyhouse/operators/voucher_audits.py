@@ -1,34 +1,25 @@
-"""Why each employee got what they got, and where the payroll sheets contradict each other."""
+"""Checks of the voucher calculation, and of the payroll sheets that feed it."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.days import fill_zero
-from tallyhouse.functions.money import as_total, format_brl, sum_money
-from tallyhouse.functions.text import (
-    brazilian_date,
-    brazilian_number,
-    comma_list,
-    labels_that_apply,
-)
+from tallyhouse.functions.money import as_total, fill_zero, sum_money
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.functions.text import comma_list
 from tallyhouse.functions.unions import state_from_union, union_key
-from tallyhouse.operators.columns import union_all
-from tallyhouse.operators.joins import expand_copies, lookup
+from tallyhouse.operators.columns import derive, union_all
+from tallyhouse.operators.joins import count_copies, expand_copies, lookup
 from tallyhouse.operators.voucher_costs import sum_payments
 from tallyhouse.operators.vouchers import (
     DEFAULT_POLICY,
-    BenefitInputs,
     BenefitPolicy,
-    benefit_worksheet,
     mark_eligibility,
     payable_rows,
     union_exclusions,
 )
-from tallyhouse.schemas import EXCLUSION_LISTS
 
 
 def eligibility(
@@ -36,13 +27,9 @@ def eligibility(
 ) -> DataFrame:
     """Per row of the active list: its exclusion lists, its title test and the verdict."""
     listed = lookup(employees, union_exclusions([exclusion_lists]), ["employee_id"])
-    return mark_eligibility(listed, policy).select(
-        "employee_id",
-        "company",
-        "job_title",
-        F.coalesce(comma_list(F.col("lists")), F.lit("")).alias("lists"),
-        "excluded_title",
-        "eligible",
+    lists = f"coalesce({comma_list.sql('lists')}, '') AS lists"
+    return mark_eligibility(listed, policy).selectExpr(
+        "employee_id", "company", "job_title", lists, "excluded_title", "eligible"
     )
 
 
@@ -63,202 +50,61 @@ def day_steps(worksheet: DataFrame) -> DataFrame:
     return expand_copies(steps, "copies")
 
 
-def _with_repeats(inputs: BenefitInputs, policy: BenefitPolicy) -> DataFrame:
-    """The worksheet, with ``n_repeats`` on the rows of people who have more than one."""
-    worksheet = benefit_worksheet(inputs, policy)
-    per_person = worksheet.groupBy(*inputs.person).agg(F.sum("copies").alias("n_repeats"))
-    return lookup(worksheet, per_person.where(F.col("n_repeats") > 1), inputs.person)
-
-
-def _reasons(policy: BenefitPolicy) -> dict[str, Column]:
-    """Each rule that can exclude someone or cut their voucher, by its code."""
-    leaves_early = F.col("termination_date") < policy.period.end
-    return {
-        **{name: F.array_contains("lists", name) for name in EXCLUSION_LISTS},
-        "excluded_title": F.col("excluded_title"),
-        "unknown_union": F.col("working_days").isNull(),
-        "vacation": F.col("vacation_days") > 0,
-        "hire_prorated": F.col("admission_date").isNotNull(),
-        "termination_notice": F.col("left_with_notice"),
-        "termination_prorated": leaves_early & ~F.col("left_with_notice"),
-        "unknown_rate": ~F.col("rate_known"),
-        "repeated_id": F.col("n_repeats").isNotNull(),
-        "bad_termination_date": F.col("withheld"),
-    }
-
-
-def _if_payable(name: str) -> Column:
-    return F.when(F.col("eligible") & ~F.col("withheld"), F.col(name)).alias(name)
-
-
-def explain_benefit(inputs: BenefitInputs, policy: BenefitPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The codes of all rules that touch each row. Excluded and withheld rows have null days."""
-    explained = _with_repeats(inputs, policy).select(
-        *inputs.person,
-        "company",
-        _if_payable("final_days"),
-        labels_that_apply(_reasons(policy)).alias("reasons"),
-        "copies",
-    )
-    return expand_copies(explained, "copies")
-
-
-_EXCLUSION_SENTENCES = {
-    "apprentice": "Você consta na lista de aprendizes.",
-    "intern": "Você consta na lista de estagiários.",
-    "on_leave": "Você consta na lista de afastamentos.",
-    "abroad": "Você consta na lista de pessoal no exterior.",
-    "excluded_title": "O seu cargo não tem direito ao benefício.",
-}
-
-
-def _calculation_sentences() -> dict[str, Column]:
-    def number(name: str) -> Column:
-        return brazilian_number(F.col(name))
-
-    return {
-        "unknown_union": F.lit("Não há dias úteis cadastrados para o seu sindicato; procure o RH."),
-        "vacation": F.format_string(
-            "Descontamos %s dia(s) de férias e restaram %s.",
-            number("vacation_days"),
-            number("initial_days"),
-        ),
-        "hire_prorated": F.format_string(
-            "Pela admissão em %s, vale a proporção de %s dia(s) útil(eis), que dá %s dia(s).",
-            brazilian_date("admission_date"),
-            "hire_weekdays",
-            number("admitted_days"),
-        ),
-        "termination_notice": F.format_string(
-            "O desligamento em %s já foi comunicado, por isso nenhum dia é pago.",
-            brazilian_date("termination_date"),
-        ),
-        "termination_prorated": F.format_string(
-            "Pelo desligamento em %s, vale a proporção de %s dia(s) útil(eis).",
-            brazilian_date("termination_date"),
-            "termination_weekdays",
-        ),
-        "unknown_rate": F.lit("Não há valor diário para o estado do seu sindicato; procure o RH."),
-        "repeated_id": F.format_string(
-            "A sua matrícula aparece em %s linhas do cálculo; confira com o RH.", "n_repeats"
-        ),
-    }
-
-
-def explain_in_words(inputs: BenefitInputs, policy: BenefitPolicy = DEFAULT_POLICY) -> DataFrame:
-    """``explain_benefit`` with the amount and a message to the employee, in Portuguese.
-
-    The sentences are filled in from the worksheet, so they cannot disagree with the payout.
-    """
-    reasons = _reasons(policy)
-    period = f"de {policy.period.start:%d/%m/%Y} a {policy.period.end:%d/%m/%Y}"
-    refusal = F.concat(
-        F.lit(f"Você não recebe vale-refeição no período {period}. "),
-        labels_that_apply({text: reasons[code] for code, text in _EXCLUSION_SENTENCES.items()}, " "),
-    )
-    hold = F.format_string(
-        f"O seu vale-refeição do período {period} está retido até que o RH corrija a data de "
-        'desligamento, informada como "%s".',
-        "unreadable_termination_date",
-    )
-    calculation = F.concat_ws(
-        " ",
-        F.format_string(
-            f"No período {period} você recebe %s por %s dia(s).",
-            format_brl("total_amount"),
-            "final_days",
-        ),
-        F.concat(
-            F.lit("O calendário do seu sindicato tem "),
-            brazilian_number(F.col("working_days")),
-            F.lit(" dias úteis."),
-        ),
-        *[F.when(reasons[code], text) for code, text in _calculation_sentences().items()],
-        F.when(
-            F.col("total_amount") > 0,
-            F.format_string(
-                "O valor diário (%s) é de R$ %s. A empresa paga %s e a sua parte é de %s.",
-                "state",
-                F.translate(F.expr("format_number(daily_rate, '0.00##')"), ".", ","),
-                format_brl("employer_amount"),
-                format_brl("employee_amount"),
-            ),
-        ),
-    )
-    message = F.when(~F.col("eligible"), refusal).when(F.col("withheld"), hold).otherwise(calculation)
-    explained = _with_repeats(inputs, policy).select(
-        *inputs.person,
-        "company",
-        _if_payable("final_days"),
-        _if_payable("total_amount"),
-        labels_that_apply(reasons).alias("reasons"),
-        message.alias("explanation"),
-        "copies",
-    )
-    return expand_copies(explained, "copies")
-
-
 def double_payments(worksheet: DataFrame) -> DataFrame:
     """Employees with several payments above 0, and what they get beyond the largest one."""
-    amount = F.col("total_amount")
-    paid = payable_rows(worksheet).where(F.col("employee_id").isNotNull() & (amount > 0))
-    per_company = paid.groupBy("employee_id", "company").agg(
-        F.sum("copies").alias("n_payments"),
-        sum_payments(amount).alias("paid_amount"),
-        F.max(amount).alias("largest_amount"),
+    per_company = named(n="sum(copies)", paid=sum_payments("total_amount"), top="max(total_amount)")
+    per_employee = named(
+        n_payments="sum(n)",
+        n_companies="count(company)",
+        paid_amount=sum_money("paid"),
+        largest_amount="max(top)",
+        excess_amount=as_total("sum(paid) - max(top)"),
     )
-    per_employee = per_company.groupBy("employee_id").agg(
-        F.sum("n_payments").alias("n_payments"),
-        F.count("company").alias("n_companies"),
-        sum_money("paid_amount").alias("paid_amount"),
-        F.max("largest_amount").alias("largest_amount"),
+    return (
+        payable_rows(worksheet)
+        .where("employee_id IS NOT NULL AND total_amount > 0")
+        .groupBy("employee_id", "company")
+        .agg(*per_company)
+        .groupBy("employee_id")
+        .agg(*per_employee)
+        .where("n_payments > 1")
     )
-    excess = as_total(F.col("paid_amount") - F.col("largest_amount"))
-    return per_employee.where(F.col("n_payments") > 1).withColumn("excess_amount", excess)
 
 
 def unmatched_records(employees: DataFrame, movements: Mapping[str, DataFrame]) -> DataFrame:
     """Per sheet and id, the movements of people who are not on the active list."""
     rows = union_all(
-        sheet.select(F.lit(name).alias("table_name"), "employee_id", "received_at")
+        sheet.selectExpr(f"{literal(name)} AS table_name", "employee_id", "received_at")
         for name, sheet in movements.items()
     )
-    per_person = rows.groupBy("table_name", "employee_id").agg(
-        F.count("*").alias("n_rows"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
+    figures = named(
+        n_rows="count(*)", first_received_at="min(received_at)", last_received_at="max(received_at)"
     )
+    per_person = rows.groupBy("table_name", "employee_id").agg(*figures)
     active = employees.select("employee_id").distinct()
     return per_person.join(active, "employee_id", "anti").select(*per_person.columns)
 
 
 def resolve_unions(
     employees: DataFrame,
-    calendar: DataFrame,
-    rates: DataFrame,
+    union_calendar: DataFrame,
+    state_rates: DataFrame,
     policy: BenefitPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Per union name: its key and state, how many lookup rows match, and the value if one does."""
 
-    def matches(sheet: DataFrame, key: Column, count: str, value: str) -> DataFrame:
-        only_value = F.when(F.count("*") == 1, F.max(value))
-        return sheet.groupBy(key).agg(F.count("*").alias(count), only_value.alias(value))
-
-    key = union_key("union_name").alias("union_key")
-    state = state_from_union("union_name", policy.states).alias("state")
-    return (
-        employees.groupBy("union_name")
-        .agg(F.count("*").alias("n_employees"), key, state)
-        .join(matches(calendar, key, "n_calendar_rows", "working_days"), "union_key", "left")
-        .join(matches(rates, F.col("state"), "n_rate_rows", "daily_rate"), "state", "left")
-        .select(
-            "union_name",
-            "n_employees",
-            "union_key",
-            "state",
-            fill_zero("n_calendar_rows").alias("n_calendar_rows"),
-            "working_days",
-            fill_zero("n_rate_rows").alias("n_rate_rows"),
-            "daily_rate",
-        )
+    def with_matches(names: DataFrame, sheet: DataFrame, count: str) -> DataFrame:
+        key, value = sheet.columns
+        figures = {count: "count(*)", value: f"if(count(*) = 1, max({value}), NULL)"}
+        matched = lookup(names, sheet.groupBy(key).agg(*named(**figures)), [key])
+        return matched.withColumn(count, fill_zero(count))
+
+    key = union_key("union_name")
+    names = derive(
+        count_copies(employees.select("union_name"), "n_employees"),
+        union_key=key,
+        state=state_from_union("union_name", policy.states),
     )
+    calendar = union_calendar.select(key.alias("union_key"), "working_days")
+    with_days = with_matches(names, calendar, "n_calendar_rows")
+    return with_matches(with_days, state_rates.select("state", "daily_rate"), "n_rate_rows")

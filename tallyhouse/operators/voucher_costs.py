@@ -8,18 +8,17 @@ from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import Period, fill_zero, truncate_days
+from tallyhouse.functions.days import Period, truncate_days
 from tallyhouse.functions.money import as_total, round_money, sum_money
-from tallyhouse.operators.columns import union_all
+from tallyhouse.functions.sql import SqlFunction, literal, named
+from tallyhouse.operators.columns import derive, union_all
 from tallyhouse.operators.vouchers import (
     DEFAULT_POLICY,
     BenefitInputs,
     BenefitPolicy,
     benefit_worksheet,
     payable_rows,
-    price_days,
 )
 
 AMOUNTS = ("total_amount", "employer_amount", "employee_amount")
@@ -27,19 +26,19 @@ AMOUNTS = ("total_amount", "employer_amount", "employee_amount")
 _LEVELS_BY_GROUPING_ID = ("company_state", "company", "state", "all")
 
 
-def sum_payments(amount: Column) -> Column:
+@SqlFunction
+def sum_payments(amount: str, where: str | None = None) -> str:
     """Aggregate: an amount's total over the report rows that worksheet rows stand for."""
-    return sum_money(amount * F.col("copies"))
+    return sum_money.sql(f"({amount}) * copies", where)
 
 
 def _report_totals() -> list[Column]:
-    copies = F.col("copies")
-    return [
-        F.sum(copies).alias("n_rows"),
-        F.sum(F.when(F.col("total_amount") > 0, copies).otherwise(0)).alias("n_paid"),
-        F.sum(F.col("final_days") * copies).alias("final_days"),
-        *[sum_payments(F.col(name)).alias(name) for name in AMOUNTS],
-    ]
+    return named(
+        n_rows="sum(copies)",
+        n_paid="sum(if(total_amount > 0, copies, 0))",
+        final_days="sum(final_days * copies)",
+        **{name: sum_payments(name) for name in AMOUNTS},
+    )
 
 
 def amounts_per_employee(worksheet: DataFrame) -> DataFrame:
@@ -53,16 +52,11 @@ def cost_rollup(worksheet: DataFrame) -> DataFrame:
 
     ``n_paid`` counts rows with an amount above 0, and ``n_employees`` distinct ids.
     """
-    level = F.get(F.lit(list(_LEVELS_BY_GROUPING_ID)), F.grouping_id().cast("int"))
-    totals = (
-        payable_rows(worksheet)
-        .cube("company", "state")
-        .agg(
-            level.alias("level"),
-            F.count_distinct("employee_id").alias("n_employees"),
-            *_report_totals(),
-        )
+    figures = named(
+        level=f"{literal(_LEVELS_BY_GROUPING_ID)}[int(grouping_id())]",
+        n_employees="count(DISTINCT employee_id)",
     )
+    totals = payable_rows(worksheet).cube("company", "state").agg(*figures, *_report_totals())
     return totals.select(
         "level", "company", "state", "n_rows", "n_paid", "n_employees", "final_days", *AMOUNTS
     )
@@ -70,58 +64,51 @@ def cost_rollup(worksheet: DataFrame) -> DataFrame:
 
 def cost_bridge(worksheet: DataFrame) -> DataFrame:
     """Per company, the cost of a full month and what each rule takes off it."""
-    rate = F.col("daily_rate")
-    full_month = F.greatest(fill_zero("working_days"), F.lit(0.0))
-    priced = {
-        "full_amount": price_days(truncate_days(full_month), rate),
-        "after_vacation": price_days(truncate_days(F.col("initial_days")), rate),
-        "after_hire": price_days(truncate_days(F.col("admitted_days")), rate),
-        "total_amount": F.col("total_amount"),
-    }
-    sums = [sum_payments(price).alias(name) for name, price in priced.items()]
-    stages = payable_rows(worksheet).groupBy("company").agg(*sums)
-    return stages.select(
-        "company",
-        "full_amount",
-        as_total(stages.full_amount - stages.after_vacation).alias("vacation_cut"),
-        as_total(stages.after_vacation - stages.after_hire).alias("hire_cut"),
-        as_total(stages.after_hire - stages.total_amount).alias("termination_cut"),
-        "total_amount",
+    full, after_vacation, after_hire = (
+        round_money.sql(f"{truncate_days.sql(days)} * daily_rate")
+        for days in ("greatest(working_days, 0)", "initial_days", "admitted_days")
     )
+    figures = named(
+        full_amount=sum_payments(full),
+        vacation_cut=sum_payments(f"{full} - {after_vacation}"),
+        hire_cut=sum_payments(f"{after_vacation} - {after_hire}"),
+        termination_cut=sum_payments(f"{after_hire} - total_amount"),
+        total_amount=sum_payments("total_amount"),
+    )
+    return payable_rows(worksheet).groupBy("company").agg(*figures)
 
 
 def compare_policy(worksheet: DataFrame, rate_rise: Decimal, employer_share: Decimal) -> DataFrame:
     """Per company and state, today's cost beside that of higher rates and another split."""
-    new_rate = F.bround(F.col("daily_rate") * (1 + rate_rise), 4)
-    new_total = price_days(F.col("final_days"), new_rate)
-    compared = (
-        payable_rows(worksheet)
-        .groupBy("company", "state")
-        .agg(
-            sum_payments(F.col("total_amount")).alias("current_total"),
-            sum_payments(new_total).alias("proposed_total"),
-            sum_payments(F.col("employer_amount")).alias("current_employer"),
-            sum_payments(round_money(new_total * employer_share)).alias("proposed_employer"),
-        )
+    factor, share = (literal(Decimal(str(value))) for value in (1 + rate_rise, employer_share))
+    new_total = round_money.sql(f"final_days * bround(daily_rate * {factor}, 4)")
+    figures = named(
+        current_total=sum_payments("total_amount"),
+        proposed_total=sum_payments(new_total),
+        current_employer=sum_payments("employer_amount"),
+        proposed_employer=sum_payments(round_money.sql(f"{new_total} * {share}")),
     )
-    change = as_total(compared.proposed_employer - compared.current_employer)
-    return compared.withColumn("employer_change", change)
+    compared = payable_rows(worksheet).groupBy("company", "state").agg(*figures)
+    return derive(compared, employer_change=as_total("proposed_employer - current_employer"))
 
 
 def budget_periods(
     inputs: BenefitInputs, periods: Sequence[Period], policy: BenefitPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Each company's cost in each period. Vacations carry no dates, so none is deducted."""
+    """Each company's cost in each period. Vacations carry no dates, so none is deducted.
+
+    The periods' plans share one scan and one shuffle of the active list.
+    """
     if not periods:
         raise ValueError("Name at least one period to budget")
-    ahead = replace(inputs, vacations=inputs.vacations.where(F.lit(False)))
+    ahead = replace(inputs, vacations=inputs.vacations.where("false"))
 
     def budget(period: Period) -> DataFrame:
         rows = payable_rows(benefit_worksheet(ahead, replace(policy, period=period)))
         totals = rows.groupBy("company").agg(*_report_totals()).drop("employee_amount")
-        return totals.select(F.lit(period.start).alias("period_start"), "*")
+        return totals.selectExpr(f"{literal(period.start)} AS period_start", "*")
 
-    return union_all(map(budget, periods))
+    return union_all(budget(Period(*period)) for period in periods)
 
 
 def late_adjustments(
@@ -131,32 +118,21 @@ def late_adjustments(
 
     Only people named by such a row can differ, so only they are calculated twice.
     """
-    on_time = F.col("received_at") < F.lit(closed_at.isoformat()).cast("timestamp_ntz")
-    late = inputs.with_movements_where(~on_time)
+    on_time = f"received_at < TIMESTAMP_NTZ '{closed_at.isoformat()}'"
+    late = inputs.with_movements_where(f"NOT {on_time}")
     touched = union_all(sheet.select(*inputs.person) for sheet in late.movement_sheets).distinct()
     affected = inputs.of_people(touched)
 
-    def amounts(payroll: BenefitInputs, report: str) -> DataFrame:
-        return payable_rows(benefit_worksheet(payroll, policy)).select(
-            "company",
-            "employee_id",
-            "copies",
-            F.col("total_amount").alias(f"{report}_amount"),
-            F.col("employee_amount").alias(f"{report}_share"),
+    def amounts(payroll: BenefitInputs, sign: int) -> DataFrame:
+        return payable_rows(benefit_worksheet(payroll, policy)).selectExpr(
+            "company", "employee_id", "copies", *AMOUNTS, f"{sign} AS sign"
         )
 
-    both = union_all(
-        [amounts(affected.with_movements_where(on_time), "closing"), amounts(affected, "current")]
-    )
-    names = ("closing_amount", "current_amount", "closing_share", "current_share")
-    sums = both.groupBy("company", "employee_id").agg(
-        *[sum_payments(F.col(name)).alias(name) for name in names]
-    )
-    return sums.where(sums.closing_amount != sums.current_amount).select(
-        "company",
-        "employee_id",
-        "closing_amount",
-        "current_amount",
-        as_total(sums.current_amount - sums.closing_amount).alias("adjustment"),
-        as_total(sums.current_share - sums.closing_share).alias("employee_adjustment"),
+    figures = named(
+        closing_amount=sum_payments("total_amount", where="sign < 0"),
+        current_amount=sum_payments("total_amount", where="sign > 0"),
+        adjustment=sum_payments("sign * total_amount"),
+        employee_adjustment=sum_payments("sign * employee_amount"),
     )
+    both = union_all([amounts(affected.with_movements_where(on_time), -1), amounts(affected, 1)])
+    return both.groupBy("company", "employee_id").agg(*figures).where("adjustment != 0")

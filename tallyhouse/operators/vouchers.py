@@ -12,20 +12,13 @@ from dataclasses import dataclass, replace
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.days import (
-    Period,
-    business_days,
-    clamp,
-    fill_zero,
-    prorate,
-    truncate_days,
-)
-from tallyhouse.functions.money import round_money
+from pyspark.sql import DataFrame
+
+from tallyhouse.functions.days import Period, business_days, clamp, prorate, truncate_days
+from tallyhouse.functions.money import fill_zero, round_money
+from tallyhouse.functions.sql import literal, named
 from tallyhouse.functions.unions import state_from_union, union_key
-from tallyhouse.operators.columns import union_all
+from tallyhouse.operators.columns import derive, union_all
 from tallyhouse.operators.joins import count_copies, expand_copies, lookup
 from tallyhouse.schemas import RATE, REPORT_HEADINGS, STATES
 
@@ -84,40 +77,33 @@ class BenefitInputs:
         """The same payroll with only these people on its active list."""
         return replace(self, employees=lookup(self.employees, people, self.person, "semi"))
 
-    def with_movements_where(self, condition: Column) -> BenefitInputs:
+    def with_movements_where(self, condition: str) -> BenefitInputs:
         """The same payroll, knowing only some of its hires, vacations and other movements."""
         kept = {name: getattr(self, name).where(condition) for name in MOVEMENT_SHEETS}
         return replace(self, **kept)
 
 
 def _identified(sheet: DataFrame) -> DataFrame:
-    return sheet.where(F.col("employee_id").isNotNull())
+    return sheet.where("employee_id IS NOT NULL")
 
 
 def union_exclusions(lists: Sequence[DataFrame], person: Sequence[str] = _PERSON) -> DataFrame:
-    """One row per person in any of the sheets: whether they are ``listed``, and on which ``lists``.
+    """One row per person in the sheets: whether they are ``listed``, and on which ``lists``.
 
     Only rows with a ``list_name`` exclude someone, and a null id excludes nobody.
     """
-    return (
-        _identified(union_all(lists))
-        .groupBy(*person)
-        .agg(
-            F.bool_or(F.col("list_name").isNotNull()).alias("listed"),
-            F.collect_set("list_name").alias("lists"),
-        )
-    )
+    membership = named(listed="bool_or(list_name IS NOT NULL)", lists="collect_set(list_name)")
+    return _identified(union_all(lists)).groupBy(*person).agg(*membership)
 
 
 def sum_vacation_days(vacations: DataFrame, person: Sequence[str] = _PERSON) -> DataFrame:
     """Each person's days off."""
-    days = F.sum("vacation_days").alias("vacation_days")
-    return _identified(vacations).groupBy(*person).agg(days)
+    return _identified(vacations).groupBy(*person).agg(*named(vacation_days="sum(vacation_days)"))
 
 
 def admissions_in_period(admissions: DataFrame, period: Period) -> DataFrame:
     """Hires dated from the period's first day through its last. Others do not shorten it."""
-    return admissions.where(period.holds(F.col("admission_date")))
+    return admissions.where(period.holds("admission_date"))
 
 
 def join_vacation(
@@ -149,109 +135,111 @@ def movements_by_person(inputs: BenefitInputs, period: Period) -> DataFrame:
     """Combine the four movement sheets, so that the far larger active list is joined only once."""
     person = inputs.person
     listed = inputs.exclusion_lists.select(*person, "list_name")
-    others = [sheet.select(*person) for sheet in (inputs.admissions, inputs.vacations, inputs.terminations)]
+    others = (inputs.admissions, inputs.vacations, inputs.terminations)
     return (
-        union_exclusions([listed, *others], person)
+        union_exclusions([listed, *[sheet.select(*person) for sheet in others]], person)
         .transform(join_vacation, inputs.vacations, person)
         .transform(join_admissions, inputs.admissions, period, person)
         .transform(join_terminations, inputs.terminations, person)
     )
 
 
-def join_working_days(staff: DataFrame, calendar: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the ``working_days`` of every calendar row with the employee's union key."""
+def join_working_days(rows: DataFrame, calendar: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add the ``working_days`` of every calendar row with the key of the ``union_name``."""
     key = union_key("union_name").alias("union_key")
     days = calendar.select(*scope, key, "working_days")
-    return lookup(staff.select("*", key), days, [*scope, "union_key"])
+    return lookup(rows.select("*", key), days, [*scope, "union_key"])
 
 
 def join_daily_rate(
-    staff: DataFrame, rates: DataFrame, policy: BenefitPolicy, scope: Sequence[str] = ()
+    rows: DataFrame, rates: DataFrame, policy: BenefitPolicy, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Add the union's ``state`` and its ``daily_rate``, which is 0 unless ``rate_known``."""
-    located = staff.withColumn("state", state_from_union("union_name", policy.states))
-    rated = lookup(located, rates.select(*scope, "state", "daily_rate"), [*scope, "state"])
-    rate = F.col("daily_rate")
-    return rated.withColumns({"rate_known": rate.isNotNull(), "daily_rate": fill_zero(rate).cast(RATE)})
+    located = derive(rows, state=state_from_union("union_name", policy.states))
+    return derive(
+        lookup(located, rates.select(*scope, "state", "daily_rate"), [*scope, "state"]),
+        rate_known="daily_rate IS NOT NULL",
+        daily_rate=fill_zero("daily_rate").cast(RATE),
+    )
 
 
-def has_excluded_title(policy: BenefitPolicy) -> Column:
-    """Whether the job title holds the excluded text, in any case and even inside a longer word."""
-    found = F.upper("job_title").contains(policy.excluded_title.upper())
-    return F.coalesce(found, F.lit(False))
+def union_terms(inputs: BenefitInputs, policy: BenefitPolicy) -> DataFrame:
+    """The working days and rate of each distinct union name, which many employees share."""
+    names = inputs.employees.select(*inputs.scope, "union_name").distinct()
+    with_days = join_working_days(names, inputs.union_calendar, inputs.scope)
+    return join_daily_rate(with_days, inputs.state_rates, policy, inputs.scope)
 
 
 def mark_eligibility(staff: DataFrame, policy: BenefitPolicy) -> DataFrame:
-    """Add ``excluded_title`` and ``eligible`` to employees joined with ``union_exclusions``."""
-    by_title = has_excluded_title(policy)
-    on_a_list = F.coalesce("listed", F.lit(False))
-    return staff.withColumns({"excluded_title": by_title, "eligible": ~by_title & ~on_a_list})
+    """Add ``excluded_title`` and ``eligible`` to employees joined with ``union_exclusions``.
+
+    A title excludes if it holds the policy's text in any case, even inside a longer word.
+    """
+    by_title = f"(contains(upper(job_title), upper({literal(policy.excluded_title)})) IS TRUE)"
+    return derive(staff, excluded_title=by_title, eligible=f"NOT {by_title} AND listed IS NOT TRUE")
 
 
-def _period_weekdays(period: Period) -> Column:
-    return business_days(F.lit(period.start), F.lit(period.end))
+def _period_weekdays(period: Period) -> str:
+    return business_days.sql(literal(period.start), literal(period.end))
 
 
 def deduct_vacation(staff: DataFrame) -> DataFrame:
     """Add ``initial_days``: the union's working days less the days off, but at least 0."""
-    days_off = fill_zero("vacation_days")
-    remaining = F.greatest(fill_zero("working_days") - days_off, F.lit(0.0))
-    return staff.withColumns({"vacation_days": days_off, "initial_days": remaining})
+    days_off = fill_zero.sql("vacation_days")
+    remaining = f"greatest({fill_zero.sql('working_days')} - {days_off}, 0)"
+    return derive(staff, vacation_days=days_off, initial_days=remaining)
 
 
 def prorate_admission(staff: DataFrame, period: Period) -> DataFrame:
     """Add ``admitted_days``: a new hire gets the share of the period's weekdays that is left."""
-    days, weekdays = F.col("initial_days"), F.col("hire_weekdays")
-    left = business_days(F.col("admission_date"), F.lit(period.end))
-    admitted = F.coalesce(prorate(days, weekdays, _period_weekdays(period)), days)
-    return staff.withColumn("hire_weekdays", left).withColumn("admitted_days", admitted)
+    staff = derive(staff, hire_weekdays=business_days("admission_date", literal(period.end)))
+    share = prorate.sql("initial_days", "hire_weekdays", _period_weekdays(period))
+    return derive(staff, admitted_days=f"coalesce({share}, initial_days)")
 
 
 def apply_termination(staff: DataFrame, period: Period) -> DataFrame:
     """Add ``final_days``: none for a leaver whose notice is confirmed, else the share worked."""
-    leaves, end = F.col("termination_date"), F.lit(period.end)
-    notified = (F.upper("termination_notice") == "OK") & (leaves <= end)
-    staff = staff.withColumns(
-        {
-            "termination_weekdays": business_days(F.lit(period.start), clamp(leaves, high=end)),
-            "left_with_notice": F.coalesce(notified, F.lit(False)),
-        }
+    start, end = map(literal, period)
+    notified = f"upper(termination_notice) = 'OK' AND termination_date <= {end}"
+    staff = derive(
+        staff,
+        termination_weekdays=business_days(start, clamp.sql("termination_date", high=end)),
+        left_with_notice=f"({notified}) IS TRUE",
     )
-    days = F.col("admitted_days")
-    worked = prorate(days, F.col("termination_weekdays"), _period_weekdays(period))
-    # ``least`` passes over the null that ``worked`` is for someone who stays.
-    final = F.when(F.col("left_with_notice"), 0.0).otherwise(F.least(days, worked))
-    return staff.withColumn("final_days", truncate_days(final))
-
-
-def price_days(days: Column, daily_rate: Column) -> Column:
-    """The value of a number of whole days, in cents."""
-    return round_money(days * daily_rate)
+    worked = prorate.sql("admitted_days", "termination_weekdays", _period_weekdays(period))
+    days = f"""CASE
+        WHEN termination_date IS NULL THEN admitted_days
+        WHEN left_with_notice THEN 0
+        ELSE least(admitted_days, {worked})
+    END"""
+    return derive(staff, final_days=truncate_days(days))
 
 
 def benefit_amount(staff: DataFrame) -> DataFrame:
     """Add ``total_amount``."""
-    return staff.withColumn("total_amount", price_days(F.col("final_days"), F.col("daily_rate")))
+    return derive(staff, total_amount=round_money("final_days * daily_rate"))
 
 
 def split_cost(staff: DataFrame, policy: BenefitPolicy) -> DataFrame:
     """Add the employer's and the employee's amounts, each rounded on its own."""
-    shares = {"employer_amount": policy.employer_share, "employee_amount": policy.employee_share}
-    total = F.col("total_amount")
-    return staff.withColumns({name: round_money(total * share) for name, share in shares.items()})
+    return derive(
+        staff,
+        employer_amount=round_money(f"total_amount * {literal(policy.employer_share)}"),
+        employee_amount=round_money(f"total_amount * {literal(policy.employee_share)}"),
+    )
 
 
 def benefit_worksheet(inputs: BenefitInputs, policy: BenefitPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every step of the calculation for everyone on the active list, paid or not."""
     staff = inputs.employees.select(*inputs.person, "company", "job_title", "union_name")
-    copies = F.coalesce("n_admissions", F.lit(1)) * F.coalesce("n_terminations", F.lit(1))
-    withheld = F.col("unreadable_termination_date").isNotNull()
+    staff = derive(
+        lookup(staff, movements_by_person(inputs, policy.period), inputs.person),
+        copies="coalesce(n_admissions, 1) * coalesce(n_terminations, 1)",
+        withheld="unreadable_termination_date IS NOT NULL",
+    )
     return (
-        lookup(staff, movements_by_person(inputs, policy.period), inputs.person)
-        .withColumns({"copies": copies, "withheld": withheld})
+        lookup(staff, union_terms(inputs, policy), [*inputs.scope, "union_name"], nulls_match=True)
         .transform(mark_eligibility, policy)
-        .transform(join_working_days, inputs.union_calendar, inputs.scope)
-        .transform(join_daily_rate, inputs.state_rates, policy, inputs.scope)
         .transform(deduct_vacation)
         .transform(prorate_admission, policy.period)
         .transform(apply_termination, policy.period)
@@ -267,28 +255,26 @@ def exclude_ineligible(worksheet: DataFrame) -> DataFrame:
 
 def payable_rows(worksheet: DataFrame) -> DataFrame:
     """The worksheet rows that go into the report, those with zero days included."""
-    return exclude_ineligible(worksheet).where(~F.col("withheld"))
-
-
-def withheld_rows(worksheet: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Rows kept out of the report until payroll corrects their termination date."""
-    held = exclude_ineligible(worksheet).where("withheld")
-    return expand_copies(held, "copies").select(
-        *scope,
-        "employee_id",
-        "company",
-        "job_title",
-        "union_name",
-        F.col("unreadable_termination_date").alias("raw_termination_date"),
-        "termination_notice",
-    )
+    return exclude_ineligible(worksheet).where("NOT withheld")
+
+
+def entitlements(inputs: BenefitInputs, policy: BenefitPolicy = DEFAULT_POLICY) -> DataFrame:
+    """A row per payment due, whether it can be made or has an unreadable termination date."""
+    due = exclude_ineligible(benefit_worksheet(inputs, policy))
+    columns = [*inputs.scope, *REPORT_HEADINGS, "unreadable_termination_date", "copies"]
+    return expand_copies(due.selectExpr(*columns), "copies")
+
+
+def project_benefit_report(due: DataFrame) -> DataFrame:
+    """The ``entitlements`` that are paid, with the report's 15 columns."""
+    return due.where("unreadable_termination_date IS NULL").drop("unreadable_termination_date")
 
 
-def project_benefit_report(worksheet: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The payout report: a row per payment, with the report's 15 columns."""
-    return expand_copies(payable_rows(worksheet).select(*scope, *REPORT_HEADINGS, "copies"), "copies")
+def withheld_rows(due: DataFrame) -> DataFrame:
+    """The ``entitlements`` that wait for payroll to correct a date, with the amounts at stake."""
+    return due.where("unreadable_termination_date IS NOT NULL").drop("termination_date")
 
 
 def monthly_benefit(inputs: BenefitInputs, policy: BenefitPolicy = DEFAULT_POLICY) -> DataFrame:
     """The payout report for one period, as a single lazy plan."""
-    return project_benefit_report(benefit_worksheet(inputs, policy), inputs.scope)
+    return project_benefit_report(entitlements(inputs, policy))

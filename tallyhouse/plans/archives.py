@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.execution import concurrently
 from tallyhouse.functions.documents import items_total
 from tallyhouse.functions.money import sum_money
+from tallyhouse.functions.sql import named
 from tallyhouse.operators.archives import (
     ARCHIVE_ORDER,
+    KEY_IN_ARCHIVE,
     check_archives,
     join_sibling_headers,
     nest_archive_invoices,
-    winning_headers,
     winning_tables,
 )
 from tallyhouse.operators.invoices import keyless, orphan_items, with_json_body
 from tallyhouse.operators.totals import invoice_totals
-from tallyhouse.schemas import TAXES
+from tallyhouse.schemas import HEADER_VALUES, ITEM_VALUES
 from tallyhouse.sinks.delivery import Sender, deliver_documents, rehearsal_receiver
 from tallyhouse.sinks.invoice_store import InvoiceStore
 from tallyhouse.sinks.tables import Table, UpsertTable
@@ -33,9 +33,6 @@ from tallyhouse.sources.requests import (
 )
 from tallyhouse.storage import SharedPath, materialize, output_folder
 
-_HEADER_VALUES = ("issue_date", "issuer_name", "issuer_tax_id", "recipient_tax_id", "invoice_amount")
-_ITEM_VALUES = ("description", "quantity", "line_amount", "cfop", "ncm", "category", *TAXES)
-
 
 def _unpack(spark: SparkSession, data_dir: str) -> InvoiceFiles:
     return InvoiceFiles(materialize(scan_zipped_csv(read_landing(spark, data_dir))))
@@ -53,7 +50,7 @@ def invoice_csv_load(spark: SparkSession, data_dir: str, output: str | None = No
     """
     files = InvoiceFiles(materialize(scan_loose_csv(read_landing(spark, data_dir))))
     lines = join_sibling_headers(files.headers, files.items).select(
-        "path", "row_no", "access_key", *_HEADER_VALUES, *_ITEM_VALUES
+        "path", "row_no", "access_key", *HEADER_VALUES, *ITEM_VALUES
     )
     folder = output_folder(spark, output, "invoice_csv_load")
     stored, _ = concurrently(
@@ -64,7 +61,9 @@ def invoice_csv_load(spark: SparkSession, data_dir: str, output: str | None = No
     return stored
 
 
-def invoice_archive_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def invoice_archive_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish all archives as an invoice store, in which an archive sent again takes precedence.
 
     Unusable archives, keyless headers and items without a header are set aside in tables of their
@@ -72,17 +71,17 @@ def invoice_archive_load(spark: SparkSession, data_dir: str, output: str | None
     jobs take ``output`` as their data folder.
     """
     files = _unpack(spark, data_dir)
-    headers, items = files.headers, files.items
+    headers, items = files.raw("headers"), files.raw("items")
     folder = output_folder(spark, output, "invoice_archive_load")
     store, *_ = concurrently(
         spark,
-        lambda: InvoiceStore(folder).replace(winning_tables(winning_headers(headers), items)),
+        lambda: InvoiceStore(folder).replace(winning_tables(files.headers, files.items)),
         lambda: Table(folder / "unusable_archives").replace(files.unusable),
         lambda: Table(folder / "keyless_headers").replace(keyless(headers)),
-        lambda: Table(folder / "orphan_items").replace(orphan_items(items, headers, ["path", "access_key"])),
+        lambda: Table(folder / "orphans").replace(orphan_items(items, headers, KEY_IN_ARCHIVE)),
     )
-    return store.lines_and_bare_invoices().select(
-        "access_key", F.col("item_seq").alias("row_no"), "path", *_HEADER_VALUES, *_ITEM_VALUES
+    return store.lines_and_bare_invoices().selectExpr(
+        "access_key", "item_seq AS row_no", "path", *HEADER_VALUES, *ITEM_VALUES
     )
 
 
@@ -129,14 +128,17 @@ def receive_posted(spark: SparkSession, output: str) -> UpsertTable:
     folder = SharedPath(spark, str(output))
     inbox = Table(folder / "inbox")
     invoices = UpsertTable(folder / "invoices", ["access_key"], ARCHIVE_ORDER)
-    if inbox.exists() and not invoices.has_batch(handover := inbox.current_version()):
+    if inbox.exists() and not invoices.has_batch(inbox.current_version()):
         parsed = materialize(without_accepted_bodies(parse_requests(inbox.read())))
         Table(folder / "rejected_documents").replace(rejected_requests(parsed))
-        invoices.upsert(accepted_documents(parsed).select(*DOCUMENT_COLUMNS, *ARCHIVE_ORDER), handover)
+        documents = accepted_documents(parsed).select(*DOCUMENT_COLUMNS, *ARCHIVE_ORDER)
+        invoices.upsert(documents, batch_id=inbox.current_version())
     return invoices
 
 
-def invoice_archive_to_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def invoice_archive_to_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the invoice flow end to end, and total the receiver's table per issuer and month.
 
     Archives become JSON documents, which the receiver parses, validates and upserts. If an earlier
@@ -146,8 +148,5 @@ def invoice_archive_to_totals(spark: SparkSession, data_dir: str, output: str |
     receive_posted(spark, folder)
     post_archives(spark, data_dir, folder)
     invoices = receive_posted(spark, folder).read()
-    return invoices.groupBy("issuer_tax_id", "issue_month").agg(
-        *invoice_totals(),
-        F.sum(F.size("items")).alias("n_items"),
-        sum_money(items_total("items")).alias("item_total"),
-    )
+    item_totals = named(n_items="sum(n_items)", item_total=sum_money(items_total.sql("items")))
+    return invoices.groupBy("issuer_tax_id", "issue_month").agg(*invoice_totals(), *item_totals)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import invoice_audits, trade_network
 from tallyhouse.operators.anomalies import anomaly_scores
-from tallyhouse.operators.totals import missing_information
 from tallyhouse.sources.invoices import (
     ITEM_READERS,
     read_header_records,
@@ -27,15 +26,18 @@ def invoice_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_audits.header_conflicts(read_header_records(spark, data_dir))
 
 
-def invoice_duplicate_suspects(spark: SparkSession, data_dir: str, max_gap_days: int = 3) -> DataFrame:
+def invoice_duplicate_suspects(
+    spark: SparkSession, data_dir: str, max_gap_days: int = 3
+) -> DataFrame:
     """Find bills that may have been issued twice under different access keys."""
     return invoice_audits.duplicate_suspects(read_invoices(spark, data_dir), max_gap_days)
 
 
 def invoice_missing_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per field how many lines lack it and how much value that touches."""
+    invoices = read_invoices(spark, data_dir)
     raw_items = read_table(spark, data_dir, "invoice_items")
-    return missing_information(read_invoices(spark, data_dir), raw_items, ITEM_READERS)
+    return invoice_audits.missing_information(invoices, raw_items, ITEM_READERS)
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:

@@ -6,13 +6,14 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.cells import ncm_level
 from tallyhouse.operators import sketches
 from tallyhouse.operators.forecasts import forecast_error, forecast_sales
 from tallyhouse.operators.invoices import InvoiceTables
-from tallyhouse.operators.labelling import held_out_accuracy, ncm_heading, predict_labels
+from tallyhouse.operators.labelling import held_out_accuracy, predict_labels
 from tallyhouse.operators.segments import segment_issuers
 from tallyhouse.schemas import SALES_CFOPS
 from tallyhouse.sinks.tables import Table
@@ -25,7 +26,9 @@ TRAINING_CUTOFF = date(2025, 4, 1)
 FORECAST_MONTH = date(2025, 6, 1)
 
 
-def approx_distinct_recipients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_distinct_recipients(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Estimate each product code's number of buyers, per month and for ``all`` months.
 
     The monthly sketches are published, so that ``recipients_in_span`` can answer for any span.
@@ -42,7 +45,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.amount_quantiles(read_items(spark, data_dir))
 
 
-def approx_frequent_products(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+def approx_frequent_products(
+    spark: SparkSession, data_dir: str, min_share: float = 0.001
+) -> DataFrame:
     """Find the products invoiced most often among very many distinct descriptions."""
     return sketches.frequent_products(read_items(spark, data_dir), min_share)
 
@@ -51,8 +56,9 @@ def _report_quality(measured: DataFrame, folder: SharedPath) -> None:
     log.info("%s: %s", folder, Table(folder).replace(measured).first().asDict())
 
 
-def _label_lines(tables: InvoiceTables, label: Column, cutoff: date, folder: SharedPath) -> DataFrame:
-    predictions = Table(folder / "predictions").replace(predict_labels(tables.lines(), label, cutoff))
+def _label_lines(tables: InvoiceTables, label: str, cutoff: date, folder: SharedPath) -> DataFrame:
+    labelled = predict_labels(tables.lines(), label, cutoff)
+    predictions = Table(folder / "predictions").replace(labelled)
     _report_quality(held_out_accuracy(predictions), folder / "accuracy")
     return predictions
 
@@ -69,8 +75,8 @@ def category_prediction(
     """
     tables = scan_invoice_tables(spark, data_dir).require("description", "category")
     folder = output_folder(spark, output, "category_prediction") / "categories"
-    return _label_lines(tables, F.col("category"), trained_before, folder).select(
-        "item_seq", F.col("label").alias("category"), F.col("predicted").alias("predicted_category")
+    return _label_lines(tables, "category", trained_before, folder).selectExpr(
+        "item_seq", "label AS category", "predicted AS predicted_category"
     )
 
 
@@ -86,12 +92,11 @@ def ncm_suggestion(
     """
     tables = scan_invoice_tables(spark, data_dir).require("description", "ncm")
     folder = output_folder(spark, output, "ncm_suggestion") / "headings"
-    heading, suggested = F.col("label"), F.col("predicted")
-    return _label_lines(tables, ncm_heading("ncm"), trained_before, folder).select(
+    return _label_lines(tables, ncm_level.sql("ncm", 4), trained_before, folder).selectExpr(
         "item_seq",
-        heading.alias("heading"),
-        suggested.alias("suggested_heading"),
-        F.coalesce(heading != suggested, F.lit(True)).alias("needs_review"),
+        "label AS heading",
+        "predicted AS suggested_heading",
+        "(label = predicted) IS NOT TRUE AS needs_review",
     )
 
 

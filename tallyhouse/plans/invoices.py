@@ -5,18 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.execution import concurrently
 from tallyhouse.operators import feed
-from tallyhouse.operators.invoices import (
-    InvoiceTables,
-    current_headers,
-    keyless,
-    nest_invoices,
-    orphan_items,
-    with_json_body,
-)
+from tallyhouse.operators.invoices import keyless, nest_invoices, orphan_items, with_json_body
 from tallyhouse.operators.totals import month_control_totals
 from tallyhouse.sinks.delivery import (
     ResumableDelivery,
@@ -28,6 +20,7 @@ from tallyhouse.sinks.delivery import (
 from tallyhouse.sinks.invoice_store import InvoiceStore
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.invoices import (
+    invoice_tables_from,
     read_invoices,
     read_items,
     read_typed_records,
@@ -38,7 +31,9 @@ from tallyhouse.sources.requests import (
     parse_requests,
     read_requests,
     rejected_requests,
+    without_accepted_bodies,
 )
+from tallyhouse.sources.tables import read_tables
 from tallyhouse.storage import materialize, output_folder
 
 
@@ -57,15 +52,15 @@ def invoice_month_store(
     With ``months``, only those are rewritten. Keyless headers and items without an invoice are set
     aside in tables of their own. The analytics jobs take ``output`` as their data folder.
     """
-    records, items = read_typed_records(spark, data_dir)
-    tables = InvoiceTables(current_headers(records), items)
+    headers, items = read_tables(spark, data_dir, "invoice_headers", "invoice_items")
+    tables = invoice_tables_from(headers, items)
     folder = output_folder(spark, output, "invoice_month_store")
     store = InvoiceStore(folder)
     stored, *_ = concurrently(
         spark,
         lambda: store.replace(tables) if months is None else store.replace_months(tables, months),
-        lambda: Table(folder / "keyless_headers").replace(keyless(records)),
-        lambda: Table(folder / "orphan_items").replace(orphan_items(items, records)),
+        lambda: Table(folder / "keyless_headers").replace(keyless(headers)),
+        lambda: Table(folder / "orphans").replace(orphan_items(items, headers)),
     )
     return month_control_totals(stored)
 
@@ -99,18 +94,22 @@ def invoice_delivery_retry(
     it rehearses just that: the first round is broken off midway and resumed, against a receiver
     that has recovered by the second.
     """
-    delivery = ResumableDelivery(output_folder(spark, output, "invoice_delivery_retry"), pause_seconds, connections)
     tables = scan_invoice_tables(spark, data_dir)
-    delivery.fill_outbox(with_json_body(nest_invoices(tables.invoices, tables.items), "access_key"), portions)
+    documents = with_json_body(nest_invoices(tables.invoices, tables.items), "access_key")
+    folder = output_folder(spark, output, "invoice_delivery_retry")
+    delivery = ResumableDelivery(folder, pause_seconds, connections)
+    delivery.fill_outbox(documents, portions)
     if send is None:
         delivery.send_round(1, rehearsal_receiver, stop_after=portions // 2)
     delivery.send_round(1, send or rehearsal_receiver)
     delivery.send_round(2, send or recovered_rehearsal_receiver)
-    last_round = F.col("round_no").alias("last_round")
-    return delivery.last_receipts().select("access_key", last_round, "status", "outcome")
+    receipts = delivery.last_receipts()
+    return receipts.selectExpr("access_key", "round_no AS last_round", "status", "outcome")
 
 
-def invoice_header_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def invoice_header_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the posted documents into the ``merged_headers`` table, replacing or adding rows.
 
     The table starts from the loaded invoices, and stays readable in its old state until the merge
@@ -118,15 +117,18 @@ def invoice_header_merge(spark: SparkSession, data_dir: str, output: str | None
     """
     folder = output_folder(spark, output, "invoice_header_merge")
     table = Table(folder / "merged_headers")
-    parsed = parse_requests(read_requests(spark, data_dir))
 
-    def merge() -> DataFrame:
-        if not table.exists():
-            table.replace(feed.as_merge_target(read_invoices(spark, data_dir)))
-        return table.replace(feed.merge_headers(table.read().drop("action"), accepted_documents(parsed)))
+    def load_target() -> DataFrame:
+        if table.exists():
+            return table.read().drop("action")
+        return table.replace(feed.as_merge_target(read_invoices(spark, data_dir)))
 
+    requests = without_accepted_bodies(parse_requests(read_requests(spark, data_dir)))
+    target, parsed = concurrently(spark, load_target, lambda: materialize(requests.drop("items")))
     merged, _ = concurrently(
-        spark, merge, lambda: Table(folder / "rejected_requests").replace(rejected_requests(parsed))
+        spark,
+        lambda: table.replace(feed.merge_headers(target, accepted_documents(parsed))),
+        lambda: Table(folder / "rejected_requests").replace(rejected_requests(parsed)),
     )
     return merged
 
@@ -138,7 +140,8 @@ def invoice_item_merge(spark: SparkSession, data_dir: str, output: str | None =
     """
     latest = materialize(feed.latest_documents(_posted_documents(spark, data_dir), "items"))
     folder = output_folder(spark, output, "invoice_item_merge")
-    return Table(folder / "merged_items").replace(feed.merge_items(read_items(spark, data_dir), latest))
+    merged = feed.merge_items(read_items(spark, data_dir), latest)
+    return Table(folder / "merged_items").replace(merged)
 
 
 def invoice_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

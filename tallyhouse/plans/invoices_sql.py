@@ -27,14 +27,14 @@ SELECT access_key, if(right(access_key, 1) BETWEEN '0' AND '6', 1, 2) AS last_ro
        if(status = 500, 'error', 'sent') AS outcome
 FROM invoices"""
 
-_HEADER_FIELDS = "access_key, issued_at, issuer_name, issuer_tax_id, recipient_tax_id, invoice_amount"
+_HEADER = "access_key, issued_at, issuer_name, issuer_tax_id, recipient_tax_id, invoice_amount"
 
 INVOICE_HEADER_MERGE = f"""WITH {HEADERS}, {REQUESTS}
-SELECT {_HEADER_FIELDS}, event_id,
+SELECT {_HEADER}, event_id,
        if(access_key IN (SELECT access_key FROM invoices), 'updated', 'inserted') AS action
 FROM latest
 UNION ALL
-SELECT {_HEADER_FIELDS}, NULL, 'kept' FROM invoices ANTI JOIN latest USING (access_key)"""
+SELECT {_HEADER}, NULL, 'kept' FROM invoices ANTI JOIN latest USING (access_key)"""
 
 INVOICE_ITEM_MERGE = f"""WITH {ITEMS}, {REQUESTS}
 SELECT access_key, row_number() OVER (PARTITION BY access_key ORDER BY item_seq)::INT AS item_no,

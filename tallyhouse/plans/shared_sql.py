@@ -5,7 +5,7 @@ _NUMERAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
 def number(cell: str, kind: str = "DECIMAL(18,2)") -> str:
     text = f"trim({cell}, ' ')"
-    return f"(CASE WHEN regexp_full_match({text}, '{_NUMERAL}') THEN try_cast({text} AS {kind}) END)"
+    return f"if(regexp_full_match({text}, '{_NUMERAL}'), try_cast({text} AS {kind}), NULL)"
 
 
 def employee_id(cell: str = "employee_id") -> str:

@@ -114,5 +114,6 @@ def stream_voucher_refresh(
 ) -> DataFrame:
     """Keep every employee's voucher amount current as the payroll movements come in."""
     at_rest = read_sheets(spark, data_dir, "employees", "union_calendar", "state_rates")
-    job = VoucherRefresh(output_folder(spark, output, "stream_voucher_refresh"), **at_rest, policy=policy)
+    folder = output_folder(spark, output, "stream_voucher_refresh")
+    job = VoucherRefresh(folder, **at_rest, policy=policy)
     return backfill(job, movement_feed(read_raw_sheets(spark, data_dir, *MOVEMENT_SHEETS)), batches)

@@ -11,7 +11,7 @@ from tallyhouse.functions.days import Period
 from tallyhouse.operators import rankings, totals, trends
 from tallyhouse.operators.questions import answer_questions
 from tallyhouse.operators.replies import reply_to_questions
-from tallyhouse.schemas import SALES_CFOPS, TAXES
+from tallyhouse.schemas import HEADER_VALUES, ITEM_VALUES, SALES_CFOPS
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.invoices import (
     read_header_records,
@@ -29,15 +29,9 @@ JANUARY_TO_APRIL_2025 = Period(date(2025, 1, 1), date(2025, 4, 30))
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every item, typed, with the fields of its invoice: the table that questions run on."""
-    return (
-        scan_invoice_tables(spark, data_dir)
-        .lines()
-        .select(
-            *("item_seq", "access_key"),
-            *("header_seq", "issue_date", "issuer_name", "issuer_tax_id", "recipient_tax_id"),
-            *("description", "quantity", "line_amount", "cfop", "ncm", "category", *TAXES),
-        )
-    )
+    lines = scan_invoice_tables(spark, data_dir).lines()
+    columns = ["item_seq", "access_key", "header_seq", *HEADER_VALUES, *ITEM_VALUES]
+    return lines.select(*columns).drop("invoice_amount")
 
 
 def invoice_line_search(
@@ -49,18 +43,21 @@ def invoice_line_search(
 ) -> DataFrame:
     """List the lines behind an answer. A period or code list of ``None`` does not filter."""
     tables = scan_invoice_tables(spark, data_dir).narrow(period, cfops, ncms)
-    return tables.lines("left" if period is None else "inner").select(
-        *("item_seq", "access_key", "issue_date", "issuer_tax_id"),
-        *("cfop", "ncm", "description", "quantity", "line_amount"),
-    )
+    origin = ["item_seq", "access_key", "issue_date", "issuer_tax_id"]
+    goods = ["cfop", "ncm", "description", "quantity", "line_amount"]
+    return tables.lines("left" if period is None else "inner").select(*origin, *goods)
 
 
-def total_by_cfop(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None) -> DataFrame:
+def total_by_cfop(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None
+) -> DataFrame:
     """Total the item value of each fiscal operation code, such as CFOP 6906."""
     return totals.total_by_cfop(read_items(spark, data_dir), codes)
 
 
-def total_by_ncm(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None) -> DataFrame:
+def total_by_ncm(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None
+) -> DataFrame:
     """Total the item value of each product code, such as NCM 49019900."""
     return totals.total_by_ncm(read_items(spark, data_dir), codes)
 
@@ -119,7 +116,9 @@ def fiscal_summary_cube(spark: SparkSession, data_dir: str, output: str | None =
     return Table(output_folder(spark, output, "fiscal_summary_cube") / "summary").replace(summary)
 
 
-def invoice_question_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def invoice_question_answers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Answer a batch of questions, each with its own filters, and publish both as ``answers``.
 
     Stops if some question filters on a column that the invoices lack.

@@ -6,7 +6,8 @@ _TOTALS = f"{total('line_amount')} AS total, count(*) AS n_lines"
 _IN_MARCH = "issue_date BETWEEN '2025-03-01' AND '2025-03-31'"
 _IN_APRIL = "issue_date BETWEEN '2025-04-01' AND '2025-04-30'"
 _IS_SALE = "cfop IN ('5102', '5105')"
-_SALES = f"sales AS (FROM lines WHERE {_IS_SALE} AND issuer_tax_id NOT NULL AND issue_date NOT NULL)"
+_SALES = f"""
+sales AS (FROM lines WHERE {_IS_SALE} AND issuer_tax_id NOT NULL AND issue_date NOT NULL)"""
 
 INVOICE_LINES = f"""WITH {LINES}
 SELECT item_seq, access_key, header_seq, issue_date, issuer_name, issuer_tax_id, recipient_tax_id,
@@ -135,7 +136,8 @@ FROM (
 
 TOP_ISSUERS_PER_NCM = f"""WITH {LINES}
 SELECT ncm, row_number() OVER (PARTITION BY ncm ORDER BY total DESC, issuer_tax_id)::INT AS place,
-       issuer_tax_id, total, n_lines, {ratio("total", "sum(total) OVER (PARTITION BY ncm)")} AS share
+       issuer_tax_id, total, n_lines,
+       {ratio("total", "sum(total) OVER (PARTITION BY ncm)")} AS share
 FROM (
     SELECT ncm, issuer_tax_id, {_TOTALS}
     FROM lines WHERE ncm NOT NULL AND issuer_tax_id NOT NULL GROUP BY ALL

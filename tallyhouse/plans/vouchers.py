@@ -7,34 +7,30 @@ from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.execution import concurrently
-from tallyhouse.functions.cells import to_amount, to_id
+from tallyhouse.execution import cached, concurrently
 from tallyhouse.functions.days import Period
-from tallyhouse.functions.money import sum_money
 from tallyhouse.operators import voucher_audits, voucher_costs
+from tallyhouse.operators.voucher_explanations import explain_benefit, explain_in_words
 from tallyhouse.operators.vouchers import (
     DEFAULT_POLICY,
     MOVEMENT_SHEETS,
     BenefitPolicy,
     benefit_worksheet,
+    entitlements,
     monthly_benefit,
     project_benefit_report,
     withheld_rows,
 )
-from tallyhouse.schemas import REPORT_HEADINGS
-from tallyhouse.sinks.reports import write_company_workbooks, write_report
+from tallyhouse.sinks.reports import total_company_workbooks, write_company_workbooks, write_report
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookFolder
-from tallyhouse.sources.landing import read_landing
 from tallyhouse.sources.payroll import (
     load_benefit_inputs,
     read_raw_sheets,
     read_sheets,
     unreadable_cells,
 )
-from tallyhouse.sources.workbooks import cell_under, scan_workbooks
 from tallyhouse.storage import SharedPath, materialize, output_folder
 
 NEXT_PERIODS = (
@@ -64,13 +60,13 @@ def voucher_monthly_report(
     Rows with an unreadable termination date go to the ``withheld`` table instead of ``report``.
     The job stops if the active list lacks one of its four required columns.
     """
-    worksheet = _worksheet(spark, data_dir, policy)
     folder = period_folder(output_folder(spark, output, "voucher_monthly_report"), policy)
-    report, _ = concurrently(
-        spark,
-        lambda: write_report(project_benefit_report(worksheet), folder / "report"),
-        lambda: Table(folder / "withheld").replace(withheld_rows(worksheet)),
-    )
+    with cached(entitlements(load_benefit_inputs(spark, data_dir), policy)) as due:
+        report, _ = concurrently(
+            spark,
+            lambda: write_report(project_benefit_report(due), folder / "report"),
+            lambda: Table(folder / "withheld").replace(withheld_rows(due)),
+        )
     return report
 
 
@@ -88,30 +84,8 @@ def voucher_company_export(
     report = materialize(monthly_benefit(load_benefit_inputs(spark, data_dir), policy))
     folder = period_folder(output_folder(spark, output, "voucher_company_export"), policy)
     workbooks = WorkbookFolder(folder / "workbooks")
-    manifest = write_company_workbooks(report, workbooks, rows_per_workbook)
-
-    cell = {name: cell_under(heading) for name, heading in REPORT_HEADINGS.items()}
-    per_file = (
-        scan_workbooks(read_landing(spark, str(workbooks.files_folder())))
-        .where(F.col("row_no") > 0)
-        .groupBy("path")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum(to_id(cell["final_days"])).alias("final_days"),
-            *[F.sum(to_amount(cell[name])).alias(name) for name in voucher_costs.AMOUNTS],
-        )
-    )
-    return (
-        manifest.select("company", "path")
-        .join(per_file, "path", "left")
-        .groupBy("company")
-        .agg(
-            F.count("n_rows").cast("int").alias("n_workbooks"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("final_days").alias("final_days"),
-            *[sum_money(name).alias(name) for name in voucher_costs.AMOUNTS],
-        )
-    )
+    write_company_workbooks(report, workbooks, rows_per_workbook)
+    return total_company_workbooks(workbooks)
 
 
 def voucher_eligibility(
@@ -133,14 +107,14 @@ def voucher_reasons(
     spark: SparkSession, data_dir: str, policy: BenefitPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """List the rules that excluded each employee or cut their days or amount."""
-    return voucher_audits.explain_benefit(load_benefit_inputs(spark, data_dir), policy)
+    return explain_benefit(load_benefit_inputs(spark, data_dir), policy)
 
 
 def voucher_chat_explanations(
     spark: SparkSession, data_dir: str, policy: BenefitPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Write each employee a message that explains their voucher in plain Portuguese."""
-    return voucher_audits.explain_in_words(load_benefit_inputs(spark, data_dir), policy)
+    return explain_in_words(load_benefit_inputs(spark, data_dir), policy)
 
 
 def voucher_double_payments(
@@ -176,7 +150,8 @@ def voucher_late_adjustments(
     The period closes by default at the end of its last day. The published report is not touched.
     """
     closed_at = closed_at or datetime.combine(policy.period.end + timedelta(days=1), time.min)
-    adjustments = voucher_costs.late_adjustments(load_benefit_inputs(spark, data_dir), closed_at, policy)
+    inputs = load_benefit_inputs(spark, data_dir)
+    adjustments = voucher_costs.late_adjustments(inputs, closed_at, policy)
     folder = period_folder(output_folder(spark, output, "voucher_late_adjustments"), policy)
     return Table(folder / "adjustments").replace(adjustments)
 
@@ -199,7 +174,8 @@ def voucher_policy_comparison(
     policy: BenefitPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Price a rise of the daily rates and a new employer's share against today's terms."""
-    return voucher_costs.compare_policy(_worksheet(spark, data_dir, policy), rate_rise, proposed_share)
+    worksheet = _worksheet(spark, data_dir, policy)
+    return voucher_costs.compare_policy(worksheet, rate_rise, proposed_share)
 
 
 def hr_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,4 +194,4 @@ def union_resolution(
 ) -> DataFrame:
     """Resolve each union name to its working days and rate, exposing those that match badly."""
     sheets = read_sheets(spark, data_dir, "employees", "union_calendar", "state_rates")
-    return voucher_audits.resolve_unions(*sheets.values(), policy)
+    return voucher_audits.resolve_unions(**sheets, policy=policy)

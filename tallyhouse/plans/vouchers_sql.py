@@ -174,7 +174,8 @@ FROM (
     FROM report
 ) GROUP BY company"""
 
-VOUCHER_LATE_ADJUSTMENTS = f"""{WITH_REPORT}, {_report("closing", known="received_at < '2025-05-16'")}
+VOUCHER_LATE_ADJUSTMENTS = f"""{WITH_REPORT},
+{_report("closing", known="received_at < '2025-05-16'")}
 SELECT company, employee_id, {total("total_amount", "sign < 0")} AS closing_amount,
        {total("total_amount", "sign > 0")} AS current_amount,
        {total("sign * total_amount")} AS adjustment,

@@ -6,16 +6,15 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.execution import concurrently
+from tallyhouse.execution import cached, concurrently
 from tallyhouse.functions.text import folder_of
 from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.vouchers import (
     DEFAULT_POLICY,
     BenefitPolicy,
-    benefit_worksheet,
+    entitlements,
     project_benefit_report,
     withheld_rows,
 )
@@ -25,12 +24,11 @@ from tallyhouse.sinks.reports import write_folder_workbooks
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sinks.workbooks import WorkbookFolder
 from tallyhouse.sources.landing import file_inventory, read_landing, unreadable_files
-from tallyhouse.sources.payroll import (
-    DATA_ROWS,
+from tallyhouse.sources.payroll import DATA_ROWS, typed_sheet
+from tallyhouse.sources.payroll_folders import (
     check_payroll_folders,
     lookup_rows,
     scan_payroll_workbooks,
-    typed_sheet,
     workbook_benefit_inputs,
     workbook_sheet,
 )
@@ -57,13 +55,15 @@ def workbook_folder_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_payroll_folders(scan_payroll_workbooks(read_landing(spark, data_dir)))
 
 
-def workbook_records_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def workbook_records_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the eight sheets that list people into a typed table per role, and return them stacked.
 
     The folders found replace their earlier rows in all eight tables. Other folders' rows stay.
     """
-    records = materialize(scan_payroll_workbooks(read_landing(spark, data_dir), list(SHEET_HEADINGS)))
-    loaded_folders = records.where(F.col("row_no").isNull()).select("folder").distinct()
+    records = materialize(scan_payroll_workbooks(read_landing(spark, data_dir), SHEET_HEADINGS))
+    loaded_folders = records.where("row_no IS NULL").select("folder").distinct()
     folder = output_folder(spark, output, "workbook_records_load")
 
     def load(name: str, rows: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def workbook_records_load(spark: SparkSession, data_dir: str, output: str | None
 
 def workbook_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every employer's working-day calendar and daily rates from their sheet regions."""
-    return lookup_rows(scan_payroll_workbooks(read_landing(spark, data_dir), list(DATA_ROWS)))
+    return lookup_rows(scan_payroll_workbooks(read_landing(spark, data_dir), DATA_ROWS))
 
 
 def voucher_workbook_run(
@@ -112,11 +112,11 @@ def voucher_workbook_run(
 
     inputs = workbook_benefit_inputs(records)
     staff = lookup(inputs.employees, passing, ["folder"], "semi")
-    worksheet = benefit_worksheet(replace(inputs, employees=staff), policy)
-    report, _ = concurrently(
-        spark,
-        lambda: Table(folder / "report").replace(project_benefit_report(worksheet, inputs.scope)),
-        lambda: Table(folder / "withheld").replace(withheld_rows(worksheet, inputs.scope)),
-    )
+    with cached(entitlements(replace(inputs, employees=staff), policy)) as due:
+        report, _ = concurrently(
+            spark,
+            lambda: Table(folder / "report").replace(project_benefit_report(due)),
+            lambda: Table(folder / "withheld").replace(withheld_rows(due)),
+        )
     write_folder_workbooks(report, passing, WorkbookFolder(folder / "workbooks"))
     return report

@@ -1,13 +1,15 @@
 """Column types, and the names under which files and documents carry each column."""
 
-from pyspark.sql.types import DecimalType
-
-AMOUNT = DecimalType(18, 2)
-RATE = DecimalType(18, 4)
-TOTAL = DecimalType(28, 2)
+AMOUNT = "decimal(18,2)"
+RATE = "decimal(18,4)"
+TOTAL = "decimal(28,2)"
 
 TAXES = ("icms", "ipi", "pis", "cofins")
 
+# The typed values of an invoice header and of an item.
+HEADER_VALUES = ("issue_date", "issuer_name", "issuer_tax_id", "recipient_tax_id", "invoice_amount")
+ITEM_VALUES = ("description", "quantity", "line_amount", "cfop", "ncm", "category", *TAXES)
+
 # Fiscal operation codes (CFOP) that count as sales.
 SALES_CFOPS = ("5102", "5105")
 

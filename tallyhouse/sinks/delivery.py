@@ -15,10 +15,11 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.sql import SqlFunction
 from tallyhouse.operators.upserts import latest_per_key
 from tallyhouse.sinks.tables import Table, VersionedFolder, split_for_writing
 from tallyhouse.storage import SharedPath
@@ -72,9 +73,10 @@ def recovered_rehearsal_receiver(access_key: str | None, body: str) -> tuple[int
     return _REHEARSAL_ANSWERS["8" if (access_key or "").endswith("8") else "0"]
 
 
-def classify_delivery(status: Column) -> Column:
+@SqlFunction
+def classify_delivery(status: str) -> str:
     """``sent`` or ``error``. No status at all is an error too."""
-    return F.when(status.isin(*SUCCESS_STATUSES), "sent").otherwise("error")
+    return f"if({status} IN {SUCCESS_STATUSES}, 'sent', 'error')"
 
 
 def deliver_documents(
@@ -107,7 +109,7 @@ def deliver_documents(
         documents = documents.repartition(connections)
     schema = StructType(list(documents.schema)).add("status", "integer").add("response", "string")
     receipts = documents.mapInArrow(send_batches, schema)
-    return receipts.withColumn("outcome", classify_delivery(F.col("status")))
+    return receipts.withColumn("outcome", classify_delivery("status"))
 
 
 class ResumableDelivery:
@@ -117,7 +119,9 @@ class ResumableDelivery:
     the sends of one portion.
     """
 
-    def __init__(self, root: SharedPath, pause_seconds: float = 0.0, connections: int | None = None):
+    def __init__(
+        self, root: SharedPath, pause_seconds: float = 0.0, connections: int | None = None
+    ):
         self.pause_seconds = pause_seconds
         self.connections = connections
         self.outbox = Table(root / "outbox", partition_by=["portion"])
@@ -133,14 +137,14 @@ class ResumableDelivery:
 
     def pending(self, round_no: int) -> DataFrame:
         """The documents with neither a stored success nor a receipt of this or a later round."""
-        settled = (F.col("outcome") == "sent") | (F.col("round_no") >= round_no)
+        settled = f"outcome = 'sent' OR round_no >= {round_no:d}"
         return self.outbox.read().join(self.receipts.read().where(settled), "access_key", "anti")
 
     def send_round(self, round_no: int, send: Sender, stop_after: int | None = None) -> None:
         """Send what is pending. ``stop_after`` portions end the sitting; call again to resume."""
         open_portions = self.pending(round_no).select("portion").distinct().collect()
         for (portion,) in sorted(open_portions)[:stop_after]:
-            due = self.pending(round_no).where(F.col("portion") == portion).drop("portion")
+            due = self.pending(round_no).where(f"portion = {portion}").drop("portion")
             receipts = deliver_documents(due, send, self.pause_seconds, self.connections)
             self.receipts.append(receipts.drop("body").withColumn("round_no", F.lit(round_no)))
 

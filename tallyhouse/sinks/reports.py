@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tallyhouse.functions.cells import to_amount, to_id
+from tallyhouse.functions.money import sum_money
+from tallyhouse.functions.sql import literal, named
 from tallyhouse.functions.text import safe_file_name
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.voucher_costs import AMOUNTS
 from tallyhouse.schemas import REPORT_FILE_STEM, REPORT_HEADINGS
 from tallyhouse.sinks.tables import Table, VersionedFolder, split_for_writing
 from tallyhouse.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookFolder
+from tallyhouse.sources.landing import read_landing
+from tallyhouse.sources.workbooks import promote_header, scan_workbooks
 from tallyhouse.storage import SharedPath
 
 # Folders are named by a column of their own. The files thus keep all the report's columns, and
@@ -17,7 +23,7 @@ _COMPANY_FOLDER = "company_folder"
 
 
 def _with_company_folder(report: DataFrame) -> DataFrame:
-    return report.withColumn(_COMPANY_FOLDER, safe_file_name(F.col("company")))
+    return report.withColumn(_COMPANY_FOLDER, safe_file_name("company"))
 
 
 def write_report(report: DataFrame, folder: SharedPath) -> DataFrame:
@@ -29,9 +35,9 @@ def write_report(report: DataFrame, folder: SharedPath) -> DataFrame:
 def write_report_csv(report: DataFrame, folder: SharedPath) -> SharedPath:
     """Publish the report as CSV files under the workbook headings, and return their folder."""
     rows = split_for_writing(_with_company_folder(report), [_COMPANY_FOLDER])
-    titled = rows.sortWithinPartitions(_COMPANY_FOLDER, "employee_id").withColumnsRenamed(REPORT_HEADINGS)
+    ordered = rows.sortWithinPartitions(_COMPANY_FOLDER, "employee_id")
     with VersionedFolder(folder).new_version() as version:
-        titled.write.partitionBy(_COMPANY_FOLDER).csv(
+        ordered.withColumnsRenamed(REPORT_HEADINGS).write.partitionBy(_COMPANY_FOLDER).csv(
             str(version),
             header=True,
             escape='"',
@@ -45,35 +51,41 @@ def write_company_workbooks(
     report: DataFrame, workbooks: WorkbookFolder, rows_per_workbook: int = ROWS_PER_WORKBOOK
 ) -> DataFrame:
     """Publish one workbook per company, ordered by employee, and return their manifest."""
-
-    def file_stem(company: Column) -> Column:
-        return F.concat(F.lit(f"{REPORT_FILE_STEM}_"), safe_file_name(company))
-
     return workbooks.replace(
         report,
         REPORT_HEADINGS,
         group_by="company",
-        file_stem=file_stem,
+        file_stem=f"'{REPORT_FILE_STEM}_' || {safe_file_name.sql('company')}",
         order_by=["employee_id"],
         rows_per_workbook=rows_per_workbook,
     )
 
 
+def total_company_workbooks(workbooks: WorkbookFolder) -> DataFrame:
+    """Read the workbooks back, and total each company's files, rows, days and amounts."""
+    grid = scan_workbooks(read_landing(workbooks.root.spark, str(workbooks.files_folder())))
+    headings = {name: literal(REPORT_HEADINGS[name]) for name in ("final_days", *AMOUNTS)}
+    owners = workbooks.manifest().selectExpr("path", "owner AS company")
+    figures = named(
+        n_workbooks="int(count_if(row_no IS NULL AND problem IS NULL))",
+        n_rows="count(row_no)",
+        final_days=f"sum({to_id.sql('final_days')})",
+        **{name: sum_money(to_amount.sql(name)) for name in AMOUNTS},
+    )
+    return lookup(promote_header(grid, headings), owners, ["path"]).groupBy("company").agg(*figures)
+
+
 def write_folder_workbooks(
     report: DataFrame, folders: DataFrame, workbooks: WorkbookFolder
 ) -> DataFrame:
     """Publish a workbook for each of ``folders``, in a tree that mirrors the landing area."""
-
-    def file_stem(folder: Column) -> Column:
-        # Folder names are data: ``..`` must not lead out of the tree, nor ``a//b`` meet ``a/b``.
-        escaped = F.regexp_replace(folder, r"(?<![^/])(%*\.{0,2})(?![^/])", "%$1")
-        return F.concat_ws("/", F.when(folder != "", escaped), F.lit(REPORT_FILE_STEM))
-
+    # Folder names are data: ``..`` must not lead out of the tree, nor ``a//b`` meet ``a/b``.
+    escaped = r"regexp_replace(nullif(folder, ''), r'(?<![^/])(%*\.{0,2})(?![^/])', '%$1')"
     return workbooks.replace(
         report,
         REPORT_HEADINGS,
         group_by="folder",
-        file_stem=file_stem,
+        file_stem=f"concat_ws('/', {escaped}, '{REPORT_FILE_STEM}')",
         order_by=["company", "employee_id"],
         groups=folders,
     )

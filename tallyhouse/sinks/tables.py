@@ -151,15 +151,15 @@ class Table(VersionedFolder):
         schema = max((StructType.fromJson(version.facts["schema"]) for version in live), key=len)
         schema.add(_VERSION, "long")
         reader = self.root.spark.read.schema(schema).option("basePath", str(self.root))
-        return reader.parquet(*[str(version.folder) for version in live]).select(*schema.names)
+        return reader.parquet(*[str(version.folder) for version in live]).selectExpr(*schema.names)
 
     def _resolve(self, rows: DataFrame, live: list[Version]) -> DataFrame:
         keys = next((v.facts["replaced_by"] for v in live if "replaced_by" in v.facts), None)
         if keys is None:
             return rows
         cleared = rows.where(_CLEARS_KEY).groupBy(*keys).agg(F.max(_VERSION).alias("_cleared_in"))
-        stored = lookup(rows.where(F.col(_CLEARS_KEY).isNull()), cleared, keys, nulls_match=True)
-        return stored.where(F.col(_VERSION) >= F.coalesce("_cleared_in", F.lit(0))).drop("_cleared_in")
+        stored = lookup(rows.where(f"{_CLEARS_KEY} IS NULL"), cleared, keys, nulls_match=True)
+        return stored.where(f"{_VERSION} >= coalesce(_cleared_in, 0)").drop("_cleared_in")
 
     def _last_batch_id(self) -> int | None:
         ids = (version.facts["batch_id"] for version in self.live_versions())
@@ -193,7 +193,7 @@ class UpsertTable(Table):
         self.append(latest_per_key(rows, self.keys, self.order_by), batch_id)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the keys in ``wanted``. Other keys are dropped before versions are compared."""
+        """The rows of the keys in ``wanted``, without comparing other keys' versions."""
         live = self._require_live_versions()
         rows = self._scan(live).join(wanted.select(*self.keys), self.keys, "semi")
         return self._resolve(rows, live).drop(_VERSION)

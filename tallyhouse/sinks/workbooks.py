@@ -11,7 +11,7 @@ import posixpath
 import re
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
 from itertools import chain, groupby
 from operator import itemgetter
@@ -20,12 +20,16 @@ from xml.sax.saxutils import escape
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType
-
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import OrderedGroups, RunningSum
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DataType, DateType, NumericType, StringType
+
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.functions.text import sentence
+from tallyhouse.operators.columns import derive, union_all
+from tallyhouse.operators.joins import count_copies, lookup
+from tallyhouse.operators.ordering import OrderedGroups, running_sum
 from tallyhouse.sinks.tables import VersionedFolder
 from tallyhouse.sources.xlsx import DAY_ZERO
 from tallyhouse.storage import SharedPath, materialize
@@ -33,15 +37,16 @@ from tallyhouse.storage import SharedPath, materialize
 # A sheet has 1,048,576 rows, and the first holds the headings.
 ROWS_PER_WORKBOOK = 1_048_575
 
-_MANIFEST_SCHEMA = "group string, path string, n_rows long"
+_MANIFEST = pa.schema({"owner": pa.string(), "path": pa.string(), "n_rows": pa.int64()})
 
 # Stands for the row's number until it is written. Escaped cell text cannot contain it.
 _ROW_NUMBER = "<>"
 _FIRST_SERIAL_DATE = date(1900, 3, 1)
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9a-fA-F]{4})")
-_TEXT_CELL = '<c r="{place}" t="inlineStr"><is><t xml:space="preserve">{value}</t></is></c>'
-_NUMBER_CELL = '<c r="{place}"><v>{value}</v></c>'
-_DATE_CELL = '<c r="{place}" s="1"><v>{value}</v></c>'
+# Characters that XML cannot hold are written as ``_xHHHH_``, as is text that looks like that.
+_NEEDS_ESCAPE = r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})"
+_TEXT_CELL = '<c r="{}" t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>'
+_NUMBER_CELL = '<c r="{}"><v>{}</v></c>'
+_DATE_CELL = '<c r="{}" s="1"><v>{}</v></c>'
 
 # The smallest package that spreadsheet programs open: one sheet, and style 1 for dates.
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -89,22 +94,23 @@ def _place(col_no: int) -> str:
     return letters + _ROW_NUMBER
 
 
-def _cell_xml(col_no: int, value: Column, kind: DataType) -> Column:
-    """A cell's XML; null for a null value, which is left out of its row."""
-
-    def fill(template: str, text: Column) -> Column:
-        before, after = template.replace("{place}", _place(col_no)).split("{value}")
-        return F.concat(F.lit(before), text.cast("string"), F.lit(after))
-
+def _cell_xml(col_no: int, name: str, kind: DataType) -> str:
+    """The SQL for a cell's XML; null for a null value, which is left out of its row."""
+    place = literal(_place(col_no))
     if isinstance(kind, NumericType):
-        return fill(_NUMBER_CELL, value)
+        return sentence.sql(_NUMBER_CELL, place, name)
     if isinstance(kind, DateType):
-        serial = fill(_DATE_CELL, F.datediff(value, F.lit(DAY_ZERO)))
-        return F.when(value >= _FIRST_SERIAL_DATE, serial).otherwise(fill(_TEXT_CELL, value))
-    text = value.cast("string")
+        serial = sentence.sql(_DATE_CELL, place, f"datediff({name}, {literal(DAY_ZERO)})")
+        spelled = sentence.sql(_TEXT_CELL, place, name)
+        return f"if({name} >= {literal(_FIRST_SERIAL_DATE)}, {serial}, {spelled})"
+    text = f"string({name})"
     for symbol in "&<>":
-        text = F.replace(text, F.lit(symbol), F.lit(escape(symbol)))
-    return fill(_TEXT_CELL, text)
+        text = f"replace({text}, '{symbol}', '{escape(symbol)}')"
+    return sentence.sql(_TEXT_CELL, place, text)
+
+
+def _escape_characters(xml: str) -> str:
+    return re.sub(_NEEDS_ESCAPE, lambda found: f"_x{ord(found[0]):04X}_", xml)
 
 
 def _write_package(target: BinaryIO, rows_xml: Iterable[str]) -> int:
@@ -116,7 +122,6 @@ def _write_package(target: BinaryIO, rows_xml: Iterable[str]) -> int:
         with io.TextIOWrapper(package.open(_SHEET_PART, "w"), "utf-8", newline="") as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
             for row_no, cells in enumerate(rows_xml, start=1):
-                cells = _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", cells)
                 sheet.write(f'<row r="{row_no}">{cells.replace(_ROW_NUMBER, str(row_no))}</row>')
             sheet.write("</sheetData></worksheet>")
     return row_no
@@ -127,51 +132,54 @@ def _open_file_system(folder: str) -> tuple[FileSystem, str]:
     scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", folder).groups("")
     if scheme == "file":
         return LocalFileSystem(), path
-    file_system, bucket = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}")
+    arrow_scheme = "s3" if scheme == "s3a" else scheme
+    file_system, bucket = FileSystem.from_uri(f"{arrow_scheme}://{authority}")
     return file_system, bucket + path
 
 
-def _write_files(rows: DataFrame, headings: Iterable[str], staging: SharedPath) -> DataFrame:
-    """Write consecutive rows of ``(path, xml)`` to ``staging/files``, and count each file's rows."""
+def _write_files(lines: DataFrame, headings: Iterable[str], staging: SharedPath) -> DataFrame:
+    """Write runs of ``(owner, path, xml, needs_escape)`` to ``staging/files``, and list them."""
     folder = staging.qualified()
     heading_row = "".join(
-        _TEXT_CELL.format(place=_place(n), value=escape(text)) for n, text in enumerate(headings)
+        _TEXT_CELL.format(_place(col_no), escape(text)) for col_no, text in enumerate(headings)
     )
 
+    def rows_xml(file_lines: Iterable[tuple]) -> Iterator[str]:
+        yield heading_row
+        for _, _, xml, needs_escape in file_lines:
+            if xml is not None:
+                yield _escape_characters(xml) if needs_escape else xml
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _open_file_system(folder)
-        file_system.create_dir(root)
-        lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        all_lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         written = []
-        for (group, path), file_lines in groupby(lines, itemgetter(0, 1)):
+        for (owner, path), file_lines in groupby(all_lines, itemgetter(0, 1)):
             # A task that dies leaves only a draft, and its retry moves a whole file into place.
             draft, target = f"{root}/{uuid.uuid4().hex}.draft", f"{root}/files/{path}"
             with file_system.open_output_stream(draft, compression=None) as stream:
-                cells = (xml for _, _, xml in file_lines if xml is not None)
-                n_rows = _write_package(stream, chain([heading_row], cells)) - 1
+                n_rows = _write_package(stream, rows_xml(file_lines)) - 1
             file_system.create_dir(posixpath.dirname(target))
             file_system.move(draft, target)
-            written.append({"group": group, "path": path, "n_rows": n_rows})
-        types = {"group": pa.string(), "path": pa.string(), "n_rows": pa.int64()}
-        yield pa.RecordBatch.from_pylist(written, pa.schema(types))
+            written.append({"owner": owner, "path": path, "n_rows": n_rows})
+        yield pa.RecordBatch.from_pylist(written, _MANIFEST)
 
-    return rows.select("group", "path", "xml").mapInArrow(write, _MANIFEST_SCHEMA)
+    return lines.mapInArrow(write, from_arrow_schema(_MANIFEST))
 
 
-def _with_volumes(lines: DataFrame, rows_per_workbook: int) -> DataFrame:
-    """Add ``volume``, counted from 1. Only groups that overflow a workbook need to be ranked."""
-    sizes = lines.groupBy("group").count()
-    overflowing = sizes.where(F.col("count") > rows_per_workbook).select("group")
+def _with_volumes(rows: DataFrame, key: str, order_by: Sequence[str], limit: int) -> DataFrame:
+    """Add ``_volume``, counted from 1. Only groups that overflow a workbook need to be ranked."""
+    overflowing = count_copies(rows.select(key), "n").where(f"n > {limit:d}").select(key)
     if overflowing.isEmpty():
-        return lines.withColumn("volume", F.lit(1))
-    large, small = (lookup(lines, overflowing, ["group"], how, nulls_match=True) for how in ("semi", "anti"))
-    # Equal rows need some order too, or a run of copies could not be cut into blocks.
-    distinct = large.withColumn("copy", F.monotonically_increasing_id())
-    ordered = OrderedGroups.of(materialize(distinct), ["group"], ["position", "copy"])
-    ranked = ordered.with_columns(rank=RunningSum(F.lit(1))).rows
-    return ranked.select(
-        *lines.columns, F.ceil(ranked["rank"] / rows_per_workbook).alias("volume")
-    ).unionByName(small.withColumn("volume", F.lit(1)))
+        return derive(rows, _volume="1")
+    small = lookup(rows, overflowing, [key], "anti", nulls_match=True)
+    large = lookup(rows, overflowing, [key], "semi", nulls_match=True)
+    # Rows that tie need some fixed order too, or a run of them could not be cut into blocks.
+    large = materialize(large.withColumn("_tie", F.monotonically_increasing_id()))
+    ordered = OrderedGroups.of(large, [key], [*order_by, "_tie"])
+    ranked = ordered.with_columns(_rank=running_sum("1")).rows
+    numbered = ranked.selectExpr(*rows.columns, f"(_rank - 1) div {limit:d} + 1 AS _volume")
+    return numbered.unionByName(derive(small, _volume="1"))
 
 
 class WorkbookFolder(VersionedFolder):
@@ -183,50 +191,48 @@ class WorkbookFolder(VersionedFolder):
         headings: Mapping[str, str],
         *,
         group_by: str,
-        file_stem: Callable[[Column], Column],
+        file_stem: str,
         order_by: Sequence[str],
         groups: DataFrame | None = None,
         rows_per_workbook: int = ROWS_PER_WORKBOOK,
     ) -> DataFrame:
         """Write a workbook per group with the columns ``{name: heading}``; return the manifest.
 
-        ``file_stem`` turns a group's value into its own relative path without an ending. A group
-        that overflows a sheet goes on in ``STEM.2.xlsx`` and so on. The values in ``groups`` get a
-        workbook even without rows.
+        ``rows`` is read more than once, so it should be stored. ``file_stem`` is the SQL for a
+        group's own relative path without an ending; a group that overflows a sheet goes on in
+        ``STEM.2.xlsx`` and so on. The values in ``groups`` get a workbook even without rows.
         """
-        kinds = {field.name: field.dataType for field in rows.schema}
-        cells = [_cell_xml(n, F.col(name), kinds[name]) for n, name in enumerate(headings)]
-        group = F.col(group_by).cast("string").alias("group")
-        lines = _with_volumes(
-            rows.select(group, F.struct(*order_by).alias("position"), *headings), rows_per_workbook
+        kinds = {name: rows.schema[name].dataType for name in headings}
+        cells = [_cell_xml(col_no, *column) for col_no, column in enumerate(kinds.items())]
+        texts = ["''", *[name for name, kind in kinds.items() if isinstance(kind, StringType)]]
+        line = named(
+            owner=f"string({group_by})",
+            path=f"concat_ws('.', {file_stem}, string(nullif(_volume, 1)), 'xlsx')",
+            xml=f"if(_is_row, concat_ws('', {', '.join(cells)}), NULL)",
+            needs_escape=f"concat_ws(' ', {', '.join(texts)}) RLIKE {literal(_NEEDS_ESCAPE)}",
         )
+        placed = derive(_with_volumes(rows, group_by, order_by, rows_per_workbook), _is_row="true")
         if groups is not None:
-            blank = groups.select(group, F.lit(1).alias("volume"))
-            lines = lines.unionByName(blank, allowMissingColumns=True)
-
-        volume = F.when(F.col("volume") > 1, F.col("volume").cast("string"))
-        # Each file is much work for few bytes, so the shuffle is kept from being coalesced.
-        spark = rows.sparkSession
-        rendered = (
-            lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "group", "volume")
-            .sortWithinPartitions("group", "volume", "position")
-            .select(
-                "group",
-                F.concat_ws(".", file_stem(F.col("group")), volume, F.lit("xlsx")).alias("path"),
-                F.when(F.col("position").isNotNull(), F.concat_ws("", *cells)).alias("xml"),
-            )
+            placed = union_all([placed, groups.selectExpr(group_by, "1 AS _volume")])
+
+        # A file is much work for few bytes, so a stated count keeps the tasks from being merged.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lines = (
+            placed.repartition(tasks, group_by, "_volume")
+            .sortWithinPartitions(group_by, "_volume", *order_by)
+            .select(*line)
         )
         with self.new_version() as folder:
             staging = folder / "_staging"
             (staging / "files").make_folder()
-            _write_files(rendered, headings.values(), staging).write.parquet(str(folder / "manifest"))
+            _write_files(lines, headings.values(), staging).write.parquet(str(folder / "manifest"))
             (staging / "files").move_to(folder / "files")
-        return self.manifest().withColumnRenamed("group", group_by)
+        return self.manifest().withColumnRenamed("owner", group_by)
 
     def manifest(self) -> DataFrame:
-        """The ``group``, relative ``path`` and ``n_rows`` of each current workbook."""
-        folder = self.current_folder() / "manifest"
-        return self.root.spark.read.schema(_MANIFEST_SCHEMA).parquet(str(folder))
+        """The ``owner`` (its group), relative ``path`` and ``n_rows`` of each current workbook."""
+        reader = self.root.spark.read.schema(from_arrow_schema(_MANIFEST))
+        return reader.parquet(str(self.current_folder() / "manifest"))
 
     def files_folder(self) -> SharedPath:
         """The folder that holds the current workbooks."""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordering import OrderedGroups, RunningSum
+from tallyhouse.operators.ordering import OrderedGroups, running_sum
+
+POSITION = "_position"
 
 
 def scan_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
@@ -21,16 +23,16 @@ def scan_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> Data
 
 
 def with_file_position(records: DataFrame) -> DataFrame:
-    """Add ``position``, which sorts the records of a file scan by path and then by place."""
+    """Add ``POSITION``, which sorts the records of a file scan by path and then by place."""
     position = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("in_block"),
     )
-    return records.withColumn("position", position)
+    return records.withColumn(POSITION, position)
 
 
 def number_by_position(records: DataFrame, name: str) -> DataFrame:
-    """Replace ``position`` by consecutive numbers from 1."""
-    ordered = OrderedGroups.of(records, [], ["position"])
-    return ordered.with_columns(**{name: RunningSum(F.lit(1))}).rows.drop("position")
+    """Replace ``POSITION`` by consecutive numbers from 1."""
+    ordered = OrderedGroups.of(records, [], [POSITION])
+    return ordered.with_columns(**{name: running_sum("1")}).rows.drop(POSITION)

@@ -74,10 +74,10 @@ def _decode_archive(path: str, content: bytes) -> Iterator[tuple]:
     with archive:
         members = {}
         for part, ending in _ENDINGS.items():
-            matching = [member for member in archive.infolist() if member.filename.endswith(ending)]
-            if len(matching) != 1:
-                raise UnreadableFileError("wrong_members", f"{len(matching)} members end in {ending}")
-            members[part] = matching[0]
+            found = [member for member in archive.infolist() if member.filename.endswith(ending)]
+            if len(found) != 1:
+                raise UnreadableFileError("wrong_members", f"{len(found)} members end in {ending}")
+            members[part] = found[0]
         try:
             for part, member in members.items():
                 with archive.open(member) as stream:
@@ -109,19 +109,20 @@ class InvoiceFiles:
 
     decoded: DataFrame
 
-    def _records(self, part: str) -> DataFrame:
+    def raw(self, part: str) -> DataFrame:
+        """The ``headers`` or the ``items``, with their cells still text."""
         _, *names = _CSV_NAMES[part]
-        cells = [F.nullif(F.get("cells", n), F.lit("")).alias(name) for n, name in enumerate(names)]
-        records = self.decoded.where(F.col("part") == part)
-        return records.select("path", "modified_at", "row_no", "access_key", *cells)
+        cells = [f"nullif(cells[{place}], '') AS {name}" for place, name in enumerate(names)]
+        records = self.decoded.where(f"part = '{part}'")
+        return records.selectExpr("path", "modified_at", "row_no", "access_key", *cells)
 
     @property
     def headers(self) -> DataFrame:
-        return typed_headers(self._records("headers"))
+        return typed_headers(self.raw("headers"))
 
     @property
     def items(self) -> DataFrame:
-        return typed_items(self._records("items"))
+        return typed_items(self.raw("items"))
 
     @property
     def unusable(self) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.execution import concurrently
 from tallyhouse.functions.cells import (
@@ -25,7 +24,7 @@ from tallyhouse.operators.columns import (
 from tallyhouse.operators.invoices import InvoiceTables, current_headers
 from tallyhouse.schemas import HEADER_CSV_NAMES, ITEM_CSV_NAMES, TAXES
 from tallyhouse.sinks.invoice_store import InvoiceStore
-from tallyhouse.sources.csv_files import number_by_position, scan_csv, with_file_position
+from tallyhouse.sources.csv_files import POSITION, number_by_position, scan_csv, with_file_position
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.storage import SharedPath
 
@@ -45,7 +44,7 @@ def typed_headers(raw: DataFrame) -> DataFrame:
     if "issued_at" not in raw.columns:
         return headers
     dated = headers.withColumn("issue_date", to_date_lenient("issued_at"))
-    return dated.withColumn("issue_month", month_of(F.col("issue_date")))
+    return dated.withColumn("issue_month", month_of("issue_date"))
 
 
 def typed_items(raw: DataFrame) -> DataFrame:
@@ -103,9 +102,9 @@ def scan_invoice_csv(
     """Invoices and items from CSV exports too large for the landing area. Paths may be globs."""
 
     def records(path: str, names: Mapping[str, str], sequence: str) -> DataFrame:
-        cells = normalize_column_names(with_file_position(scan_csv(spark, path, multi_line=multi_line)))
-        require_columns(cells, [names["access_key"]], path)
-        return number_by_position(project_optional(cells, {**names, "position": "position"}), sequence)
+        placed = with_file_position(scan_csv(spark, path, multi_line=multi_line))
+        cells = require_columns(normalize_column_names(placed), [names["access_key"]], path)
+        return number_by_position(project_optional(cells, {**names, POSITION: POSITION}), sequence)
 
     raw_headers, raw_items = concurrently(
         spark,

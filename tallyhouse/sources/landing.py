@@ -51,12 +51,11 @@ Decoder = Callable[[str, bytes], Iterable[tuple]]
 
 def _as_landing_files(files: DataFrame, root: SharedPath) -> DataFrame:
     after_root = len(root.qualified().rstrip("/")) + 2
-    return files.select(
-        F.substr("path", F.lit(after_root)).alias("path"),
-        F.timestamp_add(
-            "MICROSECOND", F.unix_micros("modificationTime"), F.lit("1970-01-01").cast("timestamp_ntz")
-        ).alias("modified_at"),
-        F.col("length").alias("n_bytes"),
+    in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
+    return files.selectExpr(
+        f"substr(path, {after_root}) AS path",
+        f"{in_utc} AS modified_at",
+        "length AS n_bytes",
         "content",
     )
 
@@ -148,7 +147,8 @@ def decode_files(files: DataFrame, decode: Decoder, record_schema: str) -> DataF
         if pending:
             yield to_batch(pending)
 
-    return _spread(files.select("path", "modified_at", "content")).mapInArrow(decode_batches, schema)
+    contents = _spread(files.select("path", "modified_at", "content"))
+    return contents.mapInArrow(decode_batches, schema)
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Decoding costs far more than moving bytes, so micro-batches and small scans are shared out."""
+    """Share out micro-batches and small scans: decoding costs far more than moving bytes."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.isStreaming or len(files.inputFiles()) < cores:
         return files.repartition(cores, "path")

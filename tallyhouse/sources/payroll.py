@@ -1,32 +1,25 @@
-"""The payroll sheets, from one table per sheet or from each employer's folder of workbooks."""
+"""The payroll sheets as tables of text cells, and how those cells are read."""
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.cells import to_date_lenient, to_days, to_id, to_rate
-from tallyhouse.functions.text import comma_list, file_name_of, folder_of
-from tallyhouse.functions.unions import union_key
+from tallyhouse.functions.sql import named
 from tallyhouse.operators.columns import (
+    derive,
     read_cells,
     require_columns,
     strip_column_names,
     union_all,
 )
 from tallyhouse.operators.vouchers import MOVEMENT_SHEETS, BenefitInputs
-from tallyhouse.schemas import EXCLUSION_LISTS, SHEET_HEADINGS, WORKBOOK_NAMES
+from tallyhouse.schemas import EXCLUSION_LISTS, SHEET_HEADINGS
 from tallyhouse.sources.tables import read_tables
-from tallyhouse.sources.workbooks import (
-    in_region,
-    missing_headings,
-    name_by_position,
-    promote_header,
-    scan_workbooks,
-    sheet_region,
-)
+from tallyhouse.sources.workbooks import sheet_region
 
 # How each sheet's cells are read. Columns not named here stay text.
 CELL_READERS = {
@@ -42,12 +35,6 @@ CELL_READERS = {
 # The first and last row with data in the two lookup sheets. The rest holds titles and notes.
 DATA_ROWS = {"union_calendar": (2, None), "state_rates": (1, 4)}
 
-# Columns A and B of the two lookup sheets, which have no reliable headings.
-_LOOKUP_COLUMNS = {
-    "union_calendar": ("calendar_union", "working_days"),
-    "state_rates": ("state", "daily_rate"),
-}
-
 RawSheets = Mapping[str, DataFrame]
 DataRows = Mapping[str, tuple[int, int | None]]
 
@@ -65,10 +52,10 @@ def _data_rows(name: str, sheet: DataFrame, data_rows: DataRows = DATA_ROWS) ->
 def _with_unreadable_dates(terminations: DataFrame) -> DataFrame:
     """Keep the text of a date that cannot be read: taken as null, it would pay a leaver in full."""
     absent = set(SHEET_HEADINGS["terminations"]) - set(terminations.columns)
-    complete = terminations.withColumns({name: F.lit(None).cast("string") for name in absent})
-    raw = F.col("termination_date").cast("string")
-    unreadable = F.when(to_date_lenient(raw).isNull(), raw)
-    return complete.withColumn("unreadable_termination_date", unreadable)
+    complete = derive(terminations, **dict.fromkeys(absent, "string(NULL)"))
+    read = to_date_lenient.sql("termination_date")
+    unreadable = f"if({read} IS NULL, string(termination_date), NULL)"
+    return derive(complete, unreadable_termination_date=unreadable)
 
 
 def typed_sheet(name: str, raw: DataFrame, data_rows: DataRows = DATA_ROWS) -> DataFrame:
@@ -88,7 +75,7 @@ def read_sheets(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
 
 def typed_movements(stacked: DataFrame) -> DataFrame:
     """Type the cells of rows that have the columns of all four movement sheets."""
-    readers = {column: read for name in MOVEMENT_SHEETS for column, read in CELL_READERS[name].items()}
+    readers = ChainMap(*[CELL_READERS[name] for name in MOVEMENT_SHEETS])
     return read_cells(_with_unreadable_dates(stacked), readers)
 
 
@@ -111,102 +98,15 @@ def unreadable_cells(sheets: RawSheets) -> DataFrame:
 
     def rejects(name: str) -> DataFrame:
         checks = [
-            F.when(
-                read(column).isNull(),
-                F.struct(
-                    F.lit(column).alias("column_name"),
-                    F.col(column).cast("string").alias("raw_value"),
-                ),
-            )
+            f"'{column}', string({column}), {read.sql(column)} IS NULL"
             for column, read in CELL_READERS[name].items()
         ]
-        cells = _data_rows(name, sheets[name]).select(
-            F.lit(name).alias("table_name"), F.inline(F.array(*checks))
-        )
-        return cells.where(F.col("column_name").isNotNull())
+        cells = f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, raw_value, rejected)"
+        return _data_rows(name, sheets[name]).selectExpr(f"'{name}' AS table_name", cells)
 
-    problem = F.when(F.col("raw_value").isNull(), "missing").otherwise("unreadable")
     return (
         union_all(map(rejects, sheets))
+        .where("rejected")
         .groupBy("table_name", "column_name", "raw_value")
-        .agg(problem.alias("problem"), F.count("*").alias("n_rows"))
-    )
-
-
-def _translate(value: Column, pairs: Mapping[str, str]) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit([*pairs]), F.lit([*pairs.values()])), value)
-
-
-def scan_payroll_workbooks(files: DataFrame, roles: Sequence[str] = (*WORKBOOK_NAMES,)) -> DataFrame:
-    """The rows of the workbooks with these roles, in one wide table of text columns.
-
-    Columns are named as in the per-sheet tables, and filled only for the roles that have them.
-    As in ``scan_workbooks``, each file also has a row without ``row_no`` for its outcome.
-    """
-    role = F.col("role")
-    role_by_name = _translate(file_name_of("path"), {WORKBOOK_NAMES[name]: name for name in roles})
-    grid = scan_workbooks(files.where(role_by_name.isNotNull())).withColumns(
-        {"folder": folder_of("path"), "role": role_by_name}
-    )
-    # Only the termination sheet is known to arrive with padded headings.
-    trimmed = F.transform("header", lambda heading: F.trim(heading))
-    grid = grid.withColumn("header", F.when(role == "terminations", trimmed).otherwise(grid.header))
-
-    headings_by_role: dict[str, dict[str, str]] = {}
-    for sheet_role, headings in SHEET_HEADINGS.items():
-        for column, heading in headings.items():
-            headings_by_role.setdefault(column, {})[sheet_role] = heading
-    records = promote_header(
-        grid, {column: _translate(role, by_role) for column, by_role in headings_by_role.items()}
-    )
-    for sheet_role, columns in _LOOKUP_COLUMNS.items():
-        records = name_by_position(records, columns, role == sheet_role)
-    return records.drop("cells")
-
-
-def workbook_sheet(records: DataFrame, *roles: str) -> DataFrame:
-    """The text rows of workbooks that share a layout, with only that layout's columns."""
-    columns = SHEET_HEADINGS.get(roles[0]) or _LOOKUP_COLUMNS[roles[0]]
-    rows = records.where(F.col("role").isin(*roles) & F.col("row_no").isNotNull())
-    sheet = rows.select("folder", "role", "row_no", *columns)
-    return sheet.withColumnRenamed("calendar_union", "union_name")
-
-
-def lookup_rows(records: DataFrame) -> DataFrame:
-    """The data rows of all calendars and rate sheets, with the ``match_key`` of each label."""
-    label = F.coalesce("calendar_union", "state")
-    is_data = F.coalesce(*[F.when(F.col("role") == role, in_region(*rows)) for role, rows in DATA_ROWS.items()])
-    return records.where(is_data & F.coalesce(label, "working_days", "daily_rate").isNotNull()).select(
-        "folder",
-        "role",
-        "row_no",
-        label.alias("label"),
-        F.coalesce(union_key("calendar_union"), "state").alias("match_key"),
-        to_days("working_days").alias("working_days"),
-        to_rate("daily_rate").alias("daily_rate"),
-    )
-
-
-def workbook_benefit_inputs(records: DataFrame) -> BenefitInputs:
-    """The inputs of the voucher rules for many folders, whose ids and lookups never mix."""
-    sheets = {name: workbook_sheet(records, name) for name in CELL_READERS if name in WORKBOOK_NAMES}
-    lists = workbook_sheet(records, *EXCLUSION_LISTS).withColumnRenamed("role", "list_name")
-    return benefit_inputs_from({**sheets, "exclusion_lists": lists}, scope=["folder"])
-
-
-def check_payroll_folders(records: DataFrame) -> DataFrame:
-    """Per folder: the workbooks that are missing or unreadable, and the active list's gaps."""
-    name = file_name_of("path")
-    lacking = missing_headings(list(SHEET_HEADINGS["employees"].values()))
-    absent = F.array_except(F.lit(list(WORKBOOK_NAMES.values())), F.collect_set(name))
-    findings = {
-        "missing_files": comma_list(absent),
-        "unreadable_files": comma_list(F.collect_set(F.when(F.col("problem").isNotNull(), name))),
-        "missing_columns": F.max(F.when(F.col("role") == "employees", lacking)),
-    }
-    folders = (
-        records.where(F.col("row_no").isNull())
-        .groupBy("folder")
-        .agg(*[finding.alias(column) for column, finding in findings.items()])
+        .agg(*named(problem="if(raw_value IS NULL, 'missing', 'unreadable')", n_rows="count(*)"))
     )
-    return folders.select("folder", F.concat(*findings).eqNullSafe("").alias("ok"), *findings)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import to_date_lenient
 from tallyhouse.functions.days import month_of
 from tallyhouse.functions.documents import (
     complete_document,
     document_header,
-    document_items,
     document_key,
     parse_body,
+    raw_document_items,
+    typed_document_items,
 )
-from tallyhouse.operators.columns import with_column_once
+from tallyhouse.functions.sql import named
+from tallyhouse.operators.columns import derive
 from tallyhouse.schemas import WIRE_HEADER_FIELDS
 from tallyhouse.sources.tables import read_table
 
@@ -23,7 +24,14 @@ REQUEST_SCHEMA = (
     "query_params string, body string, webhook_url string, execution_mode string"
 )
 
-DOCUMENT_COLUMNS = ("access_key", *WIRE_HEADER_FIELDS, "issue_date", "issue_month", "items")
+DOCUMENT_COLUMNS = (
+    "access_key",
+    *WIRE_HEADER_FIELDS,
+    "issue_date",
+    "issue_month",
+    "n_items",
+    "items",
+)
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,37 +53,42 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     The status is ``malformed`` unless the body is one complete JSON object, ``no_key`` if that
     has no access key, and else ``ok``. The document columns are null unless it is ``ok``.
     """
-    body = F.col("body")
-    parsed = with_column_once(requests, "_parsed", parse_body(body))
-    complete = complete_document(F.col("_parsed"), body)
-    keyed = parsed.withColumns({"_complete": complete, "access_key": document_key(complete)})
-
-    has_key = F.col("access_key").isNotNull()
-    document = F.when(has_key, F.col("_complete"))
-    status = F.when(has_key, "ok").when(F.col("_complete").isNull(), "malformed").otherwise("no_key")
-    return (
-        keyed.select(
-            *requests.columns,
-            status.alias("status"),
-            "access_key",
-            *document_header(document),
-            F.when(has_key, document_items(F.col("_complete"), body)).alias("items"),
-        )
-        .withColumn("issue_date", to_date_lenient("issued_at"))
-        .withColumn("issue_month", month_of(F.col("issue_date")))
+    # Behind a generator, the parser is not copied into every filter on its result.
+    keyed = (
+        requests.selectExpr("*", f"explode(array({parse_body.sql('body')})) AS _parsed")
+        .withColumn("_document", complete_document("_parsed", "body"))
+        .withColumn("access_key", document_key("_document"))
+    )
+
+    def if_accepted(value: str) -> str:
+        return f"if(access_key IS NULL, NULL, {value})"
+
+    opened = derive(
+        keyed,
+        status="if(access_key IS NOT NULL, 'ok', if(_document IS NULL, 'malformed', 'no_key'))",
+        _header=if_accepted(document_header.sql("_document")),
+        _items=if_accepted(raw_document_items.sql("_document", "body")),
+    )
+    issue_date = to_date_lenient.sql("_header.issued_at")
+    details = named(
+        issue_date=issue_date,
+        issue_month=month_of(issue_date),
+        n_items="bigint(array_size(_items))",
+        items=typed_document_items("_items"),
     )
+    return opened.select(*requests.columns, "status", "access_key", "_header.*", *details)
 
 
 def accepted_documents(parsed: DataFrame) -> DataFrame:
     """The parsed requests that hold an invoice."""
-    return parsed.where(F.col("access_key").isNotNull())
+    return parsed.where("access_key IS NOT NULL")
 
 
 def rejected_requests(parsed: DataFrame) -> DataFrame:
     """The parsed requests that hold no invoice, once each, with their status and raw body."""
-    return parsed.where(F.col("access_key").isNull()).drop(*DOCUMENT_COLUMNS).distinct()
+    return parsed.where("access_key IS NULL").drop(*DOCUMENT_COLUMNS).distinct()
 
 
 def without_accepted_bodies(parsed: DataFrame) -> DataFrame:
     """Blank the raw body where the typed columns say the same, before the rows are stored."""
-    return parsed.withColumn("body", F.when(F.col("access_key").isNull(), F.col("body")))
+    return derive(parsed, body="if(access_key IS NULL, body, NULL)")

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from xml.etree.ElementTree import ParseError
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import SqlFunction, literal, named
 from tallyhouse.functions.text import comma_list
+from tallyhouse.operators.columns import derive
 from tallyhouse.sources.landing import UNPACKING_ERRORS, UnreadableFileError, decode_files
 from tallyhouse.sources.xlsx import first_sheet_rows
 
@@ -38,30 +40,32 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
 
 def sheet_cells(grid: DataFrame) -> DataFrame:
     """One row per cell with a value."""
-    cells = grid.select("path", "row_no", F.posexplode("cells").alias("col_no", "value"))
-    return cells.where(F.col("value").isNotNull())
+    cells = grid.selectExpr("path", "row_no", "posexplode(cells) AS (col_no, value)")
+    return cells.where("value IS NOT NULL")
 
 
-def cell_under(heading: Column | str) -> Column:
+@SqlFunction
+def cell_under(heading: str) -> str:
     """The row's cell in the first column with this heading; null if there is no such column."""
-    return F.get("cells", (F.array_position("header", heading) - 1).cast("int"))
+    return f"get(cells, int(array_position(header, {heading})) - 1)"
 
 
-def promote_header(grid: DataFrame, headings: Mapping[str, Column | str]) -> DataFrame:
-    """Add a column for each ``{name: heading}``, and drop the heading row itself."""
-    records = grid.where(~F.col("row_no").eqNullSafe(0))
+def promote_header(grid: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+    """Drop the heading row, and add a column for each ``{name: SQL expression of a heading}``."""
+    records = grid.where("row_no IS DISTINCT FROM 0")
     return records.withColumns({name: cell_under(heading) for name, heading in headings.items()})
 
 
-def name_by_position(grid: DataFrame, names: Sequence[str], where: Column) -> DataFrame:
+def name_by_position(grid: DataFrame, names: Sequence[str], where: str = "true") -> DataFrame:
     """Add columns A, B and so on under the given names, on the rows that meet ``where``."""
-    return grid.withColumns({name: F.when(where, F.get("cells", n)) for n, name in enumerate(names)})
+    cells = {name: f"if({where}, get(cells, {n}), NULL)" for n, name in enumerate(names)}
+    return derive(grid, **cells)
 
 
-def in_region(first_row: int, last_row: int | None = None) -> Column:
+@SqlFunction
+def in_region(first_row: int, last_row: int | None = None) -> str:
     """Whether a row lies from ``first_row`` to ``last_row``, counted from 0 in its own sheet."""
-    row_no = F.col("row_no")
-    return row_no >= first_row if last_row is None else row_no.between(first_row, last_row)
+    return f"row_no >= {first_row:d}" + ("" if last_row is None else f" AND row_no <= {last_row:d}")
 
 
 def sheet_region(sheet: DataFrame, first_row: int, last_row: int | None = None) -> DataFrame:
@@ -69,13 +73,14 @@ def sheet_region(sheet: DataFrame, first_row: int, last_row: int | None = None)
     return sheet.where(in_region(first_row, last_row))
 
 
-def missing_headings(required: Sequence[str]) -> Column:
+@SqlFunction
+def missing_headings(required: Sequence[str]) -> str:
     """Which of the exactly spelled headings a sheet lacks, as sorted text."""
-    return comma_list(F.array_except(F.lit(list(required)), "header"))
+    return comma_list.sql(f"array_except({literal(required)}, header)")
 
 
 def validate_required_columns(grid: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per workbook: is it ``ok``, and which headings are ``missing`` (null if unreadable)."""
-    missing = missing_headings(required)
-    outcomes = grid.where(F.col("row_no").isNull())
-    return outcomes.select("path", missing.eqNullSafe("").alias("ok"), missing.alias("missing"))
+    missing = missing_headings.sql(required)
+    findings = named(ok=f"{missing} <=> ''", missing=missing)
+    return grid.where("row_no IS NULL").select("path", *findings)

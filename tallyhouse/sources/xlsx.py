@@ -9,13 +9,13 @@ import zipfile
 from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import reduce
-from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 # Number formats that the standard predefines as dates.
 _BUILT_IN_DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
+_BYTES_PER_READ = 16_384
 
 DAY_ZERO = date(1899, 12, 30)
 _DAY_ZERO_1904 = date(1904, 1, 1)
@@ -23,20 +23,27 @@ _DAY_ZERO_1904 = date(1904, 1, 1)
 _LAST_SERIAL_BEFORE_LEAP_DAY = 59
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream a part's elements of one name, freeing each after use."""
+def _stream_children(archive: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """Yield one element's children as they are parsed, without keeping them."""
+    builder = TreeBuilder()
+    document = builder.start("document", {})
+    parser = XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == name:
-                yield element
-                element.clear()
+        while data := stream.read(_BYTES_PER_READ):
+            parser.feed(data)
+            for parent in document.findall(parent_path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    for parent in document.findall(parent_path):
+        yield from parent
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The parts that ``part`` refers to, both by relationship id and by kind."""
     folder, name = posixpath.split(part)
     parts = {}
-    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+    for link in fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         parts[link.attrib["Id"]] = parts[link.attrib["Type"].rpartition("/")[2]] = target
     return parts
@@ -47,17 +54,24 @@ def _is_date_format(code: str) -> bool:
     return bool(symbols & {"d", "y"}) or ("m" in symbols and not symbols & {"h", "s"})
 
 
-def _column_number(reference: str) -> int:
-    return reduce(lambda n, letter: n * 26 + ord(letter) - 64, reference.rstrip("0123456789"), 0) - 1
+class _ColumnNumbers(dict):
+    """Column letters to numbers from 0, each worked out once."""
+
+    def __missing__(self, letters: str) -> int:
+        if not re.fullmatch("[A-Z]{1,3}", letters):
+            raise ValueError(f"no such column: {letters}")
+        self[letters] = reduce(lambda n, letter: n * 26 + ord(letter) - 64, letters, 0) - 1
+        return self[letters]
 
 
 class _Workbook:
     def __init__(self, archive: zipfile.ZipFile):
         self.archive = archive
-        has_index = "_rels/.rels" in archive.namelist()
-        main = _related_parts(archive, "")["officeDocument"] if has_index else "xl/workbook.xml"
+        main = "xl/workbook.xml"
+        if main not in archive.namelist():
+            main = _related_parts(archive, "")["officeDocument"]
         parts = _related_parts(archive, main)
-        book = ElementTree.fromstring(archive.read(main))
+        book = fromstring(archive.read(main))
         self.ns = book.tag.removesuffix("workbook")
 
         tab = book.findall(f"{self.ns}sheets/{self.ns}sheet")[0]
@@ -65,13 +79,14 @@ class _Workbook:
         settings = book.find(f"{self.ns}workbookPr")
         self.from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         self.date_styles = self._date_styles(parts["styles"]) if "styles" in parts else set()
+        self.text_tag, self.run_tag = f"{self.ns}t", f"{self.ns}r"
         self.strings = []
         if "sharedStrings" in parts:
-            entries = _elements(archive, parts["sharedStrings"], f"{self.ns}si")
+            entries = _stream_children(archive, parts["sharedStrings"], f"{self.ns}sst")
             self.strings = [self._string(entry) for entry in entries]
 
     def _date_styles(self, part: str) -> set[str]:
-        styles = ElementTree.fromstring(self.archive.read(part))
+        styles = fromstring(self.archive.read(part))
         is_date = dict.fromkeys(_BUILT_IN_DATE_FORMATS, True)
         for custom in styles.iterfind(f"{self.ns}numFmts/{self.ns}numFmt"):
             is_date[int(custom.attrib["numFmtId"])] = _is_date_format(custom.get("formatCode", ""))
@@ -79,8 +94,11 @@ class _Workbook:
         return {str(n) for n, xf in enumerate(formats) if is_date.get(int(xf.get("numFmtId", 0)))}
 
     def _string(self, entry: Element) -> str:
-        pieces = [entry, *entry.findall(f"{self.ns}r")]
-        text = "".join(piece.findtext(f"{self.ns}t", "") for piece in pieces)
+        text = entry.findtext(self.text_tag, "")
+        for run in entry.findall(self.run_tag):
+            text += run.findtext(self.text_tag, "")
+        if "_x" not in text:
+            return text
         return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
 
     def _date(self, stored: str) -> str:
@@ -93,31 +111,31 @@ class _Workbook:
         except (OverflowError, ValueError):
             return stored
 
-    def _cell_text(self, cell: Element) -> str | None:
+    def _stored_text(self, cell: Element, stored: str) -> str:
         kind = cell.get("t", "n")
-        if kind == "inlineStr":
-            entry = cell.find(f"{self.ns}is")
-            return None if entry is None else self._string(entry)
-        stored = cell.findtext(f"{self.ns}v")
-        if not stored:
-            return None
+        if kind == "n":
+            return self._date(stored) if cell.get("s", "0") in self.date_styles else stored
         if kind == "s":
             return self.strings[int(stored)]
-        if kind == "d":
-            return stored.partition("T")[0]
-        return self._date(stored) if kind == "n" and cell.get("s", "0") in self.date_styles else stored
+        return stored.partition("T")[0] if kind == "d" else stored
 
     def rows(self) -> Iterator[tuple[int, list[str | None]]]:
-        row_no = -1
-        for row in _elements(self.archive, self.sheet, f"{self.ns}row"):
+        cell_tag, value_tag, inline_tag = (self.ns + name for name in ("c", "v", "is"))
+        row_no, column_numbers = -1, _ColumnNumbers()
+        for row in _stream_children(self.archive, self.sheet, f"*/{self.ns}sheetData"):
             row_no = int(row.get("r", row_no + 2)) - 1
             texts, col_no = {}, -1
-            for cell in row.findall(f"{self.ns}c"):
-                col_no = _column_number(cell.get("r")) if "r" in cell.attrib else col_no + 1
-                if text := self._cell_text(cell):
+            for cell in row.findall(cell_tag):
+                place = cell.get("r")
+                col_no = column_numbers[place.rstrip("0123456789")] if place else col_no + 1
+                if text := cell.findtext(value_tag):
+                    text = self._stored_text(cell, text)
+                elif (entry := cell.find(inline_tag)) is not None:
+                    text = self._string(entry)
+                if text:
                     texts[col_no] = text
             if texts:
-                yield row_no, [texts.get(n) for n in range(max(texts) + 1)]
+                yield row_no, list(map(texts.get, range(max(texts) + 1)))
 
 
 def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:

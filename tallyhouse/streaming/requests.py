@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.execution import cached, concurrently
-from tallyhouse.functions.days import fill_zero, hour_of
+from tallyhouse.functions.days import hour_of
 from tallyhouse.functions.documents import items_total
-from tallyhouse.functions.money import sum_money
-from tallyhouse.operators.columns import union_all
+from tallyhouse.functions.money import fill_zero, sum_money
+from tallyhouse.functions.sql import named
+from tallyhouse.operators.columns import derive, union_all
 from tallyhouse.operators.feed import latest_documents
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.totals import invoice_totals
@@ -43,7 +43,7 @@ class RequestIntake(StreamingJob):
             "issue_date",
             "issuer_tax_id",
             "invoice_amount",
-            F.array_size("items").cast("long").alias("n_items"),
+            "n_items",
             "body",
         )
         self.log.create(entries.schema)
@@ -68,11 +68,11 @@ class RequestUpsert(StreamingJob):
         if match_on not in self.columns:
             raise ValueError(f"Cannot match on {match_on}; choose one of {self.columns}")
         self.match_on = match_on
-        self.requests = UpsertTable(folder / "requests", [match_on, "unmatched_event"], ARRIVAL_ORDER)
+        self.requests = UpsertTable(folder / "requests", [match_on, "lone_event"], ARRIVAL_ORDER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        unmatched = F.when(F.col(self.match_on).isNull(), F.col("event_id"))
-        keyed = stream.select(*self.columns, unmatched.alias("unmatched_event"))
+        unmatched = f"if({self.match_on} IS NULL, event_id, NULL) AS lone_event"
+        keyed = stream.selectExpr(*self.columns, unmatched)
         self.requests.create(keyed.schema)
         return keyed
 
@@ -98,7 +98,7 @@ class InvoiceUpsert(StreamingJob):
             "event_id",
             "received_at",
             *WIRE_HEADER_FIELDS,
-            F.size("items").cast("long").alias("n_items"),
+            "n_items",
             items_total("items").alias("item_total"),
             "items",
         )
@@ -147,26 +147,23 @@ class IssuerTotals(StreamingJob):
         """What the documents that outdate the counted ones add, and what they take back."""
 
         def side(rows: DataFrame, name: str, sign: int) -> DataFrame:
-            booking = F.struct(
-                *self._GROUP,
-                F.lit(sign).alias("n_invoices"),
-                (fill_zero("invoice_amount") * sign).alias("invoice_total"),
+            amount = f"{sign} * {fill_zero.sql('invoice_amount')} AS invoice_total"
+            return rows.selectExpr(
+                "access_key",
+                f"struct({', '.join(ARRIVAL_ORDER)}) AS {name}_arrival",
+                f"struct({', '.join(self._GROUP)}, {sign} AS n_invoices, {amount}) AS {name}",
             )
-            arrival = F.struct(*ARRIVAL_ORDER).alias(f"{name}_arrival")
-            return rows.select("access_key", arrival, booking.alias(name))
 
-        counted = self.counted.read_keys(latest)
         return (
             side(latest, "new", 1)
-            .join(side(counted, "old", -1), "access_key", "left")
-            .where(F.col("old").isNull() | (F.col("new_arrival") > F.col("old_arrival")))
-            .select(F.inline(F.array_compact(F.array("new", "old"))))
+            .join(side(self.counted.read_keys(latest), "old", -1), "access_key", "left")
+            .where("old IS NULL OR new_arrival > old_arrival")
+            .selectExpr("inline(array_compact(array(new, old)))")
         )
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._GROUP).agg(
-            F.sum("n_invoices").alias("n_invoices"), sum_money("invoice_total").alias("invoice_total")
-        )
+        sums = named(n_invoices="sum(n_invoices)", invoice_total=sum_money("invoice_total"))
+        return rows.groupBy(*self._GROUP).agg(*sums)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The totals go first: a replay must find ``counted`` as it was, or the totals done.
@@ -174,7 +171,7 @@ class IssuerTotals(StreamingJob):
             with cached(self._summed(self._bookings(latest))) as changes:
                 groups = changes.select(*self._GROUP)
                 before = lookup(self.totals.read(), groups, self._GROUP, "semi", nulls_match=True)
-                after = self._summed(union_all([before, changes])).where(F.col("n_invoices") > 0)
+                after = self._summed(union_all([before, changes])).where("n_invoices > 0")
                 self.totals.replace_keys(after, groups, batch_id)
             self.counted.upsert(latest, batch_id)
 
@@ -191,21 +188,23 @@ class FeedHealth(AggregateJob):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         # A stream cannot count distinct values. So each request leaves one mark for its event and
         # one for its invoice, repeated marks are dropped, and the rest are simply counted.
-        is_event = F.col("is_event")
-        marks = (
+        mark = named(
+            hour_start=hour_of("received_at"),
+            event_id="if(is_event, event_id, NULL)",
+            access_key="if(is_event, NULL, access_key)",
+            rejected="is_event AND access_key IS NULL",
+        )
+        counts = named(
+            n_requests="count(event_id)",
+            n_rejected="count_if(rejected)",
+            n_invoices="count(access_key)",
+        )
+        hours = (
             parse_requests(stream)
-            .select("*", F.explode(F.lit([True, False])).alias("is_event"))
-            .select(
-                hour_of(F.col("received_at")).alias("hour_start"),
-                F.when(is_event, F.col("event_id")).alias("event_id"),
-                F.when(~is_event, F.col("access_key")).alias("access_key"),
-                (is_event & F.col("access_key").isNull()).alias("rejected"),
-            )
+            .selectExpr("*", "explode(array(true, false)) AS is_event")
+            .select(*mark)
             .dropDuplicates(["hour_start", "event_id", "access_key"])
+            .groupBy("hour_start")
+            .agg(*counts)
         )
-        hours = marks.groupBy("hour_start").agg(
-            F.count("event_id").alias("n_requests"),
-            F.count_if("rejected").alias("n_rejected"),
-            F.count("access_key").alias("n_invoices"),
-        )
-        return hours.withColumn("n_repeats", hours.n_requests - hours.n_rejected - hours.n_invoices)
+        return derive(hours, n_repeats="n_requests - n_rejected - n_invoices")

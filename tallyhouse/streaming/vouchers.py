@@ -44,23 +44,28 @@ class VoucherRefresh(StreamingJob):
         policy: BenefitPolicy = DEFAULT_POLICY,
     ):
         super().__init__(folder)
-        self.at_rest = {"employees": employees, "union_calendar": union_calendar, "state_rates": state_rates}
+        self.at_rest = {
+            "employees": employees,
+            "union_calendar": union_calendar,
+            "state_rates": state_rates,
+        }
         self.policy = policy
         self.movements = Table(folder / "movements")
         self.amounts = Table(folder / "amounts")
 
     def _payroll(self, movements: DataFrame) -> BenefitInputs:
-        sheets = {name: movements.where(F.col("sheet") == name) for name in MOVEMENT_SHEETS}
+        sheets = {name: movements.where(f"sheet = '{name}'") for name in MOVEMENT_SHEETS}
         return BenefitInputs(**self.at_rest, **sheets)
 
     def _amounts(self, payroll: BenefitInputs) -> DataFrame:
         return amounts_per_employee(benefit_worksheet(payroll, self.policy))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        movements = typed_movements(stream).where(F.col("employee_id").isNotNull())
+        movements = typed_movements(stream).where("employee_id IS NOT NULL")
         self.movements.create(movements.schema)
         if not self.amounts.exists():
-            self.amounts.replace(self._amounts(self._payroll(self.movements.read().where(F.lit(False)))))
+            untouched = self._payroll(self.movements.read().where("false"))
+            self.amounts.replace(self._amounts(untouched))
         return movements
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
