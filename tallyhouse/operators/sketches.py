@@ -78,6 +78,8 @@ def frequent_products(items: DataFrame, min_share: float = 0.001) -> DataFrame:
         .selectExpr("product", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(*named(sketch=f"approx_top_k_accumulate(product, {size})", n="count(*)"))
+        # Without a group, an empty partition would yield a blank sketch that cannot be merged.
+        .groupBy(*named(everything="true"))
         .agg(*named(leaders=f"approx_top_k_estimate({merged}, {most_reported})", n_all="sum(n)"))
         .selectExpr("n_all", "inline(leaders) AS (product, n_lines)")
         .where(f"n_lines >= n_all * {literal(Decimal(str(min_share)))}")

@@ -24,6 +24,7 @@ from tallyhouse.sources.invoices import (
     read_invoices,
     read_items,
     read_typed_records,
+    scan_invoice_csv,
     scan_invoice_tables,
 )
 from tallyhouse.sources.requests import (
@@ -34,13 +35,26 @@ from tallyhouse.sources.requests import (
     without_accepted_bodies,
 )
 from tallyhouse.sources.tables import read_tables
-from tallyhouse.storage import materialize, output_folder
+from tallyhouse.storage import SharedPath, materialize, output_folder
 
 
 def _posted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_documents(parse_requests(read_requests(spark, data_dir)))
 
 
+def _publish(
+    headers: DataFrame, items: DataFrame, folder: SharedPath, months: Sequence[str] | None = None
+) -> DataFrame:
+    tables, store = invoice_tables_from(headers, items), InvoiceStore(folder)
+    stored, *_ = concurrently(
+        folder.spark,
+        lambda: store.replace(tables) if months is None else store.replace_months(tables, months),
+        lambda: Table(folder / "keyless_headers").replace(keyless(headers)),
+        lambda: Table(folder / "orphans").replace(orphan_items(items, headers)),
+    )
+    return month_control_totals(stored)
+
+
 def invoice_month_store(
     spark: SparkSession,
     data_dir: str,
@@ -53,16 +67,18 @@ def invoice_month_store(
     aside in tables of their own. The analytics jobs take ``output`` as their data folder.
     """
     headers, items = read_tables(spark, data_dir, "invoice_headers", "invoice_items")
-    tables = invoice_tables_from(headers, items)
-    folder = output_folder(spark, output, "invoice_month_store")
-    store = InvoiceStore(folder)
-    stored, *_ = concurrently(
-        spark,
-        lambda: store.replace(tables) if months is None else store.replace_months(tables, months),
-        lambda: Table(folder / "keyless_headers").replace(keyless(headers)),
-        lambda: Table(folder / "orphans").replace(orphan_items(items, headers)),
-    )
-    return month_control_totals(stored)
+    return _publish(headers, items, output_folder(spark, output, "invoice_month_store"), months)
+
+
+def invoice_export_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Do as ``invoice_month_store``, from monthly CSV exports too large for the landing area.
+
+    Turn ``multi_line`` off if no field holds a line break, so that many tasks share each file.
+    """
+    headers, items = scan_invoice_csv(spark, data_dir, multi_line=multi_line)
+    return _publish(headers, items, output_folder(spark, output, "invoice_export_load"))
 
 
 def invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,13 @@ from tallyhouse.operators.vouchers import (
     project_benefit_report,
     withheld_rows,
 )
-from tallyhouse.sinks.reports import total_company_workbooks, write_company_workbooks, write_report
+from tallyhouse.sinks.reports import (
+    total_company_workbooks,
+    total_report_csv,
+    write_company_workbooks,
+    write_report,
+    write_report_csv,
+)
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookFolder
 from tallyhouse.sources.payroll import (
@@ -88,6 +94,21 @@ def voucher_company_export(
     return total_company_workbooks(workbooks)
 
 
+def voucher_csv_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    policy: BenefitPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Export the report as CSV files per company, and total each company from the files.
+
+    Unlike a workbook, a large company's export is written and read by many tasks.
+    """
+    report = monthly_benefit(load_benefit_inputs(spark, data_dir), policy)
+    folder = period_folder(output_folder(spark, output, "voucher_csv_export"), policy)
+    return total_report_csv(write_report_csv(report, folder / "csv"))
+
+
 def voucher_eligibility(
     spark: SparkSession, data_dir: str, policy: BenefitPolicy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -121,6 +121,9 @@ VOUCHER_COMPANY_EXPORT = f"""{WITH_REPORT}
 SELECT company, ceil(count(*) / 1048575)::INT AS n_workbooks, count(*) AS n_rows, {REPORT_SUMS}
 FROM report GROUP BY company"""
 
+VOUCHER_CSV_EXPORT = f"""{WITH_REPORT}
+SELECT company, count(*) AS n_rows, {REPORT_SUMS} FROM report GROUP BY company"""
+
 VOUCHER_ELIGIBILITY = f"""WITH {_SHEETS}
 SELECT employee_id, company, job_title, coalesce(found, '') AS lists, excluded_title,
        found IS NULL AND NOT excluded_title AS eligible

@@ -32,7 +32,7 @@ from tallyhouse.sources.payroll_folders import (
     workbook_benefit_inputs,
     workbook_sheet,
 )
-from tallyhouse.sources.workbooks import scan_workbooks, sheet_cells
+from tallyhouse.sources.workbooks import scan_workbooks, sheet_cells, validate_required_columns
 from tallyhouse.storage import materialize, output_folder
 
 
@@ -55,6 +55,12 @@ def workbook_folder_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_payroll_folders(scan_payroll_workbooks(read_landing(spark, data_dir)))
 
 
+def workbook_column_check(spark: SparkSession, data_dir: str, role: str = "employees") -> DataFrame:
+    """Name the columns that each workbook of one role lacks, wherever in the landing area it is."""
+    records = scan_payroll_workbooks(read_landing(spark, data_dir), [role])
+    return validate_required_columns(records, list(SHEET_HEADINGS[role].values()))
+
+
 def workbook_records_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallyhouse.functions.cells import to_amount, to_id
 from tallyhouse.functions.money import sum_money
@@ -26,6 +26,12 @@ def _with_company_folder(report: DataFrame) -> DataFrame:
     return report.withColumn(_COMPANY_FOLDER, safe_file_name("company"))
 
 
+def _control_sums() -> list[Column]:
+    """Aggregates over report cells that were read back as text."""
+    amounts = {name: sum_money(to_amount.sql(name)) for name in AMOUNTS}
+    return named(final_days=f"sum({to_id.sql('final_days')})", **amounts)
+
+
 def write_report(report: DataFrame, folder: SharedPath) -> DataFrame:
     """Publish the report as a Parquet table, and return it as stored."""
     table = Table(folder, partition_by=[_COMPANY_FOLDER])
@@ -47,6 +53,15 @@ def write_report_csv(report: DataFrame, folder: SharedPath) -> SharedPath:
     return version
 
 
+def total_report_csv(folder: SharedPath) -> DataFrame:
+    """Read the CSV files back, and total each company's rows, days and amounts."""
+    schema = ", ".join(f"{name} string" for name in (*REPORT_HEADINGS, _COMPANY_FOLDER))
+    rows = folder.spark.read.csv(str(folder), schema, header=True, escape='"', multiLine=True)
+    # CSV reads an empty code as null; the folder's name still tells the two apart.
+    company = f"if({_COMPANY_FOLDER} = {safe_file_name.sql(literal(''))}, '', company)"
+    return rows.groupBy(*named(company=company)).agg(*named(n_rows="count(*)"), *_control_sums())
+
+
 def write_company_workbooks(
     report: DataFrame, workbooks: WorkbookFolder, rows_per_workbook: int = ROWS_PER_WORKBOOK
 ) -> DataFrame:
@@ -66,13 +81,11 @@ def total_company_workbooks(workbooks: WorkbookFolder) -> DataFrame:
     grid = scan_workbooks(read_landing(workbooks.root.spark, str(workbooks.files_folder())))
     headings = {name: literal(REPORT_HEADINGS[name]) for name in ("final_days", *AMOUNTS)}
     owners = workbooks.manifest().selectExpr("path", "owner AS company")
-    figures = named(
-        n_workbooks="int(count_if(row_no IS NULL AND problem IS NULL))",
-        n_rows="count(row_no)",
-        final_days=f"sum({to_id.sql('final_days')})",
-        **{name: sum_money(to_amount.sql(name)) for name in AMOUNTS},
+    counts = named(
+        n_workbooks="int(count_if(row_no IS NULL AND problem IS NULL))", n_rows="count(row_no)"
     )
-    return lookup(promote_header(grid, headings), owners, ["path"]).groupBy("company").agg(*figures)
+    rows = lookup(promote_header(grid, headings), owners, ["path"])
+    return rows.groupBy("company").agg(*counts, *_control_sums())
 
 
 def write_folder_workbooks(

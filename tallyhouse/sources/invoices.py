@@ -22,7 +22,13 @@ from tallyhouse.operators.columns import (
     require_columns,
 )
 from tallyhouse.operators.invoices import InvoiceTables, current_headers
-from tallyhouse.schemas import HEADER_CSV_NAMES, ITEM_CSV_NAMES, TAXES
+from tallyhouse.schemas import (
+    HEADER_CSV_NAMES,
+    HEADER_FILE_ENDING,
+    ITEM_CSV_NAMES,
+    ITEM_FILE_ENDING,
+    TAXES,
+)
 from tallyhouse.sinks.invoice_store import InvoiceStore
 from tallyhouse.sources.csv_files import POSITION, number_by_position, scan_csv, with_file_position
 from tallyhouse.sources.tables import read_table, read_tables
@@ -97,18 +103,21 @@ def scan_invoice_tables(spark: SparkSession, data_dir: str) -> InvoiceTables:
 
 
 def scan_invoice_csv(
-    spark: SparkSession, header_path: str, item_path: str, *, multi_line: bool = True
-) -> InvoiceTables:
-    """Invoices and items from CSV exports too large for the landing area. Paths may be globs."""
+    spark: SparkSession, folder: str, *, multi_line: bool = True
+) -> list[DataFrame]:
+    """The raw header and item tables, from a folder of monthly CSV files that share one layout.
+
+    Records are numbered in the order of file names and then of their place in the file.
+    """
 
-    def records(path: str, names: Mapping[str, str], sequence: str) -> DataFrame:
-        placed = with_file_position(scan_csv(spark, path, multi_line=multi_line))
-        cells = require_columns(normalize_column_names(placed), [names["access_key"]], path)
+    def records(ending: str, names: Mapping[str, str], sequence: str) -> DataFrame:
+        files = str(SharedPath(spark, str(folder)) / f"*{ending}")
+        placed = with_file_position(scan_csv(spark, files, multi_line=multi_line))
+        cells = require_columns(normalize_column_names(placed), [names["access_key"]], files)
         return number_by_position(project_optional(cells, {**names, POSITION: POSITION}), sequence)
 
-    raw_headers, raw_items = concurrently(
+    return concurrently(
         spark,
-        lambda: records(header_path, HEADER_CSV_NAMES, "header_seq"),
-        lambda: records(item_path, ITEM_CSV_NAMES, "item_seq"),
+        lambda: records(HEADER_FILE_ENDING, HEADER_CSV_NAMES, "header_seq"),
+        lambda: records(ITEM_FILE_ENDING, ITEM_CSV_NAMES, "item_seq"),
     )
-    return invoice_tables_from(raw_headers, raw_items)

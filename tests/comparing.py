@@ -1,5 +1,7 @@
 """Comparing results as multisets of rows, with a tolerance for doubles only."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -52,3 +54,10 @@ def assert_matches_sql(frame, data_dir, sql):
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert frame.schema.simpleString() == schema.simpleString()
     assert_rows(frame, expected.to_pylist())
+
+
+def plan_of(frame, mode="formatted"):
+    """The physical plan as text; after an action, as adaptive execution left it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()

@@ -1,9 +1,14 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.execution import build_session
+from tallyhouse.storage import SharedPath
+from tests.builders import TABLE_COLUMNS, arrow_table
+from tests.odd_rows import ODD_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +45,27 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root, tmp_path_factory) -> str:
+    """The smallest sample tables with the odd rows mixed in."""
+    folder = tmp_path_factory.mktemp("sample")
+    for name in TABLE_COLUMNS:
+        odd = arrow_table(name, ODD_ROWS.get(name, []))
+        sample = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
+        both = pa.concat_tables([odd, sample.select(odd.column_names).cast(odd.schema)])
+        pq.write_table(both, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def out(spark, tmp_path) -> SharedPath:
+    """A folder for a test's output. The space in its name must do no harm."""
+    return SharedPath(spark, str(tmp_path / "out put"))
+
+
+@pytest.fixture
+def many_blocks(settings):
+    """Keep small shuffles from being merged, so that groups straddle tasks as they do at scale."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
