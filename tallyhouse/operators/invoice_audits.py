@@ -57,13 +57,13 @@ def header_conflicts(header_records: DataFrame) -> DataFrame:
         current_seq="max(current_seq)",
         differing_fields=labels_that_apply(varies),
     )
+    repeated = count_copies(header_records.select("access_key"), "n").where("n > 1")
     return (
-        header_records.where("access_key IS NOT NULL")
+        lookup(header_records, repeated, ["access_key"], "semi")
         .groupBy("access_key", *HEADER_VALUES)
         .agg(*named(n_rows="count(*)", current_seq="max(header_seq)"))
         .groupBy("access_key")
         .agg(*findings)
-        .where("n_rows > 1")
     )
 
 

@@ -123,14 +123,20 @@ class InvoiceTables:
         bare = self.invoices.join(self.items.select("access_key").distinct(), "access_key", "anti")
         return union_all([self.lines("inner"), bare])
 
-    def subtotals(self, *aggregates: Column, how: str = "left") -> DataFrame:
+    def subtotals(
+        self, *aggregates: Column, apart_by: Sequence[str] = (), how: str = "left"
+    ) -> DataFrame:
         """Per access key: its ``line_total``, ``n_lines``, other aggregates and invoice columns.
 
         Where a result groups only by header columns, this beats ``lines``: the items shrink
-        before the shuffle, no key is hot, and the join reuses both aggregates' partitioning.
+        before the shuffle, no key is hot, and the join reuses both aggregates' partitioning. Item
+        columns among ``apart_by`` split an invoice's row.
         """
+        item_columns = [name for name in apart_by if name not in self.invoices.columns]
         sums = named(line_total="sum(line_amount)", n_lines="count(*)")
-        per_key = self.items.groupBy("access_key").agg(*sums, *aggregates)
+        per_key = self.items.groupBy("access_key", *item_columns).agg(*sums, *aggregates)
+        if item_columns:
+            return lookup(per_key, self.invoices, ["access_key"], how)
         return per_key.join(self.invoices, "access_key", how)
 
     def sales(self, cfops: Sequence[str] = SALES_CFOPS) -> DataFrame:

@@ -24,7 +24,8 @@ def lookup(
     a shuffle. A table that was just aggregated by the join keys does not: Spark reuses its
     partitioning, and the hot key stays in one task. Null-safe equality hashes other expressions
     than the aggregate did, which gives the table its own shuffle and makes the join splittable.
-    Spark still broadcasts a table that it finds to be small enough.
+    For the same reason, store or cache the rows between two lookups on the same keys. Spark still
+    broadcasts a table that it finds to be small enough.
     """
     if not nulls_match:
         table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 
@@ -72,23 +71,31 @@ def explain_total(
     tables: InvoiceTables, period: Period, cfops: Sequence[str] = SALES_CFOPS
 ) -> DataFrame:
     """The lines and value left after each filter of ``sales_total``, from a single pass."""
-    filters = {
-        "all lines": "true",
-        "the line has a header with a readable issue date": "issue_date IS NOT NULL",
-        f"issued from {period.start} to {period.end}": period.holds("issue_date"),
-        **({f"CFOP is {' or '.join(cfops)}": has_code.sql("cfop", cfops)} if cfops else {}),
-        "the line amount is a number": "line_amount IS NOT NULL",
+    is_sale = has_code.sql("cfop", cfops) if cfops else "true"
+    sales = named(
+        n_sales=f"count_if({is_sale})",
+        n_priced_sales=f"count_if({is_sale} AND line_amount IS NOT NULL)",
+        sales=sum_money("line_amount", where=is_sale),
+    )
+    dated, in_period = "issue_date IS NOT NULL", period.holds("issue_date")
+    # Per step: which invoices are left, and which of their counts and sums.
+    left = {
+        "all lines": ("true", "n_lines", "line_total"),
+        "the line has a header with a readable issue date": (dated, "n_lines", "line_total"),
+        f"issued from {period.start} to {period.end}": (in_period, "n_lines", "line_total"),
+        f"CFOP is {' or '.join(cfops) or 'any'}": (in_period, "n_sales", "sales"),
+        "the line amount is a number": (in_period, "n_priced_sales", "sales"),
     }
-    kept_so_far = accumulate(filters.values(), lambda before, this: f"{before} AND {this}")
     steps = [
         f"""struct(
-            {step} AS step, {literal(predicate)} AS predicate, count_if({kept}) AS n_lines,
-            {sum_money.sql("line_amount", kept)} AS total
+            {step} AS step, {literal(predicate)} AS predicate,
+            {fill_zero.sql(f"sum(if({kept}, {count}, 0))")} AS n_lines,
+            {sum_money.sql(amount, where=kept)} AS total
         )"""
-        for step, (predicate, kept) in enumerate(zip(filters, kept_so_far))
+        for step, (predicate, (kept, count, amount)) in enumerate(left.items())
     ]
-    lines = tables.require("issued_at", "cfop", "line_amount").lines()
-    return lines.selectExpr(f"inline(array({', '.join(steps)}))")
+    per_invoice = tables.require("issued_at", "cfop", "line_amount").subtotals(*sales)
+    return per_invoice.selectExpr(f"inline(array({', '.join(steps)}))")
 
 
 def compare_periods(
@@ -113,17 +120,20 @@ def tax_totals(
 
     A line without a tax is left out of that tax's figures, never taken as tax-free.
     """
-    figures = [
-        f"""struct(
-            {literal(tax.upper())} AS tax, count({tax}) AS n_lines,
-            {sum_money.sql("line_amount", f"{tax} IS NOT NULL")} AS base,
-            {sum_money.sql(tax)} AS amount
-        )"""
-        for tax in taxes
-    ]
+    sums, figures = {}, []
+    for tax in taxes:
+        sums[f"{tax}_lines"] = f"count({tax})"
+        sums[f"{tax}_base"] = f"sum(if({tax} IS NULL, NULL, line_amount))"
+        sums[f"{tax}_amount"] = f"sum({tax})"
+        figures.append(
+            f"""struct(
+                {literal(tax.upper())} AS tax, sum({tax}_lines) AS n_lines,
+                {sum_money.sql(f"{tax}_base")} AS base, {sum_money.sql(f"{tax}_amount")} AS amount
+            )"""
+        )
     return (
         tables.require(*by, *taxes)
-        .lines()
+        .subtotals(*named(**sums), apart_by=by)
         .groupBy(*by)
         .agg(*named(taxes=f"array({', '.join(figures)})"))
         .selectExpr(*by, "inline(taxes)")

@@ -13,6 +13,7 @@ from tallyhouse.functions.days import Period, truncate_days
 from tallyhouse.functions.money import as_total, round_money, sum_money
 from tallyhouse.functions.sql import SqlFunction, literal, named
 from tallyhouse.operators.columns import derive, union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.vouchers import (
     DEFAULT_POLICY,
     BenefitInputs,
@@ -20,6 +21,7 @@ from tallyhouse.operators.vouchers import (
     benefit_worksheet,
     payable_rows,
 )
+from tallyhouse.storage import materialize
 
 AMOUNTS = ("total_amount", "employer_amount", "employee_amount")
 
@@ -121,7 +123,8 @@ def late_adjustments(
     on_time = f"received_at < TIMESTAMP_NTZ '{closed_at.isoformat()}'"
     late = inputs.with_movements_where(f"NOT {on_time}")
     touched = union_all(sheet.select(*inputs.person) for sheet in late.movement_sheets).distinct()
-    affected = inputs.of_people(touched)
+    staff = materialize(lookup(inputs.employees, touched, inputs.person, "semi"))
+    affected = replace(inputs, employees=staff)
 
     def amounts(payroll: BenefitInputs, sign: int) -> DataFrame:
         return payable_rows(benefit_worksheet(payroll, policy)).selectExpr(

@@ -73,10 +73,6 @@ class BenefitInputs:
     def movement_sheets(self) -> list[DataFrame]:
         return [getattr(self, name) for name in MOVEMENT_SHEETS]
 
-    def of_people(self, people: DataFrame) -> BenefitInputs:
-        """The same payroll with only these people on its active list."""
-        return replace(self, employees=lookup(self.employees, people, self.person, "semi"))
-
     def with_movements_where(self, condition: str) -> BenefitInputs:
         """The same payroll, knowing only some of its hires, vacations and other movements."""
         kept = {name: getattr(self, name).where(condition) for name in MOVEMENT_SHEETS}

@@ -1,21 +1,22 @@
-"""Jobs that stream a data folder's history through a streaming job, and return its tables.
+"""Jobs that bring a streaming job up to date with a data folder, and return what it has stored.
 
-To follow a live feed instead, give the same job classes a stream of your own: see
-``tallyhouse.streaming``.
+With the same ``output``, a job goes on from its checkpoint. To follow a feed without end, start
+the classes in ``tallyhouse.streaming`` on a stream of your own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.vouchers import DEFAULT_POLICY, MOVEMENT_SHEETS, BenefitPolicy
 from tallyhouse.sinks.delivery import Sender, rehearsal_receiver
 from tallyhouse.sources.invoice_files import is_archive
 from tallyhouse.sources.invoices import read_invoices, read_items
-from tallyhouse.sources.landing import read_landing
-from tallyhouse.sources.payroll import read_raw_sheets, read_sheets
-from tallyhouse.sources.requests import read_requests
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.landing import open_landing_feed
+from tallyhouse.sources.payroll import read_sheets
+from tallyhouse.sources.requests import REQUEST_SCHEMA
+from tallyhouse.sources.tables import open_feeds
 from tallyhouse.storage import output_folder
 from tallyhouse.streaming.backfill import BATCHES, backfill
 from tallyhouse.streaming.invoices import ArchiveIngest, CfopTotals, InvoiceDelivery
@@ -29,12 +30,21 @@ from tallyhouse.streaming.requests import (
 from tallyhouse.streaming.vouchers import VoucherRefresh, movement_feed
 
 
+def _feed(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
+    return open_feeds(spark, data_dir, [table], batches)[0]
+
+
+def _requests(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
+    declared = StructType.fromDDL(REQUEST_SCHEMA)
+    return _feed(spark, data_dir, "webhook_requests", batches).to(declared)
+
+
 def stream_request_intake(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Parse the posted requests into a typed log, flagging those that hold no invoice."""
     job = RequestIntake(output_folder(spark, output, "stream_request_intake"))
-    return backfill(job, read_requests(spark, data_dir), batches)
+    return backfill(job, _requests(spark, data_dir, batches), batches)
 
 
 def stream_request_upsert(
@@ -46,7 +56,7 @@ def stream_request_upsert(
 ) -> DataFrame:
     """Store the posted requests unparsed, each replacing the one with the same ``match_on``."""
     job = RequestUpsert(output_folder(spark, output, "stream_request_upsert"), match_on)
-    return backfill(job, read_requests(spark, data_dir), batches)
+    return backfill(job, _requests(spark, data_dir, batches), batches)
 
 
 def stream_invoice_upsert(
@@ -54,7 +64,7 @@ def stream_invoice_upsert(
 ) -> DataFrame:
     """Keep a table of each invoice's latest posted document."""
     job = InvoiceUpsert(output_folder(spark, output, "stream_invoice_upsert"))
-    return backfill(job, read_requests(spark, data_dir), batches)
+    return backfill(job, _requests(spark, data_dir, batches), batches)
 
 
 def stream_issuer_totals(
@@ -62,7 +72,7 @@ def stream_issuer_totals(
 ) -> DataFrame:
     """Keep each company's monthly invoiced total, taking back what a correction replaces."""
     job = IssuerTotals(output_folder(spark, output, "stream_issuer_totals"))
-    return backfill(job, read_requests(spark, data_dir), batches)
+    return backfill(job, _requests(spark, data_dir, batches), batches)
 
 
 def stream_feed_health(
@@ -70,7 +80,7 @@ def stream_feed_health(
 ) -> DataFrame:
     """Watch the feed hour by hour for rejected bodies and invoices posted over and over."""
     job = FeedHealth(output_folder(spark, output, "stream_feed_health"))
-    return backfill(job, read_requests(spark, data_dir), batches)
+    return backfill(job, _requests(spark, data_dir, batches), batches)
 
 
 def stream_archive_ingest(
@@ -78,7 +88,7 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Load each archive once as it lands, letting one that is sent again update its invoices."""
     job = ArchiveIngest(output_folder(spark, output, "stream_archive_ingest"))
-    return backfill(job, read_landing(spark, data_dir).where(is_archive()), batches)
+    return backfill(job, open_landing_feed(spark, data_dir, batches).where(is_archive()), batches)
 
 
 def stream_invoice_delivery(
@@ -93,7 +103,7 @@ def stream_invoice_delivery(
     """Send invoices as their headers arrive, with one receipt each; a dry run without ``send``."""
     folder = output_folder(spark, output, "stream_invoice_delivery")
     job = InvoiceDelivery(folder, read_items(spark, data_dir), send, pause_seconds, connections)
-    return backfill(job, read_table(spark, data_dir, "invoice_headers"), batches)
+    return backfill(job, _feed(spark, data_dir, "invoice_headers", batches), batches)
 
 
 def stream_cfop_totals(
@@ -102,7 +112,7 @@ def stream_cfop_totals(
     """Keep the monthly totals per CFOP current as invoice lines arrive."""
     folder = output_folder(spark, output, "stream_cfop_totals")
     job = CfopTotals(folder, read_invoices(spark, data_dir))
-    return backfill(job, read_table(spark, data_dir, "invoice_items"), batches)
+    return backfill(job, _feed(spark, data_dir, "invoice_items", batches), batches)
 
 
 def stream_voucher_refresh(
@@ -116,4 +126,5 @@ def stream_voucher_refresh(
     at_rest = read_sheets(spark, data_dir, "employees", "union_calendar", "state_rates")
     folder = output_folder(spark, output, "stream_voucher_refresh")
     job = VoucherRefresh(folder, **at_rest, policy=policy)
-    return backfill(job, movement_feed(read_raw_sheets(spark, data_dir, *MOVEMENT_SHEETS)), batches)
+    sheets = dict(zip(MOVEMENT_SHEETS, open_feeds(spark, data_dir, MOVEMENT_SHEETS, batches)))
+    return backfill(job, movement_feed(sheets), batches)

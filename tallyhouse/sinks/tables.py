@@ -47,6 +47,7 @@ class VersionedFolder:
 
     def __init__(self, root: SharedPath):
         self.root = root
+        self._committed: dict[str, Version] = {}
 
     def _folder_names(self) -> list[str]:
         return [name for name in self.root.names() if name.startswith(f"{_VERSION}=")]
@@ -65,13 +66,19 @@ class VersionedFolder:
         """The committed versions, from the newest back to the newest complete one."""
         live = []
         for name in reversed(self._folder_names()):
-            commit = self.root / name / _COMMIT_FILE
-            if commit.exists():
-                live.append(Version(self.root / name, json.loads(commit.read_text())))
-                if live[-1].facts["complete"]:
+            if version := self._version(name):
+                live.append(version)
+                if version.facts["complete"]:
                     break
         return live
 
+    def _version(self, name: str) -> Version | None:
+        """The version if it is committed. It then never changes, so its file is read only once."""
+        commit = self.root / name / _COMMIT_FILE
+        if name not in self._committed and commit.exists():
+            self._committed[name] = Version(self.root / name, json.loads(commit.read_text()))
+        return self._committed.get(name)
+
     def exists(self) -> bool:
         return bool(self.live_versions())
 
@@ -113,9 +120,10 @@ class Table(VersionedFolder):
             with self.new_version(schema=schema.jsonValue(), batch_id=None) as folder:
                 folder.make_folder()
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._write(rows, complete=True, batch_id=self._last_batch_id())
+        if not self.has_batch(batch_id):
+            self._write(rows, complete=True, batch_id=batch_id)
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -145,7 +153,7 @@ class Table(VersionedFolder):
 
     def compact(self) -> None:
         """Fold all changes into one complete version."""
-        self.replace(self.read())
+        self._write(self.read(), complete=True, batch_id=self._last_batch_id())
 
     def _scan(self, live: list[Version]) -> DataFrame:
         schema = max((StructType.fromJson(version.facts["schema"]) for version in live), key=len)

@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import file_name_of, folder_of
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.tables import file_stream, open_feeds, read_table
 from tallyhouse.storage import SharedPath
 
-LANDING_TABLE = "landing_files.parquet"
-
+_LANDING_TABLE = "landing_files"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _ROWS_PER_BATCH = 10_000
 
@@ -49,11 +49,17 @@ class UnreadableFileError(Exception):
 Decoder = Callable[[str, bytes], Iterable[tuple]]
 
 
+def _has_landing_table(root: SharedPath) -> bool:
+    return (root / f"{_LANDING_TABLE}.parquet").exists()
+
+
 def _as_landing_files(files: DataFrame, root: SharedPath) -> DataFrame:
     after_root = len(root.qualified().rstrip("/")) + 2
     in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
+    # Taken from the file's metadata, a filter on the path skips a file before it is opened.
+    full_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
     return files.selectExpr(
-        f"substr(path, {after_root}) AS path",
+        f"substr({full_path}, {after_root}) AS path",
         f"{in_utc} AS modified_at",
         "length AS n_bytes",
         "content",
@@ -67,8 +73,8 @@ def read_landing(spark: SparkSession, location: str) -> DataFrame:
     with ``_`` or ``.``.
     """
     root = SharedPath(spark, str(location))
-    if (root / LANDING_TABLE).exists():
-        files = spark.read.parquet(str(root / LANDING_TABLE))
+    if _has_landing_table(root):
+        files = read_table(spark, location, _LANDING_TABLE)
         return files.withColumn("n_bytes", F.octet_length("content").cast("long"))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
     return _as_landing_files(files, root)
@@ -77,9 +83,15 @@ def read_landing(spark: SparkSession, location: str) -> DataFrame:
 def watch_landing(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The files of a folder tree as a stream, each one once."""
     root = SharedPath(spark, str(folder))
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.load(str(root), recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _as_landing_files(files, root)
+    reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch)
+    return _as_landing_files(reader.load(str(root), "binaryFile", recursiveFileLookup=True), root)
+
+
+def open_landing_feed(spark: SparkSession, location: str, batches: int) -> DataFrame:
+    """The files at ``location`` for a streaming job: its landing table, or else the folder tree."""
+    if _has_landing_table(SharedPath(spark, str(location))):
+        return open_feeds(spark, location, [_LANDING_TABLE], batches)[0]
+    return watch_landing(spark, location)
 
 
 def file_inventory(files: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyhouse.functions.documents import (
 from tallyhouse.functions.sql import named
 from tallyhouse.operators.columns import derive
 from tallyhouse.schemas import WIRE_HEADER_FIELDS
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import file_stream, read_table
 
 REQUEST_SCHEMA = (
     "event_id long, received_at timestamp_ntz, headers string, path_params string, "
@@ -43,8 +43,8 @@ def stream_requests(
     spark: SparkSession, folder: str, file_format: str = "json", files_per_batch: int = 1_000
 ) -> DataFrame:
     """Requests as a stream, from the folder into which a gateway logs them."""
-    reader = spark.readStream.format(file_format).schema(REQUEST_SCHEMA)
-    return reader.load(str(folder), recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    reader = file_stream(spark, REQUEST_SCHEMA, files_per_batch)
+    return reader.load(str(folder), file_format, recursiveFileLookup=True)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:

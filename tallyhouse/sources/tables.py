@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tallyhouse.execution import concurrently
 from tallyhouse.sources.csv_files import scan_csv
@@ -35,3 +39,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, listed and inspected side by side."""
     return concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])
+
+
+def file_stream(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int
+) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, ignores none for being too old."""
+    limits = {"maxFilesPerTrigger": max(files_per_batch, 1), "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**limits)
+
+
+def open_feeds(
+    spark: SparkSession, data_dir: str, names: Sequence[str], batches: int
+) -> list[DataFrame]:
+    """The tables as streams of about ``batches`` batches, if all are Parquet folders.
+
+    Otherwise they are returned at rest, because Spark cannot cut a single file into batches.
+    """
+    tables = read_tables(spark, data_dir, *names)
+    folders = [SharedPath(spark, str(data_dir)) / f"{name}.parquet" for name in names]
+    if not all(folder.is_folder() for folder in folders):
+        return tables
+
+    def follow(table: DataFrame, folder: SharedPath) -> DataFrame:
+        files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+        return file_stream(spark, table.schema, files_per_batch).parquet(str(folder))
+
+    return list(map(follow, tables, folders))

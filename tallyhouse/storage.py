@@ -39,6 +39,10 @@ class SharedPath:
         fs, path = self._open()
         return fs.exists(path)
 
+    def is_folder(self) -> bool:
+        fs, path = self._open()
+        return fs.exists(path) and fs.getFileStatus(path).isDirectory()
+
     def names(self) -> list[str]:
         """Names of the folder's direct entries; none if the folder does not exist."""
         fs, path = self._open()

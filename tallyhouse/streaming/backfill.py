@@ -1,4 +1,4 @@
-"""Building a streaming job's tables from history that is already at rest."""
+"""Running a streaming job over everything that has arrived so far."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sinks.tables import VersionedFolder
+from tallyhouse.sources.tables import file_stream
 from tallyhouse.storage import SharedPath
 from tallyhouse.streaming.job import StreamingJob
 
@@ -26,24 +27,33 @@ def _stage(history: DataFrame, feed: VersionedFolder, batches: int) -> SharedPat
     return feed.current_folder()
 
 
-def backfill(job: StreamingJob, history: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Stream all of ``history`` through ``job`` in several batches, and return the job's result.
+def _replay(job: StreamingJob, history: DataFrame, batches: int) -> None:
+    """Stream rows at rest through the job.
 
     The query is stopped after the first batch and started again from its checkpoint, so a job that
-    cannot resume fails at once rather than after a long run. Calling this again for the same job
-    folder finishes an interrupted backfill, and changes nothing after a complete one.
+    cannot resume fails at once rather than after a long run.
     """
     feed = _stage(history, VersionedFolder(job.folder / "feed"), batches)
     waiting, arrived = feed / "waiting", feed / "arrived"
     drops = [name for name in waiting.names() if name.startswith(_DROP)]
     sizes = [sum(name.endswith(".parquet") for name in (waiting / drop).names()) for drop in drops]
-    stream = history.sparkSession.readStream.schema(history.schema).options(
-        recursiveFileLookup=True, maxFilesPerTrigger=max(sizes, default=_FILES_PER_BATCH)
-    ).parquet(str(arrived))
-
-    writer = job.writer(stream)
+    reader = file_stream(history.sparkSession, history.schema, max(sizes, default=_FILES_PER_BATCH))
+    writer = job.writer(reader.parquet(str(arrived), recursiveFileLookup=True))
     for sitting in (drops[:1], drops[1:]):
         for drop in sitting:
             (waiting / drop).move_to(arrived / drop)
         writer.start().awaitTermination()
+
+
+def backfill(job: StreamingJob, feed: DataFrame, batches: int = BATCHES) -> DataFrame:
+    """Bring the job up to date with all of ``feed``, and return the job's result.
+
+    Calling this again for the same job folder finishes an interrupted run. A stream is read in
+    place, so a later call also takes in what has arrived since. Rows at rest are copied into
+    ``batches`` batches once, and later calls add nothing to them.
+    """
+    if feed.isStreaming:
+        job.start(feed).awaitTermination()
+    else:
+        _replay(job, feed, batches)
     return job.result()

@@ -5,17 +5,21 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallyhouse.execution import cached, concurrently
 from tallyhouse.operators.archives import summarize_winners
-from tallyhouse.operators.invoices import InvoiceTables, nest_invoices, with_json_body
-from tallyhouse.operators.totals import line_totals
+from tallyhouse.operators.columns import union_all
+from tallyhouse.operators.invoices import nest_invoices, with_json_body
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.totals import line_totals, summed_subtotals
+from tallyhouse.schemas import TOTAL
 from tallyhouse.sinks.delivery import Sender, deliver_documents
 from tallyhouse.sinks.tables import Table, UpsertTable
 from tallyhouse.sources.invoice_files import InvoiceFiles, scan_zipped_csv
 from tallyhouse.sources.invoices import typed_headers, typed_items
 from tallyhouse.storage import SharedPath, materialize
-from tallyhouse.streaming.job import AggregateJob, StreamingJob
+from tallyhouse.streaming.job import StreamingJob
 
 
 class ArchiveIngest(StreamingJob):
@@ -93,15 +97,29 @@ class InvoiceDelivery(StreamingJob):
         return self.receipts.read().drop("response")
 
 
-class CfopTotals(AggregateJob):
-    """The value of arriving items per CFOP and month, by the invoices known when the job starts."""
+class CfopTotals(StreamingJob):
+    """The value of arriving items per CFOP and month, by the invoices known when the job starts.
 
-    def __init__(self, folder: SharedPath, invoices: DataFrame):
-        super().__init__(folder, "totals", ["issue_month", "cfop"])
-        self.invoices = invoices
+    A stream-static join could neither shrink a batch first nor split a hot invoice, so each batch
+    is totalled on its own and added to the small stored table.
+    """
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def __init__(self, folder: SharedPath, invoices: DataFrame):
+        super().__init__(folder)
         # Stored once, or every batch would pick each invoice's current header anew.
-        months = materialize(self.invoices.select("access_key", "issue_month").dropna())
-        lines = InvoiceTables(months, typed_items(stream)).lines()
-        return lines.groupBy("issue_month", "cfop").agg(*line_totals())
+        self.months = materialize(invoices.select("access_key", "issue_month").dropna())
+        self.totals = Table(folder / "totals")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        layout = f"issue_month string, cfop string, total {TOTAL}, n_lines long"
+        self.totals.create(StructType.fromDDL(layout))
+        return typed_items(stream.select("access_key", "cfop", "line_amount"))
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        per_invoice = batch.groupBy("access_key", "cfop").agg(*line_totals())
+        both = union_all([lookup(per_invoice, self.months, ["access_key"]), self.totals.read()])
+        summed = both.groupBy("issue_month", "cfop").agg(*summed_subtotals("total"))
+        self.totals.replace(summed, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.totals.read()

@@ -24,7 +24,7 @@ from tallyhouse.sources.requests import (
     without_accepted_bodies,
 )
 from tallyhouse.storage import SharedPath
-from tallyhouse.streaming.job import AggregateJob, StreamingJob, append_stateful_batch
+from tallyhouse.streaming.job import StreamingJob, append_stateful_batch
 
 
 class RequestIntake(StreamingJob):
@@ -179,13 +179,16 @@ class IssuerTotals(StreamingJob):
         return self.totals.read()
 
 
-class FeedHealth(AggregateJob):
+class FeedHealth(StreamingJob):
     """Per clock hour: the requests, those rejected, the distinct invoices and the repeats."""
 
+    output_mode = "update"
+
     def __init__(self, folder: SharedPath):
-        super().__init__(folder, "hours", ["hour_start"])
+        super().__init__(folder)
+        self.hours = UpsertTable(folder / "hours", ["hour_start"], ["batch_id"])
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         # A stream cannot count distinct values. So each request leaves one mark for its event and
         # one for its invoice, repeated marks are dropped, and the rest are simply counted.
         mark = named(
@@ -207,4 +210,12 @@ class FeedHealth(AggregateJob):
             .groupBy("hour_start")
             .agg(*counts)
         )
+        self.hours.create(derive(hours, batch_id="0L").schema)
+        return hours
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        append_stateful_batch(self.hours, derive(batch, batch_id=f"{batch_id}L"), batch_id)
+
+    def result(self) -> DataFrame:
+        hours = self.hours.read().drop("batch_id")
         return derive(hours, n_repeats="n_requests - n_rejected - n_invoices")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import cached
-from tallyhouse.operators.columns import union_all
+from tallyhouse.operators.columns import strip_column_names, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.voucher_costs import amounts_per_employee
 from tallyhouse.operators.vouchers import (
@@ -26,7 +26,9 @@ from tallyhouse.streaming.job import StreamingJob
 
 def movement_feed(sheets: Mapping[str, DataFrame]) -> DataFrame:
     """Stack raw movement sheets or streams, with the name of each row's ``sheet``."""
-    return union_all(rows.withColumn("sheet", F.lit(name)) for name, rows in sheets.items())
+    return union_all(
+        strip_column_names(rows).withColumn("sheet", F.lit(name)) for name, rows in sheets.items()
+    )
 
 
 class VoucherRefresh(StreamingJob):
@@ -44,37 +46,35 @@ class VoucherRefresh(StreamingJob):
         policy: BenefitPolicy = DEFAULT_POLICY,
     ):
         super().__init__(folder)
-        self.at_rest = {
-            "employees": employees,
-            "union_calendar": union_calendar,
-            "state_rates": state_rates,
-        }
+        self.employees = employees
+        self.lookups = {"union_calendar": union_calendar, "state_rates": state_rates}
         self.policy = policy
         self.movements = Table(folder / "movements")
         self.amounts = Table(folder / "amounts")
 
-    def _payroll(self, movements: DataFrame) -> BenefitInputs:
+    def _calculate(self, employees: DataFrame, movements: DataFrame) -> DataFrame:
         sheets = {name: movements.where(f"sheet = '{name}'") for name in MOVEMENT_SHEETS}
-        return BenefitInputs(**self.at_rest, **sheets)
-
-    def _amounts(self, payroll: BenefitInputs) -> DataFrame:
+        payroll = BenefitInputs(employees, **sheets, **self.lookups)
         return amounts_per_employee(benefit_worksheet(payroll, self.policy))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         movements = typed_movements(stream).where("employee_id IS NOT NULL")
         self.movements.create(movements.schema)
         if not self.amounts.exists():
-            untouched = self._payroll(self.movements.read().where("false"))
-            self.amounts.replace(self._amounts(untouched))
+            none_yet = self.movements.read().where("false")
+            self.amounts.replace(self._calculate(self.employees, none_yet))
         return movements
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.movements.append(batch, batch_id)
             touched = batch.select("employee_id").distinct()
-            with cached(lookup(self.movements.read(), touched, ["employee_id"], "semi")) as history:
-                payroll = self._payroll(history).of_people(touched)
-                self.amounts.replace_keys(self._amounts(payroll), touched, batch_id)
+            staff, history = (
+                lookup(rows, touched, ["employee_id"], "semi")
+                for rows in (self.employees, self.movements.read())
+            )
+            with cached(staff), cached(history):
+                self.amounts.replace_keys(self._calculate(staff, history), touched, batch_id)
 
     def result(self) -> DataFrame:
         return self.amounts.read()

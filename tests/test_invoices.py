@@ -23,7 +23,7 @@ HEADERS = [
 ]
 ITEMS = [
     (1, "a", "x", "1", "10", "5102", "1", "Livros"),
-    (2, "b", "y", "1", "20", "6.906", "2", "Livros"),
+    (2, "b", "y", "1", "20", "6.906", "2", "Livros", "5"),
     (3, "c", "z", "1", "30", "6906", "2"),
     (4, None, "z", "1", "40"),
 ]
@@ -125,6 +125,8 @@ def test_filters_are_parameters(spark, tmp_path):
     assert_rows(totals.sales_total(spark, data, one_day), [(10, 1, "R$ 10,00")])
     overlapping = totals.compare_periods(spark, data, one_day, totals.JANUARY_TO_APRIL_2025, by=[])
     assert_rows(overlapping, [(10, 30, 20, 200.0)])
+    by_code = totals.tax_totals(spark, data, by=["issuer_tax_id", "cfop"])
+    assert_rows(by_code, [("F1", "6906", "ICMS", 1, 20, 5, 0.25)])
 
 
 @pytest.mark.parametrize(

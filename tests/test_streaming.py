@@ -1,10 +1,14 @@
 """Streams that crash at the worst moments must end with the same tables as a clean run."""
 
 import json
+import os
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.operators.vouchers import MOVEMENT_SHEETS
 from tallyhouse.plans import streams, streams_sql
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.landing import watch_landing
@@ -89,3 +93,22 @@ def test_match_column_is_a_parameter_and_a_finished_backfill_stays_put(spark, sa
     assert [version.facts["batch_id"] for version in versions] == [3, 2, 1, 0, None]
     with pytest.raises(ValueError, match="colour"):
         RequestUpsert(out, match_on="colour")
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [("stream_issuer_totals", ["webhook_requests"]), ("stream_voucher_refresh", MOVEMENT_SHEETS)],
+)
+def test_folders_of_files_are_followed_in_place(spark, sample_dir, tmp_path, out, job, tables):
+    streamed = [f"{name}.parquet" for name in tables]
+    data = shutil.copytree(sample_dir, tmp_path / "in", ignore=lambda *_: streamed)
+    # The second half arrives later, but with a file time years before that of the first.
+    for half, modified in enumerate([2e9, 1e9]):
+        for name in streamed:
+            rows = pq.read_table(f"{sample_dir}/{name}")
+            (data / name).mkdir(exist_ok=True)
+            pq.write_table(rows[half::2], data / name / f"{half}.parquet")
+            os.utime(data / name / f"{half}.parquet", (modified, modified))
+        result = getattr(streams, job)(spark, str(data), str(out))
+    assert_matches_sql(result, sample_dir, getattr(streams_sql, job.upper()))
+    assert not (out / "feed").exists()
