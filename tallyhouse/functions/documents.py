@@ -16,7 +16,11 @@ from tallyhouse.schemas import (
 )
 
 _NUMBER_READERS = {"invoice_amount": to_amount, "quantity": to_rate, "line_amount": to_amount}
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_JSON_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'trouble'
+)"""
 
 
 def _wire_type(fields: Mapping[str, str]) -> str:
@@ -25,10 +29,9 @@ def _wire_type(fields: Mapping[str, str]) -> str:
     return f"struct<{','.join(f'{wire}:{types[name]}' for name, wire in fields.items())}>"
 
 
-_ITEMS_TYPE = f"array<{_wire_type(WIRE_ITEM_FIELDS)}>"
-_SEALED_BODY = (
-    f"document struct<{WIRE_KEY}:variant,{WIRE_HEADER}:{_wire_type(WIRE_HEADER_FIELDS)},"
-    f"{WIRE_ITEMS}:{_ITEMS_TYPE}>, seal bigint"
+_SEALED_FIELDS = (
+    f"document:struct<{WIRE_KEY}:variant,{WIRE_HEADER}:{_wire_type(WIRE_HEADER_FIELDS)},"
+    f"{WIRE_ITEMS}:array<{_wire_type(WIRE_ITEM_FIELDS)}>>,seal:bigint"
 )
 
 
@@ -66,11 +69,15 @@ def invoice_json(document: str) -> str:
 def parse_body(body: str) -> str:
     """Parse a request body, for ``complete_document`` to judge.
 
-    ``from_json`` keeps what it read before an error and ignores text after the first value. So a
-    seal is appended to the body, which the parser reaches only if the body is one whole value.
+    Spark's parsers ignore text after the first value, so a seal is appended that they reach only
+    if the body is one whole value. ``from_json`` is the faster one, but it reads on after an error
+    and then cannot be trusted. A body that troubles it is left to the strict ``parse_json``.
     """
     sealed = f"""concat('{{"document":', {body}, ',"seal":', string(xxhash64({body})), '}}')"""
-    return f"from_json({sealed}, '{_SEALED_BODY}', {_STRICT_JSON})"
+    quick = f"from_json({sealed}, 'struct<{_SEALED_FIELDS},trouble:string>', {_JSON_OPTIONS})"
+    strict = f"try_variant_get(try_parse_json({sealed}), '$', 'struct<{_SEALED_FIELDS}>')"
+    trusted = "struct(parsed.document AS document, parsed.seal AS seal)"
+    return f"transform(array({quick}), parsed -> nvl2(parsed.trouble, {strict}, {trusted}))[0]"
 
 
 @SqlFunction
@@ -92,21 +99,20 @@ def document_header(document: str) -> str:
     return _from_wire(f"{document}.{WIRE_HEADER}", WIRE_HEADER_FIELDS)
 
 
-@SqlFunction
-def raw_document_items(document: str, body: str) -> str:
-    """The items in order, still untyped; empty without an item array.
+def _raw_items(document: str) -> str:
+    return f"coalesce({document}.{WIRE_ITEMS}, array())"
 
-    ``from_json`` gives up on an array that holds anything but objects. Such a body is parsed a
-    second time, so that a stray value becomes an empty item and its neighbours are kept.
-    """
-    lenient = f"try_variant_get(try_parse_json({body}), '$.{WIRE_ITEMS}', '{_ITEMS_TYPE}')"
-    return f"coalesce({document}.{WIRE_ITEMS}, {lenient}, array())"
+
+@SqlFunction
+def document_item_count(document: str) -> str:
+    """The number of items, without reading their values."""
+    return f"bigint(size({_raw_items(document)}))"
 
 
 @SqlFunction
-def typed_document_items(raw_items: str) -> str:
-    """``raw_document_items`` with the item table's names and types."""
-    return f"transform({raw_items}, item -> {_from_wire('item', WIRE_ITEM_FIELDS)})"
+def document_items(document: str) -> str:
+    """The typed items in order; empty without an item array."""
+    return f"transform({_raw_items(document)}, item -> {_from_wire('item', WIRE_ITEM_FIELDS)})"
 
 
 @SqlFunction

@@ -9,10 +9,10 @@ from tallyhouse.functions.days import month_of
 from tallyhouse.functions.documents import (
     complete_document,
     document_header,
+    document_item_count,
+    document_items,
     document_key,
     parse_body,
-    raw_document_items,
-    typed_document_items,
 )
 from tallyhouse.functions.sql import named
 from tallyhouse.operators.columns import derive
@@ -67,14 +67,13 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         keyed,
         status="if(access_key IS NOT NULL, 'ok', if(_document IS NULL, 'malformed', 'no_key'))",
         _header=if_accepted(document_header.sql("_document")),
-        _items=if_accepted(raw_document_items.sql("_document", "body")),
     )
     issue_date = to_date_lenient.sql("_header.issued_at")
     details = named(
         issue_date=issue_date,
         issue_month=month_of(issue_date),
-        n_items="bigint(array_size(_items))",
-        items=typed_document_items("_items"),
+        n_items=if_accepted(document_item_count.sql("_document")),
+        items=if_accepted(document_items.sql("_document")),
     )
     return opened.select(*requests.columns, "status", "access_key", "_header.*", *details)
 

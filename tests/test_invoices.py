@@ -59,6 +59,12 @@ def test_bodies_are_judged_strictly_and_read_exactly(spark):
     assert_rows(parsed.select("body", "status", "access_key", "items.line_amount"), expected)
 
 
+def test_a_body_cut_off_anywhere_is_malformed(spark):
+    whole = document("k", amount=-1.5, issuer=None, items=[True, 2.5e30])
+    bodies = spark.createDataFrame([(whole[:end],) for end in range(len(whole))], "body string")
+    assert_rows(parse_requests(bodies).select("status").distinct(), [("malformed",)])
+
+
 def test_one_month_is_rewritten_alone(spark, tmp_path, out):
     data = write_tables(tmp_path / "a", invoice_headers=HEADERS, invoice_items=ITEMS)
     invoices.invoice_month_store(spark, data, str(out))
