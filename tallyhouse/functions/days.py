@@ -16,6 +16,10 @@ class Period(NamedTuple):
     start: date
     end: date
 
+    def spanning(self, other: Period) -> Period:
+        """The shortest period that covers both."""
+        return Period(min(self.start, other.start), max(self.end, other.end))
+
     def holds(self, day: str) -> str:
         """The SQL condition that a date lies in the period."""
         return f"({day} >= {literal(self.start)} AND {day} <= {literal(self.end)})"

@@ -32,6 +32,13 @@ def as_merge_target(invoices: DataFrame) -> DataFrame:
     return invoices.selectExpr("access_key", *WIRE_HEADER_FIELDS, "bigint(NULL) AS event_id")
 
 
+def refresh_target(merged: DataFrame, loaded: DataFrame) -> DataFrame:
+    """An earlier merge with the headers loaded since. A row that a post wrote is left as it is."""
+    earlier = merged.selectExpr(*loaded.columns, "if(event_id IS NULL, 0, 2) AS precedence")
+    both = earlier.unionByName(derive(loaded, precedence="1"))
+    return latest_per_key(both, ["access_key"], ["precedence"]).drop("precedence")
+
+
 def merge_headers(target: DataFrame, documents: DataFrame) -> DataFrame:
     """Let each key's latest document replace or add its header."""
     updates = documents.select("access_key", *WIRE_HEADER_FIELDS, *ARRIVAL_ORDER)

@@ -23,7 +23,7 @@ _SEED = 7
 
 def category_shares(tables: InvoiceTables) -> DataFrame:
     """Per issuer and category: the ``total`` of the issuer's positive lines, and this ``share``."""
-    amounts = (
+    amounts = materialize(
         tables.require("category")
         .lines("inner")
         .where("issuer_tax_id IS NOT NULL AND category IS NOT NULL AND line_amount > 0")
@@ -94,6 +94,6 @@ def _distances(shares: DataFrame, segments: DataFrame) -> DataFrame:
 
 def segment_issuers(tables: InvoiceTables, n_segments: int = 8) -> DataFrame:
     """Each issuer's ``segment`` and the Euclidean ``distance`` to that segment's mean profile."""
-    shares = materialize(category_shares(tables))
+    shares = category_shares(tables)
     segments = _assign_segments(materialize(_profiles(shares)), n_segments)
     return _distances(shares, segments.select("issuer_tax_id", "segment"))

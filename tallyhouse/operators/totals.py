@@ -103,8 +103,7 @@ def compare_periods(
 ) -> DataFrame:
     """Per group, the value in each period and the change from ``a`` to ``b``, also in percent."""
     in_a, in_b = a.holds("issue_date"), b.holds("issue_date")
-    span = Period(min(a.start, b.start), max(a.end, b.end))
-    lines = tables.require(*by).narrow(span).lines("inner").where(f"{in_a} OR {in_b}")
+    lines = tables.require(*by).narrow(a.spanning(b)).lines("inner").where(f"{in_a} OR {in_b}")
     sums = named(total_a=sum_money("line_amount", in_a), total_b=sum_money("line_amount", in_b))
     return derive(
         lines.groupBy(*by).agg(*sums),

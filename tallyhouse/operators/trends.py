@@ -1,4 +1,4 @@
-"""How sales and invoiced totals move over time.
+"""How sales, taxes and invoiced totals move over time.
 
 Rows are summed per day or month before any window, so a window's group is bounded by the calendar
 and not by how busy a company is.
@@ -8,13 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.days import month_number, month_of
+from tallyhouse.functions.cells import normalize_label
+from tallyhouse.functions.days import Period, month_number, month_of
 from tallyhouse.functions.money import as_total, fill_zero, ratio, sum_money
 from tallyhouse.functions.sql import named
 from tallyhouse.operators.columns import derive
+from tallyhouse.operators.invoices import InvoiceTables
 from tallyhouse.operators.totals import summed_subtotals
 from tallyhouse.operators.upserts import latest_per_key
 
+# The first digit of a CFOP tells whether goods leave the issuer or enter it.
+_OUTGOING_CFOP_DIGITS, _INCOMING_CFOP_DIGITS = ("5", "6", "7"), ("1", "2", "3")
+
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
     """Each issuer's ``total`` per ``issue_month``, which ``month_no`` numbers consecutively."""
@@ -84,3 +89,67 @@ def restatements(header_records: DataFrame) -> DataFrame:
         invoice_total=as_total(f"sum(total_change) OVER {so_far}"),
     )
     return changes.select("file_month", "issue_month", *figures, "n_change", "total_change")
+
+
+def icms_balances(tables: InvoiceTables) -> DataFrame:
+    """Per firm and month: ICMS charged and deductible, what is ``payable`` and the credit left.
+
+    An outgoing line is a debit for its issuer and a credit for its recipient; an incoming line is
+    a credit for its issuer. Unused credit is carried forward but never paid out, so all that a
+    firm has paid so far is the highest level that its running balance has reached.
+    """
+    icms = named(
+        outgoing=sum_money("icms", where=f"left(cfop, 1) IN {_OUTGOING_CFOP_DIGITS}"),
+        incoming=sum_money("icms", where=f"left(cfop, 1) IN {_INCOMING_CFOP_DIGITS}"),
+    )
+    bookings = "stack(2, issuer_tax_id, outgoing, incoming, recipient_tax_id, NULL, outgoing)"
+    months = (
+        tables.require("issued_at", "cfop", "icms")
+        .subtotals(*icms, how="inner")
+        .selectExpr("issue_month", f"{bookings} AS (tax_id, debit, credit)")
+        .dropna(subset=["tax_id", "issue_month"])
+        .groupBy("tax_id", "issue_month")
+        .agg(*named(debit=sum_money("debit"), credit=sum_money("credit")))
+    )
+    so_far = "(PARTITION BY tax_id ORDER BY issue_month)"
+    running = derive(months, balance=f"sum(debit - credit) OVER {so_far}")
+    settled = derive(running, paid=f"greatest(max(balance) OVER {so_far}, 0)")
+    figures = named(
+        payable=as_total(f"paid - lag(paid, 1, 0) OVER {so_far}"),
+        carried_credit=as_total("paid - balance"),
+    )
+    return settled.select(*months.columns, *figures)
+
+
+def price_volume_bridge(tables: InvoiceTables, a: Period, b: Period) -> DataFrame:
+    """Per category, why the value changed from period ``a`` to ``b``.
+
+    For a product sold in both, the ``volume_effect`` is the change in quantity at the old average
+    price, and the rest is the ``price_effect``. The four effects add up to the change exactly.
+    Only lines with an amount and a positive quantity count.
+    """
+    in_a, in_b = a.holds("issue_date"), b.holds("issue_date")
+    sums = {
+        f"{name}_{period}": f"sum(if({in_period}, {column}, NULL))"
+        for name, column in (("value", "line_amount"), ("units", "quantity"))
+        for period, in_period in (("a", in_a), ("b", in_b))
+    }
+    products = (
+        tables.require("category", "description", "quantity")
+        .narrow(a.spanning(b))
+        .lines("inner")
+        .where(f"({in_a} OR {in_b}) AND quantity > 0 AND line_amount IS NOT NULL")
+        .groupBy("category", normalize_label("description"))
+        .agg(*named(**sums))
+    )
+    volume_cents = f"rint(double(100 * value_a) * {ratio.sql('units_b - units_a', 'units_a')})"
+    figures = named(
+        total_a=sum_money("value_a"),
+        volume_effect=sum_money("volume"),
+        price_effect=sum_money("value_b - value_a - volume"),
+        new_products=sum_money("value_b", where="value_a IS NULL"),
+        dropped_products=sum_money("-value_a", where="value_b IS NULL"),
+        total_b=sum_money("value_b"),
+    )
+    split = derive(products, volume=f"CAST({volume_cents} AS DECIMAL(28,0)) * 0.01")
+    return split.groupBy("category").agg(*figures)

@@ -6,9 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.days import Period
 from tallyhouse.functions.money import as_total, fill_zero, sum_money
 from tallyhouse.functions.sql import literal, named
-from tallyhouse.functions.text import comma_list
+from tallyhouse.functions.text import comma_list, labels_that_apply
 from tallyhouse.functions.unions import state_from_union, union_key
 from tallyhouse.operators.columns import derive, union_all
 from tallyhouse.operators.joins import count_copies, expand_copies, lookup
@@ -85,6 +86,29 @@ def unmatched_records(employees: DataFrame, movements: Mapping[str, DataFrame])
     return per_person.join(active, "employee_id", "anti").select(*per_person.columns)
 
 
+def conflicting_records(sheets: Mapping[str, DataFrame], period: Period) -> DataFrame:
+    """People about whom the sheets cannot all be right, with the codes of their ``conflicts``."""
+
+    def several(column: str) -> str:
+        return f"min({column}) != max({column})"
+
+    period_days = (period.end - period.start).days
+    conflicts = {
+        "several_companies": several("company"),
+        "several_hire_dates": several("admission_date"),
+        "several_termination_dates": several("termination_date"),
+        "left_before_hired": "min(termination_date) < min(admission_date)",
+        "impossible_vacation": f"min(vacation_days) < 0 OR sum(vacation_days) > {period_days}",
+    }
+    return (
+        union_all(sheets.values())
+        .where("employee_id IS NOT NULL")
+        .groupBy("employee_id")
+        .agg(*named(conflicts=labels_that_apply(conflicts)))
+        .where("conflicts != ''")
+    )
+
+
 def resolve_unions(
     employees: DataFrame,
     union_calendar: DataFrame,

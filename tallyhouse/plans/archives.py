@@ -19,7 +19,7 @@ from tallyhouse.operators.archives import (
 from tallyhouse.operators.invoices import keyless, orphan_items, with_json_body
 from tallyhouse.operators.totals import invoice_totals
 from tallyhouse.schemas import HEADER_VALUES, ITEM_VALUES
-from tallyhouse.sinks.delivery import Sender, deliver_documents, rehearsal_receiver
+from tallyhouse.sinks.delivery import Sender, deliver_documents, receipts_folder, rehearsal_receiver
 from tallyhouse.sinks.invoice_store import InvoiceStore
 from tallyhouse.sinks.tables import Table, UpsertTable
 from tallyhouse.sources.invoice_files import InvoiceFiles, scan_loose_csv, scan_zipped_csv
@@ -89,7 +89,7 @@ def invoice_archive_delivery(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    send: Sender = rehearsal_receiver,
+    send: Sender | None = None,
     pause_seconds: float = 0.0,
     connections: int | None = None,
 ) -> DataFrame:
@@ -101,8 +101,8 @@ def invoice_archive_delivery(
     files = _unpack(spark, data_dir)
     nested = nest_archive_invoices(files.headers, files.items)
     documents = with_json_body(nested, "path", "row_no", "access_key")
-    receipts = deliver_documents(documents, send, pause_seconds, connections)
-    folder = output_folder(spark, output, "invoice_archive_delivery")
+    receipts = deliver_documents(documents, send or rehearsal_receiver, pause_seconds, connections)
+    folder = receipts_folder(output_folder(spark, output, "invoice_archive_delivery"), send)
     stored, _ = concurrently(
         spark,
         lambda: Table(folder / "receipts").replace(receipts),

@@ -59,8 +59,8 @@ QUALIFY count(*) OVER (PARTITION BY ncm) >= 5 AND direction NOT NULL"""
 ICMS_RATE_DEVIATIONS = f"""WITH {ITEMS},
 rated AS (
     SELECT item_seq, ncm, cfop, line_amount, icms,
-           (((icms * 100)::HUGEINT * 1000 // (line_amount * 100)::HUGEINT + 5) // 10)::BIGINT
-               AS rate_pct,
+           (((icms::DECIMAL(28,2) * 100000)::HUGEINT
+             // (line_amount::DECIMAL(28,2) * 100)::HUGEINT + 5) // 10)::BIGINT AS rate_pct,
            count(*) OVER (PARTITION BY ncm, cfop, rate_pct) AS n_alike
     FROM items WHERE ncm NOT NULL AND cfop NOT NULL AND icms >= 0 AND line_amount >= 10
 )

@@ -13,6 +13,7 @@ from tallyhouse.operators.totals import month_control_totals
 from tallyhouse.sinks.delivery import (
     ResumableDelivery,
     Sender,
+    receipts_folder,
     recovered_rehearsal_receiver,
     rehearsal_receiver,
     write_json_lines,
@@ -112,7 +113,7 @@ def invoice_delivery_retry(
     """
     tables = scan_invoice_tables(spark, data_dir)
     documents = with_json_body(nest_invoices(tables.invoices, tables.items), "access_key")
-    folder = output_folder(spark, output, "invoice_delivery_retry")
+    folder = receipts_folder(output_folder(spark, output, "invoice_delivery_retry"), send)
     delivery = ResumableDelivery(folder, pause_seconds, connections)
     delivery.fill_outbox(documents, portions)
     if send is None:
@@ -128,16 +129,17 @@ def invoice_header_merge(
 ) -> DataFrame:
     """Merge the posted documents into the ``merged_headers`` table, replacing or adding rows.
 
-    The table starts from the loaded invoices, and stays readable in its old state until the merge
-    is complete. Requests without a document go to ``rejected_requests``.
+    The table takes in the loaded invoices first, and stays readable in its old state until the
+    merge is complete. Requests without a document go to ``rejected_requests``.
     """
     folder = output_folder(spark, output, "invoice_header_merge")
     table = Table(folder / "merged_headers")
 
     def load_target() -> DataFrame:
+        loaded = feed.as_merge_target(read_invoices(spark, data_dir))
         if table.exists():
-            return table.read().drop("action")
-        return table.replace(feed.as_merge_target(read_invoices(spark, data_dir)))
+            return feed.refresh_target(table.read(), loaded)
+        return table.replace(loaded)
 
     requests = without_accepted_bodies(parse_requests(read_requests(spark, data_dir)))
     target, parsed = concurrently(spark, load_target, lambda: materialize(requests.drop("items")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.vouchers import DEFAULT_POLICY, MOVEMENT_SHEETS, BenefitPolicy
-from tallyhouse.sinks.delivery import Sender, rehearsal_receiver
+from tallyhouse.sinks.delivery import Sender, receipts_folder, rehearsal_receiver
 from tallyhouse.sources.invoice_files import is_archive
 from tallyhouse.sources.invoices import read_invoices, read_items
 from tallyhouse.sources.landing import open_landing_feed
@@ -96,13 +96,14 @@ def stream_invoice_delivery(
     data_dir: str,
     output: str | None = None,
     batches: int = BATCHES,
-    send: Sender = rehearsal_receiver,
+    send: Sender | None = None,
     pause_seconds: float = 0.0,
     connections: int | None = None,
 ) -> DataFrame:
     """Send invoices as their headers arrive, with one receipt each; a dry run without ``send``."""
-    folder = output_folder(spark, output, "stream_invoice_delivery")
-    job = InvoiceDelivery(folder, read_items(spark, data_dir), send, pause_seconds, connections)
+    folder = receipts_folder(output_folder(spark, output, "stream_invoice_delivery"), send)
+    items = read_items(spark, data_dir)
+    job = InvoiceDelivery(folder, items, send or rehearsal_receiver, pause_seconds, connections)
     return backfill(job, _feed(spark, data_dir, "invoice_headers", batches), batches)
 
 

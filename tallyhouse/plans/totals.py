@@ -103,6 +103,13 @@ def compare_periods(
     return totals.compare_periods(scan_invoice_tables(spark, data_dir), period_a, period_b, by)
 
 
+def price_volume_bridge(
+    spark: SparkSession, data_dir: str, period_a: Period = MARCH_2025, period_b: Period = APRIL_2025
+) -> DataFrame:
+    """Explain each category's change between two periods by prices, volumes and products."""
+    return trends.price_volume_bridge(scan_invoice_tables(spark, data_dir), period_a, period_b)
+
+
 def tax_totals(
     spark: SparkSession, data_dir: str, by: Sequence[str] = ("issuer_tax_id", "issue_month")
 ) -> DataFrame:
@@ -110,6 +117,11 @@ def tax_totals(
     return totals.tax_totals(scan_invoice_tables(spark, data_dir), by)
 
 
+def icms_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net each firm's monthly ICMS on sales against that on purchases, carrying credit forward."""
+    return trends.icms_balances(scan_invoice_tables(spark, data_dir))
+
+
 def fiscal_summary_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish totals for all combinations of month, CFOP and category, to spare later scans."""
     summary = totals.summary_cube(scan_invoice_tables(spark, data_dir))

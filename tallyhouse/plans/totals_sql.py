@@ -168,3 +168,47 @@ SELECT issuer_tax_id, total, place, {ratio("running", "overall")} AS cumulative_
        CASE WHEN (running - total) * 100 < overall * 80 THEN 'A'
             WHEN (running - total) * 100 < overall * 95 THEN 'B' ELSE 'C' END AS abc_class
 FROM ranked"""
+
+ICMS_BALANCE = f"""WITH RECURSIVE {LINES},
+sides AS (
+    SELECT issuer_tax_id AS tax_id, issue_month, icms, cfop SIMILAR TO '[567].*' AS is_debit,
+           cfop SIMILAR TO '[123].*' AS is_credit
+    FROM lines
+    UNION ALL
+    SELECT recipient_tax_id, issue_month, icms, false, cfop SIMILAR TO '[567].*' FROM lines
+),
+months AS (
+    SELECT tax_id, issue_month, {total("icms", "is_debit")} AS debit,
+           {total("icms", "is_credit")} AS credit,
+           row_number() OVER (PARTITION BY tax_id ORDER BY issue_month) AS n
+    FROM sides WHERE tax_id NOT NULL AND issue_month NOT NULL GROUP BY tax_id, issue_month
+),
+ledger AS (
+    SELECT *, (debit - credit)::DECIMAL(28,2) AS due FROM months WHERE n = 1
+    UNION ALL
+    SELECT m.*, m.debit - m.credit + least(l.due, 0)
+    FROM ledger l JOIN months m ON m.tax_id = l.tax_id AND m.n = l.n + 1
+)
+SELECT tax_id, issue_month, debit, credit, greatest(due, 0) AS payable,
+       greatest(-due, 0) AS carried_credit
+FROM ledger"""
+
+PRICE_VOLUME_BRIDGE = f"""WITH {LINES},
+products AS (
+    SELECT category, {label("description")} AS product, issue_month, sum(line_amount) AS value,
+           sum(quantity) AS units
+    FROM lines WHERE quantity > 0 AND line_amount NOT NULL GROUP BY ALL
+),
+compared AS (
+    SELECT coalesce(a.category, b.category) AS category, a.value AS before, b.value AS after,
+           round_even((100 * a.value)::DOUBLE * ({ratio("b.units - a.units", "a.units")}), 0)
+               ::DECIMAL(28,0) * 0.01 AS volume
+    FROM (FROM products WHERE issue_month = '2025-03') a
+    FULL JOIN (FROM products WHERE issue_month = '2025-04') b
+      ON a.category IS NOT DISTINCT FROM b.category AND a.product IS NOT DISTINCT FROM b.product
+)
+SELECT category, {total("before")} AS total_a, {total("volume")} AS volume_effect,
+       {total("after - before - volume")} AS price_effect,
+       {total("after", "before IS NULL")} AS new_products,
+       {total("-before", "after IS NULL")} AS dropped_products, {total("after")} AS total_b
+FROM compared GROUP BY category"""

@@ -210,6 +210,14 @@ def hr_unmatched_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return voucher_audits.unmatched_records(sheets.pop("employees"), sheets)
 
 
+def hr_conflicting_records(
+    spark: SparkSession, data_dir: str, policy: BenefitPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find people whose sheet rows contradict each other, such as leaving before being hired."""
+    sheets = read_sheets(spark, data_dir, "employees", "admissions", "vacations", "terminations")
+    return voucher_audits.conflicting_records(sheets, policy.period)
+
+
 def union_resolution(
     spark: SparkSession, data_dir: str, policy: BenefitPolicy = DEFAULT_POLICY
 ) -> DataFrame:

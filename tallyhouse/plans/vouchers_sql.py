@@ -239,6 +239,22 @@ FROM (
 ) ANTI JOIN staff USING (employee_id)
 GROUP BY table_name, employee_id"""
 
+HR_CONFLICTING_RECORDS = f"""WITH {_SHEETS}
+SELECT employee_id, string_agg(code, ',' ORDER BY place) AS conflicts
+FROM (
+    SELECT employee_id, 1 AS place, 'several_companies' AS code
+    FROM staff GROUP BY 1 HAVING count(DISTINCT company) > 1
+    UNION SELECT employee_id, 2, 'several_hire_dates'
+    FROM hires GROUP BY 1 HAVING count(DISTINCT admission_date) > 1
+    UNION SELECT employee_id, 3, 'several_termination_dates'
+    FROM leavers GROUP BY 1 HAVING count(DISTINCT termination_date) > 1
+    UNION SELECT employee_id, 4, 'left_before_hired'
+    FROM leavers JOIN hires USING (employee_id)
+    GROUP BY employee_id, termination_date HAVING bool_and(termination_date < admission_date)
+    UNION SELECT employee_id, 5, 'impossible_vacation'
+    FROM days_off GROUP BY 1 HAVING bool_or(off < 0) OR sum(off) > 30
+) WHERE employee_id NOT NULL GROUP BY employee_id"""
+
 UNION_RESOLUTION = f"""WITH {_SHEETS},
 named AS (SELECT union_name, count(*) AS n_employees, union_key, state FROM staff GROUP BY ALL)
 SELECT * FROM named,

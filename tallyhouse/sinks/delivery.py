@@ -73,6 +73,11 @@ def recovered_rehearsal_receiver(access_key: str | None, body: str) -> tuple[int
     return _REHEARSAL_ANSWERS["8" if (access_key or "").endswith("8") else "0"]
 
 
+def receipts_folder(output: SharedPath, send: Sender | None) -> SharedPath:
+    """Keep a dry run's receipts apart, or a real run would take its invoices for delivered."""
+    return output if send is not None else output / "rehearsal"
+
+
 @SqlFunction
 def classify_delivery(status: str) -> str:
     """``sent`` or ``error``. No status at all is an error too."""

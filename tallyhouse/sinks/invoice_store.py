@@ -22,7 +22,10 @@ def _items_by_month(tables: InvoiceTables) -> DataFrame:
 
 
 class InvoiceStore:
-    """A header table and an item table. An item lies in the month of its invoice."""
+    """A header table and an item table. An item lies in the month of its invoice.
+
+    The two are committed one by one, so a job that stopped while publishing must be run again.
+    """
 
     def __init__(self, root: SharedPath):
         self.spark = root.spark

@@ -144,8 +144,11 @@ class Table(VersionedFolder):
         self._change(change, batch_id, replaced_by=keys.columns)
 
     def has_batch(self, batch_id: int | None) -> bool:
-        last = self._last_batch_id()
-        return batch_id is not None and last is not None and batch_id <= last
+        """Whether the batch is already stored. Only the last one can rightly come again."""
+        last = None if batch_id is None else self._last_batch_id()
+        if last is not None and batch_id < last:
+            raise RuntimeError(f"{self.root} is past batch {batch_id}: was its checkpoint lost?")
+        return last is not None and batch_id == last
 
     def read(self) -> DataFrame:
         live = self._require_live_versions()

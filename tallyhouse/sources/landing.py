@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import file_name_of, folder_of
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.tables import file_stream, open_feeds, read_table
+from tallyhouse.sources.tables import file_stream, open_feeds, read_table, share_out
 from tallyhouse.storage import SharedPath
 
 _LANDING_TABLE = "landing_files"
@@ -159,7 +159,7 @@ def decode_files(files: DataFrame, decode: Decoder, record_schema: str) -> DataF
         if pending:
             yield to_batch(pending)
 
-    contents = _spread(files.select("path", "modified_at", "content"))
+    contents = share_out(files.select("path", "modified_at", "content"), "path")
     return contents.mapInArrow(decode_batches, schema)
 
 
@@ -167,11 +167,3 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
     """The files that ``decode_files`` could not use, each with its reason."""
     failed = decoded.where(F.col("problem").isNotNull())
     return failed.select("path", "modified_at", "problem", "detail")
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Share out micro-batches and small scans: decoding costs far more than moving bytes."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or len(files.inputFiles()) < cores:
-        return files.repartition(cores, "path")
-    return files

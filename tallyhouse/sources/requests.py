@@ -17,7 +17,7 @@ from tallyhouse.functions.documents import (
 from tallyhouse.functions.sql import named
 from tallyhouse.operators.columns import derive
 from tallyhouse.schemas import WIRE_HEADER_FIELDS
-from tallyhouse.sources.tables import file_stream, read_table
+from tallyhouse.sources.tables import file_stream, read_table, share_out
 
 REQUEST_SCHEMA = (
     "event_id long, received_at timestamp_ntz, headers string, path_params string, "
@@ -35,8 +35,8 @@ DOCUMENT_COLUMNS = (
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request log at rest."""
-    return read_table(spark, data_dir, "webhook_requests")
+    """The request log at rest, ready to be parsed."""
+    return share_out(read_table(spark, data_dir, "webhook_requests"), "event_id")
 
 
 def stream_requests(

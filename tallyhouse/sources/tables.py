@@ -41,6 +41,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
+def share_out(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that cost far more to parse than to move, if their scan leaves cores idle.
+
+    That is so for micro-batches and tables of few files. A large table is left where it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or len(rows.inputFiles()) < cores:
+        return rows.repartition(cores, key)
+    return rows
+
+
 def file_stream(
     spark: SparkSession, schema: StructType | str, files_per_batch: int
 ) -> DataStreamReader:

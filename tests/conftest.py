@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,7 +21,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("tallyhouse-tests", "local[*]", settings)
+    # Two attempts per task, so that retries can be tested.
+    session = build_session("tallyhouse-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -69,3 +71,17 @@ def out(spark, tmp_path) -> SharedPath:
 def many_blocks(settings):
     """Keep small shuffles from being merged, so that groups straddle tasks as they do at scale."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(scope="module")
+def for_each_job(request):
+    """Start ``check(name)`` for every selected test of the module that has a job ``name``.
+
+    On small tables a job mostly waits for planning, so several run side by side. Returns a future
+    per name, which raises what the check raised.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield lambda check: {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)

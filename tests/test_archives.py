@@ -161,7 +161,7 @@ def test_delivery(spark, landing_dir, opened, out):
         assert receipt.n_items == len(header.items)
         assert receipt.status == statuses.get((header.access_key or "")[-1:])
         assert receipt.outcome == ("sent" if receipt.status in (200, 201) else "error")
-    assert_unusable_recorded(out, opened)
+    assert_unusable_recorded(out / "rehearsal", opened)
 
 
 def test_end_to_end_totals_resume_after_a_stop_between_the_halves(spark, landing_dir, opened, out):

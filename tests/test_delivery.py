@@ -12,7 +12,7 @@ from unittest import mock
 
 import pytest
 
-from tallyhouse.plans import archives, invoices
+from tallyhouse.plans import archives, invoices, streams
 from tallyhouse.plans.invoices_sql import INVOICE_DOCUMENTS
 from tallyhouse.sinks.delivery import (
     HttpSender,
@@ -89,6 +89,15 @@ def test_stopped_round_resumes_and_successes_are_never_repeated(spark, out, rece
     assert_rows(resumed.last_receipts().select("access_key", "round_no"), attempts.items())
 
 
+@pytest.mark.parametrize("job", [invoices.invoice_delivery_retry, streams.stream_invoice_delivery])
+def test_a_dry_run_does_not_count_as_delivery(spark, tmp_path, out, receiver, job):
+    data = write_tables(tmp_path, invoice_headers=[(1, "k0")], invoice_items=[(1, "k0", "x")])
+    job(spark, data, str(out))
+    job(spark, data, str(out), send=receiver.send)
+    ((_, body, _),) = receiver.calls()
+    assert [item["descricao"] for item in json.loads(body)["itens"]] == ["x"]
+
+
 def test_http_sender_posts_json_and_returns_error_statuses():
     # The address is made up for the test, and no connection is opened.
     url = "https://receiver.invalid/notas"

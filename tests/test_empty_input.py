@@ -16,6 +16,11 @@ def empty_dir(tmp_path_factory):
     return write_tables(folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_dir, for_each_job):
+    return for_each_job(lambda name: all_jobs()[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", all_jobs())
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(all_jobs()[name](spark, empty_dir).collect()) == ROWS_EVEN_SO.get(name, 0)
+def test_job_runs_on_empty_tables(results, name):
+    assert len(results[name].result()) == ROWS_EVEN_SO.get(name, 0)

@@ -114,11 +114,20 @@ def test_merges_build_on_the_stored_headers(spark, tmp_path, out):
     rejected = Table(out / "rejected_requests").read().select("event_id", "status", "body")
     assert_rows(rejected, [(2, "malformed", "oops")])
 
-    later = write_tables(tmp_path / "b", webhook_requests=requests(document("a", None), first_id=9))
+    later = write_tables(
+        tmp_path / "b",
+        invoice_headers=[HEADERS[1], (4, "z", *HEADERS[0][2:])],
+        webhook_requests=requests(document("a", None), first_id=9),
+    )
     merged = invoices.invoice_header_merge(spark, later, str(out))
     assert_rows(
         merged.select("access_key", "invoice_amount", "event_id", "action"),
-        [("a", None, 9, "updated"), ("b", 21, 1, "kept"), ("n", 5, 3, "kept")],
+        [
+            ("a", None, 9, "updated"),
+            ("b", 21, 1, "kept"),
+            ("n", 5, 3, "kept"),
+            ("z", 10, None, "kept"),
+        ],
     )
 
 

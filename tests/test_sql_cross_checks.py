@@ -9,14 +9,21 @@ from tallyhouse.cli import all_jobs
 from tests.comparing import assert_matches_sql
 
 
-def _jobs_with_sql():
-    for name, job in all_jobs().items():
-        module = f"{job.__module__}_sql"
-        if importlib.util.find_spec(module):
-            if sql := getattr(importlib.import_module(module), name.upper(), None):
-                yield pytest.param(job, sql, id=name)
+def sql_of(name):
+    module = f"{all_jobs()[name].__module__}_sql"
+    if importlib.util.find_spec(module):
+        return getattr(importlib.import_module(module), name.upper(), None)
+    return None
 
 
-@pytest.mark.parametrize(("job", "sql"), list(_jobs_with_sql()))
-def test_job_matches_its_sql(spark, sample_dir, job, sql):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, sql)
+@pytest.fixture(scope="module")
+def comparisons(spark, sample_dir, for_each_job):
+    def compare(name):
+        assert_matches_sql(all_jobs()[name](spark, sample_dir), sample_dir, sql_of(name))
+
+    return for_each_job(compare)
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if sql_of(name)])
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

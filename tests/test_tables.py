@@ -50,10 +50,13 @@ def test_replaced_keys_change_or_vanish(frame, out):
 def test_replayed_batch_is_ignored_also_after_compaction(frame, out, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
     table = Table(out)
-    for batch_id in (0, 0, 1, 2, 2, 1, 3):
+    for batch_id in (0, 0, 1, 1, 2, 2, 3):
         table.append(frame(("a", batch_id)), batch_id)
     assert_rows(table.read(), [("a", batch_id) for batch_id in range(4)])
     assert len(table.live_versions()) == 2
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        table.append(frame(("a", 9)), batch_id=1)
+    assert table.read().count() == 4
 
 
 def test_upserts_do_not_depend_on_arrival_order(frame, out):

@@ -7,12 +7,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tallyhouse.operators.vouchers import DEFAULT_POLICY
 from tallyhouse.plans import workbooks
 from tallyhouse.plans.vouchers import period_folder
 from tallyhouse.plans.vouchers_sql import VOUCHER_MONTHLY_REPORT
 from tallyhouse.schemas import EXCLUSION_LISTS, REPORT_HEADINGS, SHEET_HEADINGS, WORKBOOK_NAMES
+from tallyhouse.sinks import workbooks as workbook_sink
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sinks.workbooks import WorkbookFolder
 from tallyhouse.sources.xlsx import first_sheet_rows
@@ -100,6 +102,33 @@ def test_written_workbook_reads_back_exactly(spark, out):
     assert '<c r="C3" s="1"><v>45769</v></c><c r="D3"><v>-0.10</v></c>' in xml
 
 
+def test_dying_tasks_leave_no_partial_or_doubled_workbooks(spark, out, monkeypatch):
+    rows = spark.range(400).selectExpr("id", "string(id % 40) AS team")
+    folder, write_package = WorkbookFolder(out), workbook_sink._write_package
+
+    def export(failing_attempts):
+        written = []
+
+        def die_in_the_second_file(target, rows_xml):
+            if written and TaskContext.get().attemptNumber() < failing_attempts:
+                target.write(b"half a workbook")
+                raise OSError("machine lost")
+            written.append(target)
+            return write_package(target, rows_xml)
+
+        monkeypatch.setattr(workbook_sink, "_write_package", die_in_the_second_file)
+        folder.replace(rows, {"id": "id"}, group_by="team", file_stem="team", order_by=["id"])
+
+    with pytest.raises(Exception, match="machine lost"):
+        export(failing_attempts=2)
+    assert not folder.exists()
+
+    export(failing_attempts=1)
+    files = list(Path(str(folder.files_folder())).iterdir())
+    assert sorted(file.name for file in files) == sorted(f"{team}.xlsx" for team in range(40))
+    assert all(len(list(first_sheet_rows(file.read_bytes()))) == 11 for file in files)
+
+
 @pytest.fixture(scope="module")
 def landing_rows():
     return [
