@@ -24,8 +24,8 @@ def lookup(
     a shuffle. A table that was just aggregated by the join keys does not: Spark reuses its
     partitioning, and the hot key stays in one task. Null-safe equality hashes other expressions
     than the aggregate did, which gives the table its own shuffle and makes the join splittable.
-    For the same reason, store or cache the rows between two lookups on the same keys. Spark still
-    broadcasts a table that it finds to be small enough.
+    For the same reason, store the rows between two lookups on the same keys. Spark still broadcasts
+    a table that it finds to be small enough.
     """
     if not nulls_match:
         table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
@@ -34,6 +34,17 @@ def lookup(
     return rows.join(table.withColumnsRenamed(probes), same_key, how).drop(*probes.values())
 
 
+def within_range_of(table: DataFrame, probe: DataFrame, column: str) -> DataFrame:
+    """The rows of a stored table from the least to the greatest value that ``probe`` has.
+
+    Put ahead of a join, this lets the scan skip all files whose values lie elsewhere.
+    """
+    kind = table.schema[column].dataType
+    # As text, a wall-clock time comes back without any time zone being applied.
+    bounds = probe.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+    return table.where(F.col(column).between(*[F.lit(bound).cast(kind) for bound in bounds]))
+
+
 def count_copies(rows: DataFrame, name: str) -> DataFrame:
     """Keep one of each set of equal rows, with their number in ``name``.
 

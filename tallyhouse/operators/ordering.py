@@ -86,7 +86,8 @@ def following(expression: str) -> BlockFunction:
 class OrderedGroups:
     """Rows grouped by ``keys``, ascending by ``order_by`` and cut into blocks of similar size.
 
-    ``order_by`` must not tie within a group.
+    ``order_by`` must not tie within a group. Without ``keys``, Spark warns of a window with a
+    single partition; that window holds only one row per block.
     """
 
     blocks: DataFrame

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.execution import cached, concurrently
+from tallyhouse.execution import concurrently
 from tallyhouse.functions.days import Period
 from tallyhouse.operators import voucher_audits, voucher_costs
 from tallyhouse.operators.voucher_explanations import explain_benefit, explain_in_words
@@ -67,12 +67,12 @@ def voucher_monthly_report(
     The job stops if the active list lacks one of its four required columns.
     """
     folder = period_folder(output_folder(spark, output, "voucher_monthly_report"), policy)
-    with cached(entitlements(load_benefit_inputs(spark, data_dir), policy)) as due:
-        report, _ = concurrently(
-            spark,
-            lambda: write_report(project_benefit_report(due), folder / "report"),
-            lambda: Table(folder / "withheld").replace(withheld_rows(due)),
-        )
+    due = materialize(entitlements(load_benefit_inputs(spark, data_dir), policy))
+    report, _ = concurrently(
+        spark,
+        lambda: write_report(project_benefit_report(due), folder / "report"),
+        lambda: Table(folder / "withheld").replace(withheld_rows(due)),
+    )
     return report
 
 

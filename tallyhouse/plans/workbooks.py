@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.execution import cached, concurrently
+from tallyhouse.execution import concurrently
 from tallyhouse.functions.text import folder_of
 from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.joins import lookup
@@ -118,11 +118,12 @@ def voucher_workbook_run(
 
     inputs = workbook_benefit_inputs(records)
     staff = lookup(inputs.employees, passing, ["folder"], "semi")
-    with cached(entitlements(replace(inputs, employees=staff), policy)) as due:
-        report, _ = concurrently(
-            spark,
-            lambda: Table(folder / "report").replace(project_benefit_report(due)),
-            lambda: Table(folder / "withheld").replace(withheld_rows(due)),
-        )
-    write_folder_workbooks(report, passing, WorkbookFolder(folder / "workbooks"))
+    due = materialize(entitlements(replace(inputs, employees=staff), policy))
+    paid = project_benefit_report(due)
+    report, *_ = concurrently(
+        spark,
+        lambda: Table(folder / "report").replace(paid),
+        lambda: Table(folder / "withheld").replace(withheld_rows(due)),
+        lambda: write_folder_workbooks(paid, passing, WorkbookFolder(folder / "workbooks")),
+    )
     return report

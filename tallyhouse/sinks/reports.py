@@ -55,8 +55,9 @@ def write_report_csv(report: DataFrame, folder: SharedPath) -> SharedPath:
 
 def total_report_csv(folder: SharedPath) -> DataFrame:
     """Read the CSV files back, and total each company's rows, days and amounts."""
-    schema = ", ".join(f"{name} string" for name in (*REPORT_HEADINGS, _COMPANY_FOLDER))
-    rows = folder.spark.read.csv(str(folder), schema, header=True, escape='"', multiLine=True)
+    schema = ", ".join(f"`{name}` string" for name in (*REPORT_HEADINGS.values(), _COMPANY_FOLDER))
+    cells = folder.spark.read.csv(str(folder), schema, header=True, escape='"', multiLine=True)
+    rows = cells.toDF(*REPORT_HEADINGS, _COMPANY_FOLDER)
     # CSV reads an empty code as null; the folder's name still tells the two apart.
     company = f"if({_COMPANY_FOLDER} = {safe_file_name.sql(literal(''))}, '', company)"
     return rows.groupBy(*named(company=company)).agg(*named(n_rows="count(*)"), *_control_sums())

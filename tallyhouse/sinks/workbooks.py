@@ -48,15 +48,17 @@ _TEXT_CELL = '<c r="{}" t="inlineStr"><is><t xml:space="preserve">{}</t></is></c
 _NUMBER_CELL = '<c r="{}"><v>{}</v></c>'
 _DATE_CELL = '<c r="{}" s="1"><v>{}</v></c>'
 
-# The smallest package that spreadsheet programs open: one sheet, and style 1 for dates.
+# A minimal ECMA-376 package: one sheet, and style 1 for dates.
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _TYPES = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_PLAIN_STYLE = 'fontId="0" fillId="0" borderId="0"'
 _SHEET_PART = "xl/worksheets/sheet1.xml"
 _FIXED_PARTS = {
     "[Content_Types].xml": (
         f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
+        '<Default Extension="xml" ContentType="application/xml"/>'
         '<Default Extension="rels" '
         'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
         f'<Override PartName="/xl/workbook.xml" ContentType="{_TYPES}.sheet.main+xml"/>'
@@ -78,9 +80,15 @@ _FIXED_PARTS = {
         f'<Relationship Id="rId2" Type="{_LINKS}/styles" Target="styles.xml"/></Relationships>'
     ),
     "xl/styles.xml": (
-        f'<styleSheet xmlns="{_MAIN}"><fonts><font/></fonts><fills><fill/></fills>'
-        "<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>"
-        '<cellXfs><xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs>'
+        f'<styleSheet xmlns="{_MAIN}">'
+        '<fonts count="1"><font><sz val="11"/><name val="Calibri"/></font></fonts>'
+        '<fills count="2"><fill><patternFill patternType="none"/></fill>'
+        '<fill><patternFill patternType="gray125"/></fill></fills>'
+        '<borders count="1"><border><left/><right/><top/><bottom/><diagonal/></border></borders>'
+        f'<cellStyleXfs count="1"><xf numFmtId="0" {_PLAIN_STYLE}/></cellStyleXfs>'
+        f'<cellXfs count="2"><xf numFmtId="0" {_PLAIN_STYLE} xfId="0"/>'
+        f'<xf numFmtId="14" {_PLAIN_STYLE} xfId="0" applyNumberFormat="1"/></cellXfs>'
+        '<cellStyles count="1"><cellStyle name="Normal" xfId="0" builtinId="0"/></cellStyles>'
         "</styleSheet>"
     ),
 }

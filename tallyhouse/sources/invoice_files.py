@@ -105,7 +105,7 @@ def scan_loose_csv(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class InvoiceFiles:
-    """Typed views of decoded files. Store or cache ``decoded``, or each view unpacks them anew."""
+    """Typed views of decoded files. Store ``decoded``, or each view unpacks them anew."""
 
     decoded: DataFrame
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -107,16 +109,30 @@ def _new_scratch_folder(spark: SparkSession) -> SharedPath:
     return folder
 
 
+def _store(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    rows.write.mode("append").parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and return them without their lineage.
 
-    A Parquet table is used rather than ``checkpoint()`` because later readers can then skip
-    columns, and the planner sees the true size when it chooses a join strategy.
+    A Parquet table is used rather than ``checkpoint()`` or a cache because later readers can then
+    skip columns, and the planner sees the true size when it chooses a join strategy.
     """
-    spark = rows.sparkSession
-    folder = str(_new_scratch_folder(spark))
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, _new_scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that an endless stream piles nothing up."""
+    own_folder = _new_scratch_folder(rows.sparkSession)
+    try:
+        yield _store(rows, own_folder)
+    finally:
+        fs, path = own_folder._open()
+        fs.cancelDeleteOnExit(path)
+        fs.delete(path, True)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

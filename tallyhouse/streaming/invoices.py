@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.execution import cached, concurrently
+from tallyhouse.execution import concurrently
 from tallyhouse.operators.archives import summarize_winners
 from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.invoices import nest_invoices, with_json_body
@@ -18,7 +18,7 @@ from tallyhouse.sinks.delivery import Sender, deliver_documents
 from tallyhouse.sinks.tables import Table, UpsertTable
 from tallyhouse.sources.invoice_files import InvoiceFiles, scan_zipped_csv
 from tallyhouse.sources.invoices import typed_headers, typed_items
-from tallyhouse.storage import SharedPath, materialize
+from tallyhouse.storage import SharedPath, materialize, materialized
 from tallyhouse.streaming.job import StreamingJob
 
 
@@ -50,8 +50,8 @@ class ArchiveIngest(StreamingJob):
         return files.decoded
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            files = InvoiceFiles(batch)
+        with materialized(batch) as decoded:
+            files = InvoiceFiles(decoded)
             concurrently(
                 batch.sparkSession,
                 lambda: self.invoices.upsert(self._invoice_rows(files), batch_id),
@@ -90,8 +90,7 @@ class InvoiceDelivery(StreamingJob):
         return headers
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.receipts.append(self._receipts(batch), batch_id)
+        self.receipts.append(self._receipts(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.receipts.read().drop("response")

@@ -7,22 +7,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.sinks.tables import Table
 from tallyhouse.storage import SharedPath
 
 
-def append_stateful_batch(table: Table, batch: DataFrame, batch_id: int) -> None:
-    """Append the output of a stateful stream.
-
-    Spark saves its state only while the batch is computed, so a replayed batch that the table
-    already holds is still computed, into nothing.
-    """
-    if table.has_batch(batch_id):
-        batch.write.format("noop").mode("append").save()
-    else:
-        table.append(batch, batch_id)
-
-
 class StreamingJob(ABC):
     """A stream whose micro-batches are applied to the tables in one folder.
 
@@ -30,8 +17,6 @@ class StreamingJob(ABC):
     that this checkpoint gave it.
     """
 
-    output_mode = "append"
-
     def __init__(self, folder: SharedPath):
         self.folder = folder
 
@@ -53,7 +38,6 @@ class StreamingJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.foreachBatch(self.apply_batch)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", str(self.folder / "checkpoint"))
             .trigger(**trigger)
         )

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.execution import cached, concurrently
+from tallyhouse.execution import concurrently
 from tallyhouse.functions.days import hour_of
 from tallyhouse.functions.documents import items_total
 from tallyhouse.functions.money import fill_zero, sum_money
 from tallyhouse.functions.sql import named
-from tallyhouse.operators.columns import derive, union_all
+from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.feed import latest_documents
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, within_range_of
 from tallyhouse.operators.totals import invoice_totals
 from tallyhouse.schemas import ARRIVAL_ORDER, WIRE_HEADER_FIELDS
 from tallyhouse.sinks.tables import Table, UpsertTable
@@ -23,8 +23,15 @@ from tallyhouse.sources.requests import (
     rejected_requests,
     without_accepted_bodies,
 )
-from tallyhouse.storage import SharedPath
-from tallyhouse.streaming.job import StreamingJob, append_stateful_batch
+from tallyhouse.storage import SharedPath, materialized
+from tallyhouse.streaming.job import StreamingJob
+
+
+def _append_unseen(table: Table, requests: DataFrame, batch_id: int) -> None:
+    """Store those of the distinct requests whose event no earlier batch has brought."""
+    seen = within_range_of(table.read(), requests, "event_id")
+    unseen = requests.join(seen, "event_id", "anti").select(*requests.columns)
+    table.append(unseen, batch_id)
 
 
 class RequestIntake(StreamingJob):
@@ -47,10 +54,11 @@ class RequestIntake(StreamingJob):
             "body",
         )
         self.log.create(entries.schema)
-        return entries.dropDuplicates(["event_id"])
+        return entries
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        append_stateful_batch(self.log, batch, batch_id)
+        with materialized(batch.distinct()) as entries:
+            _append_unseen(self.log, entries, batch_id)
 
     def result(self) -> DataFrame:
         return self.log.read().drop("body")
@@ -110,12 +118,11 @@ class InvoiceUpsert(StreamingJob):
         return parsed
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            unseen = rejected_requests(batch).join(self.rejected.read(), "event_id", "anti")
+        with materialized(batch) as parsed:
             concurrently(
                 batch.sparkSession,
-                lambda: self.invoices.upsert(self._invoice_rows(batch), batch_id),
-                lambda: self.rejected.append(unseen, batch_id),
+                lambda: self.invoices.upsert(self._invoice_rows(parsed), batch_id),
+                lambda: _append_unseen(self.rejected, rejected_requests(parsed), batch_id),
             )
 
     def result(self) -> DataFrame:
@@ -167,8 +174,8 @@ class IssuerTotals(StreamingJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The totals go first: a replay must find ``counted`` as it was, or the totals done.
-        with cached(latest_documents(batch, *self._GROUP, "invoice_amount")) as latest:
-            with cached(self._summed(self._bookings(latest))) as changes:
+        with materialized(latest_documents(batch, *self._GROUP, "invoice_amount")) as latest:
+            with materialized(self._summed(self._bookings(latest))) as changes:
                 groups = changes.select(*self._GROUP)
                 before = lookup(self.totals.read(), groups, self._GROUP, "semi", nulls_match=True)
                 after = self._summed(union_all([before, changes])).where("n_invoices > 0")
@@ -180,42 +187,42 @@ class IssuerTotals(StreamingJob):
 
 
 class FeedHealth(StreamingJob):
-    """Per clock hour: the requests, those rejected, the distinct invoices and the repeats."""
+    """Per clock hour: the requests, those rejected, the distinct invoices and the repeats.
 
-    output_mode = "update"
+    Distinct counts cannot be added up, so the hours that a batch touches are counted anew from a
+    narrow table of all ``events``.
+    """
 
     def __init__(self, folder: SharedPath):
         super().__init__(folder)
-        self.hours = UpsertTable(folder / "hours", ["hour_start"], ["batch_id"])
+        self.events = Table(folder / "events")
+        # An hour only ever gains requests, so the row with the most is its latest.
+        self.hours = UpsertTable(folder / "hours", ["hour_start"], ["n_requests"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # A stream cannot count distinct values. So each request leaves one mark for its event and
-        # one for its invoice, repeated marks are dropped, and the rest are simply counted.
-        mark = named(
-            hour_start=hour_of("received_at"),
-            event_id="if(is_event, event_id, NULL)",
-            access_key="if(is_event, NULL, access_key)",
-            rejected="is_event AND access_key IS NULL",
-        )
+    @staticmethod
+    def _figures(events: DataFrame) -> DataFrame:
         counts = named(
-            n_requests="count(event_id)",
-            n_rejected="count_if(rejected)",
-            n_invoices="count(access_key)",
-        )
-        hours = (
-            parse_requests(stream)
-            .selectExpr("*", "explode(array(true, false)) AS is_event")
-            .select(*mark)
-            .dropDuplicates(["hour_start", "event_id", "access_key"])
-            .groupBy("hour_start")
-            .agg(*counts)
+            n_requests="count(*)",
+            n_rejected="count_if(access_key IS NULL)",
+            n_invoices="count(DISTINCT access_key)",
+            n_repeats="count(access_key) - count(DISTINCT access_key)",
         )
-        self.hours.create(derive(hours, batch_id="0L").schema)
-        return hours
+        return events.distinct().groupBy("hour_start").agg(*counts)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        hour = hour_of("received_at").alias("hour_start")
+        events = parse_requests(stream).select("event_id", hour, "access_key")
+        self.events.create(events.schema)
+        self.hours.create(self._figures(events).schema)
+        return events
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        append_stateful_batch(self.hours, derive(batch, batch_id=f"{batch_id}L"), batch_id)
+        with materialized(batch) as arrived:
+            self.events.append(arrived, batch_id)
+            nearby = within_range_of(self.events.read(), arrived, "hour_start")
+            touched = arrived.select("hour_start").distinct()
+            recounted = self._figures(lookup(nearby, touched, ["hour_start"], "semi"))
+            self.hours.upsert(recounted, batch_id)
 
     def result(self) -> DataFrame:
-        hours = self.hours.read().drop("batch_id")
-        return derive(hours, n_repeats="n_requests - n_rejected - n_invoices")
+        return self.hours.read()

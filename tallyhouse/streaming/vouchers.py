@@ -7,8 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import cached
-from tallyhouse.operators.columns import strip_column_names, union_all
+from tallyhouse.operators.columns import derive, strip_column_names, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.voucher_costs import amounts_per_employee
 from tallyhouse.operators.vouchers import (
@@ -20,7 +19,7 @@ from tallyhouse.operators.vouchers import (
 )
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.payroll import typed_movements
-from tallyhouse.storage import SharedPath
+from tallyhouse.storage import SharedPath, materialized
 from tallyhouse.streaming.job import StreamingJob
 
 
@@ -66,15 +65,12 @@ class VoucherRefresh(StreamingJob):
         return movements
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.movements.append(batch, batch_id)
-            touched = batch.select("employee_id").distinct()
-            staff, history = (
-                lookup(rows, touched, ["employee_id"], "semi")
-                for rows in (self.employees, self.movements.read())
-            )
-            with cached(staff), cached(history):
-                self.amounts.replace_keys(self._calculate(staff, history), touched, batch_id)
+        self.movements.append(batch, batch_id)
+        touched = batch.select("employee_id").distinct()
+        known = union_all([derive(self.employees, sheet="'employees'"), self.movements.read()])
+        with materialized(lookup(known, touched, ["employee_id"], "semi")) as rows:
+            amounts = self._calculate(rows.where("sheet = 'employees'"), rows)
+            self.amounts.replace_keys(amounts, touched, batch_id)
 
     def result(self) -> DataFrame:
         return self.amounts.read()

@@ -27,6 +27,7 @@ from tests.odd_rows import document
         ("stream_invoice_upsert", "rejected_requests"),
         ("stream_issuer_totals", "totals"),
         ("stream_issuer_totals", "counted"),
+        ("stream_feed_health", "events"),
         ("stream_feed_health", "hours"),
         ("stream_cfop_totals", "totals"),
         ("stream_invoice_delivery", "receipts"),

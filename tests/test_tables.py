@@ -75,6 +75,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark, frame):
     assert Path(file).is_relative_to(storage.shared_folder(spark).qualified())
 
 
+def test_scoped_results_are_removed_and_nothing_else(spark, frame):
+    kept = storage.materialize(frame(("a", 1)))
+    with storage.materialized(kept) as scoped:
+        (file,) = scoped.inputFiles()
+        assert storage.SharedPath(spark, file).exists()
+    assert not storage.SharedPath(spark, file).exists()
+    assert_rows(kept, [("a", 1)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
