@@ -15,6 +15,7 @@ from tallyhouse.operators.vouchers import (
     benefit_worksheet,
 )
 from tallyhouse.schemas import EXCLUSION_LISTS
+from tallyhouse.storage import materialize
 
 _EXCLUSION_SENTENCES = {
     "apprentice": "Você consta na lista de aprendizes.",
@@ -75,7 +76,7 @@ def _if_payable(name: str) -> str:
 
 
 def _explained(inputs: BenefitInputs, policy: BenefitPolicy, **more: str) -> DataFrame:
-    worksheet = benefit_worksheet(inputs, policy)
+    worksheet = materialize(benefit_worksheet(inputs, policy))
     per_person = worksheet.groupBy(*inputs.person).agg(*named(n_repeats="sum(copies)"))
     rows = lookup(worksheet, per_person.where("n_repeats > 1"), inputs.person)
     findings = named(

@@ -1,8 +1,8 @@
 """The meal-voucher rules: who is paid, for how many days and at what rate.
 
-Repeated sheet rows multiply an employee's report rows, as they do in the spreadsheets that this
-replaces. Equal hires and terminations are counted rather than joined one by one, so a worksheet
-row stands for ``copies`` report rows. Summaries weigh by it, and listings expand it last.
+Repeated sheet rows multiply an employee's report rows. Equal hires and terminations are counted
+rather than joined one by one, so a worksheet row stands for ``copies`` report rows. Summaries weigh
+by it, and listings expand it last.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from tallyhouse.operators.columns import derive, union_all
 from tallyhouse.operators.joins import count_copies, expand_copies, lookup
 from tallyhouse.schemas import RATE, REPORT_HEADINGS, STATES
 
-# The sheets that report events about people, as opposed to the active list and the lookups.
+# The sheets that hold for the whole period, and those that report events about people.
+STANDING_SHEETS = ("employees", "union_calendar", "state_rates")
 MOVEMENT_SHEETS = ("admissions", "vacations", "terminations", "exclusion_lists")
 
 _PERSON = ("employee_id",)

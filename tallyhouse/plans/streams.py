@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.vouchers import DEFAULT_POLICY, MOVEMENT_SHEETS, BenefitPolicy
+from tallyhouse.operators.vouchers import (
+    DEFAULT_POLICY,
+    MOVEMENT_SHEETS,
+    STANDING_SHEETS,
+    BenefitPolicy,
+)
 from tallyhouse.sinks.delivery import Sender, receipts_folder, rehearsal_receiver
 from tallyhouse.sources.invoice_files import is_archive
 from tallyhouse.sources.invoices import read_invoices, read_items
@@ -124,7 +129,7 @@ def stream_voucher_refresh(
     policy: BenefitPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Keep every employee's voucher amount current as the payroll movements come in."""
-    at_rest = read_sheets(spark, data_dir, "employees", "union_calendar", "state_rates")
+    at_rest = read_sheets(spark, data_dir, *STANDING_SHEETS, policy=policy)
     folder = output_folder(spark, output, "stream_voucher_refresh")
     job = VoucherRefresh(folder, **at_rest, policy=policy)
     sheets = dict(zip(MOVEMENT_SHEETS, open_feeds(spark, data_dir, MOVEMENT_SHEETS, batches)))

@@ -15,6 +15,7 @@ from tallyhouse.operators.voucher_explanations import explain_benefit, explain_i
 from tallyhouse.operators.vouchers import (
     DEFAULT_POLICY,
     MOVEMENT_SHEETS,
+    STANDING_SHEETS,
     BenefitPolicy,
     benefit_worksheet,
     entitlements,
@@ -47,7 +48,7 @@ NEXT_PERIODS = (
 
 
 def _worksheet(spark: SparkSession, data_dir: str, policy: BenefitPolicy) -> DataFrame:
-    return benefit_worksheet(load_benefit_inputs(spark, data_dir), policy)
+    return benefit_worksheet(load_benefit_inputs(spark, data_dir, policy), policy)
 
 
 def period_folder(output: SharedPath, policy: BenefitPolicy) -> SharedPath:
@@ -67,7 +68,7 @@ def voucher_monthly_report(
     The job stops if the active list lacks one of its four required columns.
     """
     folder = period_folder(output_folder(spark, output, "voucher_monthly_report"), policy)
-    due = materialize(entitlements(load_benefit_inputs(spark, data_dir), policy))
+    due = materialize(entitlements(load_benefit_inputs(spark, data_dir, policy), policy))
     report, _ = concurrently(
         spark,
         lambda: write_report(project_benefit_report(due), folder / "report"),
@@ -87,7 +88,7 @@ def voucher_company_export(
 
     Reading the files back proves that what the companies receive is what was calculated.
     """
-    report = materialize(monthly_benefit(load_benefit_inputs(spark, data_dir), policy))
+    report = materialize(monthly_benefit(load_benefit_inputs(spark, data_dir, policy), policy))
     folder = period_folder(output_folder(spark, output, "voucher_company_export"), policy)
     workbooks = WorkbookFolder(folder / "workbooks")
     write_company_workbooks(report, workbooks, rows_per_workbook)
@@ -104,7 +105,7 @@ def voucher_csv_export(
 
     Unlike a workbook, a large company's export is written and read by many tasks.
     """
-    report = monthly_benefit(load_benefit_inputs(spark, data_dir), policy)
+    report = monthly_benefit(load_benefit_inputs(spark, data_dir, policy), policy)
     folder = period_folder(output_folder(spark, output, "voucher_csv_export"), policy)
     return total_report_csv(write_report_csv(report, folder / "csv"))
 
@@ -128,14 +129,14 @@ def voucher_reasons(
     spark: SparkSession, data_dir: str, policy: BenefitPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """List the rules that excluded each employee or cut their days or amount."""
-    return explain_benefit(load_benefit_inputs(spark, data_dir), policy)
+    return explain_benefit(load_benefit_inputs(spark, data_dir, policy), policy)
 
 
 def voucher_chat_explanations(
     spark: SparkSession, data_dir: str, policy: BenefitPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Write each employee a message that explains their voucher in plain Portuguese."""
-    return explain_in_words(load_benefit_inputs(spark, data_dir), policy)
+    return explain_in_words(load_benefit_inputs(spark, data_dir, policy), policy)
 
 
 def voucher_double_payments(
@@ -171,7 +172,7 @@ def voucher_late_adjustments(
     The period closes by default at the end of its last day. The published report is not touched.
     """
     closed_at = closed_at or datetime.combine(policy.period.end + timedelta(days=1), time.min)
-    inputs = load_benefit_inputs(spark, data_dir)
+    inputs = load_benefit_inputs(spark, data_dir, policy)
     adjustments = voucher_costs.late_adjustments(inputs, closed_at, policy)
     folder = period_folder(output_folder(spark, output, "voucher_late_adjustments"), policy)
     return Table(folder / "adjustments").replace(adjustments)
@@ -184,7 +185,8 @@ def voucher_budget_periods(
     policy: BenefitPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Budget coming periods per company from the hires and terminations already known."""
-    return voucher_costs.budget_periods(load_benefit_inputs(spark, data_dir), periods, policy)
+    inputs = load_benefit_inputs(spark, data_dir, policy)
+    return voucher_costs.budget_periods(inputs, periods, policy)
 
 
 def voucher_policy_comparison(
@@ -199,9 +201,11 @@ def voucher_policy_comparison(
     return voucher_costs.compare_policy(worksheet, rate_rise, proposed_share)
 
 
-def hr_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def hr_cell_rejects(
+    spark: SparkSession, data_dir: str, policy: BenefitPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Show the missing and unreadable ids, dates and numbers before they silently become nulls."""
-    return unreadable_cells(read_raw_sheets(spark, data_dir))
+    return unreadable_cells(read_raw_sheets(spark, data_dir), policy)
 
 
 def hr_unmatched_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,5 +226,5 @@ def union_resolution(
     spark: SparkSession, data_dir: str, policy: BenefitPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Resolve each union name to its working days and rate, exposing those that match badly."""
-    sheets = read_sheets(spark, data_dir, "employees", "union_calendar", "state_rates")
+    sheets = read_sheets(spark, data_dir, *STANDING_SHEETS, policy=policy)
     return voucher_audits.resolve_unions(**sheets, policy=policy)

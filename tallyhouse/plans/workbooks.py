@@ -24,7 +24,7 @@ from tallyhouse.sinks.reports import write_folder_workbooks
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sinks.workbooks import WorkbookFolder
 from tallyhouse.sources.landing import file_inventory, read_landing, unreadable_files
-from tallyhouse.sources.payroll import DATA_ROWS, typed_sheet
+from tallyhouse.sources.payroll import data_regions, typed_sheet
 from tallyhouse.sources.payroll_folders import (
     check_payroll_folders,
     lookup_rows,
@@ -90,9 +90,12 @@ def workbook_records_load(
     return union_all(tables)
 
 
-def workbook_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_lookup_load(
+    spark: SparkSession, data_dir: str, policy: BenefitPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Read every employer's working-day calendar and daily rates from their sheet regions."""
-    return lookup_rows(scan_payroll_workbooks(read_landing(spark, data_dir), DATA_ROWS))
+    records = scan_payroll_workbooks(read_landing(spark, data_dir), data_regions(policy))
+    return lookup_rows(records, policy)
 
 
 def voucher_workbook_run(
@@ -116,7 +119,7 @@ def voucher_workbook_run(
     validation = Table(folder / "validation").replace(check_payroll_folders(records))
     passing = validation.where("ok").select("folder")
 
-    inputs = workbook_benefit_inputs(records)
+    inputs = workbook_benefit_inputs(records, policy)
     staff = lookup(inputs.employees, passing, ["folder"], "semi")
     due = materialize(entitlements(replace(inputs, employees=staff), policy))
     paid = project_benefit_report(due)

@@ -22,13 +22,17 @@ from tallyhouse.storage import SharedPath
 
 _VERSION = "table_version"
 _COMMIT_FILE = "_COMMIT.json"
-_CLEARS_KEY = "clears_key"
+# Replaced keys lie apart from the rows, so that Spark sees how few they are and broadcasts them.
+_REPLACED_KEYS = "_replaced/keys"
+_REPLACED_IN = "replaced_in_version"
 
 # A table is rewritten as one version once this many changes have piled up on top of it.
 COMPACT_AFTER = 64
 
 
 class Version(NamedTuple):
+    """A committed folder, with the contents of its commit file."""
+
     folder: SharedPath
     facts: dict[str, Any]
 
@@ -136,12 +140,7 @@ class Table(VersionedFolder):
         A key without new rows is thereby removed. The other rows are not rewritten. A table must
         always be changed by the same key columns.
         """
-        if not self.exists():
-            self._write(rows, complete=True, batch_id=batch_id)
-            return
-        clearing = keys.withColumn(_CLEARS_KEY, F.lit(True))
-        change = rows.unionByName(clearing, allowMissingColumns=True)
-        self._change(change, batch_id, replaced_by=keys.columns)
+        self._change(rows, batch_id, replaced_keys=keys if self.exists() else None)
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether the batch is already stored. Only the last one can rightly come again."""
@@ -152,41 +151,55 @@ class Table(VersionedFolder):
 
     def read(self) -> DataFrame:
         live = self._require_live_versions()
-        return self._resolve(self._scan(live), live).drop(_VERSION, _CLEARS_KEY)
+        return self._resolve(self._scan(live), live).drop(_VERSION)
 
     def compact(self) -> None:
         """Fold all changes into one complete version."""
         self._write(self.read(), complete=True, batch_id=self._last_batch_id())
 
     def _scan(self, live: list[Version]) -> DataFrame:
-        schema = max((StructType.fromJson(version.facts["schema"]) for version in live), key=len)
-        schema.add(_VERSION, "long")
+        schema = StructType.fromJson(live[0].facts["schema"]).add(_VERSION, "long")
         reader = self.root.spark.read.schema(schema).option("basePath", str(self.root))
         return reader.parquet(*[str(version.folder) for version in live]).selectExpr(*schema.names)
 
     def _resolve(self, rows: DataFrame, live: list[Version]) -> DataFrame:
-        keys = next((v.facts["replaced_by"] for v in live if "replaced_by" in v.facts), None)
-        if keys is None:
+        """Drop the rows whose key a later version has replaced."""
+        replacing = [version for version in live if "key_schema" in version.facts]
+        if not replacing:
             return rows
-        cleared = rows.where(_CLEARS_KEY).groupBy(*keys).agg(F.max(_VERSION).alias("_cleared_in"))
-        stored = lookup(rows.where(f"{_CLEARS_KEY} IS NULL"), cleared, keys, nulls_match=True)
-        return stored.where(f"{_VERSION} >= coalesce(_cleared_in, 0)").drop("_cleared_in")
+        schema = StructType.fromJson(replacing[0].facts["key_schema"])
+        keys = schema.fieldNames()
+        replaced = (
+            self.root.spark.read.schema(schema.add(_REPLACED_IN, "long"))
+            .parquet(*[str(version.folder / _REPLACED_KEYS) for version in replacing])
+            .groupBy(*keys)
+            .agg(F.max(_REPLACED_IN).alias(_REPLACED_IN))
+        )
+        stored = lookup(rows, replaced, keys, nulls_match=True)
+        return stored.where(f"{_VERSION} >= coalesce({_REPLACED_IN}, 0)").drop(_REPLACED_IN)
 
     def _last_batch_id(self) -> int | None:
         ids = (version.facts["batch_id"] for version in self.live_versions())
         return next((batch_id for batch_id in ids if batch_id is not None), None)
 
-    def _change(self, rows: DataFrame, batch_id: int | None, **facts: Any) -> None:
+    def _change(
+        self, rows: DataFrame, batch_id: int | None, replaced_keys: DataFrame | None = None
+    ) -> None:
         if self.has_batch(batch_id):
             return
-        self._write(rows, complete=False, batch_id=batch_id, **facts)
+        self._write(rows, replaced_keys=replaced_keys, complete=False, batch_id=batch_id)
         if len(self.live_versions()) > COMPACT_AFTER:
             self.compact()
 
-    def _write(self, rows: DataFrame, **facts: Any) -> None:
+    def _write(self, rows: DataFrame, replaced_keys: DataFrame | None = None, **facts: Any) -> None:
+        if replaced_keys is not None:
+            facts["key_schema"] = replaced_keys.schema.jsonValue()
         with self.new_version(schema=rows.schema.jsonValue(), **facts) as folder:
             writer = split_for_writing(rows, self.partition_by).write
             writer.partitionBy(self.partition_by).parquet(str(folder))
+            if replaced_keys is not None:
+                number = F.lit(_version_number(str(folder))).cast("long").alias(_REPLACED_IN)
+                replaced_keys.select("*", number).write.parquet(str(folder / _REPLACED_KEYS))
 
 
 class UpsertTable(Table):

@@ -159,7 +159,7 @@ def decode_files(files: DataFrame, decode: Decoder, record_schema: str) -> DataF
         if pending:
             yield to_batch(pending)
 
-    contents = share_out(files.select("path", "modified_at", "content"), "path")
+    contents = share_out(files.select("path", "modified_at", "content"))
     return contents.mapInArrow(decode_batches, schema)
 
 

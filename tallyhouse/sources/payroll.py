@@ -16,7 +16,12 @@ from tallyhouse.operators.columns import (
     strip_column_names,
     union_all,
 )
-from tallyhouse.operators.vouchers import MOVEMENT_SHEETS, BenefitInputs
+from tallyhouse.operators.vouchers import (
+    DEFAULT_POLICY,
+    MOVEMENT_SHEETS,
+    BenefitInputs,
+    BenefitPolicy,
+)
 from tallyhouse.schemas import EXCLUSION_LISTS, SHEET_HEADINGS
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.sources.workbooks import sheet_region
@@ -32,11 +37,15 @@ CELL_READERS = {
     "state_rates": {"daily_rate": to_rate},
 }
 
-# The first and last row with data in the two lookup sheets. The rest holds titles and notes.
-DATA_ROWS = {"union_calendar": (2, None), "state_rates": (1, 4)}
-
 RawSheets = Mapping[str, DataFrame]
-DataRows = Mapping[str, tuple[int, int | None]]
+
+
+def data_regions(policy: BenefitPolicy = DEFAULT_POLICY) -> dict[str, tuple[int, int | None]]:
+    """The first and last row with data in the two lookup sheets; the rest holds titles and notes.
+
+    The rate sheet has one row for each of the policy's states.
+    """
+    return {"union_calendar": (2, None), "state_rates": (1, len(policy.states))}
 
 
 def read_raw_sheets(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -45,8 +54,9 @@ def read_raw_sheets(spark: SparkSession, data_dir: str, *names: str) -> dict[str
     return dict(zip(names, map(strip_column_names, read_tables(spark, data_dir, *names))))
 
 
-def _data_rows(name: str, sheet: DataFrame, data_rows: DataRows = DATA_ROWS) -> DataFrame:
-    return sheet_region(sheet, *data_rows[name]) if name in data_rows else sheet
+def _data_rows(name: str, sheet: DataFrame, policy: BenefitPolicy) -> DataFrame:
+    region = data_regions(policy).get(name)
+    return sheet_region(sheet, *region) if region else sheet
 
 
 def _with_unreadable_dates(terminations: DataFrame) -> DataFrame:
@@ -58,19 +68,21 @@ def _with_unreadable_dates(terminations: DataFrame) -> DataFrame:
     return derive(complete, unreadable_termination_date=unreadable)
 
 
-def typed_sheet(name: str, raw: DataFrame, data_rows: DataRows = DATA_ROWS) -> DataFrame:
+def typed_sheet(name: str, raw: DataFrame, policy: BenefitPolicy = DEFAULT_POLICY) -> DataFrame:
     """A sheet's data rows with typed cells. ``name`` is that of its table or its workbook role."""
     if name in EXCLUSION_LISTS:
         name = "exclusion_lists"
     if name == "terminations":
         raw = _with_unreadable_dates(raw)
-    return read_cells(_data_rows(name, raw, data_rows), CELL_READERS[name])
+    return read_cells(_data_rows(name, raw, policy), CELL_READERS[name])
 
 
-def read_sheets(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+def read_sheets(
+    spark: SparkSession, data_dir: str, *names: str, policy: BenefitPolicy = DEFAULT_POLICY
+) -> dict[str, DataFrame]:
     """The named sheets' data rows, typed."""
     raw = read_raw_sheets(spark, data_dir, *names)
-    return {name: typed_sheet(name, sheet) for name, sheet in raw.items()}
+    return {name: typed_sheet(name, sheet, policy) for name, sheet in raw.items()}
 
 
 def typed_movements(stacked: DataFrame) -> DataFrame:
@@ -80,20 +92,22 @@ def typed_movements(stacked: DataFrame) -> DataFrame:
 
 
 def benefit_inputs_from(
-    sheets: RawSheets, scope: Sequence[str] = (), data_rows: DataRows = DATA_ROWS
+    sheets: RawSheets, scope: Sequence[str] = (), policy: BenefitPolicy = DEFAULT_POLICY
 ) -> BenefitInputs:
     """Type all seven sheets, after checking the active list for its required columns."""
     require_columns(sheets["employees"], SHEET_HEADINGS["employees"], "The active list")
-    typed = {name: typed_sheet(name, sheets[name], data_rows) for name in CELL_READERS}
+    typed = {name: typed_sheet(name, sheets[name], policy) for name in CELL_READERS}
     return BenefitInputs(**typed, scope=tuple(scope))
 
 
-def load_benefit_inputs(spark: SparkSession, data_dir: str) -> BenefitInputs:
+def load_benefit_inputs(
+    spark: SparkSession, data_dir: str, policy: BenefitPolicy = DEFAULT_POLICY
+) -> BenefitInputs:
     """The inputs of the voucher rules, from one table per sheet."""
-    return benefit_inputs_from(read_raw_sheets(spark, data_dir))
+    return benefit_inputs_from(read_raw_sheets(spark, data_dir), policy=policy)
 
 
-def unreadable_cells(sheets: RawSheets) -> DataFrame:
+def unreadable_cells(sheets: RawSheets, policy: BenefitPolicy = DEFAULT_POLICY) -> DataFrame:
     """Count each distinct id, date or number cell that is missing or would be read as null."""
 
     def rejects(name: str) -> DataFrame:
@@ -102,7 +116,7 @@ def unreadable_cells(sheets: RawSheets) -> DataFrame:
             for column, read in CELL_READERS[name].items()
         ]
         cells = f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, raw_value, rejected)"
-        return _data_rows(name, sheets[name]).selectExpr(f"'{name}' AS table_name", cells)
+        return _data_rows(name, sheets[name], policy).selectExpr(f"'{name}' AS table_name", cells)
 
     return (
         union_all(map(rejects, sheets))

@@ -12,9 +12,9 @@ from tallyhouse.functions.sql import literal, named
 from tallyhouse.functions.text import comma_list, file_name_of, folder_of, translate_value
 from tallyhouse.functions.unions import union_key
 from tallyhouse.operators.columns import derive
-from tallyhouse.operators.vouchers import BenefitInputs
+from tallyhouse.operators.vouchers import BenefitInputs, BenefitPolicy
 from tallyhouse.schemas import EXCLUSION_LISTS, SHEET_HEADINGS, WORKBOOK_NAMES
-from tallyhouse.sources.payroll import CELL_READERS, DATA_ROWS, benefit_inputs_from
+from tallyhouse.sources.payroll import CELL_READERS, benefit_inputs_from, data_regions
 from tallyhouse.sources.workbooks import (
     in_region,
     missing_headings,
@@ -68,9 +68,11 @@ def workbook_sheet(records: DataFrame, *roles: str) -> DataFrame:
     return sheet.withColumnRenamed("calendar_union", "union_name")
 
 
-def lookup_rows(records: DataFrame) -> DataFrame:
+def lookup_rows(records: DataFrame, policy: BenefitPolicy) -> DataFrame:
     """The data rows of all calendars and rate sheets, with the ``match_key`` of each label."""
-    regions = [f"role = '{role}' AND {in_region.sql(*rows)}" for role, rows in DATA_ROWS.items()]
+    regions = [
+        f"role = '{role}' AND {in_region.sql(*rows)}" for role, rows in data_regions(policy).items()
+    ]
     values = named(
         label="coalesce(calendar_union, state)",
         match_key=f"coalesce({union_key.sql('calendar_union')}, state)",
@@ -84,11 +86,11 @@ def lookup_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def workbook_benefit_inputs(records: DataFrame) -> BenefitInputs:
+def workbook_benefit_inputs(records: DataFrame, policy: BenefitPolicy) -> BenefitInputs:
     """The inputs of the voucher rules for many folders, whose ids and lookups never mix."""
     sheets = {name: workbook_sheet(records, name) for name in CELL_READERS.keys() & WORKBOOK_NAMES}
     lists = workbook_sheet(records, *EXCLUSION_LISTS).withColumnRenamed("role", "list_name")
-    return benefit_inputs_from({**sheets, "exclusion_lists": lists}, scope=["folder"])
+    return benefit_inputs_from({**sheets, "exclusion_lists": lists}, ["folder"], policy)
 
 
 def check_payroll_folders(records: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ DOCUMENT_COLUMNS = (
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log at rest, ready to be parsed."""
-    return share_out(read_table(spark, data_dir, "webhook_requests"), "event_id")
+    return share_out(read_table(spark, data_dir, "webhook_requests"))
 
 
 def stream_requests(

@@ -41,15 +41,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
-def share_out(rows: DataFrame, key: str) -> DataFrame:
+def share_out(rows: DataFrame) -> DataFrame:
     """Spread rows that cost far more to parse than to move, if their scan leaves cores idle.
 
-    That is so for micro-batches and tables of few files. A large table is left where it is.
+    That is so for tables of few files, and for micro-batches, whose size is not known ahead. A
+    large table is left where it is.
     """
+    if rows.isStreaming:
+        return rows.hint("rebalance")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, key)
-    return rows
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
 
 def file_stream(

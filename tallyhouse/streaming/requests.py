@@ -23,10 +23,15 @@ from tallyhouse.sources.requests import (
     rejected_requests,
     without_accepted_bodies,
 )
+from tallyhouse.sources.tables import share_out
 from tallyhouse.storage import SharedPath, materialized
 from tallyhouse.streaming.job import StreamingJob
 
 
+def _parse(stream: DataFrame) -> DataFrame:
+    return parse_requests(share_out(stream))
+
+
 def _append_unseen(table: Table, requests: DataFrame, batch_id: int) -> None:
     """Store those of the distinct requests whose event no earlier batch has brought."""
     seen = within_range_of(table.read(), requests, "event_id")
@@ -42,7 +47,7 @@ class RequestIntake(StreamingJob):
         self.log = Table(folder / "log")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        entries = without_accepted_bodies(parse_requests(stream)).select(
+        entries = without_accepted_bodies(_parse(stream)).select(
             "event_id",
             "received_at",
             "status",
@@ -112,7 +117,7 @@ class InvoiceUpsert(StreamingJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        parsed = without_accepted_bodies(parse_requests(stream))
+        parsed = without_accepted_bodies(_parse(stream))
         self.invoices.create(self._invoice_rows(parsed).schema)
         self.rejected.create(rejected_requests(parsed).schema)
         return parsed
@@ -143,7 +148,7 @@ class IssuerTotals(StreamingJob):
         self.totals = Table(folder / "totals")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        documents = accepted_documents(parse_requests(stream)).select(
+        documents = accepted_documents(_parse(stream)).select(
             "access_key", *ARRIVAL_ORDER, *self._GROUP, "invoice_amount"
         )
         self.counted.create(documents.schema)
@@ -211,7 +216,7 @@ class FeedHealth(StreamingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour = hour_of("received_at").alias("hour_start")
-        events = parse_requests(stream).select("event_id", hour, "access_key")
+        events = _parse(stream).select("event_id", hour, "access_key")
         self.events.create(events.schema)
         self.hours.create(self._figures(events).schema)
         return events

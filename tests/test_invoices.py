@@ -76,6 +76,7 @@ def test_one_month_is_rewritten_alone(spark, tmp_path, out):
     data = write_tables(tmp_path / "b", invoice_headers=changed)
     control_totals = invoices.invoice_month_store(spark, data, str(out), months=["2025-04"])
     assert_rows(control_totals, [("2025-03", 1, 10, 1, 10), ("2025-04", 1, 99, 0, 0)])
+    assert totals.sales_total(spark, str(out), totals.MARCH_2025).first().total == 10
 
 
 def test_store_answers_like_the_raw_tables_from_one_months_folders(spark, sample_dir, out):

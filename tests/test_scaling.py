@@ -138,6 +138,7 @@ def test_summaries_count_repeated_rows_without_pairing_them(spark, tmp_path):
 @pytest.mark.parametrize(
     "job",
     [
+        vouchers.voucher_day_steps,
         vouchers.voucher_reasons,
         invoices.invoice_documents,
         invoices.invoice_feed_coverage,

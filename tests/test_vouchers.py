@@ -137,6 +137,19 @@ def test_report_is_published_per_period_and_company(spark, tmp_path, out):
     assert_rows(in_june.select("employee_id", "employer_amount"), [(1, 792), (2, 792)])
 
 
+def test_a_policy_with_another_state_reads_another_rate_row(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        employees=[("1", "1", "Gerente", "A MG"), ("2", "1", "Diretor", "A MG")],
+        union_calendar=[(2, "A MG", "20")],
+        state_rates=[(5, "Minas Gerais", "30"), (6, "Minas Gerais", "99")],
+    )
+    states = (*DEFAULT_POLICY.states, ("MG", "Minas Gerais"))
+    policy = BenefitPolicy(excluded_title="gerente", states=states)
+    report = vouchers.voucher_monthly_report(spark, data, policy=policy)
+    assert_rows(report.select("employee_id", "state", "total_amount"), [(2, "Minas Gerais", 600)])
+
+
 def test_report_stops_and_names_missing_columns(spark, tmp_path):
     drop_column(payroll(tmp_path), "employees", "union_name", "company")
     with pytest.raises(MissingColumnsError, match="company, union_name"):
