@@ -8,7 +8,6 @@ from tallyhouse.functions.cells import to_amount, to_id
 from tallyhouse.functions.money import sum_money
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.functions.text import safe_file_name
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.voucher_costs import AMOUNTS
 from tallyhouse.schemas import REPORT_FILE_STEM, REPORT_HEADINGS
 from tallyhouse.sinks.tables import Table, VersionedFolder, split_for_writing
@@ -82,11 +81,15 @@ def total_company_workbooks(workbooks: WorkbookFolder) -> DataFrame:
     grid = scan_workbooks(read_landing(workbooks.root.spark, str(workbooks.files_folder())))
     headings = {name: literal(REPORT_HEADINGS[name]) for name in ("final_days", *AMOUNTS)}
     owners = workbooks.manifest().selectExpr("path", "owner AS company")
-    counts = named(
-        n_workbooks="int(count_if(row_no IS NULL AND problem IS NULL))", n_rows="count(row_no)"
+    counts = named(readable="bool_and(problem IS NULL)", n_rows="count(row_no)")
+    per_file = promote_header(grid, headings).groupBy("path").agg(*counts, *_control_sums())
+    per_company = named(
+        n_workbooks="int(count_if(readable))",
+        n_rows="sum(n_rows)",
+        final_days="sum(final_days)",
+        **{name: sum_money(name) for name in AMOUNTS},
     )
-    rows = lookup(promote_header(grid, headings), owners, ["path"])
-    return rows.groupBy("company").agg(*counts, *_control_sums())
+    return per_file.join(owners, "path").groupBy("company").agg(*per_company)
 
 
 def write_folder_workbooks(
