@@ -19,7 +19,6 @@ from typing import BinaryIO
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,6 +32,7 @@ from tallyhouse.operators.ordering import OrderedGroups, running_sum
 from tallyhouse.sinks.tables import VersionedFolder
 from tallyhouse.sources.xlsx import DAY_ZERO
 from tallyhouse.storage import SharedPath, materialize
+from tallyhouse.task_files import open_file_system
 
 # A sheet has 1,048,576 rows, and the first holds the headings.
 ROWS_PER_WORKBOOK = 1_048_575
@@ -135,16 +135,6 @@ def _write_package(target: BinaryIO, rows_xml: Iterable[str]) -> int:
     return row_no
 
 
-def _open_file_system(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's handle on a qualified Hadoop path, which unlike a URI is not percent-encoded."""
-    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", folder).groups("")
-    if scheme == "file":
-        return LocalFileSystem(), path
-    arrow_scheme = "s3" if scheme == "s3a" else scheme
-    file_system, bucket = FileSystem.from_uri(f"{arrow_scheme}://{authority}")
-    return file_system, bucket + path
-
-
 def _write_files(lines: DataFrame, headings: Iterable[str], staging: SharedPath) -> DataFrame:
     """Write runs of ``(owner, path, xml, needs_escape)`` to ``staging/files``, and list them."""
     folder = staging.qualified()
@@ -159,7 +149,7 @@ def _write_files(lines: DataFrame, headings: Iterable[str], staging: SharedPath)
                 yield _escape_characters(xml) if needs_escape else xml
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_file_system(folder)
+        file_system, root = open_file_system(folder)
         all_lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         written = []
         for (owner, path), file_lines in groupby(all_lines, itemgetter(0, 1)):
