@@ -7,7 +7,6 @@ documents are drawn without replacement in proportion to it by the Gumbel top-k
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,24 +18,29 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import ngram_hashes, run_starts
 from tallyhouse.llm.side_tables import keep_ids
 from tallyhouse.llm.tasks import map_slices, slices, texts_of, whole_text
-from tallyhouse.llm.words import hash_strings, split_words
+from tallyhouse.llm.words import Words, hash_strings, split_words
 from tallyhouse.operators.ordering import OrderedGroups, running_sum
 from tallyhouse.storage import materialize
 
 BUCKETS = 1 << 16
 # Pseudo-count that draws the ratio of a rarely seen bucket towards 1.
 _PRIOR = 8.0
+# A longer text is counted whole but weighs only as much as this many words, so that a few huge
+# documents do not decide what is typical. Weights are whole numbers of parts, to add up exactly.
+_FULL_WEIGHT_WORDS, _WEIGHT_PARTS = 200, 1 << 12
+# By default, a draw is as large as the number of texts whose perplexity under the target model is
+# at most this many times that under the raw model.
+_TOLERATED_PERPLEXITY = 1.25
 # Applied in order, these turn "Café,42" into its shape "Aa,0".
 _SHAPE_RULES = ((r"[\p{Ll}\p{Lm}\p{Lo}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\p{N}+", "0"))
 
 
-def _features(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _features(words: Words, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bucket and text number of the unigrams and bigrams of words, and of their shapes.
 
     A shape also tells whether its word repeats the one before. Shapes let the models recognise
     shouting, symbol runs and stuttering in words that they have never seen.
     """
-    words = split_words(texts)
     shapes = words.vocabulary
     for pattern, replacement in _SHAPE_RULES:
         shapes = pc.replace_substring_regex(shapes, pattern, replacement)
@@ -54,9 +58,11 @@ def log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * buckets, np.int64)
         for rows in slices(batches):
-            first_cells = rows["model"].to_numpy() * buckets
-            for features, owners in _features(rows["text"], buckets):
-                counts += np.bincount(first_cells[owners] + features, minlength=len(counts))
+            words, first_cells = split_words(rows["text"]), rows["model"].to_numpy() * buckets
+            parts = np.ceil(_WEIGHT_PARTS / np.maximum(words.counts() / _FULL_WEIGHT_WORDS, 1))
+            for features, owners in _features(words, buckets):
+                cells = first_cells[owners] + features
+                counts += np.bincount(cells, parts[owners], len(counts)).astype(np.int64)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts[cells]})
 
@@ -66,7 +72,7 @@ def log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.
     partial_counts = both.mapInArrow(count_features, "cell long, n long")
     totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2 * buckets)
-    counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    counts[totals["cell"].to_numpy()] = totals["n"].to_numpy() / _WEIGHT_PARTS
     in_raw, in_target = counts.reshape(2, buckets)
     expected = in_raw * (in_target.sum() / max(in_raw.sum(), 1))
     return np.log((in_target + _PRIOR) / (expected + _PRIOR))
@@ -78,7 +84,7 @@ def importance_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
     def weigh_documents(rows: pa.RecordBatch) -> dict:
         counts, weights = np.zeros(len(rows), np.int64), np.zeros(len(rows))
-        for features, owners in _features(rows["text"], len(shared.value)):
+        for features, owners in _features(split_words(rows["text"]), len(shared.value)):
             counts += np.bincount(owners, minlength=len(rows))
             weights += np.bincount(owners, shared.value[features], len(rows))
         known = pa.array(weights, mask=counts == 0)
@@ -118,8 +124,8 @@ def resample(
     """Draw ``k`` of ``docs`` so that they resemble the texts of ``target``.
 
     Returns one row per input row: ``doc_id, n_features, log_weight, sample_key, rank, selected``.
-    By default ``k`` is the number of documents that are at least half as likely under the target
-    model as under the raw one, which estimates how much of the corpus is target-like.
+    By default ``k`` is the number of documents that the target model predicts nearly as well as
+    the raw one or better, which estimates how much of the corpus is target-like.
 
     Null texts and texts without words have no weight, rank last and are never selected. Equal
     keys rank by ``doc_id``, and repeated rows count separately. With an empty target, all weights
@@ -127,7 +133,7 @@ def resample(
     """
     weights = materialize(importance_weights(docs, log_ratios(docs, target, buckets)))
     if k is None:
-        k = weights.where(F.col("log_weight") >= math.log(0.5)).count()
+        k = weights.where(f"log_weight >= n_features * -ln({_TOLERATED_PERPLEXITY})").count()
     return gumbel_top_k(weights, k, seed)
 
 
