@@ -16,7 +16,7 @@ from tallyhouse.llm.license_rules import CUES, LEGAL_WORDING, RULES, STATEMENTS,
 from tallyhouse.llm.tasks import texts_of
 
 # A full stop that ends no abbreviation, or a line without words. Wrapped lines stay together.
-_SENTENCE_END = r"(?i)[.!?](?<!\b(?:v|ver|inc|ltd)\.)\s|\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = r"(?i)\.(?<!\b(?:v|ver|inc|ltd)\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 # Applied in order to a sentence in lower case. Only dots inside version numbers survive.
 _NORMALISATION = (
     (r"[^a-z0-9.]+|(?<![0-9])\.|\.(?![0-9])", " "),
