@@ -140,7 +140,7 @@ class _Codec:
     def __init__(self, tokenizer_json: str):
         config = json.loads(tokenizer_json)
         encoder = BacktrackingEncoder(config)
-        self.encode = PieceEncoder(lambda pieces: map(encoder.encode, pieces))
+        self.encode = PieceEncoder(config, lambda pieces: map(encoder.encode, pieces))
         spelled = {token: text.encode("latin-1") for token, text in _spellings(config).items()}
         spelled |= {token: text.encode() for text, token in _added_tokens(config).items()}
         # All tokens' bytes end to end, with their offsets. The last, empty entry is for unknown ids.

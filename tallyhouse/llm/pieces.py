@@ -1,12 +1,13 @@
 """Encoding a slice of texts piece by piece, so that a word seen before is not encoded again.
 
-A byte-level tokenizer never joins a visible character to the space after it. Cutting a text at such
-spaces therefore changes no token.
+A byte-level tokenizer never joins a visible character to the space after it, nor a letter to a
+punctuation mark. Cutting a text at such places therefore changes no token.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 from struct import pack
@@ -42,7 +43,7 @@ def is_plain_byte_level(config: dict) -> bool:
     )
 
 
-def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: pa.Array, is_mark: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the number of each text's first piece."""
     data, offsets = bytes_of(texts)
     # The character before a byte is visible if it is printable ASCII, or starts with a byte that
@@ -52,6 +53,10 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cuts[3:] |= (data[:-2] == 0xE0) | (data[:-2] >= 0xE4) & (data[:-2] <= 0xEF)
     cuts[:-1] &= data == 0x20
+    marks = np.flatnonzero(is_mark[data[2:]]) + 2
+    last, before_last = data[marks - 1] | 0x20, data[marks - 2]
+    # After 0xC3 stand the Latin-1 letters, and the two signs for times and divided by.
+    cuts[marks] = (last >= ord("a")) & (last <= ord("z")) | (before_last == 0xC3) & (last != 0xB7)
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return as_binary(data, bounds), np.searchsorted(bounds, offsets)
@@ -60,8 +65,11 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class PieceEncoder:
     """Wraps a function from pieces of text to their ids, with a cache of bounded size."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, config: dict, encode_pieces: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode_pieces = encode_pieces
+        in_added_tokens = "".join(token["content"] for token in config.get("added_tokens", ()))
+        marks = set(string.punctuation) - set(in_added_tokens)
+        self._is_mark = np.array([chr(byte) in marks for byte in range(256)])
         self._cache: dict[bytes, bytes] = {}
 
     def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
@@ -78,7 +86,7 @@ class PieceEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
-        pieces, first_pieces = _cut(texts)
+        pieces, first_pieces = _cut(texts, self._is_mark)
         distinct = pieces.dictionary_encode()
         packed = self._packed_ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4

@@ -11,6 +11,7 @@ key's fingerprint, which tells stored keys from others, and the place of its ids
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain, pairwise
@@ -152,15 +153,17 @@ class TokenStore:
 
 
 def _library_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.ListArray]:
+    # A task has one core, so the library's own threads would only take time from other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if is_plain_byte_level(json.loads(tokenizer_json)):
-        return PieceEncoder(encode)
+    if is_plain_byte_level(config := json.loads(tokenizer_json)):
+        return PieceEncoder(config, encode)
     return lambda texts: pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
 
 
