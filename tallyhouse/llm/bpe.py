@@ -143,13 +143,14 @@ class _Codec:
         self.encode = PieceEncoder(config, lambda pieces: map(encoder.encode, pieces))
         spelled = {token: text.encode("latin-1") for token, text in _spellings(config).items()}
         spelled |= {token: text.encode() for text, token in _added_tokens(config).items()}
-        # All tokens' bytes end to end, with their offsets. The last, empty entry is for unknown ids.
+        # All tokens' bytes end to end, with their offsets. An empty last entry serves unknown ids.
         entries = [spelled.get(token, b"") for token in range(max(spelled) + 2)]
         self._offset_table = pa.array(entries, pa.large_binary())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         tokens = ids.flatten().fill_null(-1).to_numpy().view(np.uint32)
-        data, offsets = bytes_of(self._offset_table.take(tokens.clip(0, len(self._offset_table) - 1)))
+        entries = tokens.clip(0, len(self._offset_table) - 1)
+        data, offsets = bytes_of(self._offset_table.take(entries))
         texts = as_binary(data, offsets[offsets_of(ids.value_lengths().to_numpy())])
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 

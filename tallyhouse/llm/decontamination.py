@@ -75,7 +75,7 @@ class _SeedIndex:
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, in blocks that are measured to exceed the bound by one item at most."""
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text()).distinct()
+    items = benchmark.select(F.expr("bigint(item_id) AS item_id"), whole_text()).distinct()
     n_blocks = 1
     while True:
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))

@@ -44,7 +44,7 @@ class _Block(NamedTuple):
 
 
 def _quantise(rows: pa.Table) -> _Block:
-    vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
+    vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(float).reshape(len(rows), -1)
     # Scaling by a power of two changes no cosine, and keeps squares from overflowing.
     peaks, exponents = np.frexp(np.abs(vectors).max(axis=1))
     vectors = np.ldexp(vectors, -exponents[:, None])
@@ -74,7 +74,9 @@ def _cosine_bounds(queries: _Block, candidates: _Block) -> tuple[np.ndarray, np.
     return estimates - errors, estimates + errors
 
 
-def _cosines(queries: _Block, candidates: _Block, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _cosines(
+    queries: _Block, candidates: _Block, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
     dots = np.empty(len(left))
     step = max(_VALUES_PER_RECOMPUTATION // queries.vectors.shape[1], 1)
     for start in range(0, len(left), step):

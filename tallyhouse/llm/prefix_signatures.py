@@ -101,7 +101,7 @@ def prefix_signatures(
     too_small = np.zeros(len(sizes), bool)
 
     # A pair is grouped as its smaller set is, so a set takes each grouping that a partner can have.
-    most_bits, least_bits = _group_bits(sizes, min_percent), _group_bits(sizes - slacks, min_percent)
+    most_bits, least_bits = (_group_bits(n, min_percent) for n in (sizes, sizes - slacks))
     for fewer in range((most_bits - least_bits).max() + 1):
         active = most_bits - fewer >= least_bits
         groups = tokens & ((np.int64(1) << np.maximum(most_bits - fewer, 0)) - 1)[owners]

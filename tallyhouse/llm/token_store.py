@@ -33,7 +33,9 @@ from tallyhouse.task_files import open_file, publish_file
 
 KEYS_PER_INDEX_PART = 1 << 17
 _KEY_COUNT = np.dtype("<u8")
-_ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")])
+_ENTRY = np.dtype(
+    [("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")]
+)
 _PLACES = "doc_id long, shard int, offset long, n_tokens int"
 _SPARK_HASH_SEED = 42
 

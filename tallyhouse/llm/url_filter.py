@@ -41,7 +41,8 @@ def _location(url: str) -> str:
 
 def _attribute(tag: str, name: str) -> str:
     pattern = literal(rf"""(?i)\s{name}\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""")
-    return f"""btrim(regexp_extract({tag}, {pattern}, 1), {literal(string.whitespace + '"' + "'")})"""
+    padding = literal(string.whitespace + "\"'")
+    return f"btrim(regexp_extract({tag}, {pattern}, 1), {padding})"
 
 
 def _references(html: str) -> str:
@@ -154,7 +155,8 @@ def filter_urls(
     located = stored.select("page_id", "source.*")
     locations = located.drop("page_id").union(edges.selectExpr("inline(array(source, target))"))
     best = side_table(_best_rules(locations, rules))
-    blocked = side_table(_blocked_aliases(edges, lookup(locations, best, ["host", "path"], "inner")))
+    ruled = lookup(locations, best, ["host", "path"], "inner")
+    blocked = side_table(_blocked_aliases(edges, ruled))
     return lookup(lookup(located, best, ["host", "path"]), blocked, ["address"]).selectExpr(
         "page_id",
         "host",

@@ -1,4 +1,4 @@
-"""The words of a slice of texts, kept so that work on a word is done once however often it occurs."""
+"""The words of a slice of texts, kept so that each distinct word is worked on only once."""
 
 from __future__ import annotations
 

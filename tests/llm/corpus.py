@@ -5,6 +5,8 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests.comparing import run_sql
+
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "size count n token tokens score rank label model component component_id ids sentences rule "
@@ -26,6 +28,10 @@ def documents(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), text=pa.string())
 
 
+def sql_rows(data_dir, sql):
+    return [tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()]
+
+
 def prose(seed, n_words, syllables=("ta", "ren", "mi", "sol", "ka", "du", "lo", "ven", "is", "or")):
     pick = random.Random(seed)
     return " ".join("".join(pick.choices(syllables, k=pick.randint(1, 3))) for _ in range(n_words))

@@ -7,8 +7,9 @@ from tallyhouse.llm.arrays import mix
 from tallyhouse.llm.decontamination import drop_leaks, find_leaks
 from tallyhouse.llm.queries import benchmark_leaks
 from tallyhouse.llm.tiling import greedy_tiles
-from tests.comparing import assert_rows, rows_of, run_sql
-from tests.llm.corpus import documents, prose, table
+from tallyhouse.sources.tables import read_tables
+from tests.comparing import assert_rows, rows_of
+from tests.llm.corpus import documents, prose, sql_rows, table
 
 ITEM = [f"word{number}" for number in range(20)]
 
@@ -58,7 +59,7 @@ def test_reordered_and_partial_items_are_found(spark):
         (9, None),
         (None, " ".join(ITEM)),
     ]
-    known = [(1, " ".join(ITEM)), (1, " ".join(ITEM)), (2, "too short"), (3, None), (None, "la " * 40)]
+    known = [*[(1, " ".join(ITEM))] * 2, (2, "too short"), (3, None), (None, "la " * 40)]
     leaks = find_leaks(documents(spark, docs), items(spark, known))
     expected = [
         (1, 1, 20, 20, 1.0, [(0, 100_000, 20)]),
@@ -82,8 +83,8 @@ def test_sample_leaks_are_found_with_one_block_or_several(spark, corpus_dir):
     sql = f"""SELECT doc_id, item_id FROM (SELECT doc_id, {plain} FROM documents) d
         JOIN (SELECT item_id, {plain} FROM benchmark) b ON contains(d.plain, b.plain)"""
     leaks = rows_of(benchmark_leaks(spark, corpus_dir))
-    whole = {tuple(row.values()) for row in run_sql(corpus_dir, sql).to_pylist()}
+    whole = set(sql_rows(corpus_dir, sql))
     assert whole and whole == {leak[:2] for leak in leaks if leak[4] == 1 and len(leak[5]) == 1}
 
-    docs, benchmark = (spark.read.parquet(f"{corpus_dir}/{n}.parquet") for n in ("documents", "benchmark"))
+    docs, benchmark = read_tables(spark, corpus_dir, "documents", "benchmark")
     assert_rows(find_leaks(docs, benchmark, block_bytes=3000), leaks)

@@ -7,8 +7,8 @@ import pytest
 from tallyhouse.llm import language
 from tallyhouse.llm.language import identify_languages, keep_languages, train_language_model
 from tallyhouse.llm.queries import document_languages
-from tests.comparing import assert_rows, run_sql
-from tests.llm.corpus import documents, prose, table
+from tests.comparing import assert_rows
+from tests.llm.corpus import documents, prose, sql_rows, table
 
 # Ten made-up languages, so that their bits fill more than one byte.
 SYLLABLES = {f"l{n}": [chr(0x4E00 + 10 * n + i) + "a" for i in range(6)] for n in range(10)}
@@ -29,7 +29,8 @@ def test_new_texts_get_their_language_and_letterless_ones_none(spark, model):
     texts = [prose(3, 5, syllables) for syllables in SYLLABLES.values()]
     texts += [prose(4, 10, SYLLABLES["l1"]) + " " + prose(5, 100_000, SYLLABLES["l2"])]
     rows = list(enumerate([*texts, None, "", "12 + 3!"]))
-    found = identify_languages(documents(spark, [*rows, rows[0], (None, texts[0])]), model).collect()
+    docs = documents(spark, [*rows, rows[0], (None, texts[0])])
+    found = identify_languages(docs, model).collect()
     assert [row.lang_pred for row in found] == [*SYLLABLES, "l2", "und", "und", "und", "l0", "l0"]
     assert all(row.score == 0 if row.lang_pred == "und" else 0.9 < row.score <= 1 for row in found)
 
@@ -66,7 +67,7 @@ def test_empty_tables_and_too_many_languages(spark, model, monkeypatch):
 
 
 def test_held_out_accuracy(spark, corpus_dir):
-    truth = dict(zip(*run_sql(corpus_dir, "SELECT doc_id, lang FROM documents").to_pydict().values()))
+    truth = dict(sql_rows(corpus_dir, "SELECT doc_id, lang FROM documents"))
     found = document_languages(spark, corpus_dir).collect()
     assert len(found) == len(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)

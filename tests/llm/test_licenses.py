@@ -1,7 +1,7 @@
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.queries import document_licenses
-from tests.comparing import plan_of, run_sql
-from tests.llm.corpus import documents, prose
+from tests.comparing import assert_rows, plan_of
+from tests.llm.corpus import documents, prose, sql_rows
 
 BSD_2 = """Copyright (c) 2020 Example Inc. All rights reserved.
 
@@ -16,7 +16,7 @@ GPL_HEADER = """# You can redistribute it under the terms of the GNU General Pub
 # published by the Free Software Foundation; either version 2 of the License, or
 # (at your option) any later version. See the GNU General Public License for more details."""
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it."
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+MIT_NOTICE = "The copyright notice and this permission notice shall be included in all copies."
 
 CASES = [
     (None, [], "none"),
@@ -55,7 +55,8 @@ def test_sentences_and_rules_name_the_licences(spark):
 
 def test_every_row_gets_a_result_and_an_empty_table_none(spark):
     rows = [(1, "MIT License"), (1, "MIT License"), (None, "MIT License")]
-    assert [row.licenses for row in scan_licenses(documents(spark, rows)).collect()] == [["MIT"]] * 3
+    found = scan_licenses(documents(spark, rows)).collect()
+    assert [row.licenses for row in found] == [["MIT"]] * 3
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
@@ -67,4 +68,4 @@ def test_the_scan_needs_no_shuffle_and_no_python(spark, corpus_dir):
 def test_all_licence_lines_of_the_sample_are_recognised(spark, corpus_dir):
     sql = "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)license|reserved')"
     declared = document_licenses(spark, corpus_dir).where("size(licenses) > 0")
-    assert {row.doc_id for row in declared.collect()} == set(run_sql(corpus_dir, sql)[0].to_pylist())
+    assert_rows(declared.select("doc_id"), sql_rows(corpus_dir, sql))

@@ -14,7 +14,8 @@ def write_tables(spark, folder, rows, good_ids, items):
     labels = [{"doc_id": doc_id, "quality": 1} for doc_id in good_ids]
     layout = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
     pq.write_table(pa.Table.from_pylist(labels, layout), folder / "labels.parquet")
-    benchmark = {"item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, "string")}
+    numbers = pa.array(range(len(items)), pa.int64())
+    benchmark = {"item_id": numbers, "text": pa.array(items, pa.string())}
     pq.write_table(pa.table(benchmark), folder / "benchmark.parquet")
 
 

@@ -1,9 +1,11 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.quality import gumbel_top_k, resample
 from tallyhouse.llm.queries import approved_documents, quality_sample
+from tallyhouse.sources.tables import read_tables
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, prose
 
@@ -23,7 +25,7 @@ def test_draws_follow_the_weights_whatever_the_partitioning(spark, many_blocks):
 def test_junk_and_empty_texts_are_not_drawn(spark):
     good = [(number, prose(number, 200)) for number in range(40)] + [(40, prose(40, 100_000))]
     # Made-up junk: shouting, a table row and stuttering.
-    junk = [(50, prose(1, 200).upper()), (51, prose(2, 200).replace(" ", " | ")), (52, "zzz " * 200)]
+    junk = enumerate([prose(1, 200).upper(), prose(2, 200).replace(" ", " | "), "zzz " * 200], 50)
     rows = [*good, good[0], (None, prose(60, 200)), *junk, (60, None), (61, ""), (62, " \n")]
     found = resample(documents(spark, rows), documents(spark, [*good[20:], (1, None)])).collect()
     assert sorted(row.rank for row in found) == list(range(1, len(rows) + 1))
@@ -41,13 +43,14 @@ def test_empty_tables_and_a_stated_size(spark):
 
 
 def test_held_out_accuracy(spark, corpus_dir):
-    docs, labels = (spark.read.parquet(f"{corpus_dir}/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = read_tables(spark, corpus_dir, "documents", "labels")
     drawn = resample(docs, approved_documents(docs, labels.where("doc_id % 2 = 0")))
     held_out = drawn.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(held_out.selectExpr("quality", "int(selected) AS n").groupBy("quality").avg("n").collect())
+    kept = dict(held_out.groupBy("quality").agg(F.expr("avg(int(selected))")).collect())
     assert kept[1] > 0.97 and kept[0] < 0.1
 
 
 def test_the_job_weighs_every_document(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
-    assert rows_of(quality_sample(spark, corpus_dir).select("doc_id")) == rows_of(docs.select("doc_id"))
+    weighed = quality_sample(spark, corpus_dir)
+    assert rows_of(weighed.select("doc_id")) == rows_of(docs.select("doc_id"))

@@ -12,14 +12,15 @@ from tallyhouse.llm.perfect_hash import buckets_of, find_pilots, slots_of
 from tallyhouse.llm.pieces import read_tokenizer
 from tallyhouse.llm.queries import stored_tokens
 from tallyhouse.llm.token_store import TokenStore, write_token_store
-from tests.comparing import assert_rows, run_sql
-from tests.llm.corpus import documents, prose
+from tests.comparing import assert_rows
+from tests.llm.corpus import documents, prose, sql_rows
 
 
 def expected_rows(texts, end_id, tokenizer_path=None):
     library = Tokenizer.from_str(read_tokenizer(tokenizer_path))
     keys = sorted(texts)
-    lists = [[*library.encode(texts[key] or "", add_special_tokens=False).ids, end_id] for key in keys]
+    encoded = library.encode_batch([texts[key] or "" for key in keys], add_special_tokens=False)
+    lists = [[*one.ids, end_id] for one in encoded]
     return list(zip(keys, accumulate(map(len, lists), initial=0), map(len, lists), lists))
 
 
@@ -64,6 +65,6 @@ def test_an_empty_store_holds_nothing_and_is_not_overwritten(spark, out):
 
 
 def test_sample_documents_are_read_back_whole(spark, corpus_dir):
-    texts = dict(zip(*run_sql(corpus_dir, "SELECT doc_id, text FROM documents").to_pydict().values()))
+    texts = dict(sql_rows(corpus_dir, "SELECT doc_id, text FROM documents"))
     expected = [(*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in expected_rows(texts, 2)]
     assert_rows(stored_tokens(spark, corpus_dir), expected)

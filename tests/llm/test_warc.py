@@ -10,8 +10,8 @@ import pytest
 from tallyhouse.llm import side_tables
 from tallyhouse.llm.queries import archived_pages
 from tallyhouse.llm.warc import read_archives, resolve_revisits, write_archives
-from tests.comparing import assert_rows, run_sql
-from tests.llm.corpus import table
+from tests.comparing import assert_rows
+from tests.llm.corpus import sql_rows, table
 
 # A made-up payload that looks like the start of a record.
 TRICKY = b"\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n\xff\x00"
@@ -97,6 +97,6 @@ def test_sample_pages_are_read_back_whole(spark, corpus_dir):
     sql = "SELECT page_id, encode(html), nullif(max(page_id) OVER (PARTITION BY html), page_id)"
     expected = [
         (page_id, len(body), digest(body), "response" if original is None else "revisit", original)
-        for page_id, body, original in zip(*run_sql(corpus_dir, f"{sql} FROM pages").to_pydict().values())
+        for page_id, body, original in sql_rows(corpus_dir, f"{sql} FROM pages")
     ]
     assert_rows(archived_pages(spark, corpus_dir), expected)
