@@ -19,8 +19,9 @@ from tallyhouse.operators.columns import derive
 from tallyhouse.operators.trends import monthly_sales
 from tallyhouse.storage import materialize
 
-# The regression learns from forecasting this many of the latest known months.
-_TRAINING_MONTHS = 3
+# The regression learns from forecasting every earlier month, each with this share of the weight of
+# the month after it.
+_TRAINING_MEMORY = 0.7
 # How much of its weight a month keeps with each month of age, in the short and the long average.
 _SHORT_MEMORY, _LONG_MEMORY = 0.6, 0.9
 _RIDGE_PENALTY = 1.0
@@ -49,9 +50,10 @@ _FEATURES = {
 
 
 def _histories(sales: DataFrame, month: date) -> DataFrame:
-    """Each issuer's features ahead of ``month`` (``months_back`` 0) and of each training month."""
-    origins = monthly_sales(sales).selectExpr(
-        "*", f"explode(sequence(0, {_TRAINING_MONTHS})) AS months_back"
+    """Each issuer's features ahead of ``month`` (``months_back`` 0) and of each earlier month."""
+    aged = derive(monthly_sales(sales), months_ago=f"{month_number.sql(literal(month))} - month_no")
+    origins = aged.where("months_ago >= 0").selectExpr(
+        "*", "explode(sequence(0, months_ago)) AS months_back"
     )
     figures = named(
         previous_total=sum_money("total", where="age = 1"),
@@ -59,7 +61,7 @@ def _histories(sales: DataFrame, month: date) -> DataFrame:
         **_FEATURES,
     )
     return (
-        derive(origins, age=f"{month_number.sql(literal(month))} - months_back - month_no")
+        derive(origins, age="months_ago - months_back")
         .groupBy("issuer_tax_id", "months_back")
         .agg(*figures)
         .where("regularity IS NOT NULL")
@@ -67,9 +69,10 @@ def _histories(sales: DataFrame, month: date) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> list[float]:
-    """Ridge regression. Spark sums the normal equations, which fit in one row."""
+    """Weighted ridge regression. Spark sums the normal equations, which fit in one row."""
     terms = [*_FEATURES, _log_sales("actual_total")]
-    sums = [fill_zero(f"sum({feature} * {term})") for feature in _FEATURES for term in terms]
+    weight = f"pow({_TRAINING_MEMORY}, months_back - 1)"
+    sums = [fill_zero(f"sum({weight} * {name} * {term})") for name in _FEATURES for term in terms]
     equations = np.array(training.agg(*sums).first()).reshape(len(_FEATURES), len(terms))
     penalized = equations[:, :-1] + _RIDGE_PENALTY * np.eye(len(_FEATURES))
     return np.linalg.solve(penalized, equations[:, -1]).tolist()

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.money import ratio, sum_money
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.columns import derive
 from tallyhouse.operators.invoices import InvoiceTables
 from tallyhouse.operators.joins import count_copies, lookup
+from tallyhouse.operators.ordering import OrderedGroups, group_sum, running_sum
 from tallyhouse.storage import materialize
 
-# k-means needs vectors of bounded length. Beyond this many categories, the rarer ones share
-# dimensions by feature hashing. Distances are always reported over the categories themselves.
-_MAX_DIMENSIONS = 256
 _MAX_ITERATIONS = 40
 _SEED = 7
 
@@ -37,17 +36,13 @@ def category_shares(tables: InvoiceTables) -> DataFrame:
 
 
 def _profiles(shares: DataFrame) -> DataFrame:
-    """Each issuer's shares as a ``profile`` array."""
-    by_frequency = shares.groupBy("category").count().orderBy(F.desc("count"), "category")
-    leading = [row.category for row in by_frequency.take(_MAX_DIMENSIONS)]
-    own_place = f"nullif(array_position({literal(leading)}, category), 0) - 1"
-    place = f"coalesce({own_place}, pmod(hash(category), {_MAX_DIMENSIONS}))"
-    sums = [
-        f"double(sum(CAST(if(place = {n}, share, 0) AS DECIMAL(18,17))))"
-        for n in range(max(len(leading), 1))
-    ]
-    per_issuer = derive(shares, place=place).groupBy("issuer_tax_id")
-    return per_issuer.agg(*named(profile=f"array({', '.join(sums)})"))
+    """Each issuer's ``profile``: a sparse vector with a dimension for every category, as JSON."""
+    categories = OrderedGroups.of(shares.select("category").distinct(), [], ["category"])
+    numbered = categories.with_columns(number=running_sum("1"), n_categories=group_sum("1")).rows
+    sold = named(entries="sort_array(collect_list(struct(number - 1 AS place, share)))")
+    vector = "struct(0 AS type, n_categories AS size, entries.place indices, entries.share values)"
+    per_issuer = lookup(shares, numbered, ["category"]).groupBy("issuer_tax_id", "n_categories")
+    return per_issuer.agg(*sold).selectExpr("issuer_tax_id", f"to_json({vector}) AS profile")
 
 
 def _fill_empty_segments(assigned: DataFrame, empty: list[int]) -> DataFrame:
@@ -63,13 +58,15 @@ def _fill_empty_segments(assigned: DataFrame, empty: list[int]) -> DataFrame:
 def _assign_segments(profiles: DataFrame, n_segments: int) -> DataFrame:
     few = sorted(row.profile for row in profiles.select("profile").distinct().take(n_segments + 1))
     if len(few) <= n_segments:
-        place = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("profile"))
-        return profiles.withColumn("segment", (place - 1).cast("int"))
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
+        return derive(profiles, segment=f"int(array_position({literal(few)}, profile) - 1)")
+    # JSON is the one way to a sparse vector that does not pass through Python.
+    layout = StructType().add("vector", VectorUDT())
+    features = F.from_json(F.format_string('{"vector":%s}', "profile"), layout)["vector"]
+    vectors = profiles.withColumn("features", features)
     k_means = KMeans(k=n_segments, predictionCol="segment", maxIter=_MAX_ITERATIONS, seed=_SEED)
     model = k_means.fit(vectors)
-    empty = [segment for segment, size in enumerate(model.summary.clusterSizes) if size == 0]
-    return _fill_empty_segments(model.transform(vectors), empty)
+    filled = {segment for segment, size in enumerate(model.summary.clusterSizes) if size}
+    return _fill_empty_segments(model.transform(vectors), sorted({*range(n_segments)} - filled))
 
 
 def _distances(shares: DataFrame, segments: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sketches against exact counts, and models against held-out data."""
 
+import json
 import math
 from collections import Counter
 from datetime import date, timedelta
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.operators import segments, sketches
-from tallyhouse.operators.forecasts import forecast_sales
+from tallyhouse.operators.forecasts import _histories, forecast_sales
 from tallyhouse.operators.invoices import InvoiceTables
 from tallyhouse.plans import audits, estimates
 from tallyhouse.plans.shared_sql import LINES, total
@@ -142,6 +143,21 @@ def test_few_profiles_get_a_segment_each(spark, tmp_path):
     assert_rows(found, [("a", 0, 0.0), ("b", 0, 0.0), ("c", 1, 0.0)])
 
 
+def test_rare_categories_tell_profiles_apart(spark, tmp_path):
+    kinds = {firm: [*map(str, range(300)), f"only {firm}"] for firm in "abcdefghij"}
+    sales = [(firm, kind) for firm, sold in kinds.items() for kind in sold]
+    data = write_tables(
+        tmp_path,
+        invoice_headers=[(n, firm, None, None, firm) for n, firm in enumerate(kinds)],
+        invoice_items=[
+            (n, firm, "", "1", "1", "", "", kind) for n, (firm, kind) in enumerate(sales)
+        ],
+    )
+    profiles = segments._profiles(segments.category_shares(scan_invoice_tables(spark, data)))
+    assert {json.loads(row.profile)["size"] for row in profiles.collect()} == {310}
+    assert {row.segment for row in estimates.issuer_segments(spark, data).collect()} == {*range(8)}
+
+
 def test_empty_segments_are_filled(spark):
     rows = [([0.1], 0), ([0.2], 0), ([0.3], 0), ([0.3], 0), ([0.9], 3)]
     assigned = spark.createDataFrame(rows, "profile array<double>, segment int")
@@ -174,6 +190,18 @@ def test_forecast_does_not_see_its_own_month(spark, sample_dir):
     assert_rows(forecast_sales(sales, month).select("issuer_tax_id", "forecast_total"), expected)
 
 
+def test_forecast_learns_from_old_months_too(spark, tmp_path):
+    months = list(enumerate(["2024-01-01", "2024-02-01"]))
+    data = write_tables(
+        tmp_path,
+        invoice_headers=[(n, day, day, "", "F1") for n, day in months],
+        invoice_items=[(n, day, "", "1", "100", "5102") for n, day in months],
+    )
+    histories = _histories(scan_invoice_tables(spark, data).sales(), date(2025, 6, 1))
+    targets = histories.where("months_back > 0").select("months_back", "actual_total")
+    assert_rows(targets, [(back, 100 if back == 16 else 0) for back in range(1, 17)])
+
+
 def test_planted_anomalies_rank_first_for_the_right_reason(spark, tmp_path):
     mondays = [date(2025, 1, 6) + timedelta(weeks=n % 20) for n in range(200)]
     usual = {f"u{n}": (f"{day} 10:00", 95 + n % 11, 0.18, "49") for n, day in enumerate(mondays)}
