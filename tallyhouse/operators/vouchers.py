@@ -31,13 +31,14 @@ _PERSON = ("employee_id",)
 
 @dataclass(frozen=True)
 class BenefitPolicy:
-    """The terms of one voucher run."""
+    """The terms of one voucher run. ``rate_rows`` are the first and last row of valid rates."""
 
     period: Period = Period(date(2025, 4, 15), date(2025, 5, 15))
     employer_share: Decimal = Decimal("0.80")
     employee_share: Decimal = Decimal("0.20")
     excluded_title: str = "DIRETOR"
     states: Sequence[tuple[str, str]] = STATES
+    rate_rows: tuple[int, int] = (1, 4)
 
     def __post_init__(self) -> None:
         if self.period.end < self.period.start:

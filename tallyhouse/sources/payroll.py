@@ -41,11 +41,8 @@ RawSheets = Mapping[str, DataFrame]
 
 
 def data_regions(policy: BenefitPolicy = DEFAULT_POLICY) -> dict[str, tuple[int, int | None]]:
-    """The first and last row with data in the two lookup sheets; the rest holds titles and notes.
-
-    The rate sheet has one row for each of the policy's states.
-    """
-    return {"union_calendar": (2, None), "state_rates": (1, len(policy.states))}
+    """The first and last row with data in the two lookup sheets; the rest is titles and notes."""
+    return {"union_calendar": (2, None), "state_rates": policy.rate_rows}
 
 
 def read_raw_sheets(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

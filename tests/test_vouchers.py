@@ -145,7 +145,7 @@ def test_a_policy_with_another_state_reads_another_rate_row(spark, tmp_path):
         state_rates=[(5, "Minas Gerais", "30"), (6, "Minas Gerais", "99")],
     )
     states = (*DEFAULT_POLICY.states, ("MG", "Minas Gerais"))
-    policy = BenefitPolicy(excluded_title="gerente", states=states)
+    policy = BenefitPolicy(excluded_title="gerente", states=states, rate_rows=(1, 5))
     report = vouchers.voucher_monthly_report(spark, data, policy=policy)
     assert_rows(report.select("employee_id", "state", "total_amount"), [(2, "Minas Gerais", 600)])
 
@@ -190,3 +190,12 @@ def test_large_company_continues_in_full_ordered_workbooks(spark, tmp_path, out,
     assert [len(sheet) - 1 for sheet in sheets] == [10, 10, 10, 5]
     written = [cells[0] for sheet in sheets for cells in sheet[1:]]
     assert written == sorted(ids, key=lambda person: int(person or 0))
+
+
+def test_a_policy_for_one_state_still_finds_its_rate(spark, tmp_path):
+    data = write_tables(
+        tmp_path, employees=[("1", "7", "", "B RJ")], union_calendar=CALENDAR, state_rates=RATES
+    )
+    policy = BenefitPolicy(states=(("RJ", "Rio de Janeiro"),))
+    report = monthly_benefit(load_benefit_inputs(spark, data, policy), policy)
+    assert report.first().total_amount == Decimal("745.50")
