@@ -1,90 +1,111 @@
 """Replies in Portuguese prose to questions about totals, with their reasoning and their gaps.
 
-Every figure in a reply comes from ``answer_questions``, so a reply is exact and repeatable.
+Every figure in a reply comes from ``sum_terms``, so a reply is exact and repeatable. A question
+that is not wholly understood gets no figure at all.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.money import as_total, format_brl, sum_money
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.functions.text import brazilian_date, sentence
 from tallyhouse.operators.columns import derive
 from tallyhouse.operators.invoices import InvoiceTables
-from tallyhouse.operators.questions import FILTERS, answer_questions
-from tallyhouse.schemas import SALES_CFOPS
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.questions import FILTERS, asked_category, asked_codes, sum_terms
+from tallyhouse.operators.wordings import as_asked, read_wordings
 from tallyhouse.storage import materialize
 
-_MONTHS = "janeiro|fevereiro|março|abril|maio|junho|julho|agosto|setembro|outubro|novembro|dezembro"
-_CFOP = r"\d\.?\d{3}\b"
-_MONTH_OR_YEAR = rf"\b(?:({_MONTHS}) de|em|ano de) ([12]\d\d\d)\b"
-_NEXT_FILTER = r"(?= (?:desde|até|entre|com|em|n[oa]|d[oa] (?:emitente|empresa))\b| ?[?.,;!]|\z)"
-_CATEGORY = rf"\b(?:categoria|em) (?!(?:{_MONTHS}|vendas?)\b)(\pL[\pL ]*?){_NEXT_FILTER}"
-_MENTIONS_SALES = r"\b(vend(?:as?|id[oa]s?|emos))\b"
-_ASKS_FOR_TOTAL = r"\b(total|soma|somam|quanto|montante|valor|faturad[oa]|faturamento)\b"
-
-_GUIDANCE = "Diga qual total deseja e, se quiser, o período, CFOP, NCM, emitente ou categoria."
-
-
-def _found(pattern: str, group: int = 1) -> str:
-    return f"nullif(regexp_extract(question, {literal(f'(?iU){pattern}')}, {group}), '')"
-
-
-def _day_after(words: str) -> str:
-    day = _found(rf"\b(?:{words}) (\d\d/\d\d/[12]\d\d\d)")
-    return f"try_cast(array_join(reverse(split({day}, '/')), '-') AS DATE)"
-
-
-def _filters_in_wording() -> dict[str, str]:
-    """The filters that a question names in the usual phrases."""
-    year = f"try_cast({_found(_MONTH_OR_YEAR, 2)} AS INT)"
-    month_name = f"lower({_found(_MONTH_OR_YEAR)})"
-    month = f"nullif(int(array_position({literal(_MONTHS.split('|'))}, {month_name})), 0)"
-    first_day = f"make_date({year}, coalesce({month}, 1), 1)"
-    last_day = f"last_day(make_date({year}, coalesce({month}, 12), 1))"
-    listed = _found(rf"\bCFOPs? ({_CFOP}(?:(?:, ?| ou | e ){_CFOP})*+)")
-    sales = f"if({_found(_MENTIONS_SALES)} IS NULL, NULL, {literal(SALES_CFOPS)})"
-    issuer = _found(r"\b(?:emitente|empresa|CNPJ) (\d[\d./-]*\d)")
-    return {
-        "date_from": f"coalesce({_day_after('desde|de|entre|em')}, {first_day})",
-        "date_to": f"coalesce({_day_after('até|a|e|em')}, {last_day})",
-        "cfops": f"coalesce(regexp_extract_all({listed}, {literal(_CFOP)}, 0), {sales})",
-        "ncm": _found(r"\bNCM (\d(?:[\d.]*\d)?)"),
-        "issuer_tax_id": f"translate({issuer}, './-', '')",
-        "category": _found(_CATEGORY),
-    }
-
+_GUIDANCE = (
+    "Peça um total e, se quiser, o imposto, período, CFOP, NCM, empresa, categoria ou agrupamento."
+)
+
+
+def requests_in(questions: DataFrame) -> DataFrame:
+    """What each question asks for. A filter that the asker has set overrides the wording's."""
+    given = {name: name if name in questions.columns else "NULL" for name in FILTERS}
+    given["cfops"] = f"if(array_size({given['cfops']}) > 0, {given['cfops']}, NULL)"
+    given["ncms"] = "nvl2({0}, array({0}), NULL)".format(given.pop("ncm"))
+    any_given = " OR ".join(f"{value} IS NOT NULL" for value in given.values())
+    wordless = f"coalesce({as_asked.sql('question')}, '') = ''"
+    requests = named(
+        **{name: f"coalesce({value}, worded.{name})" for name, value in given.items()},
+        measure="worded.measure",
+        compared_from="worded.compared_from",
+        compared_to="worded.compared_to",
+        group_by="worded.group_by",
+        except_cfops=f"worded.except_cfops AND {given['cfops']} IS NULL",
+        company=f"if({given['issuer_tax_id']} IS NULL, worded.company, NULL)",
+        gap=f"if({wordless} AND ({any_given}), NULL, gap)",
+    )
+    return read_wordings(questions).select("question_id", "question", *requests)
 
-def with_filters_from_wording(questions: DataFrame) -> DataFrame:
-    """Fill each filter that the asker left unset, or the table lacks, from the question's text.
 
-    ``understood`` is false where no filter was set and the text asks for no total.
-    """
-    given = {name: name for name in FILTERS if name in questions.columns}
-    if "cfops" in given:
-        given["cfops"] = "if(array_size(cfops) > 0, cfops, NULL)"
-    signs = [f"{value} IS NOT NULL" for value in (_found(_ASKS_FOR_TOTAL), *given.values())]
-    filters = {
-        name: f"coalesce({given.get(name, 'NULL')}, {worded})"
-        for name, worded in _filters_in_wording().items()
-    }
-    return derive(questions, **filters, understood=" OR ".join(signs))
+def _named_issuers(requests: DataFrame, tables: InvoiceTables) -> DataFrame:
+    """``(company, named_tax_id)`` for each issuer that bears a name that is asked about."""
+    names = requests.select("company").dropna().distinct()
+    if names.isEmpty():
+        return derive(names, named_tax_id="company").limit(0)
+    issuers = tables.require("issuer_name").invoices.selectExpr(
+        f"{as_asked.sql('issuer_name')} AS company", "issuer_tax_id AS named_tax_id"
+    )
+    return materialize(lookup(issuers.dropna().distinct(), names, ["company"], "semi"))
+
+
+def _figures(requests: DataFrame, issuers: DataFrame, tables: InvoiceTables) -> DataFrame:
+    """Per question and group with lines: the figures of its period, and of any compared one."""
+    periods = """array_compact(array(
+        struct(false AS compared, date_from, date_to),
+        nvl2(compared_from, struct(
+            true AS compared, compared_from AS date_from, compared_to AS date_to), NULL)))"""
+    # "All but these codes" is all lines, less those of each code.
+    cfops = f"""concat(
+        if(cfops IS NULL OR except_cfops, array(struct(string(NULL) cfop, 1 weight)), array()),
+        transform(
+            coalesce({asked_codes.sql("cfops")}, array()),
+            code -> struct(code AS cfop, if(except_cfops, -1, 1) AS weight)))"""
+    terms = (
+        lookup(requests.where("gap IS NULL"), issuers, ["company"])
+        .selectExpr("*", f"inline({cfops})")
+        .selectExpr("*", f"explode_outer({asked_codes.sql('ncms')}) AS ncm")
+        .selectExpr(
+            *"question_id measure group_by cfop weight ncm".split(),
+            "coalesce(issuer_tax_id, named_tax_id) AS issuer_tax_id",
+            f"{asked_category.sql('category')} AS category",
+            f"inline({periods})",
+        )
+    )
+    figures = named(
+        n_lines="sum(if(compared, 0, n_lines))",
+        total=sum_money("total", "NOT compared"),
+        compared_lines="sum(if(compared, n_lines, 0))",
+        compared_total=sum_money("total", "compared"),
+        n_unpriced="sum(n_unpriced)",
+    )
+    sums = sum_terms(terms, tables, ["question_id", "compared"]).where("n_lines > 0")
+    return sums.groupBy("question_id", "group_value").agg(*figures)
 
 
 def _reasoning() -> str:
     filters = [
         sentence.sql("emissão a partir de {}", brazilian_date.sql("date_from")),
         sentence.sql("emissão até {}", brazilian_date.sql("date_to")),
-        sentence.sql("CFOP {}", "array_join(cfops, ' ou ', '(vazio)')"),
-        sentence.sql("NCM {}", "ncm"),
-        sentence.sql("emitente {}", "issuer_tax_id"),
+        sentence.sql("comparada com {}", "date_format(compared_from, 'MM/yyyy')"),
+        sentence.sql(
+            "{}CFOP {}", "if(except_cfops, 'exceto ', '')", "array_join(cfops, ' ou ', '(vazio)')"
+        ),
+        sentence.sql("NCM {}", "array_join(ncms, ' ou ')"),
+        sentence.sql("emitente {}", "coalesce(issuer_tax_id, company)"),
         sentence.sql("categoria {}", "category"),
     ]
     return sentence.sql(
         "Dados: todos os itens, cada um com o cabeçalho mais recente da sua nota. Filtros: {}. "
-        "Base de cálculo: a soma do valor de {} item(ns).",
+        "Base de cálculo: a soma do {} de {} item(ns).",
         f"coalesce(nullif(concat_ws('; ', {', '.join(filters)}), ''), 'nenhum')",
-        "n_lines",
+        "if(measure = 'line_amount', 'valor', upper(measure))",
+        "n_lines + coalesce(compared_lines, 0)",
     )
 
 
@@ -92,32 +113,71 @@ def _missing_information() -> str:
     unpriced = sentence.sql("{} item(ns) sem valor legível não entram na soma.", "n_unpriced")
     return f"""nullif(concat_ws(' ',
         CASE
+            WHEN gap IS NOT NULL THEN concat_ws(' ', gap, {literal(_GUIDANCE)})
             WHEN date_from > date_to THEN 'A data inicial é posterior à final; corrija o período.'
-            WHEN n_lines = 0 THEN 'Confira os códigos, o emitente, a categoria e o período.'
+            WHEN status = 'no_data' THEN 'Confira os códigos, o emitente, a categoria e o período.'
             WHEN n_unpriced > 0 THEN {unpriced}
         END,
-        if(coalesce(date_from, date_to) IS NULL, 'Sem um período, vale todo o histórico.', NULL)
+        if(gap IS NULL AND coalesce(date_from, date_to) IS NULL,
+            'Sem um período, vale todo o histórico.', NULL)
     ), '')"""
 
 
+def _answer() -> str:
+    group = sentence.sql(
+        " {} {}",
+        "decode(group_by, 'category', 'da categoria', 'issuer_tax_id', 'do emitente')",
+        "coalesce(group_value, '(sem informação)')",
+    )
+    tax = "if(measure = 'line_amount', NULL, ' de ' || upper(measure))"
+    subject = f"concat_ws('', 'o total', {tax}, {group})"
+    comparison = sentence.sql(
+        "Resposta: {} é {} em {} e {} em {}, uma diferença de {}.",
+        subject,
+        format_brl.sql("total"),
+        "date_format(date_from, 'MM/yyyy')",
+        format_brl.sql("compared_total"),
+        "date_format(compared_from, 'MM/yyyy')",
+        format_brl.sql("compared_total - total"),
+    )
+    single = sentence.sql("Resposta: {} é {}.", subject, format_brl.sql("total"))
+    return f"""CASE status
+        WHEN 'unclear' THEN 'Não posso responder a esta pergunta.'
+        WHEN 'no_data' THEN 'Resposta: nenhum item atende à pergunta.'
+        ELSE coalesce({comparison}, {single})
+    END"""
+
+
 def reply_to_questions(questions: DataFrame, tables: InvoiceTables) -> DataFrame:
-    """Per question: the figures, the ``reasoning``, any ``missing_information`` and the ``reply``.
+    """The figures, the ``reasoning``, any ``missing_information`` and the ``reply``.
 
-    A question that cannot be understood gets status ``unclear`` and no figures.
+    A question has one row, or if it asks for a breakdown, one for each ``group_value`` with lines.
+    A comparison's second month is in ``compared_lines`` and ``compared_total``. A question with a
+    phrase, day or company that is not known has status ``unclear`` and no figures.
     """
-    answers = answer_questions(materialize(with_filters_from_wording(questions)), tables)
-    findings = named(
-        status="if(understood, status, 'unclear')",
-        n_lines="if(understood, n_lines, NULL)",
-        total="if(understood, total, NULL)",
-        reasoning=f"if(understood, {_reasoning()}, NULL)",
-        missing_information=f"if(understood, {_missing_information()}, {literal(_GUIDANCE)})",
-        verdict=f"""CASE
-            WHEN NOT understood THEN 'Não entendi a pergunta.'
-            WHEN n_lines = 0 THEN 'Resposta: nenhum item atende à pergunta.'
-            ELSE {sentence.sql("Resposta: o total é {}.", "total_text")}
-        END""",
+    requests = materialize(requests_in(questions))
+    issuers = _named_issuers(requests, tables)
+    unknown = sentence.sql('Nenhuma nota é da empresa "{}".', "if(is_known, NULL, company)")
+    known = issuers.selectExpr("company", "true AS is_known").distinct()
+    requests = derive(lookup(requests, known, ["company"]), gap=f"coalesce(gap, {unknown})")
+
+    compares = "gap IS NULL AND compared_from IS NOT NULL"
+    answers = derive(
+        requests.join(_figures(requests, issuers, tables), "question_id", "left"),
+        status="nvl2(gap, 'unclear', nvl2(total, 'answered', 'no_data'))",
+        measure="if(gap IS NULL, measure, NULL)",
+        n_lines="if(gap IS NULL, coalesce(n_lines, 0), NULL)",
+        total=f"if(gap IS NULL, {as_total.sql('total')}, NULL)",
+        compared_lines=f"if({compares}, coalesce(compared_lines, 0), NULL)",
+        compared_total=f"if({compares}, {as_total.sql('compared_total')}, NULL)",
+    )
+    explained = derive(
+        answers,
+        reasoning=f"if(gap IS NULL, {_reasoning()}, NULL)",
+        missing_information=_missing_information(),
+    )
+    return explained.selectExpr(
+        *"question_id question status measure group_value n_lines total".split(),
+        *"compared_lines compared_total reasoning missing_information".split(),
+        rf"concat_ws('\n', reasoning, {_answer()}, missing_information) AS reply",
     )
-    replies = answers.select("question_id", "question", *findings)
-    reply = r"concat_ws('\n', reasoning, verdict, missing_information)"
-    return derive(replies, reply=reply).drop("verdict")

@@ -148,6 +148,12 @@ def invoice_chat_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return reply_to_questions(questions, scan_invoice_tables(spark, data_dir))
 
 
+def chat_message_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reply to typed questions on totals, taxes, comparisons and breakdowns, from text alone."""
+    messages = read_table(spark, data_dir, "chat_messages")
+    return reply_to_questions(messages, scan_invoice_tables(spark, data_dir))
+
+
 def issuer_monthly_trend(
     spark: SparkSession, data_dir: str, cfops: Sequence[str] = SALES_CFOPS
 ) -> DataFrame:
