@@ -10,6 +10,7 @@ from tallyhouse.functions.text import comma_list
 from tallyhouse.operators.columns import derive
 from tallyhouse.operators.invoices import InvoiceTables, current_headers, nest_invoices
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordering import OrderedGroups, running_sum
 from tallyhouse.operators.upserts import latest_per_key
 from tallyhouse.schemas import HEADER_FILE_ENDING, ITEM_FILE_ENDING
 
@@ -20,16 +21,25 @@ ARCHIVE_ORDER = ("modified_at", "path", "row_no")
 KEY_IN_ARCHIVE = ("path", "access_key")
 
 
-def winning_tables(headers: DataFrame, items: DataFrame) -> InvoiceTables:
+def number_archives(files: DataFrame) -> DataFrame:
+    """``(path, archive_no)``, counted from 1 in the order in which archives take precedence."""
+    ordered = OrderedGroups.of(files.select("modified_at", "path"), [], ["modified_at", "path"])
+    return ordered.with_columns(archive_no=running_sum("1")).rows.drop("modified_at")
+
+
+def winning_tables(headers: DataFrame, items: DataFrame, numbers: DataFrame) -> InvoiceTables:
     """Per access key, the last header of the newest archive that has one, and that archive's items.
 
-    A record's number in its file becomes its ``header_seq`` or ``item_seq``.
+    ``header_seq`` and ``item_seq`` are unique and ascend by the ``number_archives``, then by
+    ``row_no``.
     """
-    winners = current_headers(headers, ARCHIVE_ORDER)
-    kept = lookup(items, winners.select(*KEY_IN_ARCHIVE, "issue_month"), KEY_IN_ARCHIVE, "inner")
+    in_load_order = "shiftleft(archive_no, 32) + row_no"
+    winners = lookup(current_headers(headers, ARCHIVE_ORDER), numbers, ["path"])
+    owners = winners.select(*KEY_IN_ARCHIVE, "issue_month", "archive_no")
+    kept = lookup(items, owners, KEY_IN_ARCHIVE, "inner")
     return InvoiceTables(
-        winners.withColumnRenamed("row_no", "header_seq"),
-        kept.withColumnRenamed("row_no", "item_seq"),
+        derive(winners, header_seq=in_load_order).drop("archive_no"),
+        derive(kept, item_seq=in_load_order).drop("archive_no"),
         split_by_month=True,
     )
 
@@ -52,7 +62,7 @@ def check_archives(decoded: DataFrame) -> DataFrame:
 
     Takes the rows of ``scan_zipped_csv`` and passes over them once, without storing them.
     """
-    notes = {part: f"if(part = '{part}', cells, NULL)" for part in ("headers_lack", "items_lack")}
+    notes = {part: f"if(part = '{part}', lacking, NULL)" for part in ("headers_lack", "items_lack")}
     counts = named(n_headers="count_if(part = 'headers')", n_items="count_if(part = 'items')")
     per_key = derive(decoded, **notes).groupBy(*KEY_IN_ARCHIVE, "problem", *notes).agg(*counts)
     findings = {

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.documents import invoice_json
 from tallyhouse.functions.money import sum_money
 from tallyhouse.functions.sql import named
-from tallyhouse.operators.columns import derive
+from tallyhouse.operators.columns import derive, union_all
+from tallyhouse.operators.invoices import InvoiceTables
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import (
     OrderedGroups,
@@ -17,9 +18,20 @@ from tallyhouse.operators.ordering import (
     previous,
     running_sum,
 )
-from tallyhouse.operators.upserts import latest_per_key, upsert_table
+from tallyhouse.operators.upserts import latest_per_key
 from tallyhouse.schemas import ARRIVAL_ORDER, WIRE_HEADER_FIELDS, WIRE_ITEM_FIELDS
 
+# Posted headers and items are numbered from here, so that they count as later than any loaded one.
+_AFTER_ALL_LOADS = 2**62
+_MERGED_COLUMNS = (
+    "access_key",
+    *WIRE_HEADER_FIELDS,
+    "issue_date",
+    "issue_month",
+    "header_seq",
+    *ARRIVAL_ORDER,
+)
+
 
 def latest_documents(documents: DataFrame, *columns: str) -> DataFrame:
     """These columns of the document that arrived last for each access key."""
@@ -28,21 +40,53 @@ def latest_documents(documents: DataFrame, *columns: str) -> DataFrame:
 
 
 def as_merge_target(invoices: DataFrame) -> DataFrame:
-    """Invoices in the layout of the merged table, where ``event_id`` names the post of a row."""
-    return invoices.selectExpr("access_key", *WIRE_HEADER_FIELDS, "bigint(NULL) AS event_id")
+    """Loaded invoices in the layout of ``posted_headers``, with no post behind them."""
+    unposted = derive(invoices, event_id="bigint(NULL)", received_at="CAST(NULL AS TIMESTAMP_NTZ)")
+    return unposted.select(*_MERGED_COLUMNS)
+
+
+def posted_headers(documents: DataFrame) -> DataFrame:
+    """The header of each document, placed after all loaded headers."""
+    placed = derive(documents, header_seq=f"try_add({_AFTER_ALL_LOADS}, event_id)")
+    return placed.select(*_MERGED_COLUMNS)
+
 
+def loaded_since(loaded: DataFrame, merged: DataFrame) -> DataFrame:
+    """The loaded headers that a merged table lacks or states otherwise, unless a post did so."""
+    posted = merged.where("event_id IS NOT NULL").select("access_key")
+    return loaded.subtract(merged.select(*loaded.columns)).join(posted, "access_key", "anti")
 
-def refresh_target(merged: DataFrame, loaded: DataFrame) -> DataFrame:
-    """An earlier merge with the headers loaded since. A row that a post wrote is left as it is."""
-    earlier = merged.selectExpr(*loaded.columns, "if(event_id IS NULL, 0, 2) AS precedence")
-    both = earlier.unionByName(derive(loaded, precedence="1"))
-    return latest_per_key(both, ["access_key"], ["precedence"]).drop("precedence")
 
+def not_outdated(headers: DataFrame, merged: DataFrame) -> DataFrame:
+    """The posted headers than which a merged table holds no later post."""
+    arrival = f"struct({', '.join(ARRIVAL_ORDER)})"
+    stored = merged.where("event_id IS NOT NULL").selectExpr("access_key", f"{arrival} AS _stored")
+    compared = lookup(headers, stored, ["access_key"])
+    return compared.where(f"_stored IS NULL OR {arrival} >= _stored").drop("_stored")
 
-def merge_headers(target: DataFrame, documents: DataFrame) -> DataFrame:
-    """Let each key's latest document replace or add its header."""
-    updates = documents.select("access_key", *WIRE_HEADER_FIELDS, *ARRIVAL_ORDER)
-    return upsert_table(target, updates, ["access_key"], ARRIVAL_ORDER)
+
+def apply_documents(tables: InvoiceTables, latest: DataFrame) -> InvoiceTables:
+    """Let each latest document replace its invoice's header and all its items, or add them.
+
+    Documents carry no codes. A posted item takes those of the first loaded item with its key and
+    description, and else has none. ``tables`` must be split by month; they and ``latest`` are read
+    several times.
+    """
+    keys, product = latest.select("access_key"), ["access_key", "description"]
+    codes = [name for name in ("cfop", "ncm", "category") if name in tables.items.columns]
+    replaced = lookup(tables.items.select(*product, "item_seq", *codes), keys, product[:1], "semi")
+    earliest = named(codes=f"min_by(struct({', '.join(codes)}), item_seq)")
+    first = replaced.groupBy(*product).agg(*earliest)
+    posted = latest.selectExpr("access_key", "issue_month", "inline(items)").selectExpr(
+        "*", f"{_AFTER_ALL_LOADS} + monotonically_increasing_id() AS item_seq"
+    )
+    coded = lookup(posted, first, product).select(*posted.columns, "codes.*")
+    headers = posted_headers(latest).drop(*ARRIVAL_ORDER)
+    return InvoiceTables(
+        union_all([tables.invoices.join(keys, "access_key", "anti"), headers]),
+        union_all([lookup(tables.items, keys, ["access_key"], "anti"), coded]),
+        split_by_month=True,
+    )
 
 
 def merge_items(items: DataFrame, latest: DataFrame) -> DataFrame:

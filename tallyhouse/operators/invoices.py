@@ -162,7 +162,7 @@ def nest_invoices(
     Items without a header, keyless ones among them, are dropped before any array is built. The
     only groups ever gathered are thus the documents that the result itself consists of.
     """
-    wanted = items.join(headers.select(*keys).distinct(), list(keys), "semi")
+    wanted = lookup(items, headers.select(*keys).distinct(), keys, "semi")
     nested = lookup(headers, collect_items(wanted, keys, order_by), keys)
     return derive(nested, document=invoice_struct("coalesce(items, array())")).drop("items")
 

@@ -34,17 +34,6 @@ def lookup(
     return rows.join(table.withColumnsRenamed(probes), same_key, how).drop(*probes.values())
 
 
-def within_range_of(table: DataFrame, probe: DataFrame, column: str) -> DataFrame:
-    """The rows of a stored table from the least to the greatest value that ``probe`` has.
-
-    Put ahead of a join, this lets the scan skip all files whose values lie elsewhere.
-    """
-    kind = table.schema[column].dataType
-    # As text, a wall-clock time comes back without any time zone being applied.
-    bounds = probe.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-    return table.where(F.col(column).between(*[F.lit(bound).cast(kind) for bound in bounds]))
-
-
 def count_copies(rows: DataFrame, name: str) -> DataFrame:
     """Keep one of each set of equal rows, with their number in ``name``.
 
@@ -54,10 +43,13 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
 
 
 def expand_copies(rows: DataFrame, name: str) -> DataFrame:
-    """Repeat each row as often as ``name`` says, in two steps so that no array grows large."""
+    """Repeat each row as often as ``name`` says, in chunks that are dealt out over the tasks."""
     last = f"least({name}, _first_copy + {_COPIES_PER_STEP - 1})"
+    # A chunk is few bytes for many rows, so a stated count keeps the tasks from being merged.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.selectExpr("*", f"explode(sequence(1, {name}, {_COPIES_PER_STEP})) AS _first_copy")
+        .repartition(tasks)
         .selectExpr("*", f"explode(sequence(_first_copy, {last})) AS _copy")
         .drop(name, "_first_copy", "_copy")
     )

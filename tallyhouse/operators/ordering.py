@@ -52,6 +52,16 @@ def running_sum(expression: str) -> BlockFunction:
     )
 
 
+def running_max(expression: str) -> BlockFunction:
+    """The greatest value among the group's rows up to and including this one; nulls are skipped."""
+    greatest = F.max(F.expr(expression))
+    return BlockFunction(
+        lambda position: greatest,
+        lambda summary, blocks: F.max(summary).over(_from_start(blocks, -1)),
+        lambda carried, rows: F.greatest(greatest.over(_from_start(rows, 0)), carried),
+    )
+
+
 def group_sum(expression: str) -> BlockFunction:
     """The sum of a non-null value over the whole group."""
     total = F.sum(F.expr(expression))

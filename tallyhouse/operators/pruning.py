@@ -1,0 +1,64 @@
+"""Reading only the part of a stored table that a micro-batch can touch.
+
+Each filter here keeps at least the rows that match the batch, and is meant to go ahead of a join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.storage import materialize
+
+# Parquet skips whole pages of a sorted file, so small pages make a lookup by key cheap.
+SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+ROWS_PER_PART = 250_000
+_KEYS_PER_FILTER = 256
+_PART = "key_part"
+
+
+def within_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of a stored table from the least to the greatest value that ``batch`` has."""
+    kind = table.schema[column].dataType
+    # As text, a wall-clock time comes back without any time zone being applied.
+    bounds = batch.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+    return table.where(F.col(column).between(*[F.lit(bound).cast(kind) for bound in bounds]))
+
+
+def near_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Push a batch's keys into the scan of a table sorted by them; for many keys, their range."""
+    spelled = batch.selectExpr(f"hex(string({key}))").dropna().distinct()
+    keys = spelled.sort(*spelled).limit(_KEYS_PER_FILTER + 1).collect()
+    if len(keys) > _KEYS_PER_FILTER:
+        return within_range_of(table, batch, key)
+    # Parquet would test an IN list only by its least and greatest value.
+    kind = table.schema[key].dataType.simpleString()
+    tests = [f"{key} = CAST(string(X'{digits}') AS {kind})" for (digits,) in keys]
+    return table.where(" OR ".join(["false", *tests]))
+
+
+class KeyedCopy:
+    """A table at rest, copied once into sorted parts of bounded size by the hash of its key.
+
+    A batch reads at most one part per key that it has, however large the table is.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        keyed = rows.where(F.col(key).isNotNull())
+        self.key = key
+        self._n_parts = keyed.count() // ROWS_PER_PART + 1
+        self._part = F.pmod(F.xxhash64(key), F.lit(self._n_parts)).alias(_PART)
+        parts = keyed.select("*", self._part).hint("rebalance", _PART)
+        self._stored = materialize(parts.sortWithinPartitions(_PART, key), [_PART], SMALL_PAGES)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._stored.drop(_PART)
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The rows with the batch's keys, and perhaps others that lie beside them."""
+        stored = self._stored
+        if self._n_parts > 1:
+            named = [str(part) for (part,) in batch.select(self._part).distinct().collect()]
+            stored = stored.where(f"{_PART} IN ({', '.join(named) or 'NULL'})")
+        return near_keys_of(stored.drop(_PART), batch, self.key)

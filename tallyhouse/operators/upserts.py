@@ -33,17 +33,13 @@ def upsert_table(
     """Merge ``updates`` into a ``target`` that has one row per key, mapping columns by name.
 
     A key's latest update replaces the whole row, nulls included, or is appended. The result has
-    the target's columns and ``action``: ``updated``, ``inserted`` or ``kept``.
+    the target's columns and ``action``: ``updated``, ``inserted`` or ``kept``. The target meets
+    only the updates' keys, so it needs no shuffle while those can be broadcast.
     """
-    values = [name for name in target.columns if name not in keys]
-    stored = target.select(*keys, F.struct(*values).alias("_stored"))
-    latest = latest_per_key(updates, keys, order_by)
-    posted = latest.select(*keys, F.struct(*values).alias("_posted"))
-    action = """CASE
-        WHEN _posted IS NULL THEN 'kept' WHEN _stored IS NULL THEN 'inserted' ELSE 'updated'
-    END"""
-    return (
-        stored.join(posted, list(keys), "full")
-        .select(*keys, *named(_row="coalesce(_posted, _stored)", action=action))
-        .select(*[name if name in keys else f"_row.{name}" for name in target.columns], "action")
-    )
+    keys = list(keys)
+    changed = updates.select(*keys).distinct()
+    kept = target.join(changed, keys, "anti").withColumn("action", F.lit("kept"))
+    known = target.join(changed, keys, "semi").select(*keys, F.lit("updated").alias("action"))
+    latest = latest_per_key(updates, keys, order_by).select(*target.columns)
+    posted = latest.join(known, keys, "left").fillna("inserted", "action")
+    return kept.unionByName(posted).select(*target.columns, "action")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.execution import concurrently
@@ -14,6 +16,7 @@ from tallyhouse.operators.archives import (
     check_archives,
     join_sibling_headers,
     nest_archive_invoices,
+    number_archives,
     winning_tables,
 )
 from tallyhouse.operators.invoices import keyless, orphan_items, with_json_body
@@ -22,7 +25,12 @@ from tallyhouse.schemas import HEADER_VALUES, ITEM_VALUES
 from tallyhouse.sinks.delivery import Sender, deliver_documents, receipts_folder, rehearsal_receiver
 from tallyhouse.sinks.invoice_store import InvoiceStore
 from tallyhouse.sinks.tables import Table, UpsertTable
-from tallyhouse.sources.invoice_files import InvoiceFiles, scan_loose_csv, scan_zipped_csv
+from tallyhouse.sources.invoice_files import (
+    InvoiceFiles,
+    is_archive,
+    scan_loose_csv,
+    scan_zipped_csv,
+)
 from tallyhouse.sources.landing import read_landing
 from tallyhouse.sources.requests import (
     DOCUMENT_COLUMNS,
@@ -70,19 +78,23 @@ def invoice_archive_load(
     own. Returns a row per stored item, and one for each invoice without items. The analytics
     jobs take ``output`` as their data folder.
     """
-    files = _unpack(spark, data_dir)
+    archives = read_landing(spark, data_dir).where(is_archive())
+    files, numbers = concurrently(
+        spark,
+        lambda: InvoiceFiles(materialize(scan_zipped_csv(archives))),
+        lambda: materialize(number_archives(archives)),
+    )
     headers, items = files.raw("headers"), files.raw("items")
     folder = output_folder(spark, output, "invoice_archive_load")
     store, *_ = concurrently(
         spark,
-        lambda: InvoiceStore(folder).replace(winning_tables(files.headers, files.items)),
+        lambda: InvoiceStore(folder).replace(winning_tables(files.headers, files.items, numbers)),
         lambda: Table(folder / "unusable_archives").replace(files.unusable),
         lambda: Table(folder / "keyless_headers").replace(keyless(headers)),
         lambda: Table(folder / "orphans").replace(orphan_items(items, headers, KEY_IN_ARCHIVE)),
     )
-    return store.lines_and_bare_invoices().selectExpr(
-        "access_key", "item_seq AS row_no", "path", *HEADER_VALUES, *ITEM_VALUES
-    )
+    lines = replace(store, invoices=store.invoices.drop("row_no")).lines_and_bare_invoices()
+    return lines.select("access_key", "row_no", "path", *HEADER_VALUES, *ITEM_VALUES)
 
 
 def invoice_archive_delivery(

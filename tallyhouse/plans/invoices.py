@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.execution import concurrently
+from tallyhouse.functions.money import as_total
 from tallyhouse.operators import feed
 from tallyhouse.operators.invoices import keyless, nest_invoices, orphan_items, with_json_body
+from tallyhouse.operators.questions import answer_questions
 from tallyhouse.operators.totals import month_control_totals
+from tallyhouse.schemas import WIRE_HEADER_FIELDS
 from tallyhouse.sinks.delivery import (
     ResumableDelivery,
     Sender,
@@ -18,24 +22,26 @@ from tallyhouse.sinks.delivery import (
     rehearsal_receiver,
     write_json_lines,
 )
-from tallyhouse.sinks.invoice_store import InvoiceStore
+from tallyhouse.sinks.invoice_store import InvoiceStore, MergedHeaders, items_by_month
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.invoices import (
     invoice_tables_from,
+    read_document_records,
     read_invoices,
     read_items,
-    read_typed_records,
+    read_loaded_invoices,
     scan_invoice_csv,
     scan_invoice_tables,
 )
 from tallyhouse.sources.requests import (
+    DOCUMENT_COLUMNS,
     accepted_documents,
     parse_requests,
     read_requests,
     rejected_requests,
     without_accepted_bodies,
 )
-from tallyhouse.sources.tables import read_tables
+from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.storage import SharedPath, materialize, output_folder
 
 
@@ -49,7 +55,7 @@ def _publish(
     tables, store = invoice_tables_from(headers, items), InvoiceStore(folder)
     stored, *_ = concurrently(
         folder.spark,
-        lambda: store.replace(tables) if months is None else store.replace_months(tables, months),
+        lambda: store.replace(tables, months),
         lambda: Table(folder / "keyless_headers").replace(keyless(headers)),
         lambda: Table(folder / "orphans").replace(orphan_items(items, headers)),
     )
@@ -71,25 +77,26 @@ def invoice_month_store(
     return _publish(headers, items, output_folder(spark, output, "invoice_month_store"), months)
 
 
-def invoice_export_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, multi_line: bool = True
-) -> DataFrame:
+def invoice_export_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Do as ``invoice_month_store``, from monthly CSV exports too large for the landing area.
 
-    Turn ``multi_line`` off if no field holds a line break, so that many tasks share each file.
+    Many tasks share each file. One with ragged records, another encoding or no key column is left
+    out whole, and goes to ``unreadable_files`` with the reason.
     """
-    headers, items = scan_invoice_csv(spark, data_dir, multi_line=multi_line)
-    return _publish(headers, items, output_folder(spark, output, "invoice_export_load"))
+    headers, items, unreadable = scan_invoice_csv(spark, data_dir)
+    folder = output_folder(spark, output, "invoice_export_load")
+    Table(folder / "unreadable_files").replace(unreadable)
+    return _publish(headers, items, folder)
 
 
 def invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nest the items, in file order, under every header record as one typed document."""
-    return nest_invoices(*read_typed_records(spark, data_dir)).select("header_seq", "document.*")
+    return nest_invoices(*read_document_records(spark, data_dir)).select("header_seq", "document.*")
 
 
 def invoice_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every header record's document as a line of JSON, in a folder per file month."""
-    nested = nest_invoices(*read_typed_records(spark, data_dir))
+    nested = nest_invoices(*read_document_records(spark, data_dir))
     documents = materialize(with_json_body(nested, "header_seq", "file_month", "access_key"))
     folder = output_folder(spark, output, "invoice_json_export")
     write_json_lines(documents, folder / "documents", partition_by="file_month")
@@ -104,12 +111,14 @@ def invoice_delivery_retry(
     portions: int = 2,
     pause_seconds: float = 0.0,
     connections: int | None = None,
+    rounds: int = 2,
 ) -> DataFrame:
     """Deliver every invoice, send those that failed once more, and return each one's last receipt.
 
-    Run again with the same ``output``, the job goes on from the stored receipts. Without ``send``
-    it rehearses just that: the first round is broken off midway and resumed, against a receiver
-    that has recovered by the second.
+    An invoice is tried in at most ``rounds`` rounds. Run again with the same ``output``, the job
+    goes on from the stored receipts: it sends the invoices that are new, and with more ``rounds``
+    also those that still fail. Without ``send`` it rehearses a stop: the first round is broken off
+    midway and resumed, against a receiver that has recovered by the second.
     """
     tables = scan_invoice_tables(spark, data_dir)
     documents = with_json_body(nest_invoices(tables.invoices, tables.items), "access_key")
@@ -119,36 +128,74 @@ def invoice_delivery_retry(
     if send is None:
         delivery.send_round(1, rehearsal_receiver, stop_after=portions // 2)
     delivery.send_round(1, send or rehearsal_receiver)
-    delivery.send_round(2, send or recovered_rehearsal_receiver)
+    for round_no in range(2, rounds + 1):
+        delivery.send_round(round_no, send or recovered_rehearsal_receiver)
     receipts = delivery.last_receipts()
     return receipts.selectExpr("access_key", "round_no AS last_round", "status", "outcome")
 
 
 def invoice_header_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, reload: bool = True
 ) -> DataFrame:
     """Merge the posted documents into the ``merged_headers`` table, replacing or adding rows.
 
-    The table takes in the loaded invoices first, and stays readable in its old state until the
-    merge is complete. Requests without a document go to ``rejected_requests``.
+    The table takes in the loaded invoices first; turn ``reload`` off if those are unchanged since
+    the last run. Only months with a posted invoice are rewritten, and the table stays readable in
+    its old state until they are. Requests without a document go to ``rejected_requests``. The
+    analytics jobs take ``output`` as their data folder, and read the items from ``data_dir``.
     """
     folder = output_folder(spark, output, "invoice_header_merge")
-    table = Table(folder / "merged_headers")
+    table = MergedHeaders(folder)
+    is_rerun = table.exists()
 
-    def load_target() -> DataFrame:
-        loaded = feed.as_merge_target(read_invoices(spark, data_dir))
-        if table.exists():
-            return feed.refresh_target(table.read(), loaded)
-        return table.replace(loaded)
+    def load_target() -> None:
+        loaded = feed.as_merge_target(read_loaded_invoices(spark, data_dir))
+        if not is_rerun:
+            table.start(loaded, SharedPath(spark, str(data_dir)))
+        elif reload:
+            table.merge(materialize(feed.loaded_since(loaded, table.headers())))
 
     requests = without_accepted_bodies(parse_requests(read_requests(spark, data_dir)))
-    target, parsed = concurrently(spark, load_target, lambda: materialize(requests.drop("items")))
+    _, parsed = concurrently(spark, load_target, lambda: materialize(requests.drop("items")))
+    posted = feed.posted_headers(accepted_documents(parsed))
+    if is_rerun:
+        posted = materialize(feed.not_outdated(posted, table.headers()))
     merged, _ = concurrently(
         spark,
-        lambda: table.replace(feed.merge_headers(target, accepted_documents(parsed))),
+        lambda: table.merge(posted),
         lambda: Table(folder / "rejected_requests").replace(rejected_requests(parsed)),
     )
-    return merged
+    return merged.select("access_key", *WIRE_HEADER_FIELDS, "event_id", "action")
+
+
+def invoice_feed_to_answers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Apply the posted documents to the stored invoices, and show how each answer changes.
+
+    The invoices as loaded are stored under ``as_loaded``, lines without an invoice included. The
+    corrected headers and lines are then published in one commit, so the analytics jobs can take
+    ``output`` as their data folder at any time. Requests without a document go to
+    ``rejected_requests``.
+    """
+    folder = output_folder(spark, output, "invoice_feed_to_answers")
+    tables = items_by_month(scan_invoice_tables(spark, data_dir), "left")
+    requests = without_accepted_bodies(parse_requests(read_requests(spark, data_dir)))
+
+    def receive() -> DataFrame:
+        parsed = materialize(requests)
+        Table(folder / "rejected_requests").replace(rejected_requests(parsed))
+        return materialize(feed.latest_documents(accepted_documents(parsed), *DOCUMENT_COLUMNS[1:]))
+
+    store_loaded = partial(InvoiceStore(folder / "as_loaded").replace, tables)
+    loaded, latest = concurrently(spark, store_loaded, receive)
+    corrected = InvoiceStore(folder).replace(feed.apply_documents(loaded, latest))
+
+    questions = read_table(spark, data_dir, "invoice_questions")
+    before = answer_questions(questions, loaded).selectExpr("question_id", "total previous_total")
+    change = as_total("total - previous_total").alias("total_change")
+    answers = answer_questions(questions, corrected).join(before, "question_id")
+    return answers.select("question_id", "status", "n_lines", "total", "previous_total", change)
 
 
 def invoice_item_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

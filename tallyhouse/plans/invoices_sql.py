@@ -1,6 +1,6 @@
 """The results of the jobs that publish, deliver and update invoices, as DuckDB SQL."""
 
-from tallyhouse.plans.shared_sql import HEADERS, ITEMS, REQUESTS, total
+from tallyhouse.plans.shared_sql import HEADERS, ITEMS, LINES, REQUESTS, answers_over, total
 
 INVOICE_MONTH_STORE = f"""WITH {HEADERS}, {ITEMS}
 SELECT issue_month, count(*) AS n_invoices, {total("invoice_amount")} AS invoice_total,
@@ -45,6 +45,24 @@ SELECT access_key, generate_subscripts(posted_items, 1)::INT,
        unnest(posted_items, recursive := true), 'posted'
 FROM latest"""
 
+INVOICE_FEED_TO_ANSWERS = f"""WITH {LINES}, {REQUESTS},
+posted AS (
+    SELECT event_id AS item_seq, access_key, issue_date, issuer_tax_id,
+           unnest(posted_items, recursive := true)
+    FROM latest
+),
+first_codes AS (
+    SELECT access_key, description, cfop, ncm, category FROM items
+    QUALIFY row_number() OVER (PARTITION BY access_key, description ORDER BY item_seq) = 1
+),
+corrected AS (
+    FROM lines ANTI JOIN latest USING (access_key)
+    UNION ALL BY NAME FROM posted LEFT JOIN first_codes USING (access_key, description)
+)
+SELECT question_id, if(now.n_lines > 0, 'answered', 'no_data') AS status, now.n_lines, now.total,
+       was.total AS previous_total, (now.total - was.total)::DECIMAL(28,2) AS total_change
+FROM ({answers_over("corrected")}) now JOIN ({answers_over("lines")}) was USING (question_id)"""
+
 INVOICE_VERSION_HISTORY = f"""WITH {REQUESTS},
 compared AS (
     SELECT *, row(issued_at, issuer_name, issuer_tax_id, recipient_tax_id, invoice_amount,

@@ -93,3 +93,21 @@ latest AS (
     FROM documents QUALIFY row_number() OVER (
         PARTITION BY access_key ORDER BY received_at DESC, event_id DESC) = 1
 )"""
+
+
+def answers_over(lines: str) -> str:
+    """Each question's figures, by pairing it with every line."""
+    return f"""
+    SELECT question_id, count(item_seq) AS n_lines, {total("line_amount")} AS total
+    FROM (
+        SELECT *, [{code("listed")} FOR listed IN cfops] AS codes, {code("ncm")} AS ncm_digits,
+               {label("category")} AS category_label
+        FROM invoice_questions
+    ) q LEFT JOIN {lines} l
+      ON (q.date_from IS NULL OR l.issue_date >= q.date_from)
+     AND (q.date_to IS NULL OR l.issue_date <= q.date_to)
+     AND (q.ncm IS NULL OR l.ncm = q.ncm_digits)
+     AND (q.issuer_tax_id IS NULL OR l.issuer_tax_id = q.issuer_tax_id)
+     AND (q.category IS NULL OR l.category = q.category_label)
+     AND (coalesce(len(q.codes), 0) = 0 OR list_contains(q.codes, l.cfop))
+    GROUP BY question_id"""

@@ -1,6 +1,6 @@
 """Jobs that bring a streaming job up to date with a data folder, and return what it has stored.
 
-With the same ``output``, a job goes on from its checkpoint. To follow a feed without end, start
+With the same ``output``, a job takes in only what is new. To follow a feed without end, start
 the classes in ``tallyhouse.streaming`` on a stream of your own.
 """
 
@@ -18,13 +18,13 @@ from tallyhouse.operators.vouchers import (
 from tallyhouse.sinks.delivery import Sender, receipts_folder, rehearsal_receiver
 from tallyhouse.sources.invoice_files import is_archive
 from tallyhouse.sources.invoices import read_invoices, read_items
-from tallyhouse.sources.landing import open_landing_feed
+from tallyhouse.sources.landing import LANDING_TABLE, has_landing_table, read_landing
 from tallyhouse.sources.payroll import read_sheets
 from tallyhouse.sources.requests import REQUEST_SCHEMA
-from tallyhouse.sources.tables import open_feeds
-from tallyhouse.storage import output_folder
-from tallyhouse.streaming.backfill import BATCHES, backfill
+from tallyhouse.storage import SharedPath, output_folder
+from tallyhouse.streaming.backfill import BATCHES, backfill, backfill_files
 from tallyhouse.streaming.invoices import ArchiveIngest, CfopTotals, InvoiceDelivery
+from tallyhouse.streaming.job import StreamingJob
 from tallyhouse.streaming.requests import (
     FeedHealth,
     InvoiceUpsert,
@@ -35,13 +35,9 @@ from tallyhouse.streaming.requests import (
 from tallyhouse.streaming.vouchers import VoucherRefresh, movement_feed
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
-    return open_feeds(spark, data_dir, [table], batches)[0]
-
-
-def _requests(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
+def _backfill_requests(job: StreamingJob, data_dir: str, batches: int) -> DataFrame:
     declared = StructType.fromDDL(REQUEST_SCHEMA)
-    return _feed(spark, data_dir, "webhook_requests", batches).to(declared)
+    return backfill(job, data_dir, ["webhook_requests"], lambda log: log.to(declared), batches)
 
 
 def stream_request_intake(
@@ -49,7 +45,7 @@ def stream_request_intake(
 ) -> DataFrame:
     """Parse the posted requests into a typed log, flagging those that hold no invoice."""
     job = RequestIntake(output_folder(spark, output, "stream_request_intake"))
-    return backfill(job, _requests(spark, data_dir, batches), batches)
+    return _backfill_requests(job, data_dir, batches)
 
 
 def stream_request_upsert(
@@ -61,7 +57,7 @@ def stream_request_upsert(
 ) -> DataFrame:
     """Store the posted requests unparsed, each replacing the one with the same ``match_on``."""
     job = RequestUpsert(output_folder(spark, output, "stream_request_upsert"), match_on)
-    return backfill(job, _requests(spark, data_dir, batches), batches)
+    return _backfill_requests(job, data_dir, batches)
 
 
 def stream_invoice_upsert(
@@ -69,7 +65,7 @@ def stream_invoice_upsert(
 ) -> DataFrame:
     """Keep a table of each invoice's latest posted document."""
     job = InvoiceUpsert(output_folder(spark, output, "stream_invoice_upsert"))
-    return backfill(job, _requests(spark, data_dir, batches), batches)
+    return _backfill_requests(job, data_dir, batches)
 
 
 def stream_issuer_totals(
@@ -77,7 +73,7 @@ def stream_issuer_totals(
 ) -> DataFrame:
     """Keep each company's monthly invoiced total, taking back what a correction replaces."""
     job = IssuerTotals(output_folder(spark, output, "stream_issuer_totals"))
-    return backfill(job, _requests(spark, data_dir, batches), batches)
+    return _backfill_requests(job, data_dir, batches)
 
 
 def stream_feed_health(
@@ -85,7 +81,7 @@ def stream_feed_health(
 ) -> DataFrame:
     """Watch the feed hour by hour for rejected bodies and invoices posted over and over."""
     job = FeedHealth(output_folder(spark, output, "stream_feed_health"))
-    return backfill(job, _requests(spark, data_dir, batches), batches)
+    return _backfill_requests(job, data_dir, batches)
 
 
 def stream_archive_ingest(
@@ -93,7 +89,9 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Load each archive once as it lands, letting one that is sent again update its invoices."""
     job = ArchiveIngest(output_folder(spark, output, "stream_archive_ingest"))
-    return backfill(job, open_landing_feed(spark, data_dir, batches).where(is_archive()), batches)
+    if not has_landing_table(SharedPath(spark, str(data_dir))):
+        return backfill_files(job, read_landing(spark, data_dir).where(is_archive()), batches)
+    return backfill(job, data_dir, [LANDING_TABLE], lambda rows: rows.where(is_archive()), batches)
 
 
 def stream_invoice_delivery(
@@ -109,7 +107,7 @@ def stream_invoice_delivery(
     folder = receipts_folder(output_folder(spark, output, "stream_invoice_delivery"), send)
     items = read_items(spark, data_dir)
     job = InvoiceDelivery(folder, items, send or rehearsal_receiver, pause_seconds, connections)
-    return backfill(job, _feed(spark, data_dir, "invoice_headers", batches), batches)
+    return backfill(job, data_dir, ["invoice_headers"], batches=batches)
 
 
 def stream_cfop_totals(
@@ -118,7 +116,7 @@ def stream_cfop_totals(
     """Keep the monthly totals per CFOP current as invoice lines arrive."""
     folder = output_folder(spark, output, "stream_cfop_totals")
     job = CfopTotals(folder, read_invoices(spark, data_dir))
-    return backfill(job, _feed(spark, data_dir, "invoice_items", batches), batches)
+    return backfill(job, data_dir, ["invoice_items"], batches=batches)
 
 
 def stream_voucher_refresh(
@@ -132,5 +130,8 @@ def stream_voucher_refresh(
     at_rest = read_sheets(spark, data_dir, *STANDING_SHEETS, policy=policy)
     folder = output_folder(spark, output, "stream_voucher_refresh")
     job = VoucherRefresh(folder, **at_rest, policy=policy)
-    sheets = dict(zip(MOVEMENT_SHEETS, open_feeds(spark, data_dir, MOVEMENT_SHEETS, batches)))
-    return backfill(job, movement_feed(sheets), batches)
+
+    def stack(*sheets: DataFrame) -> DataFrame:
+        return movement_feed(dict(zip(MOVEMENT_SHEETS, sheets)))
+
+    return backfill(job, data_dir, MOVEMENT_SHEETS, stack, batches)

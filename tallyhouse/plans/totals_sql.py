@@ -1,6 +1,15 @@
 """The results of the jobs on invoice totals as DuckDB SQL, each by the most direct route."""
 
-from tallyhouse.plans.shared_sql import HEADERS, ITEMS, LINES, brl, code, label, ratio, total
+from tallyhouse.plans.shared_sql import (
+    HEADERS,
+    ITEMS,
+    LINES,
+    answers_over,
+    brl,
+    label,
+    ratio,
+    total,
+)
 
 _TOTALS = f"{total('line_amount')} AS total, count(*) AS n_lines"
 _IN_MARCH = "issue_date BETWEEN '2025-03-01' AND '2025-03-31'"
@@ -72,23 +81,7 @@ SELECT grouping(issue_month, cfop, category)::INT AS level, issue_month, cfop, c
        {_TOTALS}, count(DISTINCT access_key) AS n_invoices
 FROM lines GROUP BY CUBE (issue_month, cfop, category) HAVING count(*) > 0"""
 
-INVOICE_QUESTION_ANSWERS = f"""WITH {LINES},
-asked AS (
-    SELECT *, [{code("listed")} FOR listed IN cfops] AS codes, {code("ncm")} AS ncm_digits,
-           {label("category")} AS category_label
-    FROM invoice_questions
-),
-answers AS (
-    SELECT question_id, count(item_seq) AS n_lines, {total("line_amount")} AS total
-    FROM asked q LEFT JOIN lines l
-      ON (q.date_from IS NULL OR l.issue_date >= q.date_from)
-     AND (q.date_to IS NULL OR l.issue_date <= q.date_to)
-     AND (q.ncm IS NULL OR l.ncm = q.ncm_digits)
-     AND (q.issuer_tax_id IS NULL OR l.issuer_tax_id = q.issuer_tax_id)
-     AND (q.category IS NULL OR l.category = q.category_label)
-     AND (coalesce(len(q.codes), 0) = 0 OR list_contains(q.codes, l.cfop))
-    GROUP BY question_id
-)
+INVOICE_QUESTION_ANSWERS = f"""WITH {LINES}, answers AS ({answers_over("lines")})
 SELECT question_id, if(n_lines > 0, 'answered', 'no_data') AS status, n_lines, total,
        {brl("total")} AS total_text
 FROM answers"""

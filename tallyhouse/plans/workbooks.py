@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.execution import concurrently
+from tallyhouse.functions.sql import literal
 from tallyhouse.functions.text import folder_of
-from tallyhouse.operators.columns import union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.columns import derive, union_all
+from tallyhouse.operators.joins import count_copies, lookup
 from tallyhouse.operators.vouchers import (
     DEFAULT_POLICY,
     BenefitPolicy,
@@ -19,10 +21,10 @@ from tallyhouse.operators.vouchers import (
     withheld_rows,
 )
 from tallyhouse.plans.vouchers import period_folder
-from tallyhouse.schemas import SHEET_HEADINGS
-from tallyhouse.sinks.reports import write_folder_workbooks
+from tallyhouse.schemas import OUTGOING_REPORT_NAME, REPORT_FILE_STEM, SHEET_HEADINGS
+from tallyhouse.sinks.reports import UNSAFE_STEP, publish_folder_workbooks, write_folder_workbooks
 from tallyhouse.sinks.tables import Table
-from tallyhouse.sinks.workbooks import WorkbookFolder
+from tallyhouse.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookFolder
 from tallyhouse.sources.landing import file_inventory, read_landing, unreadable_files
 from tallyhouse.sources.payroll import data_regions, typed_sheet
 from tallyhouse.sources.payroll_folders import (
@@ -74,8 +76,9 @@ def workbook_records_load(
 
     def load(name: str, rows: DataFrame) -> DataFrame:
         table = Table(folder / name)
-        table.replace_keys(rows, loaded_folders)
-        return table.read()
+        if table.exists():
+            rows = rows.unionByName(lookup(table.read(), loaded_folders, ["folder"], "anti"))
+        return table.replace(rows)
 
     def load_role(role: str) -> DataFrame:
         sheet = typed_sheet(role, workbook_sheet(records, role))
@@ -98,6 +101,12 @@ def workbook_lookup_load(
     return lookup_rows(records, policy)
 
 
+def _entitlements_in(folders: DataFrame, records: DataFrame, policy: BenefitPolicy) -> DataFrame:
+    inputs = workbook_benefit_inputs(records, policy)
+    staff = lookup(inputs.employees, folders, ["folder"], "semi")
+    return materialize(entitlements(replace(inputs, employees=staff), policy))
+
+
 def voucher_workbook_run(
     spark: SparkSession,
     data_dir: str,
@@ -108,6 +117,8 @@ def voucher_workbook_run(
 
     Publishes ``manifest``, ``validation``, ``withheld``, ``report`` and a workbook per folder. A
     folder that fails validation is recorded with its findings and does not hold up the others.
+    The table ``workbook_locations`` says where each workbook of this run is; for paths that stay
+    the same from run to run, use ``voucher_report_publish``.
     """
     files = read_landing(spark, data_dir)
     folder = period_folder(output_folder(spark, output, "voucher_workbook_run"), policy)
@@ -119,14 +130,69 @@ def voucher_workbook_run(
     validation = Table(folder / "validation").replace(check_payroll_folders(records))
     passing = validation.where("ok").select("folder")
 
-    inputs = workbook_benefit_inputs(records, policy)
-    staff = lookup(inputs.employees, passing, ["folder"], "semi")
-    due = materialize(entitlements(replace(inputs, employees=staff), policy))
-    paid = project_benefit_report(due)
+    due = _entitlements_in(passing, records, policy)
+    paid, workbooks = project_benefit_report(due), WorkbookFolder(folder / "workbooks")
     report, *_ = concurrently(
         spark,
         lambda: Table(folder / "report").replace(paid),
         lambda: Table(folder / "withheld").replace(withheld_rows(due)),
-        lambda: write_folder_workbooks(paid, passing, WorkbookFolder(folder / "workbooks")),
+        lambda: write_folder_workbooks(paid, passing, workbooks),
     )
+    Table(folder / "workbook_locations").replace(workbooks.locations())
     return report
+
+
+def voucher_report_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    report_name: str = f"{REPORT_FILE_STEM}.xlsx",
+    policy: BenefitPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Publish each employer's workbook at ``output/FOLDER/report_name``, and say where each one is.
+
+    Returns a row per payroll folder, with control totals read back from its file. A rerun replaces
+    each workbook in one step. A folder is rejected if it fails validation, has more rows than a
+    sheet holds, or has a name that would lead elsewhere, such as ``..``. It is then listed in
+    ``rejected_folders`` with the reason, and any workbook of an earlier run is left as it is.
+    Payments that wait for a readable termination date are listed in ``withheld``.
+    """
+    if re.search(UNSAFE_STEP, report_name):
+        raise ValueError(f"The report name must be a plain relative path, not {report_name!r}")
+    root = output_folder(spark, output, "voucher_report_publish")
+    records = materialize(scan_payroll_workbooks(read_landing(spark, data_dir)))
+    validation = materialize(check_payroll_folders(records))
+    due = _entitlements_in(validation.where("ok").select("folder"), records, policy)
+    paid = project_benefit_report(due)
+
+    reason = f"""CASE
+        WHEN NOT ok THEN 'failed_validation'
+        WHEN folder != '' AND folder RLIKE {literal(UNSAFE_STEP)} THEN 'unsafe_folder_name'
+        WHEN n_rows > {ROWS_PER_WORKBOOK} THEN 'too_many_rows'
+    END"""
+    sized = validation.join(count_copies(paid.select("folder"), "n_rows"), "folder", "left")
+    judged = materialize(derive(sized, reason=reason).drop("ok"))
+    passing = judged.where("reason IS NULL").select("folder")
+    rows = lookup(paid, passing, ["folder"], "semi")
+    totals, rejected, _ = concurrently(
+        spark,
+        lambda: materialize(publish_folder_workbooks(rows, passing, root, report_name)),
+        lambda: Table(root / "rejected_folders").replace(judged.where("reason IS NOT NULL")),
+        lambda: Table(root / "withheld").replace(withheld_rows(due)),
+    )
+    published = totals.selectExpr(
+        "owner AS folder",
+        "if(readable, 'published', raise_error(path || ' does not open')) AS status",
+        "path AS relative_path",
+        f"{literal(str(root / ''))} || path AS report_path",
+        "n_rows",
+        "total_amount",
+    )
+    return union_all([published, rejected.selectExpr("folder", "'rejected' AS status")])
+
+
+def voucher_outbox_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Do as ``voucher_report_publish``, into each employer's outgoing folder ``saida``."""
+    return voucher_report_publish(spark, data_dir, output, OUTGOING_REPORT_NAME)

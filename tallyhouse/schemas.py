@@ -59,8 +59,9 @@ SHEET_HEADINGS = {
     "abroad": {"employee_id": "Cadastro"},
 }
 
-# The voucher report: its file name, and its columns in order with their workbook headings.
+# The voucher report: its file names, and its columns in order with their workbook headings.
 REPORT_FILE_STEM = "VR_MENSAL_CALCULADO"
+OUTGOING_REPORT_NAME = "saida/VR_MENSAL_CALCULADA.xlsx"
 REPORT_HEADINGS = {
     "employee_id": "MATRICULA",
     "company": "EMPRESA",

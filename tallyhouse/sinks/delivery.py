@@ -133,12 +133,13 @@ class ResumableDelivery:
         self.receipts = Table(root / "receipts")
 
     def fill_outbox(self, documents: DataFrame, portions: int) -> None:
-        """Store what is to be sent, unless an earlier run did."""
+        """Store the documents whose access keys the outbox does not hold yet."""
         receipt = "access_key string, status int, response string, outcome string, round_no int"
         self.receipts.create(StructType.fromDDL(receipt))
-        if not self.outbox.exists():
-            portion = F.pmod(F.hash("access_key"), F.lit(portions)).alias("portion")
-            self.outbox.replace(documents.select("access_key", "body", portion))
+        if self.outbox.exists():
+            documents = documents.join(self.outbox.read(), "access_key", "anti")
+        portion = F.pmod(F.hash("access_key"), F.lit(portions)).alias("portion")
+        self.outbox.append(documents.select("access_key", "body", portion))
 
     def pending(self, round_no: int) -> DataFrame:
         """The documents with neither a stored success nor a receipt of this or a later round."""

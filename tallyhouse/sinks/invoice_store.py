@@ -2,63 +2,129 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.execution import concurrently
+from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.invoices import InvoiceTables
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sinks.tables import Table
+from tallyhouse.operators.upserts import upsert_table
+from tallyhouse.schemas import ARRIVAL_ORDER
+from tallyhouse.sinks.tables import Version, VersionedFolder, split_for_writing
 from tallyhouse.storage import SharedPath
 
+# ``None`` is the month of invoices without a date.
+Months = Collection[str | None]
 
-def _items_by_month(tables: InvoiceTables) -> DataFrame:
+
+def _in_months(months: Months) -> Column:
+    return F.coalesce("issue_month", F.lit("")).isin([month or "" for month in months])
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    return split_for_writing(rows, ["issue_month"])
+
+
+class _MonthFolders(VersionedFolder):
+    """Tables that are committed together. A version holds all months, or replaces some."""
+
+    def _publish(
+        self, tables: Mapping[str, DataFrame], months: Months | None, **facts: Any
+    ) -> None:
+        facts["schemas"] = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+        with self.new_version(complete=months is None, months=[*(months or ())], **facts) as folder:
+            writes = [
+                partial(rows.write.parquet, str(folder / name), partitionBy="issue_month")
+                for name, rows in tables.items()
+            ]
+            concurrently(self.root.spark, *writes)
+
+    def _read(self, name: str, live: list[Version]) -> DataFrame:
+        parts, replaced = [], set()
+        for folder, facts in live:
+            if facts["complete"] or not replaced.issuperset(facts["months"]):
+                schema = StructType.fromJson(facts["schemas"][name])
+                rows = self.root.spark.read.schema(schema).parquet(str(folder / name))
+                parts.append(rows.where(~_in_months(replaced)).selectExpr(*schema.names))
+                replaced.update(facts["months"])
+        return union_all(parts)
+
+    def headers(self) -> DataFrame:
+        return self._read("headers", self.live_versions())
+
+
+def items_by_month(tables: InvoiceTables, how: str = "inner") -> InvoiceTables:
+    """Give each item its invoice's month. With ``left``, items without an invoice stay too."""
     if tables.split_by_month:
-        return tables.items
+        return tables
     months = tables.invoices.select("access_key", "issue_month")
-    return lookup(tables.items, months, ["access_key"], "inner")
+    items = lookup(tables.items, months, ["access_key"], how)
+    return InvoiceTables(tables.invoices, items, split_by_month=True)
 
 
-class InvoiceStore:
-    """A header table and an item table. An item lies in the month of its invoice.
+class InvoiceStore(_MonthFolders):
+    """A header table and an item table that change in one commit.
 
-    The two are committed one by one, so a job that stopped while publishing must be run again.
+    An item lies in the month of its invoice.
     """
 
-    def __init__(self, root: SharedPath):
-        self.spark = root.spark
-        self.headers = Table(root / "headers", partition_by=["issue_month"])
-        self.items = Table(root / "items", partition_by=["issue_month"])
+    def __init__(self, folder: SharedPath):
+        super().__init__(folder / "invoice_store")
 
-    def exists(self) -> bool:
-        return self.headers.exists() and self.items.exists()
+    def items(self) -> DataFrame:
+        return self._read("items", self.live_versions())
 
     def read(self) -> InvoiceTables:
-        return InvoiceTables(self.headers.read(), self.items.read(), split_by_month=True)
-
-    def replace(self, tables: InvoiceTables) -> InvoiceTables:
-        """Publish all months anew. Items without an invoice are not stored."""
-        headers, items = concurrently(
-            self.spark,
-            lambda: self.headers.replace(tables.invoices),
-            lambda: self.items.replace(_items_by_month(tables)),
-        )
+        live = self.live_versions()
+        headers, items = (self._read(name, live) for name in ("headers", "items"))
         return InvoiceTables(headers, items, split_by_month=True)
 
-    def replace_months(self, tables: InvoiceTables, months: Sequence[str | None]) -> InvoiceTables:
-        """Publish only these months anew; ``None`` is the month of invoices without a date.
+    def replace(self, tables: InvoiceTables, months: Months | None = None) -> InvoiceTables:
+        """Publish all months anew, or only these. Items that have no month yet need an invoice.
 
         If a correction moved an invoice, name both its old month and its new one.
         """
-        listed = F.lit(list(months)).cast("array<string>")
-        keys = self.spark.range(1).select(F.explode(listed).alias("issue_month"))
-        month = F.col("issue_month")
-        chosen = month.isin([name for name in months if name]) | (month.isNull() & (None in months))
-        concurrently(
-            self.spark,
-            lambda: self.headers.replace_keys(tables.invoices.where(chosen), keys),
-            lambda: self.items.replace_keys(_items_by_month(tables).where(chosen), keys),
-        )
+        tables, chosen = items_by_month(tables), "true" if months is None else _in_months(months)
+        both = {"headers": tables.invoices, "items": tables.items}
+        self._publish({name: _by_month(rows.where(chosen)) for name, rows in both.items()}, months)
         return self.read()
+
+
+class MergedHeaders(_MonthFolders):
+    """Invoice headers into which posted ones are merged. Their items stay where they were."""
+
+    def __init__(self, folder: SharedPath):
+        super().__init__(folder / "merged_headers")
+
+    def start(self, headers: DataFrame, item_folder: SharedPath) -> None:
+        """Store the first headers, and the data folder that holds their items."""
+        self._publish({"headers": _by_month(headers)}, None, item_folder=item_folder.qualified())
+
+    def item_folder(self) -> str:
+        return self.live_versions()[-1].facts["item_folder"]
+
+    def headers(self) -> DataFrame:
+        return super().headers().drop("action")
+
+    def merge(self, updates: DataFrame) -> DataFrame:
+        """Upsert headers, and return the whole table with the ``action`` of this merge.
+
+        Only the months that gain or lose a header are written, and their other rows need no
+        shuffle while the updates' keys can be broadcast. ``updates`` is read several times.
+        """
+        stored = self.headers()
+        replaced = stored.join(updates.select("access_key").distinct(), "access_key", "semi")
+        touched = replaced.select("issue_month").union(updates.select("issue_month")).distinct()
+        months = [month for (month,) in touched.collect()]
+        if months:
+            target = stored.where(_in_months(months))
+            merged = upsert_table(target, updates, ["access_key"], ARRIVAL_ORDER)
+            self._publish({"headers": merged}, months)
+        action = F.when(_in_months(months), F.col("action")).otherwise("kept")
+        return super().headers().withColumn("action", action if months else F.lit("kept"))

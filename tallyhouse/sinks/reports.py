@@ -8,17 +8,20 @@ from tallyhouse.functions.cells import to_amount, to_id
 from tallyhouse.functions.money import sum_money
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.functions.text import safe_file_name
+from tallyhouse.operators.columns import derive
 from tallyhouse.operators.voucher_costs import AMOUNTS
 from tallyhouse.schemas import REPORT_FILE_STEM, REPORT_HEADINGS
 from tallyhouse.sinks.tables import Table, VersionedFolder, split_for_writing
-from tallyhouse.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookFolder
-from tallyhouse.sources.landing import read_landing
-from tallyhouse.sources.workbooks import promote_header, scan_workbooks
-from tallyhouse.storage import SharedPath
+from tallyhouse.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookFolder, write_workbooks
+from tallyhouse.sources.landing import files_under
+from tallyhouse.sources.workbooks import decode_workbooks, promote_header
+from tallyhouse.storage import SharedPath, materialize
 
 # Folders are named by a column of their own. The files thus keep all the report's columns, and
 # company codes that a folder name cannot carry (empty, very long) come back unchanged.
 _COMPANY_FOLDER = "company_folder"
+# A step of a path that is empty, ``.`` or ``..`` leads to another folder than the one it names.
+UNSAFE_STEP = r"(?<![^/])\.{0,2}(?![^/])"
 
 
 def _with_company_folder(report: DataFrame) -> DataFrame:
@@ -70,26 +73,31 @@ def write_company_workbooks(
         report,
         REPORT_HEADINGS,
         group_by="company",
-        file_stem=f"'{REPORT_FILE_STEM}_' || {safe_file_name.sql('company')}",
+        file_path=f"'{REPORT_FILE_STEM}_' || {safe_file_name.sql('company')} || '.xlsx'",
         order_by=["employee_id"],
         rows_per_workbook=rows_per_workbook,
     )
 
 
-def total_company_workbooks(workbooks: WorkbookFolder) -> DataFrame:
-    """Read the workbooks back, and total each company's files, rows, days and amounts."""
-    grid = scan_workbooks(read_landing(workbooks.root.spark, str(workbooks.files_folder())))
+def total_workbooks(manifest: DataFrame) -> DataFrame:
+    """Read written workbooks back: each one's ``owner``, ``path``, rows, days and amounts."""
+    grid = decode_workbooks(derive(manifest, modified_at="CAST(NULL AS TIMESTAMP_NTZ)"))
     headings = {name: literal(REPORT_HEADINGS[name]) for name in ("final_days", *AMOUNTS)}
-    owners = workbooks.manifest().selectExpr("path", "owner AS company")
     counts = named(readable="bool_and(problem IS NULL)", n_rows="count(row_no)")
     per_file = promote_header(grid, headings).groupBy("path").agg(*counts, *_control_sums())
+    return per_file.join(manifest.select("path", "owner"), "path")
+
+
+def total_company_workbooks(workbooks: WorkbookFolder) -> DataFrame:
+    """Read the workbooks back, and total each company's files, rows, days and amounts."""
+    per_file = total_workbooks(workbooks.locations()).withColumnRenamed("owner", "company")
     per_company = named(
         n_workbooks="int(count_if(readable))",
         n_rows="sum(n_rows)",
         final_days="sum(final_days)",
         **{name: sum_money(name) for name in AMOUNTS},
     )
-    return per_file.join(owners, "path").groupBy("company").agg(*per_company)
+    return per_file.groupBy("company").agg(*per_company)
 
 
 def write_folder_workbooks(
@@ -102,7 +110,27 @@ def write_folder_workbooks(
         report,
         REPORT_HEADINGS,
         group_by="folder",
-        file_stem=f"concat_ws('/', {escaped}, '{REPORT_FILE_STEM}')",
+        file_path=f"concat_ws('/', {escaped}, '{REPORT_FILE_STEM}.xlsx')",
+        order_by=["company", "employee_id"],
+        groups=folders,
+    )
+
+
+def publish_folder_workbooks(
+    report: DataFrame, folders: DataFrame, root: SharedPath, report_name: str
+) -> DataFrame:
+    """Write each folder's workbook to ``root/FOLDER/report_name``, and return ``total_workbooks``.
+
+    A workbook that is already there is replaced in one step.
+    """
+    written = write_workbooks(
+        report,
+        REPORT_HEADINGS,
+        root,
+        root / "_drafts",
+        group_by="folder",
+        file_path=f"concat_ws('/', nullif(folder, ''), {literal(report_name)})",
         order_by=["company", "employee_id"],
         groups=folders,
     )
+    return total_workbooks(files_under(root, materialize(written)))

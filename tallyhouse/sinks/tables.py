@@ -2,7 +2,8 @@
 
 Every write goes to a new ``table_version=N`` folder and counts only once its commit file exists.
 Readers therefore see the table before a write or after it, and a job that was stopped can simply
-be run again. Nothing is deleted here: ``superseded_folders`` tells a retention job what may go.
+be run again. No folder is ever rewritten or deleted here: ``superseded_folders`` tells a retention
+job what may go.
 """
 
 from __future__ import annotations
@@ -13,21 +14,14 @@ from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.pruning import SMALL_PAGES, near_keys_of
 from tallyhouse.operators.upserts import latest_per_key
 from tallyhouse.storage import SharedPath
 
 _VERSION = "table_version"
 _COMMIT_FILE = "_COMMIT.json"
-# Replaced keys lie apart from the rows, so that Spark sees how few they are and broadcasts them.
-_REPLACED_KEYS = "_replaced/keys"
-_REPLACED_IN = "replaced_in_version"
-
-# A table is rewritten as one version once this many changes have piled up on top of it.
-COMPACT_AFTER = 64
 
 
 class Version(NamedTuple):
@@ -47,7 +41,7 @@ def split_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
 
 
 class VersionedFolder:
-    """A folder of numbered versions, each either complete or a change to those before it."""
+    """A folder of numbered versions, each either complete or an addition to those before it."""
 
     def __init__(self, root: SharedPath):
         self.root = root
@@ -66,35 +60,35 @@ class VersionedFolder:
         draft.write_text(json.dumps({"complete": complete, **facts}))
         draft.move_to(folder / _COMMIT_FILE)
 
-    def live_versions(self) -> list[Version]:
-        """The committed versions, from the newest back to the newest complete one."""
-        live = []
+    def _newest_first(self) -> Iterator[Version]:
+        """The committed versions. These never change, so each commit file is read only once."""
         for name in reversed(self._folder_names()):
-            if version := self._version(name):
-                live.append(version)
-                if version.facts["complete"]:
-                    break
-        return live
+            commit = self.root / name / _COMMIT_FILE
+            if name not in self._committed and commit.exists():
+                self._committed[name] = Version(self.root / name, json.loads(commit.read_text()))
+            if name in self._committed:
+                yield self._committed[name]
 
-    def _version(self, name: str) -> Version | None:
-        """The version if it is committed. It then never changes, so its file is read only once."""
-        commit = self.root / name / _COMMIT_FILE
-        if name not in self._committed and commit.exists():
-            self._committed[name] = Version(self.root / name, json.loads(commit.read_text()))
-        return self._committed.get(name)
+    def newest(self) -> Version | None:
+        return next(self._newest_first(), None)
 
     def exists(self) -> bool:
-        return bool(self.live_versions())
+        return self.newest() is not None
 
-    def _require_live_versions(self) -> list[Version]:
-        live = self.live_versions()
+    def live_versions(self) -> list[Version]:
+        """The committed versions, from the newest back to the newest complete one."""
+        live = []
+        for version in self._newest_first():
+            live.append(version)
+            if version.facts["complete"]:
+                break
         if not live:
             raise FileNotFoundError(f"Nothing has been committed to {self.root}")
         return live
 
     def current_folder(self) -> SharedPath:
         """The folder of the newest committed version."""
-        return self._require_live_versions()[0].folder
+        return self.live_versions()[0].folder
 
     def current_version(self) -> int:
         """The number of the newest committed version."""
@@ -102,21 +96,24 @@ class VersionedFolder:
 
     def superseded_folders(self) -> list[SharedPath]:
         """Versions older than any that a new reader would open."""
-        live = self.live_versions()
         folders = [self.root / name for name in self._folder_names()]
-        return folders[: folders.index(live[-1].folder)] if live else []
+        return folders[: folders.index(self.live_versions()[-1].folder)] if self.exists() else []
 
 
 class Table(VersionedFolder):
-    """A Parquet table, split into folders by the ``partition_by`` columns.
+    """A Parquet table, split into folders by ``partition_by`` and sorted in each file by ``keys``.
 
-    Changes take the ``batch_id`` of the micro-batch that makes them. A batch that is replayed
-    after a restart finds its id committed and writes nothing.
+    Writes take the ``batch_id`` of the micro-batch that makes them. A batch that is replayed after
+    a restart finds its id committed and writes nothing. While its stream is stopped,
+    ``table.replace(table.read())`` folds many small folders into one.
     """
 
-    def __init__(self, root: SharedPath, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, root: SharedPath, partition_by: Sequence[str] = (), keys: Sequence[str] = ()
+    ):
         super().__init__(root)
         self.partition_by = list(partition_by)
+        self.keys = list(keys)
 
     def create(self, schema: StructType) -> None:
         """Start the table empty, unless it exists."""
@@ -132,15 +129,8 @@ class Table(VersionedFolder):
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
-        self._change(rows, batch_id)
-
-    def replace_keys(self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None) -> None:
-        """Put ``rows`` in the place of all that is stored under the values in ``keys``.
-
-        A key without new rows is thereby removed. The other rows are not rewritten. A table must
-        always be changed by the same key columns.
-        """
-        self._change(rows, batch_id, replaced_keys=keys if self.exists() else None)
+        if not self.has_batch(batch_id):
+            self._write(rows, complete=False, batch_id=batch_id)
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether the batch is already stored. Only the last one can rightly come again."""
@@ -150,56 +140,25 @@ class Table(VersionedFolder):
         return last is not None and batch_id == last
 
     def read(self) -> DataFrame:
-        live = self._require_live_versions()
-        return self._resolve(self._scan(live), live).drop(_VERSION)
-
-    def compact(self) -> None:
-        """Fold all changes into one complete version."""
-        self._write(self.read(), complete=True, batch_id=self._last_batch_id())
-
-    def _scan(self, live: list[Version]) -> DataFrame:
-        schema = StructType.fromJson(live[0].facts["schema"]).add(_VERSION, "long")
+        live = self.live_versions()
+        schema = StructType.fromJson(live[0].facts["schema"])
         reader = self.root.spark.read.schema(schema).option("basePath", str(self.root))
         return reader.parquet(*[str(version.folder) for version in live]).selectExpr(*schema.names)
 
-    def _resolve(self, rows: DataFrame, live: list[Version]) -> DataFrame:
-        """Drop the rows whose key a later version has replaced."""
-        replacing = [version for version in live if "key_schema" in version.facts]
-        if not replacing:
-            return rows
-        schema = StructType.fromJson(replacing[0].facts["key_schema"])
-        keys = schema.fieldNames()
-        replaced = (
-            self.root.spark.read.schema(schema.add(_REPLACED_IN, "long"))
-            .parquet(*[str(version.folder / _REPLACED_KEYS) for version in replacing])
-            .groupBy(*keys)
-            .agg(F.max(_REPLACED_IN).alias(_REPLACED_IN))
-        )
-        stored = lookup(rows, replaced, keys, nulls_match=True)
-        return stored.where(f"{_VERSION} >= coalesce({_REPLACED_IN}, 0)").drop(_REPLACED_IN)
-
     def _last_batch_id(self) -> int | None:
-        ids = (version.facts["batch_id"] for version in self.live_versions())
-        return next((batch_id for batch_id in ids if batch_id is not None), None)
-
-    def _change(
-        self, rows: DataFrame, batch_id: int | None, replaced_keys: DataFrame | None = None
-    ) -> None:
-        if self.has_batch(batch_id):
-            return
-        self._write(rows, replaced_keys=replaced_keys, complete=False, batch_id=batch_id)
-        if len(self.live_versions()) > COMPACT_AFTER:
-            self.compact()
-
-    def _write(self, rows: DataFrame, replaced_keys: DataFrame | None = None, **facts: Any) -> None:
-        if replaced_keys is not None:
-            facts["key_schema"] = replaced_keys.schema.jsonValue()
-        with self.new_version(schema=rows.schema.jsonValue(), **facts) as folder:
-            writer = split_for_writing(rows, self.partition_by).write
-            writer.partitionBy(self.partition_by).parquet(str(folder))
-            if replaced_keys is not None:
-                number = F.lit(_version_number(str(folder))).cast("long").alias(_REPLACED_IN)
-                replaced_keys.select("*", number).write.parquet(str(folder / _REPLACED_KEYS))
+        newest = self.newest()
+        return newest and newest.facts["batch_id"]
+
+    def _write(self, rows: DataFrame, *, complete: bool, batch_id: int | None) -> None:
+        facts = {
+            "schema": rows.schema.jsonValue(),
+            "batch_id": self._last_batch_id() if batch_id is None else batch_id,
+        }
+        rows, options = split_for_writing(rows, self.partition_by), {}
+        if self.keys:
+            rows, options = rows.sortWithinPartitions(*self.partition_by, *self.keys), SMALL_PAGES
+        with self.new_version(complete=complete, **facts) as folder:
+            rows.write.options(**options).partitionBy(self.partition_by).parquet(str(folder))
 
 
 class UpsertTable(Table):
@@ -209,20 +168,20 @@ class UpsertTable(Table):
     """
 
     def __init__(self, root: SharedPath, keys: Sequence[str], order_by: Sequence[str]):
-        super().__init__(root)
-        self.keys = list(keys)
+        super().__init__(root, keys=keys)
         self.order_by = list(order_by)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.order_by)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self.append(latest_per_key(rows, self.keys, self.order_by), batch_id)
+        self.append(self._latest(rows), batch_id)
+
+    def read(self) -> DataFrame:
+        rows = super().read()
+        return rows if len(self.live_versions()) == 1 else self._latest(rows)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The rows of the keys in ``wanted``, without comparing other keys' versions."""
-        live = self._require_live_versions()
-        rows = self._scan(live).join(wanted.select(*self.keys), self.keys, "semi")
-        return self._resolve(rows, live).drop(_VERSION)
-
-    def _resolve(self, rows: DataFrame, live: list[Version]) -> DataFrame:
-        if len(live) == 1:
-            return rows
-        return latest_per_key(rows.drop(_VERSION), self.keys, self.order_by)
+        nearby = near_keys_of(super().read(), wanted, self.keys[0])
+        return self._latest(nearby.join(wanted.select(*self.keys), self.keys, "semi"))

@@ -7,15 +7,13 @@ the shared file system, so no workbook is ever held in memory.
 from __future__ import annotations
 
 import io
-import posixpath
 import re
-import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
 from itertools import chain, groupby
 from operator import itemgetter
-from typing import BinaryIO
+from typing import Any, BinaryIO
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -30,9 +28,10 @@ from tallyhouse.operators.columns import derive, union_all
 from tallyhouse.operators.joins import count_copies, lookup
 from tallyhouse.operators.ordering import OrderedGroups, running_sum
 from tallyhouse.sinks.tables import VersionedFolder
+from tallyhouse.sources.landing import files_under
 from tallyhouse.sources.xlsx import DAY_ZERO
 from tallyhouse.storage import SharedPath, materialize
-from tallyhouse.task_files import open_file_system
+from tallyhouse.task_files import publish_file
 
 # A sheet has 1,048,576 rows, and the first holds the headings.
 ROWS_PER_WORKBOOK = 1_048_575
@@ -135,9 +134,12 @@ def _write_package(target: BinaryIO, rows_xml: Iterable[str]) -> int:
     return row_no
 
 
-def _write_files(lines: DataFrame, headings: Iterable[str], staging: SharedPath) -> DataFrame:
-    """Write runs of ``(owner, path, xml, needs_escape)`` to ``staging/files``, and list them."""
-    folder = staging.qualified()
+def _write_files(
+    lines: DataFrame, headings: Iterable[str], root: SharedPath, drafts: SharedPath
+) -> DataFrame:
+    """Write runs of ``(owner, path, xml, needs_escape)`` under ``root``, and list them."""
+    drafts.make_folder()
+    folder, draft_folder = root.qualified(), drafts.qualified()
     heading_row = "".join(
         _TEXT_CELL.format(_place(col_no), escape(text)) for col_no, text in enumerate(headings)
     )
@@ -149,16 +151,11 @@ def _write_files(lines: DataFrame, headings: Iterable[str], staging: SharedPath)
                 yield _escape_characters(xml) if needs_escape else xml
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_file_system(folder)
         all_lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         written = []
         for (owner, path), file_lines in groupby(all_lines, itemgetter(0, 1)):
-            # A task that dies leaves only a draft, and its retry moves a whole file into place.
-            draft, target = f"{root}/{uuid.uuid4().hex}.draft", f"{root}/files/{path}"
-            with file_system.open_output_stream(draft, compression=None) as stream:
+            with publish_file(f"{folder}/{path}", draft_folder) as stream:
                 n_rows = _write_package(stream, rows_xml(file_lines)) - 1
-            file_system.create_dir(posixpath.dirname(target))
-            file_system.move(draft, target)
             written.append({"owner": owner, "path": path, "n_rows": n_rows})
         yield pa.RecordBatch.from_pylist(written, _MANIFEST)
 
@@ -180,51 +177,61 @@ def _with_volumes(rows: DataFrame, key: str, order_by: Sequence[str], limit: int
     return numbered.unionByName(derive(small, _volume="1"))
 
 
+def write_workbooks(
+    rows: DataFrame,
+    headings: Mapping[str, str],
+    root: SharedPath,
+    drafts: SharedPath,
+    *,
+    group_by: str,
+    file_path: str,
+    order_by: Sequence[str],
+    groups: DataFrame | None = None,
+    rows_per_workbook: int = ROWS_PER_WORKBOOK,
+) -> DataFrame:
+    """A workbook per group with the columns ``{name: heading}``, as ``(owner, path, n_rows)``.
+
+    The files are written when the result is computed, and each moves from ``drafts`` when whole.
+    ``rows`` is read more than once, so it should be stored. ``file_path`` is the SQL for a group's
+    own path below ``root``; a group that overflows ``NAME.xlsx`` goes on in ``NAME.2.xlsx`` and so
+    on. The values in ``groups`` get a workbook even without rows.
+    """
+    kinds = {name: rows.schema[name].dataType for name in headings}
+    cells = [_cell_xml(col_no, *column) for col_no, column in enumerate(kinds.items())]
+    texts = ["''", *[name for name, kind in kinds.items() if isinstance(kind, StringType)]]
+    stem = rf"regexp_replace({file_path}, r'(?i)\.xlsx\z', '')"
+    line = named(
+        owner=f"string({group_by})",
+        path=f"if(_volume = 1, {file_path}, concat_ws('.', {stem}, string(_volume), 'xlsx'))",
+        xml=f"if(_is_row, concat_ws('', {', '.join(cells)}), NULL)",
+        needs_escape=f"concat_ws(' ', {', '.join(texts)}) RLIKE {literal(_NEEDS_ESCAPE)}",
+    )
+    placed = derive(_with_volumes(rows, group_by, order_by, rows_per_workbook), _is_row="true")
+    if groups is not None:
+        placed = union_all([placed, groups.selectExpr(group_by, "1 AS _volume")])
+
+    # A file is much work for few bytes, so a stated count keeps the tasks from being merged.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = (
+        placed.repartition(tasks, group_by, "_volume")
+        .sortWithinPartitions(group_by, "_volume", *order_by)
+        .select(*line)
+    )
+    return _write_files(lines, headings.values(), root, drafts)
+
+
 class WorkbookFolder(VersionedFolder):
     """A set of exported workbooks that appears whole and is replaced whole."""
 
     def replace(
-        self,
-        rows: DataFrame,
-        headings: Mapping[str, str],
-        *,
-        group_by: str,
-        file_stem: str,
-        order_by: Sequence[str],
-        groups: DataFrame | None = None,
-        rows_per_workbook: int = ROWS_PER_WORKBOOK,
+        self, rows: DataFrame, headings: Mapping[str, str], *, group_by: str, **layout: Any
     ) -> DataFrame:
-        """Write a workbook per group with the columns ``{name: heading}``; return the manifest.
-
-        ``rows`` is read more than once, so it should be stored. ``file_stem`` is the SQL for a
-        group's own relative path without an ending; a group that overflows a sheet goes on in
-        ``STEM.2.xlsx`` and so on. The values in ``groups`` get a workbook even without rows.
-        """
-        kinds = {name: rows.schema[name].dataType for name in headings}
-        cells = [_cell_xml(col_no, *column) for col_no, column in enumerate(kinds.items())]
-        texts = ["''", *[name for name, kind in kinds.items() if isinstance(kind, StringType)]]
-        line = named(
-            owner=f"string({group_by})",
-            path=f"concat_ws('.', {file_stem}, string(nullif(_volume, 1)), 'xlsx')",
-            xml=f"if(_is_row, concat_ws('', {', '.join(cells)}), NULL)",
-            needs_escape=f"concat_ws(' ', {', '.join(texts)}) RLIKE {literal(_NEEDS_ESCAPE)}",
-        )
-        placed = derive(_with_volumes(rows, group_by, order_by, rows_per_workbook), _is_row="true")
-        if groups is not None:
-            placed = union_all([placed, groups.selectExpr(group_by, "1 AS _volume")])
-
-        # A file is much work for few bytes, so a stated count keeps the tasks from being merged.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lines = (
-            placed.repartition(tasks, group_by, "_volume")
-            .sortWithinPartitions(group_by, "_volume", *order_by)
-            .select(*line)
-        )
+        """Call ``write_workbooks`` on a new version, and return its manifest."""
         with self.new_version() as folder:
-            staging = folder / "_staging"
-            (staging / "files").make_folder()
-            _write_files(lines, headings.values(), staging).write.parquet(str(folder / "manifest"))
-            (staging / "files").move_to(folder / "files")
+            files, drafts = folder / "files", folder / "_drafts"
+            files.make_folder()
+            written = write_workbooks(rows, headings, files, drafts, group_by=group_by, **layout)
+            written.write.parquet(str(folder / "manifest"))
         return self.manifest().withColumnRenamed("owner", group_by)
 
     def manifest(self) -> DataFrame:
@@ -232,6 +239,10 @@ class WorkbookFolder(VersionedFolder):
         reader = self.root.spark.read.schema(from_arrow_schema(_MANIFEST))
         return reader.parquet(str(self.current_folder() / "manifest"))
 
+    def locations(self) -> DataFrame:
+        """The ``manifest`` with each workbook's full ``location``."""
+        return files_under(self.files_folder(), self.manifest())
+
     def files_folder(self) -> SharedPath:
         """The folder that holds the current workbooks."""
         return self.current_folder() / "files"

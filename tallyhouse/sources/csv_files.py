@@ -1,38 +1,126 @@
-"""Plain CSV files of one layout, read in parallel splits by Spark's own reader."""
+"""CSV files of any size, read in parallel splits even if quoted fields hold line breaks.
+
+Spark's own reader must choose between splitting a file and such fields, and it accepts records with
+too many or too few fields. Here files are read as lines. What a line does to the state "inside a
+quoted field" is known from the line alone: it keeps, flips or sets it. Running totals over the
+lines therefore tell where each record ends.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordering import OrderedGroups, running_sum
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.operators.columns import derive
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordering import OrderedGroups, running_max, running_sum
+from tallyhouse.storage import materialize
 
-POSITION = "_position"
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+# A quote opens a field only at its start. Anywhere else it is an ordinary character.
+_ENDS_INSIDE = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_NEXT_FIELD = f',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)'
+_QUOTED_FIELD = f'(?s)^"({_QUOTED_TEXT})"?(.*)'
 
 
-def scan_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
-    """Read comma-separated UTF-8 files with a row of names. Every cell stays text.
+def _cells(record: str) -> str:
+    quoted, rest = (f"regexp_extract(field, {literal(_QUOTED_FIELD)}, {n})" for n in (1, 2))
+    text = f"""if(startswith(field, '"'), replace({quoted}, '""', '"') || {rest}, field)"""
+    fields = f"regexp_extract_all(',' || {record}, {literal(_NEXT_FIELD)}, 1)"
+    return f"transform(transform({fields}, field -> {text}), text -> nullif(text, ''))"
 
-    Inferring types would strip leading zeros from codes and merge 44-digit keys. A file whose
-    names differ from the others' stops the read rather than being bound by position. Pass
-    ``multi_line=False`` if no field holds a line break, so that large files can be split.
-    """
-    return spark.read.csv(
-        path, header=True, encoding="UTF-8", escape='"', multiLine=multi_line, enforceSchema=False
+
+def _scan_records(spark: SparkSession, path: str) -> DataFrame:
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id() AS in_split)"
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        f"{place} AS place",
+        "value",
+        f"""contains(value, '"') AND value RLIKE {literal(_ENDS_INSIDE)} AS enters""",
+        f"""NOT contains(value, '"') OR '"' || value RLIKE {literal(_ENDS_INSIDE)} AS stays""",
     )
+    # After a line, the state is that set by the last setting line, flipped as often as since.
+    last_set = "if(enters = stays, struct(place, int(enters) + flips AS start), NULL)"
+    inside = "(coalesce(last_set.start, 0) + flips) % 2 = 1"
+    numbered = (
+        OrderedGroups.of(lines, ["path"], ["place"])
+        .with_columns(flips=running_sum("int(enters AND NOT stays)"))
+        .with_columns(last_set=running_max(last_set))
+        .where(rf"{inside} OR value NOT IN ('', '\r')")
+        .with_columns(ended=running_sum(f"int(NOT {inside})"))
+        .rows.selectExpr(
+            "path",
+            "is_valid_utf8(value) AS utf8",
+            f"ended - int(NOT {inside}) AS row_no",
+            rf"struct(place, if({inside}, value, regexp_replace(value, r'\r\z', '')) AS text) line",
+        )
+    )
+    record = r"array_join(sort_array(collect_list(line)).text, '\n')"
+    records = numbered.groupBy("path", "row_no").agg(*named(record=record, utf8="every(utf8)"))
+    return records.selectExpr("path", "row_no", f"{_cells('record')} AS cells", "utf8")
 
 
-def with_file_position(records: DataFrame) -> DataFrame:
-    """Add ``POSITION``, which sorts the records of a file scan by path and then by place."""
-    position = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("in_block"),
-    )
-    return records.withColumn(POSITION, position)
+@dataclass(frozen=True)
+class CsvFiles:
+    """The ``records`` of comma-separated UTF-8 files, and per file its ``names`` and ``problem``.
+
+    Record 0 holds the names, and empty lines are skipped. Every cell stays text, or null if empty:
+    inferring types would strip leading zeros from codes and merge 44-digit keys.
+    """
+
+    records: DataFrame
+    files: DataFrame
+
+    @classmethod
+    def scan(cls, spark: SparkSession, path: str) -> CsvFiles:
+        records = materialize(_scan_records(spark, path))
+        narrowest, widest = (f"{end}(struct(size(cells) AS n, row_no))" for end in ("min", "max"))
+        findings = named(
+            names="max(if(row_no = 0, cells, NULL))",
+            n_records="max(row_no)",
+            problem=f"""CASE
+                WHEN NOT every(utf8) THEN 'not valid UTF-8'
+                WHEN {narrowest}.n != {widest}.n THEN format_string(
+                    'record %d has %d fields, but record %d has %d',
+                    {narrowest}.row_no, {narrowest}.n, {widest}.row_no, {widest}.n)
+            END""",
+        )
+        return cls(records, materialize(records.groupBy("path").agg(*findings)))
+
+    def requiring(self, column: str) -> CsvFiles:
+        """With names trimmed, in lower case and with ``_`` for spaces, of which one is required."""
+        plain = derive(self.files, names="transform(names, n -> replace(lower(trim(n)), ' ', '_'))")
+        absent = f"if(array_contains(names, {literal(column)}), NULL, {literal(f'no {column}')})"
+        return CsvFiles(self.records, derive(plain, problem=f"coalesce(problem, {absent})"))
+
+    @property
+    def unreadable(self) -> DataFrame:
+        return self.files.where("problem IS NOT NULL").select("path", "problem")
+
+    def select(self, sources: Mapping[str, str], sequence: str) -> DataFrame:
+        """``{name: column of the file}`` from the readable files, each bound by its own names.
+
+        An absent column gives nulls, and of two the first counts. ``sequence`` numbers the records
+        from 1, in the order of paths and then of their place in the file.
+        """
+        wanted = literal([*sources.values()])
+        places = f"transform({wanted}, name -> int(array_position(names, name)) - 1)"
+        readable = self.files.where("problem IS NULL").selectExpr("*", f"{places} AS places")
+        in_order = OrderedGroups.of(readable, [], ["path"])
+        counted = in_order.with_columns(up_to=running_sum("n_records"))
+        layouts = counted.rows.selectExpr("path", "places", "up_to - n_records AS before")
+        cells = {name: f"get(cells, places[{n}])" for n, name in enumerate(sources)}
+        bound = lookup(self.records.where("row_no > 0"), layouts, ["path"], "inner")
+        return bound.select(*named(**cells, **{sequence: "before + row_no"}))
 
 
-def number_by_position(records: DataFrame, name: str) -> DataFrame:
-    """Replace ``POSITION`` by consecutive numbers from 1."""
-    ordered = OrderedGroups.of(records, [], [POSITION])
-    return ordered.with_columns(**{name: running_sum("1")}).rows.drop(POSITION)
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as one table with the columns of the first. An unreadable file stops the read."""
+    scanned = CsvFiles.scan(spark, path)
+    first = scanned.files.sort(scanned.files.problem.isNull(), "path").first()
+    if first is None or first.problem:
+        raise ValueError(f"{first.path}: {first.problem}" if first else f"{path} is empty")
+    return scanned.select({name: name for name in first.names if name}, "_place").drop("_place")

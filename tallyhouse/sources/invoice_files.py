@@ -1,8 +1,8 @@
 """Invoice CSV files in the landing area, loose or in ZIP archives, each with its own layout.
 
-A decoded row's ``part`` is ``headers`` or ``items`` for a record, whose ``cells`` follow the
-declared column order. Per file there is also a ``headers_lack`` or ``items_lack`` row, whose
-``cells`` name the declared columns that the file does not have.
+A decoded row's ``part`` is ``headers`` or ``items`` for a record, which has that part's columns as
+text. Per file there is also a ``headers_lack`` or ``items_lack`` row, whose ``lacking`` names the
+declared columns that the file does not have.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from operator import itemgetter
 from typing import BinaryIO
 
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,30 +37,69 @@ from tallyhouse.sources.landing import (
 
 _ENDINGS = {"headers": HEADER_FILE_ENDING, "items": ITEM_FILE_ENDING}
 _CSV_NAMES = {"headers": HEADER_CSV_NAMES, "items": ITEM_CSV_NAMES}
-_RECORD_SCHEMA = "part string, row_no long, access_key string, cells array<string>"
+_COLUMNS = {**HEADER_CSV_NAMES, **ITEM_CSV_NAMES}
+_RECORD_SCHEMA = pa.schema(
+    {"part": pa.string(), "row_no": pa.int64(), "lacking": pa.list_(pa.string())}
+    | dict.fromkeys(_COLUMNS, pa.string())
+)
 _LONGEST_FIELD = 2**31 - 1
+# A file up to the first size is parsed in one piece. A larger one is streamed in blocks of the
+# second size, and reported as unreadable if a single record does not fit into one.
+_WHOLE_FILE_BYTES, _BLOCK_BYTES = 64 << 20, 8 << 20
 
 
-def _csv_records(stream: BinaryIO, part: str) -> Iterator[tuple]:
-    """Yield the declared names that the file lacks, then its records in declared column order."""
+def _column_names(head: bytes) -> list[str]:
     csv.field_size_limit(_LONGEST_FIELD)
-    records = filter(None, csv.reader(io.TextIOWrapper(stream, "utf-8-sig", newline="")))
-    found = [normalize_column_name(name) for name in next(records, [])]
-    key_name, *other_names = _CSV_NAMES[part].values()
-    if key_name not in found:
-        raise ValueError(f"the {part} have no column {key_name}")
-    yield f"{part}_lack", None, None, [name for name in other_names if name not in found]
-
-    width, key_place = len(found), found.index(key_name)
-    pick = itemgetter(*[found.index(name) if name in found else width for name in other_names])
-    for row_no, record in enumerate(records, start=1):
-        if len(record) != width:
-            raise ValueError(f"record {row_no} of the {part} has {len(record)} fields, not {width}")
-        record.append(None)
-        yield part, row_no, record[key_place] or None, pick(record)
-
-
-def _decode_loose_file(path: str, content: bytes) -> Iterator[tuple]:
+    records = csv.reader(io.TextIOWrapper(io.BytesIO(head), "utf-8-sig", newline=""))
+    return [normalize_column_name(name) for name in next(filter(None, records), [])]
+
+
+def _parse(stream: BinaryIO, head: bytes, width: int) -> Iterable[pa.RecordBatch]:
+    """All records as text, record 0 included. Ragged records and bad UTF-8 raise ValueError."""
+    places = [str(place) for place in range(width)]
+    is_whole = len(head) <= _WHOLE_FILE_BYTES
+    block_size = len(head) + 1 if is_whole else _BLOCK_BYTES
+    options = (
+        arrow_csv.ReadOptions(use_threads=False, block_size=block_size, column_names=places),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(
+            column_types=dict.fromkeys(places, pa.string()),
+            null_values=[""],
+            strings_can_be_null=True,
+        ),
+    )
+    if is_whole:
+        return arrow_csv.read_csv(pa.BufferReader(head), *options).to_batches()
+    stream.seek(0)
+    return arrow_csv.open_csv(stream, *options)
+
+
+def _csv_records(stream: BinaryIO, part: str) -> Iterator[pa.RecordBatch]:
+    """Yield the row of declared names that the file lacks, then its records."""
+    head = stream.read(_WHOLE_FILE_BYTES + 1)
+    found, declared = _column_names(head), _CSV_NAMES[part]
+    if declared["access_key"] not in found:
+        raise ValueError(f"the {part} have no column {declared['access_key']}")
+    places = {column: found.index(name) for column, name in declared.items() if name in found}
+    lacking = [name for name in declared.values() if name not in found]
+    yield pa.RecordBatch.from_struct_array(
+        pa.array([{"part": f"{part}_lack", "lacking": lacking}], pa.struct(_RECORD_SCHEMA))
+    )
+
+    row_no = 0
+    for batch in _parse(stream, head, len(found)):
+        n_rows, blank = len(batch), pa.nulls(len(batch), pa.string())
+        columns = [
+            pa.repeat(part, n_rows),
+            pa.array(np.arange(row_no, row_no + n_rows)),
+            pa.nulls(n_rows, pa.list_(pa.string())),
+            *[batch.column(places[column]) if column in places else blank for column in _COLUMNS],
+        ]
+        yield pa.record_batch(columns, _RECORD_SCHEMA).slice(0 if row_no else 1)
+        row_no += n_rows
+
+
+def _decode_loose_file(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
     part = "headers" if path.endswith(HEADER_FILE_ENDING) else "items"
     try:
         yield from _csv_records(io.BytesIO(content), part)
@@ -66,7 +107,7 @@ def _decode_loose_file(path: str, content: bytes) -> Iterator[tuple]:
         raise UnreadableFileError("unreadable_csv", error) from error
 
 
-def _decode_archive(path: str, content: bytes) -> Iterator[tuple]:
+def _decode_archive(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
     except UNPACKING_ERRORS as error:
@@ -111,10 +152,8 @@ class InvoiceFiles:
 
     def raw(self, part: str) -> DataFrame:
         """The ``headers`` or the ``items``, with their cells still text."""
-        _, *names = _CSV_NAMES[part]
-        cells = [f"nullif(cells[{place}], '') AS {name}" for place, name in enumerate(names)]
         records = self.decoded.where(f"part = '{part}'")
-        return records.selectExpr("path", "modified_at", "row_no", "access_key", *cells)
+        return records.selectExpr("path", "modified_at", "row_no", *_CSV_NAMES[part])
 
     @property
     def headers(self) -> DataFrame:

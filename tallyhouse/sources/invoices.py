@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +15,7 @@ from tallyhouse.functions.cells import (
     to_rate,
 )
 from tallyhouse.functions.days import month_of
-from tallyhouse.operators.columns import (
-    normalize_column_names,
-    project_optional,
-    read_cells,
-    require_columns,
-)
+from tallyhouse.operators.columns import project_optional, read_cells, require_columns
 from tallyhouse.operators.invoices import InvoiceTables, current_headers
 from tallyhouse.schemas import (
     HEADER_CSV_NAMES,
@@ -28,9 +23,11 @@ from tallyhouse.schemas import (
     ITEM_CSV_NAMES,
     ITEM_FILE_ENDING,
     TAXES,
+    WIRE_HEADER_FIELDS,
+    WIRE_ITEM_FIELDS,
 )
-from tallyhouse.sinks.invoice_store import InvoiceStore
-from tallyhouse.sources.csv_files import POSITION, number_by_position, scan_csv, with_file_position
+from tallyhouse.sinks.invoice_store import InvoiceStore, MergedHeaders
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.storage import SharedPath
 
@@ -68,56 +65,73 @@ def read_header_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_headers(read_table(spark, data_dir, "invoice_headers"))
 
 
-def read_typed_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Every header record and every item record ever loaded, typed."""
-    raw_headers, raw_items = read_tables(spark, data_dir, "invoice_headers", "invoice_items")
-    return typed_headers(raw_headers), typed_items(raw_items)
+def read_document_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Every header and item record with the fields of a document, null where a table lacks one."""
 
+    def project(raw: DataFrame, fields: Iterable[str], *required: str) -> DataFrame:
+        sources = {name: name for name in (*required, *fields)}
+        return project_optional(require_columns(raw, required, "The invoice data"), sources)
 
-def read_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    headers, items = read_tables(spark, data_dir, "invoice_headers", "invoice_items")
+    header_fields = [*WIRE_HEADER_FIELDS, "file_month"]
+    return (
+        typed_headers(project(headers, header_fields, "header_seq", "access_key")),
+        typed_items(project(items, WIRE_ITEM_FIELDS, "item_seq", "access_key")),
+    )
+
+
+def read_loaded_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed header per invoice, from raw tables or a published store."""
     store = InvoiceStore(SharedPath(spark, str(data_dir)))
     if store.exists():
-        return store.headers.read()
+        return store.headers()
     return current_headers(read_header_records(spark, data_dir))
 
 
+def read_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's merged headers if it has any, else its loaded invoices."""
+    merged = MergedHeaders(SharedPath(spark, str(data_dir)))
+    return merged.headers() if merged.exists() else read_loaded_invoices(spark, data_dir)
+
+
 def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every typed item, from raw tables or a published store."""
-    store = InvoiceStore(SharedPath(spark, str(data_dir)))
+    """Every typed item: from raw tables, a published store, or the source of merged headers."""
+    merged = MergedHeaders(SharedPath(spark, str(data_dir)))
+    folder = merged.item_folder() if merged.exists() else str(data_dir)
+    store = InvoiceStore(SharedPath(spark, folder))
     if store.exists():
-        return store.items.read()
-    return typed_items(read_table(spark, data_dir, "invoice_items"))
+        return store.items().drop("issue_month")
+    return typed_items(read_table(spark, folder, "invoice_items"))
 
 
 def scan_invoice_tables(spark: SparkSession, data_dir: str) -> InvoiceTables:
-    """Invoices and items, from raw tables or a published store.
+    """Invoices and items, from raw tables, a published store or merged headers.
 
     A store is already typed and free of repeated headers, and a question about a period reads
     only that period's folders.
     """
-    store = InvoiceStore(SharedPath(spark, str(data_dir)))
-    if store.exists():
+    folder = SharedPath(spark, str(data_dir))
+    if MergedHeaders(folder).exists():
+        return InvoiceTables(read_invoices(spark, data_dir), read_items(spark, data_dir))
+    if (store := InvoiceStore(folder)).exists():
         return store.read()
     return invoice_tables_from(*read_tables(spark, data_dir, "invoice_headers", "invoice_items"))
 
 
-def scan_invoice_csv(
-    spark: SparkSession, folder: str, *, multi_line: bool = True
-) -> list[DataFrame]:
-    """The raw header and item tables, from a folder of monthly CSV files that share one layout.
+def scan_invoice_csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The raw headers and items of a folder's monthly CSV files, and the files left out.
 
     Records are numbered in the order of file names and then of their place in the file.
     """
 
-    def records(ending: str, names: Mapping[str, str], sequence: str) -> DataFrame:
-        files = str(SharedPath(spark, str(folder)) / f"*{ending}")
-        placed = with_file_position(scan_csv(spark, files, multi_line=multi_line))
-        cells = require_columns(normalize_column_names(placed), [names["access_key"]], files)
-        return number_by_position(project_optional(cells, {**names, POSITION: POSITION}), sequence)
+    def scan(ending: str, names: Mapping[str, str], sequence: str) -> tuple[DataFrame, DataFrame]:
+        pattern = str(SharedPath(spark, str(folder)) / f"*{ending}")
+        files = CsvFiles.scan(spark, pattern).requiring(names["access_key"])
+        return files.select(names, sequence), files.unreadable
 
-    return concurrently(
+    (headers, bad_headers), (items, bad_items) = concurrently(
         spark,
-        lambda: records(HEADER_FILE_ENDING, HEADER_CSV_NAMES, "header_seq"),
-        lambda: records(ITEM_FILE_ENDING, ITEM_CSV_NAMES, "item_seq"),
+        lambda: scan(HEADER_FILE_ENDING, HEADER_CSV_NAMES, "header_seq"),
+        lambda: scan(ITEM_FILE_ENDING, ITEM_CSV_NAMES, "item_seq"),
     )
+    return headers, items, bad_headers.union(bad_items)

@@ -1,4 +1,7 @@
-"""The landing area: one row per delivered file, with ``path``, ``modified_at`` and ``content``."""
+"""The landing area: a row per delivered file, with ``path``, ``modified_at`` and ``n_bytes``.
+
+A file's bytes are in ``content``, or else still at its ``location``.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +10,34 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyhouse.functions.sql import literal
 from tallyhouse.functions.text import file_name_of, folder_of
+from tallyhouse.operators.columns import derive
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.tables import file_stream, open_feeds, read_table, share_out
+from tallyhouse.sources.file_tree import list_tree
+from tallyhouse.sources.tables import file_stream, read_table, share_out
 from tallyhouse.storage import SharedPath
+from tallyhouse.task_files import open_file
 
-_LANDING_TABLE = "landing_files"
+LANDING_TABLE = "landing_files"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_ROWS_PER_BATCH = 10_000
+ROWS_PER_BATCH = 10_000
+_ORIGIN = pa.schema(
+    {
+        "path": pa.string(),
+        "modified_at": pa.timestamp("us"),
+        "problem": pa.string(),
+        "detail": pa.string(),
+    }
+)
 
 # What ``zipfile`` raises on damaged, encrypted or unsupported content.
 UNPACKING_ERRORS = (
@@ -46,11 +62,11 @@ class UnreadableFileError(Exception):
         self.detail = str(detail)
 
 
-Decoder = Callable[[str, bytes], Iterable[tuple]]
+Decoder = Callable[[str, bytes], Iterable[pa.RecordBatch]]
 
 
-def _has_landing_table(root: SharedPath) -> bool:
-    return (root / f"{_LANDING_TABLE}.parquet").exists()
+def has_landing_table(root: SharedPath) -> bool:
+    return (root / f"{LANDING_TABLE}.parquet").exists()
 
 
 def _as_landing_files(files: DataFrame, root: SharedPath) -> DataFrame:
@@ -66,34 +82,33 @@ def _as_landing_files(files: DataFrame, root: SharedPath) -> DataFrame:
     )
 
 
+def files_under(root: SharedPath, files: DataFrame) -> DataFrame:
+    """Add the ``location`` of each relative ``path``."""
+    return derive(files, location=f"{literal(root.qualified().rstrip('/') + '/')} || path")
+
+
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
     """The files at ``location``: its landing table if it has one, else the folder tree itself.
 
-    In a folder tree, times are in UTC, and Spark passes over empty files and names that start
-    with ``_`` or ``.``.
+    A folder tree is listed whole, with times in UTC. No file is opened until it is decoded.
     """
     root = SharedPath(spark, str(location))
-    if _has_landing_table(root):
-        files = read_table(spark, location, _LANDING_TABLE)
+    if has_landing_table(root):
+        files = read_table(spark, location, LANDING_TABLE)
         return files.withColumn("n_bytes", F.octet_length("content").cast("long"))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
-    return _as_landing_files(files, root)
+    return files_under(root, list_tree(root))
 
 
 def watch_landing(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files of a folder tree as a stream, each one once."""
+    """The files of a folder tree as an endless stream, each one once.
+
+    Spark takes empty files, and names that start with ``_`` or ``.``, for uploads in progress.
+    """
     root = SharedPath(spark, str(folder))
     reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch)
     return _as_landing_files(reader.load(str(root), "binaryFile", recursiveFileLookup=True), root)
 
 
-def open_landing_feed(spark: SparkSession, location: str, batches: int) -> DataFrame:
-    """The files at ``location`` for a streaming job: its landing table, or else the folder tree."""
-    if _has_landing_table(SharedPath(spark, str(location))):
-        return open_feeds(spark, location, [_LANDING_TABLE], batches)[0]
-    return watch_landing(spark, location)
-
-
 def file_inventory(files: DataFrame) -> DataFrame:
     """Every ``.xlsx`` and ``.xls`` file, readable or not, with their number in its own folder."""
     listed = files.where(F.col("path").rlike(r"(?i)\.xlsx?\z")).select(
@@ -115,52 +130,65 @@ def _pack(batch: pa.RecordBatch) -> pa.Buffer:
     return sink.getvalue()
 
 
-def decode_files(files: DataFrame, decode: Decoder, record_schema: str) -> DataFrame:
+def _decode_whole(decode: Decoder, path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    """Yield a file's records only once it has proved whole. Those of a large one wait packed."""
+    held, n_rows = [], 0
+    for batch in decode(path, content):
+        n_rows += len(batch)
+        held.append(batch if n_rows <= ROWS_PER_BATCH else _pack(batch))
+    for batch in held:
+        yield from pa.ipc.open_stream(batch) if isinstance(batch, pa.Buffer) else [batch]
+
+
+def _with_origins(parts: list[tuple[tuple, pa.RecordBatch]]) -> list[pa.RecordBatch]:
+    origins, batches = zip(*parts)
+    repeats = np.repeat(np.arange(len(parts)), [len(batch) for batch in batches])
+    known = pa.table(list(map(list, zip(*origins))), _ORIGIN).take(repeats)
+    records = pa.Table.from_batches(batches).combine_chunks()
+    names = known.schema.names + records.schema.names
+    return pa.table(known.columns + records.columns, names).to_batches()
+
+
+def decode_files(files: DataFrame, decode: Decoder, record_schema: pa.Schema) -> DataFrame:
     """Turn each file into records on the executors, with ``path`` and ``modified_at`` added.
 
     A file gives all its records or none: if ``decode`` raises ``UnreadableFileError``, even
-    midway, there is a single row with ``problem`` and ``detail`` instead. A large file's records
-    wait compressed until it has proved whole, so a task needs about as much memory as the file.
+    midway, there is a single row with ``problem`` and ``detail`` instead. A task needs about twice
+    as much memory as its largest file.
     """
-    schema = StructType.fromDDL(
-        f"path string, modified_at timestamp_ntz, problem string, detail string, {record_schema}"
-    )
-    arrow_schema = to_arrow_schema(schema)
-    no_record = (None,) * (len(schema) - 4)
-
-    def to_batch(rows: list[tuple]) -> pa.RecordBatch:
-        columns = [pa.array(cells, field.type) for cells, field in zip(zip(*rows), arrow_schema)]
-        return pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
-
-    def decode_file(path: str, moment: int, content: bytes) -> tuple[list[pa.Buffer], list[tuple]]:
-        packed, rows = [], []
-        origin = (path, moment, None, None)
-        try:
-            for record in decode(path, content):
-                rows.append(origin + record)
-                if len(rows) == _ROWS_PER_BATCH:
-                    packed.append(_pack(to_batch(rows)))
-                    rows = []
-        except UnreadableFileError as error:
-            return [], [(path, moment, error.problem, error.detail, *no_record)]
-        return packed, rows
+    source = "content" if "content" in files.columns else "location"
+
+    def bytes_of(cell: bytes | str | None) -> bytes:
+        if source == "content":
+            return cell or b""
+        with open_file(cell) as file:
+            return file.read()
+
+    def decode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        no_record = pa.RecordBatch.from_pylist([{}], record_schema)
+        for path, moment, cell in chain.from_iterable(zip(*batch.columns) for batch in batches):
+            try:
+                for records in _decode_whole(decode, path.as_py(), bytes_of(cell.as_py())):
+                    yield (path.as_py(), moment.value, None, None), records
+            except UnreadableFileError as error:
+                yield (path.as_py(), moment.value, error.problem, error.detail), no_record
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            for path, moment, content in zip(*batch.columns):
-                packed, rows = decode_file(path.as_py(), moment.value, content.as_py() or b"")
-                for buffer in packed:
-                    yield from pa.ipc.open_stream(buffer)
-                pending += rows
-                if len(pending) >= _ROWS_PER_BATCH:
-                    yield to_batch(pending)
-                    pending = []
+        pending, n_rows = [], 0
+        for origin, records in decode_each(batches):
+            pending.append((origin, records))
+            if (n_rows := n_rows + len(records)) >= ROWS_PER_BATCH:
+                yield from _with_origins(pending)
+                pending, n_rows = [], 0
         if pending:
-            yield to_batch(pending)
-
-    contents = share_out(files.select("path", "modified_at", "content"))
-    return contents.mapInArrow(decode_batches, schema)
+            yield from _with_origins(pending)
+
+    schema = from_arrow_schema(pa.schema([*_ORIGIN, *record_schema]), prefer_timestamp_ntz=True)
+    files = files.select("path", "modified_at", source)
+    # A location is few bytes for much work, so a stated count keeps the tasks from being merged.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    spread = share_out(files) if source == "content" else files.repartition(cores)
+    return spread.mapInArrow(decode_batches, schema)
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:

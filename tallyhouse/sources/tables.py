@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyhouse.execution import concurrently
+from tallyhouse.operators.columns import normalize_column_names
 from tallyhouse.sources.csv_files import scan_csv
 from tallyhouse.storage import SharedPath
 
@@ -25,13 +24,19 @@ _LOAD_COLUMN_TYPES = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, which may be a single file or a folder of files."""
+def table_path(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
+    """Where a table lies, which may be a single file or a folder of files."""
     folder = SharedPath(spark, str(data_dir))
     parquet, text = folder / f"{name}.parquet", folder / f"{name}.csv"
-    if parquet.exists() or not text.exists():
-        return spark.read.parquet(str(parquet))
-    rows = scan_csv(spark, str(text))
+    return parquet if parquet.exists() or not text.exists() else text
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table."""
+    path = str(table_path(spark, data_dir, name))
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    rows = normalize_column_names(scan_csv(spark, path))
     types = {column: kind for column, kind in _LOAD_COLUMN_TYPES.items() if column in rows.columns}
     return rows.withColumns({column: F.col(column).cast(kind) for column, kind in types.items()})
 
@@ -59,22 +64,3 @@ def file_stream(
     """A reader of arriving files that, unlike Spark's default, ignores none for being too old."""
     limits = {"maxFilesPerTrigger": max(files_per_batch, 1), "maxFileAge": "36500d"}
     return spark.readStream.schema(schema).options(**limits)
-
-
-def open_feeds(
-    spark: SparkSession, data_dir: str, names: Sequence[str], batches: int
-) -> list[DataFrame]:
-    """The tables as streams of about ``batches`` batches, if all are Parquet folders.
-
-    Otherwise they are returned at rest, because Spark cannot cut a single file into batches.
-    """
-    tables = read_tables(spark, data_dir, *names)
-    folders = [SharedPath(spark, str(data_dir)) / f"{name}.parquet" for name in names]
-    if not all(folder.is_folder() for folder in folders):
-        return tables
-
-    def follow(table: DataFrame, folder: SharedPath) -> DataFrame:
-        files_per_batch = math.ceil(len(table.inputFiles()) / batches)
-        return file_stream(spark, table.schema, files_per_batch).parquet(str(folder))
-
-    return list(map(follow, tables, folders))

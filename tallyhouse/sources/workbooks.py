@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 from xml.etree.ElementTree import ParseError
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import SqlFunction, literal, named
 from tallyhouse.functions.text import comma_list
 from tallyhouse.operators.columns import derive
-from tallyhouse.sources.landing import UNPACKING_ERRORS, UnreadableFileError, decode_files
+from tallyhouse.sources.landing import (
+    ROWS_PER_BATCH,
+    UNPACKING_ERRORS,
+    UnreadableFileError,
+    decode_files,
+)
 from tallyhouse.sources.xlsx import first_sheet_rows
 
+_TEXTS = pa.list_(pa.string())
+_GRID = pa.schema({"row_no": pa.int64(), "cells": _TEXTS, "header": _TEXTS})
 
-def _decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
+
+def _grid_rows(content: bytes) -> Iterator[tuple]:
     header = []
     try:
         for row_no, cells in first_sheet_rows(content):
@@ -27,15 +37,27 @@ def _decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
     yield None, None, header
 
 
-def scan_workbooks(files: DataFrame) -> DataFrame:
-    """Decode the first sheet of every ``.xlsx`` file into ``row_no`` and ``cells``.
+def _decode_workbook(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    rows = _grid_rows(content)
+    while some := list(islice(rows, ROWS_PER_BATCH)):
+        row_nos, cells, headers = zip(*some)
+        header = pa.repeat(pa.scalar(headers[0], _TEXTS), len(some))
+        columns = [pa.array(row_nos, pa.int64()), pa.array(cells, _TEXTS), header]
+        yield pa.record_batch(columns, _GRID)
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Decode the first sheet of every file into ``row_no`` and ``cells``.
 
     Each row carries its sheet's row 0 as ``header``, so that columns can be bound by name
     without a join. Each file also has one row without ``row_no``, which tells how it fared.
     """
-    workbooks = files.where(F.col("path").rlike(r"(?i)\.xlsx\z"))
-    grid_schema = "row_no long, cells array<string>, header array<string>"
-    return decode_files(workbooks, _decode_workbook, grid_schema)
+    return decode_files(files, _decode_workbook, _GRID)
+
+
+def scan_workbooks(files: DataFrame) -> DataFrame:
+    """``decode_workbooks`` for the files whose names end in ``.xlsx``."""
+    return decode_workbooks(files.where(F.col("path").rlike(r"(?i)\.xlsx\z")))
 
 
 def sheet_cells(grid: DataFrame) -> DataFrame:

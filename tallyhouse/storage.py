@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -79,15 +80,22 @@ class SharedPath:
             stream.close()
 
 
+@cache
+def _single_process_folder() -> str:
+    return tempfile.mkdtemp(prefix="tallyhouse-")
+
+
 def shared_folder(spark: SparkSession) -> SharedPath:
-    """The folder named by ``spark.checkpoint.dir``, which outlives any executor."""
+    """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
+
+    Only a session that runs in one process may name none, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        folder = context.getCheckpointDir()
+        folder = f"file:{_single_process_folder()}"
     return SharedPath(spark, folder) / "tallyhouse"
 
 
@@ -109,18 +117,22 @@ def _new_scratch_folder(spark: SparkSession) -> SharedPath:
     return folder
 
 
-def _store(rows: DataFrame, folder: SharedPath) -> DataFrame:
-    rows.write.mode("append").parquet(str(folder))
+def _store(
+    rows: DataFrame, folder: SharedPath, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
+    rows.write.options(**options).parquet(str(folder), "append", list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and return them without their lineage.
 
     A Parquet table is used rather than ``checkpoint()`` or a cache because later readers can then
     skip columns, and the planner sees the true size when it chooses a join strategy.
     """
-    return _store(rows, _new_scratch_folder(rows.sparkSession))
+    return _store(rows, _new_scratch_folder(rows.sparkSession), partition_by, **(options or {}))
 
 
 @contextmanager

@@ -1,13 +1,26 @@
-"""Running a streaming job over everything that has arrived so far."""
+"""Running a streaming job over everything that has arrived so far.
+
+Whatever the layout of the input, a call works in several batches, takes in what is new since the
+last call, and finishes a call that was interrupted. The query is stopped after its first batch and
+started again from its checkpoint, so a job that cannot resume fails at once and not after hours.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+import re
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import chain
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.execution import concurrently
 from tallyhouse.sinks.tables import VersionedFolder
-from tallyhouse.sources.tables import file_stream
-from tallyhouse.storage import SharedPath
+from tallyhouse.sources.tables import file_stream, read_tables, table_path
 from tallyhouse.streaming.job import StreamingJob
 
 BATCHES = 3
@@ -17,43 +30,129 @@ _DROP = "feed_drop"
 _FILES_PER_BATCH = 1_000
 
 
-def _stage(history: DataFrame, feed: VersionedFolder, batches: int) -> SharedPath:
-    """Deal the rows, unchanged, into one folder per batch, unless an earlier run has done so."""
-    if not feed.exists():
-        dealt = history.withColumn(_DROP, F.pmod(F.monotonically_increasing_id(), F.lit(batches)))
-        with feed.new_version() as folder:
-            dealt.write.partitionBy(_DROP).parquet(str(folder / "waiting"))
-            (folder / "arrived").make_folder()
-    return feed.current_folder()
+class InputChangedError(RuntimeError):
+    """Rows that a job has counted were altered or removed, which a stream cannot take back."""
 
+    def __init__(self, job: StreamingJob):
+        super().__init__(
+            f"Input that {job.folder} has taken in was since altered or removed. "
+            "Deliver additions as new, plainly named files, or start again in another folder."
+        )
 
-def _replay(job: StreamingJob, history: DataFrame, batches: int) -> None:
-    """Stream rows at rest through the job.
 
-    The query is stopped after the first batch and started again from its checkpoint, so a job that
-    cannot resume fails at once rather than after a long run.
-    """
-    feed = _stage(history, VersionedFolder(job.folder / "feed"), batches)
-    waiting, arrived = feed / "waiting", feed / "arrived"
-    drops = [name for name in waiting.names() if name.startswith(_DROP)]
-    sizes = [sum(name.endswith(".parquet") for name in (waiting / drop).names()) for drop in drops]
-    reader = file_stream(history.sparkSession, history.schema, max(sizes, default=_FILES_PER_BATCH))
-    writer = job.writer(reader.parquet(str(arrived), recursiveFileLookup=True))
-    for sitting in (drops[:1], drops[1:]):
-        for drop in sitting:
-            (waiting / drop).move_to(arrived / drop)
-        writer.start().awaitTermination()
-
-
-def backfill(job: StreamingJob, feed: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Bring the job up to date with all of ``feed``, and return the job's result.
-
-    Calling this again for the same job folder finishes an interrupted run. A stream is read in
-    place, so a later call also takes in what has arrived since. Rows at rest are copied into
-    ``batches`` batches once, and later calls add nothing to them.
+class _Intake(VersionedFolder):
+    """What a job has been given: a version per call, with its input files and any dealt rows."""
+
+    def __init__(self, job: StreamingJob, schema: StructType):
+        super().__init__(job.folder / "feed")
+        self.job, self.schema, self.arrived = job, schema, self.root / "arrived"
+
+    def files(self) -> DataFrame:
+        return self.root.spark.read.parquet(str(self.current_folder() / "files"))
+
+    def rows(self) -> DataFrame:
+        reader = self.root.spark.read.schema(self.schema)
+        return reader.parquet(str(self.arrived), recursiveFileLookup=True)
+
+    def deal(self, rows: DataFrame, batches: int, files: DataFrame | None = None) -> None:
+        """Copy rows at rest, unchanged, into one folder per batch, and stream them."""
+        dealt = rows.withColumn(_DROP, F.pmod(F.monotonically_increasing_id(), F.lit(batches)))
+        self.arrived.make_folder()
+        with self.new_version(in_place=False) as folder:
+            writes = [partial(dealt.write.parquet, str(folder / "waiting"), partitionBy=_DROP)]
+            if files is not None:
+                writes.append(partial(files.write.parquet, str(folder / "files")))
+            concurrently(self.root.spark, *writes)
+        self.stream_dealt()
+
+    def stream_dealt(self) -> None:
+        waiting, call = self.current_folder() / "waiting", self.current_version()
+        drops = [name for name in waiting.names() if name.startswith(_DROP)]
+        sizes = [sum(n.endswith(".parquet") for n in (waiting / drop).names()) for drop in drops]
+        reader = file_stream(self.root.spark, self.schema, max(sizes, default=_FILES_PER_BATCH))
+        writer = self.job.writer(reader.parquet(str(self.arrived), recursiveFileLookup=True))
+        for sitting in (drops[:1], drops[1:]) if drops else ([],):
+            for drop in sitting:
+                (waiting / drop).move_to(self.arrived / f"{call}-{drop}")
+            writer.start().awaitTermination()
+
+
+class _Source:
+    """The input tables of a feed, with a listing of their files."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, names: Sequence[str]):
+        self.tables = read_tables(spark, data_dir, *names)
+        self.paths = [table_path(spark, data_dir, name) for name in names]
+        self.is_parquet = all(str(path).endswith(".parquet") for path in self.paths)
+        self.file_names = [sorted(map(unquote, table.inputFiles())) for table in self.tables]
+        listed = spark.read.load(list(map(str, self.paths)), "binaryFile", recursiveFileLookup=True)
+        self.files = listed.selectExpr(
+            "_metadata.file_path", "length", "unix_millis(modificationTime) AS time"
+        )
+
+    def can_be_followed(self) -> bool:
+        # Spark reads a batch several times over if its files have wildcard characters in the name.
+        plain = not any(re.search(r"[*?\[\]{}\\]", name) for name in chain(*self.file_names))
+        return plain and self.is_parquet and all(path.is_folder() for path in self.paths)
+
+    def streams(self, batches: int, first_file_only: bool) -> Iterator[DataFrame]:
+        for table, folder, names in zip(self.tables, self.paths, self.file_names):
+            reader = file_stream(table.sparkSession, table.schema, math.ceil(len(names) / batches))
+            if first_file_only and names:
+                reader = reader.option("pathGlobFilter", names[0].rpartition("/")[2])
+            yield reader.parquet(str(folder))
+
+    def rows_beyond(self, known_files: DataFrame) -> list[DataFrame]:
+        added = [row.file_path for row in self.files.subtract(known_files).collect()]
+        return [table.where(F.col("_metadata.file_path").isin(added)) for table in self.tables]
+
+
+def backfill(
+    job: StreamingJob,
+    data_dir: str,
+    names: Sequence[str],
+    combine: Callable[..., DataFrame] = lambda table: table,
+    batches: int = BATCHES,
+) -> DataFrame:
+    """Bring the job up to date with the feed that ``combine`` makes of the named tables.
+
+    Folders of Parquet files are streamed in place. Spark cannot cut a file into batches, so input
+    that starts with fewer files than ``batches`` is copied into batches, and so is what it gains
+    later. Raises ``InputChangedError`` if input that was taken in is no longer there.
     """
-    if feed.isStreaming:
-        job.start(feed).awaitTermination()
-    else:
-        _replay(job, feed, batches)
+    source = _Source(job.folder.spark, data_dir, names)
+    feed = combine(*source.tables)
+    intake = _Intake(job, feed.schema)
+    earlier = intake.newest()
+    only_grown = earlier is None or intake.files().subtract(source.files).isEmpty()
+    many_files = max(map(len, source.file_names)) >= batches
+
+    if earlier.facts["in_place"] if earlier else many_files and source.can_be_followed():
+        if not (only_grown and source.can_be_followed()):
+            raise InputChangedError(job)
+        with intake.new_version(in_place=True) as folder:
+            source.files.write.parquet(str(folder / "files"))
+        for first_file_only in (True, False):
+            job.start(combine(*source.streams(batches, first_file_only))).awaitTermination()
+        return job.result()
+
+    if earlier:
+        intake.stream_dealt()
+        if only_grown and source.is_parquet:
+            feed = combine(*source.rows_beyond(intake.files()))
+        elif intake.rows().exceptAll(feed).isEmpty():
+            feed = feed.exceptAll(intake.rows())
+        else:
+            raise InputChangedError(job)
+    intake.deal(feed, batches, source.files)
+    return job.result()
+
+
+def backfill_files(job: StreamingJob, listing: DataFrame, batches: int = BATCHES) -> DataFrame:
+    """Bring the job up to date with a listing of landed files. A changed file counts as new."""
+    intake = _Intake(job, listing.schema)
+    if intake.exists():
+        intake.stream_dealt()
+        listing = listing.subtract(intake.rows())
+    intake.deal(listing, batches)
     return job.result()

@@ -12,13 +12,14 @@ from tallyhouse.operators.archives import summarize_winners
 from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.invoices import nest_invoices, with_json_body
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.pruning import KeyedCopy
 from tallyhouse.operators.totals import line_totals, summed_subtotals
-from tallyhouse.schemas import TOTAL
+from tallyhouse.schemas import TOTAL, WIRE_ITEM_FIELDS
 from tallyhouse.sinks.delivery import Sender, deliver_documents
 from tallyhouse.sinks.tables import Table, UpsertTable
 from tallyhouse.sources.invoice_files import InvoiceFiles, scan_zipped_csv
 from tallyhouse.sources.invoices import typed_headers, typed_items
-from tallyhouse.storage import SharedPath, materialize, materialized
+from tallyhouse.storage import SharedPath, materialized
 from tallyhouse.streaming.job import StreamingJob
 
 
@@ -74,23 +75,24 @@ class InvoiceDelivery(StreamingJob):
         connections: int | None = None,
     ):
         super().__init__(folder)
-        self.items = items
+        sent = items.select("access_key", "item_seq", *WIRE_ITEM_FIELDS)
+        self.items = KeyedCopy(sent, "access_key")
         self.deliver = partial(
             deliver_documents, send=send, pause_seconds=pause_seconds, connections=connections
         )
         self.receipts = Table(folder / "receipts")
 
-    def _receipts(self, headers: DataFrame) -> DataFrame:
-        documents = with_json_body(nest_invoices(headers, self.items), "header_seq", "access_key")
+    def _receipts(self, headers: DataFrame, items: DataFrame) -> DataFrame:
+        documents = with_json_body(nest_invoices(headers, items), "header_seq", "access_key")
         return self.deliver(documents).drop("body")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         headers = typed_headers(stream)
-        self.receipts.create(self._receipts(headers).schema)
+        self.receipts.create(self._receipts(headers, self.items.rows).schema)
         return headers
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.receipts.append(self._receipts(batch), batch_id)
+        self.receipts.append(self._receipts(batch, self.items.rows_for(batch)), batch_id)
 
     def result(self) -> DataFrame:
         return self.receipts.read().drop("response")
@@ -105,8 +107,7 @@ class CfopTotals(StreamingJob):
 
     def __init__(self, folder: SharedPath, invoices: DataFrame):
         super().__init__(folder)
-        # Stored once, or every batch would pick each invoice's current header anew.
-        self.months = materialize(invoices.select("access_key", "issue_month").dropna())
+        self.months = KeyedCopy(invoices.select("access_key", "issue_month"), "access_key")
         self.totals = Table(folder / "totals")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ class CfopTotals(StreamingJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         per_invoice = batch.groupBy("access_key", "cfop").agg(*line_totals())
-        both = union_all([lookup(per_invoice, self.months, ["access_key"]), self.totals.read()])
+        dated = lookup(per_invoice, self.months.rows_for(batch), ["access_key"])
+        both = union_all([dated, self.totals.read()])
         summed = both.groupBy("issue_month", "cfop").agg(*summed_subtotals("total"))
         self.totals.replace(summed, batch_id)
 

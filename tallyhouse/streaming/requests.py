@@ -10,9 +10,9 @@ from tallyhouse.functions.days import hour_of
 from tallyhouse.functions.documents import items_total
 from tallyhouse.functions.money import fill_zero, sum_money
 from tallyhouse.functions.sql import named
-from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.feed import latest_documents
-from tallyhouse.operators.joins import lookup, within_range_of
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.pruning import within_range_of
 from tallyhouse.operators.totals import invoice_totals
 from tallyhouse.schemas import ARRIVAL_ORDER, WIRE_HEADER_FIELDS
 from tallyhouse.sinks.tables import Table, UpsertTable
@@ -137,7 +137,8 @@ class InvoiceUpsert(StreamingJob):
 class IssuerTotals(StreamingJob):
     """Each issuer's monthly total over latest documents. A correction takes back the old amount.
 
-    Beside the ``totals``, a narrow ``counted`` table remembers what each invoice contributes.
+    Each batch books what it adds and takes back in ``totals``, and a group whose invoices have all
+    been taken back drops out. A narrow ``counted`` table remembers what each invoice contributes.
     """
 
     _GROUP = ("issuer_tax_id", "issue_month")
@@ -180,15 +181,11 @@ class IssuerTotals(StreamingJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The totals go first: a replay must find ``counted`` as it was, or the totals done.
         with materialized(latest_documents(batch, *self._GROUP, "invoice_amount")) as latest:
-            with materialized(self._summed(self._bookings(latest))) as changes:
-                groups = changes.select(*self._GROUP)
-                before = lookup(self.totals.read(), groups, self._GROUP, "semi", nulls_match=True)
-                after = self._summed(union_all([before, changes])).where("n_invoices > 0")
-                self.totals.replace_keys(after, groups, batch_id)
+            self.totals.append(self._summed(self._bookings(latest)), batch_id)
             self.counted.upsert(latest, batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self._summed(self.totals.read()).where("n_invoices > 0")
 
 
 class FeedHealth(StreamingJob):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import derive, strip_column_names, union_all
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.pruning import KeyedCopy, near_keys_of
 from tallyhouse.operators.voucher_costs import amounts_per_employee
 from tallyhouse.operators.vouchers import (
     DEFAULT_POLICY,
@@ -17,11 +18,13 @@ from tallyhouse.operators.vouchers import (
     BenefitPolicy,
     benefit_worksheet,
 )
-from tallyhouse.sinks.tables import Table
+from tallyhouse.sinks.tables import Table, UpsertTable
 from tallyhouse.sources.payroll import typed_movements
 from tallyhouse.storage import SharedPath, materialized
 from tallyhouse.streaming.job import StreamingJob
 
+_PAYEE = ("employee_id", "company")
+
 
 def movement_feed(sheets: Mapping[str, DataFrame]) -> DataFrame:
     """Stack raw movement sheets or streams, with the name of each row's ``sheet``."""
@@ -46,10 +49,11 @@ class VoucherRefresh(StreamingJob):
     ):
         super().__init__(folder)
         self.employees = employees
+        self.by_id = KeyedCopy(employees, "employee_id")
         self.lookups = {"union_calendar": union_calendar, "state_rates": state_rates}
         self.policy = policy
-        self.movements = Table(folder / "movements")
-        self.amounts = Table(folder / "amounts")
+        self.movements = Table(folder / "movements", keys=["employee_id"])
+        self.amounts = UpsertTable(folder / "amounts", _PAYEE, ["batch_no"])
 
     def _calculate(self, employees: DataFrame, movements: DataFrame) -> DataFrame:
         sheets = {name: movements.where(f"sheet = '{name}'") for name in MOVEMENT_SHEETS}
@@ -61,16 +65,21 @@ class VoucherRefresh(StreamingJob):
         self.movements.create(movements.schema)
         if not self.amounts.exists():
             none_yet = self.movements.read().where("false")
-            self.amounts.replace(self._calculate(self.employees, none_yet))
+            self.amounts.replace(derive(self._calculate(self.employees, none_yet), batch_no="-1L"))
         return movements
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.movements.append(batch, batch_id)
-        touched = batch.select("employee_id").distinct()
-        known = union_all([derive(self.employees, sheet="'employees'"), self.movements.read()])
-        with materialized(lookup(known, touched, ["employee_id"], "semi")) as rows:
-            amounts = self._calculate(rows.where("sheet = 'employees'"), rows)
-            self.amounts.replace_keys(amounts, touched, batch_id)
+        with materialized(batch.select("employee_id").distinct()) as touched:
+            staff = derive(self.by_id.rows_for(touched), sheet="'employees'")
+            known = union_all([staff, near_keys_of(self.movements.read(), touched, "employee_id")])
+            with materialized(lookup(known, touched, ["employee_id"], "semi")) as rows:
+                staff = rows.where("sheet = 'employees'")
+                amounts = self._calculate(staff, rows)
+                # Someone who is no longer paid gets a row of nulls, which outdates their amounts.
+                payees = lookup(staff.select(*_PAYEE).distinct(), amounts, _PAYEE, nulls_match=True)
+                changes = derive(payees.select(*amounts.columns), batch_no=f"{batch_id}L")
+                self.amounts.append(changes, batch_id)
 
     def result(self) -> DataFrame:
-        return self.amounts.read()
+        return self.amounts.read().where("n_rows IS NOT NULL").drop("batch_no")

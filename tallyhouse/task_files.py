@@ -29,14 +29,15 @@ def open_file(location: str) -> pa.NativeFile:
 
 
 @contextmanager
-def publish_file(location: str) -> Iterator[pa.NativeFile]:
+def publish_file(location: str, drafts: str | None = None) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, however often its task is tried.
 
-    A task that dies leaves only a hidden draft, which readers pass over.
+    A task that dies leaves only a hidden draft, beside the file or in the folder ``drafts``.
     """
     file_system, path = open_file_system(location)
     folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    draft_folder = open_file_system(drafts)[1] if drafts else folder
+    draft = f"{draft_folder}/.{uuid.uuid4().hex}.draft"
     file_system.create_dir(folder)
     with file_system.open_output_stream(draft, compression=None) as stream:
         yield stream

@@ -12,7 +12,9 @@ import pytest
 from tallyhouse.functions.days import Period
 from tallyhouse.plans import archives, streams, totals
 from tallyhouse.schemas import HEADER_CSV_NAMES, HEADER_VALUES, ITEM_CSV_NAMES, ITEM_VALUES
+from tallyhouse.sinks.invoice_store import InvoiceStore
 from tallyhouse.sinks.tables import Table
+from tallyhouse.sources import invoice_files
 from tests.builders import NOON, archive_bytes, write_tables, zip_bytes
 from tests.comparing import assert_rows
 from tests.plain_invoices import read_archive, read_csv, standing_headers, total
@@ -96,6 +98,11 @@ def test_load(spark, landing_dir, opened, out):
             expected.append((h.access_key, row_no, h.path, *header_values(h), *values))
     assert_rows(archives.invoice_archive_load(spark, landing_dir, str(out)), expected)
 
+    stored = InvoiceStore(out).read()
+    for table, sequence in ((stored.invoices, "header_seq"), (stored.items, "item_seq")):
+        numbers = [row[sequence] for row in table.sort("modified_at", "path", "row_no").collect()]
+        assert numbers == sorted(set(numbers))
+
     assert_unusable_recorded(out, opened)
     keyless = [(a.path, h.row_no) for a in opened for h in a.headers if not h.access_key]
     assert_rows(Table(out / "keyless_headers").read().select("path", "row_no"), keyless)
@@ -112,6 +119,16 @@ def test_loaded_store_answers_questions_also_after_a_rerun(spark, tmp_path, out)
     assert totals.invoice_lines(spark, str(out)).count() == 3
 
 
+def test_a_large_member_is_streamed_and_counts_only_if_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(invoice_files, "_WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(invoice_files, "_BLOCK_BYTES", 50_000)
+    items = [["k", f"item\n{n}", "1", ""] for n in range(30_000)]
+    whole, ragged = (archive_bytes([["k", "", "", ""]], rows) for rows in (items, [*items, ["k"]]))
+    data = write_tables(tmp_path, landing_files=[("a.zip", NOON, whole), ("b.zip", NOON, ragged)])
+    loaded = archives.invoice_archive_load(spark, data).select("path", "row_no", "description")
+    assert_rows(loaded, [("a.zip", n, item[1]) for n, item in enumerate(items, start=1)])
+
+
 def test_loose_files(spark, landing_dir, files, out):
     readable, unreadable = {}, []
     for path, _, content in files:

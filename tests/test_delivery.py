@@ -89,6 +89,17 @@ def test_stopped_round_resumes_and_successes_are_never_repeated(spark, out, rece
     assert_rows(resumed.last_receipts().select("access_key", "round_no"), attempts.items())
 
 
+def test_a_rerun_sends_new_invoices_and_more_rounds_retry_failures(spark, tmp_path, out, receiver):
+    def deliver(keys, **options):
+        data = write_tables(tmp_path / "in", invoice_headers=list(enumerate(keys)))
+        receipts = invoices.invoice_delivery_retry(spark, data, str(out), receiver.send, **options)
+        return receipts.select("access_key", "last_round")
+
+    assert_rows(deliver(["k0", "k8"]), [("k0", 1), ("k8", 2)])
+    assert_rows(deliver(["k0", "k8", "n1"], rounds=3), [("k0", 1), ("k8", 3), ("n1", 1)])
+    assert receiver.keys() == {"k0": 1, "k8": 3, "n1": 1}
+
+
 @pytest.mark.parametrize("job", [invoices.invoice_delivery_retry, streams.stream_invoice_delivery])
 def test_a_dry_run_does_not_count_as_delivery(spark, tmp_path, out, receiver, job):
     data = write_tables(tmp_path, invoice_headers=[(1, "k0")], invoice_items=[(1, "k0", "x")])

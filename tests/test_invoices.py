@@ -1,3 +1,5 @@
+import json
+import re
 from codecs import BOM_UTF8
 from datetime import date, timedelta
 from decimal import Decimal
@@ -6,10 +8,12 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.functions.days import Period
-from tallyhouse.operators.columns import MissingColumnsError
+from tallyhouse.operators.columns import MissingColumnsError, derive
+from tallyhouse.operators.invoices import InvoiceTables
+from tallyhouse.operators.upserts import upsert_table
 from tallyhouse.plans import invoices, totals
 from tallyhouse.plans.totals_sql import SALES_TOTAL
-from tallyhouse.sinks.invoice_store import InvoiceStore
+from tallyhouse.sinks.invoice_store import InvoiceStore, MergedHeaders
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.requests import parse_requests
 from tests.builders import HEADER_NAMES, ITEM_NAMES, NOON, csv_bytes, drop_column, write_tables
@@ -87,24 +91,45 @@ def test_store_answers_like_the_raw_tables_from_one_months_folders(spark, sample
     assert len(pruned) == 2 and all(">= 2025-04" in line for line in pruned)
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_csv_exports_keep_their_order_across_files_and_splits(
-    spark, tmp_path, out, settings, multi_line
-):
+def test_a_stop_between_headers_and_items_leaves_the_old_answers(spark, tmp_path, out):
+    data = write_tables(tmp_path / "a", invoice_headers=HEADERS, invoice_items=ITEMS)
+    invoices.invoice_month_store(spark, data, str(out))
+    stored = InvoiceStore(out).read()
+    moved = derive(stored.invoices, issue_date="DATE '2025-04-02'", issue_month="'2025-04'")
+    failing = derive(stored.items, issue_month="'2025-04'", ncm="string(raise_error('power cut'))")
+    with pytest.raises(Exception, match="power cut"):
+        InvoiceStore(out).replace(InvoiceTables(moved, failing, split_by_month=True))
+    assert totals.sales_total(spark, str(out), totals.MARCH_2025).first().total == 10
+
+
+def test_csv_exports_keep_their_order_across_files_and_splits(spark, tmp_path, out, settings):
     settings({"spark.sql.files.maxPartitionBytes": "500"})
     key = "0" * 44
     for month in (1, 2):
         headers = [[key, "2025-01-05", "007", f"{month}{n:02}"] for n in range(20 * month)]
-        items = [[key, f'"{month}", {n:02}', "1", "5.102"] for n in range(20 * month)]
+        items = [[key, f'"{month}",\n{n:02}', "1", "5.102"] for n in range(20 * month)]
         stem = tmp_path / f"20250{month}_NFs"
         Path(f"{stem}_Cabecalho.csv").write_bytes(BOM_UTF8 + csv_bytes([HEADER_NAMES, *headers]))
         Path(f"{stem}_Itens.csv").write_bytes(csv_bytes([ITEM_NAMES, *items]))
 
-    control_totals = invoices.invoice_export_load(spark, str(tmp_path), str(out), multi_line)
+    # These three files are wrong on purpose.
+    names = csv_bytes([ITEM_NAMES])
+    (tmp_path / "ragged_NFs_Itens.csv").write_bytes(names + f"{key},CABO 2,5 MM,3,10".encode())
+    (tmp_path / "legacy_NFs_Itens.csv").write_bytes(names + f"{key},ç,3,10".encode("latin-1"))
+    (tmp_path / "no key_NFs_Itens.csv").write_bytes(b"a,b\n1,2")
+
+    control_totals = invoices.invoice_export_load(spark, str(tmp_path), str(out))
     assert_rows(control_totals, [("2025-01", 1, 239, 60, 60)])
     lines = InvoiceStore(out).read().lines().orderBy("item_seq").collect()
     assert [line.description for line in lines] == sorted(line.description for line in lines)
-    assert (lines[0].description, lines[0].issuer_tax_id, lines[0].ncm) == ('"1", 00', "007", None)
+    assert (lines[0].description, lines[0].issuer_tax_id, lines[0].ncm) == ('"1",\n00', "007", None)
+    unreadable = Table(out / "unreadable_files").read().collect()
+    problems = {Path(path).name[:6]: problem for path, problem in unreadable}
+    assert problems == {
+        "ragged": "record 0 has 4 fields, but record 1 has 5",
+        "legacy": "not valid UTF-8",
+        "no key": "no chave_de_acesso",
+    }
 
 
 def test_merges_build_on_the_stored_headers(spark, tmp_path, out):
@@ -132,6 +157,56 @@ def test_merges_build_on_the_stored_headers(spark, tmp_path, out):
     )
 
 
+def test_a_posted_date_moves_sales_and_rewrites_only_its_months(spark, tmp_path, out):
+    def merge(day, event_id):
+        body = json.dumps({"chave_acesso": "a", "cabecalho": {"data_emissao": day}})
+        posted = requests(body, first_id=event_id)
+        tables = {"invoice_headers": HEADERS, "invoice_items": ITEMS, "webhook_requests": posted}
+        data = write_tables(tmp_path / "in", **tables)
+        invoices.invoice_header_merge(spark, data, str(out), reload=False)
+
+    merge("2025-02-10", event_id=5)
+    merge("2025-01-10", event_id=4)
+    written = MergedHeaders(out).current_folder() / "headers"
+    assert [name for name in written.names() if "=" in name] == ["issue_month=2025-02"]
+    assert sorted(MergedHeaders(out).newest().facts["months"]) == ["2025-02", "2025-03"]
+    february = Period(date(2025, 2, 1), date(2025, 2, 28))
+    assert totals.sales_total(spark, str(out), february).first().total == 10
+    assert totals.sales_total(spark, str(out), totals.MARCH_2025).first().total == 0
+
+
+def test_a_small_upsert_does_not_shuffle_its_target(spark):
+    target = spark.range(10**10).selectExpr("id", "0 AS version")
+    merged = upsert_table(target, spark.range(2).selectExpr("id", "1 version"), ["id"], ["version"])
+    joins = re.findall(r"(\w+Join) .*(LeftAnti|LeftSemi)", plan_of(merged, "simple"))
+    assert sorted(joins) == [("BroadcastHashJoin", "LeftAnti"), ("BroadcastHashJoin", "LeftSemi")]
+
+
+def test_posted_documents_reach_the_answers_and_the_other_analytics(spark, tmp_path, out):
+    header = {"data_emissao": "2025-04-02", "cnpj_emitente": "F1", "razao_social_emitente": "Nova"}
+    items = [{"descricao": name, "valor_total": 7} for name in ("x", "unknown", None)]
+    corrected = json.dumps({"chave_acesso": "a", "cabecalho": header, "itens": items})
+    march, april = (tuple(month) for month in (totals.MARCH_2025, totals.APRIL_2025))
+    data = write_tables(
+        tmp_path / "in",
+        invoice_headers=HEADERS,
+        invoice_items=[*ITEMS, (5, "a", "x", "1", "1", "6906")],
+        webhook_requests=requests(document("a"), corrected, '{"chave_acesso": "b"}', "oops") * 2,
+        invoice_questions=[(1, NOON, "", *march), (2, NOON, "", *april, ["5102"]), (3, NOON, "")],
+    )
+    expected = [
+        (1, "no_data", 0, 0, 11, -11),
+        (2, "answered", 1, 7, 0, 7),
+        (3, "answered", 5, 91, 101, -10),
+    ]
+    for _ in range(2):
+        assert_rows(invoices.invoice_feed_to_answers(spark, data, str(out)), expected)
+    companies = totals.total_by_company(spark, str(out))
+    assert_rows(companies, [("F1", "Nova", 21, 3), (None, None, 70, 2)])
+    assert totals.invoice_lines(spark, str(out)).select("item_seq").distinct().count() == 5
+    assert_rows(Table(out / "rejected_requests").read().select("body"), [("oops",)])
+
+
 def test_filters_are_parameters(spark, tmp_path):
     data = write_tables(tmp_path, invoice_headers=HEADERS, invoice_items=ITEMS)
     assert_rows(totals.total_by_cfop(spark, data, ["6.906"]), [("6906", 50, 2)])

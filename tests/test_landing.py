@@ -1,24 +1,56 @@
 import os
 from datetime import datetime
 
-from tallyhouse.sources.landing import read_landing
+import pyarrow as pa
+
+from tallyhouse.plans import archives, streams, workbooks
+from tallyhouse.sinks.tables import Table
+from tallyhouse.sources.landing import decode_files, read_landing
+from tests.builders import archive_bytes
 from tests.comparing import assert_rows
 
 
-def test_folder_tree_keeps_awkward_names_and_utc_times(spark, tmp_path):
-    root = tmp_path / "área 1"
-    paths = ["a+b/100% c#?.xlsx", "FÉRIAS%20.xlsx"]
-    for path in paths:
+def land(root, files):
+    for path, content in files.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(b"abc")
+        (root / path).write_bytes(content)
         os.utime(root / path, (86_400, 86_400))
-    files = read_landing(spark, f"{root}/")
-    assert_rows(files, [(path, datetime(1970, 1, 2), 3, b"abc") for path in paths])
+    return str(root)
+
+
+def contents(files):
+    layout = pa.schema({"content": pa.binary()})
+    return decode_files(files, lambda _, content: [pa.record_batch([[content]], layout)], layout)
+
+
+def test_folder_tree_keeps_awkward_names_and_utc_times(spark, tmp_path):
+    paths = ["a+b/100% c#?.xlsx", "FÉRIAS%20.xlsx"]
+    files = read_landing(spark, land(tmp_path / "área 1", dict.fromkeys(paths, b"abc")) + "/")
+    assert_rows(files.select("path", "n_bytes"), [(path, 3) for path in paths])
+    opened = contents(files).select("path", "modified_at", "content")
+    assert_rows(opened, [(path, datetime(1970, 1, 2), b"abc") for path in paths])
 
 
 def test_files_ruled_out_by_their_path_are_never_opened(spark, tmp_path):
-    for name in ("wanted.zip", "other.xlsx"):
-        (tmp_path / name).write_bytes(b"abc")
-    files = read_landing(spark, str(tmp_path))
+    files = read_landing(spark, land(tmp_path, {"wanted.zip": b"abc", "other.xlsx": b"abc"}))
     (tmp_path / "other.xlsx").unlink()
-    assert_rows(files.where("path LIKE '%.zip'").select("content"), [(b"abc",)])
+    assert_rows(contents(files.where("path LIKE '%.zip'")).select("content"), [(b"abc",)])
+
+
+def test_empty_and_hidden_files_are_listed(spark, tmp_path):
+    files = {"a.xlsx": b"x", "empty.xlsx": b"", "_b.xlsx": b"x", ".old/c/d/_e/.f.XLS": b"xy"}
+    listed = workbooks.workbook_inventory(spark, land(tmp_path, files))
+    assert_rows(listed.select("path", "n_bytes"), [(path, len(b)) for path, b in files.items()])
+
+
+def test_empty_and_hidden_archives_are_checked_and_streamed(spark, tmp_path, out):
+    first, second = (archive_bytes([[key, "", "", "1"]], []) for key in "ab")
+    tree = land(tmp_path / "in", {"empty.zip": b"", "_new/a.zip": first})
+    checked = archives.invoice_archive_check(spark, tree).select("path", "status")
+    assert_rows(checked, [("empty.zip", "broken_archive"), ("_new/a.zip", "ok")])
+
+    streams.stream_archive_ingest(spark, tree, str(out))
+    land(tmp_path / "in", {"b.zip": second})
+    stored = streams.stream_archive_ingest(spark, tree, str(out))
+    assert_rows(stored.select("access_key", "path"), [("a", "_new/a.zip"), ("b", "b.zip")])
+    assert_rows(Table(out / "unusable_archives").read().select("path"), [("empty.zip",)])

@@ -7,6 +7,7 @@ import statistics
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators import pruning
 from tallyhouse.operators.invoice_audits import exact_medians
 from tallyhouse.operators.joins import expand_copies
 from tallyhouse.operators.ordering import (
@@ -26,6 +27,7 @@ from tallyhouse.plans import (
     totals_sql,
     vouchers,
 )
+from tallyhouse.sinks.tables import Table
 from tests.builders import NOON, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, plan_of
 
@@ -84,6 +86,11 @@ def test_copies_expand_beyond_one_step(spark):
     assert_rows(expand_copies(counted, "n").groupBy("key").count(), counted.collect())
 
 
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    copies = expand_copies(spark.sql("SELECT 1 AS key, 1000000L AS n"), "n")
+    assert copies.selectExpr("spark_partition_id()").distinct().count() == 8
+
+
 @pytest.fixture(scope="module")
 def hot_dir(tmp_path_factory):
     def key(n):
@@ -94,7 +101,7 @@ def hot_dir(tmp_path_factory):
     write_tables(
         folder,
         invoice_headers=[(n, key(n), "2025-04-01", "", "F", "G", "1", "202504") for n in rows],
-        invoice_items=[(n, key(n), f"item {n}", "1", "1") for n in rows],
+        invoice_items=[(n, "lost" if n % 3 == 1 else key(n), f"item {n}", "1", "1") for n in rows],
         employees=[(key(n), "1", f"title {n}", "A SP") for n in rows],
         vacations=[(key(n), "1", NOON) for n in rows],
         union_calendar=[(2, "A SP", "22")],
@@ -104,9 +111,17 @@ def hot_dir(tmp_path_factory):
     return str(folder)
 
 
+def documents_of_orphaned_items(spark, data):
+    return invoices.invoice_documents(spark, data).selectExpr("get(itens, 0)")
+
+
 @pytest.mark.parametrize(
     ("job", "key"),
-    [(totals.invoice_lines, "access_key"), (vouchers.voucher_day_steps, "employee_id")],
+    [
+        (totals.invoice_lines, "access_key"),
+        (documents_of_orphaned_items, "access_key.*LeftSemi"),
+        (vouchers.voucher_day_steps, "employee_id"),
+    ],
 )
 def test_hot_join_keys_are_split_over_tasks(spark, hot_dir, settings, job, key):
     settings(
@@ -123,6 +138,29 @@ def test_hot_join_keys_are_split_over_tasks(spark, hot_dir, settings, job, key):
     assert re.search(rf"Join\(skew=true\) \[coalesce\({key}", plan_of(result, "simple"))
 
 
+def rows_scanned(frame):
+    """The rows that the Parquet reader hands on to compute a plain filter of a table."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, out, monkeypatch):
+    monkeypatch.setattr(pruning, "ROWS_PER_PART", 20_000)
+    rows = spark.range(400_000).selectExpr("md5(string(id)) AS key", "id")
+    batch, wanted = rows.where("id % 100000 = 7"), {7, 100_007, 200_007, 300_007}
+    at_rest, growing = pruning.KeyedCopy(rows, "key"), Table(out, keys=["key"]).replace(rows)
+    for found in (at_rest.rows_for(batch), pruning.near_keys_of(growing, batch, "key")):
+        assert rows_scanned(found) <= 20_000
+        assert {row.id for row in found.collect()} == wanted
+
+    monkeypatch.setattr(pruning, "_KEYS_PER_FILTER", 2)
+    by_parts = at_rest.rows_for(batch)
+    assert rows_scanned(by_parts) <= 80_000
+    assert {row.id for row in by_parts.collect()} >= wanted
+    assert at_rest.rows_for(batch.limit(0)).isEmpty()
+
+
 def test_summaries_count_repeated_rows_without_pairing_them(spark, tmp_path):
     copies = 3_000
     data = write_tables(

@@ -3,6 +3,7 @@
 import json
 import os
 import shutil
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,9 +14,10 @@ from tallyhouse.plans import streams, streams_sql
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.landing import watch_landing
 from tallyhouse.sources.requests import stream_requests
+from tallyhouse.streaming.backfill import InputChangedError
 from tallyhouse.streaming.invoices import ArchiveIngest
 from tallyhouse.streaming.requests import InvoiceUpsert, RequestUpsert
-from tests.builders import archive_bytes
+from tests.builders import archive_bytes, arrow_table
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tests.odd_rows import document
 
@@ -32,6 +34,7 @@ from tests.odd_rows import document
         ("stream_cfop_totals", "totals"),
         ("stream_invoice_delivery", "receipts"),
         ("stream_voucher_refresh", "movements"),
+        ("stream_voucher_refresh", "amounts"),
     ],
 )
 def test_crash_between_a_table_commit_and_the_checkpoint(
@@ -105,11 +108,44 @@ def test_folders_of_files_are_followed_in_place(spark, sample_dir, tmp_path, out
     data = shutil.copytree(sample_dir, tmp_path / "in", ignore=lambda *_: streamed)
     # The second half arrives later, but with a file time years before that of the first.
     for half, modified in enumerate([2e9, 1e9]):
-        for name in streamed:
+        for name, part in product(streamed, range(3 * half, 3 * half + 3)):
             rows = pq.read_table(f"{sample_dir}/{name}")
             (data / name).mkdir(exist_ok=True)
-            pq.write_table(rows[half::2], data / name / f"{half}.parquet")
-            os.utime(data / name / f"{half}.parquet", (modified, modified))
+            pq.write_table(rows[part::6], data / name / f"{part} a.parquet")
+            os.utime(data / name / f"{part} a.parquet", (modified, modified))
         result = getattr(streams, job)(spark, str(data), str(out))
     assert_matches_sql(result, sample_dir, getattr(streams_sql, job.upper()))
-    assert not (out / "feed").exists()
+    assert not (out / "feed" / "arrived").exists()
+
+    pq.write_table(rows, data / name / "0 a.parquet")
+    with pytest.raises(InputChangedError):
+        getattr(streams, job)(spark, str(data), str(out))
+
+
+def test_files_with_wildcards_in_their_names_count_once(spark, tmp_path):
+    (tmp_path / "invoice_items.parquet").mkdir()
+    pq.write_table(arrow_table("invoice_headers", []), tmp_path / "invoice_headers.parquet")
+    for n in range(6):
+        rows = arrow_table("invoice_items", [(n, "a", "", "1", "1")])
+        pq.write_table(rows, tmp_path / "invoice_items.parquet" / f"copy [{n}].parquet")
+    assert streams.stream_cfop_totals(spark, str(tmp_path)).first().n_lines == 6
+
+
+@pytest.mark.parametrize("file", ["invoice_items.parquet", "invoice_items.parquet/part.parquet"])
+def test_few_files_run_in_several_batches_and_a_rerun_takes_in_new_rows(spark, tmp_path, out, file):
+    data = tmp_path / "in"
+    (data / file).parent.mkdir(parents=True)
+    pq.write_table(arrow_table("invoice_headers", []), data / "invoice_headers.parquet")
+
+    def total_after_writing(amounts, name=file):
+        items = [(1, "a", "", "1", str(amount), "5102") for amount in amounts]
+        pq.write_table(arrow_table("invoice_items", items), data / name)
+        return streams.stream_cfop_totals(spark, str(data), str(out)).first().total
+
+    assert total_after_writing([1, 2, 4]) == 7
+    assert Table(out / "totals").newest().facts["batch_id"] == 2
+    assert total_after_writing([1, 2, 4, 4]) == 11
+    if "/" in file:
+        assert total_after_writing([8], "invoice_items.parquet/more.parquet") == 19
+    with pytest.raises(InputChangedError):
+        total_after_writing([1, 4, 4])

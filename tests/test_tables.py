@@ -1,11 +1,11 @@
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse import storage
-from tallyhouse.sinks import tables
 from tallyhouse.sinks.tables import Table, UpsertTable
 from tests.comparing import assert_rows
 
@@ -39,18 +39,12 @@ def test_split_table_keeps_column_order_types_and_emptiness(frame, out):
     assert_rows(table.replace(frame(("007", 1), (None, 2))), [("007", 1), (None, 2)])
 
 
-def test_replaced_keys_change_or_vanish(frame, out):
+def test_replayed_batch_is_ignored_also_after_folding(frame, out):
     table = Table(out)
-    table.replace(frame(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)))
-    table.replace_keys(frame(("a", 6)), frame(("a", 0), ("b", 0), (None, 0)).select("key"))
-    table.append(frame(("b", 7)))
-    assert_rows(table.read(), [("a", 6), ("b", 7), ("c", 5)])
-
-
-def test_replayed_batch_is_ignored_also_after_compaction(frame, out, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
-    table = Table(out)
-    for batch_id in (0, 0, 1, 1, 2, 2, 3):
+    for batch_id in (0, 0, 1, 1, 2):
+        table.append(frame(("a", batch_id)), batch_id)
+    table.replace(table.read())
+    for batch_id in (2, 3):
         table.append(frame(("a", batch_id)), batch_id)
     assert_rows(table.read(), [("a", batch_id) for batch_id in range(4)])
     assert len(table.live_versions()) == 2
@@ -59,6 +53,14 @@ def test_replayed_batch_is_ignored_also_after_compaction(frame, out, monkeypatch
     assert table.read().count() == 4
 
 
+def test_a_long_run_of_batches_writes_each_row_once(spark, out):
+    table = UpsertTable(out, ["id"], ["value"])
+    for batch_id in range(70):
+        table.upsert(spark.sql(f"SELECT {batch_id} AS id, 1 AS value"), batch_id)
+    assert sum(pq.read_metadata(file).num_rows for file in Path(str(out)).rglob("*.parquet")) == 70
+    assert table.read().count() == 70
+
+
 def test_upserts_do_not_depend_on_arrival_order(frame, out):
     table = UpsertTable(out, ["key"], ["value"])
     table.upsert(frame(("a", 5), ("a", 1), ("b", 1)))
@@ -66,7 +68,7 @@ def test_upserts_do_not_depend_on_arrival_order(frame, out):
     expected = [("a", 5), ("b", 2), ("c", 1)]
     assert_rows(table.read(), expected)
     assert_rows(table.read_keys(frame(("b", 0))), [("b", 2)])
-    table.compact()
+    table.replace(table.read())
     assert_rows(table.read(), expected)
 
 
@@ -84,9 +86,10 @@ def test_scoped_results_are_removed_and_nothing_else(spark, frame):
     assert_rows(kept, [("a", 1)])
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(cluster)

@@ -28,6 +28,7 @@ from tests.builders import (
 )
 from tests.comparing import assert_rows, run_sql
 
+BY_TEAM = {"group_by": "team", "file_path": "team || '.xlsx'", "order_by": ["id"]}
 STAFF_HEADINGS = ["MATRICULA", "EMPRESA", "TITULO DO CARGO", "Sindicato"]
 
 
@@ -89,7 +90,7 @@ def test_written_workbook_reads_back_exactly(spark, out):
     folder = WorkbookFolder(out)
     headings = {name: f"<{name}>" for name in rows.columns}
     grouped = rows.selectExpr("*", "'g' AS team")
-    manifest = folder.replace(grouped, headings, group_by="team", file_stem="team", order_by=["id"])
+    manifest = folder.replace(grouped, headings, **BY_TEAM)
     assert_rows(manifest, [("g", "g.xlsx", 2)])
 
     content = Path(f"{folder.files_folder()}/g.xlsx").read_bytes()
@@ -117,7 +118,7 @@ def test_dying_tasks_leave_no_partial_or_doubled_workbooks(spark, out, monkeypat
             return write_package(target, rows_xml)
 
         monkeypatch.setattr(workbook_sink, "_write_package", die_in_the_second_file)
-        folder.replace(rows, {"id": "id"}, group_by="team", file_stem="team", order_by=["id"])
+        folder.replace(rows, {"id": "id"}, **BY_TEAM)
 
     with pytest.raises(Exception, match="machine lost"):
         export(failing_attempts=2)
@@ -206,6 +207,34 @@ def test_run_pays_each_passing_folder_on_its_own_terms(spark, landing_rows, land
     assert {name: len(rows) for name, rows in sheets.items()} == {"a": 4, "%../b": 3, ".": 1}
     assert sheets["."] == [list(REPORT_HEADINGS.values())]
     assert sheets["a"][2][8:] == ["2025-05-02", None, "13", "40.0000", "520.00", "416.00", "104.00"]
+    located = Table(folder / "workbook_locations").read().where("owner = 'a'").first()
+    assert located.location == f"file:{files}/a/VR_MENSAL_CALCULADO.xlsx"
+
+
+def test_published_workbooks_keep_their_paths_and_a_rerun_replaces_them(
+    spark, landing_dir, tmp_path, out
+):
+    name = "saida/VR_MENSAL_CALCULADA.xlsx"
+    reasons = dict.fromkeys(["a/old", "c", "d"], "failed_validation")
+    reasons["../b"] = "unsafe_folder_name"
+    assert_rows(
+        workbooks.voucher_outbox_publish(spark, landing_dir, str(out)),
+        [
+            ("a", "published", f"a/{name}", f"{out}/a/{name}", 3, 2200),
+            ("", "published", name, f"{out}/{name}", 0, 0),
+            *[(folder, "rejected", None, None, None, None) for folder in reasons],
+        ],
+    )
+    assert_rows(Table(out / "rejected_folders").read().select("folder", "reason"), reasons.items())
+
+    later = write_tables(tmp_path / "in", landing_files=payroll_folder("a", ATIVOS=active_list(9)))
+    again = workbooks.voucher_report_publish(spark, later, str(out), name)
+    assert_rows(again, [("a", "published", f"a/{name}", f"{out}/a/{name}", 1, 880)])
+    (_, headings), (_, row) = first_sheet_rows(Path(f"{out}/a/{name}").read_bytes())
+    assert (headings, row[0]) == (list(REPORT_HEADINGS.values()), "9")
+    assert len(list(tmp_path.rglob("*.xlsx"))) == 2
+    with pytest.raises(ValueError, match="relative path"):
+        workbooks.voucher_report_publish(spark, later, str(out), "../report.xlsx")
 
 
 def test_loading_a_folder_again_replaces_only_its_rows(spark, landing_dir, tmp_path, out):
