@@ -171,48 +171,60 @@ def _leader_pairs(signatures: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
-def _open_pairs(
+def _unsettled_members(
     signatures: DataFrame, sets: DataFrame, classes: DataFrame, rule: Similarity
 ) -> DataFrame:
-    """All pairs from different ``classes`` that share a signature and might still be similar."""
+    """``(signature, member)`` where members of different ``classes`` might yet be similar."""
     labels = side_table(classes.toDF("set_no", "label"))
     labelled = lookup(signatures, labels, ["set_no"]).withColumn(
         "label", F.coalesce("label", "set_no")
     )
-    # The class of an arbitrary member is most likely the largest. Its members need only be on one
-    # side of the join, so the work is the group's size times the number of members outside it.
+    # The class of an arbitrary member is most likely the largest, and is called the main one.
     mixed = (
         labelled.groupBy("signature")
         .agg(
             F.expr("min(label) != max(label) AS is_mixed"),
             F.expr("max_by(label, xxhash64(set_no)) AS main_label"),
             F.expr("min(size) AS least_size"),
-            F.expr(f"count(*) div {rule.tile_sets} + 1 AS n_bands"),
         )
         .where("is_mixed")
     )
     hopeful = lookup(labelled, mixed, ["signature"], "inner").where(
         rule.links("size - position", "size + least_size")
     )
-    members = materialize(
-        lookup(hopeful, sets.select("set_no", "bitmap"), ["set_no"], "inner").selectExpr(
-            "signature",
-            "n_bands",
-            "pmod(xxhash64(set_no), n_bands) AS band",
-            "struct(set_no, size, position, label, label = main_label AS is_main, bitmap) member",
+    member = "struct(set_no, size, position, label, label = main_label AS is_main, bitmap) member"
+    with_bitmaps = lookup(hopeful, sets.select("set_no", "bitmap"), ["set_no"], "inner")
+    return materialize(with_bitmaps.selectExpr("signature", member))
+
+
+def _open_pairs(members: DataFrame, rule: Similarity) -> DataFrame:
+    """The pairs from different classes that share a signature and pass all cheap tests.
+
+    The rows of a signature's tiles are only the members outside its main class. A huge group with a
+    few outsiders thus costs in proportion to its size.
+    """
+    grids = (
+        members.groupBy("signature")
+        .agg(
+            F.expr(f"ceil(count_if(NOT member.is_main) / {rule.tile_sets}) AS n_rows"),
+            F.expr(f"ceil(count(*) / {rule.tile_sets}) AS n_columns"),
         )
+        .where("n_rows > 0")
     )
+    placed = lookup(members, grids, ["signature"], "inner")
+
+    def in_tiles(rows: DataFrame, own: str, every: str, name: str) -> DataFrame:
+        return rows.selectExpr(
+            "signature",
+            f"pmod(xxhash64(member.set_no), n_{own}s) AS tile_{own}",
+            f"explode(sequence(0, n_{every}s - 1)) AS tile_{every}",
+            f"member AS {name}",
+        )
 
-    every_band = "explode(sequence(0, n_bands - 1))"
-    rows = members.where("NOT member.is_main").selectExpr(
-        "signature", "band AS row_band", f"{every_band} AS column_band", "member AS a"
-    )
-    columns = members.selectExpr(
-        "signature", f"{every_band} AS row_band", "band AS column_band", "member AS b"
-    )
     distance = " + ".join(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])" for i in range(BITMAP_WORDS))
     return (
-        rows.join(columns, ["signature", "row_band", "column_band"])
+        in_tiles(placed.where("NOT member.is_main"), "row", "column", "a")
+        .join(in_tiles(placed, "column", "row", "b"), ["signature", "tile_row", "tile_column"])
         .where(f"(b.is_main OR a.label < b.label) AND {rule.may_link('a', 'b')}")
         .where(rule.links(f"(a.size + b.size - ({distance})) div 2", "a.size + b.size"))
         .selectExpr("a.set_no AS a", "b.set_no AS b")
@@ -237,7 +249,8 @@ def _link_sets(sets: DataFrame, distinct: DataFrame, rule: Similarity) -> DataFr
     """``(node, component)`` over the numbers of the ``distinct`` sets."""
     signatures = _signatures(keep_ids(sets, distinct, "set_no"), rule)
     classes = connected_components(_verified(_leader_pairs(signatures, rule), sets, rule))
-    more_links = _verified(_open_pairs(signatures, sets, classes, rule), sets, rule)
+    members = _unsettled_members(signatures, sets, classes, rule)
+    more_links = _verified(_open_pairs(members, rule), sets, rule)
     return connected_components(classes.union(more_links))
 
 
