@@ -222,36 +222,64 @@ def _open_pairs(members: DataFrame, rule: Similarity) -> DataFrame:
         )
 
     distance = " + ".join(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])" for i in range(BITMAP_WORDS))
+    outsiders = in_tiles(placed.where("NOT member.is_main"), "row", "column", "b")
     return (
-        in_tiles(placed.where("NOT member.is_main"), "row", "column", "a")
-        .join(in_tiles(placed, "column", "row", "b"), ["signature", "tile_row", "tile_column"])
-        .where(f"(b.is_main OR a.label < b.label) AND {rule.may_link('a', 'b')}")
+        in_tiles(placed, "column", "row", "a")
+        .join(outsiders, ["signature", "tile_row", "tile_column"])
+        .where(f"(a.is_main OR a.label < b.label) AND {rule.may_link('a', 'b')}")
         .where(rule.links(f"(a.size + b.size - ({distance})) div 2", "a.size + b.size"))
         .selectExpr("a.set_no AS a", "b.set_no AS b")
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets are similar. ``b`` may be a hot key."""
-    pairs, n_pairs = materialize_counted(pairs.distinct())
+    """``(a, b, jaccard)`` for the pairs whose whole sets are similar. ``b`` may be a hot key."""
+    either_way = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    once = either_way.agg(F.max("b").alias("b")).selectExpr("if(b = low, high, low) AS a", "b")
+    pairs, n_pairs = materialize_counted(once)
     if not n_pairs:
-        return pairs
+        return pairs.withColumn("jaccard", F.lit(0.0))
     needed = keep_ids(sets, pairs.selectExpr("explode(array(a, b)) AS set_no").distinct(), "set_no")
     for side in ("a", "b"):
         tokens = needed.selectExpr(f"set_no AS {side}", f"tokens AS {side}_tokens")
         pairs = lookup(pairs, tokens, [side], "inner")
     overlap = "bigint(size(array_intersect(a_tokens, b_tokens)))"
-    similar = pairs.where(rule.links(overlap, "bigint(size(a_tokens)) + size(b_tokens)"))
-    return similar.select("a", "b")
-
-
-def _link_sets(sets: DataFrame, distinct: DataFrame, rule: Similarity) -> DataFrame:
-    """``(node, component)`` over the numbers of the ``distinct`` sets."""
-    signatures = _signatures(keep_ids(sets, distinct, "set_no"), rule)
-    classes = connected_components(_verified(_leader_pairs(signatures, rule), sets, rule))
-    members = _unsettled_members(signatures, sets, classes, rule)
-    more_links = _verified(_open_pairs(members, rule), sets, rule)
-    return connected_components(classes.union(more_links))
+    both_sizes = "bigint(size(a_tokens)) + size(b_tokens)"
+    similar = pairs.where(rule.links(overlap, both_sizes))
+    return similar.selectExpr("a", "b", f"{overlap} / ({both_sizes} - {overlap}) AS jaccard")
+
+
+class _SignedCorpus:
+    """Documents that are ``alone``, the others' ``sets``, and the ``distinct`` sets' signatures."""
+
+    def __init__(self, docs: DataFrame, rule: Similarity):
+        texts = texts_of(docs).where("doc_id IS NOT NULL")
+        screened = _screen(texts, rule)
+        self.rule = rule
+        self.alone = screened.where("size IS NOT NULL")
+        self.sets = _sets(keep_ids(texts, screened.where("size IS NULL")), rule)
+        self.distinct = materialize(
+            self.sets.where("size > 0")
+            .groupBy("fingerprint")
+            .agg(F.min("set_no").alias("set_no"), F.min("doc_id").alias("first_id"))
+        )
+        self.signatures = _signatures(keep_ids(self.sets, self.distinct, "set_no"), rule)
+
+    def links_to_leaders(self) -> DataFrame:
+        return _verified(_leader_pairs(self.signatures, self.rule), self.sets, self.rule)
+
+    def links_between(self, classes: DataFrame) -> DataFrame:
+        """Every link between two sets that are not in one class."""
+        members = _unsettled_members(self.signatures, self.sets, classes, self.rule)
+        return _verified(_open_pairs(members, self.rule), self.sets, self.rule)
+
+    def per_document(self, names: DataFrame, name: str) -> DataFrame:
+        """Give each document the ``name`` of its set's fingerprint, or else its own id."""
+        sets = self.sets.select("doc_id", "size", "fingerprint")
+        compared = lookup(sets, names.select("fingerprint", name), ["fingerprint"])
+        return compared.unionByName(self.alone, allowMissingColumns=True).selectExpr(
+            "doc_id", "size AS n_shingles", f"coalesce({name}, doc_id) AS {name}"
+        )
 
 
 def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -262,25 +290,33 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     ``component_id`` is the least ``doc_id`` that links lead to, the document's own included. Rows
     that share a ``doc_id`` are compared like any others.
     """
-    texts = texts_of(docs).where("doc_id IS NOT NULL")
-    screened = _screen(texts, rule)
-    sets = _sets(keep_ids(texts, screened.where("size IS NULL")), rule)
-    distinct = materialize(
-        sets.where("size > 0")
-        .groupBy("fingerprint")
-        .agg(F.min("set_no").alias("set_no"), F.min("doc_id").alias("first_id"))
-    )
-
-    components = _link_sets(sets, distinct, rule).toDF("set_no", "component")
-    placed = lookup(distinct, components, ["set_no"]).withColumn(
+    corpus = _SignedCorpus(docs, rule)
+    classes = connected_components(corpus.links_to_leaders().drop("jaccard"))
+    all_links = classes.union(corpus.links_between(classes).drop("jaccard"))
+    components = connected_components(all_links).toDF("set_no", "component")
+    placed = lookup(corpus.distinct, components, ["set_no"]).withColumn(
         "component", F.coalesce("component", "set_no")
     )
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lookup(placed, names, ["component"]).select("fingerprint", "component_id")
-    compared = lookup(sets.select("doc_id", "size", "fingerprint"), named, ["fingerprint"])
-    alone = screened.where("size IS NOT NULL")
-    return compared.unionByName(alone, allowMissingColumns=True).selectExpr(
-        "doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"
+    return corpus.per_document(lookup(placed, names, ["component"]), "component_id")
+
+
+def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """The links behind ``similar_documents``: every pair of different sets, and who has each set.
+
+    Returns ``(doc_id, other_id, jaccard)`` with the lesser id first, and ``(doc_id, n_shingles,
+    representative_id)``. Only the least id of equal sets takes part in pairs. Unlike components,
+    pairs grow with the square of a group of near copies.
+    """
+    corpus = _SignedCorpus(docs, rule)
+    pairs = corpus.links_between(corpus.distinct.select("set_no", "set_no").limit(0))
+    for side in ("a", "b"):
+        ids = corpus.distinct.selectExpr(f"set_no AS {side}", f"first_id AS {side}_id")
+        pairs = lookup(pairs, ids, [side])
+    representatives = corpus.distinct.withColumnRenamed("first_id", "representative_id")
+    return (
+        pairs.selectExpr("least(a_id, b_id) doc_id", "greatest(a_id, b_id) other_id", "jaccard"),
+        corpus.per_document(representatives, "representative_id"),
     )
 
 

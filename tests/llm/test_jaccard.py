@@ -9,7 +9,12 @@ import pytest
 
 from tallyhouse.llm import jaccard, side_tables
 from tallyhouse.llm.arrays import mix
-from tallyhouse.llm.jaccard import Similarity, drop_near_duplicates, similar_documents
+from tallyhouse.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    similar_documents,
+    similar_pairs,
+)
 from tallyhouse.llm.prefix_signatures import prefix_signatures
 from tallyhouse.llm.queries import near_duplicate_groups
 from tallyhouse.llm.queries_sql import NEAR_DUPLICATE_GROUPS
@@ -19,13 +24,14 @@ from tests.llm.corpus import documents, prose
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def by_brute_force(rows, rule):
-    def shingles(text):
-        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(ASCII_LOWER))
-        starts = range(max(len(words) - rule.shingle_words + 1, 1) if words else 0)
-        return {tuple(words[start : start + rule.shingle_words]) for start in starts}
+def shingles(text, rule):
+    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(ASCII_LOWER))
+    starts = range(max(len(words) - rule.shingle_words + 1, 1) if words else 0)
+    return {tuple(words[start : start + rule.shingle_words]) for start in starts}
+
 
-    sets = [shingles(text) for _, text in rows]
+def by_brute_force(rows, rule):
+    sets = [shingles(text, rule) for _, text in rows]
     groups = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= rule.min_percent * len(sets[a] | sets[b]):
@@ -102,6 +108,20 @@ def test_tiles_find_every_link_that_leaders_miss_even_without_broadcasts(spark,
     assert_rows(similar_documents(documents(spark, rows), rule), by_brute_force(rows, rule))
 
 
+def test_pairs_equal_brute_force(spark):
+    texts, rule = families(7), Similarity(2, 70, class_limits=(2, 8), tile_sets=16)
+    sets = [shingles(text, rule) for text in texts]
+    pairs, members = similar_pairs(documents(spark, list(enumerate(texts))), rule)
+    assert_rows(members, [(doc_id, len(own), sets.index(own)) for doc_id, own in enumerate(sets)])
+    expected = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(map(sets.index, sets))), 2)
+        if 100 * len(sets[a] & sets[b]) >= 70 * len(sets[a] | sets[b])
+    ]
+    assert len(expected) > 100
+    assert_rows(pairs, expected)
+
+
 def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     verified, verify = [], jaccard._verified
 
