@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tallyhouse.llm import token_store
 from tallyhouse.llm.arrays import mix
 from tallyhouse.llm.perfect_hash import buckets_of, find_pilots, slots_of
 from tallyhouse.llm.pieces import read_tokenizer
@@ -48,6 +49,14 @@ def test_odd_rows_come_back_by_key(spark, out):
     assert np.frombuffer(raw, "<u2").tolist() == [token for *_, ids in expected for token in ids]
 
 
+def test_tasks_that_die_while_writing_do_no_harm(spark, out, lose_first_attempts):
+    lose_first_attempts(token_store)
+    texts = {key: prose(key, 20) for key in range(100)}
+    docs = documents(spark, list(texts.items()))
+    assert_rows(write_token_store(docs, str(out), 2, shards=3).read(docs), expected_rows(texts, 2))
+    assert len(list(Path(str(out)).glob("shards/*.draft"))) == 3
+
+
 def test_another_tokenizer_and_wide_ids(spark, out):
     path, texts = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", {1: "Two  words", 2: None}
     docs = documents(spark, list(texts.items()))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import side_tables
+from tallyhouse.llm import side_tables, warc
 from tallyhouse.llm.queries import archived_pages
 from tallyhouse.llm.warc import read_archives, resolve_revisits, write_archives
 from tests.comparing import assert_rows
@@ -57,6 +57,14 @@ def test_equal_payloads_are_stored_once_and_come_back(spark, out, monkeypatch, b
     assert len(referred) == 2 and referred <= set(re.findall(rb"WARC-Record-ID: (\S+)", raw))
 
 
+def test_tasks_that_die_while_writing_do_no_harm(spark, out, lose_first_attempts):
+    lose_first_attempts(warc)
+    rows = [(page_id, "u", b"%d" % (page_id % 50)) for page_id in range(100)]
+    write_archives(captures(spark, rows).repartition(3), str(out))
+    assert_rows(read_back(spark, out, "page_id", "url", "payload"), rows)
+    assert len(list(Path(str(out)).glob("*.draft"))) == 3
+
+
 def test_small_payloads_can_all_stay_responses(spark, out):
     rows = [(1, "u", b"a"), (2, "u", b"a"), (3, "u", b"ab"), (4, "u", b"ab")]
     write_archives(captures(spark, rows), str(out), min_bytes=2)
