@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex, pre_tokenizers
 
 from tallyhouse.llm.arrays import as_binary, bytes_of, offsets_of
-from tallyhouse.llm.pieces import PieceEncoder, is_plain_byte_level, read_tokenizer
+from tallyhouse.llm.pieces import ID_LISTS, PieceEncoder, is_plain_byte_level, read_tokenizer
 from tallyhouse.llm.tasks import map_slices, per_worker, texts_of
 
 # How byte-level tokenizers split a text into words, which no token may span.
@@ -52,8 +52,6 @@ class BacktrackingEncoder:
         self._merge_ranks: dict[int, int] = {}
         self._compatible: dict[int, bool] = {}
         usable = {token for token, spelling in spellings.items() if len(spelling) == 1}
-        if len(usable) != 256:
-            raise ValueError("The vocabulary must have a token for every byte")
         for rank, merge in enumerate(config["model"]["merges"]):
             first, second = merge.split(" ") if isinstance(merge, str) else merge
             left, right, token = vocabulary[first], vocabulary[second], vocabulary[first + second]
@@ -133,14 +131,16 @@ class BacktrackingEncoder:
                     ids += self._encode_word(word)
         return ids
 
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([self.encode(text) for text in texts.to_pylist()], ID_LISTS)
+
 
 class _Codec:
     """Both directions for whole slices."""
 
     def __init__(self, tokenizer_json: str):
         config = json.loads(tokenizer_json)
-        encoder = BacktrackingEncoder(config)
-        self.encode = PieceEncoder(config, lambda pieces: map(encoder.encode, pieces))
+        self.encode = PieceEncoder(config, BacktrackingEncoder(config))
         spelled = {token: text.encode("latin-1") for token, text in _spellings(config).items()}
         spelled |= {token: text.encode() for text, token in _added_tokens(config).items()}
         # All tokens' bytes end to end, with their offsets. An empty last entry serves unknown ids.
@@ -159,8 +159,7 @@ def _codec_source(tokenizer_path: str | None) -> str:
     source = read_tokenizer(tokenizer_path)
     config = json.loads(source)
     model = config["model"]
-    extras = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    if not is_plain_byte_level(config) or "merges" not in model or any(map(model.get, extras)):
+    if not is_plain_byte_level(config) or "merges" not in model or model.get("ignore_merges"):
         raise ValueError("Only plain byte-level BPE tokenizers can be encoded by backtracking")
     return source
 

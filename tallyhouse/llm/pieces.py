@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
+from itertools import islice
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyhouse.llm.arrays import as_binary, as_lists, bytes_of
 
@@ -21,6 +22,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _CACHED_PIECES = 600_000
 _LONGEST_CACHED_PIECE = 32
 
+ID_LISTS = pa.list_(pa.int32())
+# Takes an array of non-null texts and returns their ``ID_LISTS``.
+Encoder = Callable[[pa.Array], pa.ListArray]
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The text of a tokenizer file; by default the byte-level one in ``$TOKENIZER_DIR``."""
@@ -28,7 +33,7 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 def is_plain_byte_level(config: dict) -> bool:
-    """Whether a tokenizer does nothing to a text but split it by the byte-level pattern."""
+    """Whether a tokenizer does nothing to a text but split it, and has a token for every byte."""
     splitter = config.get("pre_tokenizer") or {}
     return (
         config.get("normalizer") is None
@@ -36,6 +41,8 @@ def is_plain_byte_level(config: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not config["model"].get("dropout")
+        and sum(len(token) == 1 for token in config["model"]["vocab"]) == 256
+        and not any(map(config["model"].get, ("continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
             " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in config.get("added_tokens", ())
@@ -43,6 +50,10 @@ def is_plain_byte_level(config: dict) -> bool:
     )
 
 
+def _to_list(values: pa.Array) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _cut(texts: pa.Array, is_mark: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the number of each text's first piece."""
     data, offsets = bytes_of(texts)
@@ -63,32 +74,34 @@ def _cut(texts: pa.Array, is_mark: np.ndarray) -> tuple[pa.Array, np.ndarray]:
 
 
 class PieceEncoder:
-    """Wraps a function from pieces of text to their ids, with a cache of bounded size."""
+    """Wraps an encoder of texts, which is then asked only for pieces that a bounded cache lacks."""
 
-    def __init__(self, config: dict, encode_pieces: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._encode_pieces = encode_pieces
+    def __init__(self, config: dict, encode: Encoder):
+        self._encode = encode
         in_added_tokens = "".join(token["content"] for token in config.get("added_tokens", ()))
         marks = set(string.punctuation) - set(in_added_tokens)
         self._is_mark = np.array([chr(byte) in marks for byte in range(256)])
         self._cache: dict[bytes, bytes] = {}
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        packed = list(map(self._cache.get, pieces))
+    def _encode_and_cache(self, pieces: pa.Array) -> pa.Array:
+        lists = self._encode(pieces.cast(pa.string()))
+        packed = as_binary(lists.values.to_numpy(), 4 * lists.offsets.to_numpy().astype(np.int64))
         if len(self._cache) > _CACHED_PIECES:
-            self._cache = {piece: ids for piece, ids in zip(pieces, packed) if ids is not None}
-        missing = [number for number, ids in enumerate(packed) if ids is None]
-        encoded = self._encode_pieces([pieces[number].decode() for number in missing])
-        for number, ids in zip(missing, encoded):
-            packed[number] = pack(f"{len(ids)}i", *ids)
-            if len(pieces[number]) <= _LONGEST_CACHED_PIECE:
-                self._cache[pieces[number]] = packed[number]
+            # Common words are met early, so the older half is the one worth keeping.
+            self._cache = dict(islice(self._cache.items(), _CACHED_PIECES // 2))
+        short = pc.less_equal(pc.binary_length(pieces), _LONGEST_CACHED_PIECE)
+        self._cache.update(zip(_to_list(pieces.filter(short)), _to_list(packed.filter(short))))
         return packed
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
         pieces, first_pieces = _cut(texts, self._is_mark)
         distinct = pieces.dictionary_encode()
-        packed = self._packed_ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids = as_lists(np.frombuffer(b"".join(packed), np.int32), lengths).take(distinct.indices)
+        cached = map(self._cache.get, _to_list(distinct.dictionary))
+        packed = pa.array(list(cached), pa.large_binary())
+        if packed.null_count:
+            fresh = self._encode_and_cache(distinct.dictionary.filter(packed.is_null()))
+            packed = pc.replace_with_mask(packed, packed.is_null(), fresh)
+        data, offsets = bytes_of(packed)
+        ids = as_lists(data.view(np.int32), np.diff(offsets) // 4).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)

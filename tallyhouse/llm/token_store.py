@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain, pairwise
 
@@ -24,9 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import as_binary, as_lists, mix, offsets_of, run_starts
+from tallyhouse.llm.arrays import as_binary, as_lists, bytes_of, mix, offsets_of, run_starts
 from tallyhouse.llm.perfect_hash import PILOT, buckets_of, count_buckets, find_pilots, slots_of
-from tallyhouse.llm.pieces import PieceEncoder, is_plain_byte_level, read_tokenizer
+from tallyhouse.llm.pieces import (
+    ID_LISTS,
+    Encoder,
+    PieceEncoder,
+    is_plain_byte_level,
+    read_tokenizer,
+)
 from tallyhouse.llm.tasks import map_slices, per_worker, slices, texts_of
 from tallyhouse.storage import SharedPath, materialize_counted
 from tallyhouse.task_files import open_file, publish_file
@@ -154,19 +160,36 @@ class TokenStore:
         )
 
 
-def _library_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.ListArray]:
+def _library_encoder(tokenizer_json: str) -> Encoder:
     # A task has one core, so the library's own threads would only take time from other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    config = json.loads(tokenizer_json)
+
+    def encode_texts(texts: pa.Array) -> pa.ListArray:
+        encoded = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([one.ids for one in encoded], ID_LISTS)
+
+    if not is_plain_byte_level(config):
+        return encode_texts
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    # A byte-level token's name has one character per byte.
+    widths = {token: len(name) for name, token in config["model"]["vocab"].items()}
+    widths |= {token["id"]: len(token["content"].encode()) for token in config["added_tokens"]}
+    token_bytes = np.array([widths.get(token, 0) for token in range(max(widths) + 1)])
+
+    def encode_pieces(pieces: pa.Array) -> pa.ListArray:
+        """Many short pieces are far cheaper as one sequence, divided again by counting bytes."""
+        (encoded,) = tokenizer.encode_batch_fast(
+            [pieces.to_pylist()], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(encoded.ids, np.int32)
+        bounds = np.searchsorted(offsets_of(token_bytes[ids]), bytes_of(pieces)[1])
+        return as_lists(ids, np.diff(bounds))
 
-    if is_plain_byte_level(config := json.loads(tokenizer_json)):
-        return PieceEncoder(config, encode)
-    return lambda texts: pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
+    return PieceEncoder(config, encode_pieces)
 
 
 def _first_of_each_key(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

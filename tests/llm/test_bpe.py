@@ -29,8 +29,7 @@ def library():
 @pytest.fixture(scope="module")
 def encode():
     config = json.loads(read_tokenizer())
-    encoder = BacktrackingEncoder(config)
-    in_pieces = PieceEncoder(config, lambda some: map(encoder.encode, some))
+    in_pieces = PieceEncoder(config, BacktrackingEncoder(config))
     return lambda texts: in_pieces(pa.array(texts, pa.string())).to_pylist()
 
 
