@@ -153,7 +153,8 @@ def filter_urls(
     )
 
     located = stored.select("page_id", "source.*")
-    locations = located.drop("page_id").union(edges.selectExpr("inline(array(source, target))"))
+    ends = edges.selectExpr("inline(array(source, target))")
+    locations = located.drop("page_id").union(ends).distinct()
     best = side_table(_best_rules(locations, rules))
     ruled = lookup(locations, best, ["host", "path"], "inner")
     blocked = side_table(_blocked_aliases(edges, ruled))
