@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.pruning import SMALL_PAGES, near_keys_of
 from tallyhouse.operators.upserts import latest_per_key
-from tallyhouse.storage import SharedPath
+from tallyhouse.storage import NO_SUCCESS_FILE, SharedPath
 
 _VERSION = "table_version"
 _COMMIT_FILE = "_COMMIT.json"
@@ -157,8 +157,9 @@ class Table(VersionedFolder):
         rows, options = split_for_writing(rows, self.partition_by), {}
         if self.keys:
             rows, options = rows.sortWithinPartitions(*self.partition_by, *self.keys), SMALL_PAGES
+        writer = rows.write.options(**NO_SUCCESS_FILE, **options).partitionBy(self.partition_by)
         with self.new_version(complete=complete, **facts) as folder:
-            rows.write.options(**options).partitionBy(self.partition_by).parquet(str(folder))
+            writer.parquet(str(folder))
 
 
 class UpsertTable(Table):

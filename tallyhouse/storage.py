@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# For writes whose completion is recorded elsewhere, so that Spark's marker file would be waste.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -95,7 +98,7 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = f"file:{_single_process_folder()}"
+        folder = _single_process_folder()
     return SharedPath(spark, folder) / "tallyhouse"
 
 
@@ -120,7 +123,8 @@ def _new_scratch_folder(spark: SparkSession) -> SharedPath:
 def _store(
     rows: DataFrame, folder: SharedPath, partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:
-    rows.write.options(**options).parquet(str(folder), "append", list(partition_by) or None)
+    writer = rows.write.options(**NO_SUCCESS_FILE, **options)
+    writer.parquet(str(folder), "append", list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
