@@ -27,7 +27,7 @@ from tallyhouse.llm.tasks import map_slices, per_worker, texts_of
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Tokenizer files write these bytes as themselves, and the others in order from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_CACHED_PAIRS = 500_000
+_CACHED_PAIRS = 250_000
 
 
 def _spellings(config: dict) -> dict[int, str]:

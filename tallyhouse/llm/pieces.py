@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tallyhouse.llm.arrays import as_binary, as_lists, bytes_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_CACHED_PIECES = 600_000
+_CACHED_PIECES = 300_000
 _LONGEST_CACHED_PIECE = 32
 
 ID_LISTS = pa.list_(pa.int32())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any, TypeVar
@@ -58,8 +59,12 @@ def map_slices(
     arrow_schema = to_arrow_schema(columns)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers outlive tasks, and array code too rarely triggers the collection that would free
+        # an earlier operator's model.
+        gc.collect()
         for part in slices(batches, weigh):
             yield pa.RecordBatch.from_pydict(compute(part), arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     task.__name__ = compute.__name__
     return rows.mapInArrow(task, columns)
