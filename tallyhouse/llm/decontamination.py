@@ -4,14 +4,14 @@ Every run of ``min_match`` words is a seed. Documents are joined to the items on
 the pairs that share enough are tiled. Tiles may lie in any order, so an item is found even if its
 sentences were reordered or other text was put between them.
 
-The benchmark is the build side of the join, in blocks of bounded size. The corpus is scanned once
-per block and never shuffled.
+A benchmark that is measured to be small is broadcast, and the corpus is scanned once without a
+shuffle. A larger one stays distributed and meets the corpus in a shuffle join on the seeds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,14 +20,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import ngram_hashes, offsets_of, ranges, run_starts
-from tallyhouse.llm.side_tables import drop_ids
+from tallyhouse.llm.arrays import ngram_hashes, offsets_of, places_in_runs, ranges, run_starts
+from tallyhouse.llm.side_tables import drop_ids, side_table
 from tallyhouse.llm.tasks import map_slices, per_worker, texts_of, whole_text
 from tallyhouse.llm.tiling import greedy_tiles
 from tallyhouse.llm.words import Words, split_words
-
-BLOCK_BYTES = 16 << 20
-_SCREEN_BITS = 24
+from tallyhouse.operators.joins import lookup
+from tallyhouse.storage import materialize
+
+BENCHMARK_BROADCAST_BYTES = 16 << 20
+# Bits of a seed that pick its slot in a screen: 16 MB of flags for a broadcast benchmark, and
+# 32 MB of bits for a larger one.
+_SCREEN_BITS, _WIDE_SCREEN_BITS = 24, 28
+# The length of the bitmaps that Spark aggregates.
+_BITMAP_BITS = 32_768
+# A seed that the items hold more often than this is a stock phrase, such as an instruction.
+_STOCK_PHRASE_USES = 32
 _LEAK_SCHEMA = (
     "doc_id long, item_id long, n_item_words long, n_covered long, "
     "tiles array<struct<item_word: long, doc_word: long, n_words: long>>"
@@ -38,8 +46,12 @@ def _plain_words(texts: pa.Array) -> Words:
     return split_words(texts).reduced_to(r"\p{L}\p{M}\p{N}")
 
 
-def _screen_slots(seeds: np.ndarray) -> np.ndarray:
-    return (seeds >> np.uint64(64 - _SCREEN_BITS)).astype(np.intp)
+def _word_lists(words: Words) -> list[np.ndarray]:
+    return np.split(words.hashes(), offsets_of(words.counts())[1:-1])
+
+
+def _screen_slots(seeds: np.ndarray, bits: int = _SCREEN_BITS) -> np.ndarray:
+    return (seeds >> np.uint64(64 - bits)).astype(np.intp)
 
 
 class _SeedIndex:
@@ -73,19 +85,122 @@ class _SeedIndex:
             yield texts[start], *np.unique(items, return_counts=True)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in blocks that are measured to exceed the bound by one item at most."""
-    items = benchmark.select(F.expr("bigint(item_id) AS item_id"), whole_text()).distinct()
-    n_blocks = 1
-    while True:
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-        load = F.expr("sum(octet_length(text) + 16L) - max(octet_length(text) + 16L) AS load")
-        fullest = items.groupBy(block).agg(load).agg(F.max("load")).first()[0] or 0
-        if fullest <= block_bytes:
-            break
-        n_blocks = n_blocks * fullest // block_bytes + 1
-    for number in range(n_blocks):
-        yield items.where(block == number).toArrow()
+def _tile_pairs(
+    doc_ids: pa.Array, pairs: Iterable[tuple], min_match: int, min_coverage: float
+) -> dict:
+    """The leaks among pairs of ``(text number, item_id, item's words, text's words)``."""
+    leaks = []
+    for text, item_id, item_words, text_words in pairs:
+        tiles = greedy_tiles(item_words, text_words, min_match)
+        covered = sum(size for _, _, size in tiles)
+        if covered / len(item_words) >= min_coverage:
+            leaks.append((text, item_id, len(item_words), covered, tiles))
+    names = ("doc_id", "item_id", "n_item_words", "n_covered", "tiles")
+    columns = {name: [leak[place] for leak in leaks] for place, name in enumerate(names)}
+    return columns | {"doc_id": pc.take(doc_ids, pa.array(columns["doc_id"], pa.int32()))}
+
+
+def _leaks_by_broadcast(
+    texts: DataFrame, items: DataFrame, min_match: int, min_coverage: float
+) -> DataFrame:
+    build_index = partial(_SeedIndex, min_match=min_match)
+    get_index = per_worker(texts.sparkSession, build_index, items.toArrow())
+
+    def hopeful_pairs(words: Words) -> Iterator[tuple]:
+        index, tokens, offsets = get_index(), words.hashes(), offsets_of(words.counts())
+        for text, found, n_seeds in index.join(*ngram_hashes(tokens, words.owners, min_match)):
+            own = tokens[offsets[text] : offsets[text + 1]]
+            for item in found[n_seeds * min_match / index.sizes[found] >= min_coverage]:
+                yield text, index.ids[item], index.words_of(item), own
+
+    def tile_documents(rows: pa.RecordBatch) -> dict:
+        pairs = hopeful_pairs(_plain_words(rows["text"]))
+        return _tile_pairs(rows["doc_id"], pairs, min_match, min_coverage)
+
+    return map_slices(texts, tile_documents, _LEAK_SCHEMA)
+
+
+def _item_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """``(seed, item_no, n_words, n_granted)``: the seeds by which each item is looked for.
+
+    Joining on a stock phrase would pair all its items with all texts that use it. Unless such
+    phrases alone can make a leak, they are left out and their words are granted as covered.
+    """
+
+    def list_seeds(rows: pa.RecordBatch) -> dict:
+        words = _plain_words(rows["text"])
+        seeds, owners = ngram_hashes(words.hashes(), words.owners, min_match)
+        return {
+            "seed": seeds.view(np.int64),
+            "item_no": rows["item_no"].take(owners),
+            "n_words": words.counts()[owners],
+            "place": places_in_runs(owners),
+        }
+
+    schema = "seed long, item_no long, n_words long, place long"
+    seeds = materialize(map_slices(items, list_seeds, schema))
+    stock = seeds.groupBy("seed").count().where(F.col("count") > _STOCK_PHRASE_USES)
+    to_next = "lead(place) OVER (PARTITION BY item_no ORDER BY is_stock, place) - place"
+    return materialize(
+        lookup(seeds, stock, ["seed"])
+        .selectExpr("*", "count IS NOT NULL AS is_stock")
+        .selectExpr("*", f"if(is_stock, least({min_match}, {to_next}), 0) AS width")
+        .selectExpr("*", "sum(width) OVER (PARTITION BY item_no) AS n_stock_words")
+        .withColumn("needs_more", F.expr("n_stock_words / n_words") < min_coverage)
+        .where("NOT (is_stock AND needs_more)")
+        .selectExpr("seed", "item_no", "n_words", "if(needs_more, n_stock_words, 0) AS n_granted")
+    )
+
+
+def _wide_screen(seeds: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size, in which the slot of every seed is set."""
+    slot = f"shiftrightunsigned(seed, {64 - _WIDE_SCREEN_BITS})"
+    parts = seeds.groupBy(F.expr(f"{slot} div {_BITMAP_BITS}")).agg(
+        F.expr(f"bitmap_construct_agg({slot} % {_BITMAP_BITS})")
+    )
+    screen = np.zeros(((1 << _WIDE_SCREEN_BITS) // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    for number, bits in parts.collect():
+        screen[number] = np.frombuffer(bits, np.uint8)
+    return screen.ravel()
+
+
+def _leaks_by_shuffle(
+    texts: DataFrame, items: DataFrame, min_match: int, min_coverage: float
+) -> DataFrame:
+    """Only seeds that pass a screen are shuffled, and copies of a text count as one in the join."""
+    items = materialize(items.withColumn("item_no", F.monotonically_increasing_id()))
+    wanted = _item_seeds(items, min_match, min_coverage)
+    screen = texts.sparkSession.sparkContext.broadcast(_wide_screen(wanted))
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+
+    def screen_seeds(rows: pa.RecordBatch) -> dict:
+        words = _plain_words(rows["text"])
+        seeds, owners = ngram_hashes(words.hashes(), words.owners, min_match)
+        slots = _screen_slots(seeds, _WIDE_SCREEN_BITS)
+        likely = (screen.value[slots // 8] >> slots % 8) & 1 > 0
+        keys = rows["text_key"].take(owners[likely])
+        return {"text_key": keys, "seed": seeds[likely].view(np.int64)}
+
+    def tile_candidates(rows: pa.RecordBatch) -> dict:
+        sides = (_word_lists(_plain_words(rows[side])) for side in ("item_text", "text"))
+        pairs = zip(range(len(rows)), rows["item_id"].to_pylist(), *sides)
+        return _tile_pairs(rows["doc_id"], pairs, min_match, min_coverage)
+
+    def pair_bytes(rows: pa.RecordBatch) -> np.ndarray:
+        return sum(pc.binary_length(rows[side]).to_numpy() for side in ("item_text", "text"))
+
+    offered = map_slices(keyed, screen_seeds, "text_key long, seed long").distinct()
+    hopeful = (
+        lookup(offered, wanted, ["seed"], "inner")
+        .groupBy("text_key", "item_no", "n_words", "n_granted")
+        .count()
+        .where(F.expr(f"(n_granted + count * {min_match}) / n_words") >= min_coverage)
+    )
+    candidates = lookup(hopeful, items, ["item_no"], "inner").selectExpr(
+        "text_key", "item_id", "text AS item_text"
+    )
+    pairs = lookup(keyed, side_table(candidates), ["text_key"], "inner")
+    return map_slices(pairs, tile_candidates, _LEAK_SCHEMA, pair_bytes)
 
 
 def find_leaks(
@@ -93,41 +208,22 @@ def find_leaks(
     benchmark: DataFrame,
     min_match: int = 4,
     min_coverage: float = 0.5,
-    block_bytes: int = BLOCK_BYTES,
+    broadcast_bytes: int = BENCHMARK_BROADCAST_BYTES,
 ) -> DataFrame:
     """Each document and item of ``benchmark`` (``item_id, text``) that it leaks.
 
     Returns ``doc_id, item_id, n_item_words, n_covered, coverage, tiles``, where tiles of at least
     ``min_match`` words cover at least ``min_coverage`` of the item's words. Words are compared in
-    lower case and by their letters and digits alone; tiles count such words from 0.
+    lower case and by their letters and digits alone; tiles count such words from 0. A benchmark
+    of more than ``broadcast_bytes`` is joined by a shuffle, with the same result.
 
     Null and empty texts, and items shorter than ``min_match`` words, match nothing. A repeated
     item counts once, and a repeated document repeats its rows.
     """
-    texts = texts_of(docs)
-
-    def scan(items: pa.Table) -> DataFrame:
-        get_index = per_worker(docs.sparkSession, partial(_SeedIndex, min_match=min_match), items)
-
-        def tile_documents(rows: pa.RecordBatch) -> dict:
-            index, words = get_index(), _plain_words(rows["text"])
-            tokens, offsets = words.hashes(), offsets_of(words.counts())
-            leaks = []
-            for text, found, n_seeds in index.join(*ngram_hashes(tokens, words.owners, min_match)):
-                own = tokens[offsets[text] : offsets[text + 1]]
-                for item in found[n_seeds * min_match / index.sizes[found] >= min_coverage]:
-                    tiles = greedy_tiles(index.words_of(item), own, min_match)
-                    covered = sum(size for _, _, size in tiles)
-                    if covered / index.sizes[item] >= min_coverage:
-                        leaks.append((text, index.ids[item], index.sizes[item], covered, tiles))
-            names = ("doc_id", "item_id", "n_item_words", "n_covered", "tiles")
-            columns = {name: [leak[place] for leak in leaks] for place, name in enumerate(names)}
-            row_nos = pa.array(columns["doc_id"], pa.int32())
-            return columns | {"doc_id": pc.take(rows["doc_id"], row_nos)}
-
-        return map_slices(texts, tile_documents, _LEAK_SCHEMA)
-
-    return reduce(DataFrame.union, map(scan, _blocks(benchmark, block_bytes))).selectExpr(
+    items = benchmark.select(F.expr("bigint(item_id) AS item_id"), whole_text()).distinct()
+    n_bytes = items.selectExpr("sum(octet_length(text) + 16L)").first()[0] or 0
+    find = _leaks_by_broadcast if n_bytes <= broadcast_bytes else _leaks_by_shuffle
+    return find(texts_of(docs), items, min_match, min_coverage).selectExpr(
         "doc_id",
         "item_id",
         "n_item_words",

@@ -1,5 +1,8 @@
+import random
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,6 +15,9 @@ from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, prose, sql_rows, table
 
 ITEM = [f"word{number}" for number in range(20)]
+either_join = pytest.mark.parametrize(
+    "join", [{}, {"broadcast_bytes": -1}], ids=["broadcast", "shuffle"]
+)
 
 
 def items(spark, rows):
@@ -44,7 +50,8 @@ def test_tiles_equal_those_of_brute_force(item, text, min_match):
     assert greedy_tiles(*hashed, min_match) == tiles_by_brute_force(item, text, min_match)
 
 
-def test_reordered_and_partial_items_are_found(spark):
+@either_join
+def test_reordered_and_partial_items_are_found(spark, join):
     reordered = [*ITEM[12:], "and", *ITEM[6:12], "or", *ITEM[:6]]
     docs = [
         (1, f"{prose(1, 100_000)} {', '.join(ITEM).upper()}."),
@@ -60,7 +67,7 @@ def test_reordered_and_partial_items_are_found(spark):
         (None, " ".join(ITEM)),
     ]
     known = [*[(1, " ".join(ITEM))] * 2, (2, "too short"), (3, None), (None, "la " * 40)]
-    leaks = find_leaks(documents(spark, docs), items(spark, known))
+    leaks = find_leaks(documents(spark, docs), items(spark, known), **join)
     expected = [
         (1, 1, 20, 20, 1.0, [(0, 100_000, 20)]),
         (2, 1, 20, 20, 1.0, [(0, 16, 6), (6, 9, 6), (12, 0, 8)]),
@@ -69,16 +76,34 @@ def test_reordered_and_partial_items_are_found(spark):
         (None, 1, 20, 20, 1.0, [(0, 0, 20)]),
     ]
     assert_rows(leaks, expected)
-    kept = drop_leaks(documents(spark, docs), items(spark, known))
+    kept = drop_leaks(documents(spark, docs), items(spark, known), **join)
     assert sorted(row.doc_id for row in kept.collect()) == [4, 5, 6, 8, 9]
 
 
-def test_empty_tables(spark):
-    assert find_leaks(documents(spark, []), items(spark, [(1, " ".join(ITEM))])).count() == 0
-    assert find_leaks(documents(spark, [(1, " ".join(ITEM))]), items(spark, [])).count() == 0
+@either_join
+def test_empty_tables(spark, join):
+    one = [(1, " ".join(ITEM))]
+    assert find_leaks(documents(spark, []), items(spark, one), **join).count() == 0
+    assert find_leaks(documents(spark, one), items(spark, []), **join).count() == 0
+
+
+@either_join
+def test_a_phrase_that_all_items_share_still_counts_as_covered(spark, join):
+    pick, stock = random.Random(1), ITEM[:9]
+    known = [stock + prose(number, pick.randint(3, 20)).split() for number in range(50)]
+    texts = [words[pick.randint(0, 4) : pick.randint(8, 20)] for words in known]
+    expected = [
+        (doc_id, item_id, covered)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(known)
+        if 2 * (covered := sum(n for *_, n in tiles_by_brute_force(item, text, 4))) >= len(item)
+    ]
+    docs, benchmark = (list(enumerate(map(" ".join, side))) for side in (texts, known))
+    leaks = find_leaks(documents(spark, docs), items(spark, benchmark), **join)
+    assert_rows(leaks.select("doc_id", "item_id", "n_covered"), expected)
 
 
-def test_sample_leaks_are_found_with_one_block_or_several(spark, corpus_dir):
+def test_sample_leaks_are_found_by_either_join(spark, corpus_dir):
     plain = r"trim(regexp_replace(lower(text), '[^\pL\pN]+', ' ', 'g')) AS plain"
     sql = f"""SELECT doc_id, item_id FROM (SELECT doc_id, {plain} FROM documents) d
         JOIN (SELECT item_id, {plain} FROM benchmark) b ON contains(d.plain, b.plain)"""
@@ -87,4 +112,4 @@ def test_sample_leaks_are_found_with_one_block_or_several(spark, corpus_dir):
     assert whole and whole == {leak[:2] for leak in leaks if leak[4] == 1 and len(leak[5]) == 1}
 
     docs, benchmark = read_tables(spark, corpus_dir, "documents", "benchmark")
-    assert_rows(find_leaks(docs, benchmark, block_bytes=3000), leaks)
+    assert_rows(find_leaks(docs, benchmark, broadcast_bytes=3000), leaks)
