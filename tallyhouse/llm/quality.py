@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import ngram_hashes, run_starts
 from tallyhouse.llm.side_tables import keep_ids
-from tallyhouse.llm.tasks import map_slices, slices, texts_of, whole_text
+from tallyhouse.llm.tasks import map_batches, map_slices, slices, texts_of, whole_text
 from tallyhouse.llm.words import Words, hash_strings, split_words
 from tallyhouse.operators.ordering import OrderedGroups, running_sum
 from tallyhouse.storage import materialize
@@ -69,7 +69,7 @@ def log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.
     both = raw.select(F.lit(0).alias("model"), whole_text()).union(
         target.select(F.lit(1), whole_text())
     )
-    partial_counts = both.mapInArrow(count_features, "cell long, n long")
+    partial_counts = map_batches(both, count_features, "cell long, n long")
     totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2 * buckets)
     counts[totals["cell"].to_numpy()] = totals["n"].to_numpy() / _WEIGHT_PARTS

@@ -19,6 +19,7 @@ from tallyhouse.llm.arrays import offsets_of, run_starts
 
 # Working arrays are a few dozen times the size of a slice, so this bounds a worker's memory.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Built = TypeVar("Built")
 
@@ -48,6 +49,21 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def map_batches(
+    rows: DataFrame,
+    task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for wide rows. A session that states no size for batches gets that of a slice.
+
+    By default Spark sends up to 64 MB at once, and holds that several times outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    return rows.mapInArrow(task, schema)
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Mapping[str, Any]],
@@ -67,7 +83,7 @@ def map_slices(
             pa.default_memory_pool().release_unused()
 
     task.__name__ = compute.__name__
-    return rows.mapInArrow(task, columns)
+    return map_batches(rows, task, columns)
 
 
 def per_worker(

@@ -33,7 +33,7 @@ from tallyhouse.llm.pieces import (
     is_plain_byte_level,
     read_tokenizer,
 )
-from tallyhouse.llm.tasks import map_slices, per_worker, slices, texts_of
+from tallyhouse.llm.tasks import map_batches, map_slices, per_worker, slices, texts_of
 from tallyhouse.storage import SharedPath, materialize_counted
 from tallyhouse.task_files import open_file, publish_file
 
@@ -224,7 +224,7 @@ def _write_shards(
                 columns = [rows["doc_id"], np.full(len(rows), shard, np.int32), offsets, sizes + 1]
                 yield pa.record_batch(columns, ["doc_id", "shard", "offset", "n_tokens"])
 
-    return ordered.mapInArrow(write_shard, _PLACES)
+    return map_batches(ordered, write_shard, _PLACES)
 
 
 def _write_index(store: TokenStore, places: DataFrame) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.side_tables import side_table
-from tallyhouse.llm.tasks import SLICE_BYTES, slices
+from tallyhouse.llm.tasks import SLICE_BYTES, map_batches, slices
 from tallyhouse.llm.warc_records import gzipped_record, parse_records, payload_of, sha1_base32
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage import SharedPath, materialize
@@ -141,7 +141,7 @@ def write_archives(
         yield pa.record_batch({"archive": [name], "n_records": [n_records], "n_bytes": [n_bytes]})
 
     schema = "archive string, n_records long, n_bytes long"
-    manifest = materialize(_mark_revisits(captures, min_bytes).mapInArrow(write_archive, schema))
+    manifest = materialize(map_batches(_mark_revisits(captures, min_bytes), write_archive, schema))
     (root / "_SUCCESS").write_text("")
     return manifest
 
