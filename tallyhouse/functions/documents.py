@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from tallyhouse.functions.cells import to_amount, to_rate
 from tallyhouse.functions.money import as_total
-from tallyhouse.functions.sql import SqlFunction
+from tallyhouse.functions.sql import SqlFunction, literal
 from tallyhouse.schemas import (
     WIRE_HEADER,
     WIRE_HEADER_FIELDS,
@@ -23,16 +23,39 @@ _JSON_OPTIONS = """map(
 )"""
 
 
+def _struct_type(types: Mapping[str, str]) -> str:
+    return f"struct<{','.join(f'{name}:{kind}' for name, kind in types.items())}>"
+
+
 def _wire_type(fields: Mapping[str, str]) -> str:
     # Numbers are parsed as variants, which keep every digit; as strings they pass through doubles.
     types = {name: "variant" if name in _NUMBER_READERS else "string" for name in fields}
-    return f"struct<{','.join(f'{wire}:{types[name]}' for name, wire in fields.items())}>"
+    return _struct_type({wire: types[name] for name, wire in fields.items()})
 
 
-_SEALED_FIELDS = (
-    f"document:struct<{WIRE_KEY}:variant,{WIRE_HEADER}:{_wire_type(WIRE_HEADER_FIELDS)},"
-    f"{WIRE_ITEMS}:array<{_wire_type(WIRE_ITEM_FIELDS)}>>,seal:bigint"
-)
+_PART_TYPES = {
+    WIRE_KEY: "variant",
+    WIRE_HEADER: _wire_type(WIRE_HEADER_FIELDS),
+    WIRE_ITEMS: f"array<{_wire_type(WIRE_ITEM_FIELDS)}>",
+}
+
+
+def _with_quoted_exponents(body: str) -> str:
+    """Quote the amounts that have an exponent, which even a variant would round to a double."""
+    wire_names = {**WIRE_HEADER_FIELDS, **WIRE_ITEM_FIELDS}
+    names = "|".join(wire_names[name] for name in _NUMBER_READERS)
+    pattern = rf'("(?:{names})"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d++)'
+    return f"""regexp_replace({body}, {literal(pattern)}, '$1"$2"')"""
+
+
+def _read_sealed(sealed: str, part_types: Mapping[str, str], otherwise: str) -> str:
+    """The ``document`` and ``seal`` of a text, unless reading it with these types is troubled."""
+    layout = f"struct<document:{_struct_type(part_types)},seal:bigint,trouble:string>"
+    document = f"try_cast(parsed.document AS {_struct_type(_PART_TYPES)})"
+    trusted = f"struct({document} AS document, parsed.seal AS seal)"
+    return f"""transform(
+        array(from_json({sealed}, '{layout}', {_JSON_OPTIONS})),
+        parsed -> nvl2(parsed.trouble, {otherwise}, {trusted}))[0]"""
 
 
 def _to_wire(fields: Mapping[str, str]) -> str:
@@ -69,15 +92,14 @@ def invoice_json(document: str) -> str:
 def parse_body(body: str) -> str:
     """Parse a request body, for ``complete_document`` to judge.
 
-    Spark's parsers ignore text after the first value, so a seal is appended that they reach only
-    if the body is one whole value. ``from_json`` is the faster one, but it reads on after an error
-    and then cannot be trusted. A body that troubles it is left to the strict ``parse_json``.
+    Spark's parser ignores text after the first value, so a seal is appended that it reaches only
+    if the body is one whole value. It also reads on after an error, and then cannot be trusted.
+    Such a body is read again with its parts as variants, which are slower but take any shape.
     """
-    sealed = f"""concat('{{"document":', {body}, ',"seal":', string(xxhash64({body})), '}}')"""
-    quick = f"from_json({sealed}, 'struct<{_SEALED_FIELDS},trouble:string>', {_JSON_OPTIONS})"
-    strict = f"try_variant_get(try_parse_json({sealed}), '$', 'struct<{_SEALED_FIELDS}>')"
-    trusted = "struct(parsed.document AS document, parsed.seal AS seal)"
-    return f"transform(array({quick}), parsed -> nvl2(parsed.trouble, {strict}, {trusted}))[0]"
+    exact = _with_quoted_exponents(body)
+    sealed = f"""concat('{{"document":', {exact}, ',"seal":', string(xxhash64({body})), '}}')"""
+    any_shape = _read_sealed(sealed, dict.fromkeys(_PART_TYPES, "variant"), "NULL")
+    return _read_sealed(sealed, _PART_TYPES, any_shape)
 
 
 @SqlFunction

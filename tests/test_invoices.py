@@ -44,10 +44,15 @@ def test_bodies_are_judged_strictly_and_read_exactly(spark):
     # The bodies are made up for the test, most of them wrong on purpose.
     malformed = [None, "", "[]", "7", "{'chave_acesso': 'k'}", '{"chave_acesso": "k"', "{} {}"]
     malformed += ['{"chave_acesso": "k", "x": NaN}', '{"chave_acesso": "k"}, "seal": 1}']
+    malformed += ['{"chave_acesso": "k", "itens": [{"valor_total": 01e2}]}']
     keyless = ["{}", '{"chave_acesso": 1}', '{"chave_acesso": ["k"]}', '{"CHAVE_ACESSO": "k"}']
     accepted = {
         ' {"chave_acesso": "k", "cabecalho": [1], "itens": {"valor_total": 1}}\n': [],
         '{"chave_acesso": "j", "chave_acesso": "k"}': [],
+        '{"chave_acesso": "k", "x": 1, "x": 2, "cabecalho": []}': [],
+        '{"chave_acesso": "k", "itens": [{"valor_total": 1234567890123456.78e0}]}': [
+            Decimal("1234567890123456.78")
+        ],
         '{"itens": [3, {"valor_total": " 1.005"}], "chave_acesso": "k"}': [None, Decimal("1.01")],
         '{"chave_acesso": "k", "itens": [{"valor_total": 1234567890123456.785}]}': [
             Decimal("1234567890123456.79")
