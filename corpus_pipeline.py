@@ -15,6 +15,7 @@ from tallyhouse.llm.jaccard import Similarity, drop_near_duplicates
 from tallyhouse.llm.language import keep_languages, train_language_model
 from tallyhouse.llm.quality import keep_resampled
 from tallyhouse.llm.queries import approved_documents, read_documents, with_token_digests
+from tallyhouse.llm.tasks import use_small_batches
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import materialize
 
@@ -24,6 +25,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Texts that are null or have no words go. Without such labels, all others stay.
     """
+    use_small_batches(spark)
     return keep_resampled(docs, approved_documents(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -32,6 +34,7 @@ def select_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts that are null or have no letter go. If no language can be learned, nothing is judged.
     """
+    use_small_batches(spark)
     model = train_language_model(docs)
     return keep_languages(docs, model) if model.languages else docs.where("doc_id IS NOT NULL")
 
@@ -41,16 +44,19 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once. Texts that are null or have no words are in no group, and stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half of a benchmark item or more. Null texts stay."""
+    use_small_batches(spark)
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, with digests of them and of their decoding. Null is empty."""
+    use_small_batches(spark)
     return with_token_digests(encode_documents(docs, with_decoded=True), "ids")
 
 

@@ -49,19 +49,10 @@ def slices(
             yield batch.slice(start, end - start)
 
 
-def map_batches(
-    rows: DataFrame,
-    task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: StructType | str,
-) -> DataFrame:
-    """``mapInArrow`` for wide rows. A session that states no size for batches gets that of a slice.
-
-    By default Spark sends up to 64 MB at once, and holds that several times outside the heap.
-    """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
-    return rows.mapInArrow(task, schema)
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a slice at a time, not up to 64 MB, unless it states a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 def map_slices(
@@ -83,7 +74,7 @@ def map_slices(
             pa.default_memory_pool().release_unused()
 
     task.__name__ = compute.__name__
-    return map_batches(rows, task, columns)
+    return rows.mapInArrow(task, columns)
 
 
 def per_worker(
