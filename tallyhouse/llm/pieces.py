@@ -9,18 +9,20 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable
-from itertools import islice
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyhouse.llm.arrays import as_binary, as_lists, bytes_of
+from tallyhouse.llm.arrays import as_binary, as_lists, bytes_of, mix
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_CACHED_PIECES = 300_000
-_LONGEST_CACHED_PIECE = 32
+CACHE_BYTES = 32 << 20
+# A slot of the cache holds a piece with its length, and up to this many ids.
+_KEY_BYTES, _SLOT_IDS = 24, 10
+_MOST_CREDIT = 3
 
 ID_LISTS = pa.list_(pa.int32())
 # Takes an array of non-null texts and returns their ``ID_LISTS``.
@@ -50,10 +52,6 @@ def is_plain_byte_level(config: dict) -> bool:
     )
 
 
-def _to_list(values: pa.Array) -> list[bytes]:
-    return values.to_numpy(zero_copy_only=False).tolist()
-
-
 def _cut(texts: pa.Array, is_mark: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the number of each text's first piece."""
     data, offsets = bytes_of(texts)
@@ -73,35 +71,77 @@ def _cut(texts: pa.Array, is_mark: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return as_binary(data, bounds), np.searchsorted(bounds, offsets)
 
 
+def _padded_rows(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` values of each list as a row, filled up with zeros."""
+    rows = sliding_window_view(np.pad(values, (0, width)), width)[offsets[:-1]]
+    return rows * _filled_places(np.diff(offsets), width)
+
+
+def _filled_places(lengths: np.ndarray, width: int) -> np.ndarray:
+    return np.tri(width + 1, width, -1, bool).take(lengths, axis=0, mode="clip")
+
+
+class _PieceCache:
+    """A hash table of fixed size from short pieces to their ids, used for many pieces at once.
+
+    Pieces are compared byte by byte. A piece earns credit when it is found and loses some when
+    another asks for its slot, so that rare words do not drive out common ones.
+    """
+
+    def __init__(self, n_bytes: int, largest_id: int):
+        id_type = np.min_scalar_type(largest_id)
+        n_slots = max(n_bytes // (_KEY_BYTES + _SLOT_IDS * id_type.itemsize + 2), 1)
+        self._keys = np.zeros((n_slots, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((n_slots, _SLOT_IDS), id_type)
+        self._n_ids, self._credit = np.zeros((2, n_slots), np.int8)
+
+    def encode(self, pieces: pa.Array, encode_missing: Encoder) -> pa.ListArray:
+        """The ids of distinct, non-empty pieces."""
+        data, offsets = bytes_of(pieces)
+        spelled = _padded_rows(data, offsets, _KEY_BYTES)
+        spelled[:, -1] = np.diff(offsets).clip(max=_KEY_BYTES)
+        keys, is_whole = spelled.view(np.uint64), spelled[:, -1] < _KEY_BYTES
+        hashes = mix(reduce(lambda so_far, part: mix(so_far) + part, keys.T))
+        slots = (hashes % np.uint64(len(self._keys))).astype(np.intp)
+        found = reduce(np.logical_and, (self._keys.take(slots, axis=0) == keys).T)
+
+        hits, missing = slots[found], np.flatnonzero(~found)
+        self._credit[hits] = np.minimum(self._credit[hits] + 1, _MOST_CREDIT)
+        n_ids = self._n_ids[hits]
+        known = self._ids.take(hits, axis=0)[_filled_places(n_ids, _SLOT_IDS)].astype(np.int32)
+        fresh = encode_missing(pieces.take(missing).cast(pa.string()))
+        self._offer(slots[missing], keys[missing], is_whole[missing], fresh)
+        places = np.where(found, found.cumsum(), len(hits) + (~found).cumsum()) - 1
+        return pa.concat_arrays([as_lists(known, n_ids), fresh]).take(places)
+
+    def _offer(
+        self, slots: np.ndarray, keys: np.ndarray, is_whole: np.ndarray, ids: pa.ListArray
+    ) -> None:
+        offsets = ids.offsets.to_numpy()
+        n_ids = np.diff(offsets)
+        fitting = np.flatnonzero(is_whole & (n_ids <= _SLOT_IDS))
+        asked, firsts = np.unique(slots[fitting], return_index=True)
+        self._credit[asked] -= 1
+        chosen = fitting[firsts[self._credit[asked] < 0]]
+        freed = slots[chosen]
+        self._keys[freed], self._n_ids[freed], self._credit[freed] = keys[chosen], n_ids[chosen], 0
+        self._ids[freed] = _padded_rows(ids.values.to_numpy(), offsets, _SLOT_IDS)[chosen]
+
+
 class PieceEncoder:
     """Wraps an encoder of texts, which is then asked only for pieces that a bounded cache lacks."""
 
-    def __init__(self, config: dict, encode: Encoder):
+    def __init__(self, config: dict, encode: Encoder, cache_bytes: int = CACHE_BYTES):
         self._encode = encode
-        in_added_tokens = "".join(token["content"] for token in config.get("added_tokens", ()))
-        marks = set(string.punctuation) - set(in_added_tokens)
+        added = config.get("added_tokens", ())
+        marks = set(string.punctuation) - set("".join(token["content"] for token in added))
         self._is_mark = np.array([chr(byte) in marks for byte in range(256)])
-        self._cache: dict[bytes, bytes] = {}
-
-    def _encode_and_cache(self, pieces: pa.Array) -> pa.Array:
-        lists = self._encode(pieces.cast(pa.string()))
-        packed = as_binary(lists.values.to_numpy(), 4 * lists.offsets.to_numpy().astype(np.int64))
-        if len(self._cache) > _CACHED_PIECES:
-            # Common words are met early, so the older half is the one worth keeping.
-            self._cache = dict(islice(self._cache.items(), _CACHED_PIECES // 2))
-        short = pc.less_equal(pc.binary_length(pieces), _LONGEST_CACHED_PIECE)
-        self._cache.update(zip(_to_list(pieces.filter(short)), _to_list(packed.filter(short))))
-        return packed
+        largest_id = max([*config["model"]["vocab"].values(), *(token["id"] for token in added)])
+        self._cache = _PieceCache(cache_bytes, largest_id)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
         pieces, first_pieces = _cut(texts, self._is_mark)
         distinct = pieces.dictionary_encode()
-        cached = map(self._cache.get, _to_list(distinct.dictionary))
-        packed = pa.array(list(cached), pa.large_binary())
-        if packed.null_count:
-            fresh = self._encode_and_cache(distinct.dictionary.filter(packed.is_null()))
-            packed = pc.replace_with_mask(packed, packed.is_null(), fresh)
-        data, offsets = bytes_of(packed)
-        ids = as_lists(data.view(np.int32), np.diff(offsets) // 4).take(distinct.indices)
+        ids = self._cache.encode(distinct.dictionary, self._encode).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)

@@ -9,7 +9,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import pieces
 from tallyhouse.llm.bpe import BacktrackingEncoder, decode_documents, encode_documents
 from tallyhouse.llm.pieces import PieceEncoder, read_tokenizer
 from tallyhouse.llm.queries import token_round_trip
@@ -43,15 +42,38 @@ def test_any_text_is_encoded_as_by_the_library(library, encode, texts):
     assert encode(texts) == [ids_of(library, text) for text in texts]
 
 
-def test_tokens_glued_together_need_backtracking(library, encode, monkeypatch):
-    monkeypatch.setattr(pieces, "_CACHED_PIECES", 100)
+@pytest.mark.parametrize("cache_bytes", [1, 5_000, 1 << 20])
+def test_tokens_glued_together_need_backtracking(library, cache_bytes):
+    config = json.loads(read_tokenizer())
+    encode = PieceEncoder(config, BacktrackingEncoder(config), cache_bytes)
     pick = random.Random(1)
     for _ in range(5):
         glued = [library.decode(pick.choices(range(50_256), k=4)) for _ in range(2000)]
         texts = [text.replace(" ", "") for text in glued] + glued
+        for _ in range(2):
+            assert encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+
+
+def test_the_cache_tells_apart_pieces_that_start_alike(library, encode):
+    texts = [start + end * n for start in ("", "-") for end in ("\0", "-", "q") for n in range(40)]
+    for _ in range(3):
         assert encode(texts) == [ids_of(library, text) for text in texts]
 
 
+def test_rare_words_do_not_drive_a_common_one_from_the_cache():
+    config, asked = json.loads(read_tokenizer()), []
+    encoder = BacktrackingEncoder(config)
+
+    def record(pieces):
+        asked.extend(pieces.to_pylist())
+        return encoder(pieces)
+
+    encode = PieceEncoder(config, record, cache_bytes=500)
+    for first in range(0, 2_000, 100):
+        encode(pa.array([" ".join(["the", *map(str, range(first, first + 100))])]))
+    assert asked.count("the") == 1
+
+
 def test_odd_rows_survive_the_round_trip(spark, library):
     texts = [None, "", " ", "a" * 100_000, prose(1, 30_000).replace(" ", ""), prose(2, 400_000)]
     rows = [*enumerate(texts), (2, " "), (None, "x <|endoftext|>")]
