@@ -44,6 +44,7 @@ _ENTRY = np.dtype(
 )
 _PLACES = "doc_id long, shard int, offset long, n_tokens int"
 _SPARK_HASH_SEED = 42
+_SAMPLED_KEYS_PER_SHARD = 200
 
 
 def _shard_path(folder: str, shard: int) -> str:
@@ -150,7 +151,7 @@ class TokenStore:
                 "ids": as_binary(ids, 4 * bounds) if packed else as_lists(ids, sizes),
             }
 
-        by_shard = self.locate(keys).repartition(2 * len(self.shard_tokens), "shard")
+        by_shard = self.locate(keys).repartitionById(len(self.shard_tokens), "shard")
         id_list = "binary" if packed else "array<int>"
         return map_slices(
             by_shard.sortWithinPartitions("shard", "offset"),
@@ -192,6 +193,24 @@ def _library_encoder(tokenizer_json: str) -> Encoder:
     return PieceEncoder(config, encode_pieces)
 
 
+def _in_key_ranges(keyed: DataFrame, shards: int) -> DataFrame:
+    """The rows in ``shards`` partitions of rising ``doc_id``, and of about equally many rows.
+
+    ``repartitionByRange`` would read every text once more just to choose the bounds. Here a sample
+    of the key column alone chooses them, and a binary search finds each row's partition.
+    """
+    keys = keyed.select("doc_id")
+    share = min(_SAMPLED_KEYS_PER_SHARD * shards / max(keys.count(), 1), 1.0)
+    sample = np.sort(keys.sample(share, seed=0).toArrow()["doc_id"].to_numpy())
+    firsts = [f"{part[0]}L" for part in np.array_split(sample, shards)[1:] if len(part)]
+    bounds = f"CAST(array({', '.join(firsts)}) AS array<long>)"
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(shards.bit_length())))
+    advance = f"if(get({bounds}, shard + step - 1) <= doc_id, shard + step, shard)"
+    return keyed.repartitionById(
+        shards, F.expr(f"aggregate(array({steps}), 0, (shard, step) -> {advance})")
+    )
+
+
 def _first_of_each_key(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     previous = None
     for rows in parts:
@@ -273,7 +292,7 @@ def write_token_store(
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     keyed = texts_of(docs).where("doc_id IS NOT NULL")
-    ordered = keyed.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _in_key_ranges(keyed, shards).sortWithinPartitions("doc_id", "text")
     places, n_docs = materialize_counted(
         _write_shards(ordered, root.qualified(), tokenizer_json, end_id, id_type)
     )

@@ -49,6 +49,14 @@ def test_odd_rows_come_back_by_key(spark, out):
     assert np.frombuffer(raw, "<u2").tolist() == [token for *_, ids in expected for token in ids]
 
 
+def test_shards_are_even_however_the_keys_lie(spark, out):
+    docs = spark.range(20_000).selectExpr("id * id * id AS doc_id", "'a' AS text")
+    store = write_token_store(docs, str(out), 2, shards=5)
+    assert sum(store.shard_tokens) == 40_000
+    assert store.shard_tokens == pytest.approx([8_000] * 5, rel=0.25)
+    assert_rows(store.read(docs).select("doc_id", "start"), [(n**3, 2 * n) for n in range(20_000)])
+
+
 def test_tasks_that_die_while_writing_do_no_harm(spark, out, lose_first_attempts):
     lose_first_attempts(token_store)
     texts = {key: prose(key, 20) for key in range(100)}
