@@ -19,7 +19,7 @@ from tallyhouse.functions.money import fill_zero, round_money
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.functions.unions import state_from_union, union_key
 from tallyhouse.operators.columns import derive, union_all
-from tallyhouse.operators.joins import count_copies, expand_copies, lookup
+from tallyhouse.operators.joins import expand_copies, lookup
 from tallyhouse.schemas import RATE, REPORT_HEADINGS, STATES
 
 # The sheets that hold for the whole period, and those that report events about people.
@@ -27,6 +27,8 @@ STANDING_SHEETS = ("employees", "union_calendar", "state_rates")
 MOVEMENT_SHEETS = ("admissions", "vacations", "terminations", "exclusion_lists")
 
 _PERSON = ("employee_id",)
+_TERMINATION = ("termination_date", "termination_notice", "unreadable_termination_date")
+_MEMBERSHIP = {"listed": "bool_or(list_name IS NOT NULL)", "lists": "collect_set(list_name)"}
 
 
 @dataclass(frozen=True)
@@ -85,18 +87,22 @@ def _identified(sheet: DataFrame) -> DataFrame:
     return sheet.where("employee_id IS NOT NULL")
 
 
+def _over(keys: Sequence[str], order: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} {order})"
+
+
 def union_exclusions(lists: Sequence[DataFrame], person: Sequence[str] = _PERSON) -> DataFrame:
     """One row per person in the sheets: whether they are ``listed``, and on which ``lists``.
 
     Only rows with a ``list_name`` exclude someone, and a null id excludes nobody.
     """
-    membership = named(listed="bool_or(list_name IS NOT NULL)", lists="collect_set(list_name)")
-    return _identified(union_all(lists)).groupBy(*person).agg(*membership)
+    return _identified(union_all(lists)).groupBy(*person).agg(*named(**_MEMBERSHIP))
 
 
-def sum_vacation_days(vacations: DataFrame, person: Sequence[str] = _PERSON) -> DataFrame:
-    """Each person's days off."""
-    return _identified(vacations).groupBy(*person).agg(*named(vacation_days="sum(vacation_days)"))
+def sum_vacation_days(rows: DataFrame, keys: Sequence[str] = _PERSON) -> DataFrame:
+    """The days off per person, or per finer ``keys``, and the ``n_rows`` that were summed."""
+    sums = named(vacation_days="sum(vacation_days)", n_rows="count(*)")
+    return _identified(rows).groupBy(*keys).agg(*sums)
 
 
 def admissions_in_period(admissions: DataFrame, period: Period) -> DataFrame:
@@ -104,41 +110,63 @@ def admissions_in_period(admissions: DataFrame, period: Period) -> DataFrame:
     return admissions.where(period.holds("admission_date"))
 
 
-def join_vacation(
-    people: DataFrame, vacations: DataFrame, person: Sequence[str] = _PERSON
-) -> DataFrame:
-    """Add each person's summed ``vacation_days``."""
-    return people.join(sum_vacation_days(vacations, person), list(person), "left")
+def stack_movements(inputs: BenefitInputs, period: Period) -> DataFrame:
+    """The four movement sheets as one table, with a person's like rows counted in ``n_rows``."""
+    person = inputs.person
+    stacked = union_all(
+        [
+            inputs.exclusion_lists.select(*person, "list_name"),
+            inputs.vacations.select(*person, "vacation_days"),
+            admissions_in_period(inputs.admissions, period).select(*person, "admission_date"),
+            inputs.terminations.selectExpr(*person, *_TERMINATION, "true AS is_termination"),
+        ]
+    )
+    return sum_vacation_days(stacked, [name for name in stacked.columns if name != "vacation_days"])
 
 
-def join_admissions(
-    people: DataFrame, admissions: DataFrame, period: Period, person: Sequence[str] = _PERSON
-) -> DataFrame:
-    """Add each distinct in-period ``admission_date``, with ``n_admissions`` rows behind it."""
-    hires = admissions_in_period(_identified(admissions), period).select(*person, "admission_date")
-    return people.join(count_copies(hires, "n_admissions"), list(person), "left")
+def join_exclusions(movements: DataFrame, person: Sequence[str] = _PERSON) -> DataFrame:
+    """Tell every stacked movement whether its person is ``listed``, and on which ``lists``."""
+    return derive(movements, **{key: f"{sql} {_over(person)}" for key, sql in _MEMBERSHIP.items()})
 
 
-def join_terminations(
-    people: DataFrame, terminations: DataFrame, person: Sequence[str] = _PERSON
-) -> DataFrame:
-    """Add each distinct termination, with ``n_terminations`` rows behind it."""
-    leavers = _identified(terminations).select(
-        *person, "termination_date", "termination_notice", "unreadable_termination_date"
+def join_vacation(movements: DataFrame, person: Sequence[str] = _PERSON) -> DataFrame:
+    """Give every stacked movement its person's summed ``vacation_days``."""
+    return derive(movements, vacation_days=f"sum(vacation_days) {_over(person)}")
+
+
+def join_admissions(movements: DataFrame, person: Sequence[str] = _PERSON) -> DataFrame:
+    """Repeat every stacked movement per ``admission_date`` of its person, with ``n_admissions``.
+
+    A person has at most one such date for each day of the period.
+    """
+    hire = "if(admission_date IS NULL, NULL, struct(admission_date, n_rows AS n_admissions))"
+    gathered = derive(movements, hires=f"collect_list({hire}) {_over(person)}")
+    return gathered.drop("admission_date").selectExpr("*", "inline_outer(hires)").drop("hires")
+
+
+def join_terminations(movements: DataFrame, person: Sequence[str] = _PERSON) -> DataFrame:
+    """Per person and hire: each distinct termination with ``n_terminations``, or else one row."""
+    leavers_first = _over([*person, "admission_date"], "ORDER BY is_termination NULLS LAST")
+    placed = derive(
+        movements,
+        place=f"row_number() {leavers_first}",
+        n_terminations="if(is_termination, n_rows, NULL)",
     )
-    return people.join(count_copies(leavers, "n_terminations"), list(person), "left")
+    return placed.where("is_termination OR place = 1").drop("place", "is_termination")
 
 
 def movements_by_person(inputs: BenefitInputs, period: Period) -> DataFrame:
-    """Combine the four movement sheets, so that the far larger active list is joined only once."""
-    person = inputs.person
-    listed = inputs.exclusion_lists.select(*person, "list_name")
-    others = (inputs.admissions, inputs.vacations, inputs.terminations)
+    """Combine the four movement sheets, so that the far larger active list is joined only once.
+
+    Each sheet is read once, and all steps share one shuffle by person.
+    """
     return (
-        union_exclusions([listed, *[sheet.select(*person) for sheet in others]], person)
-        .transform(join_vacation, inputs.vacations, person)
-        .transform(join_admissions, inputs.admissions, period, person)
-        .transform(join_terminations, inputs.terminations, person)
+        stack_movements(inputs, period)
+        .transform(join_exclusions, inputs.person)
+        .transform(join_vacation, inputs.person)
+        .transform(join_admissions, inputs.person)
+        .transform(join_terminations, inputs.person)
+        .drop("list_name", "n_rows")
     )
 
 

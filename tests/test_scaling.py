@@ -18,6 +18,7 @@ from tallyhouse.operators.ordering import (
     previous,
     running_sum,
 )
+from tallyhouse.operators.vouchers import MOVEMENT_SHEETS
 from tallyhouse.plans import (
     audits,
     audits_sql,
@@ -201,6 +202,12 @@ def test_scans_read_only_the_columns_needed(spark, sample_dir):
     ]
 
 
+def test_each_movement_sheet_is_read_once(spark, sample_dir):
+    plan = plan_of(vouchers.voucher_day_steps(spark, sample_dir))
+    read = re.findall(r"Location: .*/(\w+)\.parquet", plan)
+    assert [read.count(sheet) for sheet in MOVEMENT_SHEETS] == [1, 1, 1, 1]
+
+
 def test_a_body_is_parsed_once(spark, sample_dir):
     assert plan_of(invoices.invoice_feed_coverage(spark, sample_dir)).count("from_json(") == 1
 
