@@ -208,8 +208,11 @@ def test_each_movement_sheet_is_read_once(spark, sample_dir):
     assert [read.count(sheet) for sheet in MOVEMENT_SHEETS] == [1, 1, 1, 1]
 
 
-def test_a_body_is_parsed_once(spark, sample_dir):
-    assert plan_of(invoices.invoice_feed_coverage(spark, sample_dir)).count("from_json(") == 1
+def test_a_body_is_parsed_once_unless_that_is_troubled(spark, sample_dir):
+    plan = plan_of(invoices.invoice_feed_coverage(spark, sample_dir))
+    if_troubled = r"if \(isnotnull\(lambda parsed#\d+\.trouble\)\) transform\(array\("
+    guards = re.findall(rf"({if_troubled})?from_json\(", plan)
+    assert list(map(bool, guards)) == [False, True]
 
 
 @pytest.mark.parametrize("job", [totals.top_issuers_per_ncm, audits.invoice_audit_sample])
