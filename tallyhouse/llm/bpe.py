@@ -25,6 +25,8 @@ from tallyhouse.llm.tasks import map_slices, per_worker, texts_of
 
 # How byte-level tokenizers split a text into words, which no token may span.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Latin letters, perhaps after a space: one word under any version of Unicode.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # Tokenizer files write these bytes as themselves, and the others in order from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _CACHED_PAIRS = 250_000
@@ -126,6 +128,8 @@ class BacktrackingEncoder:
         for part in self._split_at_added(text):
             if part in self._added:
                 ids.append(self._added[part])
+            elif _PLAIN_WORD.fullmatch(part):
+                ids += self._encode_word(part)
             else:
                 for word, _ in self._find_words(part):
                     ids += self._encode_word(word)

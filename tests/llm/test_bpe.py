@@ -54,6 +54,11 @@ def test_tokens_glued_together_need_backtracking(library, cache_bytes):
             assert encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
 
 
+def test_letters_and_signs_within_latin_words(library, encode):
+    texts = [f"in{chr(point)}s {chr(point)}{chr(point)}e" for point in range(0x300)]
+    assert encode(texts) == [ids_of(library, text) for text in texts]
+
+
 def test_the_cache_tells_apart_pieces_that_start_alike(library, encode):
     texts = [start + end * n for start in ("", "-") for end in ("\0", "-", "q") for n in range(40)]
     for _ in range(3):
