@@ -9,24 +9,14 @@ from typing import NamedTuple
 TERMS = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
 
 # A sentence with such wording and no known statement is counted as unknown.
-LEGAL_WORDING = r"\b(?:licensed?|copyright|redistribut\w+|warrant(?:y|ies))\b"
-
-# Every statement contains one of these fragments, so other texts need not be cut into sentences.
-CUES = (
-    "licen",
-    "copyright",
-    "reserved",
-    "permission",
-    "redistribut",
-    "warrant",
-    "domain",
-    "commons",
-    "gpl",
-    "cc by",
-    "cc-by",
-    "cc0",
+LEGAL_WORDING = (
+    r"\b(?:licensed?|copyright|redistribut\w+|warrant(?:y|ies)|any later version|^or later)\b"
 )
 
+# These statements are also everyday speech: "not available under Windows", "Python 3.8 or later".
+# They bear on a licence only in a sentence that has legal wording or another statement.
+QUALIFIERS = ("DENIAL", "OR_LATER")
+
 _NEAR = r"(?: \S+){0,12}?"
 _CREATIVE_COMMONS = "(?:cc by|creative commons attribution|creativecommons org licenses by)"
 _NON_COMMERCIAL = "(?:nc|non ?commercial)"

@@ -7,12 +7,20 @@ scan is one narrow stage.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import literal
-from tallyhouse.llm.license_rules import CUES, LEGAL_WORDING, RULES, STATEMENTS, TERMS, LicenseRule
+from tallyhouse.llm.license_rules import (
+    LEGAL_WORDING,
+    QUALIFIERS,
+    RULES,
+    STATEMENTS,
+    TERMS,
+    LicenseRule,
+)
 from tallyhouse.llm.tasks import texts_of
 
 # A full stop that ends no abbreviation, or a line without words. Wrapped lines stay together.
@@ -25,10 +33,19 @@ _NORMALISATION = (
     (r"(?:\b|(?<=gpl))(?:version|ver|v) ?(?=[0-9])", " "),
     (" +", " "),
 )
+# Group numbers and names would clash if such a pattern were joined to others.
+_OWN_GROUPS = re.compile(r"\\[1-9]|\(\?<\w")
+
+
+def _whole_words(pattern: str) -> str:
+    return literal(rf"\b(?:{pattern})(?![a-z0-9.])")
 
 
-def _has_cue(lower_text: str, cues: Sequence[str]) -> str:
-    return " OR ".join(f"contains({lower_text}, {literal(cue)})" for cue in cues)
+def _holds_any(sentence: str, patterns: Collection[str]) -> str:
+    """Whether any of the patterns matches. Joined, they need one pass instead of one each."""
+    apart = [pattern for pattern in patterns if _OWN_GROUPS.search(pattern)]
+    joined = "|".join(f"(?:{pattern})" for pattern in patterns if pattern not in apart)
+    return " OR ".join(f"{sentence} RLIKE {_whole_words(pattern)}" for pattern in [joined, *apart])
 
 
 def _normalised(sentence: str) -> str:
@@ -39,10 +56,9 @@ def _normalised(sentence: str) -> str:
 
 def _statement_ids(sentence: str, statements: Mapping[str, str]) -> str:
     """The identifiers of the statements that a sentence holds, from left to right."""
-    whole_words = {name: rf"\b(?:{pattern})(?![a-z0-9.])" for name, pattern in statements.items()}
     found = ", ".join(
-        f"struct(regexp_instr({sentence}, {literal(pattern)}) AS place, {literal(name)} AS id)"
-        for name, pattern in whole_words.items()
+        f"struct(regexp_instr({sentence}, {_whole_words(pattern)}) AS place, {literal(name)} AS id)"
+        for name, pattern in statements.items()
     )
     return f"sort_array(filter(array({found}), found -> found.place > 0)).id"
 
@@ -71,37 +87,35 @@ def scan_licenses(
     docs: DataFrame,
     statements: Mapping[str, str] = STATEMENTS,
     rules: Sequence[LicenseRule] = RULES,
-    cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """One row per input row: ``doc_id, licenses, terms, sentence_ids, n_unknown_sentences``.
 
     ``licenses`` lists the matching rules' names in rule order. ``terms`` is the strictest of their
     terms; without a match it is ``unknown`` if some sentence has legal wording, else ``none``.
-    Null and empty texts have empty lists and terms ``none``. Every statement must contain one of
-    the lower-case ``cues``. Sentences without a known statement do not interrupt a rule.
+    Null and empty texts have empty lists and terms ``none``. Every sentence is searched for every
+    statement, and ``sentence_ids`` lists all that are found. Sentences without a known statement,
+    or with only a qualifier in everyday use, neither complete nor interrupt a rule.
     """
-    cued_sentences = f"""if({_has_cue("text", cues)},
-        transform(
-            filter(split(text, {literal(_SENTENCE_END)}), raw -> {_has_cue("raw", cues)}),
-            raw -> {_normalised("raw")}),
-        array())"""
-    identified = f"""filter(
-        transform({cued_sentences}, plain -> struct(
-            {_statement_ids("plain", statements)} AS ids,
-            plain RLIKE {literal(LEGAL_WORDING)} AS is_legal)),
-        sentence -> sentence.is_legal OR size(sentence.ids) > 0).ids"""
+    sentences = f"transform(split(text, {literal(_SENTENCE_END)}), raw -> {_normalised('raw')})"
+    is_legal = f"plain RLIKE {literal(LEGAL_WORDING)}"
+    identified = f"""transform(
+        filter({sentences}, plain -> {is_legal} OR {_holds_any("plain", statements.values())}),
+        plain -> struct({_statement_ids("plain", statements)} AS ids, {is_legal} AS is_legal))"""
+    about_licences = f"""filter(identified, sentence ->
+        sentence.is_legal OR size(array_except(sentence.ids, {literal(QUALIFIERS)})) > 0).ids"""
     all_terms = ", ".join(map(literal, TERMS))
     return (
         texts_of(docs)
         .selectExpr("doc_id", "lower(text) AS text")
-        .selectExpr("doc_id", f"{identified} AS sentences")
+        .selectExpr("doc_id", f"{identified} AS identified")
+        .selectExpr("*", f"{about_licences} AS sentences")
         .selectExpr("*", f"{_matched_rules('flatten(sentences)', rules)} AS matched")
         .selectExpr(
             "doc_id",
             "array_distinct(matched.license) AS licenses",
             f"""CASE WHEN size(matched) > 0 THEN array({all_terms})[array_max(matched.strictness)]
                 WHEN size(sentences) > 0 THEN 'unknown' ELSE 'none' END AS terms""",
-            "flatten(sentences) AS sentence_ids",
+            "flatten(identified.ids) AS sentence_ids",
             "size(filter(sentences, ids -> size(ids) = 0)) AS n_unknown_sentences",
         )
     )

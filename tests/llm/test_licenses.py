@@ -1,3 +1,4 @@
+from tallyhouse.llm.license_rules import STATEMENTS, LicenseRule
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.queries import document_licenses
 from tests.comparing import assert_rows, plan_of
@@ -43,6 +44,51 @@ CASES = [
     (prose(1, 200_000) + "\nReleased under the MIT License.", ["MIT"], "permissive"),
 ]
 
+SHORTEST_FORMS = {
+    "ALL_RIGHTS": "all rights reserved",
+    "DENIAL": "not released under",
+    "PUBLIC_DOMAIN": "is in the public domain",
+    "UNLICENSE": "free and unencumbered software",
+    "MIT_NAME": "mit license",
+    "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
+    "MIT_NOTICE": "copyright notice and this permission notice shall be included in all copies",
+    "ISC_NAME": "isc license",
+    "ISC_GRANT": "permission to use copy modify and distribute this software for any purpose "
+    "with or without fee",
+    "BSD_GRANT": "redistribution and use in source and binary forms with or without modification",
+    "BSD_SOURCE": "redistributions of source code must retain",
+    "BSD_BINARY": "redistributions in binary form must reproduce",
+    "BSD_ENDORSE": "be used to endorse or promote products derived from this software",
+    "BSD_2_NAME": "bsd 2 clause",
+    "BSD_3_NAME": "new bsd",
+    "APACHE_2": "apache 2",
+    "MPL_2": "mpl 2",
+    "EPL_2": "epl 2",
+    "GPL": "under gpl",
+    "GPL_2": "gpl 2",
+    "GPL_3": "gpl 3",
+    "LGPL_2": "lgpl 2.1",
+    "LGPL_3": "lgpl 3",
+    "AGPL_3": "agpl 3",
+    "OR_LATER": "or later",
+    "CC_ZERO": "cc0",
+    "CC_BY": "cc by",
+    "CC_NC": "cc by nc",
+    "CC_ND": "cc by nd",
+    "CC_SA": "cc by sa",
+}
+
+
+def scanned(spark, texts, **options):
+    docs = documents(spark, list(enumerate(texts)))
+    return sorted(scan_licenses(docs, **options).collect())
+
+
+def assert_verdicts(spark, cases, **options):
+    texts = [text for text, _, _ in cases]
+    found = scanned(spark, texts, **options)
+    assert [(text, row.licenses, row.terms) for text, row in zip(texts, found)] == cases
+
 
 def test_sentences_and_rules_name_the_licences(spark):
     rows = [(number, text) for number, (text, _, _) in enumerate(CASES)]
@@ -53,6 +99,53 @@ def test_sentences_and_rules_name_the_licences(spark):
     assert found[15].sentence_ids == ["MIT_GRANT", "MIT_NOTICE"]
 
 
+def test_every_statement_is_found_on_its_own_with_any_separator(spark):
+    assert SHORTEST_FORMS.keys() == STATEMENTS.keys()
+    cases = [
+        (name, form.replace(" ", separator))
+        for name, form in SHORTEST_FORMS.items()
+        for separator in (" ", "-", "_", "\n", "\u00a0", "  ")
+    ]
+    found = scanned(spark, [text for _, text in cases])
+    for (name, text), row in zip(cases, found, strict=True):
+        assert name in row.sentence_ids, text
+
+
+def test_a_short_name_declares_a_licence_without_legal_wording(spark):
+    cases = [
+        ("Released under Apache 2.0.", ["Apache-2.0"], "permissive"),
+        ("Distributed under BSD 3-Clause terms.", ["BSD-3-Clause"], "permissive"),
+        ("Available under MPL-2.0.", ["MPL-2.0"], "copyleft"),
+        ("License\n\nBSD-3-Clause", ["BSD-3-Clause"], "permissive"),
+        ("Shared under CC\nBY-NC 4.0", ["CC-BY-NC"], "restricted"),
+        ("Shared under CC\u00a0BY-NC 4.0", ["CC-BY-NC"], "restricted"),
+        ("Not released under Apache 2.0.", [], "unknown"),
+    ]
+    assert_verdicts(spark, cases)
+
+
+def test_qualifiers_count_across_sentences_but_not_as_everyday_speech(spark):
+    cases = [
+        ("Under GPL 2. You may choose any later version.", ["GPL-2.0-or-later"], "copyleft"),
+        ("GNU GPL v2. or later", ["GPL-2.0-or-later"], "copyleft"),
+        ("Under GPL 2. Needs Python 3.8 or later.", ["GPL-2.0-only"], "copyleft"),
+        ("Not available under Windows. MIT License.", ["MIT"], "permissive"),
+        ("Sooner or later it rains.", [], "none"),
+    ]
+    assert_verdicts(spark, cases)
+
+
+def test_a_callers_statements_are_found_and_keep_their_own_groups(spark):
+    statements = {"HOUSE": "(house|club) rules", "SWAP": r"(\w+) for \1"}
+    rules = [LicenseRule("House", "restricted", "HOUSE"), LicenseRule("Swap", "copyleft", "SWAP")]
+    cases = [
+        ("House rules apply.", ["House"], "restricted"),
+        ("Patch for patch.", ["Swap"], "copyleft"),
+        ("Patch for free.", [], "none"),
+    ]
+    assert_verdicts(spark, cases, statements=statements, rules=rules)
+
+
 def test_every_row_gets_a_result_and_an_empty_table_none(spark):
     rows = [(1, "MIT License"), (1, "MIT License"), (None, "MIT License")]
     found = scan_licenses(documents(spark, rows)).collect()
