@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.execution import concurrently
+from tallyhouse.functions.sql import literal
 from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.invoices import InvoiceTables
 from tallyhouse.operators.joins import lookup
@@ -31,29 +32,62 @@ def _by_month(rows: DataFrame) -> DataFrame:
     return split_for_writing(rows, ["issue_month"])
 
 
+def _version_of(path: Column) -> Column:
+    """The number of the version folder that a path lies in."""
+    return F.substring_index(F.substring_index(path, "/table_version=", -1), "/", 1).cast("long")
+
+
 class _MonthFolders(VersionedFolder):
-    """Tables that are committed together. A version holds all months, or replaces some."""
+    """Tables that are committed together. A version holds all months, or replaces some.
+
+    One that replaces some lists them in its small table ``months``, also those left without rows.
+    """
 
     def _publish(
         self, tables: Mapping[str, DataFrame], months: Months | None, **facts: Any
     ) -> None:
+        if months is not None and self.exists():
+            tables, months = self._fit_to_stored(tables, months)
         facts["schemas"] = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        with self.new_version(complete=months is None, months=[*(months or ())], **facts) as folder:
+        with self.new_version(complete=months is None, **facts) as folder:
             writes = [
                 partial(rows.write.parquet, str(folder / name), partitionBy="issue_month")
                 for name, rows in tables.items()
             ]
+            if months is not None:
+                writes.append(partial(self._write_months, folder, months))
             concurrently(self.root.spark, *writes)
 
+    def _fit_to_stored(
+        self, tables: Mapping[str, DataFrame], months: Months
+    ) -> tuple[Mapping[str, DataFrame], Months | None]:
+        """One scan needs one schema: keep all stored columns, and write anew if a type changes."""
+        live = self.live_versions()
+        kept = {name: self._read(name, live).where(~_in_months(months)) for name in tables}
+        fitted = {name: union_all([tables[name], kept[name].limit(0)]) for name in tables}
+        if all(set(kept[name].dtypes) <= set(fitted[name].dtypes) for name in tables):
+            return fitted, months
+        return {name: union_all([tables[name], kept[name]]) for name in tables}, None
+
+    def _write_months(self, folder: SharedPath, months: Months) -> None:
+        pairs = self.root.spark.range(1, numPartitions=1).select(
+            _version_of(F.lit(str(folder))).alias("version"),
+            F.expr(f"explode({literal([month or '' for month in months])})").alias("month"),
+        )
+        pairs.write.parquet(str(folder / "months"))
+
     def _read(self, name: str, live: list[Version]) -> DataFrame:
-        parts, replaced = [], set()
-        for folder, facts in live:
-            if facts["complete"] or not replaced.issuperset(facts["months"]):
-                schema = StructType.fromJson(facts["schemas"][name])
-                rows = self.root.spark.read.schema(schema).parquet(str(folder / name))
-                parts.append(rows.where(~_in_months(replaced)).selectExpr(*schema.names))
-                replaced.update(facts["months"])
-        return union_all(parts)
+        spark, schema = self.root.spark, StructType.fromJson(live[0].facts["schemas"][name])
+        # The option lets one scan take month folders from beneath several parents.
+        reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        rows = reader.parquet(*[str(folder / name) for folder, _ in live])
+        if lists := [str(folder / "months") for folder, _ in live[:-1]]:
+            pairs = spark.read.schema("version long, month string").parquet(*lists)
+            newest = pairs.groupBy("month").agg(F.max("version").alias("version"))
+            same_month = F.coalesce(rows["issue_month"], F.lit("")) == newest["month"]
+            outdated = _version_of(rows["_metadata.file_path"]) < newest["version"]
+            rows = rows.join(newest, same_month & outdated, "anti")
+        return rows.selectExpr(*schema.names)
 
     def headers(self) -> DataFrame:
         return self._read("headers", self.live_versions())
@@ -125,6 +159,6 @@ class MergedHeaders(_MonthFolders):
         if months:
             target = stored.where(_in_months(months))
             merged = upsert_table(target, updates, ["access_key"], ARRIVAL_ORDER)
-            self._publish({"headers": merged}, months)
+            self._publish({"headers": merged}, months, item_folder=self.item_folder())
         action = F.when(_in_months(months), F.col("action")).otherwise("kept")
         return super().headers().withColumn("action", action if months else F.lit("kept"))

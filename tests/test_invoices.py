@@ -88,6 +88,34 @@ def test_one_month_is_rewritten_alone(spark, tmp_path, out):
     assert totals.sales_total(spark, str(out), totals.MARCH_2025).first().total == 10
 
 
+def month_tables(spark, rows, schema="issue_month string, n int"):
+    frame = spark.createDataFrame(rows, schema).coalesce(1)
+    return InvoiceTables(frame, frame, split_by_month=True)
+
+
+def test_rewritten_and_emptied_months_are_read_in_one_scan(spark, out):
+    store = InvoiceStore(out)
+    store.replace(month_tables(spark, [("2025-01", 1), ("2025-02", 1), ("2025-03", 1), (None, 1)]))
+    store.replace(month_tables(spark, [("2025-02", 2), (None, 2)]), ["2025-02", None])
+    stored = store.replace(month_tables(spark, [("2025-02", 3)] * 2), ["2025-02", "2025-03"])
+    for rows in (stored.invoices, stored.items):
+        plan = plan_of(rows.where("issue_month = '2025-02'"))
+        (scan,) = [line for line in plan.splitlines() if "PartitionFilters" in line]
+        assert "= 2025-02" in scan
+        assert_rows(rows, [("2025-01", 1), ("2025-02", 3), ("2025-02", 3), (None, 2)])
+
+
+def test_months_may_differ_in_their_columns_and_types(spark, out):
+    store = InvoiceStore(out)
+    noted = month_tables(spark, [("2025-01", 1, "x")], "issue_month string, n int, note string")
+    store.replace(noted, ["2025-01"])
+    stored = store.replace(month_tables(spark, [("2025-02", 2)]), ["2025-02"])
+    assert_rows(stored.invoices, [("2025-01", 1, "x"), ("2025-02", 2, None)])
+    wider = month_tables(spark, [("2025-02", 2.5)], "issue_month string, n double")
+    stored = store.replace(wider, ["2025-02"])
+    assert_rows(stored.invoices, [("2025-01", 1.0, "x"), ("2025-02", 2.5, None)])
+
+
 def test_store_answers_like_the_raw_tables_from_one_months_folders(spark, sample_dir, out):
     invoices.invoice_month_store(spark, sample_dir, str(out))
     answer = totals.sales_total(spark, str(out))
@@ -174,7 +202,8 @@ def test_a_posted_date_moves_sales_and_rewrites_only_its_months(spark, tmp_path,
     merge("2025-01-10", event_id=4)
     written = MergedHeaders(out).current_folder() / "headers"
     assert [name for name in written.names() if "=" in name] == ["issue_month=2025-02"]
-    assert sorted(MergedHeaders(out).newest().facts["months"]) == ["2025-02", "2025-03"]
+    replaced = spark.read.parquet(str(MergedHeaders(out).current_folder() / "months"))
+    assert_rows(replaced, [(2, "2025-02"), (2, "2025-03")])
     february = Period(date(2025, 2, 1), date(2025, 2, 28))
     assert totals.sales_total(spark, str(out), february).first().total == 10
     assert totals.sales_total(spark, str(out), totals.MARCH_2025).first().total == 0
