@@ -3,23 +3,25 @@
 A decoded row's ``part`` is ``headers`` or ``items`` for a record, which has that part's columns as
 text. Per file there is also a ``headers_lack`` or ``items_lack`` row, whose ``lacking`` names the
 declared columns that the file does not have.
+
+A file must give all its records or none. It is therefore streamed twice, first to prove it readable
+and then to parse it, so that a task holds one chunk or one record, whatever the file's size.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import zipfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import BinaryIO
+from io import BufferedReader
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import literal
 from tallyhouse.operators.columns import normalize_column_name
 from tallyhouse.schemas import (
     HEADER_CSV_NAMES,
@@ -27,6 +29,7 @@ from tallyhouse.schemas import (
     ITEM_CSV_NAMES,
     ITEM_FILE_ENDING,
 )
+from tallyhouse.sources.csv_records import line_chunks, measure, parse_records, skip_byte_order_mark
 from tallyhouse.sources.invoices import typed_headers, typed_items
 from tallyhouse.sources.landing import (
     UNPACKING_ERRORS,
@@ -42,44 +45,19 @@ _RECORD_SCHEMA = pa.schema(
     {"part": pa.string(), "row_no": pa.int64(), "lacking": pa.list_(pa.string())}
     | dict.fromkeys(_COLUMNS, pa.string())
 )
-_LONGEST_FIELD = 2**31 - 1
-# A file up to the first size is parsed in one piece. A larger one is streamed in blocks of the
-# second size, and reported as unreadable if a single record does not fit into one.
-_WHOLE_FILE_BYTES, _BLOCK_BYTES = 64 << 20, 8 << 20
-
-
-def _column_names(head: bytes) -> list[str]:
-    csv.field_size_limit(_LONGEST_FIELD)
-    records = csv.reader(io.TextIOWrapper(io.BytesIO(head), "utf-8-sig", newline=""))
-    return [normalize_column_name(name) for name in next(filter(None, records), [])]
-
-
-def _parse(stream: BinaryIO, head: bytes, width: int) -> Iterable[pa.RecordBatch]:
-    """All records as text, record 0 included. Ragged records and bad UTF-8 raise ValueError."""
-    places = [str(place) for place in range(width)]
-    is_whole = len(head) <= _WHOLE_FILE_BYTES
-    block_size = len(head) + 1 if is_whole else _BLOCK_BYTES
-    options = (
-        arrow_csv.ReadOptions(use_threads=False, block_size=block_size, column_names=places),
-        arrow_csv.ParseOptions(newlines_in_values=True),
-        arrow_csv.ConvertOptions(
-            column_types=dict.fromkeys(places, pa.string()),
-            null_values=[""],
-            strings_can_be_null=True,
-        ),
-    )
-    if is_whole:
-        return arrow_csv.read_csv(pa.BufferReader(head), *options).to_batches()
+
+
+def _chunks_from_start(stream: BufferedReader) -> Iterator[bytes]:
     stream.seek(0)
-    return arrow_csv.open_csv(stream, *options)
+    skip_byte_order_mark(stream)
+    return line_chunks(stream)
 
 
-def _csv_records(stream: BinaryIO, part: str) -> Iterator[pa.RecordBatch]:
+def _decoded_rows(
+    batches: Iterable[pa.RecordBatch], found: list[str], part: str
+) -> Iterator[pa.RecordBatch]:
     """Yield the row of declared names that the file lacks, then its records."""
-    head = stream.read(_WHOLE_FILE_BYTES + 1)
-    found, declared = _column_names(head), _CSV_NAMES[part]
-    if declared["access_key"] not in found:
-        raise ValueError(f"the {part} have no column {declared['access_key']}")
+    declared = _CSV_NAMES[part]
     places = {column: found.index(name) for column, name in declared.items() if name in found}
     lacking = [name for name in declared.values() if name not in found]
     yield pa.RecordBatch.from_struct_array(
@@ -87,7 +65,7 @@ def _csv_records(stream: BinaryIO, part: str) -> Iterator[pa.RecordBatch]:
     )
 
     row_no = 0
-    for batch in _parse(stream, head, len(found)):
+    for batch in batches:
         n_rows, blank = len(batch), pa.nulls(len(batch), pa.string())
         columns = [
             pa.repeat(part, n_rows),
@@ -99,32 +77,43 @@ def _csv_records(stream: BinaryIO, part: str) -> Iterator[pa.RecordBatch]:
         row_no += n_rows
 
 
-def _decode_loose_file(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-    part = "headers" if path.endswith(HEADER_FILE_ENDING) else "items"
+def _open_records(stream: BufferedReader, part: str) -> Iterator[pa.RecordBatch]:
+    """Prove a CSV file readable or raise ``ValueError``, and return its rows, yet to be parsed."""
+    (shape,) = measure(_chunks_from_start(stream), False)
+    if shape.problem:
+        raise ValueError(f"in the {part}: {shape.problem}")
+    batches = parse_records(_chunks_from_start(stream), shape.n_fields)
+    first, key = next(batches, None), _CSV_NAMES[part]["access_key"]
+    names = [] if first is None else [column[0].as_py() or "" for column in first.columns]
+    found = list(map(normalize_column_name, names))
+    if key not in found:
+        raise ValueError(f"the {part} have no column {key}")
+    return _decoded_rows(chain([first], batches), found, part)
+
+
+def _decode_loose_file(stream: BufferedReader, part: str) -> Iterator[pa.RecordBatch]:
     try:
-        yield from _csv_records(io.BytesIO(content), part)
-    except (ValueError, csv.Error) as error:
+        return _open_records(stream, part)
+    except ValueError as error:
         raise UnreadableFileError("unreadable_csv", error) from error
 
 
-def _decode_archive(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+def _decode_archive(stream: BufferedReader) -> Iterator[pa.RecordBatch]:
+    """Read the archive's directory from its end, and then each CSV member from its own offset."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(stream)
     except UNPACKING_ERRORS as error:
         raise UnreadableFileError("broken_archive", error) from error
-    with archive:
-        members = {}
-        for part, ending in _ENDINGS.items():
-            found = [member for member in archive.infolist() if member.filename.endswith(ending)]
-            if len(found) != 1:
-                raise UnreadableFileError("wrong_members", f"{len(found)} members end in {ending}")
-            members[part] = found[0]
-        try:
-            for part, member in members.items():
-                with archive.open(member) as stream:
-                    yield from _csv_records(stream, part)
-        except (*UNPACKING_ERRORS, csv.Error) as error:
-            raise UnreadableFileError("unreadable_member", error) from error
+    members = {}
+    for part, ending in _ENDINGS.items():
+        found = [member for member in archive.infolist() if member.filename.endswith(ending)]
+        if len(found) != 1:
+            raise UnreadableFileError("wrong_members", f"{len(found)} members end in {ending}")
+        members[part] = found[0]
+    try:
+        return chain(*[_open_records(archive.open(one), part) for part, one in members.items()])
+    except UNPACKING_ERRORS as error:
+        raise UnreadableFileError("unreadable_member", error) from error
 
 
 def is_archive() -> Column:
@@ -133,7 +122,7 @@ def is_archive() -> Column:
 
 
 def scan_zipped_csv(files: DataFrame) -> DataFrame:
-    """Decode both CSV members of every ``.zip`` file in memory, for ``InvoiceFiles``."""
+    """Decode both CSV members of every ``.zip`` file where it lies, for ``InvoiceFiles``."""
     return decode_files(files.where(is_archive()), _decode_archive, _RECORD_SCHEMA)
 
 
@@ -141,7 +130,8 @@ def scan_loose_csv(files: DataFrame) -> DataFrame:
     """Decode every unpacked header and item file, for ``InvoiceFiles``."""
     path = F.col("path")
     loose = files.where(path.endswith(HEADER_FILE_ENDING) | path.endswith(ITEM_FILE_ENDING))
-    return decode_files(loose, _decode_loose_file, _RECORD_SCHEMA)
+    part = f"if(endswith(path, {literal(HEADER_FILE_ENDING)}), 'headers', 'items')"
+    return decode_files(loose, _decode_loose_file, _RECORD_SCHEMA, [part])
 
 
 @dataclass(frozen=True)

@@ -5,11 +5,12 @@ A file's bytes are in ``content``, or else still at its ``location``.
 
 from __future__ import annotations
 
+import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -25,7 +26,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.file_tree import list_tree
 from tallyhouse.sources.tables import file_stream, read_table, share_out
 from tallyhouse.storage import SharedPath
-from tallyhouse.task_files import open_file
+from tallyhouse.task_files import FILE_LOCATION, open_stream
 
 LANDING_TABLE = "landing_files"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -62,26 +63,14 @@ class UnreadableFileError(Exception):
         self.detail = str(detail)
 
 
-Decoder = Callable[[str, bytes], Iterable[pa.RecordBatch]]
+# Takes a seekable stream and further arguments. It raises before its first record or not at all.
+Decoder = Callable[..., Iterable[pa.RecordBatch]]
 
 
 def has_landing_table(root: SharedPath) -> bool:
     return (root / f"{LANDING_TABLE}.parquet").exists()
 
 
-def _as_landing_files(files: DataFrame, root: SharedPath) -> DataFrame:
-    after_root = len(root.qualified().rstrip("/")) + 2
-    in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    # Taken from the file's metadata, a filter on the path skips a file before it is opened.
-    full_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return files.selectExpr(
-        f"substr({full_path}, {after_root}) AS path",
-        f"{in_utc} AS modified_at",
-        "length AS n_bytes",
-        "content",
-    )
-
-
 def files_under(root: SharedPath, files: DataFrame) -> DataFrame:
     """Add the ``location`` of each relative ``path``."""
     return derive(files, location=f"{literal(root.qualified().rstrip('/') + '/')} || path")
@@ -106,7 +95,13 @@ def watch_landing(spark: SparkSession, folder: str, files_per_batch: int = 10_00
     """
     root = SharedPath(spark, str(folder))
     reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch)
-    return _as_landing_files(reader.load(str(root), "binaryFile", recursiveFileLookup=True), root)
+    in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
+    files = reader.load(str(root), "binaryFile", recursiveFileLookup=True).selectExpr(
+        f"substr({FILE_LOCATION}, {len(root.qualified().rstrip('/')) + 2}) AS path",
+        f"{in_utc} AS modified_at",
+        "length AS n_bytes",
+    )
+    return files_under(root, files)
 
 
 def file_inventory(files: DataFrame) -> DataFrame:
@@ -130,10 +125,10 @@ def _pack(batch: pa.RecordBatch) -> pa.Buffer:
     return sink.getvalue()
 
 
-def _decode_whole(decode: Decoder, path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-    """Yield a file's records only once it has proved whole. Those of a large one wait packed."""
+def all_or_nothing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield a bounded run of batches only once the last has come. Many of them wait packed."""
     held, n_rows = [], 0
-    for batch in decode(path, content):
+    for batch in batches:
         n_rows += len(batch)
         held.append(batch if n_rows <= ROWS_PER_BATCH else _pack(batch))
     for batch in held:
@@ -149,27 +144,27 @@ def _with_origins(parts: list[tuple[tuple, pa.RecordBatch]]) -> list[pa.RecordBa
     return pa.table(known.columns + records.columns, names).to_batches()
 
 
-def decode_files(files: DataFrame, decode: Decoder, record_schema: pa.Schema) -> DataFrame:
+def decode_files(
+    files: DataFrame, decode: Decoder, record_schema: pa.Schema, arguments: Sequence[str] = ()
+) -> DataFrame:
     """Turn each file into records on the executors, with ``path`` and ``modified_at`` added.
 
-    A file gives all its records or none: if ``decode`` raises ``UnreadableFileError``, even
-    midway, there is a single row with ``problem`` and ``detail`` instead. A task needs about twice
-    as much memory as its largest file.
+    ``decode`` gets the open file and the values of the SQL ``arguments``. If it raises
+    ``UnreadableFileError``, there is a single row with ``problem`` and ``detail`` instead. A file
+    at a ``location`` is fetched only range by range, as ``decode`` reads it.
     """
     source = "content" if "content" in files.columns else "location"
 
-    def bytes_of(cell: bytes | str | None) -> bytes:
-        if source == "content":
-            return cell or b""
-        with open_file(cell) as file:
-            return file.read()
+    def open_source(cell: bytes | str | None) -> io.BufferedReader:
+        return io.BufferedReader(io.BytesIO(cell)) if source == "content" else open_stream(cell)
 
     def decode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
         no_record = pa.RecordBatch.from_pylist([{}], record_schema)
-        for path, moment, cell in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        for path, moment, cell, *values in chain.from_iterable(zip(*b.columns) for b in batches):
             try:
-                for records in _decode_whole(decode, path.as_py(), bytes_of(cell.as_py())):
-                    yield (path.as_py(), moment.value, None, None), records
+                with open_source(cell.as_py()) as stream:
+                    for records in decode(stream, *[value.as_py() for value in values]):
+                        yield (path.as_py(), moment.value, None, None), records
             except UnreadableFileError as error:
                 yield (path.as_py(), moment.value, error.problem, error.detail), no_record
 
@@ -184,7 +179,8 @@ def decode_files(files: DataFrame, decode: Decoder, record_schema: pa.Schema) ->
             yield from _with_origins(pending)
 
     schema = from_arrow_schema(pa.schema([*_ORIGIN, *record_schema]), prefer_timestamp_ntz=True)
-    files = files.select("path", "modified_at", source)
+    given = [f"{sql} AS argument_{number}" for number, sql in enumerate(arguments)]
+    files = files.selectExpr("path", "modified_at", source, *given)
     # A location is few bytes for much work, so a stated count keeps the tasks from being merged.
     cores = files.sparkSession.sparkContext.defaultParallelism
     spread = share_out(files) if source == "content" else files.repartition(cores)

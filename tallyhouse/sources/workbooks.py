@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
+from typing import BinaryIO
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
@@ -17,18 +18,19 @@ from tallyhouse.sources.landing import (
     ROWS_PER_BATCH,
     UNPACKING_ERRORS,
     UnreadableFileError,
+    all_or_nothing,
     decode_files,
 )
-from tallyhouse.sources.xlsx import first_sheet_rows
+from tallyhouse.sources.xlsx import sheet_rows
 
 _TEXTS = pa.list_(pa.string())
 _GRID = pa.schema({"row_no": pa.int64(), "cells": _TEXTS, "header": _TEXTS})
 
 
-def _grid_rows(content: bytes) -> Iterator[tuple]:
+def _grid_rows(file: BinaryIO, sheet_no: int) -> Iterator[tuple]:
     header = []
     try:
-        for row_no, cells in first_sheet_rows(content):
+        for row_no, cells in sheet_rows(file, sheet_no):
             if row_no == 0:
                 header = cells
             yield row_no, cells, header
@@ -37,8 +39,7 @@ def _grid_rows(content: bytes) -> Iterator[tuple]:
     yield None, None, header
 
 
-def _decode_workbook(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-    rows = _grid_rows(content)
+def _grid_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, ROWS_PER_BATCH)):
         row_nos, cells, headers = zip(*some)
         header = pa.repeat(pa.scalar(headers[0], _TEXTS), len(some))
@@ -46,13 +47,17 @@ def _decode_workbook(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, _GRID)
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode the first sheet of every file into ``row_no`` and ``cells``.
+def _decode_sheet(file: BinaryIO, sheet_no: int) -> Iterator[pa.RecordBatch]:
+    return all_or_nothing(_grid_batches(_grid_rows(file, sheet_no)))
+
+
+def decode_workbooks(files: DataFrame, sheet_no: str = "0") -> DataFrame:
+    """Decode a sheet of every file into ``row_no`` and ``cells``; SQL may pick a later one.
 
     Each row carries its sheet's row 0 as ``header``, so that columns can be bound by name
     without a join. Each file also has one row without ``row_no``, which tells how it fared.
     """
-    return decode_files(files, _decode_workbook, _GRID)
+    return decode_files(files, _decode_sheet, _GRID, [sheet_no])
 
 
 def scan_workbooks(files: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
-"""Reading the first sheet of one XLSX file (ECMA-376), for use inside a Spark task."""
+"""Reading a sheet of one XLSX file (ECMA-376), for use inside a Spark task."""
 
 from __future__ import annotations
 
-import io
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import reduce
+from typing import BinaryIO
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 # Number formats that the standard predefines as dates.
@@ -65,7 +65,7 @@ class _ColumnNumbers(dict):
 
 
 class _Workbook:
-    def __init__(self, archive: zipfile.ZipFile):
+    def __init__(self, archive: zipfile.ZipFile, sheet_no: int):
         self.archive = archive
         main = "xl/workbook.xml"
         if main not in archive.namelist():
@@ -74,7 +74,7 @@ class _Workbook:
         book = fromstring(archive.read(main))
         self.ns = book.tag.removesuffix("workbook")
 
-        tab = book.findall(f"{self.ns}sheets/{self.ns}sheet")[0]
+        tab = book.findall(f"{self.ns}sheets/{self.ns}sheet")[sheet_no]
         self.sheet = parts[[value for key, value in tab.items() if key.endswith("}id")][0]]
         settings = book.find(f"{self.ns}workbookPr")
         self.from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
@@ -138,11 +138,11 @@ class _Workbook:
                 yield row_no, list(map(texts.get, range(max(texts) + 1)))
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """Yield ``(row number, cell texts)`` for each row with a value on the first tab.
+def sheet_rows(file: BinaryIO | str, sheet_no: int = 0) -> Iterator[tuple[int, list[str | None]]]:
+    """Yield ``(row number, cell texts)`` for each row with a value on one tab.
 
-    Rows and columns count from 0 at A1. A text is the cell's string, its number as stored, or
+    Tabs, rows and columns count from 0. A text is the cell's string, its number as stored, or
     ``YYYY-MM-DD`` for a number with a date format. Gaps and empty strings are ``None``.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        yield from _Workbook(archive).rows()
+    with zipfile.ZipFile(file) as archive:
+        yield from _Workbook(archive, sheet_no).rows()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import posixpath
 import re
 import uuid
@@ -11,6 +12,14 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
+# The SQL for the location of the file that a scanned row comes from.
+FILE_LOCATION = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+_READ_AHEAD_BYTES = 256 << 10
+
+
+class StorageError(Exception):
+    """The file system failed. Unlike ``OSError``, no decoder takes this for a damaged file."""
+
 
 def open_file_system(location: str) -> tuple[FileSystem, str]:
     """Arrow's handle on a qualified Hadoop path, which unlike a URI is not percent-encoded."""
@@ -28,6 +37,45 @@ def open_file(location: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+class _ReadsByOffset(io.RawIOBase):
+    def __init__(self, location: str):
+        self._location, self._file = location, open_file(location)
+        self._size, self._offset = self._file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        offset += (0, self._offset, self._size)[whence]
+        if offset < 0:
+            raise OSError("an offset lies before the start of the file")
+        self._offset = offset
+        return offset
+
+    def readinto(self, buffer: memoryview) -> int:
+        n_bytes = min(len(buffer), self._size - self._offset)
+        try:
+            data = self._file.read_at(n_bytes, self._offset) if n_bytes > 0 else b""
+        except OSError as error:
+            raise StorageError(f"Could not read {self._location}") from error
+        buffer[: len(data)] = data
+        self._offset += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        if hasattr(self, "_file"):
+            self._file.close()
+        super().close()
+
+
+def open_stream(location: str) -> io.BufferedReader:
+    """Open a file as a seekable Python stream, which fetches only the ranges that are read."""
+    return io.BufferedReader(_ReadsByOffset(location), _READ_AHEAD_BYTES)
+
+
 @contextmanager
 def publish_file(location: str, drafts: str | None = None) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, however often its task is tried.

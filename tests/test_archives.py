@@ -1,20 +1,29 @@
 """The archive jobs against a record-by-record reading of the same files."""
 
 import json
+import tracemalloc
+import zipfile
 from collections import defaultdict
+from contextlib import suppress
 from datetime import date, timedelta
 from decimal import Decimal
 from operator import attrgetter
+from unittest import mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse import task_files
 from tallyhouse.functions.days import Period
 from tallyhouse.plans import archives, streams, totals
 from tallyhouse.schemas import HEADER_CSV_NAMES, HEADER_VALUES, ITEM_CSV_NAMES, ITEM_VALUES
 from tallyhouse.sinks.invoice_store import InvoiceStore
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources import invoice_files
+from tallyhouse.sources.invoice_files import InvoiceFiles, scan_zipped_csv
+from tallyhouse.sources.landing import UnreadableFileError, read_landing
+from tallyhouse.task_files import StorageError, open_stream
 from tests.builders import NOON, archive_bytes, write_tables, zip_bytes
 from tests.comparing import assert_rows
 from tests.plain_invoices import read_archive, read_csv, standing_headers, total
@@ -119,16 +128,63 @@ def test_loaded_store_answers_questions_also_after_a_rerun(spark, tmp_path, out)
     assert totals.invoice_lines(spark, str(out)).count() == 3
 
 
-def test_a_large_member_is_streamed_and_counts_only_if_whole(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(invoice_files, "_WHOLE_FILE_BYTES", 1000)
-    monkeypatch.setattr(invoice_files, "_BLOCK_BYTES", 50_000)
-    items = [["k", f"item\n{n}", "1", ""] for n in range(30_000)]
+def test_a_large_member_is_streamed_and_counts_only_if_whole(spark, tmp_path):
+    items = [["k", f"item\n{n:0200}", "1", ""] for n in range(30_000)]
     whole, ragged = (archive_bytes([["k", "", "", ""]], rows) for rows in (items, [*items, ["k"]]))
     data = write_tables(tmp_path, landing_files=[("a.zip", NOON, whole), ("b.zip", NOON, ragged)])
     loaded = archives.invoice_archive_load(spark, data).select("path", "row_no", "description")
     assert_rows(loaded, [("a.zip", n, item[1]) for n, item in enumerate(items, start=1)])
 
 
+@pytest.mark.parametrize("padding", [1_000, 3_000], ids=["37 MB", "77 MB"])
+def test_a_record_of_many_chunks_loads_from_a_file_of_any_size(spark, tmp_path, padding):
+    items = [["k", "x" * padding, "1", ""]] * 20_000
+    items.insert(15_000, ["k", 'a long, "long"\n' * 1_150_000, "1", ""])
+    (tmp_path / "a.zip").write_bytes(archive_bytes([["k", "", "", ""]], items))
+    loaded = InvoiceFiles(scan_zipped_csv(read_landing(spark, str(tmp_path)))).items
+    found = loaded.selectExpr("count(*)", "max(struct(length(description), row_no))")
+    assert_rows(found, [(20_001, (15 * 1_150_000, 15_001))])
+
+
+@pytest.mark.parametrize("opening", [b"", b'k,"'], ids=["sound", "unclosed quote"])
+def test_memory_does_not_follow_the_size_of_an_archive(tmp_path, opening):
+    def peak_bytes(megabytes):
+        items = b"chave de acesso,x\n" + opening + (b"k," + b"x" * 997 + b"\n") * 1_000 * megabytes
+        with zipfile.ZipFile(tmp_path / "a.zip", "w", zipfile.ZIP_STORED) as archive:
+            archive.writestr("_NFs_Cabecalho.csv", KEYS_ONLY)
+            archive.writestr("_NFs_Itens.csv", items)
+        tracemalloc.start()
+        n_rows = in_arrow = 0
+        with open_stream(f"file:{tmp_path}/a.zip") as stream, suppress(UnreadableFileError):
+            for batch in invoice_files._decode_archive(stream):
+                n_rows, in_arrow = n_rows + len(batch), max(in_arrow, pa.total_allocated_bytes())
+        in_python = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert n_rows == (0 if opening else 1_000 * megabytes + 3)
+        return in_python + in_arrow
+
+    assert peak_bytes(160) < peak_bytes(16) + (2 << 20)
+
+
+def test_an_unclosed_quote_sets_the_file_aside(spark, tmp_path, out):
+    # Damaged on purpose: the last field of record 2 opens a quote.
+    items = b"chave de acesso,ncm\nk,1\n" + b'k,"2\n' + b"k,3\n" * 998
+    zipped = zip_bytes({"_NFs_Cabecalho.csv": KEYS_ONLY, "_NFs_Itens.csv": items})
+    files = [("a.zip", NOON, zipped), ("a_NFs_Itens.csv", NOON, items)]
+    data = write_tables(tmp_path, landing_files=files)
+    assert archives.invoice_archive_check(spark, data).first().status == "unreadable_member"
+    assert archives.invoice_csv_load(spark, data, str(out)).isEmpty()
+    detail = Table(out / "unreadable_files").read().first().detail
+    assert detail == "in the items: a quote in record 2 is never closed"
+
+
+def test_a_storage_outage_is_not_taken_for_a_broken_archive(monkeypatch):
+    failing = mock.Mock(**{"size.return_value": 100, "read_at.side_effect": OSError("timed out")})
+    monkeypatch.setattr(task_files, "open_file", lambda location: failing)
+    with pytest.raises(StorageError):
+        invoice_files._decode_archive(open_stream("file:/a.zip"))
+
+
 def test_loose_files(spark, landing_dir, files, out):
     readable, unreadable = {}, []
     for path, _, content in files:

@@ -20,7 +20,7 @@ def land(root, files):
 
 def contents(files):
     layout = pa.schema({"content": pa.binary()})
-    return decode_files(files, lambda _, content: [pa.record_batch([[content]], layout)], layout)
+    return decode_files(files, lambda file: [pa.record_batch([[file.read()]], layout)], layout)
 
 
 def test_folder_tree_keeps_awkward_names_and_utc_times(spark, tmp_path):

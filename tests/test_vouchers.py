@@ -14,7 +14,7 @@ from tallyhouse.schemas import REPORT_HEADINGS
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sinks.workbooks import WorkbookFolder
 from tallyhouse.sources.payroll import CELL_READERS, load_benefit_inputs
-from tallyhouse.sources.xlsx import first_sheet_rows
+from tallyhouse.sources.xlsx import sheet_rows
 from tests.builders import NOON, drop_column, write_tables
 from tests.comparing import assert_rows
 
@@ -185,7 +185,7 @@ def test_large_company_continues_in_full_ordered_workbooks(spark, tmp_path, out,
     workbooks = WorkbookFolder(vouchers.period_folder(out, DEFAULT_POLICY) / "workbooks")
     stem = f"{workbooks.files_folder()}/VR_MENSAL_CALCULADO_not-given"
     files = [Path(f"{stem}{volume}.xlsx") for volume in ("", ".2", ".3", ".4")]
-    sheets = [[cells for _, cells in first_sheet_rows(file.read_bytes())] for file in files]
+    sheets = [[cells for _, cells in sheet_rows(file)] for file in files]
     assert all(sheet[0] == list(REPORT_HEADINGS.values()) for sheet in sheets)
     assert [len(sheet) - 1 for sheet in sheets] == [10, 10, 10, 5]
     written = [cells[0] for sheet in sheets for cells in sheet[1:]]

@@ -17,7 +17,7 @@ from tallyhouse.schemas import EXCLUSION_LISTS, REPORT_HEADINGS, SHEET_HEADINGS,
 from tallyhouse.sinks import workbooks as workbook_sink
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sinks.workbooks import WorkbookFolder
-from tallyhouse.sources.xlsx import first_sheet_rows
+from tallyhouse.sources.xlsx import sheet_rows
 from tests.builders import (
     NOON,
     package_bytes,
@@ -49,7 +49,7 @@ def test_hand_written_workbook():
         '<row><c r="AB6" t="inlineStr"><is><t>a_x000D_b &amp; c</t></is></c>'
         '<c t="str"><f>A1</f><v>result</v></c></row>'
     )
-    assert list(first_sheet_rows(package_bytes(sheet, shared))) == [
+    assert list(sheet_rows(io.BytesIO(package_bytes(sheet, shared)))) == [
         (0, [" padded ", None, "rich"]),
         (4, ["2025-04-22", "1900-02-28", "2.50", "0.5", "1E+30"]),
         (5, [None] * 27 + ["a\rb & c", "result"]),
@@ -58,7 +58,7 @@ def test_hand_written_workbook():
 
 def test_dates_counted_from_1904():
     content = package_bytes('<row><c s="1"><v>1</v></c></row>', "", '<workbookPr date1904="1"/>')
-    assert list(first_sheet_rows(content)) == [(0, ["1904-01-02"])]
+    assert list(sheet_rows(io.BytesIO(content))) == [(0, ["1904-01-02"])]
 
 
 def test_unreadable_workbooks_give_no_cells_and_are_recorded(spark, tmp_path, out):
@@ -94,7 +94,7 @@ def test_written_workbook_reads_back_exactly(spark, out):
     assert_rows(manifest, [("g", "g.xlsx", 2)])
 
     content = Path(f"{folder.files_folder()}/g.xlsx").read_bytes()
-    assert list(first_sheet_rows(content)) == [
+    assert list(sheet_rows(io.BytesIO(content))) == [
         (0, list(headings.values())),
         (1, [None, None, "1800-01-02"]),
         (2, [str(2**62), awkward, "2025-04-22", "-0.10", "2.5"]),
@@ -127,7 +127,7 @@ def test_dying_tasks_leave_no_partial_or_doubled_workbooks(spark, out, monkeypat
     export(failing_attempts=1)
     files = list(Path(str(folder.files_folder())).iterdir())
     assert sorted(file.name for file in files) == sorted(f"{team}.xlsx" for team in range(40))
-    assert all(len(list(first_sheet_rows(file.read_bytes()))) == 11 for file in files)
+    assert all(len(list(sheet_rows(file))) == 11 for file in files)
 
 
 @pytest.fixture(scope="module")
@@ -201,7 +201,7 @@ def test_run_pays_each_passing_folder_on_its_own_terms(spark, landing_rows, land
 
     files = Path(str(WorkbookFolder(folder / "workbooks").files_folder()))
     sheets = {
-        str(file.parent.relative_to(files)): [row for _, row in first_sheet_rows(file.read_bytes())]
+        str(file.parent.relative_to(files)): [row for _, row in sheet_rows(file)]
         for file in Path(str(out)).rglob("VR_MENSAL_CALCULADO.xlsx")
     }
     assert {name: len(rows) for name, rows in sheets.items()} == {"a": 4, "%../b": 3, ".": 1}
@@ -230,7 +230,7 @@ def test_published_workbooks_keep_their_paths_and_a_rerun_replaces_them(
     later = write_tables(tmp_path / "in", landing_files=payroll_folder("a", ATIVOS=active_list(9)))
     again = workbooks.voucher_report_publish(spark, later, str(out), name)
     assert_rows(again, [("a", "published", f"a/{name}", f"{out}/a/{name}", 1, 880)])
-    (_, headings), (_, row) = first_sheet_rows(Path(f"{out}/a/{name}").read_bytes())
+    (_, headings), (_, row) = sheet_rows(f"{out}/a/{name}")
     assert (headings, row[0]) == (list(REPORT_HEADINGS.values()), "9")
     assert len(list(tmp_path.rglob("*.xlsx"))) == 2
     with pytest.raises(ValueError, match="relative path"):
@@ -266,7 +266,8 @@ def test_loading_a_folder_again_replaces_only_its_rows(spark, landing_dir, tmp_p
 
 def _sheets_as_tables(contents):
     """One folder's workbooks as the per-sheet tables, bound row by row in plain Python."""
-    grids = {role: dict(first_sheet_rows(contents[name])) for role, name in WORKBOOK_NAMES.items()}
+    files = {role: io.BytesIO(contents[name]) for role, name in WORKBOOK_NAMES.items()}
+    grids = {role: dict(sheet_rows(file)) for role, file in files.items()}
     if not set(STAFF_HEADINGS) <= set(grids["employees"].get(0, [])):
         raise KeyError("columns")
     tables = {"exclusion_lists": []}
