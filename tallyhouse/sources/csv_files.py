@@ -1,126 +1,209 @@
 """CSV files of any size, read in parallel splits even if quoted fields hold line breaks.
 
-Spark's own reader must choose between splitting a file and such fields, and it accepts records with
-too many or too few fields. Here files are read as lines. What a line does to the state "inside a
-quoted field" is known from the line alone: it keeps, flips or sets it. Running totals over the
-lines therefore tell where each record ends.
+Spark's own reader must choose between splitting a file and such fields, and it accepts ragged
+records and unclosed quotes. Here each split is first summed up twice, as if it started outside and
+inside quotes. A prefix scan over a file's summaries picks the true ones, which tell whether the
+file is readable and at which offsets its records end. Tasks then parse from offset to offset, so
+only those summaries are ever shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import io
+import math
+import re
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.functions.sql import literal, named
+from tallyhouse.functions.sql import literal
 from tallyhouse.operators.columns import derive
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import OrderedGroups, running_max, running_sum
+from tallyhouse.operators.ordering import OrderedGroups, running_sum
+from tallyhouse.sources.csv_records import (
+    CHUNK_BYTES,
+    Shape,
+    line_chunks,
+    measure,
+    parse_records,
+    skip_byte_order_mark,
+)
 from tallyhouse.storage import materialize
-
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-# A quote opens a field only at its start. Anywhere else it is an ordinary character.
-_ENDS_INSIDE = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
-_NEXT_FIELD = f',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)'
-_QUOTED_FIELD = f'(?s)^"({_QUOTED_TEXT})"?(.*)'
-
-
-def _cells(record: str) -> str:
-    quoted, rest = (f"regexp_extract(field, {literal(_QUOTED_FIELD)}, {n})" for n in (1, 2))
-    text = f"""if(startswith(field, '"'), replace({quoted}, '""', '"') || {rest}, field)"""
-    fields = f"regexp_extract_all(',' || {record}, {literal(_NEXT_FIELD)}, 1)"
-    return f"transform(transform({fields}, field -> {text}), text -> nullif(text, ''))"
-
-
-def _scan_records(spark: SparkSession, path: str) -> DataFrame:
-    place = "struct(_metadata.file_block_start, monotonically_increasing_id() AS in_split)"
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-        f"{place} AS place",
-        "value",
-        f"""contains(value, '"') AND value RLIKE {literal(_ENDS_INSIDE)} AS enters""",
-        f"""NOT contains(value, '"') OR '"' || value RLIKE {literal(_ENDS_INSIDE)} AS stays""",
-    )
-    # After a line, the state is that set by the last setting line, flipped as often as since.
-    last_set = "if(enters = stays, struct(place, int(enters) + flips AS start), NULL)"
-    inside = "(coalesce(last_set.start, 0) + flips) % 2 = 1"
-    numbered = (
-        OrderedGroups.of(lines, ["path"], ["place"])
-        .with_columns(flips=running_sum("int(enters AND NOT stays)"))
-        .with_columns(last_set=running_max(last_set))
-        .where(rf"{inside} OR value NOT IN ('', '\r')")
-        .with_columns(ended=running_sum(f"int(NOT {inside})"))
-        .rows.selectExpr(
-            "path",
-            "is_valid_utf8(value) AS utf8",
-            f"ended - int(NOT {inside}) AS row_no",
-            rf"struct(place, if({inside}, value, regexp_replace(value, r'\r\z', '')) AS text) line",
-        )
-    )
-    record = r"array_join(sort_array(collect_list(line)).text, '\n')"
-    records = numbered.groupBy("path", "row_no").agg(*named(record=record, utf8="every(utf8)"))
-    return records.selectExpr("path", "row_no", f"{_cells('record')} AS cells", "utf8")
+from tallyhouse.task_files import FILE_LOCATION, open_file_system, open_stream
+
+# Files with these endings are unpacked on the way, and therefore cannot be split.
+_COMPRESSED = r"\.(?:gz|bz2|zst)$"
+_SHAPE = pa.struct(
+    dict.fromkeys(Shape._fields, pa.int64())
+    | {"in_quotes": pa.bool_(), "is_utf8": pa.bool_(), "widths": pa.list_(pa.list_(pa.int64()))}
+)
+_SUMMARIES = pa.schema({"path": pa.string(), "start": pa.int64(), "shapes": pa.list_(_SHAPE)})
+_STRETCHES = pa.schema(
+    {"path": pa.string(), "problem": pa.string(), "names": pa.list_(pa.string())}
+    | dict.fromkeys(["start", "n_bytes", "first_record", "n_records"], pa.int64())
+)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+def _open_at(path: str, offset: int) -> io.BufferedReader:
+    if re.search(_COMPRESSED, path):
+        file_system, name = open_file_system(path)
+        stream = io.BufferedReader(file_system.open_input_stream(name))
+        stream.read(offset)
+    else:
+        stream = open_stream(path)
+        stream.seek(offset)
+    return stream
+
+
+def _summarize_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Measure the lines that start in each split. One without an ``end`` has the rest of a file."""
+    for split in _rows(batches):
+        start, end = split["start"], split["end"] or math.inf
+        with _open_at(split["path"], max(start - 1, 0)) as stream:
+            if start:
+                start += len(stream.readline(split["end"] and end - start + 1)) - 1
+            else:
+                start = skip_byte_order_mark(stream)
+                end = max(end, start + 1)
+            shapes = measure(line_chunks(stream, end - start), False, True)
+        if shapes[0].n_bytes or not split["start"]:
+            summary = split | {"start": start, "shapes": [shape._asdict() for shape in shapes]}
+            yield pa.RecordBatch.from_pylist([summary], _SUMMARIES)
+
+
+def _column_names(path: str, start: int, n_fields: int) -> list[str | None]:
+    with _open_at(path, start) as stream:
+        first = next(parse_records(line_chunks(stream, chunk_bytes=1), n_fields), None)
+    return [] if first is None else [column[0].as_py() for column in first.columns]
+
+
+def _scan_summaries(file: pa.Table) -> pa.Table:
+    """Follow one file's summaries, of which there is one per split, to its stretches of records."""
+    summaries = file.sort_by("start").to_pylist()
+    path, origin = summaries[0]["path"], summaries[0]["start"]
+    whole, stretches = Shape(), []
+    for summary in summaries:
+        before, whole = whole, whole.then(Shape(**summary["shapes"][whole.in_quotes]))
+        if whole.n_records > before.n_records:
+            stretches.append(
+                {
+                    "start": origin + before.last_record_end,
+                    "n_bytes": whole.last_record_end - before.last_record_end,
+                    "first_record": before.n_records,
+                    "n_records": whole.n_records - before.n_records,
+                }
+            )
+    facts = {"path": path, "problem": whole.problem, "names": []}
+    if whole.problem or not stretches:
+        return pa.Table.from_pylist([facts | {"first_record": 0, "n_records": 0}], _STRETCHES)
+    facts["names"] = _column_names(path, origin, whole.n_fields)
+    return pa.Table.from_pylist([facts | stretch for stretch in stretches], _STRETCHES)
+
+
+def _parse_stretch(stretch: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The cells at the stretch's ``places``, then its records' numbers if it has a ``last_no``."""
+    n_left, n_names = stretch["n_records"], int(stretch["first_record"] == 0)
+    with _open_at(stretch["path"], stretch["start"]) as stream:
+        for cells in parse_records(line_chunks(stream, stretch["n_bytes"]), len(stretch["names"])):
+            blank = pa.nulls(len(cells), pa.string())
+            columns = [cells.column(place - 1) if place else blank for place in stretch["places"]]
+            if "last_no" in stretch:
+                columns.append(np.arange(len(cells)) + (stretch["last_no"] - n_left + 1))
+            yield pa.record_batch(columns, schema).slice(n_names)
+            n_left, n_names = n_left - len(cells), 0
+    if n_left:
+        raise OSError(f"{stretch['path']} was changed while it was being read")
+
+
+def _largest_split(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", setting).groups()
+    return int(number) << 10 * ["", "k", "m", "g", "t"].index(unit)
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The ``records`` of comma-separated UTF-8 files, and per file its ``names`` and ``problem``.
+    """Comma-separated UTF-8 files, cut into ``stretches`` of whole records for ``n_tasks`` tasks.
 
     Record 0 holds the names, and empty lines are skipped. Every cell stays text, or null if empty:
     inferring types would strip leading zeros from codes and merge 44-digit keys.
     """
 
-    records: DataFrame
-    files: DataFrame
+    stretches: DataFrame
+    n_tasks: int
 
     @classmethod
     def scan(cls, spark: SparkSession, path: str) -> CsvFiles:
-        records = materialize(_scan_records(spark, path))
-        narrowest, widest = (f"{end}(struct(size(cells) AS n, row_no))" for end in ("min", "max"))
-        findings = named(
-            names="max(if(row_no = 0, cells, NULL))",
-            n_records="max(row_no)",
-            problem=f"""CASE
-                WHEN NOT every(utf8) THEN 'not valid UTF-8'
-                WHEN {narrowest}.n != {widest}.n THEN format_string(
-                    'record %d has %d fields, but record %d has %d',
-                    {narrowest}.row_no, {narrowest}.n, {widest}.row_no, {widest}.n)
-            END""",
+        files = spark.read.load(path, "binaryFile").selectExpr(f"{FILE_LOCATION} AS path", "length")
+        n_bytes = files.groupBy().sum("length").first()[0] or 0
+        per_core = n_bytes // spark.sparkContext.defaultParallelism
+        size = min(max(per_core, CHUNK_BYTES), _largest_split(spark))
+        last = f"if(path RLIKE {literal(_COMPRESSED)}, 0, greatest(length - 1, 0))"
+        splits = files.selectExpr("*", f"explode(sequence(0L, {last}, {size}L)) start").selectExpr(
+            "path", "start", f"if(start + {size} <= {last}, start + {size}, NULL) AS end"
+        )
+        n_tasks = n_bytes // size + 1
+        summaries = splits.repartition(n_tasks).mapInArrow(
+            _summarize_splits, from_arrow_schema(_SUMMARIES)
+        )
+        stretches = summaries.groupBy("path").applyInArrow(
+            _scan_summaries, from_arrow_schema(_STRETCHES)
         )
-        return cls(records, materialize(records.groupBy("path").agg(*findings)))
+        return cls(materialize(stretches), n_tasks)
 
     def requiring(self, column: str) -> CsvFiles:
         """With names trimmed, in lower case and with ``_`` for spaces, of which one is required."""
-        plain = derive(self.files, names="transform(names, n -> replace(lower(trim(n)), ' ', '_'))")
+        names = "transform(names, name -> replace(lower(trim(name)), ' ', '_'))"
         absent = f"if(array_contains(names, {literal(column)}), NULL, {literal(f'no {column}')})"
-        return CsvFiles(self.records, derive(plain, problem=f"coalesce(problem, {absent})"))
+        plain = derive(self.stretches, names=names)
+        return replace(self, stretches=derive(plain, problem=f"coalesce(problem, {absent})"))
+
+    @property
+    def files(self) -> DataFrame:
+        """Each file's ``path``, its column ``names``, and any ``problem``."""
+        return self.stretches.where("first_record = 0").select("path", "names", "problem")
 
     @property
     def unreadable(self) -> DataFrame:
-        return self.files.where("problem IS NOT NULL").select("path", "problem")
+        return self.files.where("problem IS NOT NULL").drop("names")
 
-    def select(self, sources: Mapping[str, str], sequence: str) -> DataFrame:
+    def select(self, sources: Mapping[str, str], sequence: str | None = None) -> DataFrame:
         """``{name: column of the file}`` from the readable files, each bound by its own names.
 
         An absent column gives nulls, and of two the first counts. ``sequence`` numbers the records
-        from 1, in the order of paths and then of their place in the file.
+        from 1, in the order of paths and then of their place in the file. Every use of the result
+        parses the files anew.
         """
-        wanted = literal([*sources.values()])
-        places = f"transform({wanted}, name -> int(array_position(names, name)) - 1)"
-        readable = self.files.where("problem IS NULL").selectExpr("*", f"{places} AS places")
-        in_order = OrderedGroups.of(readable, [], ["path"])
-        counted = in_order.with_columns(up_to=running_sum("n_records"))
-        layouts = counted.rows.selectExpr("path", "places", "up_to - n_records AS before")
-        cells = {name: f"get(cells, places[{n}])" for n, name in enumerate(sources)}
-        bound = lookup(self.records.where("row_no > 0"), layouts, ["path"], "inner")
-        return bound.select(*named(**cells, **{sequence: "before + row_no"}))
+        schema = pa.schema(dict.fromkeys(sources, pa.string()))
+        places = f"transform({literal([*sources.values()])}, name -> array_position(names, name))"
+        readable = derive(self.stretches.where("problem IS NULL AND n_records > 0"), places=places)
+        if sequence is not None:
+            schema = schema.append(pa.field(sequence, pa.int64()))
+            in_order = OrderedGroups.of(readable, [], ["path", "start"])
+            numbers = running_sum("n_records - int(first_record = 0)")
+            readable = in_order.with_columns(last_no=numbers).rows
+
+        def parse_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stretch in _rows(batches):
+                yield from _parse_stretch(stretch, schema)
+
+        dealt = readable.repartition(self.n_tasks)
+        return dealt.mapInArrow(parse_stretches, from_arrow_schema(schema))
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files as one table with the columns of the first. An unreadable file stops the read."""
+    """CSV files as one stored table with the columns of the first. An unreadable one raises."""
     scanned = CsvFiles.scan(spark, path)
-    first = scanned.files.sort(scanned.files.problem.isNull(), "path").first()
+    files = scanned.files.where("problem IS NOT NULL OR size(names) > 0")
+    first = files.sort(files.problem.isNull(), "path").first()
     if first is None or first.problem:
         raise ValueError(f"{first.path}: {first.problem}" if first else f"{path} is empty")
-    return scanned.select({name: name for name in first.names if name}, "_place").drop("_place")
+    return materialize(scanned.select({name: name for name in first.names if name}))

@@ -1,25 +1,104 @@
 import csv
+import gzip
 import io
 import random
+from codecs import BOM_UTF8
 
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 
 from tallyhouse.sources.csv_files import CsvFiles, scan_csv
-from tests.comparing import assert_rows
+from tallyhouse.sources.csv_records import line_chunks, measure, parse_records
+from tests.comparing import assert_rows, plan_of
+
+# Made-up noise, full of stray quotes and quoted line breaks.
+PIECES = ["a", "é", "﻿", ",", ",", '"', '""', ',"', '",', "\n", "\r\n", "\r", "\n\n", " "]
+
+
+def sequentially(text):
+    records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    return [[cell or None for cell in cells] for cells in records]
+
+
+def ends_in_quotes(text):
+    return sequentially(f"{text}\nend")[-1] != ["end"]
+
+
+def noisy_records(seed, n_records):
+    """Texts that each hold one whole record of three fields."""
+    draw, found = random.Random(seed), []
+    while len(found) < n_records:
+        text = "".join(draw.choices(PIECES, k=draw.randint(2, 14))) + "\n"
+        if [len(cells) for cells in sequentially(text)] == [3] and not ends_in_quotes(text):
+            found.append(text)
+    return found
+
+
+@hypothesis_settings(max_examples=1500, deadline=None)
+@given(st.lists(st.sampled_from(PIECES + noisy_records(0, 8)), max_size=12), st.integers(1, 40))
+def test_chunks_of_any_size_are_measured_and_parsed_as_by_a_sequential_parser(pieces, size):
+    text = "".join(pieces)
+    chunks = list(line_chunks(io.BytesIO(text.encode()), chunk_bytes=size))
+    outside, inside = measure(chunks, False, True)
+    assert outside.in_quotes == ends_in_quotes(text)
+    assert inside.in_quotes == ends_in_quotes(f'"{text}')
+    expected = sequentially(text)
+    is_readable = len(set(map(len, expected))) <= 1 and not ends_in_quotes(text)
+    assert (outside.problem is None) == is_readable
+    if is_readable:
+        batches = parse_records(chunks, outside.n_fields)
+        assert [[*row.values()] for batch in batches for row in batch.to_pylist()] == expected
+        assert outside.n_records == len(expected)
 
 
 def test_split_files_read_as_by_a_sequential_parser(spark, tmp_path, settings, many_blocks):
     settings({"spark.sql.files.maxPartitionBytes": "700"})
-    # Made-up noise, full of stray quotes and quoted line breaks.
-    pieces = ["a", "é", ",", ",", '"', '""', ',"', '",', "\n", "\r\n", "\n\n", " "]
+    over_many_splits = ['a,"' + '1,2,""3\n' * 400 + '",c\n', "a," + "é" * 2_000 + ",c\n"]
     expected = []
-    for name in "ab":
-        text = "".join(random.Random(name).choices(pieces, k=5000)) + 'a"'
-        (tmp_path / name).write_bytes(text.encode())
-        records = filter(None, csv.reader(io.StringIO(text, newline="")))
-        expected += [(name, n, [cell or None for cell in cells]) for n, cells in enumerate(records)]
-    found = CsvFiles.scan(spark, str(tmp_path)).records
-    assert_rows(found.selectExpr("right(path, 1)", "row_no", "cells"), expected)
+    for name, pack in {"a": bytes, "b c%": BOM_UTF8.__add__, "d.gz": gzip.compress}.items():
+        text = "".join(["x,y,z\n", *noisy_records(name, 400), *over_many_splits, 'a,b,c"'])
+        (tmp_path / name).write_bytes(pack(text.encode()))
+        expected += sequentially(text)[1:]
+    scanned = CsvFiles.scan(spark, str(tmp_path))
+    assert scanned.stretches.count() > 12
+    found = scanned.select({name: name for name in "xyz"}, "number")
+    assert_rows(found, [(*cells, number) for number, cells in enumerate(expected, start=1)])
+
+
+def test_records_pass_no_exchange_and_no_join(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    (tmp_path / "a").write_text('x,y\n1,"two\nlines"\n')
+    records = CsvFiles.scan(spark, str(tmp_path)).select({"cell": "y"}, "number")
+    parser, *beneath = plan_of(records, "simple").splitlines()[2:]
+    assert "MapInArrow" in parser and not any("cell#" in step for step in beneath)
+
+
+@pytest.mark.parametrize(
+    ("damage", "problem"),
+    [
+        (b'k,"2\n', "a quote in record 500 is never closed"),
+        (b'k,"' + b"\n" * 3_000 + b'",3\n', "record 0 has 2 fields, but record 500 has 3"),
+        (b"k,\xe7\n", "not valid UTF-8"),
+    ],
+    ids=["unclosed", "ragged across splits", "encoding"],
+)
+def test_damage_in_one_split_sets_the_whole_file_aside(spark, tmp_path, settings, damage, problem):
+    settings({"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "bad").write_bytes(b"key,n\n" + b"k,1\n" * 499 + damage + b"k,3\n" * 500)
+    (tmp_path / "good").write_bytes(b"n,key\n1,g")
+    scanned = CsvFiles.scan(spark, str(tmp_path))
+    assert_rows(scanned.unreadable, [(f"file:{tmp_path}/bad", problem)])
+    assert_rows(scanned.select({"key": "key"}, "number"), [("g", 1)])
+
+
+def test_a_file_that_changes_under_the_reader_fails_the_job(spark, tmp_path):
+    (tmp_path / "a").write_text("x\n1\n2\n")
+    scanned = CsvFiles.scan(spark, str(tmp_path))
+    (tmp_path / "a").write_text("x\n1\n")
+    with pytest.raises(Exception, match="was changed"):
+        scanned.select({"x": "x"}).collect()
 
 
 def test_a_ragged_table_stops_the_read(spark, tmp_path):
