@@ -31,7 +31,7 @@ from tallyhouse.sinks.reports import (
     write_report_csv,
 )
 from tallyhouse.sinks.tables import Table
-from tallyhouse.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookFolder
+from tallyhouse.sinks.workbooks import ROWS_PER_SHEET, WorkbookFolder
 from tallyhouse.sources.payroll import (
     load_benefit_inputs,
     read_raw_sheets,
@@ -82,7 +82,7 @@ def voucher_company_export(
     data_dir: str,
     output: str | None = None,
     policy: BenefitPolicy = DEFAULT_POLICY,
-    rows_per_workbook: int = ROWS_PER_WORKBOOK,
+    rows_per_workbook: int = ROWS_PER_SHEET,
 ) -> DataFrame:
     """Export the report as a workbook per company, and total each company from the files.
 

@@ -12,7 +12,7 @@ from tallyhouse.execution import concurrently
 from tallyhouse.functions.sql import literal
 from tallyhouse.functions.text import folder_of
 from tallyhouse.operators.columns import derive, union_all
-from tallyhouse.operators.joins import count_copies, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.vouchers import (
     DEFAULT_POLICY,
     BenefitPolicy,
@@ -24,7 +24,7 @@ from tallyhouse.plans.vouchers import period_folder
 from tallyhouse.schemas import OUTGOING_REPORT_NAME, REPORT_FILE_STEM, SHEET_HEADINGS
 from tallyhouse.sinks.reports import UNSAFE_STEP, publish_folder_workbooks, write_folder_workbooks
 from tallyhouse.sinks.tables import Table
-from tallyhouse.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookFolder
+from tallyhouse.sinks.workbooks import ROWS_PER_SHEET, WorkbookFolder
 from tallyhouse.sources.landing import file_inventory, read_landing, unreadable_files
 from tallyhouse.sources.payroll import data_regions, typed_sheet
 from tallyhouse.sources.payroll_folders import (
@@ -148,13 +148,15 @@ def voucher_report_publish(
     output: str | None = None,
     report_name: str = f"{REPORT_FILE_STEM}.xlsx",
     policy: BenefitPolicy = DEFAULT_POLICY,
+    rows_per_sheet: int = ROWS_PER_SHEET,
 ) -> DataFrame:
     """Publish each employer's workbook at ``output/FOLDER/report_name``, and say where each one is.
 
-    Returns a row per payroll folder, with control totals read back from its file. A rerun replaces
-    each workbook in one step. A folder is rejected if it fails validation, has more rows than a
-    sheet holds, or has a name that would lead elsewhere, such as ``..``. It is then listed in
-    ``rejected_folders`` with the reason, and any workbook of an earlier run is left as it is.
+    Returns a row per payroll folder, with control totals read back from all sheets of its file: a
+    report goes on in a further sheet after every ``rows_per_sheet``. A rerun replaces each workbook
+    in one step. A step of the folder's name that would lead elsewhere, such as ``..``, gains a
+    leading underscore. A folder that fails validation is rejected and listed in
+    ``rejected_folders`` with the findings, and any workbook of an earlier run is left as it is.
     Payments that wait for a readable termination date are listed in ``withheld``.
     """
     if re.search(UNSAFE_STEP, report_name):
@@ -162,22 +164,14 @@ def voucher_report_publish(
     root = output_folder(spark, output, "voucher_report_publish")
     records = materialize(scan_payroll_workbooks(read_landing(spark, data_dir)))
     validation = materialize(check_payroll_folders(records))
-    due = _entitlements_in(validation.where("ok").select("folder"), records, policy)
-    paid = project_benefit_report(due)
-
-    reason = f"""CASE
-        WHEN NOT ok THEN 'failed_validation'
-        WHEN folder != '' AND folder RLIKE {literal(UNSAFE_STEP)} THEN 'unsafe_folder_name'
-        WHEN n_rows > {ROWS_PER_WORKBOOK} THEN 'too_many_rows'
-    END"""
-    sized = validation.join(count_copies(paid.select("folder"), "n_rows"), "folder", "left")
-    judged = materialize(derive(sized, reason=reason).drop("ok"))
-    passing = judged.where("reason IS NULL").select("folder")
-    rows = lookup(paid, passing, ["folder"], "semi")
+    passing = validation.where("ok").select("folder")
+    failing = derive(validation.where("NOT ok").drop("ok"), reason="'failed_validation'")
+    due = _entitlements_in(passing, records, policy)
+    publish = partial(publish_folder_workbooks, project_benefit_report(due), passing, root)
     totals, rejected, _ = concurrently(
         spark,
-        lambda: materialize(publish_folder_workbooks(rows, passing, root, report_name)),
-        lambda: Table(root / "rejected_folders").replace(judged.where("reason IS NOT NULL")),
+        lambda: materialize(publish(report_name, rows_per_sheet)),
+        lambda: Table(root / "rejected_folders").replace(failing),
         lambda: Table(root / "withheld").replace(withheld_rows(due)),
     )
     published = totals.selectExpr(

@@ -12,7 +12,7 @@ from tallyhouse.operators.columns import derive
 from tallyhouse.operators.voucher_costs import AMOUNTS
 from tallyhouse.schemas import REPORT_FILE_STEM, REPORT_HEADINGS
 from tallyhouse.sinks.tables import Table, VersionedFolder, split_for_writing
-from tallyhouse.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookFolder, write_workbooks
+from tallyhouse.sinks.workbooks import ROWS_PER_SHEET, WorkbookFolder, write_workbooks
 from tallyhouse.sources.landing import files_under
 from tallyhouse.sources.workbooks import decode_workbooks, promote_header
 from tallyhouse.storage import SharedPath, materialize
@@ -66,7 +66,7 @@ def total_report_csv(folder: SharedPath) -> DataFrame:
 
 
 def write_company_workbooks(
-    report: DataFrame, workbooks: WorkbookFolder, rows_per_workbook: int = ROWS_PER_WORKBOOK
+    report: DataFrame, workbooks: WorkbookFolder, rows_per_workbook: int = ROWS_PER_SHEET
 ) -> DataFrame:
     """Publish one workbook per company, ordered by employee, and return their manifest."""
     return workbooks.replace(
@@ -75,13 +75,18 @@ def write_company_workbooks(
         group_by="company",
         file_path=f"'{REPORT_FILE_STEM}_' || {safe_file_name.sql('company')} || '.xlsx'",
         order_by=["employee_id"],
-        rows_per_workbook=rows_per_workbook,
+        rows_per_sheet=rows_per_workbook,
+        one_sheet_each=True,
     )
 
 
 def total_workbooks(manifest: DataFrame) -> DataFrame:
-    """Read written workbooks back: each one's ``owner``, ``path``, rows, days and amounts."""
-    grid = decode_workbooks(derive(manifest, modified_at="CAST(NULL AS TIMESTAMP_NTZ)"))
+    """Read written workbooks back: each one's ``owner``, ``path``, rows, days and amounts.
+
+    The sheets of one workbook are read side by side, each from its own offset in the file.
+    """
+    sheets = manifest.selectExpr("*", "explode(sequence(0, n_sheets - 1)) AS sheet_no")
+    grid = decode_workbooks(derive(sheets, modified_at="CAST(NULL AS TIMESTAMP_NTZ)"), "sheet_no")
     headings = {name: literal(REPORT_HEADINGS[name]) for name in ("final_days", *AMOUNTS)}
     counts = named(readable="bool_and(problem IS NULL)", n_rows="count(row_no)")
     per_file = promote_header(grid, headings).groupBy("path").agg(*counts, *_control_sums())
@@ -100,24 +105,33 @@ def total_company_workbooks(workbooks: WorkbookFolder) -> DataFrame:
     return per_file.groupBy("company").agg(*per_company)
 
 
+def _path_in_folder(file_name: str, mark: str) -> str:
+    """The SQL for ``FOLDER/file_name``, with ``mark`` before each step that would lead elsewhere.
+
+    Folder names are data: ``..`` must not lead out of the tree, nor ``a//b`` meet ``a/b``. A step
+    that already looks marked gains a mark too, so no two folders share a path.
+    """
+    step = literal(rf"(?<![^/]){mark}*\.{{0,2}}(?![^/])")
+    marked = f"regexp_replace(nullif(folder, ''), {step}, '{mark}$0')"
+    return f"concat_ws('/', {marked}, {literal(file_name)})"
+
+
 def write_folder_workbooks(
     report: DataFrame, folders: DataFrame, workbooks: WorkbookFolder
 ) -> DataFrame:
     """Publish a workbook for each of ``folders``, in a tree that mirrors the landing area."""
-    # Folder names are data: ``..`` must not lead out of the tree, nor ``a//b`` meet ``a/b``.
-    escaped = r"regexp_replace(nullif(folder, ''), r'(?<![^/])(%*\.{0,2})(?![^/])', '%$1')"
     return workbooks.replace(
         report,
         REPORT_HEADINGS,
         group_by="folder",
-        file_path=f"concat_ws('/', {escaped}, '{REPORT_FILE_STEM}.xlsx')",
+        file_path=_path_in_folder(f"{REPORT_FILE_STEM}.xlsx", "%"),
         order_by=["company", "employee_id"],
         groups=folders,
     )
 
 
 def publish_folder_workbooks(
-    report: DataFrame, folders: DataFrame, root: SharedPath, report_name: str
+    report: DataFrame, folders: DataFrame, root: SharedPath, report_name: str, rows_per_sheet: int
 ) -> DataFrame:
     """Write each folder's workbook to ``root/FOLDER/report_name``, and return ``total_workbooks``.
 
@@ -129,8 +143,9 @@ def publish_folder_workbooks(
         root,
         root / "_drafts",
         group_by="folder",
-        file_path=f"concat_ws('/', nullif(folder, ''), {literal(report_name)})",
+        file_path=_path_in_folder(report_name, "_"),
         order_by=["company", "employee_id"],
         groups=folders,
+        rows_per_sheet=rows_per_sheet,
     )
     return total_workbooks(files_under(root, materialize(written)))

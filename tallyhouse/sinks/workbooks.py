@@ -11,7 +11,7 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any, BinaryIO
 from xml.sax.saxutils import escape
@@ -34,9 +34,11 @@ from tallyhouse.storage import SharedPath, materialize
 from tallyhouse.task_files import publish_file
 
 # A sheet has 1,048,576 rows, and the first holds the headings.
-ROWS_PER_WORKBOOK = 1_048_575
+ROWS_PER_SHEET = 1_048_575
 
-_MANIFEST = pa.schema({"owner": pa.string(), "path": pa.string(), "n_rows": pa.int64()})
+_MANIFEST = pa.schema(
+    {"owner": pa.string(), "path": pa.string(), "n_rows": pa.int64(), "n_sheets": pa.int32()}
+)
 
 # Stands for the row's number until it is written. Escaped cell text cannot contain it.
 _ROW_NUMBER = "<>"
@@ -47,13 +49,13 @@ _TEXT_CELL = '<c r="{}" t="inlineStr"><is><t xml:space="preserve">{}</t></is></c
 _NUMBER_CELL = '<c r="{}"><v>{}</v></c>'
 _DATE_CELL = '<c r="{}" s="1"><v>{}</v></c>'
 
-# A minimal ECMA-376 package: one sheet, and style 1 for dates.
+# A minimal ECMA-376 package, with style 1 for dates. ``{}`` is where a part lists the sheets.
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _TYPES = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _PLAIN_STYLE = 'fontId="0" fillId="0" borderId="0"'
-_SHEET_PART = "xl/worksheets/sheet1.xml"
+_SHEET_PART = "worksheets/sheet{0}.xml"
 _FIXED_PARTS = {
     "[Content_Types].xml": (
         f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
@@ -61,8 +63,8 @@ _FIXED_PARTS = {
         '<Default Extension="rels" '
         'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
         f'<Override PartName="/xl/workbook.xml" ContentType="{_TYPES}.sheet.main+xml"/>'
-        f'<Override PartName="/{_SHEET_PART}" ContentType="{_TYPES}.worksheet+xml"/>'
-        f'<Override PartName="/xl/styles.xml" ContentType="{_TYPES}.styles+xml"/></Types>'
+        f'<Override PartName="/xl/styles.xml" ContentType="{_TYPES}.styles+xml"/>'
+        "{}</Types>"
     ),
     "_rels/.rels": (
         f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
@@ -70,13 +72,12 @@ _FIXED_PARTS = {
         "</Relationships>"
     ),
     "xl/workbook.xml": (
-        f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
-        '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
+        f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{{}}</sheets></workbook>'
     ),
     "xl/_rels/workbook.xml.rels": (
         f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
-        f'<Relationship Id="rId1" Type="{_LINKS}/worksheet" Target="worksheets/sheet1.xml"/>'
-        f'<Relationship Id="rId2" Type="{_LINKS}/styles" Target="styles.xml"/></Relationships>'
+        f'<Relationship Id="rId0" Type="{_LINKS}/styles" Target="styles.xml"/>'
+        "{}</Relationships>"
     ),
     "xl/styles.xml": (
         f'<styleSheet xmlns="{_MAIN}">'
@@ -91,6 +92,15 @@ _FIXED_PARTS = {
         "</styleSheet>"
     ),
 }
+_SHEET_ENTRIES = {
+    "[Content_Types].xml": (
+        f'<Override PartName="/xl/{_SHEET_PART}" ContentType="{_TYPES}.worksheet+xml"/>'
+    ),
+    "xl/workbook.xml": '<sheet name="Sheet{0}" sheetId="{0}" r:id="rId{0}"/>',
+    "xl/_rels/workbook.xml.rels": (
+        f'<Relationship Id="rId{{0}}" Type="{_LINKS}/worksheet" Target="{_SHEET_PART}"/>'
+    ),
+}
 
 
 def _place(col_no: int) -> str:
@@ -120,22 +130,38 @@ def _escape_characters(xml: str) -> str:
     return re.sub(_NEEDS_ESCAPE, lambda found: f"_x{ord(found[0]):04X}_", xml)
 
 
-def _write_package(target: BinaryIO, rows_xml: Iterable[str]) -> int:
-    """Write a workbook from its rows' cell XML, and return how many rows it has."""
+def _into_sheets(heading_row: str, rows_xml: Iterator[str], limit: int) -> Iterator[Iterable[str]]:
+    """Cut rows into sheets that each start with the headings. No rows still make one sheet."""
+    yield chain([heading_row], islice(rows_xml, limit))
+    for first in rows_xml:
+        yield chain([heading_row, first], islice(rows_xml, limit - 1))
+
+
+def _write_sheet(part: BinaryIO, rows_xml: Iterable[str]) -> int:
     row_no = 0
+    with io.TextIOWrapper(part, "utf-8", newline="") as sheet:
+        sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
+        for row_no, cells in enumerate(rows_xml, start=1):
+            sheet.write(f'<row r="{row_no}">{cells.replace(_ROW_NUMBER, str(row_no))}</row>')
+        sheet.write("</sheetData></worksheet>")
+    return row_no
+
+
+def _write_package(target: BinaryIO, sheets: Iterable[Iterable[str]]) -> list[int]:
+    """Write a workbook from the cell XML of its sheets' rows, and return how many rows each has."""
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
+        sizes = [
+            _write_sheet(package.open(f"xl/{_SHEET_PART.format(number)}", "w"), rows_xml)
+            for number, rows_xml in enumerate(sheets, start=1)
+        ]
         for name, xml in _FIXED_PARTS.items():
-            package.writestr(name, xml)
-        with io.TextIOWrapper(package.open(_SHEET_PART, "w"), "utf-8", newline="") as sheet:
-            sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
-            for row_no, cells in enumerate(rows_xml, start=1):
-                sheet.write(f'<row r="{row_no}">{cells.replace(_ROW_NUMBER, str(row_no))}</row>')
-            sheet.write("</sheetData></worksheet>")
-    return row_no
+            entries = map(_SHEET_ENTRIES.get(name, "").format, range(1, len(sizes) + 1))
+            package.writestr(name, xml.format("".join(entries)))
+    return sizes
 
 
 def _write_files(
-    lines: DataFrame, headings: Iterable[str], root: SharedPath, drafts: SharedPath
+    lines: DataFrame, headings: Iterable[str], root: SharedPath, drafts: SharedPath, limit: int
 ) -> DataFrame:
     """Write runs of ``(owner, path, xml, needs_escape)`` under ``root``, and list them."""
     drafts.make_folder()
@@ -145,7 +171,6 @@ def _write_files(
     )
 
     def rows_xml(file_lines: Iterable[tuple]) -> Iterator[str]:
-        yield heading_row
         for _, _, xml, needs_escape in file_lines:
             if xml is not None:
                 yield _escape_characters(xml) if needs_escape else xml
@@ -154,9 +179,11 @@ def _write_files(
         all_lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         written = []
         for (owner, path), file_lines in groupby(all_lines, itemgetter(0, 1)):
+            sheets = _into_sheets(heading_row, rows_xml(file_lines), limit)
             with publish_file(f"{folder}/{path}", draft_folder) as stream:
-                n_rows = _write_package(stream, rows_xml(file_lines)) - 1
-            written.append({"owner": owner, "path": path, "n_rows": n_rows})
+                sizes = _write_package(stream, sheets)
+            counts = {"n_rows": sum(sizes) - len(sizes), "n_sheets": len(sizes)}
+            written.append({"owner": owner, "path": path, **counts})
         yield pa.RecordBatch.from_pylist(written, _MANIFEST)
 
     return lines.mapInArrow(write, from_arrow_schema(_MANIFEST))
@@ -187,15 +214,19 @@ def write_workbooks(
     file_path: str,
     order_by: Sequence[str],
     groups: DataFrame | None = None,
-    rows_per_workbook: int = ROWS_PER_WORKBOOK,
+    rows_per_sheet: int = ROWS_PER_SHEET,
+    one_sheet_each: bool = False,
 ) -> DataFrame:
-    """A workbook per group with the columns ``{name: heading}``, as ``(owner, path, n_rows)``.
+    """A workbook per group with the columns ``{name: heading}``, listed as by ``manifest``.
 
     The files are written when the result is computed, and each moves from ``drafts`` when whole.
     ``rows`` is read more than once, so it should be stored. ``file_path`` is the SQL for a group's
-    own path below ``root``; a group that overflows ``NAME.xlsx`` goes on in ``NAME.2.xlsx`` and so
-    on. The values in ``groups`` get a workbook even without rows.
+    own path below ``root``. A group that overflows a sheet goes on in further sheets, or with
+    ``one_sheet_each`` in ``NAME.2.xlsx`` and so on. The values in ``groups`` get a workbook even
+    without rows.
     """
+    if not 0 < rows_per_sheet <= ROWS_PER_SHEET:
+        raise ValueError(f"A sheet holds 1 to {ROWS_PER_SHEET} rows, not {rows_per_sheet}")
     kinds = {name: rows.schema[name].dataType for name in headings}
     cells = [_cell_xml(col_no, *column) for col_no, column in enumerate(kinds.items())]
     texts = ["''", *[name for name, kind in kinds.items() if isinstance(kind, StringType)]]
@@ -206,7 +237,10 @@ def write_workbooks(
         xml=f"if(_is_row, concat_ws('', {', '.join(cells)}), NULL)",
         needs_escape=f"concat_ws(' ', {', '.join(texts)}) RLIKE {literal(_NEEDS_ESCAPE)}",
     )
-    placed = derive(_with_volumes(rows, group_by, order_by, rows_per_workbook), _is_row="true")
+    if one_sheet_each:
+        placed = derive(_with_volumes(rows, group_by, order_by, rows_per_sheet), _is_row="true")
+    else:
+        placed = derive(rows, _volume="1", _is_row="true")
     if groups is not None:
         placed = union_all([placed, groups.selectExpr(group_by, "1 AS _volume")])
 
@@ -217,7 +251,7 @@ def write_workbooks(
         .sortWithinPartitions(group_by, "_volume", *order_by)
         .select(*line)
     )
-    return _write_files(lines, headings.values(), root, drafts)
+    return _write_files(lines, headings.values(), root, drafts, rows_per_sheet)
 
 
 class WorkbookFolder(VersionedFolder):
@@ -235,7 +269,7 @@ class WorkbookFolder(VersionedFolder):
         return self.manifest().withColumnRenamed("owner", group_by)
 
     def manifest(self) -> DataFrame:
-        """The ``owner`` (its group), relative ``path`` and ``n_rows`` of each current workbook."""
+        """Each workbook's ``owner`` (its group), relative ``path``, ``n_rows`` and ``n_sheets``."""
         reader = self.root.spark.read.schema(from_arrow_schema(_MANIFEST))
         return reader.parquet(str(self.current_folder() / "manifest"))
 

@@ -4,6 +4,7 @@ import zipfile
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from xml.etree.ElementTree import fromstring
 
 import pyarrow.parquet as pq
 import pytest
@@ -91,7 +92,7 @@ def test_written_workbook_reads_back_exactly(spark, out):
     headings = {name: f"<{name}>" for name in rows.columns}
     grouped = rows.selectExpr("*", "'g' AS team")
     manifest = folder.replace(grouped, headings, **BY_TEAM)
-    assert_rows(manifest, [("g", "g.xlsx", 2)])
+    assert_rows(manifest, [("g", "g.xlsx", 2, 1)])
 
     content = Path(f"{folder.files_folder()}/g.xlsx").read_bytes()
     assert list(sheet_rows(io.BytesIO(content))) == [
@@ -216,11 +217,11 @@ def test_published_workbooks_keep_their_paths_and_a_rerun_replaces_them(
 ):
     name = "saida/VR_MENSAL_CALCULADA.xlsx"
     reasons = dict.fromkeys(["a/old", "c", "d"], "failed_validation")
-    reasons["../b"] = "unsafe_folder_name"
     assert_rows(
         workbooks.voucher_outbox_publish(spark, landing_dir, str(out)),
         [
             ("a", "published", f"a/{name}", f"{out}/a/{name}", 3, 2200),
+            ("../b", "published", f"_../b/{name}", f"{out}/_../b/{name}", 2, 440),
             ("", "published", name, f"{out}/{name}", 0, 0),
             *[(folder, "rejected", None, None, None, None) for folder in reasons],
         ],
@@ -232,11 +233,51 @@ def test_published_workbooks_keep_their_paths_and_a_rerun_replaces_them(
     assert_rows(again, [("a", "published", f"a/{name}", f"{out}/a/{name}", 1, 880)])
     (_, headings), (_, row) = sheet_rows(f"{out}/a/{name}")
     assert (headings, row[0]) == (list(REPORT_HEADINGS.values()), "9")
-    assert len(list(tmp_path.rglob("*.xlsx"))) == 2
+    assert len(list(tmp_path.rglob("*.xlsx"))) == 3
     with pytest.raises(ValueError, match="relative path"):
         workbooks.voucher_report_publish(spark, later, str(out), "../report.xlsx")
 
 
+def test_an_overflowing_report_goes_on_in_further_sheets_of_its_one_workbook(spark, tmp_path, out):
+    staff = {"three": range(1, 26), "two": range(1, 21)}
+    folders = [payroll_folder(name, ATIVOS=active_list(*ids)) for name, ids in staff.items()]
+    data = write_tables(tmp_path / "in", landing_files=sum(folders, []))
+    result = workbooks.voucher_report_publish(spark, data, str(out), "r.xlsx", rows_per_sheet=10)
+    assert_rows(
+        result.select("status", "relative_path", "n_rows", "total_amount"),
+        [("published", "three/r.xlsx", 25, 25 * 880), ("published", "two/r.xlsx", 20, 20 * 880)],
+    )
+    assert len(list(Path(str(out)).rglob("*.xlsx"))) == 2
+    for (name, ids), n_sheets in zip(staff.items(), (3, 2)):
+        path = f"{out}/{name}/r.xlsx"
+        for sheet_no in range(n_sheets):
+            headings, *rows = (cells for _, cells in sheet_rows(path, sheet_no))
+            assert headings == list(REPORT_HEADINGS.values())
+            assert [int(row[0]) for row in rows] == list(ids[10 * sheet_no :][:10])
+        with zipfile.ZipFile(path) as package:
+            parts = {f"/{part}": fromstring(package.read(part)) for part in package.namelist()}
+        declared = {entry.get("PartName") for entry in parts["/[Content_Types].xml"]}
+        sheets = {part for part in parts if "worksheets/" in part}
+        assert len(sheets) == len(parts["/xl/workbook.xml"][0]) == n_sheets and sheets <= declared
+
+
+def test_a_sheet_is_filled_to_the_last_row_that_the_format_allows(spark, out):
+    rows = spark.range(1_048_577).selectExpr("id", "'g' AS team")
+    folder = WorkbookFolder(out)
+    assert_rows(folder.replace(rows, {"id": "id"}, **BY_TEAM), [("g", "g.xlsx", 1_048_577, 2)])
+    overflow = list(sheet_rows(f"{folder.files_folder()}/g.xlsx", 1))
+    assert overflow == [(0, ["id"]), (1, ["1048575"]), (2, ["1048576"])]
+
+
+def test_no_folder_name_leads_outside_or_onto_another_folders_path(spark, tmp_path, out):
+    paths = {"a/..": "a/_..", "a/_..": "a/__..", "/a//.": "_/a/_/_.", "_/": "__/_", "...": "..."}
+    data = write_tables(tmp_path / "in", landing_files=sum(map(payroll_folder, paths), []))
+    result = workbooks.voucher_report_publish(spark, data, str(out), "r.xlsx")
+    expected = {folder: f"{out}/{path}/r.xlsx" for folder, path in paths.items()}
+    assert_rows(result.select("folder", "report_path"), expected.items())
+    assert set(map(str, tmp_path.rglob("*.xlsx"))) == set(expected.values())
+
+
 def test_loading_a_folder_again_replaces_only_its_rows(spark, landing_dir, tmp_path, out):
     loaded = workbooks.workbook_records_load(spark, landing_dir, str(out))
     movements = loaded.where("folder = 'a' AND role != 'employees'")
