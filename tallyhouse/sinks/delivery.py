@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sql import SqlFunction
+from tallyhouse.functions.sql import SqlFunction, named
+from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.upserts import latest_per_key
 from tallyhouse.sinks.tables import Table, VersionedFolder, split_for_writing
 from tallyhouse.storage import SharedPath
@@ -29,6 +30,10 @@ Sender = Callable[[str | None, str], tuple[int, str]]
 
 # Only these statuses mean that a document was stored; 202 and 204 do not.
 SUCCESS_STATUSES = (200, 201)
+_RECEIPT = (
+    "access_key string, digest binary, revision int, "
+    "status int, response string, outcome string, round_no int"
+)
 
 
 @dataclass(frozen=True)
@@ -118,10 +123,10 @@ def deliver_documents(
 
 
 class ResumableDelivery:
-    """An outbox with one document per access key, and the receipts of every round of sending.
+    """An outbox with a current document per access key, and the receipts of every round of sending.
 
     A round goes out in portions whose receipts are committed one by one, so a stop costs at most
-    the sends of one portion.
+    the sends of one portion. A receipt has the ``digest`` of the very body that was sent.
     """
 
     def __init__(
@@ -133,18 +138,40 @@ class ResumableDelivery:
         self.receipts = Table(root / "receipts")
 
     def fill_outbox(self, documents: DataFrame, portions: int) -> None:
-        """Store the documents whose access keys the outbox does not hold yet."""
-        receipt = "access_key string, status int, response string, outcome string, round_no int"
-        self.receipts.create(StructType.fromDDL(receipt))
+        """Store the new documents, and as the next ``revision`` those that were corrected.
+
+        A correction takes the place of a body that has failed or still waits, and starts its rounds
+        anew. An invoice whose success is stored is never taken in again.
+        """
+        self.receipts.create(StructType.fromDDL(_RECEIPT))
+        entries = documents.selectExpr("access_key", "body", "unhex(sha2(body, 256)) AS digest")
+        revision = "1"
         if self.outbox.exists():
-            documents = documents.join(self.outbox.read(), "access_key", "anti")
-        portion = F.pmod(F.hash("access_key"), F.lit(portions)).alias("portion")
-        self.outbox.append(documents.select("access_key", "body", portion))
+            delivered = self.receipts.read().where("outcome = 'sent'")
+            current = self.outbox.read().groupBy("access_key").agg(
+                F.expr("max(struct(revision, digest)) AS held")
+            )
+            undelivered = entries.join(delivered, "access_key", "anti")
+            compared = undelivered.join(current, "access_key", "left")
+            entries = compared.where("digest IS DISTINCT FROM held.digest")
+            revision = "coalesce(held.revision, 0) + 1"
+        places = named(revision=revision, portion=f"pmod(hash(access_key), {portions:d})")
+        self.outbox.append(entries.select("access_key", "body", "digest", *places))
 
     def pending(self, round_no: int) -> DataFrame:
-        """The documents with neither a stored success nor a receipt of this or a later round."""
-        settled = f"outcome = 'sent' OR round_no >= {round_no:d}"
-        return self.outbox.read().join(self.receipts.read().where(settled), "access_key", "anti")
+        """The current documents without a stored success or a receipt of this or a later round."""
+        outbox, receipts = self.outbox.read(), self.receipts.read()
+        reasons = {
+            "double('inf')": receipts.where("outcome = 'sent'"),
+            "revision": receipts.where(f"outcome != 'sent' AND round_no >= {round_no:d}"),
+            "revision - 1": outbox.where("revision > 1"),
+        }
+        settled = union_all(
+            rows.selectExpr("access_key AS settled_key", f"{last} AS last_settled")
+            for last, rows in reasons.items()
+        )
+        is_settled = F.expr("access_key = settled_key AND revision <= last_settled")
+        return outbox.join(settled, is_settled, "anti")
 
     def send_round(self, round_no: int, send: Sender, stop_after: int | None = None) -> None:
         """Send what is pending. ``stop_after`` portions end the sitting; call again to resume."""
@@ -156,7 +183,7 @@ class ResumableDelivery:
 
     def last_receipts(self) -> DataFrame:
         """Each invoice's receipt of the last round that sent it."""
-        return latest_per_key(self.receipts.read(), ["access_key"], ["round_no"])
+        return latest_per_key(self.receipts.read(), ["access_key"], ["revision", "round_no"])
 
 
 def write_json_lines(documents: DataFrame, folder: SharedPath, partition_by: str) -> SharedPath:

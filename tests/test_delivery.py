@@ -1,3 +1,4 @@
+import hashlib
 import io
 import json
 import time
@@ -100,6 +101,31 @@ def test_a_rerun_sends_new_invoices_and_more_rounds_retry_failures(spark, tmp_pa
     assert receiver.keys() == {"k0": 1, "k8": 3, "n1": 1}
 
 
+def test_a_corrected_invoice_is_retried_with_its_new_body(spark, tmp_path, out, receiver):
+    def amounts_sent(amount, **options):
+        headers = [(n, key, "", "", "", "", amount) for n, key in enumerate(["k0", "k8"])]
+        data, seen = write_tables(tmp_path / "in", invoice_headers=headers), len(receiver.calls())
+        invoices.invoice_delivery_retry(spark, data, str(out), receiver.send, 1, **options)
+        sent = [(key, json.loads(body)["cabecalho"]) for key, body, _ in receiver.calls()[seen:]]
+        return sorted((key, header["valor_nota_fiscal"]) for key, header in sent)
+
+    assert amounts_sent("1", rounds=1) == [("k0", 1), ("k8", 1)]
+    assert amounts_sent("2", rounds=2) == [("k8", 2), ("k8", 2)]
+    assert amounts_sent("2", rounds=2) == []
+    assert amounts_sent("1", rounds=1) == [("k8", 1)]
+    last = ResumableDelivery(out).last_receipts().where("access_key = 'k8'").first()
+    assert (last.revision, last.round_no) == (3, 1)
+    assert last.digest == hashlib.sha256(receiver.calls()[-1][1].encode()).digest()
+
+
+def test_a_body_corrected_while_it_waits_is_never_sent(spark, out, receiver):
+    delivery = ResumableDelivery(out)
+    for portions, body in enumerate(["old", "new"], start=1):
+        delivery.fill_outbox(spark.sql(f"SELECT 'k0' AS access_key, '{body}' AS body"), portions)
+    delivery.send_round(1, receiver.send)
+    assert [body for _, body, _ in receiver.calls()] == ["new"]
+
+
 @pytest.mark.parametrize("job", [invoices.invoice_delivery_retry, streams.stream_invoice_delivery])
 def test_a_dry_run_does_not_count_as_delivery(spark, tmp_path, out, receiver, job):
     data = write_tables(tmp_path, invoice_headers=[(1, "k0")], invoice_items=[(1, "k0", "x")])
