@@ -51,20 +51,6 @@ def posted_headers(documents: DataFrame) -> DataFrame:
     return placed.select(*_MERGED_COLUMNS)
 
 
-def loaded_since(loaded: DataFrame, merged: DataFrame) -> DataFrame:
-    """The loaded headers that a merged table lacks or states otherwise, unless a post did so."""
-    posted = merged.where("event_id IS NOT NULL").select("access_key")
-    return loaded.subtract(merged.select(*loaded.columns)).join(posted, "access_key", "anti")
-
-
-def not_outdated(headers: DataFrame, merged: DataFrame) -> DataFrame:
-    """The posted headers than which a merged table holds no later post."""
-    arrival = f"struct({', '.join(ARRIVAL_ORDER)})"
-    stored = merged.where("event_id IS NOT NULL").selectExpr("access_key", f"{arrival} AS _stored")
-    compared = lookup(headers, stored, ["access_key"])
-    return compared.where(f"_stored IS NULL OR {arrival} >= _stored").drop("_stored")
-
-
 def apply_documents(tables: InvoiceTables, latest: DataFrame) -> InvoiceTables:
     """Let each latest document replace its invoice's header and all its items, or add them.
 

@@ -17,6 +17,9 @@ from tallyhouse.operators.upserts import latest_per_key
 from tallyhouse.schemas import SALES_CFOPS, WIRE_ITEMS
 from tallyhouse.storage import materialize
 
+# Marks the stored items that are bucketed like their invoices, and among which no key is hot.
+IN_BUCKET = "in_bucket"
+
 
 def current_headers(records: DataFrame, order_by: Sequence[str] = ("header_seq",)) -> DataFrame:
     """One header per non-null access key: the record loaded last."""
@@ -77,6 +80,15 @@ def filter_by_ncm(rows: DataFrame, codes: Sequence[str] | None) -> DataFrame:
     return _filter_by_code(rows, "ncm", codes)
 
 
+def _join_invoices(rows: DataFrame, invoices: DataFrame, how: str) -> DataFrame:
+    """Join bucket by bucket where the rows allow it, and else so that a hot key can be split."""
+    if IN_BUCKET not in rows.columns:
+        return lookup(rows, invoices, ["access_key"], how)
+    crowded = lookup(rows.where(f"{IN_BUCKET} IS NOT TRUE"), invoices, ["access_key"], how)
+    bucketed = rows.where(IN_BUCKET).join(invoices, "access_key", how)
+    return crowded.unionByName(bucketed).drop(IN_BUCKET)
+
+
 @dataclass(frozen=True)
 class InvoiceTables:
     """Typed ``invoices``, one per access key, and typed ``items``.
@@ -113,7 +125,7 @@ class InvoiceTables:
     def lines(self, how: str = "left") -> DataFrame:
         """Every item with its invoice's columns; ``inner`` drops items without an invoice."""
         shared = set(self.items.columns) - {"access_key"}
-        return lookup(self.items, self.invoices.drop(*shared), ["access_key"], how)
+        return _join_invoices(self.items, self.invoices.drop(*shared), how)
 
     def lines_and_bare_invoices(self) -> DataFrame:
         """The inner ``lines``, and a row for each invoice that has none.
@@ -134,9 +146,10 @@ class InvoiceTables:
         """
         item_columns = [name for name in apart_by if name not in self.invoices.columns]
         sums = named(line_total="sum(line_amount)", n_lines="count(*)")
+        item_columns += {IN_BUCKET} & set(self.items.columns)
         per_key = self.items.groupBy("access_key", *item_columns).agg(*sums, *aggregates)
         if item_columns:
-            return lookup(per_key, self.invoices, ["access_key"], how)
+            return _join_invoices(per_key, self.invoices, how)
         return per_key.join(self.invoices, "access_key", how)
 
     def sales(self, cfops: Sequence[str] = SALES_CFOPS) -> DataFrame:

@@ -1,11 +1,10 @@
-"""Keeping the latest row per key."""
+"""Keeping the latest row per key, and finding which updates change a table at all."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import named
 
@@ -27,19 +26,49 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return latest.selectExpr(*rows.columns)
 
 
+def detect_changes(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Each key's latest update, with the target's row as ``stored``, and whether it ``is_change``.
+
+    An update changes nothing if it equals the stored row, nulls included, or comes before it by
+    ``order_by``; a target without those columns is older than any update. The target meets only the
+    updates' keys, so it needs no shuffle while those can be broadcast.
+    """
+    keys = list(keys)
+
+    def compared(names: Sequence[str], operator: str) -> str:
+        new, old = (", ".join(side + name for name in names) for side in ("", "stored."))
+        return f"struct({new}) {operator} struct({old})"
+
+    is_equal = compared([name for name in updates.columns if name in target.columns], "<=>")
+    is_older = compared(order_by, "<") if set(order_by) <= set(target.columns) else "false"
+    met = target.join(updates.select(*keys).distinct(), keys, "semi")
+    paired = latest_per_key(updates, keys, order_by).join(
+        met.selectExpr(*keys, "struct(*) AS stored"), keys, "left"
+    )
+    return paired.selectExpr("*", f"stored IS NULL OR NOT ({is_equal} OR {is_older}) AS is_change")
+
+
+def apply_changes(target: DataFrame, detected: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target with the rows that ``detect_changes`` found to differ replaced or appended."""
+    changes = detected.where("is_change").select(*target.columns)
+    return target.join(changes.select(*keys), list(keys), "anti").unionByName(changes)
+
+
 def upsert_table(
     target: DataFrame, updates: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """Merge ``updates`` into a ``target`` that has one row per key, mapping columns by name.
 
-    A key's latest update replaces the whole row, nulls included, or is appended. The result has
-    the target's columns and ``action``: ``updated``, ``inserted`` or ``kept``. The target meets
-    only the updates' keys, so it needs no shuffle while those can be broadcast.
+    A key's latest update replaces the whole row, nulls included, unless that row is later, or else
+    is appended. The result has the target's columns, ``action`` (``updated`` even by equal values,
+    ``inserted`` or ``kept``) and ``is_change``, by which a writer can leave all else alone.
     """
-    keys = list(keys)
-    changed = updates.select(*keys).distinct()
-    kept = target.join(changed, keys, "anti").withColumn("action", F.lit("kept"))
-    known = target.join(changed, keys, "semi").select(*keys, F.lit("updated").alias("action"))
-    latest = latest_per_key(updates, keys, order_by).select(*target.columns)
-    posted = latest.join(known, keys, "left").fillna("inserted", "action")
-    return kept.unionByName(posted).select(*target.columns, "action")
+    kept = target.join(updates.select(*keys).distinct(), list(keys), "anti")
+    posted = detect_changes(target, updates, keys, order_by).selectExpr(
+        *[f"if(is_change, {name}, stored.{name}) AS {name}" for name in target.columns],
+        "nvl2(stored, 'updated', 'inserted') AS action",
+        "is_change",
+    )
+    return posted.unionByName(kept.selectExpr("*", "'kept' AS action", "false AS is_change"))

@@ -86,9 +86,10 @@ def invoice_archive_load(
     )
     headers, items = files.raw("headers"), files.raw("items")
     folder = output_folder(spark, output, "invoice_archive_load")
+    winners = winning_tables(files.headers, files.items, numbers)
     store, *_ = concurrently(
         spark,
-        lambda: InvoiceStore(folder).replace(winning_tables(files.headers, files.items, numbers)),
+        lambda: InvoiceStore(folder).replace(winners, sized_by=items),
         lambda: Table(folder / "unusable_archives").replace(files.unusable),
         lambda: Table(folder / "keyless_headers").replace(keyless(headers)),
         lambda: Table(folder / "orphans").replace(orphan_items(items, headers, KEY_IN_ARCHIVE)),

@@ -116,9 +116,10 @@ def invoice_delivery_retry(
     """Deliver every invoice, send those that failed once more, and return each one's last receipt.
 
     An invoice is tried in at most ``rounds`` rounds. Run again with the same ``output``, the job
-    goes on from the stored receipts: it sends the invoices that are new, and with more ``rounds``
-    also those that still fail. Without ``send`` it rehearses a stop: the first round is broken off
-    midway and resumed, against a receiver that has recovered by the second.
+    goes on from the stored receipts: it sends the invoices that are new or were corrected since
+    they failed, and with more ``rounds`` also those that still fail. Without ``send`` it rehearses
+    a stop: the first round is broken off midway and resumed, against a receiver that has recovered
+    by the second.
     """
     tables = scan_invoice_tables(spark, data_dir)
     documents = with_json_body(nest_invoices(tables.invoices, tables.items), "access_key")
@@ -140,26 +141,24 @@ def invoice_header_merge(
     """Merge the posted documents into the ``merged_headers`` table, replacing or adding rows.
 
     The table takes in the loaded invoices first; turn ``reload`` off if those are unchanged since
-    the last run. Only months with a posted invoice are rewritten, and the table stays readable in
-    its old state until they are. Requests without a document go to ``rejected_requests``. The
-    analytics jobs take ``output`` as their data folder, and read the items from ``data_dir``.
+    the last run. Only months in which a header changes are rewritten, so the same requests write
+    nothing the second time, and the table stays readable in its old state until the write is done.
+    Requests without a document go to ``rejected_requests``. The analytics jobs take ``output`` as
+    their data folder, and read the items from ``data_dir``.
     """
     folder = output_folder(spark, output, "invoice_header_merge")
     table = MergedHeaders(folder)
-    is_rerun = table.exists()
 
     def load_target() -> None:
         loaded = feed.as_merge_target(read_loaded_invoices(spark, data_dir))
-        if not is_rerun:
+        if not table.exists():
             table.start(loaded, SharedPath(spark, str(data_dir)))
         elif reload:
-            table.merge(materialize(feed.loaded_since(loaded, table.headers())))
+            table.merge(loaded)
 
     requests = without_accepted_bodies(parse_requests(read_requests(spark, data_dir)))
     _, parsed = concurrently(spark, load_target, lambda: materialize(requests.drop("items")))
     posted = feed.posted_headers(accepted_documents(parsed))
-    if is_rerun:
-        posted = materialize(feed.not_outdated(posted, table.headers()))
     merged, _ = concurrently(
         spark,
         lambda: table.merge(posted),

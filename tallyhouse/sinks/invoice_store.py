@@ -6,127 +6,169 @@ from collections.abc import Collection, Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.execution import concurrently
-from tallyhouse.functions.sql import literal
-from tallyhouse.operators.columns import union_all
-from tallyhouse.operators.invoices import InvoiceTables
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.operators.columns import derive
+from tallyhouse.operators.invoices import IN_BUCKET, InvoiceTables
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.upserts import upsert_table
+from tallyhouse.operators.upserts import apply_changes, detect_changes
 from tallyhouse.schemas import ARRIVAL_ORDER
+from tallyhouse.sinks.buckets import BucketPlan, Buckets
 from tallyhouse.sinks.tables import Version, VersionedFolder, split_for_writing
-from tallyhouse.storage import SharedPath
+from tallyhouse.storage import NO_SUCCESS_FILE, SharedPath, materialize
 
 # ``None`` is the month of invoices without a date.
 Months = Collection[str | None]
 
-
-def _in_months(months: Months) -> Column:
-    return F.coalesce("issue_month", F.lit("")).isin([month or "" for month in months])
+_MONTH = "issue_month"
+_KEY = ["access_key"]
 
 
-def _by_month(rows: DataFrame) -> DataFrame:
-    return split_for_writing(rows, ["issue_month"])
+def _in_months(months: Months) -> Column:
+    names = literal([month or "" for month in months])
+    return F.expr(f"array_contains({names}, coalesce({_MONTH}, ''))")
 
 
-def _version_of(path: Column) -> Column:
-    """The number of the version folder that a path lies in."""
-    return F.substring_index(F.substring_index(path, "/table_version=", -1), "/", 1).cast("long")
+def _folder_name(month: str | None) -> str:
+    return f"{_MONTH}={month or '__HIVE_DEFAULT_PARTITION__'}"
 
 
 class _MonthFolders(VersionedFolder):
-    """Tables that are committed together. A version holds all months, or replaces some.
+    """Tables that are committed together. A version writes all months, or replaces some.
 
-    One that replaces some lists them in its small table ``months``, also those left without rows.
+    Its commit names the version folder that holds each live month, so a reader opens one commit
+    and scans no outdated copy, however often months were rewritten.
     """
 
+    bucketed: Collection[str] = ()
+
     def _publish(
         self, tables: Mapping[str, DataFrame], months: Months | None, **facts: Any
     ) -> None:
-        if months is not None and self.exists():
-            tables, months = self._fit_to_stored(tables, months)
-        facts["schemas"] = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        with self.new_version(complete=months is None, **facts) as folder:
-            writes = [
-                partial(rows.write.parquet, str(folder / name), partitionBy="issue_month")
-                for name, rows in tables.items()
-            ]
-            if months is not None:
-                writes.append(partial(self._write_months, folder, months))
-            concurrently(self.root.spark, *writes)
-
-    def _fit_to_stored(
-        self, tables: Mapping[str, DataFrame], months: Months
-    ) -> tuple[Mapping[str, DataFrame], Months | None]:
-        """One scan needs one schema: keep all stored columns, and write anew if a type changes."""
-        live = self.live_versions()
-        kept = {name: self._read(name, live).where(~_in_months(months)) for name in tables}
-        fitted = {name: union_all([tables[name], kept[name].limit(0)]) for name in tables}
-        if all(set(kept[name].dtypes) <= set(fitted[name].dtypes) for name in tables):
-            return fitted, months
-        return {name: union_all([tables[name], kept[name]]) for name in tables}, None
-
-    def _write_months(self, folder: SharedPath, months: Months) -> None:
-        pairs = self.root.spark.range(1, numPartitions=1).select(
-            _version_of(F.lit(str(folder))).alias("version"),
-            F.expr(f"explode({literal([month or '' for month in months])})").alias("month"),
-        )
-        pairs.write.parquet(str(folder / "months"))
-
-    def _read(self, name: str, live: list[Version]) -> DataFrame:
-        spark, schema = self.root.spark, StructType.fromJson(live[0].facts["schemas"][name])
-        # The option lets one scan take month folders from beneath several parents.
-        reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
-        rows = reader.parquet(*[str(folder / name) for folder, _ in live])
-        if lists := [str(folder / "months") for folder, _ in live[:-1]]:
-            pairs = spark.read.schema("version long, month string").parquet(*lists)
-            newest = pairs.groupBy("month").agg(F.max("version").alias("version"))
-            same_month = F.coalesce(rows["issue_month"], F.lit("")) == newest["month"]
-            outdated = _version_of(rows["_metadata.file_path"]) < newest["version"]
-            rows = rows.join(newest, same_month & outdated, "anti")
+        live = {name: {} for name in tables}
+        if months is not None and (earlier := self.newest()):
+            self._require_stored_columns(tables, earlier)
+            replaced = set(map(_folder_name, months))
+            for name, homes in earlier.facts["live"].items():
+                live[name] = {month: home for month, home in homes.items() if month not in replaced}
+
+        def write(name: str, folder: SharedPath) -> None:
+            if name in self.bucketed:
+                Buckets(*facts["buckets"]).write(tables[name], folder / name, [_MONTH])
+            else:
+                writer = tables[name].write.options(**NO_SUCCESS_FILE)
+                writer.parquet(str(folder / name), partitionBy=_MONTH)
+            written = [month for month in (folder / name).names() if month.startswith(_MONTH)]
+            live[name] |= dict.fromkeys(written, str(folder).rpartition("/")[2])
+
+        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+        with self.new_version(schemas=schemas, live=live, **facts) as folder:
+            concurrently(self.root.spark, *[partial(write, name, folder) for name in tables])
+
+    def _require_stored_columns(self, tables: Mapping[str, DataFrame], stored: Version) -> None:
+        for name in tables.keys() & stored.facts["schemas"].keys():
+            schema = StructType.fromJson(stored.facts["schemas"][name])
+            columns = {(field.name, field.dataType.simpleString()) for field in schema}
+            if differing := sorted({column for column, _ in columns ^ set(tables[name].dtypes)}):
+                raise ValueError(
+                    f"The {name} differ from those in {self.root} in {', '.join(differing)}. "
+                    "Publish all months to change the columns."
+                )
+
+    def _read(self, name: str, version: Version, like: str | None = None) -> DataFrame:
+        schema = StructType.fromJson(version.facts["schemas"][like or name]).toNullable()
+        root = self.root.qualified()
+        folders = {
+            month.partition("=")[2]: f"{root}/{home}/{name}/{month}"
+            for month, home in version.facts["live"][name].items()
+        }
+        if name in self.bucketed:
+            buckets = Buckets(*version.facts["buckets"])
+            rows = buckets.read_partitions(version.folder / name, schema, _MONTH, folders)
+        else:
+            # The second option lets one scan take month folders from beneath several parents.
+            reader = self.root.spark.read.options(basePath=root, ignoreInvalidPartitionPaths=True)
+            rows = reader.schema(schema).parquet(*folders.values() or [str(version.folder / name)])
         return rows.selectExpr(*schema.names)
 
     def headers(self) -> DataFrame:
-        return self._read("headers", self.live_versions())
+        return self._read("headers", self.live_versions()[0])
+
+    def superseded_folders(self) -> list[SharedPath]:
+        """The older versions without a live month, and the outdated months of the others."""
+        newest = self.newest()
+        homes = newest.facts["live"] if newest else {}
+        live = {self.root / v / name / month for name in homes for month, v in homes[name].items()}
+        found = []
+        for version in super().superseded_folders():
+            tables = [version / name for name in homes]
+            months = [table / month for table in tables for month in table.names()]
+            outdated = [month for month in months if month not in live]
+            found += [version] if outdated == months else outdated
+        return found
 
 
 def items_by_month(tables: InvoiceTables, how: str = "inner") -> InvoiceTables:
     """Give each item its invoice's month. With ``left``, items without an invoice stay too."""
     if tables.split_by_month:
         return tables
-    months = tables.invoices.select("access_key", "issue_month")
-    items = lookup(tables.items, months, ["access_key"], how)
+    months = tables.invoices.select("access_key", _MONTH)
+    items = lookup(tables.items, months, _KEY, how)
     return InvoiceTables(tables.invoices, items, split_by_month=True)
 
 
 class InvoiceStore(_MonthFolders):
     """A header table and an item table that change in one commit.
 
-    An item lies in the month of its invoice.
+    An item lies in the month of its invoice, and both tables are bucketed by access key, so that
+    they join without a shuffle. The items of crowded invoices lie apart, unbucketed, and are joined
+    by a shuffle that Spark can split.
     """
 
+    bucketed = ("headers", "items")
+
     def __init__(self, folder: SharedPath):
         super().__init__(folder / "invoice_store")
 
+    def _items(self, version: Version) -> DataFrame:
+        items = self._read("items", version).withColumn(IN_BUCKET, F.lit(True))
+        if not version.facts["live"].get("crowded_items"):
+            return items
+        crowded = self._read("crowded_items", version, like="items")
+        return items.union(crowded.withColumn(IN_BUCKET, F.lit(False)))
+
     def items(self) -> DataFrame:
-        return self._read("items", self.live_versions())
+        return self._items(self.live_versions()[0]).drop(IN_BUCKET)
 
     def read(self) -> InvoiceTables:
-        live = self.live_versions()
-        headers, items = (self._read(name, live) for name in ("headers", "items"))
-        return InvoiceTables(headers, items, split_by_month=True)
+        version = self.live_versions()[0]
+        return InvoiceTables(self._read("headers", version), self._items(version), True)
 
-    def replace(self, tables: InvoiceTables, months: Months | None = None) -> InvoiceTables:
+    def replace(
+        self, tables: InvoiceTables, months: Months | None = None, sized_by: DataFrame | None = None
+    ) -> InvoiceTables:
         """Publish all months anew, or only these. Items that have no month yet need an invoice.
 
-        If a correction moved an invoice, name both its old month and its new one.
+        If a correction moved an invoice, name both its old month and its new one. Single months
+        must have the stored columns. The buckets are ``sized_by`` the items' keys, or by those of
+        a table that holds at least these and is cheaper to read.
         """
+        earlier = None if months is None else self.newest()
+        plan = BucketPlan.measure(
+            tables.items if sized_by is None else sized_by,
+            "access_key",
+            earlier and Buckets(*earlier.facts["buckets"]),
+        )
         tables, chosen = items_by_month(tables), "true" if months is None else _in_months(months)
-        both = {"headers": tables.invoices, "items": tables.items}
-        self._publish({name: _by_month(rows.where(chosen)) for name, rows in both.items()}, months)
+        items, crowded = plan.divide(tables.items.drop(IN_BUCKET).where(chosen))
+        parts = {"headers": tables.invoices.where(chosen), "items": items}
+        if crowded is not None:
+            parts["crowded_items"] = split_for_writing(crowded, [_MONTH])
+        self._publish(parts, months, buckets=plan.buckets)
         return self.read()
 
 
@@ -138,27 +180,36 @@ class MergedHeaders(_MonthFolders):
 
     def start(self, headers: DataFrame, item_folder: SharedPath) -> None:
         """Store the first headers, and the data folder that holds their items."""
-        self._publish({"headers": _by_month(headers)}, None, item_folder=item_folder.qualified())
+        loaded = split_for_writing(derive(headers, was_loaded="true"), [_MONTH])
+        self._publish({"headers": loaded}, None, item_folder=item_folder.qualified())
 
     def item_folder(self) -> str:
-        return self.live_versions()[-1].facts["item_folder"]
+        return self.live_versions()[0].facts["item_folder"]
 
     def headers(self) -> DataFrame:
-        return super().headers().drop("action")
+        return super().headers().drop("was_loaded")
 
     def merge(self, updates: DataFrame) -> DataFrame:
         """Upsert headers, and return the whole table with the ``action`` of this merge.
 
-        Only the months that gain or lose a header are written, and their other rows need no
-        shuffle while the updates' keys can be broadcast. ``updates`` is read several times.
+        An invoice without an update is ``kept``. One with an update, even an equal or outdated one,
+        is ``inserted`` if a post brought it into the table and else ``updated``, so the same
+        updates give the same result again. Only months in which a header really changes are
+        written, and their other rows need no shuffle while the changed keys can be broadcast.
         """
-        stored = self.headers()
-        replaced = stored.join(updates.select("access_key").distinct(), "access_key", "semi")
-        touched = replaced.select("issue_month").union(updates.select("issue_month")).distinct()
-        months = [month for (month,) in touched.collect()]
-        if months:
-            target = stored.where(_in_months(months))
-            merged = upsert_table(target, updates, ["access_key"], ARRIVAL_ORDER)
+        stored, touched = super().headers(), Observation()
+        detected = derive(
+            detect_changes(stored, updates, _KEY, ARRIVAL_ORDER),
+            was_loaded="coalesce(stored.was_loaded, event_id IS NULL)",
+        )
+        months_of = "collect_set(if(is_change AND {}, coalesce({}, ''), NULL))".format
+        sides = named(
+            gaining=months_of("true", _MONTH),
+            losing=months_of("stored IS NOT NULL", f"stored.{_MONTH}"),
+        )
+        detected = materialize(detected.observe(touched, *sides).drop("stored"))
+        if months := {*touched.get["gaining"], *touched.get["losing"]}:
+            merged = apply_changes(stored.where(_in_months(months)), detected, _KEY)
             self._publish({"headers": merged}, months, item_folder=self.item_folder())
-        action = F.when(_in_months(months), F.col("action")).otherwise("kept")
-        return super().headers().withColumn("action", action if months else F.lit("kept"))
+        actions = detected.selectExpr(*_KEY, "if(was_loaded, 'updated', 'inserted') AS action")
+        return self.headers().join(actions, _KEY, "left").fillna("kept", "action")

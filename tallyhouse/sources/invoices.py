@@ -29,7 +29,7 @@ from tallyhouse.schemas import (
 from tallyhouse.sinks.invoice_store import InvoiceStore, MergedHeaders
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.storage import SharedPath
+from tallyhouse.storage import SharedPath, materialize
 
 ITEM_READERS = {
     "quantity": to_rate,
@@ -107,8 +107,8 @@ def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_invoice_tables(spark: SparkSession, data_dir: str) -> InvoiceTables:
     """Invoices and items, from raw tables, a published store or merged headers.
 
-    A store is already typed and free of repeated headers, and a question about a period reads
-    only that period's folders.
+    A store is already typed and free of repeated headers, its tables join without a shuffle, and a
+    question about a period reads only that period's folders.
     """
     folder = SharedPath(spark, str(data_dir))
     if MergedHeaders(folder).exists():
@@ -127,7 +127,7 @@ def scan_invoice_csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     def scan(ending: str, names: Mapping[str, str], sequence: str) -> tuple[DataFrame, DataFrame]:
         pattern = str(SharedPath(spark, str(folder)) / f"*{ending}")
         files = CsvFiles.scan(spark, pattern).requiring(names["access_key"])
-        return files.select(names, sequence), files.unreadable
+        return materialize(files.select(names, sequence)), files.unreadable
 
     (headers, bad_headers), (items, bad_items) = concurrently(
         spark,

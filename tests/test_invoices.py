@@ -12,12 +12,13 @@ from tallyhouse.operators.columns import MissingColumnsError, derive
 from tallyhouse.operators.invoices import InvoiceTables
 from tallyhouse.operators.upserts import upsert_table
 from tallyhouse.plans import invoices, totals
+from tallyhouse.plans.invoices_sql import INVOICE_HEADER_MERGE
 from tallyhouse.plans.totals_sql import SALES_TOTAL
 from tallyhouse.sinks.invoice_store import InvoiceStore, MergedHeaders
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.requests import parse_requests
 from tests.builders import HEADER_NAMES, ITEM_NAMES, NOON, csv_bytes, drop_column, write_tables
-from tests.comparing import assert_matches_sql, assert_rows, plan_of
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_scanned
 from tests.odd_rows import document
 
 HEADERS = [
@@ -89,7 +90,7 @@ def test_one_month_is_rewritten_alone(spark, tmp_path, out):
 
 
 def month_tables(spark, rows, schema="issue_month string, n int"):
-    frame = spark.createDataFrame(rows, schema).coalesce(1)
+    frame = derive(spark.createDataFrame(rows, schema).coalesce(1), access_key="'k'")
     return InvoiceTables(frame, frame, split_by_month=True)
 
 
@@ -102,26 +103,41 @@ def test_rewritten_and_emptied_months_are_read_in_one_scan(spark, out):
         plan = plan_of(rows.where("issue_month = '2025-02'"))
         (scan,) = [line for line in plan.splitlines() if "PartitionFilters" in line]
         assert "= 2025-02" in scan
-        assert_rows(rows, [("2025-01", 1), ("2025-02", 3), ("2025-02", 3), (None, 2)])
+        expected = [("2025-01", 1), ("2025-02", 3), ("2025-02", 3), (None, 2)]
+        assert_rows(rows.select("issue_month", "n"), expected)
 
 
-def test_months_may_differ_in_their_columns_and_types(spark, out):
+def test_after_ten_rewrites_of_a_month_only_live_rows_are_scanned(spark, out):
     store = InvoiceStore(out)
-    noted = month_tables(spark, [("2025-01", 1, "x")], "issue_month string, n int, note string")
-    store.replace(noted, ["2025-01"])
-    stored = store.replace(month_tables(spark, [("2025-02", 2)]), ["2025-02"])
-    assert_rows(stored.invoices, [("2025-01", 1, "x"), ("2025-02", 2, None)])
-    wider = month_tables(spark, [("2025-02", 2.5)], "issue_month string, n double")
-    stored = store.replace(wider, ["2025-02"])
-    assert_rows(stored.invoices, [("2025-01", 1.0, "x"), ("2025-02", 2.5, None)])
+    store.replace(month_tables(spark, [("2025-01", 0), ("2025-02", 0)] * 3))
+    for n in range(1, 11):
+        stored = store.replace(month_tables(spark, [("2025-02", n)] * 3), ["2025-02"])
+    assert rows_scanned(stored.invoices) == rows_scanned(stored.items) == 6
+
+    superseded = [folder.qualified() for folder in store.superseded_folders()]
+    files = [f"file:{file}" for file in Path(str(out)).rglob("*.parquet")]
+    needed = [file for file in files if not file.startswith(tuple(superseded))]
+    assert len(superseded) == 2 + 9 and len(needed) == 4
+    in_use = stored.invoices.inputFiles() + stored.items.inputFiles()
+    assert {Path(file).name for file in in_use} == {Path(file).name for file in needed}
+
+
+@pytest.mark.parametrize(("row", "columns"), [([2.5], "n double"), ([2, "x"], "n int, s string")])
+def test_single_months_must_have_the_stored_columns(spark, out, row, columns):
+    store = InvoiceStore(out)
+    store.replace(month_tables(spark, [("2025-01", 1)]), ["2025-01"])
+    changed = month_tables(spark, [("2025-02", *row)], f"issue_month string, {columns}")
+    with pytest.raises(ValueError, match="Publish all months"):
+        store.replace(changed, ["2025-02"])
+    assert_rows(store.replace(changed).invoices, [("2025-02", *row, "k")])
 
 
 def test_store_answers_like_the_raw_tables_from_one_months_folders(spark, sample_dir, out):
     invoices.invoice_month_store(spark, sample_dir, str(out))
     answer = totals.sales_total(spark, str(out))
-    assert_matches_sql(answer, sample_dir, SALES_TOTAL)
     pruned = [line for line in plan_of(answer).splitlines() if "PartitionFilters" in line]
     assert len(pruned) == 2 and all(">= 2025-04" in line for line in pruned)
+    assert_matches_sql(answer, sample_dir, SALES_TOTAL)
 
 
 def test_a_stop_between_headers_and_items_leaves_the_old_answers(spark, tmp_path, out):
@@ -202,13 +218,43 @@ def test_a_posted_date_moves_sales_and_rewrites_only_its_months(spark, tmp_path,
     merge("2025-01-10", event_id=4)
     written = MergedHeaders(out).current_folder() / "headers"
     assert [name for name in written.names() if "=" in name] == ["issue_month=2025-02"]
-    replaced = spark.read.parquet(str(MergedHeaders(out).current_folder() / "months"))
-    assert_rows(replaced, [(2, "2025-02"), (2, "2025-03")])
+    assert MergedHeaders(out).current_version() == 2
+    assert rows_scanned(MergedHeaders(out).headers()) == 2
     february = Period(date(2025, 2, 1), date(2025, 2, 28))
     assert totals.sales_total(spark, str(out), february).first().total == 10
     assert totals.sales_total(spark, str(out), totals.MARCH_2025).first().total == 0
 
 
+def test_merging_the_same_requests_again_writes_no_header(spark, sample_dir, out):
+    def written():
+        return set(Path(f"{out}/merged_headers").rglob("*"))
+
+    invoices.invoice_header_merge(spark, sample_dir, str(out))
+    after_first = written()
+    again = invoices.invoice_header_merge(spark, sample_dir, str(out))
+    assert_matches_sql(again, sample_dir, INVOICE_HEADER_MERGE)
+    assert written() == after_first
+    assert rows_scanned(MergedHeaders(out).headers()) == again.count()
+
+
+def test_an_upsert_tells_changes_from_equal_and_outdated_updates(spark):
+    def rows(*values):
+        return spark.createDataFrame(values, "key string, version int, value string")
+
+    target = rows(("same", 1, None), ("newer", 1, "x"), ("older", 5, "x"), ("alone", 1, "x"))
+    updates = rows(("same", 1, None), ("newer", 2, None), ("older", 4, "y"), ("new", None, None))
+    assert_rows(
+        upsert_table(target, updates.union(rows(("newer", 0, "z"))), ["key"], ["version"]),
+        [
+            ("same", 1, None, "updated", False),
+            ("newer", 2, None, "updated", True),
+            ("older", 5, "x", "updated", False),
+            ("new", None, None, "inserted", True),
+            ("alone", 1, "x", "kept", False),
+        ],
+    )
+
+
 def test_a_small_upsert_does_not_shuffle_its_target(spark):
     target = spark.range(10**10).selectExpr("id", "0 AS version")
     merged = upsert_table(target, spark.range(2).selectExpr("id", "1 version"), ["id"], ["version"])

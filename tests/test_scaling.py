@@ -28,9 +28,19 @@ from tallyhouse.plans import (
     totals_sql,
     vouchers,
 )
+from tallyhouse.sinks import buckets
+from tallyhouse.sinks.invoice_store import InvoiceStore
 from tallyhouse.sinks.tables import Table
 from tests.builders import NOON, write_tables
-from tests.comparing import assert_matches_sql, assert_rows, plan_of
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_scanned
+
+SPLIT_SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "40k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+}
 
 
 @pytest.fixture
@@ -125,25 +135,42 @@ def documents_of_orphaned_items(spark, data):
     ],
 )
 def test_hot_join_keys_are_split_over_tasks(spark, hot_dir, settings, job, key):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.files.maxPartitionBytes": "40k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
-        }
-    )
+    settings(SPLIT_SMALL_SKEW)
     result = job(spark, hot_dir)
     assert len(result.collect()) == 30_000
     assert re.search(rf"Join\(skew=true\) \[coalesce\({key}", plan_of(result, "simple"))
 
 
-def rows_scanned(frame):
-    """The rows that the Parquet reader hands on to compute a plain filter of a table."""
-    frame.collect()
-    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
+@pytest.mark.parametrize(
+    ("job", "sql", "n_exchanges"),
+    [
+        (totals.invoice_lines, totals_sql.INVOICE_LINES, 0),
+        (totals.sales_total, totals_sql.SALES_TOTAL, 1),
+    ],
+    ids=["lines", "sales"],
+)
+def test_stored_tables_join_without_an_exchange(
+    spark, sample_dir, out, settings, monkeypatch, job, sql, n_exchanges
+):
+    monkeypatch.setattr(buckets, "MOST_ROWS_PER_BUCKET", 600)
+    invoices.invoice_month_store(spark, sample_dir, str(out))
+    invoices.invoice_month_store(spark, sample_dir, str(out), months=["2025-04", None])
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = job(spark, str(out))
+    stored = f"FROM ({sql}) WHERE header_seq IS NOT NULL" if "header_seq" in result.columns else sql
+    assert_matches_sql(result, sample_dir, stored)
+    plan = plan_of(result, "simple").partition("Initial Plan")[0]
+    assert plan.count("Bucketed: true") == 2 and plan.count("Exchange") == n_exchanges
+
+
+def test_a_crowded_invoice_swells_no_bucket_and_its_join_is_split(spark, hot_dir, out, settings):
+    settings(SPLIT_SMALL_SKEW)
+    invoices.invoice_month_store(spark, hot_dir, str(out))
+    items = InvoiceStore(out).read().items
+    assert_rows(items.where("NOT in_bucket").groupBy("access_key").count(), [("1", 10_000)])
+    lines = totals.invoice_lines(spark, str(out))
+    assert_rows(lines, totals.invoice_lines(spark, hot_dir).dropna(subset="header_seq").collect())
+    assert re.search(r"Join\(skew=true\) \[coalesce\(access_key", plan_of(lines, "simple"))
 
 
 def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, out, monkeypatch):
