@@ -26,6 +26,7 @@ from tallyhouse.schemas import RATE, REPORT_HEADINGS, STATES
 STANDING_SHEETS = ("employees", "union_calendar", "state_rates")
 MOVEMENT_SHEETS = ("admissions", "vacations", "terminations", "exclusion_lists")
 
+_COPIES = "n_copies"
 _PERSON = ("employee_id",)
 _TERMINATION = ("termination_date", "termination_notice", "unreadable_termination_date")
 _MEMBERSHIP = {"listed": "bool_or(list_name IS NOT NULL)", "lists": "collect_set(list_name)"}
@@ -101,7 +102,8 @@ def union_exclusions(lists: Sequence[DataFrame], person: Sequence[str] = _PERSON
 
 def sum_vacation_days(rows: DataFrame, keys: Sequence[str] = _PERSON) -> DataFrame:
     """The days off per person, or per finer ``keys``, and the ``n_rows`` that were summed."""
-    sums = named(vacation_days="sum(vacation_days)", n_rows="count(*)")
+    weight = _COPIES if _COPIES in rows.columns else "1"
+    sums = named(vacation_days=f"sum(vacation_days * {weight})", n_rows=f"sum({weight})")
     return _identified(rows).groupBy(*keys).agg(*sums)
 
 
@@ -111,8 +113,11 @@ def admissions_in_period(admissions: DataFrame, period: Period) -> DataFrame:
 
 
 def stack_movements(inputs: BenefitInputs, period: Period) -> DataFrame:
-    """The four movement sheets as one table, with a person's like rows counted in ``n_rows``."""
-    person = inputs.person
+    """The four movement sheets as one table, with a person's like rows counted in ``n_rows``.
+
+    Sheets whose like rows were counted before say so in ``n_copies``.
+    """
+    person = [*inputs.person, *{_COPIES}.intersection(inputs.vacations.columns)]
     stacked = union_all(
         [
             inputs.exclusion_lists.select(*person, "list_name"),
@@ -121,7 +126,7 @@ def stack_movements(inputs: BenefitInputs, period: Period) -> DataFrame:
             inputs.terminations.selectExpr(*person, *_TERMINATION, "true AS is_termination"),
         ]
     )
-    return sum_vacation_days(stacked, [name for name in stacked.columns if name != "vacation_days"])
+    return sum_vacation_days(stacked, stacked.drop("vacation_days", _COPIES).columns)
 
 
 def join_exclusions(movements: DataFrame, person: Sequence[str] = _PERSON) -> DataFrame:

@@ -21,6 +21,7 @@ from tallyhouse.sources.invoices import read_invoices, read_items
 from tallyhouse.sources.landing import LANDING_TABLE, has_landing_table, read_landing
 from tallyhouse.sources.payroll import read_sheets
 from tallyhouse.sources.requests import REQUEST_SCHEMA
+from tallyhouse.sources.tables import files_revision
 from tallyhouse.storage import SharedPath, output_folder
 from tallyhouse.streaming.backfill import BATCHES, backfill, backfill_files
 from tallyhouse.streaming.invoices import ArchiveIngest, CfopTotals, InvoiceDelivery
@@ -105,8 +106,8 @@ def stream_invoice_delivery(
 ) -> DataFrame:
     """Send invoices as their headers arrive, with one receipt each; a dry run without ``send``."""
     folder = receipts_folder(output_folder(spark, output, "stream_invoice_delivery"), send)
-    items = read_items(spark, data_dir)
-    job = InvoiceDelivery(folder, items, send or rehearsal_receiver, pause_seconds, connections)
+    items, sender = read_items(spark, data_dir), send or rehearsal_receiver
+    job = InvoiceDelivery(folder, items, sender, pause_seconds, connections, files_revision(items))
     return backfill(job, data_dir, ["invoice_headers"], batches=batches)
 
 
@@ -115,7 +116,8 @@ def stream_cfop_totals(
 ) -> DataFrame:
     """Keep the monthly totals per CFOP current as invoice lines arrive."""
     folder = output_folder(spark, output, "stream_cfop_totals")
-    job = CfopTotals(folder, read_invoices(spark, data_dir))
+    invoices = read_invoices(spark, data_dir)
+    job = CfopTotals(folder, invoices, files_revision(invoices))
     return backfill(job, data_dir, ["invoice_items"], batches=batches)
 
 
@@ -129,7 +131,8 @@ def stream_voucher_refresh(
     """Keep every employee's voucher amount current as the payroll movements come in."""
     at_rest = read_sheets(spark, data_dir, *STANDING_SHEETS, policy=policy)
     folder = output_folder(spark, output, "stream_voucher_refresh")
-    job = VoucherRefresh(folder, **at_rest, policy=policy)
+    revision = files_revision(at_rest["employees"])
+    job = VoucherRefresh(folder, **at_rest, policy=policy, revision=revision)
 
     def stack(*sheets: DataFrame) -> DataFrame:
         return movement_feed(dict(zip(MOVEMENT_SHEETS, sheets)))

@@ -16,7 +16,6 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.pruning import SMALL_PAGES, near_keys_of
 from tallyhouse.operators.upserts import latest_per_key
 from tallyhouse.storage import NO_SUCCESS_FILE, SharedPath
 
@@ -35,6 +34,10 @@ def _version_number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _version_name(number: int) -> str:
+    return f"{_VERSION}={number:09d}"
+
+
 def split_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each output folder's rows into few files, while a large folder keeps many tasks."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
@@ -46,23 +49,39 @@ class VersionedFolder:
     def __init__(self, root: SharedPath):
         self.root = root
         self._committed: dict[str, Version] = {}
+        self._last_written: int | None = None
 
     def _folder_names(self) -> list[str]:
         return [name for name in self.root.names() if name.startswith(f"{_VERSION}=")]
 
+    def _wrote_newest(self) -> bool:
+        """Whether this object made the last commit. A stream then need not list all before it."""
+        last = self._last_written
+        return last is not None and not (self.root / _version_name(last + 1)).exists()
+
     @contextmanager
     def new_version(self, *, complete: bool = True, **facts: Any) -> Iterator[SharedPath]:
         """Yield an unused folder to fill, and commit it if that succeeds. One writer at a time."""
-        taken = map(_version_number, self._folder_names())
-        folder = self.root / f"{_VERSION}={max(taken, default=0) + 1:09d}"
+        if self._wrote_newest():
+            number = self._last_written + 1
+        else:
+            number = max(map(_version_number, self._folder_names()), default=0) + 1
+        folder = self.root / _version_name(number)
         yield folder
-        draft = folder / f"{_COMMIT_FILE}.draft"
-        draft.write_text(json.dumps({"complete": complete, **facts}))
+        draft, text = folder / f"{_COMMIT_FILE}.draft", json.dumps({"complete": complete, **facts})
+        draft.write_text(text)
         draft.move_to(folder / _COMMIT_FILE)
+        self._committed = {_version_name(number): Version(folder, json.loads(text))}
+        self._last_written = number
+
+    def _names_newest_first(self) -> Iterator[str]:
+        known = [_version_name(self._last_written)] if self._wrote_newest() else []
+        yield from known
+        yield from (name for name in reversed(self._folder_names()) if name not in known)
 
     def _newest_first(self) -> Iterator[Version]:
-        """The committed versions. These never change, so each commit file is read only once."""
-        for name in reversed(self._folder_names()):
+        """The committed versions. These never change, so a reader opens each commit only once."""
+        for name in self._names_newest_first():
             commit = self.root / name / _COMMIT_FILE
             if name not in self._committed and commit.exists():
                 self._committed[name] = Version(self.root / name, json.loads(commit.read_text()))
@@ -101,19 +120,16 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A Parquet table, split into folders by ``partition_by`` and sorted in each file by ``keys``.
+    """A Parquet table, split into folders by ``partition_by``.
 
     Writes take the ``batch_id`` of the micro-batch that makes them. A batch that is replayed after
     a restart finds its id committed and writes nothing. While its stream is stopped,
     ``table.replace(table.read())`` folds many small folders into one.
     """
 
-    def __init__(
-        self, root: SharedPath, partition_by: Sequence[str] = (), keys: Sequence[str] = ()
-    ):
+    def __init__(self, root: SharedPath, partition_by: Sequence[str] = ()):
         super().__init__(root)
         self.partition_by = list(partition_by)
-        self.keys = list(keys)
 
     def create(self, schema: StructType) -> None:
         """Start the table empty, unless it exists."""
@@ -139,6 +155,9 @@ class Table(VersionedFolder):
             raise RuntimeError(f"{self.root} is past batch {batch_id}: was its checkpoint lost?")
         return last is not None and batch_id == last
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.newest().facts["schema"])
+
     def read(self) -> DataFrame:
         live = self.live_versions()
         schema = StructType.fromJson(live[0].facts["schema"])
@@ -154,10 +173,8 @@ class Table(VersionedFolder):
             "schema": rows.schema.jsonValue(),
             "batch_id": self._last_batch_id() if batch_id is None else batch_id,
         }
-        rows, options = split_for_writing(rows, self.partition_by), {}
-        if self.keys:
-            rows, options = rows.sortWithinPartitions(*self.partition_by, *self.keys), SMALL_PAGES
-        writer = rows.write.options(**NO_SUCCESS_FILE, **options).partitionBy(self.partition_by)
+        rows = split_for_writing(rows, self.partition_by)
+        writer = rows.write.options(**NO_SUCCESS_FILE).partitionBy(self.partition_by)
         with self.new_version(complete=complete, **facts) as folder:
             writer.parquet(str(folder))
 
@@ -169,7 +186,8 @@ class UpsertTable(Table):
     """
 
     def __init__(self, root: SharedPath, keys: Sequence[str], order_by: Sequence[str]):
-        super().__init__(root, keys=keys)
+        super().__init__(root)
+        self.keys = list(keys)
         self.order_by = list(order_by)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
@@ -181,8 +199,3 @@ class UpsertTable(Table):
     def read(self) -> DataFrame:
         rows = super().read()
         return rows if len(self.live_versions()) == 1 else self._latest(rows)
-
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the keys in ``wanted``, without comparing other keys' versions."""
-        nearby = near_keys_of(super().read(), wanted, self.keys[0])
-        return self._latest(nearby.join(wanted.select(*self.keys), self.keys, "semi"))

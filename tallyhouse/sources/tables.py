@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tallyhouse.operators.columns import normalize_column_names
 from tallyhouse.sources.csv_files import scan_csv
 from tallyhouse.storage import SharedPath
 
+WILDCARD = r"[*?\[\]{}\\]"
 # Columns that record when and where a row was loaded. All other cells of a CSV table stay text.
 _LOAD_COLUMN_TYPES = {
     "row_no": "long",
@@ -46,6 +49,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
+def files_revision(rows: DataFrame) -> str | None:
+    """A digest of the names, sizes and times of the files behind ``rows``, which opens none."""
+    paths = [re.sub(WILDCARD, r"\\\g<0>", unquote(path)) for path in rows.inputFiles()]
+    if not paths:
+        return None
+    listed = rows.sparkSession.read.load(paths, "binaryFile")
+    return listed.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def share_out(rows: DataFrame) -> DataFrame:
     """Spread rows that cost far more to parse than to move, if their scan leaves cores idle.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
@@ -120,29 +120,27 @@ def _new_scratch_folder(spark: SparkSession) -> SharedPath:
     return folder
 
 
-def _store(
-    rows: DataFrame, folder: SharedPath, partition_by: Sequence[str] = (), **options: str
-) -> DataFrame:
-    writer = rows.write.options(**NO_SUCCESS_FILE, **options)
-    writer.parquet(str(folder), "append", list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+def _store(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    rows.write.options(**NO_SUCCESS_FILE).parquet(str(folder), "append")
+    return folder.spark.read.schema(rows.schema).parquet(str(folder))
 
 
-def materialize(
-    rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
-) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and return them without their lineage.
 
     A Parquet table is used rather than ``checkpoint()`` or a cache because later readers can then
     skip columns, and the planner sees the true size when it chooses a join strategy.
     """
-    return _store(rows, _new_scratch_folder(rows.sparkSession), partition_by, **(options or {}))
+    return _store(rows, _new_scratch_folder(rows.sparkSession))
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that an endless stream piles nothing up."""
-    own_folder = _new_scratch_folder(rows.sparkSession)
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that an endless stream piles nothing up.
+
+    The rows are read back by ``spark``, or else by their own session.
+    """
+    own_folder = _new_scratch_folder(spark or rows.sparkSession)
     try:
         yield _store(rows, own_folder)
     finally:

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Each takes streaming DataFrames and an output folder, and can be stopped and started again at any
-point. No invoice or payroll row is ever too late to count, so there is no watermark by which Spark
-could let go of state. What a job must remember therefore lies in its tables, not on the executors.
+point. No invoice or payroll row is ever too late to count, so there is no watermark, and what a job
+must remember only grows. It lies in Spark's state store, on disk, where a batch finds its own keys
+without reading the others.
 """

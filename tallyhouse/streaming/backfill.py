@@ -1,26 +1,27 @@
 """Running a streaming job over everything that has arrived so far.
 
-Whatever the layout of the input, a call works in several batches, takes in what is new since the
-last call, and finishes a call that was interrupted. The query is stopped after its first batch and
-started again from its checkpoint, so a job that cannot resume fails at once and not after hours.
+Whatever the layout of the input, a call works in several batches, takes in the files that are new
+since the last call, refuses files that were altered, and finishes a call that was interrupted. The
+query is stopped after its first batch and started again from its checkpoint, so a job that cannot
+resume fails at once and not after hours.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import chain
-from urllib.parse import unquote
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.execution import concurrently
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sinks.tables import VersionedFolder
-from tallyhouse.sources.tables import file_stream, read_tables, table_path
+from tallyhouse.sources.tables import WILDCARD, file_stream, read_tables, table_path
+from tallyhouse.storage import SharedPath
 from tallyhouse.streaming.job import StreamingJob
 
 BATCHES = 3
@@ -31,7 +32,7 @@ _FILES_PER_BATCH = 1_000
 
 
 class InputChangedError(RuntimeError):
-    """Rows that a job has counted were altered or removed, which a stream cannot take back."""
+    """Files that a job has counted were altered or removed, which a stream cannot take back."""
 
     def __init__(self, job: StreamingJob):
         super().__init__(
@@ -70,11 +71,15 @@ class _Intake(VersionedFolder):
         drops = [name for name in waiting.names() if name.startswith(_DROP)]
         sizes = [sum(n.endswith(".parquet") for n in (waiting / drop).names()) for drop in drops]
         reader = file_stream(self.root.spark, self.schema, max(sizes, default=_FILES_PER_BATCH))
-        writer = self.job.writer(reader.parquet(str(self.arrived), recursiveFileLookup=True))
+        start = self.job.starter(reader.parquet(str(self.arrived), recursiveFileLookup=True))
         for sitting in (drops[:1], drops[1:]) if drops else ([],):
             for drop in sitting:
                 (waiting / drop).move_to(self.arrived / f"{call}-{drop}")
-            writer.start().awaitTermination()
+            start().awaitTermination()
+
+
+def _listing(*paths: SharedPath) -> DataFrame:
+    return paths[0].spark.read.load(list(map(str, paths)), "binaryFile", recursiveFileLookup=True)
 
 
 class _Source:
@@ -84,27 +89,41 @@ class _Source:
         self.tables = read_tables(spark, data_dir, *names)
         self.paths = [table_path(spark, data_dir, name) for name in names]
         self.is_parquet = all(str(path).endswith(".parquet") for path in self.paths)
-        self.file_names = [sorted(map(unquote, table.inputFiles())) for table in self.tables]
-        listed = spark.read.load(list(map(str, self.paths)), "binaryFile", recursiveFileLookup=True)
-        self.files = listed.selectExpr(
+        self.files = _listing(*self.paths).selectExpr(
             "_metadata.file_path", "length", "unix_millis(modificationTime) AS time"
         )
 
-    def can_be_followed(self) -> bool:
+    @cached_property
+    def _folders(self) -> list[Row]:
+        facts = named(
+            n_files="count(*)",
+            first_name="substring_index(min(path), '/', -1)",
+            has_wildcard=f"any(path RLIKE {literal(WILDCARD)})",
+        )
+        return [_listing(path).agg(*facts).first() for path in self.paths]
+
+    def can_be_followed(self, least_files: int = 0) -> bool:
+        if not (self.is_parquet and all(path.is_folder() for path in self.paths)):
+            return False
         # Spark reads a batch several times over if its files have wildcard characters in the name.
-        plain = not any(re.search(r"[*?\[\]{}\\]", name) for name in chain(*self.file_names))
-        return plain and self.is_parquet and all(path.is_folder() for path in self.paths)
+        plain = not any(folder.has_wildcard for folder in self._folders)
+        return plain and max(folder.n_files for folder in self._folders) >= least_files
 
     def streams(self, batches: int, first_file_only: bool) -> Iterator[DataFrame]:
-        for table, folder, names in zip(self.tables, self.paths, self.file_names):
-            reader = file_stream(table.sparkSession, table.schema, math.ceil(len(names) / batches))
-            if first_file_only and names:
-                reader = reader.option("pathGlobFilter", names[0].rpartition("/")[2])
-            yield reader.parquet(str(folder))
-
-    def rows_beyond(self, known_files: DataFrame) -> list[DataFrame]:
-        added = [row.file_path for row in self.files.subtract(known_files).collect()]
-        return [table.where(F.col("_metadata.file_path").isin(added)) for table in self.tables]
+        for table, path, folder in zip(self.tables, self.paths, self._folders):
+            reader = file_stream(path.spark, table.schema, math.ceil(folder.n_files / batches))
+            if first_file_only and folder.n_files:
+                reader = reader.option("pathGlobFilter", folder.first_name)
+            yield reader.parquet(str(path))
+
+    def rows_beyond(self, known_files: DataFrame) -> Iterator[DataFrame]:
+        """The rows of other files. Files older than all of those are not even opened."""
+        added = self.files.subtract(known_files)
+        since = F.lit(added.agg(F.min("time")).first()[0])
+        for table in self.tables:
+            recent = table.where(F.unix_millis("_metadata.file_modification_time") >= since)
+            located = recent.select("*", "_metadata.file_path")
+            yield lookup(located, added, ["file_path"], "semi").select(*table.columns)
 
 
 def backfill(
@@ -116,19 +135,20 @@ def backfill(
 ) -> DataFrame:
     """Bring the job up to date with the feed that ``combine`` makes of the named tables.
 
-    Folders of Parquet files are streamed in place. Spark cannot cut a file into batches, so input
-    that starts with fewer files than ``batches`` is copied into batches, and so is what it gains
-    later. Raises ``InputChangedError`` if input that was taken in is no longer there.
+    One rule holds for all input: new files are taken in, and if a file that was taken in has been
+    rewritten or removed, ``InputChangedError`` is raised before anything is counted. Folders of
+    Parquet files are streamed in place. Spark cannot cut a file into batches, so the rows of fewer
+    files than ``batches`` reach the same stream through a copy.
     """
     source = _Source(job.folder.spark, data_dir, names)
     feed = combine(*source.tables)
     intake = _Intake(job, feed.schema)
     earlier = intake.newest()
-    only_grown = earlier is None or intake.files().subtract(source.files).isEmpty()
-    many_files = max(map(len, source.file_names)) >= batches
+    if earlier and not intake.files().subtract(source.files).isEmpty():
+        raise InputChangedError(job)
 
-    if earlier.facts["in_place"] if earlier else many_files and source.can_be_followed():
-        if not (only_grown and source.can_be_followed()):
+    if earlier.facts["in_place"] if earlier else source.can_be_followed(batches):
+        if not source.can_be_followed():
             raise InputChangedError(job)
         with intake.new_version(in_place=True) as folder:
             source.files.write.parquet(str(folder / "files"))
@@ -138,12 +158,10 @@ def backfill(
 
     if earlier:
         intake.stream_dealt()
-        if only_grown and source.is_parquet:
+        if source.is_parquet:
             feed = combine(*source.rows_beyond(intake.files()))
-        elif intake.rows().exceptAll(feed).isEmpty():
-            feed = feed.exceptAll(intake.rows())
         else:
-            raise InputChangedError(job)
+            feed = feed.exceptAll(intake.rows())
     intake.deal(feed, batches, source.files)
     return job.result()
 

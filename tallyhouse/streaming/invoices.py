@@ -12,10 +12,10 @@ from tallyhouse.operators.archives import summarize_winners
 from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.invoices import nest_invoices, with_json_body
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.pruning import KeyedCopy
 from tallyhouse.operators.totals import line_totals, summed_subtotals
 from tallyhouse.schemas import TOTAL, WIRE_ITEM_FIELDS
 from tallyhouse.sinks.delivery import Sender, deliver_documents
+from tallyhouse.sinks.keyed_copy import KeyedCopy
 from tallyhouse.sinks.tables import Table, UpsertTable
 from tallyhouse.sources.invoice_files import InvoiceFiles, scan_zipped_csv
 from tallyhouse.sources.invoices import typed_headers, typed_items
@@ -64,7 +64,10 @@ class ArchiveIngest(StreamingJob):
 
 
 class InvoiceDelivery(StreamingJob):
-    """Sends a document for each arriving header record, and keeps exactly one receipt for it."""
+    """Sends a document for each arriving header record, and keeps exactly one receipt for it.
+
+    The items are copied into the job's folder, once for each ``revision`` of them.
+    """
 
     def __init__(
         self,
@@ -73,10 +76,11 @@ class InvoiceDelivery(StreamingJob):
         send: Sender,
         pause_seconds: float = 0.0,
         connections: int | None = None,
+        revision: str | None = None,
     ):
         super().__init__(folder)
         sent = items.select("access_key", "item_seq", *WIRE_ITEM_FIELDS)
-        self.items = KeyedCopy(sent, "access_key")
+        self.items = KeyedCopy(folder / "items", sent, "access_key", revision)
         self.deliver = partial(
             deliver_documents, send=send, pause_seconds=pause_seconds, connections=connections
         )
@@ -88,11 +92,11 @@ class InvoiceDelivery(StreamingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         headers = typed_headers(stream)
-        self.receipts.create(self._receipts(headers, self.items.rows).schema)
+        self.receipts.create(self._receipts(headers, self.items.bucketed).schema)
         return headers
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.receipts.append(self._receipts(batch, self.items.rows_for(batch)), batch_id)
+        self.receipts.append(self._receipts(batch, self.items.matching(batch)), batch_id)
 
     def result(self) -> DataFrame:
         return self.receipts.read().drop("response")
@@ -102,12 +106,14 @@ class CfopTotals(StreamingJob):
     """The value of arriving items per CFOP and month, by the invoices known when the job starts.
 
     A stream-static join could neither shrink a batch first nor split a hot invoice, so each batch
-    is totalled on its own and added to the small stored table.
+    is totalled on its own and added to the small stored table. The invoices' months are copied into
+    the job's folder, once for each ``revision`` of them.
     """
 
-    def __init__(self, folder: SharedPath, invoices: DataFrame):
+    def __init__(self, folder: SharedPath, invoices: DataFrame, revision: str | None = None):
         super().__init__(folder)
-        self.months = KeyedCopy(invoices.select("access_key", "issue_month"), "access_key")
+        months = invoices.select("access_key", "issue_month")
+        self.months = KeyedCopy(folder / "months", months, "access_key", revision)
         self.totals = Table(folder / "totals")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -117,7 +123,7 @@ class CfopTotals(StreamingJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         per_invoice = batch.groupBy("access_key", "cfop").agg(*line_totals())
-        dated = lookup(per_invoice, self.months.rows_for(batch), ["access_key"])
+        dated = lookup(per_invoice, self.months.matching(batch), ["access_key"])
         both = union_all([dated, self.totals.read()])
         summed = both.groupBy("issue_month", "cfop").agg(*summed_subtotals("total"))
         self.totals.replace(summed, batch_id)

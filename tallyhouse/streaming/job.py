@@ -3,22 +3,34 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.execution import default_settings
 from tallyhouse.storage import SharedPath
+from tallyhouse.streaming.state import STATE_SETTINGS
+
+# On a mounted folder, Spark's default manager starts several processes for each rename.
+_ON_A_MOUNT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 class StreamingJob(ABC):
     """A stream whose micro-batches are applied to the tables in one folder.
 
     The checkpoint lies in the same folder, because the tables recognise a replayed batch by the id
-    that this checkpoint gave it.
+    that this checkpoint gave it. It also holds the job's state, so it must be kept like the tables.
     """
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
+        self.checkpoint = folder / "checkpoint"
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -32,16 +44,24 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the tables say now."""
 
-    def writer(self, stream: DataFrame, every: str | None = None) -> DataStreamWriter:
-        """The query, to run at an interval such as ``"1 minute"``, or else until caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+    def starter(self, stream: DataFrame, every: str | None = None) -> Callable[[], StreamingQuery]:
+        """A function that starts the query, or resumes it from its checkpoint."""
+        writer = (
             self.prepare(stream)
-            .writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", str(self.folder / "checkpoint"))
-            .trigger(**trigger)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.apply_batch)
+            .option("checkpointLocation", str(self.checkpoint))
+            .trigger(**{"processingTime": every} if every else {"availableNow": True})
         )
+        is_mounted = self.checkpoint.qualified().startswith("file:")
+        settings = STATE_SETTINGS | (_ON_A_MOUNT if is_mounted else {})
+
+        def start() -> StreamingQuery:
+            with default_settings(stream.sparkSession, settings):
+                return writer.start()
+
+        return start
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the ``writer``, or resume it from its checkpoint."""
-        return self.writer(stream, every).start()
+        """Start or resume the query, at an interval such as ``"1 minute"`` or until caught up."""
+        return self.starter(stream, every)()

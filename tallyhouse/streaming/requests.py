@@ -8,11 +8,9 @@ from pyspark.sql.types import StructType
 from tallyhouse.execution import concurrently
 from tallyhouse.functions.days import hour_of
 from tallyhouse.functions.documents import items_total
-from tallyhouse.functions.money import fill_zero, sum_money
-from tallyhouse.functions.sql import named
-from tallyhouse.operators.feed import latest_documents
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.pruning import within_range_of
+from tallyhouse.functions.money import sum_money
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.operators.columns import derive
 from tallyhouse.operators.totals import invoice_totals
 from tallyhouse.schemas import ARRIVAL_ORDER, WIRE_HEADER_FIELDS
 from tallyhouse.sinks.tables import Table, UpsertTable
@@ -20,25 +18,18 @@ from tallyhouse.sources.requests import (
     REQUEST_SCHEMA,
     accepted_documents,
     parse_requests,
-    rejected_requests,
     without_accepted_bodies,
 )
 from tallyhouse.sources.tables import share_out
 from tallyhouse.storage import SharedPath, materialized
 from tallyhouse.streaming.job import StreamingJob
+from tallyhouse.streaming.state import LatestRows, fold_per_key, is_replay
 
 
 def _parse(stream: DataFrame) -> DataFrame:
     return parse_requests(share_out(stream))
 
 
-def _append_unseen(table: Table, requests: DataFrame, batch_id: int) -> None:
-    """Store those of the distinct requests whose event no earlier batch has brought."""
-    seen = within_range_of(table.read(), requests, "event_id")
-    unseen = requests.join(seen, "event_id", "anti").select(*requests.columns)
-    table.append(unseen, batch_id)
-
-
 class RequestIntake(StreamingJob):
     """A typed ``log`` with one row per event. A flagged request keeps its raw body."""
 
@@ -59,11 +50,11 @@ class RequestIntake(StreamingJob):
             "body",
         )
         self.log.create(entries.schema)
-        return entries
+        return entries.dropDuplicates(["event_id"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch.distinct()) as entries:
-            _append_unseen(self.log, entries, batch_id)
+        if not is_replay(self.log, batch, batch_id):
+            self.log.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.log.read().drop("body")
@@ -80,20 +71,21 @@ class RequestUpsert(StreamingJob):
         self.columns = StructType.fromDDL(REQUEST_SCHEMA).names
         if match_on not in self.columns:
             raise ValueError(f"Cannot match on {match_on}; choose one of {self.columns}")
-        self.match_on = match_on
-        self.requests = UpsertTable(folder / "requests", [match_on, "lone_event"], ARRIVAL_ORDER)
+        self.match_on, keys = match_on, [match_on, "lone_event"]
+        self.requests = LatestRows(folder / "requests", self.checkpoint, keys, ARRIVAL_ORDER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         unmatched = f"if({self.match_on} IS NULL, event_id, NULL) AS lone_event"
         keyed = stream.selectExpr(*self.columns, unmatched)
         self.requests.create(keyed.schema)
-        return keyed
+        return self.requests.follow(keyed)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.requests.upsert(batch, batch_id)
+        if not is_replay(self.requests, batch, batch_id):
+            self.requests.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.requests.read().select(*self.columns)
+        return self.requests.current().select(*self.columns)
 
 
 class InvoiceUpsert(StreamingJob):
@@ -101,77 +93,74 @@ class InvoiceUpsert(StreamingJob):
 
     def __init__(self, folder: SharedPath):
         super().__init__(folder)
-        self.invoices = UpsertTable(folder / "invoices", ["access_key"], ARRIVAL_ORDER)
-        self.rejected = Table(folder / "rejected_requests")
+        key = ["access_key"]
+        self.invoices = LatestRows(folder / "invoices", self.checkpoint, key, ARRIVAL_ORDER)
+        self.rejected = UpsertTable(folder / "rejected_requests", ["event_id"], ["received_at"])
 
     @staticmethod
-    def _invoice_rows(parsed: DataFrame) -> DataFrame:
-        return accepted_documents(parsed).select(
+    def _divide(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rejected = rows.where("access_key IS NULL").select("rejected.*")
+        return accepted_documents(rows).drop("lone_event", "rejected"), rejected
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # A rejected request passes the same state as a key of its own, so bodies are parsed once.
+        rows = _parse(stream).selectExpr(
             "access_key",
             "event_id",
             "received_at",
             *WIRE_HEADER_FIELDS,
             "n_items",
-            items_total("items").alias("item_total"),
+            f"{items_total.sql('items')} AS item_total",
             "items",
+            "if(access_key IS NULL, event_id, NULL) AS lone_event",
+            f"if(access_key IS NULL, struct({', '.join(stream.columns)}, status), NULL) rejected",
         )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        parsed = without_accepted_bodies(_parse(stream))
-        self.invoices.create(self._invoice_rows(parsed).schema)
-        self.rejected.create(rejected_requests(parsed).schema)
-        return parsed
+        for table, part in zip((self.invoices, self.rejected), self._divide(rows)):
+            table.create(part.schema)
+        return self.invoices.follow(rows, "lone_event")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch) as parsed:
+        with materialized(batch, self.folder.spark) as winners:
+            invoices, rejected = self._divide(winners)
             concurrently(
-                batch.sparkSession,
-                lambda: self.invoices.upsert(self._invoice_rows(parsed), batch_id),
-                lambda: _append_unseen(self.rejected, rejected_requests(parsed), batch_id),
+                self.folder.spark,
+                lambda: self.invoices.append(invoices, batch_id),
+                lambda: self.rejected.append(rejected, batch_id),
             )
 
     def result(self) -> DataFrame:
-        return self.invoices.read().drop("items")
+        return accepted_documents(self.invoices.current()).drop("items")
 
 
 class IssuerTotals(StreamingJob):
     """Each issuer's monthly total over latest documents. A correction takes back the old amount.
 
     Each batch books what it adds and takes back in ``totals``, and a group whose invoices have all
-    been taken back drops out. A narrow ``counted`` table remembers what each invoice contributes.
+    been taken back drops out. The state remembers what each invoice contributes.
     """
 
     _GROUP = ("issuer_tax_id", "issue_month")
 
     def __init__(self, folder: SharedPath):
         super().__init__(folder)
-        self.counted = UpsertTable(folder / "counted", ["access_key"], ARRIVAL_ORDER)
         self.totals = Table(folder / "totals")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        documents = accepted_documents(_parse(stream)).select(
-            "access_key", *ARRIVAL_ORDER, *self._GROUP, "invoice_amount"
-        )
-        self.counted.create(documents.schema)
-        self.totals.create(documents.groupBy(*self._GROUP).agg(*invoice_totals()).schema)
-        return documents
-
-    def _bookings(self, latest: DataFrame) -> DataFrame:
-        """What the documents that outdate the counted ones add, and what they take back."""
-
-        def side(rows: DataFrame, name: str, sign: int) -> DataFrame:
-            amount = f"{sign} * {fill_zero.sql('invoice_amount')} AS invoice_total"
-            return rows.selectExpr(
-                "access_key",
-                f"struct({', '.join(ARRIVAL_ORDER)}) AS {name}_arrival",
-                f"struct({', '.join(self._GROUP)}, {sign} AS n_invoices, {amount}) AS {name}",
-            )
-
+        documents = accepted_documents(_parse(stream))
+        counted = documents.select(*self._GROUP, "invoice_amount")
+        self.totals.create(counted.groupBy(*self._GROUP).agg(*invoice_totals()).schema)
+
+        # The arrival leads a document's text in fixed width, so the greatest text is the latest.
+        moment = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"
+        digits = "lpad(coalesce(hex({} ^ shiftleft(1L, 63)), ''), 16)".format
+        fields = f"to_json(struct({', '.join(counted.columns)}))"
+        text = f"{digits(moment)} || {digits('event_id')} || {fields}"
+        layout = literal(counted.schema.toDDL())
         return (
-            side(latest, "new", 1)
-            .join(side(self.counted.read_keys(latest), "old", -1), "access_key", "left")
-            .where("old IS NULL OR new_arrival > old_arrival")
-            .selectExpr("inline(array_compact(array(new, old)))")
+            fold_per_key(documents, "access_key", text, max)
+            .selectExpr("stack(2, after, 1, before, -1) AS (text, n_invoices)")
+            .where("text IS NOT NULL")
+            .selectExpr("n_invoices", f"inline(array(from_json(substr(text, 33), {layout})))")
         )
 
     def _summed(self, rows: DataFrame) -> DataFrame:
@@ -179,10 +168,9 @@ class IssuerTotals(StreamingJob):
         return rows.groupBy(*self._GROUP).agg(*sums)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The totals go first: a replay must find ``counted`` as it was, or the totals done.
-        with materialized(latest_documents(batch, *self._GROUP, "invoice_amount")) as latest:
-            self.totals.append(self._summed(self._bookings(latest)), batch_id)
-            self.counted.upsert(latest, batch_id)
+        if not is_replay(self.totals, batch, batch_id):
+            bookings = derive(batch, invoice_total="n_invoices * invoice_amount")
+            self.totals.append(self._summed(bookings), batch_id)
 
     def result(self) -> DataFrame:
         return self._summed(self.totals.read()).where("n_invoices > 0")
@@ -191,40 +179,39 @@ class IssuerTotals(StreamingJob):
 class FeedHealth(StreamingJob):
     """Per clock hour: the requests, those rejected, the distinct invoices and the repeats.
 
-    Distinct counts cannot be added up, so the hours that a batch touches are counted anew from a
-    narrow table of all ``events``.
+    Distinct counts cannot be added up, but first sightings can. The state lets each event through
+    once, and each invoice once per hour, and a batch adds those to the small table of ``hours``.
     """
 
+    _COUNTS = ("n_requests", "n_rejected", "n_invoices", "n_repeats")
+
     def __init__(self, folder: SharedPath):
         super().__init__(folder)
-        self.events = Table(folder / "events")
-        # An hour only ever gains requests, so the row with the most is its latest.
-        self.hours = UpsertTable(folder / "hours", ["hour_start"], ["n_requests"])
-
-    @staticmethod
-    def _figures(events: DataFrame) -> DataFrame:
-        counts = named(
-            n_requests="count(*)",
-            n_rejected="count_if(access_key IS NULL)",
-            n_invoices="count(DISTINCT access_key)",
-            n_repeats="count(access_key) - count(DISTINCT access_key)",
-        )
-        return events.distinct().groupBy("hour_start").agg(*counts)
+        self.hours = Table(folder / "hours")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hour = hour_of("received_at").alias("hour_start")
-        events = _parse(stream).select("event_id", hour, "access_key")
-        self.events.create(events.schema)
-        self.hours.create(self._figures(events).schema)
-        return events
+        layout = ", ".join(["hour_start timestamp_ntz", *[f"{n} long" for n in self._COUNTS]])
+        self.hours.create(StructType.fromDDL(layout))
+        both = "stack(2, true, event_id, NULL, false, NULL, access_key) AS (is_event, event, key)"
+        return (
+            _parse(stream)
+            .selectExpr(f"{hour_of.sql('received_at')} hour_start", "status = 'ok' accepted", both)
+            .where("is_event OR accepted")
+            .dropDuplicates(["hour_start", "event", "key"])
+            .selectExpr(
+                "hour_start",
+                "bigint(is_event) AS n_requests",
+                "bigint(NOT accepted) AS n_rejected",
+                "bigint(NOT is_event) AS n_invoices",
+                "if(is_event, bigint(accepted), -1) AS n_repeats",
+            )
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch) as arrived:
-            self.events.append(arrived, batch_id)
-            nearby = within_range_of(self.events.read(), arrived, "hour_start")
-            touched = arrived.select("hour_start").distinct()
-            recounted = self._figures(lookup(nearby, touched, ["hour_start"], "semi"))
-            self.hours.upsert(recounted, batch_id)
+        if not is_replay(self.hours, batch, batch_id):
+            sums = named(**{name: f"sum({name})" for name in self._COUNTS})
+            both = self.hours.read().unionByName(batch)
+            self.hours.replace(both.groupBy("hour_start").agg(*sums), batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()

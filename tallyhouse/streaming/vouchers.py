@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import literal
 from tallyhouse.operators.columns import derive, strip_column_names, union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.pruning import KeyedCopy, near_keys_of
 from tallyhouse.operators.voucher_costs import amounts_per_employee
 from tallyhouse.operators.vouchers import (
     DEFAULT_POLICY,
@@ -18,12 +20,23 @@ from tallyhouse.operators.vouchers import (
     BenefitPolicy,
     benefit_worksheet,
 )
-from tallyhouse.sinks.tables import Table, UpsertTable
+from tallyhouse.sinks.keyed_copy import KeyedCopy
+from tallyhouse.sinks.tables import UpsertTable
 from tallyhouse.sources.payroll import typed_movements
 from tallyhouse.storage import SharedPath, materialized
 from tallyhouse.streaming.job import StreamingJob
+from tallyhouse.streaming.state import fold_per_key
 
 _PAYEE = ("employee_id", "company")
+_MOVEMENT = (
+    "sheet",
+    "list_name",
+    "vacation_days",
+    "admission_date",
+    "termination_date",
+    "termination_notice",
+    "unreadable_termination_date",
+)
 
 
 def movement_feed(sheets: Mapping[str, DataFrame]) -> DataFrame:
@@ -33,10 +46,20 @@ def movement_feed(sheets: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _add_counts(tallies: list[str]) -> str:
+    """Add up JSON objects that say how often each distinct movement came."""
+    counts = Counter()
+    for tally in tallies:
+        counts.update(json.loads(tally))
+    return json.dumps(counts)
+
+
 class VoucherRefresh(StreamingJob):
     """Each employee's ``amounts``, recalculated whenever a ``movement_feed`` row names them.
 
-    All movements are kept, because a new one changes the effect of the same person's earlier ones.
+    A new movement changes the effect of the same person's earlier ones, so the state counts each
+    person's distinct movements. The active list is copied into the job's folder, once for each
+    ``revision`` of it.
     """
 
     def __init__(
@@ -46,13 +69,13 @@ class VoucherRefresh(StreamingJob):
         union_calendar: DataFrame,
         state_rates: DataFrame,
         policy: BenefitPolicy = DEFAULT_POLICY,
+        revision: str | None = None,
     ):
         super().__init__(folder)
         self.employees = employees
-        self.by_id = KeyedCopy(employees, "employee_id")
+        self.by_id = KeyedCopy(folder / "employees", employees, "employee_id", revision)
         self.lookups = {"union_calendar": union_calendar, "state_rates": state_rates}
         self.policy = policy
-        self.movements = Table(folder / "movements", keys=["employee_id"])
         self.amounts = UpsertTable(folder / "amounts", _PAYEE, ["batch_no"])
 
     def _calculate(self, employees: DataFrame, movements: DataFrame) -> DataFrame:
@@ -62,24 +85,27 @@ class VoucherRefresh(StreamingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         movements = typed_movements(stream).where("employee_id IS NOT NULL")
-        self.movements.create(movements.schema)
         if not self.amounts.exists():
-            none_yet = self.movements.read().where("false")
+            none_yet = self.folder.spark.createDataFrame([], movements.schema).where("false")
             self.amounts.replace(derive(self._calculate(self.employees, none_yet), batch_no="-1L"))
-        return movements
+        layout = literal(movements.select(*_MOVEMENT).schema.toNullable().toDDL())
+        once = f"to_json(map(to_json(struct({', '.join(_MOVEMENT)})), 1))"
+        return (
+            fold_per_key(movements, "employee_id", once, _add_counts)
+            .selectExpr("employee_id", "explode(from_json(after, 'map<string, long>'))")
+            .selectExpr("employee_id", "value n_copies", f"inline(array(from_json(key, {layout})))")
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.movements.append(batch, batch_id)
-        with materialized(batch.select("employee_id").distinct()) as touched:
-            staff = derive(self.by_id.rows_for(touched), sheet="'employees'")
-            known = union_all([staff, near_keys_of(self.movements.read(), touched, "employee_id")])
-            with materialized(lookup(known, touched, ["employee_id"], "semi")) as rows:
-                staff = rows.where("sheet = 'employees'")
-                amounts = self._calculate(staff, rows)
-                # Someone who is no longer paid gets a row of nulls, which outdates their amounts.
-                payees = lookup(staff.select(*_PAYEE).distinct(), amounts, _PAYEE, nulls_match=True)
-                changes = derive(payees.select(*amounts.columns), batch_no=f"{batch_id}L")
-                self.amounts.append(changes, batch_id)
+        with (
+            materialized(batch, self.folder.spark) as movements,
+            materialized(self.by_id.matching(movements)) as staff,
+        ):
+            amounts = self._calculate(staff, movements)
+            # Someone who is no longer paid gets a row of nulls, which outdates their amounts.
+            payees = lookup(staff.select(*_PAYEE).distinct(), amounts, _PAYEE, nulls_match=True)
+            changes = derive(payees.select(*amounts.columns), batch_no=f"{batch_id}L")
+            self.amounts.append(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.amounts.read().where("n_rows IS NOT NULL").drop("batch_no")

@@ -7,7 +7,6 @@ import statistics
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.operators import pruning
 from tallyhouse.operators.invoice_audits import exact_medians
 from tallyhouse.operators.joins import expand_copies
 from tallyhouse.operators.ordering import (
@@ -28,9 +27,9 @@ from tallyhouse.plans import (
     totals_sql,
     vouchers,
 )
-from tallyhouse.sinks import buckets
+from tallyhouse.sinks import buckets, keyed_copy
 from tallyhouse.sinks.invoice_store import InvoiceStore
-from tallyhouse.sinks.tables import Table
+from tallyhouse.sinks.keyed_copy import KeyedCopy
 from tests.builders import NOON, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_scanned
 
@@ -173,20 +172,34 @@ def test_a_crowded_invoice_swells_no_bucket_and_its_join_is_split(spark, hot_dir
     assert re.search(r"Join\(skew=true\) \[coalesce\(access_key", plan_of(lines, "simple"))
 
 
-def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, out, monkeypatch):
-    monkeypatch.setattr(pruning, "ROWS_PER_PART", 20_000)
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, out, settings, monkeypatch):
+    monkeypatch.setattr(keyed_copy, "ROWS_PER_BUCKET", 20_000)
     rows = spark.range(400_000).selectExpr("md5(string(id)) AS key", "id")
-    batch, wanted = rows.where("id % 100000 = 7"), {7, 100_007, 200_007, 300_007}
-    at_rest, growing = pruning.KeyedCopy(rows, "key"), Table(out, keys=["key"]).replace(rows)
-    for found in (at_rest.rows_for(batch), pruning.near_keys_of(growing, batch, "key")):
-        assert rows_scanned(found) <= 20_000
-        assert {row.id for row in found.collect()} == wanted
-
-    monkeypatch.setattr(pruning, "_KEYS_PER_FILTER", 2)
-    by_parts = at_rest.rows_for(batch)
-    assert rows_scanned(by_parts) <= 80_000
-    assert {row.id for row in by_parts.collect()} >= wanted
-    assert at_rest.rows_for(batch.limit(0)).isEmpty()
+    at_rest, batch = KeyedCopy(out, rows, "key"), rows.where("id % 100000 = 7")
+    settings({"spark.sql.adaptive.enabled": "false"})
+    for keys_per_filter, most_rows in [(256, 20_000), (2, 82_000)]:
+        monkeypatch.setattr(keyed_copy, "_KEYS_PER_FILTER", keys_per_filter)
+        assert rows_scanned(at_rest.matching(batch)) <= most_rows
+        assert_rows(at_rest.matching(batch), batch.collect())
+    assert at_rest.matching(batch.limit(0)).isEmpty()
+
+
+def test_a_large_batch_does_not_shuffle_the_table_at_rest(spark, out, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(300_000).selectExpr("id AS key", "id AS payload")
+    found = KeyedCopy(out, rows, "key").matching(rows.where("key % 30 = 0").select("key"))
+    join, _, stored_side = plan_of(found, "simple").partition("LeftSemi")
+    assert "Exchange" not in join + stored_side.partition("Bucketed: true")[0]
+    assert found.count() == 10_000
+
+
+def test_a_copy_lasts_as_long_as_its_revision_and_keeps_hot_keys_apart(spark, out):
+    rows = spark.range(9_000).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "id")
+    for revision, version in [("a", 1), ("a", 1), ("b", 2), (None, 3)]:
+        copy = KeyedCopy(out, rows, "key", revision)
+        assert copy.current_version() == version
+    assert copy.bucketed.count() == 5_999
+    assert copy.matching(rows.where("id < 3")).count() == 3_001
 
 
 def test_summaries_count_repeated_rows_without_pairing_them(spark, tmp_path):

@@ -14,11 +14,13 @@ from tallyhouse.plans import streams, streams_sql
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.landing import watch_landing
 from tallyhouse.sources.requests import stream_requests
+from tallyhouse.storage import SharedPath
 from tallyhouse.streaming.backfill import InputChangedError
 from tallyhouse.streaming.invoices import ArchiveIngest
-from tallyhouse.streaming.requests import InvoiceUpsert, RequestUpsert
-from tests.builders import archive_bytes, arrow_table
-from tests.comparing import assert_matches_sql, assert_rows, run_sql
+from tallyhouse.streaming.requests import InvoiceUpsert, IssuerTotals, RequestIntake, RequestUpsert
+from tallyhouse.streaming.state import STATE_SETTINGS
+from tests.builders import NOON, archive_bytes, arrow_table
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, run_sql
 from tests.odd_rows import document
 
 
@@ -26,14 +28,13 @@ from tests.odd_rows import document
     ("job", "last_table_written"),
     [
         ("stream_request_intake", "log"),
+        ("stream_request_upsert", "requests"),
+        ("stream_invoice_upsert", "invoices"),
         ("stream_invoice_upsert", "rejected_requests"),
         ("stream_issuer_totals", "totals"),
-        ("stream_issuer_totals", "counted"),
-        ("stream_feed_health", "events"),
         ("stream_feed_health", "hours"),
         ("stream_cfop_totals", "totals"),
         ("stream_invoice_delivery", "receipts"),
-        ("stream_voucher_refresh", "movements"),
         ("stream_voucher_refresh", "amounts"),
     ],
 )
@@ -54,6 +55,50 @@ def test_crash_between_a_table_commit_and_the_checkpoint(
     assert_matches_sql(result, sample_dir, getattr(streams_sql, job.upper()))
 
 
+@pytest.mark.parametrize("job", ["stream_issuer_totals", "stream_voucher_refresh"])
+def test_crash_between_the_state_and_the_table(spark, sample_dir, out, monkeypatch, job):
+    write = Table._write
+
+    def compute_then_crash(table, rows, **facts):
+        if facts["batch_id"] == 1:
+            rows.collect()
+            raise OSError("power cut")
+        write(table, rows, **facts)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Table, "_write", compute_then_crash)
+        getattr(streams, job)(spark, sample_dir, str(out))
+    result = getattr(streams, job)(spark, sample_dir, str(out))
+    assert_matches_sql(result, sample_dir, getattr(streams_sql, job.upper()))
+
+
+@pytest.mark.parametrize("job", [RequestIntake, RequestUpsert, InvoiceUpsert, IssuerTotals])
+def test_a_batch_touches_only_its_own_keys(spark, tmp_path, out, monkeypatch, job):
+    (tmp_path / "feed").mkdir()
+    for batch in range(4):
+        events = [(n, NOON, str(n), None, None, document(str(n))) for n in range(batch, 80, 4)]
+        pq.write_table(arrow_table("webhook_requests", events), tmp_path / "feed" / str(batch))
+    listed, names = [], SharedPath.names
+    monkeypatch.setattr(SharedPath, "names", lambda path: listed.append(names(path)) or listed[-1])
+    monkeypatch.setattr(Table, "read", None)
+
+    query = job(out).start(stream_requests(spark, str(tmp_path / "feed"), "parquet", 1))
+    query.awaitTermination()
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert [state.numRowsUpdated for state in states] == [20] * 4
+    assert [state.numRowsTotal for state in states] == [20, 40, 60, 80]
+    assert "rocksdbGetCount" in states[-1].customMetrics
+    assert max(map(len, listed)) <= 1
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_current_rows_are_read_without_history_or_shuffle(spark, sample_dir, tmp_path):
+    out = SharedPath(spark, str(tmp_path))
+    result = streams.stream_invoice_upsert(spark, sample_dir, str(out))
+    assert "Exchange" not in plan_of(result)
+    assert_rows(InvoiceUpsert(out).invoices.read().drop("items"), result.collect())
+
+
 def test_live_feed_across_restarts(spark, tmp_path, out):
     feed = tmp_path / "feed"
     feed.mkdir()
@@ -131,21 +176,23 @@ def test_files_with_wildcards_in_their_names_count_once(spark, tmp_path):
     assert streams.stream_cfop_totals(spark, str(tmp_path)).first().n_lines == 6
 
 
-@pytest.mark.parametrize("file", ["invoice_items.parquet", "invoice_items.parquet/part.parquet"])
-def test_few_files_run_in_several_batches_and_a_rerun_takes_in_new_rows(spark, tmp_path, out, file):
+@pytest.mark.parametrize("files", [[[1, 2, 4]], [[1], [2], [4]]], ids=["one file", "three files"])
+def test_every_layout_takes_in_new_files_and_refuses_rewritten_ones(spark, tmp_path, out, files):
     data = tmp_path / "in"
-    (data / file).parent.mkdir(parents=True)
+    (data / "invoice_items.parquet").mkdir(parents=True)
     pq.write_table(arrow_table("invoice_headers", []), data / "invoice_headers.parquet")
 
-    def total_after_writing(amounts, name=file):
-        items = [(1, "a", "", "1", str(amount), "5102") for amount in amounts]
-        pq.write_table(arrow_table("invoice_items", items), data / name)
+    def total_after_writing(files):
+        for name, amounts in files.items():
+            items = [(1, "a", "", "1", str(amount), "5102") for amount in amounts]
+            file = data / "invoice_items.parquet" / f"{name}.parquet"
+            pq.write_table(arrow_table("invoice_items", items), file)
         return streams.stream_cfop_totals(spark, str(data), str(out)).first().total
 
-    assert total_after_writing([1, 2, 4]) == 7
+    assert total_after_writing(dict(enumerate(files))) == 7
     assert Table(out / "totals").newest().facts["batch_id"] == 2
-    assert total_after_writing([1, 2, 4, 4]) == 11
-    if "/" in file:
-        assert total_after_writing([8], "invoice_items.parquet/more.parquet") == 19
+    assert total_after_writing({"more": [8, 8]}) == 23
+    assert Table(out / "months").current_version() == 1
     with pytest.raises(InputChangedError):
-        total_after_writing([1, 4, 4])
+        total_after_writing({0: [*files[0], 4]})
+    assert Table(out / "totals").read().first().total == 23

@@ -61,13 +61,20 @@ def test_a_long_run_of_batches_writes_each_row_once(spark, out):
     assert table.read().count() == 70
 
 
+def test_a_writer_sees_what_another_committed_since(frame, out):
+    first, second = Table(out), Table(out)
+    for value, table in enumerate([first, second, first, first, second]):
+        table.append(frame(("a", value)))
+        assert first.current_version() == value + 1
+    assert_rows(first.read(), [("a", value) for value in range(5)])
+
+
 def test_upserts_do_not_depend_on_arrival_order(frame, out):
     table = UpsertTable(out, ["key"], ["value"])
     table.upsert(frame(("a", 5), ("a", 1), ("b", 1)))
     table.upsert(frame(("a", 4), ("b", 2), ("c", 1)))
     expected = [("a", 5), ("b", 2), ("c", 1)]
     assert_rows(table.read(), expected)
-    assert_rows(table.read_keys(frame(("b", 0))), [("b", 2)])
     table.replace(table.read())
     assert_rows(table.read(), expected)
 
