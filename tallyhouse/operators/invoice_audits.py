@@ -6,10 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions import access_keys
 from tallyhouse.functions.money import as_total, fill_zero, ratio, sum_money
 from tallyhouse.functions.sql import SqlFunction, literal, named
 from tallyhouse.functions.text import labels_that_apply
-from tallyhouse.operators.columns import evaluated_once, union_all
+from tallyhouse.operators.columns import derive, evaluated_once, union_all
 from tallyhouse.operators.invoices import InvoiceTables
 from tallyhouse.operators.joins import count_copies, lookup
 from tallyhouse.operators.ordering import OrderedGroups, group_sum, previous, running_sum
@@ -24,6 +25,26 @@ _MIN_RATED_AMOUNT = 10
 _USABLE, _MISSING, _UNREADABLE = range(3)
 
 
+def audit_access_keys(headers: DataFrame) -> DataFrame:
+    """Add whether each header's key is ``well_formed``, and if so what it states and contradicts.
+
+    A comparison with a month or an issuer that the header lacks is null, not a contradiction.
+    """
+    findings = {
+        "key_month": access_keys.month_in_key,
+        "key_issuer": access_keys.issuer_in_key,
+        "check_digit_ok": access_keys.has_right_check_digit,
+    }
+    judged = derive(headers, well_formed=access_keys.is_well_formed("access_key"))
+    read = {name: f"if(well_formed, {f.sql('access_key')}, NULL)" for name, f in findings.items()}
+    return derive(judged, **read).selectExpr(
+        "* EXCEPT (check_digit_ok)",
+        "key_month = issue_month AS month_matches",
+        f"key_issuer = {access_keys.as_in_key.sql('issuer_tax_id')} AS issuer_matches",
+        "check_digit_ok",
+    )
+
+
 def reconcile(tables: InvoiceTables) -> DataFrame:
     """Per access key of either table: the header's amount against the sum of the items."""
     headers = tables.invoices.selectExpr("access_key", "invoice_amount", "true AS has_header")

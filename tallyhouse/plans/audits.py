@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import invoice_audits, trade_network
 from tallyhouse.operators.anomalies import anomaly_scores
+from tallyhouse.operators.columns import union_all
+from tallyhouse.operators.feed import latest_documents
 from tallyhouse.sources.invoices import (
     ITEM_READERS,
     read_header_records,
@@ -13,6 +15,7 @@ from tallyhouse.sources.invoices import (
     read_items,
     scan_invoice_tables,
 )
+from tallyhouse.sources.requests import read_posted_documents
 from tallyhouse.sources.tables import read_table
 
 
@@ -26,6 +29,24 @@ def invoice_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_audits.header_conflicts(read_header_records(spark, data_dir))
 
 
+def access_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find malformed keys, wrong check digits, and headers that contradict their own key.
+
+    A key embeds its invoice's month and issuer. Each key is judged by its current header (origin
+    ``stored``) and by its latest document (``posted``), as far as it has them.
+    """
+    facts = ("issuer_tax_id", "issue_month")
+    origins = {
+        "stored": read_invoices(spark, data_dir),
+        "posted": latest_documents(read_posted_documents(spark, data_dir), *facts),
+    }
+    headers = union_all(
+        rows.selectExpr("access_key", f"'{origin}' AS origin", *facts)
+        for origin, rows in origins.items()
+    )
+    return invoice_audits.audit_access_keys(headers)
+
+
 def invoice_duplicate_suspects(
     spark: SparkSession, data_dir: str, max_gap_days: int = 3
 ) -> DataFrame:

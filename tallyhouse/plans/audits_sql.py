@@ -1,6 +1,6 @@
 """The audit jobs' results as DuckDB SQL, with plain windows, self-joins and recursion."""
 
-from tallyhouse.plans.shared_sql import HEADERS, ITEMS, LINES, total
+from tallyhouse.plans.shared_sql import HEADERS, ITEMS, LINES, REQUESTS, month, total
 from tallyhouse.schemas import TAXES
 
 INVOICE_RECONCILIATION = f"""WITH {HEADERS}, {ITEMS}
@@ -20,6 +20,23 @@ SELECT access_key, count(*) AS n_rows, count(DISTINCT row({", ".join(_COMPARED)}
        max(header_seq) AS current_seq, concat_ws(',', {_DIFFERING}) AS differing_fields
 FROM header_records WHERE access_key NOT NULL GROUP BY access_key HAVING count(*) > 1"""
 
+ACCESS_KEY_AUDIT = f"""WITH {HEADERS}, {REQUESTS},
+sides AS (
+    SELECT access_key, 'stored' AS origin, issuer_tax_id, issue_month FROM invoices
+    UNION ALL SELECT access_key, 'posted', issuer_tax_id, {month("issue_date")} FROM latest
+),
+weighed AS (
+    SELECT *, if(regexp_full_match(access_key, '[0-9]{{44}}'), access_key, NULL) AS digits,
+           list_sum([digits[44 - n]::INT * (2 + (n - 1) % 8) FOR n IN range(1, 44)]) % 11 AS rest
+    FROM sides
+)
+SELECT access_key, origin, issuer_tax_id, issue_month, digits NOT NULL AS well_formed,
+       '20' || digits[3:4] || '-' || digits[5:6] AS key_month, digits[7:20] AS key_issuer,
+       key_month = issue_month AS month_matches,
+       key_issuer = repeat('0', 14 - length(issuer_tax_id)) || issuer_tax_id AS issuer_matches,
+       digits[44]::INT = if(rest < 2, 0, 11 - rest) AS check_digit_ok
+FROM weighed"""
+
 INVOICE_DUPLICATE_SUSPECTS = f"""WITH {HEADERS}
 SELECT access_key, lag(access_key) OVER bills AS previous_key, issuer_tax_id, recipient_tax_id,
        invoice_amount, issue_date, (issue_date - lag(issue_date) OVER bills)::INT AS gap_days

@@ -37,6 +37,7 @@ from tallyhouse.sources.requests import (
     DOCUMENT_COLUMNS,
     accepted_documents,
     parse_requests,
+    read_posted_documents,
     read_requests,
     rejected_requests,
     without_accepted_bodies,
@@ -45,10 +46,6 @@ from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.storage import SharedPath, materialize, output_folder
 
 
-def _posted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_documents(parse_requests(read_requests(spark, data_dir)))
-
-
 def _publish(
     headers: DataFrame, items: DataFrame, folder: SharedPath, months: Sequence[str] | None = None
 ) -> DataFrame:
@@ -202,7 +199,7 @@ def invoice_item_merge(spark: SparkSession, data_dir: str, output: str | None =
 
     The table changes in one step, so no reader sees old and new items of an invoice together.
     """
-    latest = materialize(feed.latest_documents(_posted_documents(spark, data_dir), "items"))
+    latest = materialize(feed.latest_documents(read_posted_documents(spark, data_dir), "items"))
     folder = output_folder(spark, output, "invoice_item_merge")
     merged = feed.merge_items(read_items(spark, data_dir), latest)
     return Table(folder / "merged_items").replace(merged)
@@ -210,9 +207,10 @@ def invoice_item_merge(spark: SparkSession, data_dir: str, output: str | None =
 
 def invoice_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the trail that an upsert overwrites: every version of a posted invoice, and its span."""
-    return feed.version_history(_posted_documents(spark, data_dir))
+    return feed.version_history(read_posted_documents(spark, data_dir))
 
 
 def invoice_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the stored invoices with the posted ones, per issuer."""
-    return feed.feed_coverage(read_invoices(spark, data_dir), _posted_documents(spark, data_dir))
+    stored, posted = read_invoices(spark, data_dir), read_posted_documents(spark, data_dir)
+    return feed.feed_coverage(stored, posted)

@@ -83,6 +83,11 @@ def accepted_documents(parsed: DataFrame) -> DataFrame:
     return parsed.where("access_key IS NOT NULL")
 
 
+def read_posted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request of the log at rest that holds an invoice, parsed."""
+    return accepted_documents(parse_requests(read_requests(spark, data_dir)))
+
+
 def rejected_requests(parsed: DataFrame) -> DataFrame:
     """The parsed requests that hold no invoice, once each, with their status and raw body."""
     return parsed.where("access_key IS NULL").drop(*DOCUMENT_COLUMNS).distinct()
