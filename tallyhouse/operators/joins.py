@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.storage import materialize
+
 _COPIES_PER_STEP = 65_536
+_COPIES_IN_PLACE = 64
 
 
 def lookup(
@@ -53,3 +56,15 @@ def expand_copies(rows: DataFrame, name: str) -> DataFrame:
         .selectExpr("*", f"explode(sequence(_first_copy, {last})) AS _copy")
         .drop(name, "_first_copy", "_copy")
     )
+
+
+def store_copies(rows: DataFrame, name: str) -> DataFrame:
+    """``expand_copies`` into the shared folder. Only rows with many copies are dealt out."""
+    few, counts = f"{name} <= {_COPIES_IN_PLACE}", Observation()
+    observed = rows.observe(counts, F.expr(f"count_if(NOT {few}) AS n_heavy"))
+    in_place = observed.selectExpr("*", f"explode(sequence(1, if({few}, {name}, 1))) AS _copy")
+    stored = materialize(in_place.drop("_copy"))
+    if not counts.get["n_heavy"]:
+        return stored.drop(name)
+    dealt_out = materialize(expand_copies(stored.where(f"NOT {few}"), name))
+    return stored.where(few).drop(name).union(dealt_out)

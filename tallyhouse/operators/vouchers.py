@@ -19,7 +19,7 @@ from tallyhouse.functions.money import fill_zero, round_money
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.functions.unions import state_from_union, union_key
 from tallyhouse.operators.columns import derive, union_all
-from tallyhouse.operators.joins import expand_copies, lookup
+from tallyhouse.operators.joins import lookup, store_copies
 from tallyhouse.schemas import RATE, REPORT_HEADINGS, STATES
 
 # The sheets that hold for the whole period, and those that report events about people.
@@ -290,10 +290,10 @@ def payable_rows(worksheet: DataFrame) -> DataFrame:
 
 
 def entitlements(inputs: BenefitInputs, policy: BenefitPolicy = DEFAULT_POLICY) -> DataFrame:
-    """A row per payment due, whether it can be made or has an unreadable termination date."""
+    """Store a row per payment due, whether it can be made or has an unreadable termination date."""
     due = exclude_ineligible(benefit_worksheet(inputs, policy))
     columns = [*inputs.scope, *REPORT_HEADINGS, "unreadable_termination_date", "copies"]
-    return expand_copies(due.selectExpr(*columns), "copies")
+    return store_copies(due.selectExpr(*columns), "copies")
 
 
 def project_benefit_report(due: DataFrame) -> DataFrame:
@@ -307,5 +307,5 @@ def withheld_rows(due: DataFrame) -> DataFrame:
 
 
 def monthly_benefit(inputs: BenefitInputs, policy: BenefitPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The payout report for one period, as a single lazy plan."""
+    """The payout report for one period, calculated once."""
     return project_benefit_report(entitlements(inputs, policy))

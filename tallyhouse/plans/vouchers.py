@@ -38,7 +38,7 @@ from tallyhouse.sources.payroll import (
     read_sheets,
     unreadable_cells,
 )
-from tallyhouse.storage import SharedPath, materialize, output_folder
+from tallyhouse.storage import SharedPath, output_folder
 
 NEXT_PERIODS = (
     Period(date(2025, 5, 15), date(2025, 6, 15)),
@@ -68,7 +68,7 @@ def voucher_monthly_report(
     The job stops if the active list lacks one of its four required columns.
     """
     folder = period_folder(output_folder(spark, output, "voucher_monthly_report"), policy)
-    due = materialize(entitlements(load_benefit_inputs(spark, data_dir, policy), policy))
+    due = entitlements(load_benefit_inputs(spark, data_dir, policy), policy)
     report, _ = concurrently(
         spark,
         lambda: write_report(project_benefit_report(due), folder / "report"),
@@ -88,7 +88,7 @@ def voucher_company_export(
 
     Reading the files back proves that what the companies receive is what was calculated.
     """
-    report = materialize(monthly_benefit(load_benefit_inputs(spark, data_dir, policy), policy))
+    report = monthly_benefit(load_benefit_inputs(spark, data_dir, policy), policy)
     folder = period_folder(output_folder(spark, output, "voucher_company_export"), policy)
     workbooks = WorkbookFolder(folder / "workbooks")
     write_company_workbooks(report, workbooks, rows_per_workbook)

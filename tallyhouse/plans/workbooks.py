@@ -104,7 +104,7 @@ def workbook_lookup_load(
 def _entitlements_in(folders: DataFrame, records: DataFrame, policy: BenefitPolicy) -> DataFrame:
     inputs = workbook_benefit_inputs(records, policy)
     staff = lookup(inputs.employees, folders, ["folder"], "semi")
-    return materialize(entitlements(replace(inputs, employees=staff), policy))
+    return entitlements(replace(inputs, employees=staff), policy)
 
 
 def voucher_workbook_run(

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators.invoice_audits import exact_medians
-from tallyhouse.operators.joins import expand_copies
+from tallyhouse.operators.joins import expand_copies, store_copies
 from tallyhouse.operators.ordering import (
     OrderedGroups,
     following,
@@ -91,9 +91,10 @@ def test_results_do_not_depend_on_the_blocks(spark, sample_dir, many_blocks, set
     assert_matches_sql(job(spark, sample_dir), sample_dir, sql)
 
 
-def test_copies_expand_beyond_one_step(spark):
-    counted = spark.createDataFrame([("a", 1), ("b", 65_536), ("c", 140_000)], "key string, n long")
-    assert_rows(expand_copies(counted, "n").groupBy("key").count(), counted.collect())
+@pytest.mark.parametrize("expand", [expand_copies, store_copies])
+def test_copies_expand_beyond_one_step(spark, expand):
+    counted = spark.createDataFrame(zip("abcde", [1, 64, 65, 65_536, 140_000]), ["key", "n"])
+    assert_rows(expand(counted, "n").groupBy("key").count(), counted.collect())
 
 
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
