@@ -60,12 +60,31 @@ def safe_file_name(value: str) -> str:
     END"""
 
 
+@SqlFunction
+def without_accents(upper_text: str) -> str:
+    """Upper-cased Portuguese as typed without accents, whether they were composed or not."""
+    unmarked = rf"regexp_replace({upper_text}, r'[\x{{300}}-\x{{36F}}]', '')"
+    return f"translate({unmarked}, 'ÁÀÂÃÉÊÍÓÔÕÚÜÇ', 'AAAAEEIOOOUUC')"
+
+
 @SqlFunction
 def brazilian_date(day: str) -> str:
     """A date as ``DD/MM/YYYY``."""
     return f"date_format({day}, 'dd/MM/yyyy')"
 
 
+@SqlFunction
+def brazilian_period(first: str, last: str) -> str:
+    """A calendar year as ``YYYY``, a month as ``MM/YYYY``, and any other period by its days."""
+    return f"""CASE
+        WHEN {first} = trunc({last}, 'year') AND date_format({last}, 'MM-dd') = '12-31'
+            THEN date_format({first}, 'yyyy')
+        WHEN {first} = trunc({last}, 'month') AND {last} = last_day({last})
+            THEN date_format({first}, 'MM/yyyy')
+        ELSE {brazilian_date.sql(first)} || ' a ' || {brazilian_date.sql(last)}
+    END"""
+
+
 @SqlFunction
 def brazilian_number(value: str, pattern: str = "0.####") -> str:
     """A number with a decimal comma, by default without trailing zeros."""

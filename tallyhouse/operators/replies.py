@@ -10,20 +10,23 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.money import as_total, format_brl, sum_money
 from tallyhouse.functions.sql import literal, named
-from tallyhouse.functions.text import brazilian_date, sentence
+from tallyhouse.functions.text import brazilian_date, brazilian_period, sentence, without_accents
 from tallyhouse.operators.columns import derive
 from tallyhouse.operators.invoices import InvoiceTables
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.questions import FILTERS, asked_category, asked_codes, sum_terms
 from tallyhouse.operators.wordings import as_asked, read_wordings
+from tallyhouse.schemas import ALL_TAXES
 from tallyhouse.storage import materialize
 
 _GUIDANCE = (
     "Peça um total e, se quiser, o imposto, período, CFOP, NCM, empresa, categoria ou agrupamento."
 )
+# What a reply calls the taxes that were summed; null for the items' value.
+_TAX_NAME = f"decode(measure, 'line_amount', NULL, '{ALL_TAXES}', 'impostos', upper(measure))"
 
 
-def requests_in(questions: DataFrame) -> DataFrame:
+def requests_in(questions: DataFrame, ignore_accents: bool = False) -> DataFrame:
     """What each question asks for. A filter that the asker has set overrides the wording's."""
     given = {name: name if name in questions.columns else "NULL" for name in FILTERS}
     given["cfops"] = f"if(array_size({given['cfops']}) > 0, {given['cfops']}, NULL)"
@@ -40,21 +43,23 @@ def requests_in(questions: DataFrame) -> DataFrame:
         company=f"if({given['issuer_tax_id']} IS NULL, worded.company, NULL)",
         gap=f"if({wordless} AND ({any_given}), NULL, gap)",
     )
-    return read_wordings(questions).select("question_id", "question", *requests)
+    return read_wordings(questions, ignore_accents).select("question_id", "question", *requests)
 
 
-def _named_issuers(requests: DataFrame, tables: InvoiceTables) -> DataFrame:
+def _named_issuers(requests: DataFrame, tables: InvoiceTables, ignore_accents: bool) -> DataFrame:
     """``(company, named_tax_id)`` for each issuer that bears a name that is asked about."""
     names = requests.select("company").dropna().distinct()
     if names.isEmpty():
         return derive(names, named_tax_id="company").limit(0)
     issuers = tables.require("issuer_name").invoices.selectExpr(
-        f"{as_asked.sql('issuer_name')} AS company", "issuer_tax_id AS named_tax_id"
+        f"{as_asked.sql('issuer_name', ignore_accents)} AS company", "issuer_tax_id AS named_tax_id"
     )
     return materialize(lookup(issuers.dropna().distinct(), names, ["company"], "semi"))
 
 
-def _figures(requests: DataFrame, issuers: DataFrame, tables: InvoiceTables) -> DataFrame:
+def _figures(
+    requests: DataFrame, issuers: DataFrame, tables: InvoiceTables, ignore_accents: bool
+) -> DataFrame:
     """Per question and group with lines: the figures of its period, and of any compared one."""
     periods = """array_compact(array(
         struct(false AS compared, date_from, date_to),
@@ -66,6 +71,7 @@ def _figures(requests: DataFrame, issuers: DataFrame, tables: InvoiceTables) ->
         transform(
             coalesce({asked_codes.sql("cfops")}, array()),
             code -> struct(code AS cfop, if(except_cfops, -1, 1) AS weight)))"""
+    category = asked_category.sql("category")
     terms = (
         lookup(requests.where("gap IS NULL"), issuers, ["company"])
         .selectExpr("*", f"inline({cfops})")
@@ -73,7 +79,7 @@ def _figures(requests: DataFrame, issuers: DataFrame, tables: InvoiceTables) ->
         .selectExpr(
             *"question_id measure group_by cfop weight ncm".split(),
             "coalesce(issuer_tax_id, named_tax_id) AS issuer_tax_id",
-            f"{asked_category.sql('category')} AS category",
+            f"{without_accents.sql(category) if ignore_accents else category} AS category",
             f"inline({periods})",
         )
     )
@@ -84,15 +90,15 @@ def _figures(requests: DataFrame, issuers: DataFrame, tables: InvoiceTables) ->
         compared_total=sum_money("total", "compared"),
         n_unpriced="sum(n_unpriced)",
     )
-    sums = sum_terms(terms, tables, ["question_id", "compared"]).where("n_lines > 0")
-    return sums.groupBy("question_id", "group_value").agg(*figures)
+    sums = sum_terms(terms, tables, ["question_id", "compared"], ignore_accents)
+    return sums.where("n_lines > 0").groupBy("question_id", "group_value").agg(*figures)
 
 
 def _reasoning() -> str:
     filters = [
         sentence.sql("emissão a partir de {}", brazilian_date.sql("date_from")),
         sentence.sql("emissão até {}", brazilian_date.sql("date_to")),
-        sentence.sql("comparada com {}", "date_format(compared_from, 'MM/yyyy')"),
+        sentence.sql("comparada com {}", brazilian_period.sql("compared_from", "compared_to")),
         sentence.sql(
             "{}CFOP {}", "if(except_cfops, 'exceto ', '')", "array_join(cfops, ' ou ', '(vazio)')"
         ),
@@ -104,7 +110,7 @@ def _reasoning() -> str:
         "Dados: todos os itens, cada um com o cabeçalho mais recente da sua nota. Filtros: {}. "
         "Base de cálculo: a soma do {} de {} item(ns).",
         f"coalesce(nullif(concat_ws('; ', {', '.join(filters)}), ''), 'nenhum')",
-        "if(measure = 'line_amount', 'valor', upper(measure))",
+        f"concat_ws(' de ', 'valor', {_TAX_NAME})",
         "n_lines + coalesce(compared_lines, 0)",
     )
 
@@ -129,15 +135,14 @@ def _answer() -> str:
         "decode(group_by, 'category', 'da categoria', 'issuer_tax_id', 'do emitente')",
         "coalesce(group_value, '(sem informação)')",
     )
-    tax = "if(measure = 'line_amount', NULL, ' de ' || upper(measure))"
-    subject = f"concat_ws('', 'o total', {tax}, {group})"
+    subject = f"concat_ws('', 'o total', ' de ' || {_TAX_NAME}, {group})"
     comparison = sentence.sql(
         "Resposta: {} é {} em {} e {} em {}, uma diferença de {}.",
         subject,
         format_brl.sql("total"),
-        "date_format(date_from, 'MM/yyyy')",
+        brazilian_period.sql("date_from", "date_to"),
         format_brl.sql("compared_total"),
-        "date_format(compared_from, 'MM/yyyy')",
+        brazilian_period.sql("compared_from", "compared_to"),
         format_brl.sql("compared_total - total"),
     )
     single = sentence.sql("Resposta: {} é {}.", subject, format_brl.sql("total"))
@@ -148,22 +153,26 @@ def _answer() -> str:
     END"""
 
 
-def reply_to_questions(questions: DataFrame, tables: InvoiceTables) -> DataFrame:
+def reply_to_questions(
+    questions: DataFrame, tables: InvoiceTables, ignore_accents: bool = False
+) -> DataFrame:
     """The figures, the ``reasoning``, any ``missing_information`` and the ``reply``.
 
     A question has one row, or if it asks for a breakdown, one for each ``group_value`` with lines.
-    A comparison's second month is in ``compared_lines`` and ``compared_total``. A question with a
-    phrase, day or company that is not known has status ``unclear`` and no figures.
+    A comparison's second period is in ``compared_lines`` and ``compared_total``. A question with a
+    phrase, day or company that is not known has status ``unclear`` and no figures. With
+    ``ignore_accents``, categories and company names match whatever their accents, while a breakdown
+    still tells them apart.
     """
-    requests = materialize(requests_in(questions))
-    issuers = _named_issuers(requests, tables)
+    requests = materialize(requests_in(questions, ignore_accents))
+    issuers = _named_issuers(requests, tables, ignore_accents)
     unknown = sentence.sql('Nenhuma nota é da empresa "{}".', "if(is_known, NULL, company)")
     known = issuers.selectExpr("company", "true AS is_known").distinct()
     requests = derive(lookup(requests, known, ["company"]), gap=f"coalesce(gap, {unknown})")
 
     compares = "gap IS NULL AND compared_from IS NOT NULL"
     answers = derive(
-        requests.join(_figures(requests, issuers, tables), "question_id", "left"),
+        requests.join(_figures(requests, issuers, tables, ignore_accents), "question_id", "left"),
         status="nvl2(gap, 'unclear', nvl2(total, 'answered', 'no_data'))",
         measure="if(gap IS NULL, measure, NULL)",
         n_lines="if(gap IS NULL, coalesce(n_lines, 0), NULL)",

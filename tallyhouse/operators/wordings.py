@@ -10,35 +10,42 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.cells import to_date_lenient
 from tallyhouse.functions.sql import SqlFunction, literal
-from tallyhouse.functions.text import labels_that_apply, sentence, translate_value
+from tallyhouse.functions.text import labels_that_apply, sentence, translate_value, without_accents
 from tallyhouse.operators.columns import derive
-from tallyhouse.schemas import SALES_CFOPS, TAXES
+from tallyhouse.schemas import ALL_TAXES, SALES_CFOPS, TAXES
 
-_MONTHS = "JANEIRO|FEVEREIRO|MARÇO|ABRIL|MAIO|JUNHO|JULHO|AGOSTO|SETEMBRO|OUTUBRO|NOVEMBRO|DEZEMBRO"
+_MONTHS = (
+    "JANEIRO|FEVEREIRO|MAR[ÇC]O|ABRIL|MAIO|JUNHO|JULHO|AGOSTO|SETEMBRO|OUTUBRO|NOVEMBRO|DEZEMBRO"
+)
 _MONTH = rf"(?:{_MONTHS}) DE \d{{4}}"
 _DAY = r"(?:\d\d/\d\d/\d{4}|\d{4}-\d\d-\d\d)"
+_SPAN = rf"(?:{_MONTH}|{_DAY} A {_DAY}|\d{{4}})"
 _CODE = r"\d++(?:\.\d++)*+"
 _CODES = f"{_CODE}(?:(?:, | E | OU ){_CODE})*+"
 _TAX_ID = r"\d\d\.\d{3}\.\d{3}/\d{4}-\d\d"
 _BY_TAX_ID = rf"(?:DA EMPRESA|DO EMITENTE) {_TAX_ID}|DO EMITENTE \d++"
-_TAX = "|".join(TAXES).upper()
-_CLAUSE_START = f"(?:DESDE|ATÉ|ENTRE|COM|EM|EXCETO|PARA|POR|[DN][OA]S?|DE (?:VENDAS|{_TAX}))"
+_MEASURES = {f"DE {tax.upper()}": tax for tax in TAXES} | {"DE IMPOSTOS": ALL_TAXES}
+_MEASURE = "|".join(_MEASURES)
+_CLAUSE_START = (
+    f"(?:DESDE|AT[ÉE]|ENTRE|COM|EM|EXCETO|PARA|POR|[DN][OA]S?|DE VENDAS|{_MEASURE}|DE {_SPAN})"
+)
 
 _GROUPINGS = {"POR EMPRESA": "issuer_tax_id", "POR CATEGORIA": "category"}
 _COMPARE = "COMPARE O TOTAL"
+_WHAT = "QUAL (?:[ÉE] |FOI )?O "
 _OPENING = (
-    "^(?:QUAL O VALOR TOTAL(?: DAS NOTAS FISCAIS)?|(?:QUAL O |VALOR )?TOTAL|QUANTO SOMAM OS ITENS"
+    f"^(?:{_WHAT}VALOR TOTAL(?: DAS NOTAS FISCAIS)?|(?:{_WHAT}|VALOR )?TOTAL|QUANTO SOMAM OS ITENS"
     rf"|ME PASSA A SOMA DOS ITENS|PRECISO DO MONTANTE FATURADO|SOMA|{_COMPARE})(?= |[.!]*\z)"
 )
 # Each kind of clause: what a reply calls it, and its phrases.
 _CLAUSES = {
-    "measure": ("imposto", f"DE (?:{_TAX})"),
+    "measure": ("imposto", _MEASURE),
     "cfop": ("CFOP", f"(?:COM|PARA O|[DN]OS?|EXCETO) CFOPS?:? {_CODES}|DE VENDAS"),
     "ncm": ("NCM", f"(?:PARA O|[DN]OS?) NCMS?:? {_CODES}"),
     "period": (
         "período",
-        f"DESDE {_DAY}(?: ATÉ {_DAY})?|ATÉ {_DAY}|ENTRE {_DAY} E {_DAY}|DE {_DAY} A {_DAY}"
-        rf"|EM (?:{_MONTH}|{_DAY}|\d{{4}})|DE {_MONTH} COM {_MONTH}",
+        f"DESDE {_DAY}(?: AT[ÉE] {_DAY})?|AT[ÉE] {_DAY}|ENTRE {_DAY} E {_DAY}"
+        rf"|EM (?:{_MONTH}|{_DAY}|\d{{4}})|DE {_SPAN}(?: COM {_SPAN})?",
     ),
     "category": (
         "categoria",
@@ -52,17 +59,19 @@ _QUOTED_CHARACTERS = 80
 
 
 @SqlFunction
-def as_asked(text: str) -> str:
+def as_asked(text: str, ignore_accents: bool = False) -> str:
     """Upper-cased, with single spaces, and without leading spaces or a trailing question mark."""
-    return f"TRIM(TRAILING ' ?' FROM ltrim(regexp_replace(upper({text}), ' +', ' ')))"
+    upper = without_accents.sql(f"upper({text})") if ignore_accents else f"upper({text})"
+    return f"TRIM(TRAILING ' ?' FROM ltrim(regexp_replace({upper}, ' +', ' ')))"
 
 
 def _all(text: str, pattern: str, group: int = 0) -> str:
     return f"regexp_extract_all({text}, {literal(pattern)}, {group})"
 
 
-def _split_into_clauses(questions: DataFrame) -> DataFrame:
-    text = f"regexp_replace({as_asked.sql('question')}, '^QUANTO VENDEMOS', 'TOTAL DE VENDAS')"
+def _split_into_clauses(questions: DataFrame, ignore_accents: bool) -> DataFrame:
+    asked = as_asked.sql("question", ignore_accents)
+    text = f"regexp_replace({asked}, '^QUANTO VENDEMOS', 'TOTAL DE VENDAS')"
     any_clause = "|".join(pattern for _, pattern in _CLAUSES.values())
     rest = "substr(_text, length(_opening) + 1)"
     unread = f"substr({rest}, length(concat_ws(' ', '', _clauses)) + 1)"
@@ -76,9 +85,10 @@ def _split_into_clauses(questions: DataFrame) -> DataFrame:
     return derive(rows, _unread=f"ltrim(TRIM(TRAILING '.!' FROM {unread}))", **by_kind)
 
 
-def _spans() -> str:
-    """The days, months and years that the period clause names, each with its first and last day."""
-    month_no = f"array_position({literal(_MONTHS.split('|'))}, substring_index(named, ' ', 1))"
+def _spans(side: int) -> str:
+    """The days, months and years on one side of the period clause, with first and last days."""
+    beginnings = literal([month[:3] for month in _MONTHS.split("|")])
+    month_no = f"array_position({beginnings}, left(named, 3))"
     first_day = to_date_lenient.sql(f"""CASE
         WHEN length(named) = 4 THEN named || '-01-01'
         WHEN contains(named, ' ') THEN format_string('%s-%02d-01', right(named, 4), {month_no})
@@ -89,7 +99,7 @@ def _spans() -> str:
         WHEN contains(named, ' ') THEN last_day({first_day})
         ELSE {first_day}
     END"""
-    found = _all("get(_period, 0)", rf"{_MONTH}|{_DAY}|\d{{4}}")
+    found = _all(f"get(split(get(_period, 0), ' COM '), {side})", rf"{_MONTH}|{_DAY}|\d{{4}}")
     return f"transform({found}, named -> struct(named AS text, {first_day} start, {last_day} end))"
 
 
@@ -97,38 +107,44 @@ def _gap() -> str:
     unread = sentence.sql('Não entendi o trecho "{}".', f"left(_unread, {_QUOTED_CHARACTERS})")
     repeated = {name: f"size(_{kind}) > 1" for kind, (name, _) in _CLAUSES.items()}
     twice = labels_that_apply.sql(repeated, ", ")
-    impossible = "array_join(filter(_spans, span -> span.start IS NULL).text, ' e ')"
+    spans = "flatten(array_compact(array(_spans, _compared)))"
+    impossible = f"array_join(filter({spans}, span -> span.start IS NULL).text, ' e ')"
     return f"""CASE
         WHEN _text = '' THEN 'A pergunta está vazia.'
         WHEN _opening = '' THEN 'A pergunta não pede um total das notas fiscais.'
         WHEN _unread != '' THEN {unread}
         WHEN {twice} != '' THEN {sentence.sql("Há mais de um trecho sobre: {}.", twice)}
         WHEN {impossible} != '' THEN {sentence.sql("Data inexistente: {}.", impossible)}
-        WHEN _compares != (_opening = '{_COMPARE}')
-            THEN 'Para comparar, pergunte "Compare o total de MÊS de ANO com MÊS de ANO".'
+        WHEN isnotnull(_compared) != (_opening = '{_COMPARE}')
+            THEN 'Para comparar, pergunte "Compare o total de PERÍODO com PERÍODO".'
     END"""
 
 
-def read_wordings(questions: DataFrame) -> DataFrame:
-    """Add ``worded``, a struct of all that each ``question`` asks for, and its ``gap``, if any."""
+def read_wordings(questions: DataFrame, ignore_accents: bool = False) -> DataFrame:
+    """Add ``worded``, a struct of all that each ``question`` asks for, and its ``gap``, if any.
+
+    The fixed phrases may always lack their accents. With ``ignore_accents``, categories and names
+    lose theirs, and decomposed accents are understood too.
+    """
     cfop, company = "get(_cfop, 0)", "get(_company, 0)"
     by_tax_id = f"{company} RLIKE {literal(f'^(?:{_BY_TAX_ID})$')}"
     open_ended = "startswith(get(_period, 0), 'DESDE') AND size(_spans) = 1"
+    measure = translate_value.sql("get(_measure, 0)", _MEASURES)
     asked = {
-        "measure": "coalesce(lower(substr(get(_measure, 0), 4)), 'line_amount')",
+        "measure": f"coalesce({measure}, 'line_amount')",
         "cfops": f"if({cfop} = 'DE VENDAS', {literal(SALES_CFOPS)}, {_all(cfop, _CODE)})",
         "except_cfops": f"startswith({cfop}, 'EXCETO') IS TRUE",
         "ncms": _all("get(_ncm, 0)", _CODE),
         "category": "regexp_replace(get(_category, 0), '^(EM|.A CATEGORIA) ', '')",
         "issuer_tax_id": f"if({by_tax_id}, regexp_replace({company}, '[^0-9]', ''), NULL)",
         "company": f"if({by_tax_id}, NULL, substr({company}, length('DA EMPRESA ') + 1))",
-        "date_from": "if(startswith(get(_period, 0), 'ATÉ'), NULL, get(_spans, 0).start)",
-        "date_to": f"if({open_ended}, NULL, try_element_at(_spans, if(_compares, 1, -1)).end)",
-        "compared_from": "if(_compares, _spans[1].start, NULL)",
-        "compared_to": "if(_compares, _spans[1].end, NULL)",
+        "date_from": "if(startswith(get(_period, 0), 'AT'), NULL, get(_spans, 0).start)",
+        "date_to": f"if({open_ended}, NULL, try_element_at(_spans, -1).end)",
+        "compared_from": "_compared[0].start",
+        "compared_to": "element_at(_compared, -1).end",
         "group_by": translate_value.sql("get(_group, 0)", _GROUPINGS),
     }
-    compares = "contains(get(_period, 0), ' COM ') IS TRUE"
-    clauses = derive(_split_into_clauses(questions), _spans=_spans(), _compares=compares)
+    clauses = _split_into_clauses(questions, ignore_accents)
+    clauses = derive(clauses, _spans=_spans(0), _compared=_spans(1))
     worded = f"struct({', '.join(f'{sql} AS {name}' for name, sql in asked.items())}) AS worded"
     return clauses.selectExpr(*questions.columns, worded, f"{_gap()} AS gap")

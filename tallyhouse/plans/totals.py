@@ -154,6 +154,12 @@ def chat_message_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return reply_to_questions(messages, scan_invoice_tables(spark, data_dir))
 
 
+def everyday_question_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reply to questions spelled as people type, where accents count for nothing in any word."""
+    questions = read_table(spark, data_dir, "everyday_questions")
+    return reply_to_questions(questions, scan_invoice_tables(spark, data_dir), ignore_accents=True)
+
+
 def issuer_monthly_trend(
     spark: SparkSession, data_dir: str, cfops: Sequence[str] = SALES_CFOPS
 ) -> DataFrame:

@@ -4,6 +4,8 @@ AMOUNT = "decimal(18,2)"
 RATE = "decimal(18,4)"
 TOTAL = "decimal(28,2)"
 
+# The measure that stands for the sum of a line's taxes.
+ALL_TAXES = "taxes"
 TAXES = ("icms", "ipi", "pis", "cofins")
 
 # The typed values of an invoice header and of an item.

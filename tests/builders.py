@@ -29,6 +29,7 @@ TABLE_COLUMNS = {
     "invoice_questions": "question_id asked_at question date_from date_to cfops ncm "
     "issuer_tax_id category",
     "chat_messages": "question_id asked_at question",
+    "everyday_questions": "question_id asked_at question",
     "landing_files": "path modified_at content",
 }
 _TYPES = {
