@@ -14,14 +14,13 @@ No step loses a link. Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, offsets_of, owners_of
@@ -33,7 +32,7 @@ from tallyhouse.llm.prefix_signatures import (
     shingle_sets,
 )
 from tallyhouse.llm.side_tables import drop_ids, keep_ids, side_table
-from tallyhouse.llm.tasks import map_slices, texts_of
+from tallyhouse.llm.tasks import freeing_shuffles, map_slices, texts_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage import materialize, materialize_counted
 
@@ -250,25 +249,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     return similar.selectExpr("a", "b", f"{overlap} / ({both_sizes} - {overlap}) AS jaccard")
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a stored step's shuffle files at once, not at some later collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 class _SignedCorpus:
     """Documents that are ``alone``, the others' ``sets``, and the ``distinct`` sets' signatures."""
 
     def __init__(self, docs: DataFrame, rule: Similarity):
         self.rule = rule
         texts = texts_of(docs).where("doc_id IS NOT NULL")
-        with _freeing_shuffles(docs.sparkSession):
+        with freeing_shuffles(docs.sparkSession):
             screened = _screen(texts, rule)
             self.alone = screened.where("size IS NOT NULL")
             self.sets = _sets(keep_ids(texts, screened.where("size IS NULL")), rule)
