@@ -12,6 +12,7 @@ from tallyhouse.llm.jaccard import Similarity, similar_documents
 from tallyhouse.llm.language import identify_languages, train_language_model
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.neighbours import nearest_neighbours
+from tallyhouse.llm.packing import pack_documents, pieces_of
 from tallyhouse.llm.quality import resample
 from tallyhouse.llm.side_tables import keep_ids
 from tallyhouse.llm.token_store import TokenStore, write_token_store
@@ -126,3 +127,17 @@ def quality_sample(spark: SparkSession, data_dir: str, k: int | None = None) ->
     """Weigh each document by its likeness to the approved ones, and say whether it is drawn."""
     docs = read_documents(spark, data_dir)
     return resample(docs, approved_documents(docs, read_table(spark, data_dir, "labels")), k)
+
+
+def packed_pieces(
+    spark: SparkSession,
+    data_dir: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Pack the documents into sequences, and give each piece's place with a checksum of its ids."""
+    sequences = pack_documents(read_documents(spark, data_dir), capacity, end_id, tokenizer_path)
+    return pieces_of(sequences).selectExpr(
+        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset"
+    )

@@ -161,7 +161,8 @@ class TokenStore:
         )
 
 
-def _library_encoder(tokenizer_json: str) -> Encoder:
+def library_encoder(tokenizer_json: str) -> Encoder:
+    """Encodes as the tokenizers library does, adding no token and cutting no text short."""
     # A task has one core, so the library's own threads would only take time from other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -225,7 +226,7 @@ def _write_shards(
     ordered: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_type: str
 ) -> DataFrame:
     """Write each partition as a shard, and return the place of every document."""
-    get_encoder = per_worker(ordered.sparkSession, _library_encoder, tokenizer_json)
+    get_encoder = per_worker(ordered.sparkSession, library_encoder, tokenizer_json)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = _first_of_each_key(slices(batches))
