@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,7 +22,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-_CHANGING_SETTINGS = threading.RLock()
 
 
 def build_session(
@@ -39,15 +37,14 @@ def build_session(
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, give the session those of the settings that it does not state."""
-    with _CHANGING_SETTINGS:
-        added = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in added:
-                spark.conf.set(name, settings[name])
-            yield
-        finally:
-            for name in added:
-                spark.conf.unset(name)
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in added:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

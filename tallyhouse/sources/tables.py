@@ -49,13 +49,22 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
-def files_revision(rows: DataFrame) -> str | None:
-    """A digest of the names, sizes and times of the files behind ``rows``, which opens none."""
+def _summarize_files(rows: DataFrame, aggregate: str) -> str | int | None:
+    """An aggregate over the listing of the files behind ``rows``, none of which is opened."""
     paths = [re.sub(WILDCARD, r"\\\g<0>", unquote(path)) for path in rows.inputFiles()]
     if not paths:
         return None
-    listed = rows.sparkSession.read.load(paths, "binaryFile")
-    return listed.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+    return rows.sparkSession.read.load(paths, "binaryFile").selectExpr(aggregate).first()[0]
+
+
+def files_revision(rows: DataFrame) -> str | None:
+    """A digest of the names, sizes and times of the files behind ``rows``, if there are any."""
+    return _summarize_files(rows, "hex(bit_xor(xxhash64(path, length, modificationTime)))")
+
+
+def files_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``."""
+    return _summarize_files(rows, "sum(length)") or 0
 
 
 def share_out(rows: DataFrame) -> DataFrame:

@@ -135,20 +135,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that an endless stream piles nothing up.
-
-    The rows are read back by ``spark``, or else by their own session.
-    """
-    own_folder = _new_scratch_folder(spark or rows.sparkSession)
+def scratch_folder(spark: SparkSession) -> Iterator[SharedPath]:
+    """A new folder in the shared folder, which is removed again at the end of the block."""
+    own_folder = _new_scratch_folder(spark)
     try:
-        yield _store(rows, own_folder)
+        yield own_folder
     finally:
         fs, path = own_folder._open()
         fs.cancelDeleteOnExit(path)
         fs.delete(path, True)
 
 
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that an endless stream piles nothing up.
+
+    The rows are read back by ``spark``, or else by their own session.
+    """
+    with scratch_folder(spark or rows.sparkSession) as folder:
+        yield _store(rows, folder)
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, with the number of rows taken during the write."""
     written = Observation()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -19,6 +20,8 @@ _ON_A_MOUNT = {
         ".FileSystemBasedCheckpointFileManager"
     )
 }
+# A query copies its session's settings as it starts, so one start must not undo another's.
+_STARTING = threading.Lock()
 
 
 class StreamingJob(ABC):
@@ -57,7 +60,7 @@ class StreamingJob(ABC):
         settings = STATE_SETTINGS | (_ON_A_MOUNT if is_mounted else {})
 
         def start() -> StreamingQuery:
-            with default_settings(stream.sparkSession, settings):
+            with _STARTING, default_settings(stream.sparkSession, settings):
                 return writer.start()
 
         return start
