@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents by greedy string tiling.
 
-Every run of ``min_match`` words is a seed. Documents are joined to the items on their seeds, and
-the pairs that share enough are tiled. Tiles may lie in any order, so an item is found even if its
-sentences were reordered or other text was put between them.
+Every run of ``min_match`` words is a seed, and so is a whole item with fewer words. Documents are
+joined to the items on their seeds, and the pairs that share enough are tiled. Tiles may lie in any
+order, so an item is found even if its sentences were reordered or other text was put between them.
 
 A benchmark that is measured to be small is broadcast, and the corpus is scanned once without a
 shuffle. A larger one stays distributed and meets the corpus in a shuffle join on the seeds.
@@ -10,7 +10,7 @@ shuffle. A larger one stays distributed and meets the corpus in a shuffle join o
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -36,6 +36,11 @@ _SCREEN_BITS, _WIDE_SCREEN_BITS = 24, 28
 _BITMAP_BITS = 32_768
 # A seed that the items hold more often than this is a stock phrase, such as an instruction.
 _STOCK_PHRASE_USES = 32
+# White space beyond ASCII, and single characters of the scripts that are written without spaces.
+_DIVIDERS = (
+    r"[\p{Z}\x{85}]"
+    r"|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]\p{M}*"
+)
 _LEAK_SCHEMA = (
     "doc_id long, item_id long, n_item_words long, n_covered long, "
     "tiles array<struct<item_word: long, doc_word: long, n_words: long>>"
@@ -43,13 +48,32 @@ _LEAK_SCHEMA = (
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    return split_words(texts).reduced_to(r"\p{L}\p{M}\p{N}")
+    return split_words(texts).divided_around(_DIVIDERS).reduced_to(r"\p{L}\p{M}\p{N}")
 
 
 def _word_lists(words: Words) -> list[np.ndarray]:
     return np.split(words.hashes(), offsets_of(words.counts())[1:-1])
 
 
+def _seed_lengths(n_words: np.ndarray, min_match: int) -> set[int]:
+    return {min_match, *np.unique(n_words[(n_words > 0) & (n_words < min_match)]).tolist()}
+
+
+def _seeds_of_items(words: Words, min_match: int) -> list[np.ndarray]:
+    """The hash and the item number of each seed."""
+    tokens, lengths = words.hashes(), np.minimum(words.counts(), min_match)
+    found = []
+    for n in _seed_lengths(lengths, min_match):
+        chosen = (lengths == n)[words.owners]
+        found.append(ngram_hashes(tokens[chosen], words.owners[chosen], n))
+    return list(map(np.concatenate, zip(*found)))
+
+
+def _runs(tokens: np.ndarray, owners: np.ndarray, lengths: Collection[int]) -> list[np.ndarray]:
+    """The hash and the text number of each run of words that is as long as some seed."""
+    return list(map(np.concatenate, zip(*[ngram_hashes(tokens, owners, n) for n in lengths])))
+
+
 def _screen_slots(seeds: np.ndarray, bits: int = _SCREEN_BITS) -> np.ndarray:
     return (seeds >> np.uint64(64 - bits)).astype(np.intp)
 
@@ -62,7 +86,8 @@ class _SeedIndex:
         self.ids = items["item_id"].to_pylist()
         self.tokens, self.sizes = words.hashes(), words.counts()
         self.offsets = offsets_of(self.sizes)
-        seeds, owners = ngram_hashes(self.tokens, words.owners, min_match)
+        self.seed_lengths = _seed_lengths(self.sizes, min_match)
+        seeds, owners = _seeds_of_items(words, min_match)
         order = np.argsort(seeds)
         self.seeds, self.owners = seeds[order], owners[order]
         self.screen = np.zeros(1 << _SCREEN_BITS, bool)
@@ -91,7 +116,7 @@ def _tile_pairs(
     """The leaks among pairs of ``(text number, item_id, item's words, text's words)``."""
     leaks = []
     for text, item_id, item_words, text_words in pairs:
-        tiles = greedy_tiles(item_words, text_words, min_match)
+        tiles = greedy_tiles(item_words, text_words, min(min_match, len(item_words)))
         covered = sum(size for _, _, size in tiles)
         if covered / len(item_words) >= min_coverage:
             leaks.append((text, item_id, len(item_words), covered, tiles))
@@ -108,7 +133,7 @@ def _leaks_by_broadcast(
 
     def hopeful_pairs(words: Words) -> Iterator[tuple]:
         index, tokens, offsets = get_index(), words.hashes(), offsets_of(words.counts())
-        for text, found, n_seeds in index.join(*ngram_hashes(tokens, words.owners, min_match)):
+        for text, found, n_seeds in index.join(*_runs(tokens, words.owners, index.seed_lengths)):
             own = tokens[offsets[text] : offsets[text + 1]]
             for item in found[n_seeds * min_match / index.sizes[found] >= min_coverage]:
                 yield text, index.ids[item], index.words_of(item), own
@@ -129,7 +154,7 @@ def _item_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFr
 
     def list_seeds(rows: pa.RecordBatch) -> dict:
         words = _plain_words(rows["text"])
-        seeds, owners = ngram_hashes(words.hashes(), words.owners, min_match)
+        seeds, owners = _seeds_of_items(words, min_match)
         return {
             "seed": seeds.view(np.int64),
             "item_no": rows["item_no"].take(owners),
@@ -171,11 +196,13 @@ def _leaks_by_shuffle(
     items = materialize(items.withColumn("item_no", F.monotonically_increasing_id()))
     wanted = _item_seeds(items, min_match, min_coverage)
     screen = texts.sparkSession.sparkContext.broadcast(_wide_screen(wanted))
+    short = wanted.where(F.col("n_words") < min_match).select("n_words").distinct()
+    lengths = {min_match, *[row.n_words for row in short.collect()]}
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
 
     def screen_seeds(rows: pa.RecordBatch) -> dict:
         words = _plain_words(rows["text"])
-        seeds, owners = ngram_hashes(words.hashes(), words.owners, min_match)
+        seeds, owners = _runs(words.hashes(), words.owners, lengths)
         slots = _screen_slots(seeds, _WIDE_SCREEN_BITS)
         likely = (screen.value[slots // 8] >> slots % 8) & 1 > 0
         keys = rows["text_key"].take(owners[likely])
@@ -213,12 +240,16 @@ def find_leaks(
     """Each document and item of ``benchmark`` (``item_id, text``) that it leaks.
 
     Returns ``doc_id, item_id, n_item_words, n_covered, coverage, tiles``, where tiles of at least
-    ``min_match`` words cover at least ``min_coverage`` of the item's words. Words are compared in
-    lower case and by their letters and digits alone; tiles count such words from 0. A benchmark
-    of more than ``broadcast_bytes`` is joined by a shuffle, with the same result.
-
-    Null and empty texts, and items shorter than ``min_match`` words, match nothing. A repeated
-    item counts once, and a repeated document repeats its rows.
+    ``min_match`` words cover at least ``min_coverage`` of the item's words; a shorter item must be
+    there whole. Words are divided by any white space, and in scripts without spaces each character
+    is one. They are compared in lower case and by their letters and digits alone; tiles count such
+    words from 0. A benchmark of more than ``broadcast_bytes`` is joined by a shuffle, with the same
+    result.
+
+    Texts and items that are null or have no words match nothing, and an empty table on either side
+    gives no rows. A repeated item counts once, and a repeated document repeats its rows. Of equally
+    long matches, the first in the item, then in the text, is tiled first. Other columns are
+    ignored. A very long text is searched whole, in a few dozen bytes of memory per word.
     """
     items = benchmark.select(F.expr("bigint(item_id) AS item_id"), whole_text()).distinct()
     n_bytes = items.selectExpr("sum(octet_length(text) + 16L)").first()[0] or 0

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallyhouse.llm.arrays import owners_of
+from tallyhouse.llm.arrays import offsets_of, owners_of, ranges
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
@@ -36,6 +36,17 @@ class Words(NamedTuple):
         spelled = (pc.binary_length(self.vocabulary).to_numpy() > 0)[self.codes]
         return self._replace(codes=self.codes[spelled], owners=self.owners[spelled])
 
+    def divided_around(self, pattern: str) -> Words:
+        """The same texts, with each match of a regular expression as a word of its own."""
+        spaced = pc.replace_substring_regex(self.vocabulary, pattern, r" \0 ")
+        if spaced.equals(self.vocabulary):
+            return self
+        parts = split_words(spaced)
+        n_parts = parts.counts()
+        places = ranges(offsets_of(n_parts)[self.codes], n_parts[self.codes])
+        owners = np.repeat(self.owners, n_parts[self.codes])
+        return Words(parts.vocabulary, parts.codes[places], owners, self.n_texts)
+
     def reduced_to(self, characters: str) -> Words:
         """The words in lower case with only the characters of a regular-expression class."""
         kept = pc.replace_substring_regex(pc.utf8_lower(self.vocabulary), f"[^{characters}]+", "")

@@ -72,12 +72,29 @@ def test_reordered_and_partial_items_are_found(spark, join):
         (1, 1, 20, 20, 1.0, [(0, 100_000, 20)]),
         (2, 1, 20, 20, 1.0, [(0, 16, 6), (6, 9, 6), (12, 0, 8)]),
         *[(3, 1, 20, 10, 0.5, [(0, 0, 10)])] * 2,
+        (6, 2, 2, 2, 1.0, [(0, 0, 2)]),
         (7, None, 40, 40, 1.0, [(0, 0, 40)]),
         (None, 1, 20, 20, 1.0, [(0, 0, 20)]),
     ]
     assert_rows(leaks, expected)
     kept = drop_leaks(documents(spark, docs), items(spark, known), **join)
-    assert sorted(row.doc_id for row in kept.collect()) == [4, 5, 6, 8, 9]
+    assert sorted(row.doc_id for row in kept.collect()) == [4, 5, 8, 9]
+
+
+@either_join
+def test_short_unspaced_and_oddly_spaced_items_are_found(spark, join):
+    chinese = "长江是亚洲最长的河流，它发源于青藏高原并最终注入东海。"
+    known = ["Name three primes", chinese, "\u00a0".join(ITEM[:8]), " ".join(ITEM[8:])]
+    texts = [
+        f"{prose(1, 50)} name THREE primes! {prose(2, 50)}",
+        f"据说{chinese[12:]}而且{chinese[:12]}",
+        " ".join(ITEM[:8]),
+        "\u2003".join(ITEM[8:]),
+        "Name three cities, and primes. 长江很长。",
+    ]
+    docs, benchmark = documents(spark, [*enumerate(texts)]), items(spark, [*enumerate(known)])
+    leaks = find_leaks(docs, benchmark, **join).select("doc_id", "item_id", "coverage")
+    assert_rows(leaks, [(number, number, 1.0) for number in range(4)])
 
 
 @either_join
