@@ -12,12 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import ngram_hashes, run_starts
-from tallyhouse.llm.side_tables import keep_ids
-from tallyhouse.llm.tasks import map_slices, slices, texts_of, whole_text
+from tallyhouse.llm.tasks import from_text_slices, slices, whole_text
 from tallyhouse.llm.words import Words, hash_strings, split_words
 from tallyhouse.operators.ordering import OrderedGroups, running_sum
 from tallyhouse.storage import materialize
@@ -25,9 +24,6 @@ from tallyhouse.storage import materialize
 BUCKETS = 1 << 16
 # Pseudo-count that draws the ratio of a rarely seen bucket towards 1.
 _PRIOR = 8.0
-# A longer text is counted whole but weighs only as much as this many words, so that a few huge
-# documents do not decide what is typical. Weights are whole numbers of parts, to add up exactly.
-_FULL_WEIGHT_WORDS, _WEIGHT_PARTS = 200, 1 << 12
 # By default, a draw is as large as the number of texts whose perplexity under the target model is
 # at most this many times that under the raw model.
 _TOLERATED_PERPLEXITY = 1.25
@@ -59,10 +55,8 @@ def log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.
         counts = np.zeros(2 * buckets, np.int64)
         for rows in slices(batches):
             words, first_cells = split_words(rows["text"]), rows["model"].to_numpy() * buckets
-            parts = np.ceil(_WEIGHT_PARTS / np.maximum(words.counts() / _FULL_WEIGHT_WORDS, 1))
             for features, owners in _features(words, buckets):
-                cells = first_cells[owners] + features
-                counts += np.bincount(cells, parts[owners], len(counts)).astype(np.int64)
+                counts += np.bincount(first_cells[owners] + features, minlength=len(counts))
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts[cells]})
 
@@ -72,26 +66,30 @@ def log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.
     partial_counts = both.mapInArrow(count_features, "cell long, n long")
     totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2 * buckets)
-    counts[totals["cell"].to_numpy()] = totals["n"].to_numpy() / _WEIGHT_PARTS
+    counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     in_raw, in_target = counts.reshape(2, buckets)
     expected = in_raw * (in_target.sum() / max(in_raw.sum(), 1))
     return np.log((in_target + _PRIOR) / (expected + _PRIOR))
 
 
-def importance_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``(doc_id, n_features, log_weight)`` per row; the weight is null for a text without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+def _importance(spark: SparkSession, ratios: np.ndarray) -> Column:
+    """A row's ``(n_features, log_weight)``; the weight is null for a text without words."""
+    shared = spark.sparkContext.broadcast(ratios)
 
-    def weigh_documents(rows: pa.RecordBatch) -> dict:
-        counts, weights = np.zeros(len(rows), np.int64), np.zeros(len(rows))
-        for features, owners in _features(split_words(rows["text"]), len(shared.value)):
-            counts += np.bincount(owners, minlength=len(rows))
-            weights += np.bincount(owners, shared.value[features], len(rows))
+    def weigh_documents(texts: pa.Array) -> pa.Array:
+        counts, weights = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        for features, owners in _features(split_words(texts), len(shared.value)):
+            counts += np.bincount(owners, minlength=len(texts))
+            weights += np.bincount(owners, shared.value[features], len(texts))
         known = pa.array(weights, mask=counts == 0)
-        return {"doc_id": rows["doc_id"], "n_features": counts, "log_weight": known}
+        return pa.StructArray.from_arrays([counts, known], ["n_features", "log_weight"])
 
-    schema = "doc_id long, n_features long, log_weight double"
-    return map_slices(texts_of(docs), weigh_documents, schema)
+    return from_text_slices(weigh_documents, "n_features long, log_weight double")
+
+
+def _gumbel(seed: int) -> Column:
+    uniform = f"(shiftrightunsigned(xxhash64(bigint(doc_id), {seed:d}), 12) + 0.5D) / {2**52}D"
+    return F.expr(f"-ln(-ln({uniform}))")
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -100,8 +98,7 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     The noise is a function of ``doc_id`` and ``seed``, so retries and reruns draw alike. Ranking
     is a range sort, so ``k`` may be most of the corpus. ``weights`` is read twice.
     """
-    uniform = f"(shiftrightunsigned(xxhash64(doc_id, {seed:d}), 12) + 0.5D) / {2**52}D"
-    keyed = weights.selectExpr("*", f"log_weight - ln(-ln({uniform})) AS sample_key").selectExpr(
+    keyed = weights.withColumn("sample_key", F.col("log_weight") + _gumbel(seed)).selectExpr(
         "*", "coalesce(-sample_key, double('inf')) AS descending"
     )
     ranked = OrderedGroups.of(keyed, [], ["descending", "doc_id"])
@@ -113,6 +110,14 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     )
 
 
+def _draw(docs: DataFrame, importance: Column, k: int | None, seed: int) -> DataFrame:
+    weighed = docs.select(F.expr("bigint(doc_id) AS doc_id"), importance.alias("importance"))
+    weights = materialize(weighed.select("doc_id", "importance.*"))
+    if k is None:
+        k = weights.where(f"log_weight >= n_features * -ln({_TOLERATED_PERPLEXITY})").count()
+    return gumbel_top_k(weights, k, seed)
+
+
 def resample(
     docs: DataFrame,
     target: DataFrame,
@@ -129,14 +134,20 @@ def resample(
 
     Null texts and texts without words have no weight, rank last and are never selected. Equal
     keys rank by ``doc_id``, and repeated rows count separately. With an empty target, all weights
-    are 1, so the default draw takes every document that has words.
+    are 1, so the default draw takes every document that has words. Empty ``docs`` give no rows, and
+    other columns are ignored. Every n-gram counts once, so a very long text weighs on the models in
+    proportion; it needs a few dozen bytes of memory per word.
     """
-    weights = materialize(importance_weights(docs, log_ratios(docs, target, buckets)))
-    if k is None:
-        k = weights.where(f"log_weight >= n_features * -ln({_TOLERATED_PERPLEXITY})").count()
-    return gumbel_top_k(weights, k, seed)
+    return _draw(docs, _importance(docs.sparkSession, log_ratios(docs, target, buckets)), k, seed)
 
 
 def keep_resampled(docs: DataFrame, target: DataFrame, k: int | None = None) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` ``resample`` selects."""
-    return keep_ids(docs, resample(docs, target, k).where("selected"))
+    """The rows of ``docs``, with all their columns, that have a ``doc_id`` and ``resample`` draws.
+
+    Each row is weighed again and compared with the last key drawn, so that the texts need no join
+    with a list of nearly all ids. The copies of the last row drawn all stay.
+    """
+    importance = _importance(docs.sparkSession, log_ratios(docs, target))
+    last_key = _draw(docs, importance, k, 0).where("selected").agg(F.min("sample_key")).first()[0]
+    is_drawn = importance["log_weight"] + _gumbel(0) >= F.lit(last_key)
+    return docs.where(F.col("doc_id").isNotNull() & is_drawn)

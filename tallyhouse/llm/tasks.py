@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import pairwise
 from typing import Any, TypeVar
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.execution import default_settings
 from tallyhouse.llm.arrays import offsets_of, run_starts
 
 # Working arrays are a few dozen times the size of a slice, so this bounds a worker's memory.
@@ -50,10 +51,9 @@ def slices(
             yield batch.slice(start, end - start)
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session send Python a slice at a time, not up to 64 MB, unless it states a size."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, send Python a slice at a time, unless the session states a size itself."""
+    return default_settings(spark, {_BATCH_BYTES_SETTING: str(SLICE_BYTES)})
 
 
 @contextmanager
@@ -90,6 +90,19 @@ def map_slices(
     return rows.mapInArrow(task, columns)
 
 
+def from_text_slices(compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """A column worked out from slices of ``text``, while a row's other columns stay in the JVM."""
+
+    def task(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        gc.collect()
+        for part in slices(pa.record_batch([texts], ["text"]) for texts in columns):
+            yield compute(part["text"])
+            pa.default_memory_pool().release_unused()
+
+    task.__name__ = compute.__name__
+    return F.arrow_udf(task, kind)(whole_text())
+
+
 def per_worker(
     spark: SparkSession, build: Callable[[Any], Built], source: Any
 ) -> Callable[[], Built]:

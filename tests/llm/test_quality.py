@@ -1,12 +1,15 @@
 import math
+import re
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.quality import gumbel_top_k, resample
+from tallyhouse.llm.quality import gumbel_top_k, keep_resampled, resample
 from tallyhouse.llm.queries import approved_documents, quality_sample
 from tallyhouse.sources.tables import read_tables
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import documents, prose
 
 
@@ -22,6 +25,39 @@ def test_draws_follow_the_weights_whatever_the_partitioning(spark, many_blocks):
     assert set(gumbel_top_k(weights, 2000, seed=1).where("selected").collect()) != set(drawn)
 
 
+def plain_features(text):
+    words = text.lower().split()
+    shapes = [re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word)) for word in text.split()]
+    marked = [(shape, a == b) for shape, a, b in zip(shapes, words, [None, *words])]
+    return Counter([*words, *pairwise(words), *marked, *pairwise(marked)])
+
+
+def test_weights_and_the_draw_equal_plain_counts_and_a_sort(spark):
+    texts = [prose(n, 3_000 if n < 2 else 10 + n, ("a", "B")[: 1 + n % 2]) for n in range(30)]
+    counted = list(map(plain_features, texts))
+    raw, target = sum(counted, Counter()), sum(counted[1:9], Counter())
+    share = target.total() / raw.total()
+    ratios = {gram: math.log((target[gram] + 8) / (raw[gram] * share + 8)) for gram in raw}
+
+    docs = documents(spark, list(enumerate(texts)))
+    drawn = resample(docs, docs.where("doc_id BETWEEN 1 AND 8"), 12, buckets=1 << 20)
+    found = sorted(drawn.collect())
+    for row, features in zip(found, counted, strict=True):
+        assert row.n_features == features.total()
+        assert row.log_weight == pytest.approx(sum(n * ratios[g] for g, n in features.items()))
+    by_key = sorted(found, key=lambda row: -row.sample_key)
+    assert [(row.rank, row.selected) for row in by_key] == [(n + 1, n < 12) for n in range(30)]
+
+
+def test_the_drawn_rows_are_kept_without_a_join(spark):
+    docs = documents(spark, [(1, None), *[(n, prose(n, n)) for n in range(2, 40)]])
+    target = docs.where("doc_id > 30")
+    kept = keep_resampled(docs, target, 15)
+    assert not re.search("Join|Exchange", plan_of(kept)) and kept.columns == docs.columns
+    drawn = resample(docs, target, 15).where("selected")
+    assert rows_of(kept.select("doc_id")) == rows_of(drawn.select("doc_id"))
+
+
 def test_junk_and_empty_texts_are_not_drawn(spark):
     good = [(number, prose(number, 200)) for number in range(40)] + [(40, prose(40, 100_000))]
     # Made-up junk: shouting, a table row and stuttering.
