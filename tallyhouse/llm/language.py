@@ -4,12 +4,16 @@ Each language has a Bloom filter of its typical n-grams. The filters share their
 are stored side by side, one bit per language in every slot, so three probes return the set of all
 languages that contain an n-gram. The language that contains most of a text's n-grams wins, after
 each count is corrected for its filter's false positives.
+
+The filters stay in a stored table, and are broadcast a bank of bounded size at a time. A model with
+more languages than one bank holds takes a pass over the texts for each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +23,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import mix, ngram_hashes, owners_of
-from tallyhouse.llm.side_tables import drop_ids
-from tallyhouse.llm.tasks import map_slices, texts_of, whole_text
+from tallyhouse.llm.side_tables import drop_ids, side_table
+from tallyhouse.llm.tasks import map_slices, slices, texts_of, whole_text
 from tallyhouse.llm.words import Words, split_words
-from tallyhouse.storage import materialize
+from tallyhouse.operators.columns import union_all
+from tallyhouse.operators.joins import expand_copies, lookup
+from tallyhouse.storage import materialize, materialize_counted
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
+# A filter has 128 KiB, so a bank has 32 MiB.
+LANGUAGES_PER_BANK = 256
+_CHARACTERS_PER_STEP = 1 << 20
 _LONGEST_GRAM = 4
 _SLOT_BITS = 20
 _PROBES = 3
@@ -37,9 +45,17 @@ _MOST_RATIO = 8
 
 
 class LanguageModel(NamedTuple):
-    """Bit ``i`` of each row of ``slots`` belongs to ``languages[i]``: 128 KiB per language."""
+    """Stored ``filters``: each ``lang``, the ``total`` of its n-grams, and its packed ``bits``."""
+
+    filters: DataFrame
+    n_languages: int
+
+
+class _Bank(NamedTuple):
+    """Bit ``i`` of each row of ``slots`` belongs to ``languages[i]``."""
 
     languages: list[str]
+    totals: list[int]
     slots: np.ndarray
     false_positive_rates: np.ndarray
 
@@ -51,12 +67,15 @@ def _letter_words(texts: pa.Array) -> Words:
 def _grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hash and word number of the character n-grams of words that are padded with a space."""
     padded = "".join(f" {word} " for word in vocabulary.to_numpy(zero_copy_only=False))
-    points = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
-    symbols, owners = mix(points), owners_of(pc.utf8_length(vocabulary).to_numpy() + 2)
-    letters = points != ord(" ")
-    yield ngram_hashes(symbols[letters], owners[letters], 1)
-    for n in range(2, _LONGEST_GRAM + 1):
-        yield ngram_hashes(symbols, owners, n)
+    all_owners = owners_of(pc.utf8_length(vocabulary).to_numpy() + 2)
+    for start in range(0, len(padded), _CHARACTERS_PER_STEP):
+        step = slice(start, start + _CHARACTERS_PER_STEP + _LONGEST_GRAM - 1)
+        points, owners = np.frombuffer(padded[step].encode("utf-32-le"), "<u4"), all_owners[step]
+        symbols, letters = mix(points), np.flatnonzero(points[:_CHARACTERS_PER_STEP] != ord(" "))
+        yield ngram_hashes(symbols[letters], owners[letters], 1)
+        for n in range(2, _LONGEST_GRAM + 1):
+            end = _CHARACTERS_PER_STEP + n - 1
+            yield ngram_hashes(symbols[:end], owners[:end], n)
 
 
 def _probes(grams: np.ndarray) -> list[np.ndarray]:
@@ -64,20 +83,20 @@ def _probes(grams: np.ndarray) -> list[np.ndarray]:
     return [(signed >> (probe * _SLOT_BITS)) & ((1 << _SLOT_BITS) - 1) for probe in range(_PROBES)]
 
 
-def _count_grams(rows: pa.RecordBatch) -> dict:
-    languages = rows["lang"].dictionary_encode()
-    parts = []
-    for number in range(len(languages.dictionary)):
-        words = _letter_words(rows["text"].filter(pc.equal(languages.indices, number)))
-        uses = np.bincount(words.codes, minlength=len(words.vocabulary))
-        for grams, word_nos in _grams(words.vocabulary):
-            distinct = pa.array(grams.view(np.int64)).dictionary_encode()
-            counts = np.bincount(distinct.indices.to_numpy(), uses[word_nos]).astype(np.int64)
-            parts.append((np.full(len(counts), number), distinct.dictionary.to_numpy(), counts))
-    numbers, grams, counts = map(np.concatenate, zip(*parts))
-    seen = counts > 0
-    names = languages.dictionary.take(numbers[seen])
-    return {"lang": names, "gram": grams[seen], "n": counts[seen]}
+def _count_grams(texts: pa.Array, language: pa.Scalar) -> Iterator[pa.RecordBatch]:
+    words = _letter_words(texts)
+    uses = np.bincount(words.codes, minlength=len(words.vocabulary))
+    for grams, word_nos in _grams(words.vocabulary):
+        distinct = pa.array(grams.view(np.int64)).dictionary_encode()
+        counts = np.bincount(distinct.indices.to_numpy(), uses[word_nos]).astype(np.int64)
+        found = {"lang": pa.repeat(language, len(counts)), "gram": distinct.dictionary, "n": counts}
+        yield pa.record_batch(found).filter(counts > 0)
+
+
+def _count_per_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in slices(batches):
+        for language in rows["lang"].unique():
+            yield from _count_grams(rows["text"].filter(pc.equal(rows["lang"], language)), language)
 
 
 def _build_filter(profile: pa.Table) -> pa.Table:
@@ -91,18 +110,16 @@ def _build_filter(profile: pa.Table) -> pa.Table:
 def train_language_model(examples: DataFrame) -> LanguageModel:
     """Learn from all rows of ``(text, lang)``. Rows without a language or a letter teach nothing.
 
-    Raises ``ValueError`` for more than ``MAX_LANGUAGES`` languages, which bounds the model's size.
+    There may be any number of languages, and an empty table gives a model without any.
     """
     labelled = examples.select(F.col("lang").cast("string").alias("lang"), whole_text())
-    partial_counts = map_slices(
-        labelled.where("lang IS NOT NULL"), _count_grams, "lang string, gram long, n long"
+    partial_counts = labelled.where("lang IS NOT NULL").mapInArrow(
+        _count_per_language, "lang string, gram long, n long"
     )
     counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    if totals.count() > MAX_LANGUAGES:
-        raise ValueError(f"A language model holds at most {MAX_LANGUAGES} languages")
     profiles = (
-        counts.join(F.broadcast(totals), "lang")
+        lookup(counts, side_table(totals), ["lang"], "inner")
         .withColumn("share", F.expr("n / total"))
         .where(F.col("share") >= _LEAST_SHARE)
         .withColumn("top_share", F.max("share").over(Window.partitionBy("gram")))
@@ -112,15 +129,19 @@ def train_language_model(examples: DataFrame) -> LanguageModel:
     filters = profiles.groupBy("lang").applyInArrow(
         _build_filter, "lang string, total long, bits binary"
     )
+    return LanguageModel(*materialize_counted(filters))
 
-    by_size = sorted(filters.collect(), key=lambda row: (-row.total, row.lang))
+
+def _load_bank(filters: DataFrame, names: Sequence[str]) -> _Bank:
+    chosen = filters.where(F.col("lang").isin(list(names))).collect()
+    by_size = sorted(chosen, key=lambda row: (-row.total, row.lang))
     slots = np.zeros((1 << _SLOT_BITS, -(-len(by_size) // 8)), np.uint8)
     rates = np.zeros(len(by_size))
     for number, row in enumerate(by_size):
         bits = np.unpackbits(np.frombuffer(row.bits, np.uint8))
         slots[:, number // 8] |= bits << (number % 8)
         rates[number] = bits.mean() ** _PROBES
-    return LanguageModel([row.lang for row in by_size], slots, rates)
+    return _Bank([row.lang for row in by_size], [row.total for row in by_size], slots, rates)
 
 
 def _count_hits(words: Words, slots: np.ndarray, n_languages: int) -> np.ndarray:
@@ -136,31 +157,54 @@ def _count_hits(words: Words, slots: np.ndarray, n_languages: int) -> np.ndarray
     return np.array([np.bincount(words.owners, n[words.codes], words.n_texts) for n in per_word])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for each input row, from its whole text alone.
-
-    ``score`` estimates the share of the text's n-grams that are typical of the language. A tie
-    goes to the language with more training text, then to the first by name. A text that is null
-    or has no letter is ``und`` with score 0, as is every text under a model without languages.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+def _best_in_bank(texts: DataFrame, bank: _Bank) -> DataFrame:
+    """Replace ``text`` by the best language as ``lang_pred``, with its ``share`` and ``total``."""
+    shared, kept = texts.sparkSession.sparkContext.broadcast(tuple(bank)), texts.drop("text").schema
 
     def predict_languages(rows: pa.RecordBatch) -> dict:
-        languages, slots, rates = shared.value
+        languages, totals, slots, rates = shared.value
         counts = _count_hits(_letter_words(rows["text"]), slots, len(languages))
         hits, n_grams = counts[:-1], counts[-1]
         shares = (hits / np.maximum(n_grams, 1) - rates[:, None]) / (1 - rates[:, None])
         # The last row stands for "und", which any language beats.
         shares = np.vstack([shares, np.full(len(rows), -np.inf)])
         best = np.where(n_grams > 0, shares.argmax(axis=0), len(languages))
-        return {
-            "doc_id": rows["doc_id"],
+        return {name: rows[name] for name in kept.names} | {
             "lang_pred": pa.array([*languages, UNDETERMINED]).take(best),
-            "score": shares.max(axis=0).clip(0, 1),
+            "share": shares.max(axis=0),
+            "total": np.take([*totals, 0], best),
         }
 
-    schema = "doc_id long, lang_pred string, score double"
-    return map_slices(texts_of(docs), predict_languages, schema)
+    schema = f"{kept.toDDL()}, lang_pred string, share double, total long"
+    return map_slices(texts, predict_languages, schema)
+
+
+def _best_of_banks(texts: DataFrame, banks: Iterator[_Bank]) -> DataFrame:
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    found = [materialize(_best_in_bank(keyed, bank)) for bank in banks]
+    best = F.expr("min_by(struct(lang_pred, share), struct(-share, -total, lang_pred)) AS best")
+    copies = F.expr(f"count(*) div {len(found)} AS copies")
+    per_text = union_all(found).groupBy("doc_id", "text_key").agg(best, copies)
+    return expand_copies(per_text.select("doc_id", "best.*", "copies"), "copies")
+
+
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, bank_size: int = LANGUAGES_PER_BANK
+) -> DataFrame:
+    """``(doc_id, lang_pred, score)`` for each input row, from its whole text alone.
+
+    ``score`` estimates the share of the text's n-grams that are typical of the language. A tie
+    goes to the language with more training text, then to the first by name. A text that is null
+    or has no letter is ``und`` with score 0, as is every text under a model without languages.
+    The result does not depend on ``bank_size``. An empty table gives no rows, and other columns are
+    ignored. The n-grams of a very long text or word are hashed a bounded stretch at a time.
+    """
+    names = (row.lang for row in model.filters.select("lang").toLocalIterator())
+    n_banks = max(-(-model.n_languages // bank_size), 1)
+    banks = (_load_bank(model.filters, list(islice(names, bank_size))) for _ in range(n_banks))
+    texts = texts_of(docs)
+    best = _best_in_bank(texts, *banks) if n_banks == 1 else _best_of_banks(texts, banks)
+    return best.selectExpr("doc_id", "lang_pred", "least(greatest(share, 0), 1) AS score")
 
 
 def keep_languages(
@@ -173,6 +217,7 @@ def keep_languages(
 
     Rows without a ``doc_id`` go, and so do all rows of an id that has a rejected text.
     """
-    accepted = F.col("lang_pred").isin(list(model.languages if wanted is None else wanted))
+    found = F.col("lang_pred")
+    accepted = found != UNDETERMINED if wanted is None else found.isin(list(wanted))
     predictions = identify_languages(docs, model)
     return drop_ids(docs, predictions.where(~accepted | (F.col("score") < min_score)))

@@ -1,8 +1,10 @@
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import language
 from tallyhouse.llm.language import identify_languages, keep_languages, train_language_model
@@ -36,11 +38,9 @@ def test_new_texts_get_their_language_and_letterless_ones_none(spark, model):
 
 
 def test_hits_of_a_crowded_filter_are_discounted(spark, model):
-    noise = np.random.default_rng(1).random(len(model.slots)) < 0.95
-    slots, rates = model.slots.copy(), model.false_positive_rates.copy()
-    slots[:, 0] |= noise
-    rates[0] = 0.95**3
-    crowded = model._replace(slots=slots, false_positive_rates=rates)
+    noise = np.packbits(np.random.default_rng(1).random(1 << 20) < 0.95).tobytes()
+    bits = F.when(F.col("lang") == "l0", noise).otherwise(F.col("bits"))
+    crowded = model._replace(filters=model.filters.withColumn("bits", bits))
     text = prose(1, 300, SYLLABLES["l5"]) + " " + prose(1, 300)
     assert identify_languages(documents(spark, [(1, text)]), crowded).first().lang_pred == "l5"
 
@@ -57,13 +57,56 @@ def test_unwanted_and_unknown_languages_are_dropped(spark, model):
     assert [row.doc_id for row in keep_languages(docs, model, ["l2"]).collect()] == [1]
 
 
-def test_empty_tables_and_too_many_languages(spark, model, monkeypatch):
+def test_empty_tables(spark, model):
     untrained = train_language_model(examples(spark, []))
     assert_rows(identify_languages(documents(spark, [(1, "word")]), untrained), [(1, "und", 0.0)])
     assert identify_languages(documents(spark, []), model).count() == 0
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
-    with pytest.raises(ValueError, match="at most 1"):
-        train_language_model(examples(spark, [("a", "x"), ("b", "y")]))
+
+
+def plain_grams(text):
+    padded = [f" {word} " for word in text.split()]
+    grams = [w[i : i + n] for w in padded for n in (1, 2, 3, 4) for i in range(len(w) - n + 1)]
+    return Counter(gram for gram in grams if gram != " ")
+
+
+@pytest.mark.parametrize("bank_size", [256, 2])
+def test_predictions_equal_those_of_exact_sets_of_n_grams(spark, bank_size):
+    syllables = ["ta", "ren", "mi", "sol", "ka", "du", "lo", "ven", "is"]
+    taught = {f"l{n}": prose(n, 60 + 5 * n, syllables[n : n + 5]) for n in range(5)}
+    counts = {name: plain_grams(text) for name, text in taught.items()}
+
+    def is_typical(gram, name):
+        shares = {other: grams[gram] / grams.total() for other, grams in counts.items()}
+        return 8 * shares[name] >= max(shares.values()) > 0
+
+    rows, expected = [(n % 39, prose(100 + n % 39, 6, syllables)) for n in range(40)], []
+    for doc_id, text in rows:
+        grams = list(plain_grams(text).elements())
+        scores = {name: np.mean([is_typical(gram, name) for gram in grams]) for name in taught}
+        expected.append((doc_id, scores))
+    trained = train_language_model(examples(spark, list(taught.items())))
+    found = identify_languages(documents(spark, [*rows, (99, None)]), trained, bank_size)
+    *scored, letterless = sorted(found.collect())
+    assert letterless == (99, "und", 0)
+    for row, (_, scores) in zip(scored, sorted(expected, key=lambda pair: pair[0]), strict=True):
+        assert scores[row.lang_pred] == max(scores.values()) == pytest.approx(row.score)
+
+
+def test_any_number_of_languages_is_told_apart(spark):
+    rows = [(f"label {n}", chr(0x4E00 + n) * 3) for n in range(513)]
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(rows)])
+    found = identify_languages(docs, train_language_model(examples(spark, rows)))
+    assert_rows(found, [(n, name, 1.0) for n, (name, _) in enumerate(rows)])
+
+
+def test_long_words_give_the_same_n_grams_in_stretches(monkeypatch):
+    def all_grams():
+        parts = language._grams(pa.array(["", "ab", "é" * 30, prose(0, 20).replace(" ", "")]))
+        return sorted(pair for grams, word_nos in parts for pair in zip(grams, word_nos))
+
+    at_once = all_grams()
+    monkeypatch.setattr(language, "_CHARACTERS_PER_STEP", 7)
+    assert all_grams() == at_once
 
 
 def test_held_out_accuracy(spark, corpus_dir):
