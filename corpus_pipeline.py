@@ -7,6 +7,8 @@ with every column unchanged. Rows without a ``doc_id`` go, and an empty table st
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.bpe import encode_documents
@@ -15,7 +17,7 @@ from tallyhouse.llm.jaccard import Similarity, drop_near_duplicates
 from tallyhouse.llm.language import keep_languages, train_language_model
 from tallyhouse.llm.quality import keep_resampled
 from tallyhouse.llm.queries import approved_documents, read_documents, with_token_digests
-from tallyhouse.llm.tasks import use_small_batches
+from tallyhouse.llm.tasks import small_batches
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import materialize
 
@@ -25,18 +27,23 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Texts that are null or have no words go. Without such labels, all others stay.
     """
-    use_small_batches(spark)
-    return keep_resampled(docs, approved_documents(docs, read_table(spark, sf_dir, "labels")))
+    with small_batches(spark):
+        return keep_resampled(docs, approved_documents(docs, read_table(spark, sf_dir, "labels")))
 
 
-def select_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that are recognised as one of the languages named in ``lang``.
+def select_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep the texts that are recognised as one of ``languages``; by default, as any known one.
 
-    Texts that are null or have no letter go. If no language can be learned, nothing is judged.
+    The languages are learned from ``lang`` in the folder's ``documents``, so ``docs`` needs no such
+    column. Texts that are null or have no letter go. If nothing can be learned, nothing is judged.
     """
-    use_small_batches(spark)
-    model = train_language_model(docs)
-    return keep_languages(docs, model) if model.languages else docs.where("doc_id IS NOT NULL")
+    examples = read_documents(spark, sf_dir)
+    with small_batches(spark):
+        if "lang" in examples.columns and (model := train_language_model(examples)).n_languages:
+            return keep_languages(docs, model, languages)
+    return docs.where("doc_id IS NOT NULL")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,19 +51,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once. Texts that are null or have no words are in no group, and stay.
     """
-    use_small_batches(spark)
-    return drop_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
+    with small_batches(spark):
+        return drop_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half of a benchmark item or more. Null texts stay."""
-    use_small_batches(spark)
-    return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, with digests of them and of their decoding. Null is empty."""
-    use_small_batches(spark)
     return with_token_digests(encode_documents(docs, with_decoded=True), "ids")
 
 
@@ -69,9 +75,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, languages: Sequence[str] | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, options = read_documents(spark, sf_dir), {"language_id": {"languages": languages}}
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir, **options.get(name, {})))
     return docs
