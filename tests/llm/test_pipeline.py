@@ -1,11 +1,12 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyhouse.llm.pieces import read_tokenizer
 from tallyhouse.storage import materialize
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import documents, prose, table
 
 
 def write_tables(spark, folder, rows, good_ids, items):
@@ -44,6 +45,38 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
     assert [library.decode(row.ids) for row in encoded] == [texts[number] for number in range(31)]
 
 
+@pytest.fixture(scope="module")
+def two_languages(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("languages")
+    rows = [(1, prose(1, 300), "xx"), (2, prose(2, 300, ("жа", "бу", "ди")), "yy")]
+    write_tables(spark, folder, rows, [1, 2], [prose(500, 30)])
+    return str(folder), [row[:2] for row in rows]
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("quality_classifier", [1, 1, 2]),
+        ("language_id", [1, 1, 2]),
+        ("ngram_jaccard_join", [1, 2, 3, 4, 5]),
+        ("benchmark_decontamination", [1, 1, 2, 3, 4, 5]),
+        ("bpe_encoding", [None, 1, 1, 2, 3, 4, 5]),
+    ],
+)
+def test_each_stage_meets_null_empty_and_repeated_rows_itself(spark, two_languages, stage, kept):
+    folder, rows = two_languages
+    docs = documents(spark, [*rows, rows[0], (3, None), (4, ""), (5, " \n"), (None, rows[1][1])])
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
+    assert [row.doc_id for row in result.sort("doc_id").collect()] == kept
+
+
+def test_wanted_languages_can_be_chosen_and_the_session_is_left_as_it_was(spark, two_languages):
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    result = corpus_pipeline.run(spark, two_languages[0], languages=["yy"])
+    assert [row.doc_id for row in result.collect()] == [2]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))
