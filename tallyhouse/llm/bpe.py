@@ -12,6 +12,8 @@ from __future__ import annotations
 import json
 import math
 import re
+from array import array
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -19,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Regex, pre_tokenizers
 
-from tallyhouse.llm.arrays import as_binary, bytes_of, offsets_of
-from tallyhouse.llm.pieces import ID_LISTS, PieceEncoder, is_plain_byte_level, read_tokenizer
+from tallyhouse.llm.arrays import as_binary, as_lists, bytes_of, offsets_of
+from tallyhouse.llm.pieces import PieceEncoder, is_plain_byte_level, read_tokenizer
 from tallyhouse.llm.tasks import map_slices, per_worker, texts_of
 
 # How byte-level tokenizers split a text into words, which no token may span.
@@ -30,6 +32,8 @@ _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # Tokenizer files write these bytes as themselves, and the others in order from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _CACHED_PAIRS = 250_000
+# Words are found in stretches of this many characters. Near its end, a stretch cannot be trusted.
+_STRETCH, _UNSETTLED = 1 << 16, 4
 
 
 def _spellings(config: dict) -> dict[int, str]:
@@ -94,16 +98,33 @@ class BacktrackingEncoder:
                 return True
         return False
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _words(self, text: str) -> Iterator[str]:
+        """A word that fills a stretch is a run of like characters, so the next starts inside it."""
+        word_start = start = 0
+        while len(text) - start > _STRETCH:
+            resume = start + _STRETCH - 2 * _UNSETTLED
+            for _, (_, end) in self._find_words(text[start : start + _STRETCH]):
+                if end <= _STRETCH - _UNSETTLED:
+                    yield text[word_start : start + end]
+                    word_start = resume = start + end
+            start = resume
+        for _, (_, end) in self._find_words(text[start:]):
+            yield text[word_start : start + end]
+            word_start = start + end
+
+    def _encode_word(self, word: str) -> array:
         backwards = word.encode()[::-1].decode("latin-1")
         # Positions count from the word's end. The automaton gives each one's longest match first.
-        longest = dict(reversed(list(self._automaton.iter(backwards))))
+        longest = array("i")
+        for position, token in self._automaton.iter(backwards):
+            if position == len(longest):
+                longest.append(token)
         lengths, next_shorter, compatible = self._lengths, self._next_shorter, self._compatible
-        tokens, dead_ends, position = [], set(), len(backwards) - 1
+        tokens, dead_ends, position = array("i"), bytearray(len(longest) + 1), len(longest) - 1
         token = longest[position]
         while True:
             after = position - lengths[token]
-            fits = after not in dead_ends
+            fits = not dead_ends[after]
             if fits and tokens:
                 pair = tokens[-1] * self._n_ids + token
                 if (fits := compatible.get(pair)) is None:
@@ -115,28 +136,29 @@ class BacktrackingEncoder:
                 position, token = after, longest[after]
                 continue
             while next_shorter[token] is None:
-                dead_ends.add(position)
+                dead_ends[position] = True
                 token = tokens.pop()
                 position += lengths[token]
             token = next_shorter[token]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> array:
         """The ids of a text, in which added tokens such as an end marker stand for themselves."""
         if len(self._compatible) > _CACHED_PAIRS:
             self._compatible.clear()
-        ids = []
+        ids = array("i")
         for part in self._split_at_added(text):
             if part in self._added:
                 ids.append(self._added[part])
             elif _PLAIN_WORD.fullmatch(part):
                 ids += self._encode_word(part)
             else:
-                for word, _ in self._find_words(part):
+                for word in self._words(part):
                     ids += self._encode_word(word)
         return ids
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array([self.encode(text) for text in texts.to_pylist()], ID_LISTS)
+        encoded = [self.encode(text) for text in texts.to_pylist()]
+        return as_lists(np.frombuffer(b"".join(encoded), np.int32), list(map(len, encoded)))
 
 
 class _Codec:
@@ -174,7 +196,8 @@ def encode_documents(
     """``(doc_id, ids)`` for each input row, with no token added and no text cut short.
 
     A null or empty text has no ids. ``with_decoded`` adds ``decoded``, the text that the ids decode
-    to, within the same pass.
+    to, within the same pass. Repeated rows repeat, an empty table gives no rows, and other columns
+    are ignored. A very long text, even one unbroken word, needs a few dozen times its size.
     """
     get_codec = per_worker(docs.sparkSession, _Codec, _codec_source(tokenizer_path))
 

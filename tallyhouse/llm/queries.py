@@ -83,7 +83,7 @@ def with_token_digests(encoded: DataFrame, *kept: str) -> DataFrame:
     return encoded.selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
-        "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(btrim(replace(string(ids), ' ', ''), '[]'), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
         *kept,
     )

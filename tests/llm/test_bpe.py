@@ -2,6 +2,8 @@ import hashlib
 import json
 import os
 import random
+import tracemalloc
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tallyhouse.llm import bpe
 from tallyhouse.llm.bpe import BacktrackingEncoder, decode_documents, encode_documents
 from tallyhouse.llm.pieces import PieceEncoder, read_tokenizer
 from tallyhouse.llm.queries import token_round_trip
@@ -42,6 +45,30 @@ def test_any_text_is_encoded_as_by_the_library(library, encode, texts):
     assert encode(texts) == [ids_of(library, text) for text in texts]
 
 
+@pytest.fixture(scope="module")
+def whole_encoder():
+    return BacktrackingEncoder(json.loads(read_tokenizer()))
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 2, 7, 11, 30]))))
+def test_words_are_found_alike_in_stretches(library, whole_encoder, runs):
+    text = "".join(fragment * times for fragment, times in runs)
+    with mock.patch.object(bpe, "_STRETCH", 12):
+        assert list(whole_encoder.encode(text)) == ids_of(library, text)
+
+
+@pytest.mark.parametrize("alphabet", ["etaoin", "0123456789"])
+def test_an_unbroken_word_needs_few_bytes_per_byte(library, whole_encoder, alphabet):
+    word = "".join(random.Random(0).choices(alphabet, k=5_000)) * 40
+    assert list(whole_encoder.encode(word)) == ids_of(library, word)
+    tracemalloc.start()
+    whole_encoder.encode(word)
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak_bytes < 15 * len(word)
+
+
 @pytest.mark.parametrize("cache_bytes", [1, 5_000, 1 << 20])
 def test_tokens_glued_together_need_backtracking(library, cache_bytes):
     config = json.loads(read_tokenizer())
