@@ -1,6 +1,8 @@
 """Deduplicated WARC archives: writing them, reading them, and resolving their revisit records.
 
-To find equal payloads, only headers are shuffled, by payload digest and with partial aggregation.
+Each task first writes all its pages as responses, into a draft. Only their headers are shuffled, by
+payload digest and with partial aggregation, and each revisit that this finds is sent to the task
+that turns its draft into an archive. No payload ever passes an exchange.
 Archives are streamed record by record in both directions, so their size does not matter.
 """
 
@@ -8,13 +10,16 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import io
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,15 +28,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.side_tables import side_table
+from tallyhouse.functions.sql import named
 from tallyhouse.llm.tasks import SLICE_BYTES, slices
 from tallyhouse.llm.warc_records import gzipped_record, parse_records, payload_of, sha1_base32
+from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage import SharedPath, materialize
+from tallyhouse.storage import SharedPath, materialize, scratch_folder
 from tallyhouse.task_files import open_file, publish_file
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEADER_BYTES = 512
+# A record's place in the draft of task number ``part`` is from ``start`` up to ``end``.
+_HEADERS = pa.schema(
+    {"page_id": pa.int64(), "url": pa.string(), "digest": pa.binary(), "n_bytes": pa.int64()}
+    | {"part": pa.int32(), "draft": pa.string(), "start": pa.int64(), "end": pa.int64()}
+)
 _RECORDS = pa.schema(
     {
         "archive": pa.string(),
@@ -57,7 +68,7 @@ def _capture_record(capture: dict, run: uuid.UUID, date: str, media_type: str) -
         return f"<{uuid.uuid5(run, repr((page_id, url, capture['digest']))).urn}>"
 
     fields = {
-        "WARC-Type": "revisit" if capture["is_revisit"] else "response",
+        "WARC-Type": "revisit" if "original_id" in capture else "response",
         "WARC-Record-ID": record_id(capture["page_id"], capture["url"]),
         "WARC-Date": date,
         "WARC-Target-URI": _target_uri(capture["url"]),
@@ -65,7 +76,7 @@ def _capture_record(capture: dict, run: uuid.UUID, date: str, media_type: str) -
         "Page-ID": capture["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    if capture["is_revisit"]:
+    if "original_id" in capture:
         fields |= {
             "WARC-Profile": _REVISIT_PROFILE,
             "WARC-Refers-To": record_id(capture["original_id"], capture["original_url"]),
@@ -73,7 +84,7 @@ def _capture_record(capture: dict, run: uuid.UUID, date: str, media_type: str) -
             "WARC-Refers-To-Date": date,
         }
     head = f"HTTP/1.1 200 OK\r\nContent-Type: {media_type}\r\nContent-Length: {capture['n_bytes']}"
-    return gzipped_record(fields, f"{head}\r\n\r\n".encode() + capture["payload"])
+    return gzipped_record(fields, f"{head}\r\n\r\n".encode() + capture.get("payload", b""))
 
 
 def _info_record(file_name: str, run: uuid.UUID, date: str) -> bytes:
@@ -87,22 +98,64 @@ def _info_record(file_name: str, run: uuid.UUID, date: str) -> bytes:
     return gzipped_record(fields, b"software: tallyhouse\r\nformat: WARC File Format 1.1\r\n")
 
 
-def _mark_revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
-    """Name each capture's original, and empty the payloads that an original already holds."""
-    digested = captures.selectExpr(
-        "bigint(page_id) AS page_id", "string(url) AS url", "coalesce(binary(payload), X'') payload"
-    ).selectExpr("*", "unhex(sha1(payload)) AS digest", "octet_length(payload) AS n_bytes")
+@dataclass(frozen=True)
+class _Writer:
+    """The tasks of one run, which write into the ``drafts`` and ``archives`` folders."""
+
+    drafts: str
+    archives: str
+    run: uuid.UUID
+    date: str
+    media_type: str
+
+    def _record(self, capture: dict) -> bytes:
+        return _capture_record(capture, self.run, self.date, self.media_type)
+
+    def write_draft(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each attempt has a draft of its own, since a retry may get its rows in another order."""
+        parts = slices(batches, lambda rows: pc.binary_length(rows["payload"]).to_numpy())
+        if (first := next(parts, None)) is None:
+            return
+        draft, written = {"part": TaskContext.get().partitionId(), "draft": uuid.uuid4().hex}, 0
+        with publish_file(f"{self.drafts}/{draft['draft']}") as file:
+            for rows in chain([first], parts):
+                captures = rows.to_pylist()
+                for capture in captures:
+                    capture["digest"] = hashlib.sha1(capture["payload"]).digest()
+                    capture |= draft | {"n_bytes": len(capture["payload"]), "start": written}
+                    capture["end"] = written = written + file.write(self._record(capture))
+                yield pa.RecordBatch.from_pylist(captures, _HEADERS)
+
+    def finish_drafts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Copy each draft's bytes but for its ordered revisits, after which a row marks its end."""
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for (part, draft), cuts in groupby(rows, itemgetter("part", "draft")):
+            name, copied = f"part-{part:06d}.warc.gz", 0
+            with (
+                open_file(f"{self.drafts}/{draft}") as source,
+                publish_file(f"{self.archives}/{name}") as file,
+            ):
+                file.write(_info_record(name, self.run, self.date))
+                for cut in cuts:
+                    for start in range(copied, cut["start"], SLICE_BYTES):
+                        file.write(source.read_at(min(SLICE_BYTES, cut["start"] - start), start))
+                    if cut["n_records"] is None:
+                        file.write(self._record(cut))
+                        copied = cut["end"]
+                sizes = {"n_records": [cut["n_records"]], "n_bytes": [file.tell()]}
+            yield pa.record_batch({"archive": [f"archives/{name}"], **sizes})
+
+
+def _find_revisits(headers: DataFrame, min_bytes: int) -> DataFrame:
+    """The headers whose payload an original holds, with that original's id and URL."""
     originals = (
-        digested.where(F.col("n_bytes") >= min_bytes)
+        headers.where(F.col("n_bytes") >= min_bytes)
         .groupBy("digest")
         .agg(F.count("*").alias("n_copies"), F.max(F.struct("page_id", "url")).alias("original"))
         .where("n_copies > 1")
         .selectExpr("digest", "original.page_id AS original_id", "original.url AS original_url")
     )
-    is_revisit = F.expr("coalesce(page_id < original_id, false)")
-    payload = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
-    marked = lookup(digested, side_table(originals), ["digest"])
-    return marked.withColumns({"is_revisit": is_revisit, "payload": payload})
+    return lookup(headers, originals, ["digest"], "inner").where("page_id < original_id")
 
 
 def write_archives(
@@ -117,32 +170,34 @@ def write_archives(
 
     Of equal payloads of at least ``min_bytes``, that with the largest ``page_id`` is a response and
     the others are revisits of it. A null payload is empty and a null URL is ``about:blank``. A row
-    without a ``page_id`` is always a response, and a repeated row repeats its record. The folder
-    must not exist yet. Returns ``(archive, n_records, n_bytes)``.
+    without a ``page_id`` is always a response, and a repeated row repeats its record. An empty
+    table gives no file, and other columns are ignored. A task holds one slice or one longer page.
+
+    The files appear together as ``folder/archives``, which is never overwritten; a job that failed
+    before that can be run again. Returns ``(archive, n_records, n_bytes)``.
     """
-    root = SharedPath(captures.sparkSession, str(folder))
-    if root.exists():
-        raise FileExistsError(f"{root} exists already")
-    root.make_folder()
-    location, run = root.qualified(), uuid.uuid4()
+    spark, run = captures.sparkSession, uuid.uuid4()
+    root = SharedPath(spark, str(folder))
+    finished, unfinished = root / "archives", root / f"_unfinished-{run.hex}"
+    if finished.exists():
+        raise FileExistsError(f"{finished} exists already")
+    unfinished.make_folder()
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-
-    def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = slices(batches, lambda rows: pc.binary_length(rows["payload"]).to_numpy())
-        if (first := next(parts, None)) is None:
-            return
-        name, n_records = f"part-{TaskContext.get().partitionId():06d}.warc.gz", 0
-        with publish_file(f"{location}/{name}") as file:
-            n_bytes = file.write(_info_record(name, run, date))
-            for rows in chain([first], parts):
-                records = [_capture_record(row, run, date, media_type) for row in rows.to_pylist()]
-                n_bytes += file.write(b"".join(records))
-                n_records += len(records)
-        yield pa.record_batch({"archive": [name], "n_records": [n_records], "n_bytes": [n_bytes]})
-
-    schema = "archive string, n_records long, n_bytes long"
-    manifest = materialize(_mark_revisits(captures, min_bytes).mapInArrow(write_archive, schema))
-    (root / "_SUCCESS").write_text("")
+    pages = captures.selectExpr(
+        "bigint(page_id) AS page_id", "string(url) AS url", "coalesce(binary(payload), X'') payload"
+    )
+    with scratch_folder(spark) as drafts:
+        writer = _Writer(drafts.qualified(), unfinished.qualified(), run, date, media_type)
+        headers = materialize(pages.mapInArrow(writer.write_draft, from_arrow_schema(_HEADERS)))
+        ends = headers.groupBy("part", "draft").agg(*named(start="max(end)", n_records="count(*)"))
+        n_parts = (headers.agg(F.max("part")).first()[0] or 0) + 1
+        manifest = materialize(
+            union_all([_find_revisits(headers, min_bytes), ends])
+            .repartitionById(n_parts, "part")
+            .sortWithinPartitions("part", "start")
+            .mapInArrow(writer.finish_drafts, "archive string, n_records long, n_bytes long")
+        )
+    unfinished.move_to(finished)
     return manifest
 
 

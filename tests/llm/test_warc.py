@@ -3,14 +3,16 @@ import gzip
 import hashlib
 import re
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import side_tables, warc
+from tallyhouse.llm import warc
 from tallyhouse.llm.queries import archived_pages
 from tallyhouse.llm.warc import read_archives, resolve_revisits, write_archives
-from tests.comparing import assert_rows
+from tallyhouse.storage import SharedPath
+from tests.comparing import assert_rows, plan_of
 from tests.llm.corpus import sql_rows, table
 
 # A made-up payload that looks like the start of a record.
@@ -29,9 +31,9 @@ def read_back(spark, folder, *columns):
     return resolve_revisits(read_archives(spark, str(folder))).select(*columns)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, side_tables.BROADCAST_BYTES])
-def test_equal_payloads_are_stored_once_and_come_back(spark, out, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(side_tables, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_equal_payloads_are_stored_once_and_come_back(spark, out, settings, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     large = "é".encode() * 2_000_000
     cases = [(n, f"http://a/{n}", TRICKY, 999) for n in range(300)] + [
         (999, "http://a/ b\r\nWARC-Type: revisit", TRICKY, None),
@@ -51,7 +53,7 @@ def test_equal_payloads_are_stored_once_and_come_back(spark, out, monkeypatch, b
     ]
     assert_rows(read_back(spark, out, *columns), expected)
 
-    raw = b"".join(gzip.decompress(file.read_bytes()) for file in Path(str(out)).glob("*.warc.gz"))
+    raw = b"".join(gzip.decompress(file.read_bytes()) for file in Path(str(out)).rglob("*.warc.gz"))
     assert raw.count(TRICKY) == 2
     referred = set(re.findall(rb"WARC-Refers-To: (\S+)", raw))
     assert len(referred) == 2 and referred <= set(re.findall(rb"WARC-Record-ID: (\S+)", raw))
@@ -62,7 +64,27 @@ def test_tasks_that_die_while_writing_do_no_harm(spark, out, lose_first_attempts
     rows = [(page_id, "u", b"%d" % (page_id % 50)) for page_id in range(100)]
     write_archives(captures(spark, rows).repartition(3), str(out))
     assert_rows(read_back(spark, out, "page_id", "url", "payload"), rows)
-    assert len(list(Path(str(out)).glob("*.draft"))) == 3
+    assert len(list(Path(str(out)).rglob("*.draft"))) == 3
+
+
+def test_no_payload_passes_an_exchange(spark, out, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, store = [], warc.materialize
+    monkeypatch.setattr(warc, "materialize", lambda df: plans.append(plan_of(df)) or store(df))
+    write_archives(captures(spark, [(n, "u", b"%d" % (n % 3)) for n in range(9)]), str(out))
+    drafting, finishing = plans
+    assert "payload" in drafting and "Exchange" not in drafting
+    assert "payload#" not in finishing and "Exchange" in finishing
+
+
+def test_a_failed_job_can_be_run_again_and_leaves_no_records(spark, out, monkeypatch):
+    rows = [(n, "u", b"%d" % n) for n in range(20)]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(SharedPath, "move_to", mock.Mock(side_effect=OSError("power cut")))
+        write_archives(captures(spark, rows).repartition(4), str(out))
+    assert len(list(Path(str(out)).rglob("*.warc.gz"))) == 4
+    write_archives(captures(spark, rows).repartition(2), str(out))
+    assert_rows(read_back(spark, out, "page_id", "url", "payload"), rows)
 
 
 def test_small_payloads_can_all_stay_responses(spark, out):
