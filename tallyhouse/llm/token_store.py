@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain, pairwise
@@ -34,10 +35,12 @@ from tallyhouse.llm.pieces import (
     read_tokenizer,
 )
 from tallyhouse.llm.tasks import map_slices, per_worker, slices, texts_of
+from tallyhouse.sources.tables import files_bytes
 from tallyhouse.storage import SharedPath, materialize_counted
 from tallyhouse.task_files import open_file, publish_file
 
 KEYS_PER_INDEX_PART = 1 << 17
+INPUT_BYTES_PER_SHARD = 256 << 20
 _KEY_COUNT = np.dtype("<u8")
 _ENTRY = np.dtype(
     [("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")]
@@ -279,18 +282,22 @@ def write_token_store(
 ) -> TokenStore:
     """Encode ``docs`` with the tokenizers library into a new store, each followed by ``end_id``.
 
-    ``shards`` defaults to the session's number of shuffle partitions. Ids take two bytes if all
-    fit, else four. A null or empty text is stored as ``end_id`` alone. Rows without a ``doc_id``
-    are left out, and of rows that share one, that with the least text is stored. The folder must
-    not exist yet.
+    By default there is a shard per 256 MB of input files, and at least one per shuffle partition.
+    Ids take two bytes if all fit, else four. A null or empty text is stored as ``end_id`` alone,
+    and a very long one whole, by one task. Rows without a ``doc_id`` are left out, and of rows that
+    share one, that with the least text is stored. An empty table gives a store without keys, and
+    other columns are ignored. A finished store is never overwritten, but a job that failed can be
+    run again into the same folder.
     """
     spark, root = docs.sparkSession, SharedPath(docs.sparkSession, str(folder))
-    if root.exists():
-        raise FileExistsError(f"{root} exists already")
+    if (root / "store.json").exists():
+        raise FileExistsError(f"{root} holds a finished store already")
     tokenizer_json = read_tokenizer(tokenizer_path)
     largest_id = max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
     id_type = "<u2" if largest_id < 1 << 16 else "<u4"
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not shards:
+        least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        shards = max(files_bytes(docs) // INPUT_BYTES_PER_SHARD + 1, least)
 
     keyed = texts_of(docs).where("doc_id IS NOT NULL")
     ordered = _in_key_ranges(keyed, shards).sortWithinPartitions("doc_id", "text")
@@ -302,5 +309,7 @@ def write_token_store(
     store = TokenStore(root.qualified(), id_type, n_docs // keys_per_index_part + 1, shard_tokens)
     _write_index(store, places)
     description = {name: value for name, value in asdict(store).items() if name != "folder"}
-    (root / "store.json").write_text(json.dumps(description))
+    draft = root / f".{uuid.uuid4().hex}.draft"
+    draft.write_text(json.dumps(description))
+    draft.move_to(root / "store.json")
     return store

@@ -2,6 +2,7 @@ import os
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -65,6 +66,20 @@ def test_tasks_that_die_while_writing_do_no_harm(spark, out, lose_first_attempts
     assert len(list(Path(str(out)).glob("shards/*.draft"))) == 3
 
 
+def test_a_failed_job_can_be_run_again_and_shards_follow_the_input_size(
+    spark, corpus_dir, out, monkeypatch
+):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(token_store, "_write_index", mock.Mock(side_effect=OSError("power cut")))
+        write_token_store(docs.selectExpr("doc_id", "'other' AS text"), str(out), 2, shards=2)
+    n_bytes = os.path.getsize(f"{corpus_dir}/documents.parquet")
+    monkeypatch.setattr(token_store, "INPUT_BYTES_PER_SHARD", n_bytes // 10)
+    store = write_token_store(docs.selectExpr("doc_id", "'' AS text"), str(out), 2)
+    assert len(store.shard_tokens) == 11
+    assert_rows(store.read(docs).select("ids").distinct(), [([2],)])
+
+
 def test_another_tokenizer_and_wide_ids(spark, out):
     path, texts = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", {1: "Two  words", 2: None}
     docs = documents(spark, list(texts.items()))
