@@ -95,9 +95,12 @@ def _best_rules(locations: DataFrame, rules: DataFrame) -> DataFrame:
     most_labels = table.selectExpr("coalesce(max(size(split(domain, '[.]'))), 1)").first()[0]
     domains = f"transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n))"
     candidates = locations.selectExpr("host", "path", f"explode(array_distinct({domains})) domain")
+    # A path is cut once per length that its domain's rules have, however many rules those are.
+    lengths = side_table(table.selectExpr("domain", "length(prefix) AS n").distinct())
+    fitting = lookup(candidates, lengths, ["domain"], "inner").where("n <= length(path)")
+    beginnings = fitting.selectExpr("host", "path", "domain", "left(path, n) AS prefix")
     return (
-        lookup(candidates, table, ["domain"], "inner")
-        .where("startswith(path, prefix)")
+        lookup(beginnings, table, ["domain", "prefix"], "inner")
         .selectExpr("host", "path", "concat(domain, prefix) AS rule", "allowed")
         .groupBy("host", "path")
         .agg(F.expr("max(struct(length(rule), allowed, rule)) AS best"))
@@ -134,7 +137,8 @@ def filter_urls(
     location``), join addresses into classes. A page that no rule fits is blocked if a rule blocks
     one of its aliases, crawled or not, and no rule allows one; ``blocked_alias`` then names the
     least blocked address. All other pages are allowed. A URL that is null or lacks ``://`` has an
-    empty host and path, and no aliases.
+    empty host and path, and no aliases. An empty table of pages gives no rows, one of rules allows
+    all, and other columns are ignored. A very long page is searched whole, in linear time.
     """
     stored = materialize(
         pages.selectExpr(

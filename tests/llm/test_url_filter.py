@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 
 from tallyhouse.llm import side_tables
@@ -69,6 +71,32 @@ def test_blocks_spread_to_aliases_unless_one_is_allowed(spark, monkeypatch):
     assert (judged[4].rule, judged[4].blocked_alias) == (None, "bad.net/x?a=1&b=2")
 
 
+def test_random_links_spread_blocks_as_a_union_find_says(spark):
+    draw = random.Random(2)
+    urls = [f"http://site.com/{n}/" for n in range(300)]
+    ruled = {url: draw.choice(["block"] * 3 + ["allow"]) for url in draw.sample(urls, 40)}
+    declared = {url: draw.choice(urls) for url in draw.sample(urls[:250], 90)}
+    redirects = [tuple(draw.choices(urls, k=2)) for _ in range(70)]
+    leaders = {}
+
+    def leader(url):
+        return leader(leaders[url]) if url in leaders else url
+
+    for one, other in [*declared.items(), *redirects]:
+        if leader(one) != leader(other):
+            leaders[leader(one)] = leader(other)
+
+    def verdict(url):
+        in_class = {said for alias, said in ruled.items() if leader(alias) == leader(url)}
+        return ruled.get(url, "block" if in_class == {"block"} else "allow")
+
+    pages = [(n, url, canonical(declared.get(url, ""))) for n, url in enumerate(urls[:250])]
+    rules = [("site.com", url.removeprefix("http://site.com"), said) for url, said in ruled.items()]
+    judged = judge(spark, pages, rules, redirects)
+    assert_rows(judged.select("page_id", "verdict"), [(n, verdict(url)) for n, url, _ in pages])
+    assert any(verdict(url) == "block" and url not in ruled for _, url, _ in pages)
+
+
 def test_empty_tables(spark):
     assert judge(spark, []).count() == 0
     assert judge(spark, [(None, "http://a.net/", "")], rules=[]).first().verdict == "allow"
