@@ -17,21 +17,43 @@ LEGAL_WORDING = (
 # They bear on a licence only in a sentence that has legal wording or another statement.
 QUALIFIERS = ("DENIAL", "OR_LATER")
 
-_NEAR = r"(?: \S+){0,12}?"
+# A licence's mere name may be a product, a score or the licence of something else. It declares the
+# licence only in a sentence with granting wording, or in one that holds nothing but a label.
+NAMES = (
+    *"MIT_NAME ISC_NAME BSD_2_NAME BSD_3_NAME APACHE_2 MPL_2 EPL_2 GPL GPL_2 GPL_3".split(),
+    *"LGPL_2 LGPL_3 AGPL_3 CC_ZERO CC_BY CC_NC CC_ND CC_SA".split(),
+)
+_OFFERED = "(?:licensed|released|(?:re)?distributed|available|shared|published|provided|offered)"
+_BOUND = f"(?:{_OFFERED} under|(?:covered|governed) by|subject to)"
+GRANTING_WORDING = rf"\b(?:{_BOUND}|licensed|^under|under the terms|license identifier)\b"
+LABEL_WORDS = (
+    "the gnu mit isc bsd license licensing terms only and or international unported generic "
+    "text code data content images documentation software"
+).split()
+
+_NOT = "(?:not|cannot|no longer|never|nor|neither|[a-z]+n t)(?: (?:to|be|been|yet|currently))*+"
+_DEDICATED = "(?:released|placed|dedicated) (?:in|into|to)"
+_BEFORE_VERSION = "(?: license)?(?: [al]?gpl)?(?: as published by(?: [a-z]+){1,8}?)?(?: either)?"
 _CREATIVE_COMMONS = "(?:cc by|creative commons attribution|creativecommons org licenses by)"
-_NON_COMMERCIAL = "(?:nc|non ?commercial)"
-_SHARE_ALIKE = "(?:sa|share ?alike)"
-_NO_DERIVATIVES = "(?:nd|no ?deriv(?:s|atives?))"
+_CC_VERSION = r"(?: [1-4]\.[05](?: international| unported| generic)?)?"
+_NON_COMMERCIAL = f"{_CC_VERSION} (?:nc|non ?commercial)"
+_SHARE_ALIKE = f"{_CC_VERSION} (?:sa|share ?alike)"
+_NO_DERIVATIVES = f"{_CC_VERSION} (?:nd|no ?deriv(?:s|atives?))"
 _GPL = "(?<!lesser |library |affero )(?:general public license|gpl)"
 _LGPL = "(?:(?:lesser|library) (?:general public license|gpl)|lgpl)"
 _AGPL = "(?:affero (?:general public license|gpl)|agpl)"
 
+
+def _in_version(name: str, number: str) -> str:
+    return f"{name}{_BEFORE_VERSION} {number}|{number} of the (?:gnu )?{name}"
+
+
 # Identifier and pattern of each statement. Patterns see a sentence in lower case, with single
 # spaces for punctuation and without the word "version" before a number.
 STATEMENTS = {
     "ALL_RIGHTS": "all rights reserved",
-    "DENIAL": "(?:not|no longer|never) (?:licensed|released|distributed|available) under",
-    "PUBLIC_DOMAIN": "(?:is in|(?:released|placed|dedicated) (?:in|into|to)) the public domain",
+    "DENIAL": f"{_NOT} (?:{_BOUND}|(?:used |copied )?under|{_DEDICATED})",
+    "PUBLIC_DOMAIN": f"(?:is in|{_DEDICATED}) the public domain",
     "UNLICENSE": "free and unencumbered software|the unlicense|identifier unlicense",
     "MIT_NAME": "mit license|license (?:identifier )?mit|licensed under (?:the )?mit",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
@@ -48,18 +70,18 @@ STATEMENTS = {
     "APACHE_2": r"apache (?:software )?(?:license )?2(?:\.0)?",
     "MPL_2": r"(?:mozilla public license|mpl) 2(?:\.0)?",
     "EPL_2": r"(?:eclipse public license|epl) 2(?:\.0)?",
-    "GPL": rf"under (?:the terms of )?(?:the )?(?:gnu )?{_GPL}(?!{_NEAR} [23]\b)",
-    "GPL_2": rf"{_GPL}{_NEAR} 2(?:\.0)?",
-    "GPL_3": rf"{_GPL}{_NEAR} 3(?:\.0)?",
-    "LGPL_2": rf"{_LGPL}{_NEAR} 2\.1",
-    "LGPL_3": rf"{_LGPL}{_NEAR} 3(?:\.0)?",
-    "AGPL_3": rf"{_AGPL}{_NEAR} 3(?:\.0)?",
+    "GPL": rf"under (?:the terms of )?(?:the )?(?:gnu )?{_GPL}(?!{_BEFORE_VERSION} [23]\b)",
+    "GPL_2": _in_version(_GPL, r"2(?:\.0)?"),
+    "GPL_3": _in_version(_GPL, r"3(?:\.0)?"),
+    "LGPL_2": _in_version(_LGPL, r"2\.1"),
+    "LGPL_3": _in_version(_LGPL, r"3(?:\.0)?"),
+    "AGPL_3": _in_version(_AGPL, r"3(?:\.0)?"),
     "OR_LATER": "any later version|or later",
     "CC_ZERO": "cc0|creative commons zero",
     "CC_BY": _CREATIVE_COMMONS,
-    "CC_NC": f"{_CREATIVE_COMMONS} {_NON_COMMERCIAL}",
-    "CC_ND": f"{_CREATIVE_COMMONS}(?: {_NON_COMMERCIAL})? {_NO_DERIVATIVES}",
-    "CC_SA": f"{_CREATIVE_COMMONS}(?: {_NON_COMMERCIAL})? {_SHARE_ALIKE}",
+    "CC_NC": f"{_CREATIVE_COMMONS}{_NON_COMMERCIAL}",
+    "CC_ND": f"{_CREATIVE_COMMONS}(?:{_NON_COMMERCIAL})?{_NO_DERIVATIVES}",
+    "CC_SA": f"{_CREATIVE_COMMONS}(?:{_NON_COMMERCIAL})?{_SHARE_ALIKE}",
 }
 
 
@@ -74,9 +96,8 @@ class LicenseRule(NamedTuple):
     sequence: str
 
     def pattern(self) -> str:
-        """The rule as a pattern over ``<ID><ID>...``. It does not apply just after a denial."""
-        steps = re.sub(r"\w+", r"(?:<\g<0>>)", self.sequence).replace(" ", "")
-        return f"(?<!<DENIAL>)(?:{steps})"
+        """The rule as a pattern over ``<ID><ID>...``."""
+        return re.sub(r"\w+", r"(?:<\g<0>>)", self.sequence).replace(" ", "")
 
 
 def _granted(license: str, terms: str, sequence: str) -> LicenseRule:

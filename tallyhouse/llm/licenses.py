@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import literal
 from tallyhouse.llm.license_rules import (
+    GRANTING_WORDING,
+    LABEL_WORDS,
     LEGAL_WORDING,
+    NAMES,
     QUALIFIERS,
     RULES,
     STATEMENTS,
@@ -27,11 +30,10 @@ from tallyhouse.llm.tasks import texts_of
 _SENTENCE_END = r"(?i)\.(?<!\b(?:v|ver|inc|ltd)\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 # Applied in order to a sentence in lower case. Only dots inside version numbers survive.
 _NORMALISATION = (
-    (r"[^a-z0-9.]+|(?<![0-9])\.|\.(?![0-9])", " "),
-    (" +", " "),
+    (r"[^a-z0-9. ]+|\.(?:(?<![0-9]\.)|(?![0-9]))", " "),
     ("licenc", "licens"),
-    (r"(?:\b|(?<=gpl))(?:version|ver|v) ?(?=[0-9])", " "),
-    (" +", " "),
+    (r"(?:\b|(?<=gpl))(?:version|ver|v) *+(?=[0-9])", " "),
+    ("  +", " "),
 )
 # Group numbers and names would clash if such a pattern were joined to others.
 _OWN_GROUPS = re.compile(r"\\[1-9]|\(\?<\w")
@@ -63,7 +65,36 @@ def _statement_ids(sentence: str, statements: Mapping[str, str]) -> str:
     return f"sort_array(filter(array({found}), found -> found.place > 0)).id"
 
 
-def _matched_rules(ids: str, rules: Sequence[LicenseRule]) -> str:
+def _is_label(sentence: str, statements: Mapping[str, str]) -> str:
+    """Whether a sentence holds nothing but statements, numbers and the words of a label."""
+    for pattern in sorted(statements.values(), key=len, reverse=True):
+        sentence = f"regexp_replace({sentence}, {_whole_words(pattern)}, '')"
+    return f"{sentence} RLIKE " + literal(rf"^(?:[0-9. ]|(?:{'|'.join(LABEL_WORDS)})\b)*+$")
+
+
+def _read_sentence(sentence: str, statements: Mapping[str, str], names: Sequence[str]) -> str:
+    """A sentence's ``ids``, whether it ``is_legal``, and the ``steps`` that rules see of it.
+
+    A sentence about something else is one gap, and a denial is one step whatever it names.
+    """
+    is_legal = f"{sentence} RLIKE {literal(LEGAL_WORDING)}"
+    grants = f"{sentence} RLIKE {literal(GRANTING_WORDING)} OR {_is_label(sentence, statements)}"
+    found = f"""transform(array({_statement_ids(sentence, statements)}), ids -> struct(
+        ids AS ids,
+        if(arrays_overlap(ids, {literal(names)}) AND NOT ({grants}),
+            array_except(ids, {literal(names)}), ids) AS meant))"""
+    about_licences = f"{is_legal} OR size(array_except(found.meant, {literal(QUALIFIERS)})) > 0"
+    steps = """if(array_contains(found.meant, 'DENIAL'),
+        array_intersect(found.meant, array('DENIAL', 'ALL_RIGHTS')), found.meant)"""
+    other = f"if({sentence} RLIKE '[a-z]', array('GAP'), array())"
+    return f"""if({is_legal} OR {_holds_any(sentence, statements.values())},
+        transform({found}, found -> if({about_licences},
+            struct(found.ids AS ids, true AS is_legal, {steps} AS steps),
+            struct(found.ids AS ids, false AS is_legal, array('GAP') AS steps)))[0],
+        struct({literal([])} AS ids, false AS is_legal, {other} AS steps))"""
+
+
+def _matched_rules(ids: str, any_found: str, rules: Sequence[LicenseRule]) -> str:
     """The rules that match, each using up its identifiers so that later rules cannot."""
     table = ", ".join(
         f"struct({literal(rule.license)} AS license, {TERMS.index(rule.terms)} AS strictness, "
@@ -71,7 +102,7 @@ def _matched_rules(ids: str, rules: Sequence[LicenseRule]) -> str:
         for rule in rules
     )
     nothing = "CAST(array() AS array<struct<license: string, strictness: int, pattern: string>>)"
-    return f"""if(size({ids}) = 0, {nothing}, aggregate(
+    return f"""if(NOT {any_found}, {nothing}, aggregate(
         array({table}),
         struct(concat('<', array_join({ids}, '><'), '>') AS rest, {nothing} AS matched),
         (state, rule) -> if(
@@ -87,35 +118,35 @@ def scan_licenses(
     docs: DataFrame,
     statements: Mapping[str, str] = STATEMENTS,
     rules: Sequence[LicenseRule] = RULES,
+    names: Sequence[str] = NAMES,
 ) -> DataFrame:
     """One row per input row: ``doc_id, licenses, terms, sentence_ids, n_unknown_sentences``.
 
     ``licenses`` lists the matching rules' names in rule order. ``terms`` is the strictest of their
     terms; without a match it is ``unknown`` if some sentence has legal wording, else ``none``.
-    Null and empty texts have empty lists and terms ``none``. Every sentence is searched for every
-    statement, and ``sentence_ids`` lists all that are found. Sentences without a known statement,
-    or with only a qualifier in everyday use, neither complete nor interrupt a rule.
+    Every sentence is searched for every statement, and ``sentence_ids`` lists all that are found,
+    from left to right and those at one place by name. Of these, rules do not see the ``names`` that
+    are merely mentioned, nor anything but a reservation in a sentence with a denial. A sentence
+    without legal wording or a statement that counts interrupts a rule.
+
+    Null and empty texts have empty lists and terms ``none``. Repeated rows repeat, an empty table
+    gives no rows, and other columns are ignored. A very long text is held once, as its sentences.
     """
     sentences = f"transform(split(text, {literal(_SENTENCE_END)}), raw -> {_normalised('raw')})"
-    is_legal = f"plain RLIKE {literal(LEGAL_WORDING)}"
-    identified = f"""transform(
-        filter({sentences}, plain -> {is_legal} OR {_holds_any("plain", statements.values())}),
-        plain -> struct({_statement_ids("plain", statements)} AS ids, {is_legal} AS is_legal))"""
-    about_licences = f"""filter(identified, sentence ->
-        sentence.is_legal OR size(array_except(sentence.ids, {literal(QUALIFIERS)})) > 0).ids"""
+    read = f"transform({sentences}, plain -> {_read_sentence('plain', statements, names)})"
+    any_legal = "array_contains(sentences.is_legal, true)"
     all_terms = ", ".join(map(literal, TERMS))
     return (
         texts_of(docs)
         .selectExpr("doc_id", "lower(text) AS text")
-        .selectExpr("doc_id", f"{identified} AS identified")
-        .selectExpr("*", f"{about_licences} AS sentences")
-        .selectExpr("*", f"{_matched_rules('flatten(sentences)', rules)} AS matched")
+        .selectExpr("doc_id", f"{read} AS sentences")
+        .selectExpr("*", f"{_matched_rules('flatten(sentences.steps)', any_legal, rules)} matched")
         .selectExpr(
             "doc_id",
             "array_distinct(matched.license) AS licenses",
             f"""CASE WHEN size(matched) > 0 THEN array({all_terms})[array_max(matched.strictness)]
-                WHEN size(sentences) > 0 THEN 'unknown' ELSE 'none' END AS terms""",
-            "flatten(identified.ids) AS sentence_ids",
-            "size(filter(sentences, ids -> size(ids) = 0)) AS n_unknown_sentences",
+                WHEN {any_legal} THEN 'unknown' ELSE 'none' END AS terms""",
+            "flatten(sentences.ids) AS sentence_ids",
+            "size(filter(sentences, s -> s.is_legal AND size(s.ids) = 0)) AS n_unknown_sentences",
         )
     )

@@ -1,3 +1,8 @@
+import random
+
+import regex
+
+from tallyhouse.llm import license_rules
 from tallyhouse.llm.license_rules import STATEMENTS, LicenseRule
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.queries import document_licenses
@@ -135,6 +140,61 @@ def test_qualifiers_count_across_sentences_but_not_as_everyday_speech(spark):
     assert_verdicts(spark, cases)
 
 
+RESERVED = ["All-Rights-Reserved"]
+MENTIONS = [
+    ("Copyright 2024 Acme. All rights reserved. Our site runs Apache 2.", RESERVED, "proprietary"),
+    ("All rights reserved. Please send it in cc by Friday.", RESERVED, "proprietary"),
+    (f"All rights reserved. {'So. ' * 500}The font uses the MIT License.", RESERVED, "proprietary"),
+    ("This file may not be distributed under the MIT License.", [], "unknown"),
+    ("Not licensed under the MIT License or Apache 2.0.", [], "unknown"),
+    ("All rights reserved, it isn't released into the public domain.", RESERVED, "proprietary"),
+    ("Creative Commons Attribution 4.0 NonCommercial license.", ["CC-BY-NC"], "restricted"),
+    ("Licensed under the GPL, see section 3 of the manual.", ["GPL"], "copyleft"),
+    ("Under version 2 of the GNU General Public License.", ["GPL-2.0-only"], "copyleft"),
+    ("The EPL 2-0 win surprised all.", [], "none"),
+    ("All rights reserved. The MIT License (MIT)", ["MIT"], "permissive"),
+    ("All rights reserved. It rains. The MIT License (MIT)", ["MIT", *RESERVED], "proprietary"),
+]
+
+
+def test_mentions_and_denials_grant_nothing_and_a_far_grant_lifts_no_reservation(spark):
+    assert_verdicts(spark, MENTIONS)
+
+
+def plain_steps(sentence):
+    """What rules see of a normalised sentence, by trying each pattern in turn."""
+    whole = {
+        name: regex.compile(rf"\b(?:{pattern})(?![a-z0-9.])")
+        for name, pattern in sorted(STATEMENTS.items(), key=lambda entry: -len(entry[1]))
+    }
+    places = sorted((at.start(), name) for name in whole if (at := whole[name].search(sentence)))
+    ids, rest = [name for _, name in places], sentence
+    for pattern in whole.values():
+        rest = pattern.sub("", rest)
+    is_label = set(regex.findall("[a-z]+", rest)) <= set(license_rules.LABEL_WORDS)
+    if not (is_label or regex.search(license_rules.GRANTING_WORDING, sentence)):
+        ids = [name for name in ids if name not in license_rules.NAMES]
+    is_legal = regex.search(license_rules.LEGAL_WORDING, sentence)
+    if not is_legal and set(ids) <= set(license_rules.QUALIFIERS):
+        return ["GAP"]
+    return [name for name in ids if "DENIAL" not in ids or name in ("DENIAL", "ALL_RIGHTS")]
+
+
+def test_random_texts_are_scanned_as_by_a_plain_sentence_matcher(spark):
+    draw = random.Random(0)
+    phrases = [*SHORTEST_FORMS.values(), *["released under", "it rains", "all rights reserved"] * 4]
+    texts, expected = [], []
+    for _ in range(400):
+        sentences = [" ".join(draw.choices(phrases, k=draw.randint(1, 3))) for _ in range(4)]
+        rest, matched = "".join(f"<{step}>" for one in sentences for step in plain_steps(one)), {}
+        for rule in license_rules.RULES:
+            rest, n_matches = regex.subn(rule.pattern(), "-", rest)
+            matched |= {rule.license: None} if n_matches else {}
+        texts.append(". ".join(sentences).upper())
+        expected.append(list(matched))
+    assert [row.licenses for row in scanned(spark, texts)] == expected
+
+
 def test_a_callers_statements_are_found_and_keep_their_own_groups(spark):
     statements = {"HOUSE": "(house|club) rules", "SWAP": r"(\w+) for \1"}
     rules = [LicenseRule("House", "restricted", "HOUSE"), LicenseRule("Swap", "copyleft", "SWAP")]
