@@ -1,6 +1,6 @@
 """Preparing text corpora for training language models.
 
-Operators on documents read the columns ``doc_id`` (an integer) and ``text``, and ignore all other
-columns whatever their names. Bytes that are not valid UTF-8 count as U+FFFD. Nothing else in the
-library depends on this package.
+Operators on documents read the columns ``doc_id`` (an integer) and ``text``, where bytes that are
+not valid UTF-8 count as U+FFFD. Every operator ignores the columns that it does not name, whatever
+they are called. Nothing else in the library depends on this package.
 """

@@ -289,7 +289,9 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     Words are split at ASCII white space, with A to Z lower-cased. A text with fewer words than a
     shingle is one shingle. A text that is null or has no words has none, and links with nothing.
     ``component_id`` is the least ``doc_id`` that links lead to, the document's own included. Rows
-    that share a ``doc_id`` are compared like any others.
+    that share a ``doc_id`` are compared like any others, and a pair exactly at the threshold links.
+    An empty table gives no rows, and other columns are ignored. A very long text is compared whole,
+    as one row of eight bytes per shingle.
     """
     corpus = _SignedCorpus(docs, rule)
     classes = connected_components(corpus.links_to_leaders().drop("jaccard"))

@@ -150,7 +150,8 @@ def nearest_neighbours(
 
     Rows without an id take no part, nor do vectors that are null, empty, zero, or hold a null or
     non-finite component. Only vectors of equal length are compared. An id that is repeated counts
-    once, with its least vector.
+    once, with its least vector. An empty table on either side gives no rows, other columns are
+    ignored, and longer vectors only mean fewer in each block.
     """
     cores = queries.sparkSession.sparkContext.defaultParallelism
     query_blocks = _count_blocks(queries, block_values)
