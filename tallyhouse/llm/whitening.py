@@ -7,6 +7,8 @@ are broadcast and applied without a shuffle.
 
 from __future__ import annotations
 
+import io
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,10 +22,14 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import as_lists
 from tallyhouse.llm.spectral import eigenpairs, rounding_level
 from tallyhouse.llm.tasks import map_slices, slices
+from tallyhouse.storage import SharedPath
+from tallyhouse.task_files import open_stream, publish_file
 
 # Larger entries count as infinite, since sums of their fourth powers would be.
 _LARGEST_ENTRY = "1e60D"
 _MOMENTS = "n long, sums array<double>, scatter array<double>"
+# How many matrices a task of the merging tree adds up, on average.
+FAN_IN = 32
 
 
 class Moments(NamedTuple):
@@ -86,8 +92,19 @@ def _read_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[Moments]:
             yield Moments(n.as_py(), sums.values.to_numpy(), square)
 
 
-def moments(rows: DataFrame, column: str, size: int) -> Moments:
-    """The moments of all ``finite_vectors`` of one size, merged in a tree of two levels."""
+def _tasks_per_level(n_tasks: int, fan_in: int) -> Iterator[int]:
+    while n_tasks > 1:
+        yield n_tasks
+        n_tasks = math.ceil(n_tasks / fan_in)
+    yield 1
+
+
+def moments(rows: DataFrame, column: str, size: int, fan_in: int = FAN_IN) -> Moments:
+    """The moments of all ``finite_vectors`` of one size.
+
+    They are merged in a tree that narrows by ``fan_in`` from a task per core, so that no task has
+    to read a matrix from every core of a large cluster.
+    """
 
     def sum_up_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_one_row(Moments.of(_matrix(part[0])) for part in slices(batches, _vector_bytes))
@@ -96,7 +113,7 @@ def moments(rows: DataFrame, column: str, size: int) -> Moments:
         return _as_one_row(_read_moments(batches))
 
     parts = finite_vectors(rows.select(column), column, size).mapInArrow(sum_up_vectors, _MOMENTS)
-    for n_tasks in (rows.sparkSession.sparkContext.defaultParallelism, 1):
+    for n_tasks in _tasks_per_level(rows.sparkSession.sparkContext.defaultParallelism, fan_in):
         parts = parts.repartition(n_tasks).mapInArrow(merge_moments, _MOMENTS)
     nothing = Moments(0, np.zeros(size), np.zeros((size, size)))
     return next(_read_moments(parts.toArrow().to_batches()), nothing)
@@ -110,6 +127,19 @@ class Whitening:
     variances: np.ndarray
     components: np.ndarray
 
+    @classmethod
+    def load(cls, path: SharedPath) -> Whitening:
+        with open_stream(path.qualified()) as file, np.load(file) as saved:
+            fitted = Moments(int(saved["n"]), saved["sums"], saved["scatter"])
+            return cls(fitted, saved["variances"], saved["components"])
+
+    def save(self, path: SharedPath) -> None:
+        """Write the fit as one ``.npz`` file, so that later vectors can be whitened alike."""
+        arrays = {"variances": self.variances, "components": self.components}
+        np.savez(packed := io.BytesIO(), **self.moments._asdict(), **arrays)
+        with publish_file(path.qualified()) as file:
+            file.write(packed.getbuffer())
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the variance of all dimensions."""

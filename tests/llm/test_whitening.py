@@ -8,8 +8,8 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.spectral import eigenpairs, polar_factor
-from tallyhouse.llm.whitening import fit_whitening
-from tests.comparing import plan_of
+from tallyhouse.llm.whitening import Whitening, fit_whitening, moments
+from tests.comparing import assert_rows, plan_of
 from tests.llm.corpus import table
 
 AWKWARD_VALUES = [0.0, 0.0, 1.0, 1.0, 1 + 1e-15, 1 + 1e-13, 1 + 1e-9, 1e-12, 2.0, -3.0, 1e6]
@@ -66,6 +66,22 @@ def test_whitening_equals_a_dense_decomposition_despite_a_large_offset(spark):
     assert "Exchange" not in plan_of(whitened)
 
 
+def test_a_deep_merging_tree_gives_the_moments_of_all_vectors(spark):
+    vectors = np.random.default_rng(2).standard_normal((200, 4)) + 1e6
+    rows = embeddings(spark, list(enumerate(vectors.tolist()))).repartition(17)
+    merged = moments(rows, "embedding", 4, fan_in=2)
+    assert merged.n == 200
+    assert np.allclose(merged.covariance, np.cov(vectors.T, bias=True), rtol=0, atol=1e-9)
+
+
+def test_a_saved_fit_whitens_later_vectors_alike(spark, out):
+    model = fit_whitening(embeddings(spark, [(n, [n, n * n % 7, 1.0]) for n in range(20)]))
+    model.save(out / "fit.npz")
+    loaded, later = Whitening.load(out / "fit.npz"), embeddings(spark, [(0, [3.5, -2.0, 9.0])])
+    assert_rows(loaded.whiten(later), model.whiten(later).collect())
+    assert loaded.moments.n == 20 and list(loaded.explained) == list(model.explained)
+
+
 @pytest.mark.parametrize(
     ("vectors", "n_components"),
     [
