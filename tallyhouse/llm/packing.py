@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.arrays import offsets_of, owners_of, places_in_runs
+from tallyhouse.llm.arrays import as_lists, offsets_of, owners_of, places_in_runs
 from tallyhouse.llm.best_fit import best_fit
 from tallyhouse.llm.pieces import read_tokenizer
-from tallyhouse.llm.tasks import SLICE_BYTES, per_worker, slices, texts_of
+from tallyhouse.llm.tasks import SLICE_BYTES, map_slices, per_worker, slices, texts_of
 from tallyhouse.llm.token_store import library_encoder
 from tallyhouse.storage import materialize
 
@@ -79,6 +79,34 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return placed.withColumn("ids", F.expr(f"substr(ids, {width} * offset + 1, {width} * length)"))
 
 
+def padded(sequences: DataFrame, capacity: int, pad_id: int) -> DataFrame:
+    """Each sequence as a trainer takes it: ``sequence_id, input_ids, position_ids, lengths``.
+
+    The ids are filled up to ``capacity`` with ``pad_id``. Positions count from 0 within each piece
+    and are 0 in the padding. By the pieces' ``lengths``, attention can be kept within documents.
+    """
+
+    def pad_sequences(rows: pa.RecordBatch) -> dict:
+        filled = np.arange(capacity) < rows["n_tokens"].to_numpy()[:, None]
+        ids, positions = np.full(filled.shape, pad_id, np.int32), np.zeros(filled.shape, np.int32)
+        ids[filled] = np.frombuffer(b"".join(rows["ids"].to_pylist()), ID_TYPE)
+        positions[filled] = places_in_runs(owners_of(rows["lengths"].flatten().to_numpy()))
+        sizes = np.full(len(rows), capacity)
+        return {
+            "sequence_id": rows["sequence_id"],
+            "input_ids": as_lists(ids.ravel(), sizes),
+            "position_ids": as_lists(positions.ravel(), sizes),
+            "lengths": rows["lengths"],
+        }
+
+    return map_slices(
+        sequences.selectExpr("sequence_id", "n_tokens", "ids", "pieces.length AS lengths"),
+        pad_sequences,
+        "sequence_id long, input_ids array<int>, position_ids array<int>, lengths array<long>",
+        lambda rows: np.full(len(rows), ID_TYPE.itemsize * capacity),
+    )
+
+
 def pack_documents(
     docs: DataFrame,
     capacity: int,

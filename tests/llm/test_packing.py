@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.best_fit import best_fit
-from tallyhouse.llm.packing import pack_documents, pieces_of
+from tallyhouse.llm.packing import pack_documents, padded, pieces_of
 from tallyhouse.llm.pieces import read_tokenizer
 from tallyhouse.llm.queries import packed_pieces
 from tests.comparing import assert_rows
@@ -76,7 +76,24 @@ def test_the_leftovers_of_many_tasks_share_sequences(spark):
     assert_rows(pack_documents(docs, 100, 0).select("n_tokens"), [(100,), (100,)])
 
 
+def test_padded_sequences_give_every_document_back(spark):
+    texts = {1: None, 2: "one two three", 3: prose(0, 40), 4: " a" * 5}
+    sequences = pack_documents(documents(spark, list(texts.items())), 16, 0)
+    stretches = {}
+    for row in padded(sequences, 16, -1).join(sequences, "sequence_id").collect():
+        free = 16 - row.n_tokens
+        assert row.input_ids[row.n_tokens :] == [-1] * free
+        assert row.position_ids == [n for length in row.lengths for n in range(length)] + [0] * free
+        for piece in row.pieces:
+            stretches[piece.doc_id, piece.piece] = row.input_ids[piece.offset :][: piece.length]
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    for doc_id, text in texts.items():
+        ids = sum((ids for (owner, _), ids in sorted(stretches.items()) if owner == doc_id), [])
+        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+
+
 def test_an_empty_table_gives_no_sequence(spark):
-    assert pack_documents(documents(spark, []), 16, 0).isEmpty()
+    sequences = pack_documents(documents(spark, []), 16, 0)
+    assert sequences.isEmpty() and padded(sequences, 16, 0).isEmpty()
     with pytest.raises(ValueError):
         pack_documents(documents(spark, []), 0, 0)
