@@ -75,6 +75,13 @@ def item_struct() -> str:
     return _to_wire(WIRE_ITEM_FIELDS)
 
 
+@SqlFunction
+def wire_items(items: str) -> str:
+    """An array of parsed items as an array of ``item_struct``."""
+    fields = {f"item.{name}": wire for name, wire in WIRE_ITEM_FIELDS.items()}
+    return f"transform({items}, item -> {_to_wire(fields)})"
+
+
 @SqlFunction
 def invoice_struct(items: str) -> str:
     """The document made of the current row's header columns and an array of ``item_struct``."""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.documents import invoice_json
-from tallyhouse.functions.money import sum_money
+from tallyhouse.functions.documents import invoice_json, invoice_struct, wire_items
+from tallyhouse.functions.money import as_total, sum_money
 from tallyhouse.functions.sql import named
+from tallyhouse.functions.text import labels_that_apply
 from tallyhouse.operators.columns import derive, union_all
-from tallyhouse.operators.invoices import InvoiceTables
+from tallyhouse.operators.invoices import InvoiceTables, with_json_body
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import (
     OrderedGroups,
@@ -18,7 +19,7 @@ from tallyhouse.operators.ordering import (
     previous,
     running_sum,
 )
-from tallyhouse.operators.upserts import latest_per_key
+from tallyhouse.operators.upserts import detect_changes, latest_per_key
 from tallyhouse.schemas import ARRIVAL_ORDER, WIRE_HEADER_FIELDS, WIRE_ITEM_FIELDS
 
 # Posted headers and items are numbered from here, so that they count as later than any loaded one.
@@ -51,6 +52,40 @@ def posted_headers(documents: DataFrame) -> DataFrame:
     return placed.select(*_MERGED_COLUMNS)
 
 
+def posted_bodies(documents: DataFrame) -> DataFrame:
+    """Each invoice's latest document, spelled as the ``body`` of an equal loaded invoice is."""
+    latest = latest_documents(documents, *WIRE_HEADER_FIELDS, "items")
+    nested = derive(latest, document=invoice_struct(wire_items.sql("items")))
+    return with_json_body(nested, "access_key")
+
+
+def merge_effects(invoices: DataFrame, posted: DataFrame) -> DataFrame:
+    """What each invoice's latest of the ``posted_headers``, which are read twice, would change.
+
+    The ``effect`` is ``new``, ``same``, ``changed``, or ``outdated`` if a later post is merged
+    already. ``amount_change`` is what the invoiced total would gain, with a missing amount as 0.
+    """
+    compared = ["access_key", *WIRE_HEADER_FIELDS, "issue_month", *ARRIVAL_ORDER]
+    target = invoices.select(*[name for name in compared if name in invoices.columns])
+    detected = detect_changes(target, posted.select(*compared), ["access_key"], ARRIVAL_ORDER)
+    differs = "stored IS NOT NULL AND {0} IS DISTINCT FROM stored.{0}".format
+    fields = labels_that_apply({name: differs(name) for name in WIRE_HEADER_FIELDS})
+    gain = "coalesce(invoice_amount, 0) - coalesce(stored.invoice_amount, 0)"
+    findings = named(
+        effect="""CASE
+            WHEN stored IS NULL THEN 'new'
+            WHEN changed_fields = '' THEN 'same'
+            WHEN is_change THEN 'changed'
+            ELSE 'outdated'
+        END""",
+        changed_fields="changed_fields",
+        stored_month="stored.issue_month",
+        posted_month="issue_month",
+        amount_change=as_total(f"if(is_change, {gain}, 0)"),
+    )
+    return derive(detected, changed_fields=fields).select("access_key", "event_id", *findings)
+
+
 def apply_documents(tables: InvoiceTables, latest: DataFrame) -> InvoiceTables:
     """Let each latest document replace its invoice's header and all its items, or add them.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from tallyhouse.execution import concurrently
 from tallyhouse.functions.money import as_total
 from tallyhouse.operators import feed
 from tallyhouse.operators.invoices import keyless, nest_invoices, orphan_items, with_json_body
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.questions import answer_questions
 from tallyhouse.operators.totals import month_control_totals
 from tallyhouse.schemas import WIRE_HEADER_FIELDS
@@ -46,16 +47,19 @@ from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.storage import SharedPath, materialize, output_folder
 
 
+def _setting_aside(headers: DataFrame, items: DataFrame, folder: SharedPath) -> list[Callable]:
+    return [
+        lambda: Table(folder / "keyless_headers").replace(keyless(headers)),
+        lambda: Table(folder / "orphans").replace(orphan_items(items, headers)),
+    ]
+
+
 def _publish(
     headers: DataFrame, items: DataFrame, folder: SharedPath, months: Sequence[str] | None = None
 ) -> DataFrame:
     tables, store = invoice_tables_from(headers, items), InvoiceStore(folder)
-    stored, *_ = concurrently(
-        folder.spark,
-        lambda: store.replace(tables, months),
-        lambda: Table(folder / "keyless_headers").replace(keyless(headers)),
-        lambda: Table(folder / "orphans").replace(orphan_items(items, headers)),
-    )
+    publish = partial(store.replace, tables, months)
+    stored, *_ = concurrently(folder.spark, publish, *_setting_aside(headers, items, folder))
     return month_control_totals(stored)
 
 
@@ -74,11 +78,29 @@ def invoice_month_store(
     return _publish(headers, items, output_folder(spark, output, "invoice_month_store"), months)
 
 
+def invoice_store_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Bring an invoice store up to date with the raw records, writing only the months that differ.
+
+    Late and corrected invoices reach back into earlier months, and nobody has to know which. Each
+    month is returned with its control totals and its ``action``: ``added``, ``rewritten``,
+    ``removed`` or ``unchanged``. The store ends up as ``invoice_month_store`` would leave it.
+    """
+    headers, items = read_tables(spark, data_dir, "invoice_headers", "invoice_items")
+    folder = output_folder(spark, output, "invoice_store_refresh")
+    store = InvoiceStore(folder)
+    refresh = partial(store.refresh, invoice_tables_from(headers, items))
+    actions, *_ = concurrently(spark, refresh, *_setting_aside(headers, items, folder))
+    control_totals = month_control_totals(store.read())
+    return lookup(actions, control_totals, ["issue_month"], nulls_match=True).fillna(0)
+
+
 def invoice_export_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Do as ``invoice_month_store``, from monthly CSV exports too large for the landing area.
 
-    Many tasks share each file. One with ragged records, another encoding or no key column is left
-    out whole, and goes to ``unreadable_files`` with the reason.
+    Many tasks share each file. One with ragged records, an unclosed quote, another encoding or no
+    key column is left out whole, and goes to ``unreadable_files`` with the reason.
     """
     headers, items, unreadable = scan_invoice_csv(spark, data_dir)
     folder = output_folder(spark, output, "invoice_export_load")
@@ -100,6 +122,11 @@ def invoice_json_export(spark: SparkSession, data_dir: str, output: str | None =
     return documents
 
 
+def _invoice_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = scan_invoice_tables(spark, data_dir)
+    return with_json_body(nest_invoices(tables.invoices, tables.items), "access_key")
+
+
 def invoice_delivery_retry(
     spark: SparkSession,
     data_dir: str,
@@ -118,11 +145,9 @@ def invoice_delivery_retry(
     a stop: the first round is broken off midway and resumed, against a receiver that has recovered
     by the second.
     """
-    tables = scan_invoice_tables(spark, data_dir)
-    documents = with_json_body(nest_invoices(tables.invoices, tables.items), "access_key")
     folder = receipts_folder(output_folder(spark, output, "invoice_delivery_retry"), send)
     delivery = ResumableDelivery(folder, pause_seconds, connections)
-    delivery.fill_outbox(documents, portions)
+    delivery.fill_outbox(_invoice_bodies(spark, data_dir), portions)
     if send is None:
         delivery.send_round(1, rehearsal_receiver, stop_after=portions // 2)
     delivery.send_round(1, send or rehearsal_receiver)
@@ -132,6 +157,47 @@ def invoice_delivery_retry(
     return receipts.selectExpr("access_key", "round_no AS last_round", "status", "outcome")
 
 
+def invoice_correction_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    send: Sender | None = None,
+    portions: int = 2,
+    pause_seconds: float = 0.0,
+    connections: int | None = None,
+) -> DataFrame:
+    """Pass posted invoices on to the receiver, and find those of which it holds an outdated body.
+
+    The first run delivers the loaded invoices beforehand. A posted document is sent if its invoice
+    is new, or as the next ``revision`` if that failed with another body. One that was delivered is
+    not sent again, since the receiver would book it twice: if the post differs, ``is_current`` is
+    false, and the correction must reach the receiver another way. A rerun sends only what is new.
+    Without ``send`` this is a dry run, against a receiver that has recovered by the second sending.
+    """
+    folder = receipts_folder(output_folder(spark, output, "invoice_correction_delivery"), send)
+    delivery = ResumableDelivery(folder, pause_seconds, connections)
+    if not delivery.outbox.exists():
+        delivery.fill_outbox(_invoice_bodies(spark, data_dir), portions)
+        delivery.send_round(1, send or rehearsal_receiver)
+    corrected = materialize(feed.posted_bodies(read_posted_documents(spark, data_dir)))
+    delivery.fill_outbox(corrected, portions)
+    delivery.send_round(1, send or recovered_rehearsal_receiver)
+    receipts = delivery.receipts_for(corrected)
+    return receipts.select("access_key", "revision", "status", "outcome", "is_current")
+
+
+def invoice_merge_preview(
+    spark: SparkSession, data_dir: str, against: str | None = None
+) -> DataFrame:
+    """Show what merging the posted documents would change, field by field, before it is written.
+
+    They are compared with the invoices of the folder ``against``, such as the output of an earlier
+    ``invoice_header_merge``, or else with those of ``data_dir``.
+    """
+    posted = materialize(feed.posted_headers(read_posted_documents(spark, data_dir)))
+    return feed.merge_effects(read_invoices(spark, against or data_dir), posted)
+
+
 def invoice_header_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, reload: bool = True
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the jobs that publish, deliver and update invoices, as DuckDB SQL."""
 
-from tallyhouse.plans.shared_sql import HEADERS, ITEMS, LINES, REQUESTS, answers_over, total
+from tallyhouse.plans.shared_sql import HEADERS, ITEMS, LINES, REQUESTS, answers_over, month, total
 
 INVOICE_MONTH_STORE = f"""WITH {HEADERS}, {ITEMS}
 SELECT issue_month, count(*) AS n_invoices, {total("invoice_amount")} AS invoice_total,
@@ -36,6 +36,40 @@ FROM latest
 UNION ALL
 SELECT {_HEADER}, NULL, 'kept' FROM invoices ANTI JOIN latest USING (access_key)"""
 
+_DIFFERING_FIELDS = ", ".join(
+    f"if(p.{name} IS DISTINCT FROM s.{name}, '{name}', NULL)" for name in _HEADER.split(", ")[1:]
+)
+
+INVOICE_MERGE_PREVIEW = f"""WITH {HEADERS}, {REQUESTS}
+SELECT access_key, event_id,
+       CASE WHEN header_seq IS NULL THEN 'new'
+            WHEN coalesce({_DIFFERING_FIELDS}) IS NULL THEN 'same' ELSE 'changed' END AS effect,
+       if(header_seq IS NULL, '', concat_ws(',', {_DIFFERING_FIELDS})) AS changed_fields,
+       s.issue_month AS stored_month, {month("p.issue_date")} AS posted_month,
+       (coalesce(p.invoice_amount, 0)::DECIMAL(27,2) - coalesce(s.invoice_amount, 0))::DECIMAL(28,2)
+           AS amount_change
+FROM latest p LEFT JOIN invoices s USING (access_key)"""
+
+INVOICE_CORRECTION_DELIVERY = f"""WITH {HEADERS}, {ITEMS}, {REQUESTS},
+loaded_items AS (
+    SELECT access_key, list(struct_pack(description, quantity, line_amount) ORDER BY item_seq) items
+    FROM items GROUP BY access_key
+),
+compared AS (
+    SELECT access_key, right(access_key, 1) AS digit, header_seq IS NOT NULL AS was_loaded,
+           coalesce({_DIFFERING_FIELDS}) IS NOT NULL
+               OR posted_items IS DISTINCT FROM coalesce(l.items, []) AS differs,
+           NOT was_loaded OR (differs AND digit NOT BETWEEN '0' AND '6') AS is_passed_on
+    FROM latest p LEFT JOIN invoices s USING (access_key)
+        LEFT JOIN loaded_items l USING (access_key)
+)
+SELECT access_key, if(was_loaded AND is_passed_on, 2, 1) AS revision,
+       CASE WHEN digit = '8' THEN 500 WHEN is_passed_on OR digit BETWEEN '0' AND '5' THEN 200
+            WHEN digit = '6' THEN 201 WHEN digit = '7' THEN 204 END AS status,
+       if(status IN (200, 201), 'sent', 'error') AS outcome,
+       is_passed_on OR NOT differs AS is_current
+FROM compared"""
+
 INVOICE_ITEM_MERGE = f"""WITH {ITEMS}, {REQUESTS}
 SELECT access_key, row_number() OVER (PARTITION BY access_key ORDER BY item_seq)::INT AS item_no,
        description, quantity, line_amount, 'stored' AS origin

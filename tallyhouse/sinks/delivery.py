@@ -30,6 +30,7 @@ Sender = Callable[[str | None, str], tuple[int, str]]
 
 # Only these statuses mean that a document was stored; 202 and 204 do not.
 SUCCESS_STATUSES = (200, 201)
+_DIGEST = "unhex(sha2(body, 256))"
 _RECEIPT = (
     "access_key string, digest binary, revision int, "
     "status int, response string, outcome string, round_no int"
@@ -144,7 +145,7 @@ class ResumableDelivery:
         anew. An invoice whose success is stored is never taken in again.
         """
         self.receipts.create(StructType.fromDDL(_RECEIPT))
-        entries = documents.selectExpr("access_key", "body", "unhex(sha2(body, 256)) AS digest")
+        entries = documents.selectExpr("access_key", "body", f"{_DIGEST} AS digest")
         revision = "1"
         if self.outbox.exists():
             delivered = self.receipts.read().where("outcome = 'sent'")
@@ -185,6 +186,12 @@ class ResumableDelivery:
         """Each invoice's receipt of the last round that sent it."""
         return latest_per_key(self.receipts.read(), ["access_key"], ["revision", "round_no"])
 
+    def receipts_for(self, documents: DataFrame) -> DataFrame:
+        """The ``last_receipts`` of these invoices. One ``is_current`` if it is for this body."""
+        wanted = documents.selectExpr("access_key", f"{_DIGEST} AS wanted")
+        compared = wanted.join(self.last_receipts(), "access_key", "left")
+        return compared.selectExpr("*", "digest <=> wanted AS is_current").drop("wanted")
+
 
 def write_json_lines(documents: DataFrame, folder: SharedPath, partition_by: str) -> SharedPath:
     """Publish each row's ``body`` as a line of UTF-8 text, and return the folder of the files."""

@@ -15,6 +15,7 @@ from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.columns import derive
 from tallyhouse.operators.invoices import IN_BUCKET, InvoiceTables
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.month_changes import compare_months
 from tallyhouse.operators.upserts import apply_changes, detect_changes
 from tallyhouse.schemas import ARRIVAL_ORDER
 from tallyhouse.sinks.buckets import BucketPlan, Buckets
@@ -171,6 +172,20 @@ class InvoiceStore(_MonthFolders):
         self._publish(parts, months, buckets=plan.buckets)
         return self.read()
 
+    def refresh(self, tables: InvoiceTables) -> DataFrame:
+        """Make the store equal to ``tables`` by writing only the months that differ, if any do.
+
+        Returns each ``issue_month`` with its ``action``, as ``compare_months`` names it.
+        """
+        actions = materialize(compare_months(self.read() if self.exists() else None, tables))
+        by_month = dict(actions.collect())
+        changed = [month for month, action in by_month.items() if action != "unchanged"]
+        if len(changed) == len(by_month):
+            self.replace(tables)
+        elif changed:
+            self.replace(tables, changed)
+        return actions
+
 
 class MergedHeaders(_MonthFolders):
     """Invoice headers into which posted ones are merged. Their items stay where they were."""
