@@ -14,7 +14,8 @@ ROWS_PER_BUCKET = 250_000
 # Parquet skips whole pages of a sorted file, so small pages make a lookup by key cheap. Every row
 # that is read meets each pushed key, so beyond this many it is cheaper to read whole buckets.
 _SMALL_PAGES, _KEYS_PER_FILTER = {"parquet.page.row.count.limit": "500"}, 256
-_BUCKET_OF_FILE = r"int(regexp_extract(_metadata.file_name, r'_(\d+)\.', 1))"
+# Spark tests this for each file, and then once more for each row of the files that it opens.
+_BUCKET_OF_FILE = "int(substring_index(substring_index(_metadata.file_name, '_', -1), '.', 1))"
 
 
 class KeyedCopy(VersionedFolder):
@@ -56,8 +57,10 @@ class KeyedCopy(VersionedFolder):
             kind = keys.schema[self.key].dataType.simpleString()
             numbered = few
             tests = [f"{self.key} = CAST(string(X'{digits}') AS {kind})" for _, digits in few]
-        numbers = ", ".join({str(row[0]) for row in numbered}) or "NULL"
-        return f"{_BUCKET_OF_FILE} IN ({numbers})", " OR ".join(["false", *tests])
+        numbers = {str(row[0]) for row in numbered}
+        in_buckets = f"{_BUCKET_OF_FILE} IN ({', '.join(numbers) or 'NULL'})"
+        skips_some = len(numbers) < self._buckets.count
+        return in_buckets if skips_some else "true", " OR ".join(["false", *tests])
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """The rows whose key the batch has. The batch is read several times."""
