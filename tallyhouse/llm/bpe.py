@@ -181,11 +181,15 @@ class _Codec:
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
+def can_backtrack(config: dict) -> bool:
+    """Whether ``BacktrackingEncoder`` gives this tokenizer's ids."""
+    model = config["model"]
+    return is_plain_byte_level(config) and "merges" in model and not model.get("ignore_merges")
+
+
 def _codec_source(tokenizer_path: str | None) -> str:
     source = read_tokenizer(tokenizer_path)
-    config = json.loads(source)
-    model = config["model"]
-    if not is_plain_byte_level(config) or "merges" not in model or model.get("ignore_merges"):
+    if not can_backtrack(json.loads(source)):
         raise ValueError("Only plain byte-level BPE tokenizers can be encoded by backtracking")
     return source
 

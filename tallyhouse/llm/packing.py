@@ -125,7 +125,8 @@ def pack_documents(
     A null or empty text is ``end_id`` alone, and an empty table gives no sequence. Every row is
     packed, also if it repeats or has no ``doc_id``, and other columns are ignored. Equally long
     pieces keep their order, so which documents share a sequence depends on how the table is split
-    into tasks. A task holds ``open_bins`` sequences and one slice of texts, or one longer text.
+    into tasks. A task holds ``open_bins`` sequences and one slice of texts, or one longer text,
+    which needs a few dozen times its size even if it is one unbroken word.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("Packing needs room for a token, and an open bin")

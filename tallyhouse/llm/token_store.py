@@ -15,6 +15,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import as_binary, as_lists, bytes_of, mix, offsets_of, run_starts
+from tallyhouse.llm.bpe import BacktrackingEncoder, can_backtrack
 from tallyhouse.llm.perfect_hash import PILOT, buckets_of, count_buckets, find_pilots, slots_of
 from tallyhouse.llm.pieces import (
     ID_LISTS,
@@ -41,6 +43,9 @@ from tallyhouse.task_files import open_file, publish_file
 
 KEYS_PER_INDEX_PART = 1 << 17
 INPUT_BYTES_PER_SHARD = 256 << 20
+# The tokenizers library needs about a hundred times the size of an unbroken piece of text. Beyond
+# this size, backtracking finds the same ids in a tenth of that.
+LONG_PIECE_BYTES = 512 << 10
 _KEY_COUNT = np.dtype("<u8")
 _ENTRY = np.dtype(
     [("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")]
@@ -194,7 +199,16 @@ def library_encoder(tokenizer_json: str) -> Encoder:
         bounds = np.searchsorted(offsets_of(token_bytes[ids]), bytes_of(pieces)[1])
         return as_lists(ids, np.diff(bounds))
 
-    return PieceEncoder(config, encode_pieces)
+    backtracking = cache(lambda: BacktrackingEncoder(json.loads(tokenizer_json)))
+
+    def encode_by_length(pieces: pa.Array) -> pa.ListArray:
+        is_long = np.diff(bytes_of(pieces)[1]) > LONG_PIECE_BYTES
+        if not is_long.any():
+            return encode_pieces(pieces)
+        parts = [encode_pieces(pieces.filter(~is_long)), backtracking()(pieces.filter(is_long))]
+        return pa.concat_arrays(parts).take(np.argsort(is_long, kind="stable").argsort())
+
+    return PieceEncoder(config, encode_by_length if can_backtrack(config) else encode_pieces)
 
 
 def _in_key_ranges(keyed: DataFrame, shards: int) -> DataFrame:

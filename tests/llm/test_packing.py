@@ -1,4 +1,7 @@
 import math
+import random
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 
@@ -12,6 +15,7 @@ from tallyhouse.llm.best_fit import best_fit
 from tallyhouse.llm.packing import pack_documents, padded, pieces_of
 from tallyhouse.llm.pieces import read_tokenizer
 from tallyhouse.llm.queries import packed_pieces
+from tallyhouse.llm.token_store import LONG_PIECE_BYTES
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, prose, sql_rows
 
@@ -71,6 +75,31 @@ def test_odd_rows_and_lengths_around_the_capacity(spark, open_bins):
     assert_rows(sequences.selectExpr("n_tokens", "len(ids)"), [(n, 4 * n) for n in lengths])
 
 
+def test_long_unbroken_texts_get_the_library_ids(spark):
+    word = "".join(random.Random(0).choices("etaoinshr", k=LONG_PIECE_BYTES + 1))
+    unspaced = "".join(random.Random(0).choices("的一是不了。", k=LONG_PIECE_BYTES // 3 + 1))
+    rows = [(1, "before"), (2, f"short {word} and, more"), (3, unspaced), (4, "after")]
+    pieces = pieces_of(pack_documents(documents(spark, rows).coalesce(1), 2048, 0))
+    found = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids)")
+    assert_rows(found, plain_pieces(rows, 2048, 0))
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="reads the peak memory from /proc")
+def test_an_unbroken_word_needs_few_bytes_per_byte(request):
+    # The library's memory shows only in the peak of a process of its own.
+    script = """if True:
+        import re, pyarrow as pa
+        from tallyhouse.llm.token_store import library_encoder, read_tokenizer
+        encode = library_encoder(read_tokenizer())
+        for n_bytes in (600_000, 3_600_000):
+            encode(pa.array(["etaoinshrd" * (n_bytes // 10)]))
+            print(re.search(r"VmHWM:\\s*(\\d+)", open("/proc/self/status").read())[1])
+    """
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=request.config.rootpath)
+    small_kb, large_kb = map(int, printed.split())
+    assert large_kb - small_kb < 30 * 3_000
+
+
 def test_the_leftovers_of_many_tasks_share_sequences(spark):
     docs = documents(spark, [(n, " a" * 9) for n in range(20)]).repartition(10)
     assert_rows(pack_documents(docs, 100, 0).select("n_tokens"), [(100,), (100,)])
