@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.execution import concurrently
 from tallyhouse.functions.money import as_total
 from tallyhouse.operators import feed
+from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.invoices import keyless, nest_invoices, orphan_items, with_json_body
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.questions import answer_questions
@@ -25,6 +26,7 @@ from tallyhouse.sinks.delivery import (
 )
 from tallyhouse.sinks.invoice_store import InvoiceStore, MergedHeaders, items_by_month
 from tallyhouse.sinks.tables import Table
+from tallyhouse.sources.csv_files import rejected_records, sound_records
 from tallyhouse.sources.invoices import (
     invoice_tables_from,
     read_document_records,
@@ -99,8 +101,9 @@ def invoice_store_refresh(
 def invoice_export_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Do as ``invoice_month_store``, from monthly CSV exports too large for the landing area.
 
-    Many tasks share each file. One with ragged records, an unclosed quote, another encoding or no
-    key column is left out whole, and goes to ``unreadable_files`` with the reason.
+    Many tasks share each file, also if it comes in a ZIP archive. One with ragged records, an
+    unclosed quote, another encoding or no key column is left out whole, and goes to
+    ``unreadable_files`` with the reason.
     """
     headers, items, unreadable = scan_invoice_csv(spark, data_dir)
     folder = output_folder(spark, output, "invoice_export_load")
@@ -108,6 +111,27 @@ def invoice_export_load(spark: SparkSession, data_dir: str, output: str | None =
     return _publish(headers, items, folder)
 
 
+def invoice_export_salvage(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Do as ``invoice_export_load``, but set aside single damaged records and not whole months.
+
+    A record with too many or too few fields, or with a quote that is never closed, goes to
+    ``rejected_records`` with its file, number and text, so that the sender can mend all of them at
+    once. Lines that are not UTF-8 are read as Windows-1252. Only files that have no key column or
+    cannot be unpacked go to ``unreadable_files``.
+    """
+    *records, unreadable = scan_invoice_csv(spark, data_dir, salvage=True)
+    folder = output_folder(spark, output, "invoice_export_salvage")
+    rejected = union_all(map(rejected_records, records))
+    concurrently(
+        spark,
+        lambda: Table(folder / "unreadable_files").replace(unreadable),
+        lambda: Table(folder / "rejected_records").replace(rejected),
+    )
+    return _publish(*map(sound_records, records), folder)
+
+
 def invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nest the items, in file order, under every header record as one typed document."""
     return nest_invoices(*read_document_records(spark, data_dir)).select("header_seq", "document.*")

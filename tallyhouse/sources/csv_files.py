@@ -5,6 +5,10 @@ records and unclosed quotes. Here each split is first summed up twice, as if it
 inside quotes. A prefix scan over a file's summaries picks the true ones, which tell whether the
 file is readable and at which offsets its records end. Tasks then parse from offset to offset, so
 only those summaries are ever shuffled.
+
+A damaged file is left out whole, or else salvaged: then only its ragged records are rejected, and
+the first line of a record whose quote is never closed. The summaries that assumed a start outside
+quotes lead on from behind that line, so the rest of the file is not measured again.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,9 +32,11 @@ from tallyhouse.operators.ordering import OrderedGroups, running_sum
 from tallyhouse.sources.csv_records import (
     CHUNK_BYTES,
     Shape,
+    as_utf8,
     line_chunks,
     measure,
     parse_records,
+    sift_records,
     skip_byte_order_mark,
 )
 from tallyhouse.storage import materialize
@@ -41,24 +48,29 @@ _SHAPE = pa.struct(
     dict.fromkeys(Shape._fields, pa.int64())
     | {"in_quotes": pa.bool_(), "is_utf8": pa.bool_(), "widths": pa.list_(pa.list_(pa.int64()))}
 )
-_SUMMARIES = pa.schema({"path": pa.string(), "start": pa.int64(), "shapes": pa.list_(_SHAPE)})
+_FILE = {"path": pa.string(), "location": pa.string()}
+_SUMMARIES = pa.schema(_FILE | {"start": pa.int64(), "shapes": pa.list_(_SHAPE)})
 _STRETCHES = pa.schema(
-    {"path": pa.string(), "problem": pa.string(), "names": pa.list_(pa.string())}
+    _FILE
+    | {"problem": pa.string(), "names": pa.list_(pa.string()), "is_unclosed": pa.bool_()}
     | dict.fromkeys(["start", "n_bytes", "first_record", "n_records"], pa.int64())
 )
+_REJECTION = pa.schema(
+    {"path": pa.string(), "row_no": pa.int64(), "defect": pa.string(), "text": pa.string()}
+)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
-def _open_at(path: str, offset: int) -> io.BufferedReader:
-    if re.search(_COMPRESSED, path):
-        file_system, name = open_file_system(path)
+def _open_at(location: str, offset: int) -> io.BufferedReader:
+    if re.search(_COMPRESSED, location):
+        file_system, name = open_file_system(location)
         stream = io.BufferedReader(file_system.open_input_stream(name))
         stream.read(offset)
     else:
-        stream = open_stream(path)
+        stream = open_stream(location)
         stream.seek(offset)
     return stream
 
@@ -67,7 +79,7 @@ def _summarize_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """Measure the lines that start in each split. One without an ``end`` has the rest of a file."""
     for split in _rows(batches):
         start, end = split["start"], split["end"] or math.inf
-        with _open_at(split["path"], max(start - 1, 0)) as stream:
+        with _open_at(split["location"], max(start - 1, 0)) as stream:
             if start:
                 start += len(stream.readline(split["end"] and end - start + 1)) - 1
             else:
@@ -79,47 +91,98 @@ def _summarize_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_pylist([summary], _SUMMARIES)
 
 
-def _column_names(path: str, start: int, n_fields: int) -> list[str | None]:
-    with _open_at(path, start) as stream:
-        first = next(parse_records(line_chunks(stream, chunk_bytes=1), n_fields), None)
+def _column_names(location: str, start: int, n_fields: int) -> list[str | None]:
+    with _open_at(location, start) as stream:
+        lines = map(as_utf8, line_chunks(stream, chunk_bytes=1))
+        first = next(parse_records(lines, n_fields), None)
     return [] if first is None else [column[0].as_py() for column in first.columns]
 
 
-def _scan_summaries(file: pa.Table) -> pa.Table:
-    """Follow one file's summaries, of which there is one per split, to its stretches of records."""
-    summaries = file.sort_by("start").to_pylist()
-    path, origin = summaries[0]["path"], summaries[0]["start"]
+def _follow(summaries: list[dict], first_record: int = 0) -> tuple[Shape, list[dict]]:
+    """The shape and the stretches of records of adjoining splits that start with a record."""
     whole, stretches = Shape(), []
     for summary in summaries:
         before, whole = whole, whole.then(Shape(**summary["shapes"][whole.in_quotes]))
         if whole.n_records > before.n_records:
             stretches.append(
                 {
-                    "start": origin + before.last_record_end,
+                    "start": summaries[0]["start"] + before.last_record_end,
                     "n_bytes": whole.last_record_end - before.last_record_end,
-                    "first_record": before.n_records,
+                    "first_record": first_record + before.n_records,
                     "n_records": whole.n_records - before.n_records,
                 }
             )
-    facts = {"path": path, "problem": whole.problem, "names": []}
-    if whole.problem or not stretches:
+    return whole, stretches
+
+
+def _past_unclosed_quotes(location: str, summaries: list[dict], whole: Shape) -> Iterator[dict]:
+    """The stretches that an unclosed quote would swallow, after one for its record's first line."""
+    n_records = whole.n_records
+    while whole.in_quotes:
+        resume = start = summaries[0]["start"] + whole.last_record_end
+        with _open_at(location, start) as stream:
+            for line in stream:
+                resume += len(line)
+                if line.strip(b"\r\n"):
+                    break
+            later = [summary for summary in summaries[1:] if summary["start"] >= resume]
+            split_end = later[0]["start"] if later else math.inf
+            (rest,) = measure(line_chunks(stream, split_end - resume), False)
+        place = {"start": start, "n_bytes": resume - start, "first_record": n_records}
+        yield place | {"n_records": 1, "is_unclosed": True}
+        summaries = [{"start": resume, "shapes": [rest._asdict()]}, *later]
+        whole, stretches = _follow(summaries, n_records + 1)
+        yield from stretches
+        n_records += 1 + whole.n_records
+
+
+def _scan_summaries(file: pa.Table, salvage: bool) -> pa.Table:
+    """Follow one file's summaries, of which there is one per split, to its stretches of records."""
+    summaries = file.sort_by("start").to_pylist()
+    path, location, origin = (summaries[0][name] for name in ("path", "location", "start"))
+    whole, stretches = _follow(summaries)
+    problem = None if salvage and stretches else whole.problem
+    facts = {"path": path, "location": location, "problem": problem, "names": []}
+    if problem or not stretches:
         return pa.Table.from_pylist([facts | {"first_record": 0, "n_records": 0}], _STRETCHES)
-    facts["names"] = _column_names(path, origin, whole.n_fields)
+    facts["names"] = _column_names(location, origin, whole.n_fields)
+    stretches += _past_unclosed_quotes(location, summaries, whole)
     return pa.Table.from_pylist([facts | stretch for stretch in stretches], _STRETCHES)
 
 
-def _parse_stretch(stretch: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The cells at the stretch's ``places``, then its records' numbers if it has a ``last_no``."""
-    n_left, n_names = stretch["n_records"], int(stretch["first_record"] == 0)
-    with _open_at(stretch["path"], stretch["start"]) as stream:
-        for cells in parse_records(line_chunks(stream, stretch["n_bytes"]), len(stretch["names"])):
-            blank = pa.nulls(len(cells), pa.string())
-            columns = [cells.column(place - 1) if place else blank for place in stretch["places"]]
-            if "last_no" in stretch:
-                columns.append(np.arange(len(cells)) + (stretch["last_no"] - n_left + 1))
-            yield pa.record_batch(columns, schema).slice(n_names)
-            n_left, n_names = n_left - len(cells), 0
-    if n_left:
+def _rejections(path: str, row_nos: np.ndarray, defect: str, texts: pa.Array) -> pa.StructArray:
+    """A rejection for each record that has a text, and null for the others."""
+    paths, defects = (pc.if_else(texts.is_valid(), value, None) for value in (path, defect))
+    columns = [paths, pa.array(row_nos), defects, texts]
+    return pa.StructArray.from_arrays(columns, fields=_REJECTION, mask=texts.is_null())
+
+
+def _read_stretch(stretch: dict, salvage: bool) -> Iterator[pa.RecordBatch]:
+    n_fields = len(stretch["names"])
+    with _open_at(stretch["location"], stretch["start"]) as stream:
+        if stretch["is_unclosed"]:
+            line = as_utf8(stream.read(stretch["n_bytes"])).decode().strip("\r\n")
+            cells = dict.fromkeys(map(str, range(n_fields)), pa.nulls(1, pa.string()))
+            yield pa.RecordBatch.from_pydict(cells | {"unclosed_quote": [line]})
+        else:
+            parse = sift_records if salvage else parse_records
+            yield from parse(line_chunks(stream, stretch["n_bytes"]), n_fields)
+
+
+def _parse_stretch(stretch: dict, schema: pa.Schema, salvage: bool) -> Iterator[pa.RecordBatch]:
+    """The cells at the stretch's ``places``, numbers if it has a ``last_no``, and rejections."""
+    first, end = stretch["first_record"], stretch["first_record"] + stretch["n_records"]
+    for cells in _read_stretch(stretch, salvage):
+        blank, row_nos = pa.nulls(len(cells), pa.string()), np.arange(first, first + len(cells))
+        columns = [cells.column(place - 1) if place else blank for place in stretch["places"]]
+        if "last_no" in stretch:
+            columns.append(row_nos + (stretch["last_no"] - end + 1))
+        if salvage:
+            defect = cells.schema.names[-1]
+            columns.append(_rejections(stretch["path"], row_nos, defect, cells[defect]))
+        yield pa.record_batch(columns, schema).slice(int(first == 0))
+        first += len(cells)
+    if first != end:
         raise OSError(f"{stretch['path']} was changed while it was being read")
 
 
@@ -129,6 +192,12 @@ def _largest_split(spark: SparkSession) -> int:
     return int(number) << 10 * ["", "k", "m", "g", "t"].index(unit)
 
 
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``path``, the same as its ``location``, and the ``length`` of each matching file."""
+    names = [f"{FILE_LOCATION} AS {name}" for name in _FILE]
+    return spark.read.load(pattern, "binaryFile").selectExpr(*names, "length")
+
+
 @dataclass(frozen=True)
 class CsvFiles:
     """Comma-separated UTF-8 files, cut into ``stretches`` of whole records for ``n_tasks`` tasks.
@@ -139,25 +208,34 @@ class CsvFiles:
 
     stretches: DataFrame
     n_tasks: int
+    salvage: bool = False
 
     @classmethod
-    def scan(cls, spark: SparkSession, path: str) -> CsvFiles:
-        files = spark.read.load(path, "binaryFile").selectExpr(f"{FILE_LOCATION} AS path", "length")
+    def scan(cls, spark: SparkSession, path: str, salvage: bool = False) -> CsvFiles:
+        return cls.of(list_files(spark, path), salvage)
+
+    @classmethod
+    def of(cls, files: DataFrame, salvage: bool = False) -> CsvFiles:
+        """Measure files that go by a ``path``, and whose ``length`` bytes lie at a ``location``.
+
+        With ``salvage``, a file is readable as long as its record 0 ends.
+        """
+        spark = files.sparkSession
         n_bytes = files.groupBy().sum("length").first()[0] or 0
         per_core = n_bytes // spark.sparkContext.defaultParallelism
         size = min(max(per_core, CHUNK_BYTES), _largest_split(spark))
-        last = f"if(path RLIKE {literal(_COMPRESSED)}, 0, greatest(length - 1, 0))"
+        last = f"if(location RLIKE {literal(_COMPRESSED)}, 0, greatest(length - 1, 0))"
         splits = files.selectExpr("*", f"explode(sequence(0L, {last}, {size}L)) start").selectExpr(
-            "path", "start", f"if(start + {size} <= {last}, start + {size}, NULL) AS end"
+            *_FILE, "start", f"if(start + {size} <= {last}, start + {size}, NULL) AS end"
         )
         n_tasks = n_bytes // size + 1
         summaries = splits.repartition(n_tasks).mapInArrow(
             _summarize_splits, from_arrow_schema(_SUMMARIES)
         )
-        stretches = summaries.groupBy("path").applyInArrow(
-            _scan_summaries, from_arrow_schema(_STRETCHES)
+        stretches = summaries.groupBy("location").applyInArrow(
+            lambda file: _scan_summaries(file, salvage), from_arrow_schema(_STRETCHES)
         )
-        return cls(materialize(stretches), n_tasks)
+        return cls(materialize(stretches), n_tasks, salvage)
 
     def requiring(self, column: str) -> CsvFiles:
         """With names trimmed, in lower case and with ``_`` for spaces, of which one is required."""
@@ -180,25 +258,37 @@ class CsvFiles:
 
         An absent column gives nulls, and of two the first counts. ``sequence`` numbers the records
         from 1, in the order of paths and then of their place in the file. Every use of the result
-        parses the files anew.
+        parses the files anew. Divide salvaged rows by ``sound_records`` and ``rejected_records``.
         """
         schema = pa.schema(dict.fromkeys(sources, pa.string()))
         places = f"transform({literal([*sources.values()])}, name -> array_position(names, name))"
         readable = derive(self.stretches.where("problem IS NULL AND n_records > 0"), places=places)
         if sequence is not None:
             schema = schema.append(pa.field(sequence, pa.int64()))
-            in_order = OrderedGroups.of(readable, [], ["path", "start"])
+            in_order = OrderedGroups.of(readable, [], [*_FILE, "start"])
             numbers = running_sum("n_records - int(first_record = 0)")
             readable = in_order.with_columns(last_no=numbers).rows
+        if salvage := self.salvage:
+            schema = schema.append(pa.field("rejection", pa.struct(_REJECTION)))
 
         def parse_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for stretch in _rows(batches):
-                yield from _parse_stretch(stretch, schema)
+                yield from _parse_stretch(stretch, schema, salvage)
 
         dealt = readable.repartition(self.n_tasks)
         return dealt.mapInArrow(parse_stretches, from_arrow_schema(schema))
 
 
+def sound_records(salvaged: DataFrame) -> DataFrame:
+    """The salvaged records that have as many fields as their file has names."""
+    return salvaged.where("rejection IS NULL").drop("rejection")
+
+
+def rejected_records(salvaged: DataFrame) -> DataFrame:
+    """The others: ``path``, ``row_no``, ``defect`` (``ragged``, ``unclosed_quote``), ``text``."""
+    return salvaged.where("rejection IS NOT NULL").select("rejection.*")
+
+
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV files as one stored table with the columns of the first. An unreadable one raises."""
     scanned = CsvFiles.scan(spark, path)

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 
 CHUNK_BYTES = 2 << 20
@@ -60,6 +61,10 @@ class Shape(NamedTuple):
     def n_fields(self) -> int:
         return self.widths[0][1] + 1 if self.widths else 0
 
+    @property
+    def is_ragged(self) -> bool:
+        return any(commas + 1 != self.n_fields for _, commas in self.widths)
+
     @property
     def problem(self) -> str | None:
         """Why a whole file of this shape cannot be read, if so."""
@@ -122,6 +127,16 @@ def _is_utf8(lines: bytes) -> bool:
     return True
 
 
+def as_utf8(lines: bytes) -> bytes:
+    """Recode each line that is not UTF-8 from Windows-1252, in which older programs write."""
+    if _is_utf8(lines):
+        return lines
+    return b"\n".join(
+        line if _is_utf8(line) else line.decode("cp1252", "replace").encode()
+        for line in lines.split(b"\n")
+    )
+
+
 def _shape_of(lines: bytes, starts_in_quotes: bool) -> Shape:
     chunk = _Chunk(lines, starts_in_quotes)
     commas, ends = chunk.commas(), chunk.record_ends()
@@ -149,16 +164,8 @@ def measure(chunks: Iterable[bytes], *starts_in_quotes: bool) -> list[Shape]:
     return shapes
 
 
-def parse_records(chunks: Iterable[bytes], n_fields: int) -> Iterator[pa.RecordBatch]:
-    """The cells of ``line_chunks`` that start with a record, as text or else null if empty.
-
-    The buffer holds one chunk, and grows only as far as a single record needs.
-    """
-    places = [str(place) for place in range(n_fields)]
-    parsing = arrow_csv.ParseOptions(newlines_in_values=True)
-    as_text = arrow_csv.ConvertOptions(
-        column_types=dict.fromkeys(places, pa.string()), null_values=[""], strings_can_be_null=True
-    )
+def _whole_records(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Regroup chunks so that each ends with a record."""
     unfinished, in_quotes = [], False
     for lines in chunks:
         chunk = _Chunk(lines, in_quotes)
@@ -167,10 +174,46 @@ def parse_records(chunks: Iterable[bytes], n_fields: int) -> Iterator[pa.RecordB
             # The empty line keeps Arrow from taking a cell's U+FEFF for a byte order mark.
             records = b"".join([b"\n", *unfinished, lines[: ends[-1]]])
             unfinished = [lines[ends[-1] :]]
-            reading = arrow_csv.ReadOptions(
-                use_threads=False, block_size=len(records) + 1, column_names=places
-            )
-            cells = arrow_csv.read_csv(pa.BufferReader(records), reading, parsing, as_text)
-            yield from cells.to_batches()
+            yield records
         elif in_quotes:
             unfinished.append(lines)
+
+
+def _cells_of(records: bytes, n_fields: int) -> pa.Table:
+    places = [str(place) for place in range(n_fields)]
+    reading = arrow_csv.ReadOptions(
+        use_threads=False, block_size=len(records) + 1, column_names=places
+    )
+    parsing = arrow_csv.ParseOptions(newlines_in_values=True)
+    as_text = arrow_csv.ConvertOptions(
+        column_types=dict.fromkeys(places, pa.string()), null_values=[""], strings_can_be_null=True
+    )
+    return arrow_csv.read_csv(pa.BufferReader(records), reading, parsing, as_text)
+
+
+def parse_records(chunks: Iterable[bytes], n_fields: int) -> Iterator[pa.RecordBatch]:
+    """The cells of ``line_chunks`` that start with a record, as text or else null if empty.
+
+    The buffer holds one chunk, and grows only as far as a single record needs.
+    """
+    for records in _whole_records(chunks):
+        yield from _cells_of(records, n_fields).to_batches()
+
+
+def sift_records(chunks: Iterable[bytes], n_fields: int) -> Iterator[pa.RecordBatch]:
+    """``parse_records`` for a damaged file, whose lines are read ``as_utf8``.
+
+    A record with another number of fields keeps its place. It has null cells, and its text in a
+    last column, ``ragged``.
+    """
+    for records in _whole_records(map(as_utf8, chunks)):
+        run = _Chunk(records, False)
+        bounds = np.append(0, run.record_ends()).astype(np.int32)
+        is_sound = np.diff(run.commas().searchsorted(bounds)) == n_fields - 1
+        sound = run.data[np.repeat(is_sound, np.diff(bounds))].tobytes()
+        # Arrow refuses a text without records, so a spare one follows.
+        cells = _cells_of(b'\n%b""%b\n' % (sound, b"," * (n_fields - 1)), n_fields)
+        texts = pa.StringArray.from_buffers(len(is_sound), *map(pa.py_buffer, (bounds, records)))
+        ragged = pc.utf8_trim(pc.if_else(is_sound, None, texts), "\r\n")
+        in_place = cells.take(pa.array(is_sound.cumsum() - 1, mask=~is_sound))
+        yield from in_place.append_column("ragged", ragged).to_batches()

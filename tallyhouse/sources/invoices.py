@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,10 @@ from tallyhouse.schemas import (
     WIRE_ITEM_FIELDS,
 )
 from tallyhouse.sinks.invoice_store import InvoiceStore, MergedHeaders
-from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources.csv_files import CsvFiles, list_files
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.storage import SharedPath, materialize
+from tallyhouse.sources.zipped_files import with_archives_unpacked
+from tallyhouse.storage import SharedPath, materialize, scratch_folder
 
 ITEM_READERS = {
     "quantity": to_rate,
@@ -118,20 +120,31 @@ def scan_invoice_tables(spark: SparkSession, data_dir: str) -> InvoiceTables:
     return invoice_tables_from(*read_tables(spark, data_dir, "invoice_headers", "invoice_items"))
 
 
-def scan_invoice_csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def scan_invoice_csv(
+    spark: SparkSession, folder: str, salvage: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The raw headers and items of a folder's monthly CSV files, and the files left out.
 
-    Records are numbered in the order of file names and then of their place in the file.
+    The files may lie in ZIP archives. Records are numbered in the order of paths and then of their
+    place in the file. ``salvage`` is that of ``CsvFiles``.
     """
+    endings = [HEADER_FILE_ENDING, ITEM_FILE_ENDING]
+    pattern = SharedPath(spark, str(folder)) / f"*{{{','.join(endings)},.[zZ][iI][pP]}}"
 
     def scan(ending: str, names: Mapping[str, str], sequence: str) -> tuple[DataFrame, DataFrame]:
-        pattern = str(SharedPath(spark, str(folder)) / f"*{ending}")
-        files = CsvFiles.scan(spark, pattern).requiring(names["access_key"])
+        # The ending may also be that of a folder of files.
+        own = found.where(found["path"].rlike(rf"{re.escape(ending)}(/[^/]*)?\z"))
+        if own.isEmpty():
+            raise FileNotFoundError(f"No file in {folder} or in its archives ends in {ending}")
+        files = CsvFiles.of(own.where("problem IS NULL"), salvage).requiring(names["access_key"])
         return materialize(files.select(names, sequence)), files.unreadable
 
-    (headers, bad_headers), (items, bad_items) = concurrently(
-        spark,
-        lambda: scan(HEADER_FILE_ENDING, HEADER_CSV_NAMES, "header_seq"),
-        lambda: scan(ITEM_FILE_ENDING, ITEM_CSV_NAMES, "item_seq"),
-    )
-    return headers, items, bad_headers.union(bad_items)
+    with scratch_folder(spark) as unpacked:
+        found = with_archives_unpacked(list_files(spark, str(pattern)), endings, unpacked)
+        (headers, bad_headers), (items, bad_items) = concurrently(
+            spark,
+            lambda: scan(HEADER_FILE_ENDING, HEADER_CSV_NAMES, "header_seq"),
+            lambda: scan(ITEM_FILE_ENDING, ITEM_CSV_NAMES, "item_seq"),
+        )
+    not_unpacked = found.where("problem IS NOT NULL").select("path", "problem")
+    return headers, items, bad_headers.union(bad_items).union(not_unpacked)
