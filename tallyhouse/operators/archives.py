@@ -52,6 +52,23 @@ def summarize_winners(headers: DataFrame, items: DataFrame) -> DataFrame:
     return derive(joined, n_items=fill_zero("n_items"), item_total=as_total("item_total"))
 
 
+def recovery_outcomes(salvaged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add how each invoice of damaged archives fared, given one row per key on either side.
+
+    The ``outcome`` is ``recovered`` if this version is among the ``stored`` headers, ``superseded``
+    if a newer one is, ``outdated`` if only an older one is, and else ``missing``.
+    """
+    version = "struct(modified_at, path)"
+    outcome = f"""CASE
+        WHEN stored IS NULL THEN 'missing'
+        WHEN stored = {version} THEN 'recovered'
+        WHEN stored > {version} THEN 'superseded'
+        ELSE 'outdated'
+    END"""
+    versions = stored.selectExpr("access_key", f"{version} AS stored")
+    return derive(salvaged.join(versions, "access_key", "left"), outcome=outcome).drop("stored")
+
+
 def nest_archive_invoices(headers: DataFrame, items: DataFrame) -> DataFrame:
     """A document for every header record, holding the items of its own archive."""
     return nest_invoices(headers, items, keys=KEY_IN_ARCHIVE, order_by="row_no")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +18,18 @@ from tallyhouse.operators.archives import (
     join_sibling_headers,
     nest_archive_invoices,
     number_archives,
+    recovery_outcomes,
+    summarize_winners,
     winning_tables,
 )
-from tallyhouse.operators.invoices import keyless, orphan_items, with_json_body
+from tallyhouse.operators.invoices import InvoiceTables, keyless, orphan_items, with_json_body
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.totals import invoice_totals
 from tallyhouse.schemas import HEADER_VALUES, ITEM_VALUES
 from tallyhouse.sinks.delivery import Sender, deliver_documents, receipts_folder, rehearsal_receiver
 from tallyhouse.sinks.invoice_store import InvoiceStore
 from tallyhouse.sinks.tables import Table, UpsertTable
+from tallyhouse.sources.damaged_archives import SalvagedArchives
 from tallyhouse.sources.invoice_files import (
     InvoiceFiles,
     is_archive,
@@ -46,6 +51,22 @@ def _unpack(spark: SparkSession, data_dir: str) -> InvoiceFiles:
     return InvoiceFiles(materialize(scan_zipped_csv(read_landing(spark, data_dir))))
 
 
+def _publish(
+    files: InvoiceFiles, numbers: DataFrame, folder: SharedPath, **set_aside: DataFrame
+) -> InvoiceTables:
+    """Store the version of each invoice that stands, and beside it the tables of what does not."""
+    headers, items = files.raw("headers"), files.raw("items")
+    set_aside["keyless_headers"] = keyless(headers)
+    set_aside["orphans"] = orphan_items(items, headers, KEY_IN_ARCHIVE)
+    winners = winning_tables(files.headers, files.items, numbers)
+    store, *_ = concurrently(
+        folder.spark,
+        lambda: InvoiceStore(folder).replace(winners, sized_by=items),
+        *[partial(Table(folder / name).replace, rows) for name, rows in set_aside.items()],
+    )
+    return store
+
+
 def invoice_archive_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every archive before loading: whether it is usable, its size and its absent columns."""
     return check_archives(scan_zipped_csv(read_landing(spark, data_dir)))
@@ -84,20 +105,47 @@ def invoice_archive_load(
         lambda: InvoiceFiles(materialize(scan_zipped_csv(archives))),
         lambda: materialize(number_archives(archives)),
     )
-    headers, items = files.raw("headers"), files.raw("items")
     folder = output_folder(spark, output, "invoice_archive_load")
-    winners = winning_tables(files.headers, files.items, numbers)
-    store, *_ = concurrently(
-        spark,
-        lambda: InvoiceStore(folder).replace(winners, sized_by=items),
-        lambda: Table(folder / "unusable_archives").replace(files.unusable),
-        lambda: Table(folder / "keyless_headers").replace(keyless(headers)),
-        lambda: Table(folder / "orphans").replace(orphan_items(items, headers, KEY_IN_ARCHIVE)),
-    )
+    store = _publish(files, numbers, folder, unusable_archives=files.unusable)
     lines = replace(store, invoices=store.invoices.drop("row_no")).lines_and_bare_invoices()
     return lines.select("access_key", "row_no", "path", *HEADER_VALUES, *ITEM_VALUES)
 
 
+def invoice_archive_recovery(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the damaged archives too as far as is safe, and list the invoices that they held.
+
+    The store is that of ``invoice_archive_load``, plus the archives that only lack their directory
+    or are in Windows-1252. Nothing is stored of one that is cut off, ragged or short of a member,
+    but its headers say what to ask the sender for. Each invoice of a damaged archive is returned
+    once, as the newest of these states it, with the items found there and an ``outcome``:
+    ``recovered``, ``superseded`` by a newer version, or else ``outdated`` or ``missing`` in the
+    store. ``damaged_archives`` also lists those that gave no header, and ``ragged_records`` has
+    the records that could not be read.
+    """
+    archives = read_landing(spark, data_dir).where(is_archive())
+    files, numbers = concurrently(
+        spark, lambda: SalvagedArchives.of(archives), lambda: materialize(number_archives(archives))
+    )
+    folder = output_folder(spark, output, "invoice_archive_recovery")
+    set_aside = {"damaged_archives": files.findings, "ragged_records": files.ragged_records}
+    store = _publish(files.complete, numbers, folder, **set_aside)
+    salvaged = summarize_winners(files.damaged.headers, files.damaged.items)
+    outcomes = recovery_outcomes(salvaged, store.invoices)
+    return lookup(outcomes, files.findings.select("path", "findings"), ["path"]).select(
+        "access_key",
+        "outcome",
+        "path",
+        "findings",
+        "issue_date",
+        "issuer_tax_id",
+        "invoice_amount",
+        "n_items",
+        "item_total",
+    )
+
+
 def invoice_archive_delivery(
     spark: SparkSession,
     data_dir: str,

@@ -38,8 +38,8 @@ from tallyhouse.sources.landing import (
     unreadable_files,
 )
 
-_ENDINGS = {"headers": HEADER_FILE_ENDING, "items": ITEM_FILE_ENDING}
-_CSV_NAMES = {"headers": HEADER_CSV_NAMES, "items": ITEM_CSV_NAMES}
+ENDINGS = {"headers": HEADER_FILE_ENDING, "items": ITEM_FILE_ENDING}
+CSV_NAMES = {"headers": HEADER_CSV_NAMES, "items": ITEM_CSV_NAMES}
 _COLUMNS = {**HEADER_CSV_NAMES, **ITEM_CSV_NAMES}
 _RECORD_SCHEMA = pa.schema(
     {"part": pa.string(), "row_no": pa.int64(), "lacking": pa.list_(pa.string())}
@@ -57,7 +57,7 @@ def _decoded_rows(
     batches: Iterable[pa.RecordBatch], found: list[str], part: str
 ) -> Iterator[pa.RecordBatch]:
     """Yield the row of declared names that the file lacks, then its records."""
-    declared = _CSV_NAMES[part]
+    declared = CSV_NAMES[part]
     places = {column: found.index(name) for column, name in declared.items() if name in found}
     lacking = [name for name in declared.values() if name not in found]
     yield pa.RecordBatch.from_struct_array(
@@ -83,7 +83,7 @@ def _open_records(stream: BufferedReader, part: str) -> Iterator[pa.RecordBatch]
     if shape.problem:
         raise ValueError(f"in the {part}: {shape.problem}")
     batches = parse_records(_chunks_from_start(stream), shape.n_fields)
-    first, key = next(batches, None), _CSV_NAMES[part]["access_key"]
+    first, key = next(batches, None), CSV_NAMES[part]["access_key"]
     names = [] if first is None else [column[0].as_py() or "" for column in first.columns]
     found = list(map(normalize_column_name, names))
     if key not in found:
@@ -98,14 +98,14 @@ def _decode_loose_file(stream: BufferedReader, part: str) -> Iterator[pa.RecordB
         raise UnreadableFileError("unreadable_csv", error) from error
 
 
-def _decode_archive(stream: BufferedReader) -> Iterator[pa.RecordBatch]:
+def decode_archive(stream: BufferedReader) -> Iterator[pa.RecordBatch]:
     """Read the archive's directory from its end, and then each CSV member from its own offset."""
     try:
         archive = zipfile.ZipFile(stream)
     except UNPACKING_ERRORS as error:
         raise UnreadableFileError("broken_archive", error) from error
     members = {}
-    for part, ending in _ENDINGS.items():
+    for part, ending in ENDINGS.items():
         found = [member for member in archive.infolist() if member.filename.endswith(ending)]
         if len(found) != 1:
             raise UnreadableFileError("wrong_members", f"{len(found)} members end in {ending}")
@@ -123,7 +123,7 @@ def is_archive() -> Column:
 
 def scan_zipped_csv(files: DataFrame) -> DataFrame:
     """Decode both CSV members of every ``.zip`` file where it lies, for ``InvoiceFiles``."""
-    return decode_files(files.where(is_archive()), _decode_archive, _RECORD_SCHEMA)
+    return decode_files(files.where(is_archive()), decode_archive, _RECORD_SCHEMA)
 
 
 def scan_loose_csv(files: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ class InvoiceFiles:
     def raw(self, part: str) -> DataFrame:
         """The ``headers`` or the ``items``, with their cells still text."""
         records = self.decoded.where(f"part = '{part}'")
-        return records.selectExpr("path", "modified_at", "row_no", *_CSV_NAMES[part])
+        return records.selectExpr("path", "modified_at", "row_no", *CSV_NAMES[part])
 
     @property
     def headers(self) -> DataFrame:

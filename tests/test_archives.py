@@ -156,7 +156,7 @@ def test_memory_does_not_follow_the_size_of_an_archive(tmp_path, opening):
         tracemalloc.start()
         n_rows = in_arrow = 0
         with open_stream(f"file:{tmp_path}/a.zip") as stream, suppress(UnreadableFileError):
-            for batch in invoice_files._decode_archive(stream):
+            for batch in invoice_files.decode_archive(stream):
                 n_rows, in_arrow = n_rows + len(batch), max(in_arrow, pa.total_allocated_bytes())
         in_python = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
@@ -182,7 +182,7 @@ def test_a_storage_outage_is_not_taken_for_a_broken_archive(monkeypatch):
     failing = mock.Mock(**{"size.return_value": 100, "read_at.side_effect": OSError("timed out")})
     monkeypatch.setattr(task_files, "open_file", lambda location: failing)
     with pytest.raises(StorageError):
-        invoice_files._decode_archive(open_stream("file:/a.zip"))
+        invoice_files.decode_archive(open_stream("file:/a.zip"))
 
 
 def test_loose_files(spark, landing_dir, files, out):
