@@ -20,7 +20,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.arrays import as_lists, offsets_of, owners_of, places_in_runs
 from tallyhouse.llm.best_fit import best_fit
 from tallyhouse.llm.pieces import read_tokenizer
-from tallyhouse.llm.tasks import SLICE_BYTES, map_slices, per_worker, slices, texts_of
+from tallyhouse.llm.tasks import (
+    SLICE_BYTES,
+    map_slices,
+    per_worker,
+    slices,
+    small_batches,
+    texts_of,
+)
 from tallyhouse.llm.token_store import library_encoder
 from tallyhouse.storage import materialize
 
@@ -143,7 +150,8 @@ def pack_documents(
 
     def numbered(sequences: DataFrame, parity: int) -> DataFrame:
         number = f"2 * monotonically_increasing_id() + {parity} AS sequence_id"
-        return materialize(sequences.selectExpr(number, "*"))
+        with small_batches(docs.sparkSession):
+            return materialize(sequences.selectExpr(number, "*"))
 
     schema, loose = from_arrow_schema(_SEQUENCES), Observation()
     is_loose = F.col("n_tokens") < capacity * (1 - _TOLERATED_WASTE)
