@@ -21,6 +21,8 @@ from tallyhouse.sources.landing import UNPACKING_ERRORS, UnreadableFileError
 from tallyhouse.storage import SharedPath, materialize
 from tallyhouse.task_files import open_stream, publish_file
 
+# Small archives share a task, while there are enough tasks for all cores.
+_PACKED_BYTES_PER_TASK = 16 << 20
 _FILES = pa.schema(
     {"path": pa.string(), "location": pa.string(), "length": pa.int64(), "problem": pa.string()}
 )
@@ -71,9 +73,11 @@ def with_archives_unpacked(files: DataFrame, endings: Sequence[str], into: Share
     """
     is_zip = files["path"].rlike(r"(?i)\.zip\z")
     loose, archives = derive(files.where(~is_zip), problem="string(NULL)"), files.where(is_zip)
-    if not (n_archives := archives.count()):
+    n_archives, n_bytes = archives.selectExpr("count(*)", "sum(length)").first()
+    if not n_archives:
         return loose
-    folder = into.qualified()
+    folder, cores = into.qualified(), into.spark.sparkContext.defaultParallelism
+    n_tasks = min(n_archives * len(endings), max(cores, n_bytes // _PACKED_BYTES_PER_TASK))
 
     def unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +87,7 @@ def with_archives_unpacked(files: DataFrame, endings: Sequence[str], into: Share
 
     members = (
         archives.selectExpr("path", "location", f"explode({literal(endings)}) AS ending")
-        .repartitionByRange(n_archives * len(endings), "path", "ending")
+        .repartitionByRange(n_tasks, "path", "ending")
         .mapInArrow(unpack_archives, from_arrow_schema(_FILES))
     )
     return loose.unionByName(materialize(members.distinct()))
