@@ -68,3 +68,20 @@ def rows_scanned(frame):
     frame.collect()
     scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply("numOutputRows").value()
+
+
+def rows_shuffled(frame, column=None):
+    """The rows that all exchanges write to compute a frame, or those that carry a ``column``."""
+
+    def beneath(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return beneath(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return beneath(node.plan())
+        counts = name == "Exchange" and (column is None or column in node.schema().fieldNames())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(beneath(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return beneath(frame._jdf.queryExecution().executedPlan())
