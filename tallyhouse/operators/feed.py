@@ -9,7 +9,7 @@ from tallyhouse.functions.money import as_total, sum_money
 from tallyhouse.functions.sql import named
 from tallyhouse.functions.text import labels_that_apply
 from tallyhouse.operators.columns import derive, union_all
-from tallyhouse.operators.invoices import InvoiceTables, with_json_body
+from tallyhouse.operators.invoices import InvoiceTables, filter_by_key, with_json_body
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import (
     OrderedGroups,
@@ -95,7 +95,7 @@ def apply_documents(tables: InvoiceTables, latest: DataFrame) -> InvoiceTables:
     """
     keys, product = latest.select("access_key"), ["access_key", "description"]
     codes = [name for name in ("cfop", "ncm", "category") if name in tables.items.columns]
-    replaced = lookup(tables.items.select(*product, "item_seq", *codes), keys, product[:1], "semi")
+    replaced = filter_by_key(tables.items, keys, "semi")
     earliest = named(codes=f"min_by(struct({', '.join(codes)}), item_seq)")
     first = replaced.groupBy(*product).agg(*earliest)
     posted = latest.selectExpr("access_key", "issue_month", "inline(items)").selectExpr(
@@ -105,11 +105,18 @@ def apply_documents(tables: InvoiceTables, latest: DataFrame) -> InvoiceTables:
     headers = posted_headers(latest).drop(*ARRIVAL_ORDER)
     return InvoiceTables(
         union_all([tables.invoices.join(keys, "access_key", "anti"), headers]),
-        union_all([lookup(tables.items, keys, ["access_key"], "anti"), coded]),
+        union_all([filter_by_key(tables.items, keys, "anti"), coded]),
         split_by_month=True,
+        n_buckets=tables.n_buckets,
     )
 
 
+def item_keys(tables: InvoiceTables, latest: DataFrame) -> DataFrame:
+    """The access key of every stored and every posted item, found without a join."""
+    posted = latest.selectExpr("access_key", "explode(items)")
+    return tables.items.select("access_key").union(posted.select("access_key"))
+
+
 def merge_items(items: DataFrame, latest: DataFrame) -> DataFrame:
     """Let the ``items`` of each latest document replace all stored items of its invoice.
 

@@ -24,7 +24,7 @@ from tallyhouse.sinks.delivery import (
     rehearsal_receiver,
     write_json_lines,
 )
-from tallyhouse.sinks.invoice_store import InvoiceStore, MergedHeaders, items_by_month
+from tallyhouse.sinks.invoice_store import InvoiceStore, MergedHeaders
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.csv_files import rejected_records, sound_records
 from tallyhouse.sources.invoices import (
@@ -265,7 +265,7 @@ def invoice_feed_to_answers(
     ``rejected_requests``.
     """
     folder = output_folder(spark, output, "invoice_feed_to_answers")
-    tables = items_by_month(scan_invoice_tables(spark, data_dir), "left")
+    tables = scan_invoice_tables(spark, data_dir)
     requests = without_accepted_bodies(parse_requests(read_requests(spark, data_dir)))
 
     def receive() -> DataFrame:
@@ -273,9 +273,10 @@ def invoice_feed_to_answers(
         Table(folder / "rejected_requests").replace(rejected_requests(parsed))
         return materialize(feed.latest_documents(accepted_documents(parsed), *DOCUMENT_COLUMNS[1:]))
 
-    store_loaded = partial(InvoiceStore(folder / "as_loaded").replace, tables)
+    store_loaded = partial(InvoiceStore(folder / "as_loaded").replace, tables, how="left")
     loaded, latest = concurrently(spark, store_loaded, receive)
-    corrected = InvoiceStore(folder).replace(feed.apply_documents(loaded, latest))
+    applied = feed.apply_documents(loaded, latest)
+    corrected = InvoiceStore(folder).replace(applied, sized_by=feed.item_keys(loaded, latest))
 
     questions = read_table(spark, data_dir, "invoice_questions")
     before = answer_questions(questions, loaded).selectExpr("question_id", "total previous_total")
