@@ -66,7 +66,11 @@ class KeyedCopy(VersionedFolder):
         """The rows whose key the batch has. The batch is read several times."""
         keys = batch.select(self.key).dropna().distinct()
         in_buckets, in_pages = self._pushed_filters(keys)
-        rows = self.bucketed.where(in_buckets).where(in_pages).join(keys, self.key, "semi")
+        # Left to itself, Spark underrates the keys and passes them all through its driver, or else
+        # shuffles the copy to where they were made distinct.
+        at_buckets = keys.repartition(self._buckets.count, self.key).hint("merge")
+        rows = self.bucketed.where(in_buckets).where(in_pages).join(at_buckets, self.key, "semi")
         if self._crowded is None:
             return rows
-        return rows.unionByName(lookup(self._crowded.where(in_pages), keys, [self.key], "semi"))
+        crowded = lookup(self._crowded.where(in_pages), keys.hint("merge"), [self.key], "semi")
+        return rows.unionByName(crowded)

@@ -87,8 +87,8 @@ class InvoiceDelivery(StreamingJob):
         self.receipts = Table(folder / "receipts")
 
     def _receipts(self, headers: DataFrame, items: DataFrame) -> DataFrame:
-        documents = with_json_body(nest_invoices(headers, items), "header_seq", "access_key")
-        return self.deliver(documents).drop("body")
+        nested = nest_invoices(headers, items, matched=True)
+        return self.deliver(with_json_body(nested, "header_seq", "access_key")).drop("body")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         headers = typed_headers(stream)
