@@ -84,6 +84,15 @@ STATEMENTS = {
     "CC_SA": f"{_CREATIVE_COMMONS}(?:{_NON_COMMERCIAL})?{_SHARE_ALIKE}",
 }
 
+# Whatever matches LEGAL_WORDING or one of the STATEMENTS has one of these at the start of a word,
+# so the patterns need not be tried on other sentences. A new wording above may need a new keyword.
+KEYWORDS = (
+    *"licens unlicense copyright redistribut warrant unencumbered permission endorse".split(),
+    *"under later apache bsd gpl lgpl agpl mpl epl cc0 creative".split(),
+    *("cc by", "rights reserved", "public domain", "covered by", "governed by", "subject to"),
+    *"released placed dedicated".split(),
+)
+
 
 class LicenseRule(NamedTuple):
     """A licence, its terms, and the statements that must follow each other to declare it.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import literal
 from tallyhouse.llm.license_rules import (
     GRANTING_WORDING,
+    KEYWORDS,
     LABEL_WORDS,
     LEGAL_WORDING,
     NAMES,
@@ -28,15 +29,17 @@ from tallyhouse.llm.tasks import texts_of
 
 # A full stop that ends no abbreviation, or a line without words. Wrapped lines stay together.
 _SENTENCE_END = r"(?i)\.(?<!\b(?:v|ver|inc|ltd)\.)\s|\n[^\p{L}\p{N}\n]*+\n"
-# Applied in order to a sentence in lower case. Only dots inside version numbers survive.
+# Applied in order to a sentence in lower case. Only dots inside version numbers survive. Each
+# pattern tests one character before it looks around, so that most places cost one comparison.
 _NORMALISATION = (
-    (r"[^a-z0-9. ]+|\.(?:(?<![0-9]\.)|(?![0-9]))", " "),
+    (r"[^a-z0-9 ](?:(?<![0-9]\.)|(?![0-9]))[^a-z0-9]*+", " "),
     ("licenc", "licens"),
-    (r"(?:\b|(?<=gpl))(?:version|ver|v) *+(?=[0-9])", " "),
+    (r"v(?:(?<![a-z0-9]v)|(?<=gplv))(?:ersion|er)? *+(?=[0-9])", " "),
     ("  +", " "),
 )
 # Group numbers and names would clash if such a pattern were joined to others.
 _OWN_GROUPS = re.compile(r"\\[1-9]|\(\?<\w")
+_PATTERNS_WITH_KEYWORDS = frozenset(STATEMENTS.values())
 
 
 def _whole_words(pattern: str) -> str:
@@ -50,6 +53,16 @@ def _holds_any(sentence: str, patterns: Collection[str]) -> str:
     return " OR ".join(f"{sentence} RLIKE {_whole_words(pattern)}" for pattern in [joined, *apart])
 
 
+def _may_match(sentence: str, patterns: Collection[str]) -> str:
+    """A cheap test that every sentence with legal wording or one of the patterns passes.
+
+    The keywords vouch only for the default patterns, so any others are searched for in full.
+    """
+    has_keyword = f"concat(' ', {sentence}) RLIKE " + literal(f" (?:{'|'.join(KEYWORDS)})")
+    others = [pattern for pattern in patterns if pattern not in _PATTERNS_WITH_KEYWORDS]
+    return f"({has_keyword} OR {_holds_any(sentence, others)})" if others else has_keyword
+
+
 def _normalised(sentence: str) -> str:
     for pattern, replacement in _NORMALISATION:
         sentence = f"regexp_replace({sentence}, {literal(pattern)}, {literal(replacement)})"
@@ -87,7 +100,8 @@ def _read_sentence(sentence: str, statements: Mapping[str, str], names: Sequence
     steps = """if(array_contains(found.meant, 'DENIAL'),
         array_intersect(found.meant, array('DENIAL', 'ALL_RIGHTS')), found.meant)"""
     other = f"if({sentence} RLIKE '[a-z]', array('GAP'), array())"
-    return f"""if({is_legal} OR {_holds_any(sentence, statements.values())},
+    matches = f"{is_legal} OR {_holds_any(sentence, statements.values())}"
+    return f"""if({_may_match(sentence, statements.values())} AND ({matches}),
         transform({found}, found -> if({about_licences},
             struct(found.ids AS ids, true AS is_legal, {steps} AS steps),
             struct(found.ids AS ids, false AS is_legal, array('GAP') AS steps)))[0],

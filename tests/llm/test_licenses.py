@@ -1,10 +1,14 @@
+import itertools
 import random
+import re
 
+import pytest
 import regex
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.llm import license_rules
 from tallyhouse.llm.license_rules import STATEMENTS, LicenseRule
-from tallyhouse.llm.licenses import scan_licenses
+from tallyhouse.llm.licenses import _normalised, scan_licenses
 from tallyhouse.llm.queries import document_licenses
 from tests.comparing import assert_rows, plan_of
 from tests.llm.corpus import documents, prose, sql_rows
@@ -206,6 +210,62 @@ def test_a_callers_statements_are_found_and_keep_their_own_groups(spark):
     assert_verdicts(spark, cases, statements=statements, rules=rules)
 
 
+def test_statements_added_to_the_default_ones_need_no_keyword(spark):
+    rules = [*license_rules.RULES, LicenseRule("Swap", "copyleft", "SWAP")]
+    bsd = (BSD_2, ["BSD-2-Clause"], "permissive")
+    for added, case in [
+        ({"SWAP": r"(\w+) for \1"}, ("Patch for patch.", ["Swap"], "copyleft")),
+        ({"ALL_RIGHTS": "all rights reserved|hands off"}, ("Hands off!", RESERVED, "proprietary")),
+    ]:
+        assert_verdicts(spark, [case, bsd], statements=STATEMENTS | added, rules=rules)
+
+
+def test_the_patterns_are_not_tried_on_sentences_that_cannot_match(spark, monkeypatch):
+    monkeypatch.setattr(
+        "tallyhouse.llm.licenses._holds_any",
+        lambda sentence, _: f"isnull(raise_error(concat('tried on ', {sentence})))",
+    )
+    found = scanned(spark, [prose(1, 2000), "A simple reply. Thunder isn't far."])
+    assert [row.terms for row in found] == ["none", "none"]
+    with pytest.raises(SparkRuntimeException, match="tried on mpl 2"):
+        scanned(spark, ["It rains. MPL-2"])
+
+
+def spellings(parsed):
+    """All that a parsed pattern can match, with ``*`` for any text. Lookarounds always hold."""
+    choices = []
+    for kind, value in parsed:
+        if kind.name == "LITERAL":
+            choices.append({chr(value)})
+        elif kind.name == "BRANCH":
+            choices.append(set().union(*map(spellings, value[1])))
+        elif kind.name == "MAX_REPEAT" and value[:2] == (0, 1):
+            choices.append({"", *spellings(value[2])})
+        else:
+            choices.append({"" if kind.name in ("AT", "ASSERT", "ASSERT_NOT") else "*"})
+    return set(map("".join, itertools.product(*choices)))
+
+
+def test_every_spelling_of_a_statement_or_of_legal_wording_holds_a_keyword():
+    for pattern in [license_rules.LEGAL_WORDING, *STATEMENTS.values()]:
+        for spelling in spellings(re._parser.parse(pattern)):
+            assert any(f" {word}" in f" {spelling}" for word in license_rules.KEYWORDS), spelling
+
+
+def plainly_normalised(sentence):
+    sentence = re.sub(r"[^a-z0-9.]|(?<![0-9])\.|\.(?![0-9])", " ", sentence)
+    sentence = re.sub(r"(?:\b|(?<=gpl))(?:version|ver|v) *(?=[0-9])", " ", sentence)
+    return " ".join(sentence.replace("licenc", "licens").split())
+
+
+def test_random_sentences_are_normalised_as_by_plain_patterns(spark):
+    draw = random.Random(0)
+    pieces = [*"20..  -_\nvxé語\u0301\U0001f600", "ver", "version", "gpl", "licence"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 12))) for _ in range(5000)]
+    found = documents(spark, list(enumerate(texts))).selectExpr("doc_id", _normalised("text"))
+    assert [plain for _, plain in sorted(found.collect())] == list(map(plainly_normalised, texts))
+
+
 def test_every_row_gets_a_result_and_an_empty_table_none(spark):
     rows = [(1, "MIT License"), (1, "MIT License"), (None, "MIT License")]
     found = scan_licenses(documents(spark, rows)).collect()
