invoice_feed_to_answers: plan the buckets of both stores once

Symptom: Applying posted documents scanned the invoice items nine times.
Evidence: Three of the scans read only access keys: one counted them again for the corrected store, and two looked up which posted keys each bucket holds, to keep a hash join small.
Fix: Count loaded and posted keys together once, and lay out both stores by that plan. The buckets then have room for the posted keys, which join them directly.
Effect: at 1 GB of input CPU 1743 -> 1642 s, shuffle 4.50 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 4.27 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 497 -> 336 MB; at 6 GB of input CPU 7266 -> 7086 s, shuffle 26.95 -> 26.32 GB, spill 6.31 -> 0.00 GB, read 42.40 -> 27.71 GB, longest task 51 -> 35 s, peak JVM execution memory of a task 1212 -> 872 MB; with hot keys, at 1 GB of input CPU 1738 -> 1593 s, shuffle 4.47 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.23 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 497 -> 336 MB.

@@ -86,16 +86,18 @@ def merge_effects(invoices: DataFrame, posted: DataFrame) -> DataFrame:
     return derive(detected, changed_fields=fields).select("access_key", "event_id", *findings)
 
 
-def apply_documents(tables: InvoiceTables, latest: DataFrame) -> InvoiceTables:
+def apply_documents(
+    tables: InvoiceTables, latest: DataFrame, *, keys_fit: bool = False
+) -> InvoiceTables:
     """Let each latest document replace its invoice's header and all its items, or add them.
 
     Documents carry no codes. A posted item takes those of the first loaded item with its key and
     description, and else has none. ``tables`` must be split by month; they and ``latest`` are read
-    several times.
+    several times. The posted ``keys_fit`` the buckets if those were planned for the ``item_keys``.
     """
     keys, product = latest.select("access_key"), ["access_key", "description"]
     codes = [name for name in ("cfop", "ncm", "category") if name in tables.items.columns]
-    replaced = filter_by_key(tables.items, keys, "semi")
+    replaced = filter_by_key(tables.items, keys, "semi", keys_fit=keys_fit)
     earliest = named(codes=f"min_by(struct({', '.join(codes)}), item_seq)")
     first = replaced.groupBy(*product).agg(*earliest)
     posted = latest.selectExpr("access_key", "issue_month", "inline(items)").selectExpr(
@@ -105,15 +107,15 @@ def apply_documents(tables: InvoiceTables, latest: DataFrame) -> InvoiceTables:
     headers = posted_headers(latest).drop(*ARRIVAL_ORDER)
     return InvoiceTables(
         union_all([tables.invoices.join(keys, "access_key", "anti"), headers]),
-        union_all([filter_by_key(tables.items, keys, "anti"), coded]),
+        union_all([filter_by_key(tables.items, keys, "anti", keys_fit=keys_fit), coded]),
         split_by_month=True,
         n_buckets=tables.n_buckets,
     )
 
 
 def item_keys(tables: InvoiceTables, latest: DataFrame) -> DataFrame:
-    """The access key of every stored and every posted item, found without a join."""
-    posted = latest.selectExpr("access_key", "explode(items)")
+    """The access key of every loaded and every posted item, and of each document without any."""
+    posted = latest.selectExpr("access_key", "explode_outer(items)")
     return tables.items.select("access_key").union(posted.select("access_key"))
 
 

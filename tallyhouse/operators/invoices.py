@@ -89,18 +89,23 @@ def _join_invoices(rows: DataFrame, invoices: DataFrame, how: str) -> DataFrame:
     return crowded.unionByName(bucketed).drop(IN_BUCKET)
 
 
-def filter_by_key(items: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def filter_by_key(
+    items: DataFrame, keys: DataFrame, how: str, *, keys_fit: bool = False
+) -> DataFrame:
     """The items with (``semi``) or without (``anti``) one of the access ``keys``.
 
     Bucketed items are neither shuffled nor sorted. Their task holds only those of the keys that its
-    bucket has, however many others there are.
+    bucket has, however many others there are. Finding those takes a second scan, which is spared if
+    the ``keys_fit``, because each was counted as a row when the buckets were planned.
     """
     if IN_BUCKET not in items.columns:
         return lookup(items, keys, ["access_key"], how)
     crowded = lookup(items.where(f"{IN_BUCKET} IS NOT TRUE"), keys, ["access_key"], how)
     bucketed = items.where(IN_BUCKET)
-    met = bucketed.select("access_key").distinct().join(keys.hint("merge"), "access_key", "semi")
-    return crowded.unionByName(bucketed.join(met.hint("shuffle_hash"), "access_key", how))
+    if not keys_fit:
+        stored_keys = bucketed.select("access_key").distinct()
+        keys = stored_keys.join(keys.hint("merge"), "access_key", "semi")
+    return crowded.unionByName(bucketed.join(keys.hint("shuffle_hash"), "access_key", how))
 
 
 @dataclass(frozen=True)

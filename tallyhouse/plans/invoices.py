@@ -16,6 +16,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.questions import answer_questions
 from tallyhouse.operators.totals import month_control_totals
 from tallyhouse.schemas import WIRE_HEADER_FIELDS
+from tallyhouse.sinks.buckets import BucketPlan
 from tallyhouse.sinks.delivery import (
     ResumableDelivery,
     Sender,
@@ -268,15 +269,20 @@ def invoice_feed_to_answers(
     tables = scan_invoice_tables(spark, data_dir)
     requests = without_accepted_bodies(parse_requests(read_requests(spark, data_dir)))
 
-    def receive() -> DataFrame:
-        parsed = materialize(requests)
-        Table(folder / "rejected_requests").replace(rejected_requests(parsed))
-        return materialize(feed.latest_documents(accepted_documents(parsed), *DOCUMENT_COLUMNS[1:]))
+    parsed = materialize(requests)
+    documents = feed.latest_documents(accepted_documents(parsed), *DOCUMENT_COLUMNS[1:])
+    latest, _ = concurrently(
+        spark,
+        lambda: materialize(documents),
+        lambda: Table(folder / "rejected_requests").replace(rejected_requests(parsed)),
+    )
 
-    store_loaded = partial(InvoiceStore(folder / "as_loaded").replace, tables, how="left")
-    loaded, latest = concurrently(spark, store_loaded, receive)
-    applied = feed.apply_documents(loaded, latest)
-    corrected = InvoiceStore(folder).replace(applied, sized_by=feed.item_keys(loaded, latest))
+    # Both stores follow one plan, so the keys are counted once and no kept item changes its bucket.
+    keys = feed.item_keys(tables, latest)
+    plan = BucketPlan.measure(keys, "access_key", present_count=tables.n_buckets)
+    loaded = InvoiceStore(folder / "as_loaded").replace(tables, how="left", plan=plan)
+    applied = feed.apply_documents(loaded, latest, keys_fit=True)
+    corrected = InvoiceStore(folder).replace(applied, plan=plan)
 
     questions = read_table(spark, data_dir, "invoice_questions")
     before = answer_questions(questions, loaded).selectExpr("question_id", "total previous_total")

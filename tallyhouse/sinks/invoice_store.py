@@ -173,16 +173,20 @@ class InvoiceStore(_MonthFolders):
         months: Months | None = None,
         sized_by: DataFrame | None = None,
         how: str = "inner",
+        plan: BucketPlan | None = None,
     ) -> InvoiceTables:
         """Publish all months anew, or only these.
 
         If a correction moved an invoice, name both its old month and its new one. Single months
         must have the stored columns. The buckets are ``sized_by`` the items' keys, or by those of
-        a table that holds at least these and is cheaper to read. Items that have no month yet need
-        an invoice, unless ``how`` is ``left``.
+        a table that holds at least these and is cheaper to read. A ``plan`` that was measured so
+        before can serve again, for all months. Items that have no month yet need an invoice, unless
+        ``how`` is ``left``.
         """
         earlier = None if months is None else self.newest()
-        plan = BucketPlan.measure(
+        if earlier and plan:
+            raise ValueError("Single months keep the stored buckets, and cannot follow a new plan")
+        plan = plan or BucketPlan.measure(
             tables.items if sized_by is None else sized_by,
             "access_key",
             earlier and Buckets(*earlier.facts["buckets"]),

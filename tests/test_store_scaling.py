@@ -1,11 +1,18 @@
 """Storing and correcting invoices must move the wide item rows as seldom as possible."""
 
+import re
+from unittest import mock
+
+import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.operators.invoices import filter_by_key
 from tallyhouse.plans import invoices, invoices_sql
 from tallyhouse.sinks import buckets
+from tallyhouse.sinks.invoice_store import InvoiceStore
+from tallyhouse.sources.invoices import scan_invoice_tables
 from tests.builders import NOON, write_tables
-from tests.comparing import assert_matches_sql, rows_shuffled
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_shuffled
 from tests.odd_rows import document
 
 
@@ -47,3 +54,49 @@ def test_crowded_and_keyless_items_are_corrected_like_the_others(spark, tmp_path
     data = data_with(tmp_path / "in", keys, ["1", "950", "1050"])
     answers = invoices.invoice_feed_to_answers(spark, data, str(out))
     assert_matches_sql(answers, data, invoices_sql.INVOICE_FEED_TO_ANSWERS)
+
+
+def test_keys_are_counted_once_and_not_scanned_again_for_corrections(spark, tmp_path, out):
+    data = data_with(tmp_path / "in", ["7", "7", "8", None, "orphan"], ["7", "7", "orphan", "new"])
+    plan, writer = buckets.BucketPlan, buckets.Buckets
+    with (
+        mock.patch.object(plan, "measure", wraps=plan.measure) as measure,
+        mock.patch.object(
+            writer, "write_in_place", autospec=True, side_effect=writer.write_in_place
+        ) as write,
+    ):
+        answers = invoices.invoice_feed_to_answers(spark, data, str(out))
+    assert_matches_sql(answers, data, invoices_sql.INVOICE_FEED_TO_ANSWERS)
+    assert measure.call_count == 1
+    written = [call.args[1] for call in write.call_args_list]
+    _, corrected = (rows for rows in written if "icms" in rows.columns)
+    # One scan finds the codes of the replaced items, and one copies the others.
+    assert len(re.findall(r"FileScan parquet \S*tallyhouse_", plan_of(corrected, "simple"))) == 2
+
+
+def test_buckets_have_room_for_a_feed_larger_than_the_store(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(buckets, "MOST_ROWS_PER_BUCKET", 10)
+    # Made-up posts that have a key and no items.
+    posts = [(n, NOON, None, None, None, f'{{"chave_acesso": "{n}"}}') for n in range(38)]
+    data = write_tables(
+        tmp_path / "in",
+        invoice_items=[(1, "7", "x", "1", "5"), (2, None, "y", "1", "3")],
+        webhook_requests=posts,
+        invoice_questions=[(1, NOON)],
+    )
+    answers = invoices.invoice_feed_to_answers(spark, data, str(out))
+    assert_rows(answers, [(1, "answered", 1, 3, 8, -5)])
+    assert [InvoiceStore(home).read().n_buckets for home in (out / "as_loaded", out)] == [4, 4]
+
+
+def test_a_store_filters_alike_whether_or_not_the_keys_fit(spark, tmp_path, out):
+    tables = scan_invoice_tables(spark, data_with(tmp_path / "in", ["7", "7", "8", None], []))
+    plan, store = buckets.BucketPlan.measure(tables.items, "access_key"), InvoiceStore(out)
+    items = store.replace(tables, how="left", plan=plan).items
+    keys = spark.sql("SELECT explode(array('7', '7', 'new', NULL)) AS access_key")
+    for keys_fit in (False, True):
+        for how, expected in {"semi": [(0,), (1,)], "anti": [(2,), (3,)]}.items():
+            found = filter_by_key(items, keys, how, keys_fit=keys_fit)
+            assert_rows(found.select("item_seq"), expected)
+    with pytest.raises(ValueError, match="stored buckets"):
+        store.replace(tables, ["2025-03"], plan=plan)
