@@ -15,15 +15,16 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import SqlFunction, named
 from tallyhouse.operators.columns import union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.upserts import latest_per_key
 from tallyhouse.sinks.tables import Table, VersionedFolder, split_for_writing
-from tallyhouse.storage import SharedPath
+from tallyhouse.storage import SharedPath, scratch_folder
 
 # Takes the access key and the JSON body, and returns the status and the response text.
 Sender = Callable[[str | None, str], tuple[int, str]]
@@ -31,6 +32,7 @@ Sender = Callable[[str | None, str], tuple[int, str]]
 # Only these statuses mean that a document was stored; 202 and 204 do not.
 SUCCESS_STATUSES = (200, 201)
 _DIGEST = "unhex(sha2(body, 256))"
+_DOCUMENT_KEY = ("access_key", "revision")
 _RECEIPT = (
     "access_key string, digest binary, revision int, "
     "status int, response string, outcome string, round_no int"
@@ -159,12 +161,16 @@ class ResumableDelivery:
         places = named(revision=revision, portion=f"pmod(hash(access_key), {portions:d})")
         self.outbox.append(entries.select("access_key", "body", "digest", *places))
 
-    def pending(self, round_no: int) -> DataFrame:
-        """The current documents without a stored success or a receipt of this or a later round."""
-        outbox, receipts = self.outbox.read(), self.receipts.read()
+    def pending(self, round_no: int, portions: Observation | None = None) -> DataFrame:
+        """The current documents without a stored success or a receipt of this or a later round.
+
+        ``portions`` learns which are ``open``, holding such a document, and which are ``begun``,
+        holding any other.
+        """
+        outbox = self.outbox.read()
+        answered = self.receipts.read().where(f"outcome = 'sent' OR round_no >= {round_no:d}")
         reasons = {
-            "double('inf')": receipts.where("outcome = 'sent'"),
-            "revision": receipts.where(f"outcome != 'sent' AND round_no >= {round_no:d}"),
+            "if(outcome = 'sent', double('inf'), revision)": answered,
             "revision - 1": outbox.where("revision > 1"),
         }
         settled = union_all(
@@ -172,15 +178,33 @@ class ResumableDelivery:
             for last, rows in reasons.items()
         )
         is_settled = F.expr("access_key = settled_key AND revision <= last_settled")
-        return outbox.join(settled, is_settled, "anti")
+        marked = outbox.join(settled, is_settled, "left")
+        if portions is not None:
+            states = named(
+                open="collect_set(if(settled_key IS NULL, portion, NULL))",
+                begun="collect_set(if(settled_key IS NULL, NULL, portion))",
+            )
+            marked = marked.observe(portions, *states)
+        return marked.where("settled_key IS NULL").drop(*settled.columns)
 
     def send_round(self, round_no: int, send: Sender, stop_after: int | None = None) -> None:
-        """Send what is pending. ``stop_after`` portions end the sitting; call again to resume."""
-        open_portions = self.pending(round_no).select("portion").distinct().collect()
-        for (portion,) in sorted(open_portions)[:stop_after]:
-            due = self.pending(round_no).where(f"portion = {portion}").drop("portion")
-            receipts = deliver_documents(due, send, self.pause_seconds, self.connections)
-            self.receipts.append(receipts.drop("body").withColumn("round_no", F.lit(round_no)))
+        """Send what is pending. ``stop_after`` portions end the sitting; call again to resume.
+
+        A sitting reads the receipts once, and notes the pending keys by portion. A portion that is
+        pending as a whole needs no join, so its bodies go out without a shuffle.
+        """
+        spark, portions = self.outbox.root.spark, Observation()
+        pending = self.pending(round_no, portions).select(*_DOCUMENT_KEY, "portion")
+        with scratch_folder(spark) as noted:
+            pending.write.parquet(str(noted), "append", partitionBy="portion")
+            for portion in sorted(portions.get["open"])[:stop_after]:
+                due = self.outbox.read().where(f"portion = {portion}").drop("portion")
+                if portion in portions.get["begun"]:
+                    reader = spark.read.schema(pending.drop("portion").schema)
+                    keys = reader.parquet(str(noted / f"portion={portion}"))
+                    due = lookup(due, keys, _DOCUMENT_KEY, "semi", nulls_match=True)
+                receipts = deliver_documents(due, send, self.pause_seconds, self.connections)
+                self.receipts.append(receipts.drop("body").withColumn("round_no", F.lit(round_no)))
 
     def last_receipts(self) -> DataFrame:
         """Each invoice's receipt of the last round that sent it."""

@@ -23,7 +23,7 @@ from tallyhouse.sinks.delivery import (
 )
 from tallyhouse.sinks.tables import Table, VersionedFolder
 from tests.builders import NOON, archive_bytes, write_tables
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_rows, plan_of, run_sql
 
 
 @pytest.fixture
@@ -90,6 +90,35 @@ def test_stopped_round_resumes_and_successes_are_never_repeated(spark, out, rece
     assert_rows(resumed.last_receipts().select("access_key", "round_no"), attempts.items())
 
 
+def test_a_sitting_reads_the_receipts_once_and_joins_only_begun_portions(spark, out):
+    delivery = ResumableDelivery(out)
+    delivery.fill_outbox(documents(spark, [f"key{n}" for n in range(60)]), portions=3)
+    receipts = delivery.receipts
+    with (
+        mock.patch.object(receipts, "read", wraps=receipts.read) as read,
+        mock.patch.object(receipts, "append", wraps=receipts.append) as append,
+    ):
+        delivery.send_round(1, rehearsal_receiver, stop_after=1)
+        delivery.send_round(1, rehearsal_receiver)
+        delivery.send_round(2, rehearsal_receiver)
+    assert read.call_count == 3
+    joined = ["Join" in plan_of(call.args[0], "simple") for call in append.call_args_list]
+    assert joined == [False] * 3 + [True] * 3
+    assert_rows(receipts.read().groupBy("round_no").count(), [(1, 60), (2, 18)])
+    assert plan_of(delivery.pending(3), "simple").count("outcome:string") == 1
+
+
+def test_keyless_documents_stay_pending_and_repeated_ones_are_all_sent(spark, out, receiver):
+    delivery = ResumableDelivery(out)
+    delivery.fill_outbox(documents(spark, []), portions=1)
+    delivery.send_round(1, receiver.send)
+    delivery.fill_outbox(documents(spark, [None, "", "k0", "k0", "k8", "k8"]), portions=1)
+    for round_no in (1, 1, 2):
+        delivery.send_round(round_no, receiver.send)
+    assert receiver.keys() == {None: 3, "": 2, "k0": 2, "k8": 4}
+    assert_rows(delivery.pending(3).select("access_key"), [(None,), ("",), ("k8",), ("k8",)])
+
+
 def test_a_rerun_sends_new_invoices_and_more_rounds_retry_failures(spark, tmp_path, out, receiver):
     def deliver(keys, **options):
         data = write_tables(tmp_path / "in", invoice_headers=list(enumerate(keys)))
