@@ -86,8 +86,10 @@ def total_workbooks(manifest: DataFrame) -> DataFrame:
     The sheets of one workbook are read side by side, each from its own offset in the file.
     """
     sheets = manifest.selectExpr("*", "explode(sequence(0, n_sheets - 1)) AS sheet_no")
-    grid = decode_workbooks(derive(sheets, modified_at="CAST(NULL AS TIMESTAMP_NTZ)"), "sheet_no")
-    headings = {name: literal(REPORT_HEADINGS[name]) for name in ("final_days", *AMOUNTS)}
+    sheets = derive(sheets, modified_at="CAST(NULL AS TIMESTAMP_NTZ)")
+    summed = {name: REPORT_HEADINGS[name] for name in ("final_days", *AMOUNTS)}
+    grid = decode_workbooks(sheets, "sheet_no", list(summed.values()))
+    headings = {name: literal(heading) for name, heading in summed.items()}
     counts = named(readable="bool_and(problem IS NULL)", n_rows="count(row_no)")
     per_file = promote_header(grid, headings).groupBy("path").agg(*counts, *_control_sums())
     return per_file.join(manifest.select("path", "owner"), "path")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import islice
 from typing import BinaryIO
 from xml.etree.ElementTree import ParseError
@@ -27,10 +28,10 @@ _TEXTS = pa.list_(pa.string())
 _GRID = pa.schema({"row_no": pa.int64(), "cells": _TEXTS, "header": _TEXTS})
 
 
-def _grid_rows(file: BinaryIO, sheet_no: int) -> Iterator[tuple]:
+def _grid_rows(file: BinaryIO, sheet_no: int, headings: Collection[str] | None) -> Iterator[tuple]:
     header = []
     try:
-        for row_no, cells in sheet_rows(file, sheet_no):
+        for row_no, cells in sheet_rows(file, sheet_no, headings):
             if row_no == 0:
                 header = cells
             yield row_no, cells, header
@@ -47,17 +48,22 @@ def _grid_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, _GRID)
 
 
-def _decode_sheet(file: BinaryIO, sheet_no: int) -> Iterator[pa.RecordBatch]:
-    return all_or_nothing(_grid_batches(_grid_rows(file, sheet_no)))
+def _decode_sheet(
+    file: BinaryIO, sheet_no: int, headings: Collection[str] | None
+) -> Iterator[pa.RecordBatch]:
+    return all_or_nothing(_grid_batches(_grid_rows(file, sheet_no, headings)))
 
 
-def decode_workbooks(files: DataFrame, sheet_no: str = "0") -> DataFrame:
+def decode_workbooks(
+    files: DataFrame, sheet_no: str = "0", headings: Collection[str] | None = None
+) -> DataFrame:
     """Decode a sheet of every file into ``row_no`` and ``cells``; SQL may pick a later one.
 
     Each row carries its sheet's row 0 as ``header``, so that columns can be bound by name
     without a join. Each file also has one row without ``row_no``, which tells how it fared.
+    Spark cannot prune the cells that nobody reads, so name the ``headings`` if few are needed.
     """
-    return decode_files(files, _decode_sheet, _GRID, [sheet_no])
+    return decode_files(files, partial(_decode_sheet, headings=headings), _GRID, [sheet_no])
 
 
 def scan_workbooks(files: DataFrame) -> DataFrame:

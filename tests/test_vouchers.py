@@ -11,6 +11,7 @@ from tallyhouse.operators.columns import MissingColumnsError
 from tallyhouse.operators.vouchers import DEFAULT_POLICY, BenefitPolicy, monthly_benefit
 from tallyhouse.plans import vouchers
 from tallyhouse.schemas import REPORT_HEADINGS
+from tallyhouse.sinks import reports
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sinks.workbooks import WorkbookFolder
 from tallyhouse.sources.payroll import CELL_READERS, load_benefit_inputs
@@ -192,6 +193,23 @@ def test_large_company_continues_in_full_ordered_workbooks(spark, tmp_path, out,
     assert written == sorted(ids, key=lambda person: int(person or 0))
 
 
+def test_control_totals_decode_only_the_columns_that_they_sum(spark, tmp_path, out, monkeypatch):
+    staff = [("1", "77", "x", "A SP"), ("1", "77", "x", "A SP"), (None, None, None, None)]
+    promote, grids = reports.promote_header, []
+
+    def note_and_promote(grid, headings):
+        grids.append(grid)
+        return promote(grid, headings)
+
+    monkeypatch.setattr(reports, "promote_header", note_and_promote)
+    data = payroll(tmp_path / "in", employees=staff)
+    totals = vouchers.voucher_company_export(spark, data, str(out))
+    assert_rows(totals.select(totals.columns[:4]), [("77", 1, 2, 44), (None, 1, 1, 0)])
+    (grid,) = grids
+    widths = grid.where("row_no > 0").selectExpr("size(cells)", "size(header)")
+    assert_rows(widths, [(4, 4)] * 3)
+
+
 def test_a_policy_for_one_state_still_finds_its_rate(spark, tmp_path):
     data = write_tables(
         tmp_path, employees=[("1", "7", "", "B RJ")], union_calendar=CALENDAR, state_rates=RATES

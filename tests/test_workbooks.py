@@ -62,6 +62,24 @@ def test_dates_counted_from_1904():
     assert list(sheet_rows(io.BytesIO(content))) == [(0, ["1904-01-02"])]
 
 
+@pytest.mark.parametrize(
+    ("grid", "expected"),
+    [
+        (
+            [["b", "other", "a", "b"], ["1", "x", "2", "3"], [None, "y"], [], [None, None, "4"]],
+            [(0, ["b", "a", "b"]), (1, ["1", "2", "3"]), (2, [None] * 3), (4, [None, "4", None])],
+        ),
+        ([["other"], ["x"], ["x"]], [(0, []), (1, []), (2, [])]),
+        ([[], ["a"]], [(1, [])]),
+        ([], []),
+    ],
+)
+def test_chosen_headings_narrow_the_rows_and_lose_none(grid, expected):
+    content = workbook_bytes(grid)
+    assert list(sheet_rows(io.BytesIO(content), headings=["a", "b", "absent"])) == expected
+    assert [n for n, _ in sheet_rows(io.BytesIO(content))] == [n for n, _ in expected]
+
+
 def test_unreadable_workbooks_give_no_cells_and_are_recorded(spark, tmp_path, out):
     long_sheet = "<row><c><v>1</v></c></row>" * 25_000
     # These files are damaged on purpose.
